@@ -3,19 +3,20 @@
 from snapflow.functions.rule import rule
 
 # The accepted spellings of a GUID: 32 digits, or hyphenated, bare or in one pair of braces or parentheses.
-_HYPHENATED = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
+_DIGIT = "[0-9A-Fa-f]"
+_HYPHENATED = "-".join(f"{_DIGIT}{{{width}}}" for width in (8, 4, 4, 4, 12))
 _PADDING = r"\p{IsWhite_Space}*+"
-_GUID = rf"\A{_PADDING}(?:\p{{XDigit}}{{32}}|{_HYPHENATED}|\{{{_HYPHENATED}\}}|\({_HYPHENATED}\)){_PADDING}\z"
+_GUID = rf"\A{_PADDING}(?:{_HYPHENATED}|{_DIGIT}{{32}}|\{{{_HYPHENATED}\}}|\({_HYPHENATED}\)){_PADDING}\z"
+_GUID_GROUPS = r"\A\W*+(.{8})-?(.{4})-?(.{4})-?(.{4})-?(.{12})\W*+"
 
 
 @rule("STRING")
 def repair_id(resource_id: str) -> str:
     """The id with a last segment that is a GUID in lower-case hyphenated form. All else keeps its spelling."""
     tail = f"substring_index({resource_id}, '/', -1)"
-    prefix = f"substring({resource_id}, 1, length({resource_id}) - length({tail}))"
-    groups = r"\A\W*(\w{8})-?(\w{4})-?(\w{4})-?(\w{4})-?(\w{12})\W*\z"
-    guid = f"lower(regexp_replace({tail}, r'{groups}', '$1-$2-$3-$4-$5'))"
-    return f"IF({tail} RLIKE r'{_GUID}', concat({prefix}, {guid}), {resource_id})"
+    head = f"string(substring(binary({resource_id}), 1, octet_length({resource_id}) - octet_length({tail})))"
+    guid = f"lower(regexp_replace({tail}, r'{_GUID_GROUPS}', '$1-$2-$3-$4-$5'))"
+    return f"IF({tail} RLIKE r'{_GUID}', concat({head}, {guid}), {resource_id})"
 
 
 @rule("STRING")

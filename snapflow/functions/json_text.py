@@ -6,6 +6,7 @@ second document of a line and accept one with trailing text.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 _NO_LIMIT = 2**31 - 1
@@ -15,9 +16,12 @@ _STRICT = f"""map(
 _LOSSLESS_TIMES = r"map('timestampFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSSXXX', 'timeZone', 'UTC')"
 
 # Outside a string, "}" is followed by "{" only where one top-level object ends and the next begins.
-_SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\]++|\\.?)*+"?'
-_UP_TO_NEXT_OBJECT = rf'(?s)(?=.)(?:[^"}}]++|{_STRING}|\}}(?!{_SPACE}\{{))*+\}}?'
+_SPACE = r"[ \t\r]*+"
+_STRING = r'"[^"\\]*+(?:\\.?[^"\\]*+)*+"?'
+_UP_TO_NEXT_OBJECT = rf'(?s)(?!{_SPACE}\z)(?:{_STRING}|[^"}}]++|\}}(?!{_SPACE}\{{))*+\}}?'
+
+# A name that no input can know.
+_SEAL = f"_{secrets.token_hex(8)}"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -28,28 +32,27 @@ def _let(name: str, value: str, body: str) -> str:
 def parse_object(text: str, fields: Mapping[str, str], padding: Mapping[str, str] | None = None) -> str:
     """A struct of ``fields`` if ``text`` is exactly one JSON object of those types, else null.
 
-    The text is parsed as the middle item of a list, between two seals that hold its hash. Text cannot hold its own
-    hash, so finding both seals in place proves that the parser read all of it, and read it as one value.
-    ``padding`` names further fields that are added as nulls without being read.
+    The text is parsed as the first item of a list whose second is a seal. Finding the seal in that place proves that
+    the parser read all of the text, and read it as one value. ``padding`` names further fields that are added as
+    nulls without being read.
     """
-    seal = f"CAST(xxhash64({text}) AS STRING)"
-    sealed = f"""concat('{{"items":[{{"_seal":"', {seal}, '"}},', {text}, ',{{"_seal":"', {seal}, '"}}]}}')"""
-    item = ", ".join(f"{name} {kind}" for name, kind in {**fields, "_seal": "STRING"}.items())
-    parsed = f"from_json({sealed}, 'items ARRAY<STRUCT<{item}>>, corrupt STRING', {_STRICT})"
-    is_whole = f"""_json.corrupt IS NULL AND size(_json.items) = 3 AND get(_json.items, 1) IS NOT NULL
-                   AND get(_json.items, 0)._seal = {seal} AND get(_json.items, 2)._seal = get(_json.items, 0)._seal"""
-    values = [f"get(_json.items, 1).{name} AS {name}" for name in fields]
+    sealed = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
+    item = ", ".join(f"{name} {kind}" for name, kind in {**fields, _SEAL: "BOOLEAN"}.items())
+    parsed = f"from_json({sealed}, '{_SEAL} ARRAY<STRUCT<{item}>>, corrupt STRING', {_STRICT})"
+    first, second = f"get(_json.{_SEAL}, 0)", f"get(_json.{_SEAL}, 1)"
+    is_whole = f"_json.corrupt IS NULL AND {first} IS NOT NULL AND {second}.{_SEAL}"
+    values = [f"{first}.{name} AS {name}" for name in fields]
     values += [f"CAST(NULL AS {kind}) AS {name}" for name, kind in (padding or {}).items()]
     return _let("_json", parsed, f"IF({is_whole}, struct({', '.join(values)}), NULL)")
 
 
 def parse_objects(line: str, fields: Mapping[str, str], padding: Mapping[str, str] | None = None) -> str:
     """An array of the JSON objects that follow each other on ``line``; null if it holds anything else."""
-    texts = rf"""CASE WHEN {line} RLIKE r'\A{_SPACE}\z' THEN CAST(array() AS ARRAY<STRING>)
-                      WHEN {line} RLIKE r'\}}{_SPACE}\{{' THEN regexp_extract_all({line}, r'{_UP_TO_NEXT_OBJECT}', 0)
-                      ELSE array({line}) END"""
-    objects = f"transform({texts}, _text -> {parse_object('_text', fields, padding)})"
-    return _let("_objects", objects, "IF(forall(_objects, _object -> _object IS NOT NULL), _objects, NULL)")
+    texts = f"regexp_extract_all({line}, r'{_UP_TO_NEXT_OBJECT}', 0)"
+    each = f"transform({texts}, _text -> {parse_object('_text', fields, padding)})"
+    several = _let("_objects", each, "IF(forall(_objects, _object -> _object IS NOT NULL), _objects, NULL)")
+    # Most lines hold one object, so only the others are searched for the places where objects meet.
+    return _let("_only", parse_object(line, fields, padding), f"IF(_only IS NULL, {several}, array(_only))")
 
 
 def render_object(*fields: str) -> str:

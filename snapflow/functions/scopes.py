@@ -7,12 +7,6 @@ ACCOUNT_PREFIX = "/accounts/"
 HASH_BITS = 32
 
 
-def _account(resource_id: str) -> str:
-    width = len(ACCOUNT_PREFIX)
-    segment = f"substring_index(substring({resource_id}, {width + 1}), '/', 1)"
-    return f"IF(lower(substring({resource_id}, 1, {width})) = '{ACCOUNT_PREFIX}', {segment}, '')"
-
-
 @rule("STRING", "STRING")
 def owning_tenant(resource_home_tenant: str, home_tenant: str) -> str:
     """The stated owner of a resource, or else the tenant that reported it."""
@@ -22,23 +16,26 @@ def owning_tenant(resource_home_tenant: str, home_tenant: str) -> str:
 @rule("STRING", "STRING", "BOOLEAN")
 def scope_type(resource_id: str, tenant: str, is_builtin: str) -> str:
     """'builtin', 'account' or 'tenant', whichever applies first; null for a record without a scope."""
+    has_prefix = f"lower(left({resource_id}, {len(ACCOUNT_PREFIX)})) = '{ACCOUNT_PREFIX}'"
+    has_account = f"substring({resource_id}, {len(ACCOUNT_PREFIX) + 1}, 1) NOT IN ('', '/')"
     return f"""CASE WHEN {is_builtin} THEN '{BUILTIN_SCOPE}'
-                    WHEN {_account(resource_id)} != '' THEN 'account'
+                    WHEN {has_prefix} AND {has_account} THEN 'account'
                     WHEN startswith({resource_id}, '/') AND {tenant} != '' THEN 'tenant' END"""
 
 
 @rule("STRING", "STRING", "STRING")
 def scope_id(resource_id: str, tenant: str, kind: str) -> str:
     """The lower-cased id of a scope whose type is ``kind``."""
+    account = f"substring(substring_index({resource_id}, '/', 3), {len(ACCOUNT_PREFIX) + 1})"
     return f"""CASE {kind} WHEN '{BUILTIN_SCOPE}' THEN '{BUILTIN_SCOPE}'
-                           WHEN 'account' THEN lower({_account(resource_id)})
+                           WHEN 'account' THEN lower({account})
                            WHEN 'tenant' THEN lower({tenant}) END"""
 
 
 @rule("STRING")
 def scope_hash(scope: str) -> str:
-    """The first 32 bits of the MD5 of the lower-cased scope id. Consumers can compute it without Spark."""
-    return f"CAST(conv(substring(md5(lower({scope})), 1, {HASH_BITS // 4}), 16, 10) AS BIGINT)"
+    """The first 32 bits of the MD5 of a lower-cased scope id. Consumers can compute it without Spark."""
+    return f"CAST(conv(substring(md5({scope}), 1, {HASH_BITS // 4}), 16, 10) AS BIGINT)"
 
 
 @rule("BIGINT", "INT")
@@ -49,5 +46,5 @@ def hash_range(hash_value: str, range_count: str) -> str:
 
 @rule("STRING", "INT")
 def key_range(scope: str, range_count: str) -> str:
-    """The key range of a scope id."""
-    return hash_range.sql(scope_hash.sql(scope), range_count)
+    """The key range of a scope id, whatever its case."""
+    return hash_range.sql(scope_hash.sql(f"lower({scope})"), range_count)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from snapflow.functions.times import instant
 from snapflow.jobs.run import Run
-from snapflow.operators.blocks import compare_with_listing, merge_staged, reassemble
+from snapflow.operators.blocks import blocks_staged_by, count_arrivals, merge_staged, reassemble
 from snapflow.operators.dead_letters import describe_notifications
 from snapflow.operators.guards import NOT_READY, check_await_messages, check_copy_messages, check_notifications
 from snapflow.operators.keyed import lookup
@@ -40,12 +40,17 @@ def start_copy(run: Run, notifications: DataFrame) -> DataFrame:
     return decided
 
 
-def copy_blocks(run: Run, messages: DataFrame) -> DataFrame:
-    """Stage two: upsert the blocks of the messages into the ledger of staged blocks."""
-    store = run.store
-    decided = run.keep(check_copy_messages(messages, run.settings, store.blobs.read()))
+def copy_blocks(run: Run, messages: DataFrame, compact: bool = True) -> DataFrame:
+    """Stage two: upsert the blocks of the messages into the ledger of staged blocks.
+
+    Frequent small runs switch ``compact`` off. They then only append, which is enough, because every reader of the
+    ledger takes the latest row of a block.
+    """
+    ledger = run.store.staged
+    decided = run.keep(check_copy_messages(messages, run.settings, run.store.blobs.read()))
+    incoming = blocks_staged_by(decided.where("outcome = 'copy'"), run.now)
     run.together(
-        lambda: store.staged.replace(merge_staged(store.staged.read(), decided.where("outcome = 'copy'"), run.now)),
+        lambda: ledger.replace(merge_staged(ledger.read(), incoming)) if compact else ledger.receive(incoming),
         lambda: run.set_aside(decided),
     )
     return decided
@@ -61,7 +66,7 @@ def await_copy(run: Run, messages: DataFrame, by_content: bool = False) -> DataF
     store = run.store
     awaited = messages.where(f"stage = '{AWAIT_COPY}'").select("snapshot_id").distinct()
     listed, staged = run.inputs.source_blocks, store.staged.read()
-    arrivals = compare_with_listing(_only(awaited, listed), _only(awaited, staged))
+    arrivals = count_arrivals(_only(awaited, listed), _only(awaited, staged))
     if by_content:
         lengths = file_lengths(_only(awaited, run.inputs.snapshot_lines))
         arrivals = arrivals.join(lengths, "snapshot_id", "left").selectExpr(

@@ -14,7 +14,7 @@ from snapflow.functions.naming import partition_file
 from snapflow.functions.rule import quoted
 from snapflow.functions.times import instant, plus_seconds
 from snapflow.jobs.run import together
-from snapflow.operators.keyed import lookup, summarize
+from snapflow.operators.keyed import lookup, stack, summarize
 from snapflow.operators.notifications import first_announcements, snapshot_settings
 from snapflow.operators.records import ingested, repair_ids
 from snapflow.operators.settings import with_settings
@@ -33,6 +33,18 @@ from snapflow.sources.schemas import NOTIFICATIONS, RESOURCE_RECORDS, ddl
 from snapflow.sources.store import Store
 
 GROUP = {"snapshot_id": "BIGINT", "partition_id": "INT", "scope_type": "STRING"}
+GROUP_MANIFEST = {
+    **GROUP,
+    "group_no": "INT",
+    "group_count": "BIGINT",
+    "record_count": "BIGINT",
+    "first_record_id": "BIGINT",
+    "last_record_id": "BIGINT",
+    "first_resource_id": "STRING",
+    "link_expires_at": "TIMESTAMP",
+    "data_path": "STRING",
+    "size_bytes": "BIGINT",
+}
 GROUPS, SIDECARS = "groups", "sidecars"
 
 
@@ -46,7 +58,11 @@ def write_groups(store: Store, records: DataFrame, settings: DataFrame, now: dat
     ordered = repair_ids(placed.repartitionByRange(*order)).sortWithinPartitions(*order)
     folders.create(store.spark, root)
     ordered.write.option("partitionOverwriteMode", "dynamic").partitionBy(*GROUP).json(root, mode="overwrite")
-    return store.save("group_manifest", _list_groups(store, now))
+
+    manifest, touched = store.table("group_manifest", GROUP_MANIFEST), records.select("snapshot_id").distinct()
+    untouched = manifest.read().join(touched, "snapshot_id", "left_anti")
+    manifest.replace(stack(untouched, _list_groups(store, touched, now)))
+    return manifest.read()
 
 
 def announce_groups(
@@ -99,12 +115,13 @@ def read_sidecars(store: Store) -> DataFrame:
     )
 
 
-def _list_groups(store: Store, now: datetime) -> DataFrame:
+def _list_groups(store: Store, snapshots: DataFrame, now: datetime) -> DataFrame:
+    """Manifest rows from the stored files of the given snapshots. The folders of the others are pruned unread."""
     root = store.path(GROUPS)
     stored = store.spark.read.schema(ddl({"record_id": "BIGINT", "resource_id": "STRING", **GROUP})).json(root)
     parts = summarize(
-        stored,
-        [*GROUP, "_metadata.file_name", "_metadata.file_size"],
+        stored.selectExpr("*", "_metadata.file_name", "_metadata.file_size").join(snapshots, "snapshot_id"),
+        [*GROUP, "file_name", "file_size"],
         "count(*) AS record_count",
         "min(struct(record_id, resource_id)) AS first",
         "max(record_id) AS last_record_id",

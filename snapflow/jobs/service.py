@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +33,7 @@ STORED_STATE = ("notifications", "queue_messages", "progress_markers", "staged_b
 
 _HANDLERS: dict[str, Callable[[Run, DataFrame], DataFrame]] = {
     START_COPY: lambda run, messages: start_copy(run, messages.selectExpr(*NOTIFICATIONS)),
-    BLOCK_COPY: copy_blocks,
+    BLOCK_COPY: partial(copy_blocks, compact=False),
     AWAIT_COPY: await_copy,
     PROCESS: process_segments,
 }

@@ -58,11 +58,17 @@ def explode_ranges(copy_messages: DataFrame) -> DataFrame:
     )
 
 
-def merge_staged(ledger: DataFrame, copy_messages: DataFrame, now: datetime) -> DataFrame:
-    """The ledger, one row per block, after the messages have staged theirs; the last entry for a name counts."""
-    incoming = summarize(
-        explode_ranges(copy_messages), BLOCK, "max_by(size_bytes, struct(message_id, entry_no)) AS new_bytes"
-    ).selectExpr("*", f"{instant(now)} AS new_at")
+def blocks_staged_by(copy_messages: DataFrame, now: datetime) -> DataFrame:
+    """Ledger rows for the blocks that the messages stage. Of several entries for one name, the last counts."""
+    blocks = summarize(
+        explode_ranges(copy_messages), BLOCK, "max_by(size_bytes, struct(message_id, entry_no)) AS size_bytes"
+    )
+    return blocks.selectExpr("*", f"{instant(now)} AS staged_at")
+
+
+def merge_staged(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ledger with one row per block after the ``incoming`` ones, and the ``merge_action`` taken on each."""
+    incoming = incoming.selectExpr(*BLOCK, "size_bytes AS new_bytes", "staged_at AS new_at")
     action = "CASE WHEN new_at IS NULL THEN 'kept' WHEN staged_at IS NULL THEN 'inserted' ELSE 'replaced' END"
     merged = latest_staged(ledger).join(incoming, BLOCK, "full")
     return merged.selectExpr(
@@ -73,31 +79,43 @@ def merge_staged(ledger: DataFrame, copy_messages: DataFrame, now: datetime) ->
     )
 
 
-def compare_with_listing(listed: DataFrame, staged: DataFrame) -> DataFrame:
-    """Per snapshot in either table, how the staged blocks differ from the listed ones.
+def count_arrivals(listed: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per snapshot in either table, the blocks listed and missing and the names staged and not listed.
 
-    ``count_reached`` is the quick test that enough names have arrived. Stray blocks can fool it, but not
-    ``is_complete``. ``staged_bytes`` is the length that the file would have if it were committed now.
+    ``staged_bytes`` is the length that the file would have if it were committed now.
     """
-    arrived = latest_staged(staged).selectExpr(*BLOCK, "size_bytes AS staged_size")
-    names = listed.selectExpr(*BLOCK, "true AS is_listed").distinct()
-    facts = stack(
-        lookup(listed, arrived, BLOCK, "left").selectExpr("snapshot_id", "size_bytes", "staged_size"),
-        arrived.join(names, BLOCK, "left").selectExpr("snapshot_id", "is_listed IS NULL AS is_extra"),
+    names = summarize(
+        stack(listed.selectExpr(*BLOCK), staged.selectExpr(*BLOCK, "struct(staged_at, size_bytes) AS arrival")),
+        BLOCK,
+        "count_if(arrival IS NULL) AS times_listed",
+        "max(arrival).size_bytes AS staged_size",
     )
     return summarize(
-        facts,
+        names,
         "snapshot_id",
-        "count(size_bytes) AS listed_blocks",
-        "count(is_extra) AS staged_names",
-        "count(size_bytes) - count(staged_size) AS missing_blocks",
-        "count_if(is_extra) AS extra_names",
-        "count_if(staged_size != size_bytes) AS wrong_size_blocks",
-        "coalesce(sum(staged_size), 0) AS staged_bytes",
-    ).selectExpr(
-        "*",
+        "sum(times_listed) AS listed_blocks",
+        "count(staged_size) AS staged_names",
+        "sum(IF(staged_size IS NULL, times_listed, 0)) AS missing_blocks",
+        "count_if(times_listed = 0) AS extra_names",
+        "coalesce(sum(times_listed * staged_size), 0) AS staged_bytes",
+    )
+
+
+def compare_with_listing(listed: DataFrame, staged: DataFrame) -> DataFrame:
+    """:func:`count_arrivals`, with the blocks that arrived in another size than listed, and two verdicts.
+
+    ``count_reached`` is the quick test that enough names have arrived. Stray and cut-off blocks can fool it, but not
+    ``is_complete``.
+    """
+    arrived = latest_staged(staged).selectExpr(*BLOCK, "size_bytes AS staged_size")
+    differing = lookup(listed, arrived, BLOCK, "left_semi", "staged_size != size_bytes")
+    wrong = summarize(differing, "snapshot_id", "count(*) AS wrong")
+    counts = count_arrivals(listed, staged).join(wrong, "snapshot_id", "left")
+    return counts.selectExpr(
+        "* EXCEPT (wrong)",
+        "coalesce(wrong, 0) AS wrong_size_blocks",
         "listed_blocks > 0 AND staged_names >= listed_blocks AS count_reached",
-        "listed_blocks > 0 AND missing_blocks = 0 AND wrong_size_blocks = 0 AS is_complete",
+        "listed_blocks > 0 AND missing_blocks = 0 AND wrong IS NULL AS is_complete",
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from snapflow.functions.segments import parts_needed
 from snapflow.operators.blocks import stored_copies
 from snapflow.operators.keyed import lookup, mark_duplicates, stack, summarize
-from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, once_each, parse_messages
+from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, START_COPY, once_each, parse_messages
 from snapflow.operators.notifications import with_location
 from snapflow.operators.progress import COPY_QUEUED, SEGMENT, completed_segments, marker_flags
 from snapflow.operators.settings import HAS_SHARD, with_settings
@@ -31,6 +31,22 @@ FAILURES = (
     "broken_line",
 )
 
+# The settings without which a stage cannot handle a message of a type.
+NEEDED_SETTINGS = {
+    START_COPY: ("shard_index", "snapshot_name", "enabled_copy", "blocks_per_message", "batch_limit", "copy_spread_s"),
+    BLOCK_COPY: ("shard_index", "copy_timeout_s"),
+    AWAIT_COPY: (
+        "shard_index",
+        "snapshot_name",
+        "segment_bytes",
+        "partition_count",
+        "target_type",
+        "scope_id",
+        "routing_type",
+    ),
+    PROCESS: ("shard_index", "enabled_process", "schema_version", "process_spread_s"),
+}
+
 MAX_SEGMENTS = 2**31 - 1
 
 
@@ -41,13 +57,12 @@ def check_notifications(
 
     Also adds the copy's settings and location, and the file's ``block_count`` and ``file_bytes``.
     """
-    needed = ("snapshot_name", "shard_index", "enabled_copy", "blocks_per_message", "batch_limit", "copy_spread_s")
     refusal = f"""CASE WHEN shard_index IS NULL OR snapshot_name IS NULL OR enabled_copy IS NULL THEN 'missing_config'
                        WHEN NOT {HAS_SHARD} THEN 'bad_shard'
                        WHEN file_name IS NULL THEN 'bad_uri'
                        WHEN NOT enabled_copy THEN 'disabled' END"""
     can_plan = "(blocks_per_message > 0 AND batch_limit > 0 AND copy_spread_s > 0) IS TRUE"
-    located = with_location(with_settings(notifications, settings, *needed))
+    located = with_location(with_settings(notifications, settings, *NEEDED_SETTINGS[START_COPY]))
     snapshots = summarize(
         stack(
             blocks.selectExpr("snapshot_id", "size_bytes"),
@@ -79,8 +94,8 @@ def check_copy_messages(messages: DataFrame, settings: DataFrame, blobs: DataFra
                        WHEN (copy_timeout_s > 0 AND {HAS_SHARD}) IS NOT TRUE THEN 'bad_config'
                        WHEN _is_stored THEN 'file_exists'
                        ELSE 'copy' END AS outcome"""
-    configured = with_settings(parsed, settings, "copy_timeout_s", "shard_index")
-    located = lookup(configured, blobs.selectExpr(*target, "true AS _is_stored"), target, "left")
+    configured = with_settings(parsed, settings, *NEEDED_SETTINGS[BLOCK_COPY])
+    located = lookup(configured, blobs.selectExpr(*target, "true AS _is_stored").distinct(), target, "left")
     return located.selectExpr("* EXCEPT (_is_stored)", outcome)
 
 
@@ -105,7 +120,6 @@ def check_await_messages(
         "min(message_id) AS first_valid",
         *(f"max({fact}) AS {fact}" for fact in facts),
     )
-    passed_on = ("partition_count", "target_type", "scope_id", "routing_type")
     is_configured = f"""snapshot_name IS NOT NULL AND routing_type IS NOT NULL AND {HAS_SHARD}
                         AND segment_bytes > 0 AND partition_count > 0 AND target_type != '' AND scope_id != ''"""
     file_bytes = "coalesce(copy_bytes, staged_bytes)"
@@ -120,7 +134,7 @@ def check_await_messages(
                        WHEN {total_segments} > {MAX_SEGMENTS} THEN 'too_many_segments'
                        WHEN copy_bytes IS NULL THEN 'commit'
                        ELSE 'adopt' END AS outcome"""
-    configured = with_settings(parsed, settings, "snapshot_name", "shard_index", "segment_bytes", *passed_on)
+    configured = with_settings(parsed, settings, *NEEDED_SETTINGS[AWAIT_COPY])
     return lookup(with_location(configured, "notification"), snapshots, "snapshot_id", "left").selectExpr(
         f"* EXCEPT (first_valid, {', '.join(facts)})",
         f"{file_bytes} AS file_bytes",
@@ -131,9 +145,8 @@ def check_await_messages(
 
 def check_segment_messages(messages: DataFrame, settings: DataFrame, markers: DataFrame, blobs: DataFrame) -> DataFrame:
     """Stage four. At most one message per segment gets 'process'. Also adds the settings that processing needs."""
-    needed = ("schema_version", "enabled_process", "shard_index", "process_spread_s")
     container = ["shard_index", "container"]
-    checked = with_settings(parse_messages(messages, PROCESS), settings, *needed)
+    checked = with_settings(parse_messages(messages, PROCESS), settings, *NEEDED_SETTINGS[PROCESS])
     checked = lookup(checked, blobs.selectExpr(*container, "true AS has_container").distinct(), container, "left")
     checked = lookup(checked, marker_flags(markers).selectExpr("snapshot_id", "is_stopped"), "snapshot_id", "left")
     checked = lookup(checked, completed_segments(markers), SEGMENT, "left")

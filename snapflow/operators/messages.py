@@ -158,6 +158,13 @@ def with_envelope(notifications: DataFrame) -> DataFrame:
     )
 
 
+def typed_messages(notifications: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each notification and each valid queue message once, with its stage, snapshot and ``resource_type``."""
+    columns = ("message_id", "stage", "snapshot_id", "resource_type")
+    first_stage = once_each(with_envelope(notifications).selectExpr(*columns))
+    return first_stage.union(once_each(describe_messages(messages).where("is_valid").selectExpr(*columns)))
+
+
 def derived_message_id(*identity: str) -> str:
     """SQL for an id that is the same whenever the same work is queued, and above the ids that queues hand out."""
     return f"(shiftrightunsigned(xxhash64({', '.join(identity)}), 2) + {2**62})"

@@ -45,7 +45,8 @@ def with_running_totals(
 
     piece = f"_piece{len(piece_bits)}"
     pieces = [*by, piece]
-    rows = rows.selectExpr("*", f"shiftright({order}, {piece_bits[0]}) AS {piece}")
+    # A key that cannot be null keeps the join from adding filters to one use of the sums, so they are computed once.
+    rows = rows.selectExpr("*", f"coalesce(shiftright({order}, {piece_bits[0]}), 0) AS {piece}")
     sums = summarize(rows, pieces, *(f"sum({amount}) AS {name}" for name, amount in amounts.items()))
     starts = with_running_totals(sums, by, piece, {name: name for name in amounts}, piece_bits[1:]).selectExpr(
         *pieces, *(f"{name}_before AS _{name}_start" for name in amounts), *(f"{name}_total" for name in amounts)

@@ -12,8 +12,7 @@ from snapflow.operators.lines import LINE_BYTES, file_lengths, with_line_positio
 from snapflow.operators.messages import PROCESS, encode_messages
 from snapflow.operators.ordered import repeat_numbered
 from snapflow.operators.progress import SEGMENT
-
-_TOTAL_SEGMENTS = f"int({parts_needed.sql('file_bytes', 'segment_bytes')})"
+from snapflow.sources.folders import checkpoint
 
 
 def explode_segments(files: DataFrame) -> DataFrame:
@@ -34,20 +33,23 @@ def segment_messages(files: DataFrame, now: datetime, ttl_s: int) -> DataFrame:
 
 
 def segment_extents(lines: DataFrame, goals: DataFrame) -> DataFrame:
-    """The lines and bytes in every segment, empty ones included, of the snapshots with ``segment_bytes`` in ``goals``."""
-    sized = lookup(lines, goals.where("segment_bytes > 0"), "snapshot_id")
-    sized = sized.selectExpr("snapshot_id", "line_id", "segment_bytes", f"{LINE_BYTES} AS line_bytes")
-    filled = summarize(
-        with_line_positions(sized, "line_bytes"),
-        ["snapshot_id", f"{segment_at.sql('start_byte', _TOTAL_SEGMENTS, 'file_bytes')} AS segment_index"],
-        "count(*) AS line_count",
-        "sum(line_bytes) AS size_bytes",
-        "min(line_id) AS first_line_id",
-        "max(line_id) AS last_line_id",
+    """The lines and bytes in every segment, empty ones too, of the snapshots with ``segment_bytes`` in ``goals``."""
+    measured = lines.selectExpr("snapshot_id", "line_id", f"{LINE_BYTES} AS line_bytes")
+    placed = lookup(with_line_positions(measured, "line_bytes"), goals.where("segment_bytes > 0"), "snapshot_id")
+    total = f"int({parts_needed.sql('file_bytes', 'segment_bytes')}) AS total_segments"
+    index = f"{segment_at.sql('start_byte', 'total_segments', 'file_bytes')} AS segment_index"
+    filled = checkpoint(
+        summarize(
+            placed.selectExpr("*", total),
+            ["snapshot_id", index, "total_segments"],
+            "count(*) AS line_count",
+            "sum(line_bytes) AS size_bytes",
+            "min(line_id) AS first_line_id",
+            "max(line_id) AS last_line_id",
+        )
     )
-    files = file_lengths(lines).join(goals, "snapshot_id")
-    planned = explode_segments(files.selectExpr("snapshot_id", f"{_TOTAL_SEGMENTS} AS total_segments"))
-    return planned.join(filled, SEGMENT, "left").fillna(0, ["line_count", "size_bytes"])
+    planned = explode_segments(filled.where("segment_index = 0").selectExpr("snapshot_id", "total_segments"))
+    return planned.join(filled, [*SEGMENT, "total_segments"], "left").fillna(0, ["line_count", "size_bytes"])
 
 
 def lines_of_segments(lines: DataFrame, segments: DataFrame) -> DataFrame:

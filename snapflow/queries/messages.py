@@ -8,11 +8,19 @@ from snapflow.functions.links import count_signatures, redact_signatures
 from snapflow.operators.attempts import distinct_attempts
 from snapflow.operators.blocks import explode_ranges
 from snapflow.operators.keyed import stack
-from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, describe_messages, once_each, valid_messages
+from snapflow.operators.messages import (
+    AWAIT_COPY,
+    BLOCK_COPY,
+    PROCESS,
+    describe_messages,
+    once_each,
+    typed_messages,
+    valid_messages,
+)
 from snapflow.operators.notifications import with_location
-from snapflow.operators.settings import with_settings
+from snapflow.operators.settings import with_destination, with_settings
 from snapflow.queries.defaults import new_store
-from snapflow.reports.queues import route_messages, shard_loads
+from snapflow.reports.queues import shard_loads
 from snapflow.reports.snapshots import shared_folders
 from snapflow.sources.folders import checkpoint
 from snapflow.sources.inputs import Inputs
@@ -71,7 +79,8 @@ def parse_await_and_segment_messages(spark: SparkSession, data_dir: str) -> Data
 def route_storage_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load that each stage puts on each storage shard. Messages without a shard are set aside."""
     inputs = Inputs(spark, data_dir)
-    routed = checkpoint(route_messages(inputs.notifications, inputs.queue_messages, inputs.type_settings))
+    messages = typed_messages(inputs.notifications, inputs.queue_messages)
+    routed = checkpoint(with_destination(messages, inputs.type_settings))
     unroutable = routed.where("NOT is_routable").selectExpr(
         "message_id", "stage", "snapshot_id", "resource_type", "destination AS reason"
     )

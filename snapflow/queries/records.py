@@ -23,7 +23,7 @@ from snapflow.operators.records import (
 from snapflow.operators.resources import count_changes, repeated_resources, successive_snapshots
 from snapflow.plans.release import Destination
 from snapflow.queries.defaults import FIRST_LOAD_END, RUN_TIME, new_store
-from snapflow.sources.folders import checkpoint
+from snapflow.sources.folders import Scratch, materialize
 from snapflow.sources.inputs import Inputs
 
 
@@ -83,17 +83,7 @@ def sample_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_partition_manifest(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Write the ingested records as ordered JSON groups. One row per group, read from the stored files."""
     inputs = Inputs(spark, data_dir)
-    return write_groups(new_store(inputs), inputs.resource_records, inputs.type_settings, now).selectExpr(
-        *GROUP,
-        "group_no",
-        "record_count",
-        "first_record_id",
-        "last_record_id",
-        "first_resource_id",
-        "link_expires_at",
-        "data_path",
-        "size_bytes",
-    )
+    return write_groups(new_store(inputs), inputs.resource_records, inputs.type_settings, now).drop("group_count")
 
 
 def derive_partition_notifications(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -135,17 +125,18 @@ def upsert_current_resources(spark: SparkSession, data_dir: str, first_load_end:
     """The newest state of every resource, after loading the snapshots received before and after a time in turn."""
     inputs = Inputs(spark, data_dir)
     store, records, settings = new_store(inputs), inputs.resource_records, inputs.type_settings
-    snapshots = first_announcements(inputs.notifications, "event_ts", "received_ts")
     is_early = f"received_ts < {instant(first_load_end)}"
-    upsert_resources(store, records, snapshots.where(is_early), settings)
-    return upsert_resources(store, records, snapshots.where(f"NOT {is_early}"), settings)
+    with Scratch(spark) as scratch:
+        snapshots = scratch.keep(first_announcements(inputs.notifications, "event_ts", "received_ts"))
+        upsert_resources(store, records, snapshots.where(is_early), settings)
+        return upsert_resources(store, records, snapshots.where(f"NOT {is_early}"), settings)
 
 
 def diff_successive_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resources added, removed, changed and unchanged since each feed's previous snapshot."""
     inputs = Inputs(spark, data_dir)
     records = inputs.resource_records
-    return count_changes(records, checkpoint(successive_snapshots(records, inputs.notifications)))
+    return count_changes(records, materialize(successive_snapshots(records, inputs.notifications)))
 
 
 def duplicate_ids_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapflow.jobs.settings import reload_settings
-from snapflow.operators.messages import once_each
+from snapflow.operators.guards import check_notifications
+from snapflow.operators.messages import once_each, typed_messages
 from snapflow.operators.settings import apply_updates, parse_updates, updated_setting, with_settings_as_of
 from snapflow.queries.defaults import new_store
-from snapflow.reports.partitions import allow_list_effects, partition_moves
+from snapflow.reports.settings import allow_list_effects, outcome_changes, partition_moves, setting_gaps
+from snapflow.sources.folders import materialize
 from snapflow.sources.inputs import Inputs
 
 _NEEDED_ON_ARRIVAL = ("enabled_copy", "blocks_per_message", "partition_count", "shard_index", "segment_bytes")
@@ -28,10 +30,19 @@ def reload_settings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reload_settings(new_store(inputs), inputs.setting_updates)
 
 
-def effective_type_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed settings that the stages work with once all accepted updates lie over the start-up settings."""
+def missing_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settings that each stage needs and a type lacks, with the messages and snapshots that this holds up."""
     inputs = Inputs(spark, data_dir)
-    return apply_updates(inputs.type_settings, inputs.setting_updates)
+    return setting_gaps(typed_messages(inputs.notifications, inputs.queue_messages), inputs.type_settings)
+
+
+def intake_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type, the notifications that stage one would judge differently once all accepted updates are in force."""
+    inputs = Inputs(spark, data_dir)
+    startup, markers, blocks = inputs.type_settings, inputs.progress_markers, inputs.source_blocks
+    updated = materialize(apply_updates(startup, inputs.setting_updates))
+    before, after = (check_notifications(inputs.notifications, each, markers, blocks) for each in (startup, updated))
+    return outcome_changes(before, after)
 
 
 def settings_as_of_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ QUANTILE_ACCURACY = 10_000
 TRACKED_SCOPES = 10_000
 
 # The sketches of many tasks are merged in this many lanes first, so that no one task receives them all.
-_LANE = "spark_partition_id() % 256 AS lane"
+_LANE = "pmod(spark_partition_id(), 256) AS lane"
 
 
 def distinct_resources(records: DataFrame) -> DataFrame:

@@ -1,21 +1,19 @@
-"""How records fill the key ranges, and what changed settings would do to them."""
+"""How records fill the key ranges."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from snapflow.functions.scopes import hash_range
 from snapflow.operators.keyed import summarize
-from snapflow.operators.records import scope_loads, with_allow_list
-from snapflow.operators.settings import with_settings
+from snapflow.operators.records import scope_loads
 
-_LOAD = ("sum(record_count) AS record_count", "count(*) AS scope_count")
+SCOPE_LOAD = ("sum(record_count) AS record_count", "count(*) AS scope_count")
 
 
 def partition_counts(records: DataFrame, settings: DataFrame) -> DataFrame:
     """The ingested records and their distinct scopes per type, key range and scope type."""
     loads = scope_loads(records, settings, "scope_type")
-    return summarize(loads, ["type_key AS resource_type", "partition_id", "scope_type"], *_LOAD)
+    return summarize(loads, ["type_key AS resource_type", "partition_id", "scope_type"], *SCOPE_LOAD)
 
 
 def partition_skew(records: DataFrame, settings: DataFrame) -> DataFrame:
@@ -46,27 +44,3 @@ def partition_skew(records: DataFrame, settings: DataFrame) -> DataFrame:
         "top.top_scope.record_count AS top_scope_records",
         "double(top.records) * partition_count / record_count AS skew",
     )
-
-
-def partition_moves(records: DataFrame, settings: DataFrame, new_counts: DataFrame) -> DataFrame:
-    """The records and scopes that go from each key range to each other under a new ``partition_count``."""
-    loads = with_settings(scope_loads(records, settings), new_counts, "partition_count AS proposed")
-    loads = loads.selectExpr("*", "IF(proposed > 0, proposed, partition_count) AS new_count")
-    move = [
-        "type_key AS resource_type",
-        "partition_id AS old_partition",
-        f"{hash_range.sql('scope_hash', 'new_count')} AS new_partition",
-        "new_count",
-    ]
-    return summarize(loads, move, *_LOAD).selectExpr("*", "old_partition != new_partition AS is_moved")
-
-
-def allow_list_effects(records: DataFrame, old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
-    """The tenants whose records only one of two sets of ``allowed_tenants`` lets through."""
-    before = with_allow_list(records, old_lists).selectExpr("* EXCEPT (has_list, is_allowed)", "is_allowed AS was_allowed")
-    return summarize(
-        with_allow_list(before, new_lists).where("is_allowed != was_allowed"),
-        ["type_key AS resource_type", "lower(home_tenant) AS tenant", "IF(is_allowed, 'admitted', 'dropped') AS effect"],
-        "count(*) AS record_count",
-        "count(DISTINCT snapshot_id) AS snapshot_count",
-    )

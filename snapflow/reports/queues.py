@@ -16,9 +16,8 @@ from snapflow.operators.attempts import (
     with_visibility,
 )
 from snapflow.operators.keyed import lookup, summarize
-from snapflow.operators.messages import describe_messages, once_each, with_envelope
+from snapflow.operators.messages import once_each, with_envelope
 from snapflow.operators.ordered import TIME_PIECE_BITS, with_running_totals
-from snapflow.operators.settings import with_destination
 
 _ENVELOPE = ("message_id", "stage", "enqueued_at", "delay_s", "ttl_s")
 
@@ -106,14 +105,6 @@ def worker_peaks(attempts: DataFrame, policies: DataFrame) -> DataFrame:
     return limited.selectExpr("* EXCEPT (worker_limit)", "peak > worker_limit AS over_limit")
 
 
-def route_messages(notifications: DataFrame, messages: DataFrame, settings: DataFrame) -> DataFrame:
-    """Each notification and each valid queue message, once, with the ``destination`` of its type."""
-    columns = ("message_id", "stage", "snapshot_id", "resource_type")
-    first_stage = once_each(with_envelope(notifications).selectExpr(*columns))
-    later_stages = once_each(describe_messages(messages).where("is_valid").selectExpr(*columns))
-    return with_destination(first_stage.union(later_stages), settings)
-
-
 def shard_loads(routed: DataFrame) -> DataFrame:
     """The messages, snapshots and types per stage and destination."""
     return summarize(

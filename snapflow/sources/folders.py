@@ -64,6 +64,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, whose size is known and which is read column by column."""
+    spark = rows.sparkSession
+    folder = folder or new_shared_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 class Scratch:
     """Intermediate tables that live as long as a ``with`` block, in a folder that the block makes for itself."""
 
@@ -79,7 +87,5 @@ class Scratch:
         file_system.delete(location, True)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once. Unlike a checkpoint, the result has a known size and is read column by column."""
-        path = f"{self._own_folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        """:func:`materialize` the rows until the block ends."""
+        return materialize(rows, f"{self._own_folder}/{uuid.uuid4().hex}")

@@ -11,6 +11,7 @@ from snapflow.sources.inputs import Inputs
 from snapflow.sources.schemas import Schema
 from snapflow.sources.table import Table
 
+_CONTAINER = {"shard_index": "INT", "container": "STRING"}
 _SEGMENT = {"snapshot_id": "BIGINT", "segment_index": "INT"}
 _FILE = {**_SEGMENT, "partition_id": "INT", "scope_type": "STRING"}
 
@@ -88,8 +89,7 @@ SEGMENT_COUNTS = {
 INVALID_IDS = {**_SEGMENT, "sample_no": "INT", "resource_id": "STRING"}
 
 REMOVED_CONTAINERS = {
-    "shard_index": "INT",
-    "container": "STRING",
+    **_CONTAINER,
     "snapshot_name": "STRING",
     "blob_count": "BIGINT",
     "size_bytes": "BIGINT",
@@ -118,13 +118,11 @@ class Store:
         *schemas.STAGED_BLOCKS,
         continues="staged_blocks",
     )
-    blobs = _table(
-        "ledgers/blobs", schemas.STORED_BLOBS, "shard_index", "container", "blob_path", continues="stored_blobs"
-    )
+    blobs = _table("ledgers/blobs", schemas.STORED_BLOBS, *_CONTAINER, "blob_path", "snapshot_id", continues="stored_blobs")
     attempts = _table("ledgers/attempts", schemas.DELIVERY_ATTEMPTS, "message_id", "attempt")
     committed_blocks = _table("ledgers/committed_blocks", COMMITTED_BLOCKS, "snapshot_id", "block_no")
     committed_files = _table("ledgers/committed_files", COMMITTED_FILES, "snapshot_id")
-    removed_containers = _table("ledgers/removed_containers", REMOVED_CONTAINERS, "shard_index", "container", "removed_at")
+    removed_containers = _table("ledgers/removed_containers", REMOVED_CONTAINERS, *_CONTAINER, "removed_at")
     setting_updates = _table("settings/updates", schemas.SETTING_UPDATES, "update_id", "setting")
     manifest = _table("manifest", MANIFEST, *_FILE)
     published = _table("queues/derived", DERIVED_NOTIFICATIONS, *_FILE)

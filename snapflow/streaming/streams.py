@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from snapflow.jobs.run import Clock, wall_clock
@@ -15,6 +17,7 @@ from snapflow.sources.schemas import Schema, ddl
 from snapflow.sources.store import Store
 from snapflow.sources.table import Table
 
+_STARTING = threading.Lock()
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 # No row is ever too late, so state has no watermark to bound it. It is therefore kept on disk, not on the heap.
@@ -60,17 +63,10 @@ class Streams:
         return rows.unionByName(beats.select(), allowMissingColumns=True)
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream from its checkpoint, with :data:`STATE_SETTINGS` unless the session chose a state store."""
-        conf = self.store.spark.conf
-        unset = [] if conf.get(_STATE_PROVIDER, None) else [key for key in STATE_SETTINGS if not conf.get(key, None)]
+        """Start a stream, from where its checkpoint in the store says that it stopped."""
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        try:
-            for key in unset:
-                conf.set(key, STATE_SETTINGS[key])
+        with _state_on_disk(self.store.spark):
             return writer.option("checkpointLocation", self.store.path(f"checkpoints/{name}")).start()
-        finally:
-            for key in unset:
-                conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -106,3 +102,18 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session :data:`STATE_SETTINGS` while a stream copies its settings, unless it chose a state store."""
+    with _STARTING:
+        chosen = {key for key in STATE_SETTINGS if spark.conf.get(key, None)}
+        lent = set() if _STATE_PROVIDER in chosen else STATE_SETTINGS.keys() - chosen
+        try:
+            for key in lent:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
