@@ -21,7 +21,7 @@ class Rule:
     def __init__(self, body: Callable[..., str], types: tuple[str, ...]):
         functools.update_wrapper(self, body)
         self._body = body
-        self._parameters = dict(zip(inspect.signature(body).parameters, types, strict=True))
+        self.parameters = dict(zip(inspect.signature(body).parameters, types, strict=True))
 
     def __call__(self, *arguments: str) -> Column:
         return F.expr(self.sql(*arguments))
@@ -31,8 +31,8 @@ class Rule:
         return f"({self._body(*operands)})"
 
     def definition(self) -> str:
-        signature = ", ".join(f"{name} {kind}" for name, kind in self._parameters.items())
-        body = self._body(*self._parameters)
+        signature = ", ".join(f"{name} {kind}" for name, kind in self.parameters.items())
+        body = self._body(*self.parameters)
         return f"CREATE OR REPLACE TEMPORARY FUNCTION {self._body.__name__}({signature}) RETURN {body}"
 
 
@@ -42,5 +42,5 @@ def rule(*types: str) -> Callable[[Callable[..., str]], Rule]:
 
 
 def quoted(*texts: str) -> str:
-    """SQL string literals, separated by commas."""
-    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    """SQL string literals, separated by commas. Braces are escaped too, or Spark would substitute ``${name}``."""
+    return ", ".join("'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'" for text in texts)

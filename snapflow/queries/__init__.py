@@ -1,6 +1,5 @@
 """Every job and report as a function of a session and an input folder that returns its result.
 
-Those that write get a new folder below ``spark.checkpoint.dir``, and those that need a clock default to fixed times,
-so that each call stands alone and can be repeated. To keep state between runs, use :mod:`snapflow.jobs` and
-:mod:`snapflow.streaming` with a store of your own.
+Those that write take an ``output_dir``, and continue from what it holds. Without one they get a new folder below
+``spark.checkpoint.dir``. Those that need a clock default to fixed times, so that a call can be repeated exactly.
 """

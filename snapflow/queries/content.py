@@ -8,7 +8,7 @@ from snapflow.jobs.content import conform_versions, stage_block_bytes
 from snapflow.operators.lines import broken_lines, explode_documents
 from snapflow.operators.notifications import snapshot_settings
 from snapflow.plans.segments import segment_extents
-from snapflow.queries.defaults import new_store
+from snapflow.queries.defaults import open_store
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.schemas import DOCUMENT_V3
 
@@ -31,10 +31,10 @@ def read_snapshot_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_broken_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_broken_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every unreadable line with its place in the file, so that its publisher can repair it."""
     inputs = Inputs(spark, data_dir)
-    return new_store(inputs).save("failures/broken_lines", broken_lines(inputs.snapshot_lines))
+    return open_store(inputs, output_dir).save("failures/broken_lines", broken_lines(inputs.snapshot_lines))
 
 
 def split_file_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +44,10 @@ def split_file_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_extents(inputs.snapshot_lines, goals)
 
 
-def conform_record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_record_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the documents of both schema versions into one table. One row per document."""
     inputs = Inputs(spark, data_dir)
-    documents = conform_versions(new_store(inputs), inputs.snapshot_lines, inputs.notifications, inputs.type_settings)
+    documents = conform_versions(open_store(inputs, output_dir), inputs.snapshot_lines, inputs.notifications, inputs.type_settings)
     return documents.selectExpr(
         "line_id",
         "doc_no",
@@ -60,7 +60,7 @@ def conform_record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def copy_block_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_block_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy each file as its listed byte ranges. One row per block, with the checksum of what was written."""
     inputs = Inputs(spark, data_dir)
-    return stage_block_bytes(new_store(inputs), inputs.snapshot_lines, inputs.source_blocks)
+    return stage_block_bytes(open_store(inputs, output_dir), inputs.snapshot_lines, inputs.source_blocks)

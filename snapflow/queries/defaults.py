@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import SparkSession
 
 from snapflow.sources.folders import new_shared_folder
 from snapflow.sources.inputs import Inputs
@@ -11,9 +13,15 @@ from snapflow.sources.store import Store
 FIRST_LOAD_END = datetime(2025, 3, 6, tzinfo=timezone.utc)
 TRAINING_END = datetime(2025, 3, 8, tzinfo=timezone.utc)
 AS_OF = datetime(2025, 3, 9, 12, tzinfo=timezone.utc)
+RELEASE_TIMES = (AS_OF - timedelta(minutes=10), AS_OF)
 RUN_TIME = datetime(2025, 3, 12, tzinfo=timezone.utc)
 
 
-def new_store(inputs: Inputs, *continued: str) -> Store:
-    """An unused store on shared storage that continues the named input tables."""
-    return Store.continuing(inputs, new_shared_folder(inputs.spark, "store"), continued)
+def output_root(spark: SparkSession, output_dir: str | None) -> str:
+    """The given folder, or else an unused one on shared storage."""
+    return output_dir or new_shared_folder(spark, "store")
+
+
+def open_store(inputs: Inputs, output_dir: str | None, *continued: str) -> Store:
+    """The store at :func:`output_root`, continuing the named input tables."""
+    return Store.continuing(inputs, output_root(inputs.spark, output_dir), continued)

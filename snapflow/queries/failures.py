@@ -15,27 +15,27 @@ from snapflow.operators.dead_letters import (
     dead_notifications,
     trace_replays,
 )
-from snapflow.queries.defaults import RUN_TIME, new_store
+from snapflow.queries.defaults import RUN_TIME, open_store
 from snapflow.sources.inputs import Inputs
 
 
-def route_failed_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_failed_attempts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each failed attempt's message comes back, and when. Retries and poisoned messages are stored apart."""
     inputs = Inputs(spark, data_dir)
     routed = route_failures(inputs.delivery_attempts, inputs.stage_policies)
-    return new_store(inputs).save("failures/routed", routed, "route")
+    return open_store(inputs, output_dir).save("failures/routed", routed, "route")
 
 
-def dead_letter_notifications_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_notifications_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move the notifications whose attempts ran out to the replay store. One row per dead letter."""
     inputs = Inputs(spark, data_dir)
-    return store_dead_letters(new_store(inputs), dead_notifications(inputs.notifications, _exhausted(inputs)))
+    return store_dead_letters(open_store(inputs, output_dir), dead_notifications(inputs.notifications, _exhausted(inputs)))
 
 
-def dead_letter_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_messages_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move the queue messages whose attempts ran out to the replay store. One row per dead letter."""
     inputs = Inputs(spark, data_dir)
-    return store_dead_letters(new_store(inputs), dead_messages(inputs.queue_messages, _exhausted(inputs)))
+    return store_dead_letters(open_store(inputs, output_dir), dead_messages(inputs.queue_messages, _exhausted(inputs)))
 
 
 def failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +44,10 @@ def failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_failures(all_dead_letters(inputs.notifications, inputs.queue_messages, _exhausted(inputs)))
 
 
-def replay_dead_letters(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def replay_dead_letters(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
     """Fill the replay store and queue again what is still open. One row per dead letter, with the decision."""
     inputs = Inputs(spark, data_dir)
-    store, messages = new_store(inputs, "progress_markers"), inputs.queue_messages
+    store, messages = open_store(inputs, output_dir, "progress_markers"), inputs.queue_messages
     store.dead_letters.append(all_dead_letters(inputs.notifications, messages, _exhausted(inputs)))
     return replay(store, messages, now)
 

@@ -19,21 +19,21 @@ from snapflow.operators.messages import (
 )
 from snapflow.operators.notifications import with_location
 from snapflow.operators.settings import with_destination, with_settings
-from snapflow.queries.defaults import new_store
+from snapflow.queries.defaults import open_store
 from snapflow.reports.queues import shard_loads
 from snapflow.reports.snapshots import shared_folders
 from snapflow.sources.folders import checkpoint
 from snapflow.sources.inputs import Inputs
 
 
-def validate_stage_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_stage_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All that is wrong with each queue message. The invalid ones are quarantined with their body."""
     inputs = Inputs(spark, data_dir)
     described = describe_messages(inputs.queue_messages).selectExpr(
         "message_id", "stage", "is_valid", "problems", "IF(is_valid, NULL, body) AS body"
     )
     checked = checkpoint(once_each(described))
-    new_store(inputs).save("failures/invalid_messages", checked.where("NOT is_valid").drop("is_valid"))
+    open_store(inputs, output_dir).save("failures/invalid_messages", checked.where("NOT is_valid").drop("is_valid"))
     return checked.drop("body")
 
 
@@ -76,7 +76,7 @@ def parse_await_and_segment_messages(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def route_storage_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_storage_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The load that each stage puts on each storage shard. Messages without a shard are set aside."""
     inputs = Inputs(spark, data_dir)
     messages = typed_messages(inputs.notifications, inputs.queue_messages)
@@ -84,7 +84,7 @@ def route_storage_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     unroutable = routed.where("NOT is_routable").selectExpr(
         "message_id", "stage", "snapshot_id", "resource_type", "destination AS reason"
     )
-    new_store(inputs).save("failures/unroutable", unroutable)
+    open_store(inputs, output_dir).save("failures/unroutable", unroutable)
     return shard_loads(routed)
 
 

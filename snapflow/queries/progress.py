@@ -11,15 +11,15 @@ from snapflow.jobs.grooming import groom
 from snapflow.jobs.upserts import compact_progress
 from snapflow.operators.progress import segment_progress
 from snapflow.operators.retention import CONTAINER, endangered_copies
-from snapflow.queries.defaults import AS_OF, FIRST_LOAD_END, new_store
+from snapflow.queries.defaults import AS_OF, FIRST_LOAD_END, open_store
 from snapflow.reports.snapshots import stage_latencies
 from snapflow.sources.inputs import Inputs
 
 
-def compact_progress_ledger(spark: SparkSession, data_dir: str, first_load_end: datetime = FIRST_LOAD_END) -> DataFrame:
+def compact_progress_ledger(spark: SparkSession, data_dir: str, first_load_end: datetime = FIRST_LOAD_END, output_dir: str | None = None) -> DataFrame:
     """The ledger with each fact once, after loading the markers written before and after a time in turn."""
     inputs = Inputs(spark, data_dir)
-    store, markers = new_store(inputs), inputs.progress_markers
+    store, markers = open_store(inputs, output_dir), inputs.progress_markers
     is_early = f"done_at < {instant(first_load_end)}"
     compact_progress(store, markers.where(is_early))
     return compact_progress(store, markers.where(f"NOT {is_early}"))
@@ -37,10 +37,10 @@ def snapshot_stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_latencies(inputs.notifications, inputs.progress_markers)
 
 
-def groom_snapshots_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def groom_snapshots_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None) -> DataFrame:
     """Remove expired containers from a copy of the store's listing. One row per container, with its verdict."""
     inputs = Inputs(spark, data_dir)
-    verdicts = groom(new_store(inputs, "stored_blobs"), inputs.type_settings, as_of)
+    verdicts = groom(open_store(inputs, output_dir, "stored_blobs"), inputs.type_settings, as_of)
     return verdicts.selectExpr(*CONTAINER, "snapshot_name", "stamp", "verdict", "blob_count", "size_bytes")
 
 

@@ -11,7 +11,7 @@ from snapflow.models.copy_duration import CopyDurationModel, copy_examples
 from snapflow.models.dead_letter_risk import DeadLetterRiskModel, area_under_roc, failure_examples
 from snapflow.operators.attempts import with_visibility
 from snapflow.operators.messages import once_each
-from snapflow.queries.defaults import AS_OF, TRAINING_END, new_store
+from snapflow.queries.defaults import AS_OF, TRAINING_END, open_store
 from snapflow.reports.estimates import duration_percentiles
 from snapflow.reports.queues import all_envelopes, depths_at, hourly_backlog, hourly_waits, worker_peaks
 from snapflow.sources.folders import checkpoint
@@ -56,22 +56,22 @@ def approx_attempt_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return duration_percentiles(Inputs(spark, data_dir).delivery_attempts)
 
 
-def learn_copy_duration(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
+def learn_copy_duration(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END, output_dir: str | None = None) -> DataFrame:
     """Learn copy durations from the earlier messages and predict the later ones. The error is stored as a report."""
     inputs = Inputs(spark, data_dir)
     examples = checkpoint(copy_examples(inputs.queue_messages, inputs.delivery_attempts))
     is_early = f"enqueued_at < {instant(training_end)}"
     model = CopyDurationModel.fit(examples.where(is_early))
     predictions = checkpoint(model.predict(examples.where(f"NOT {is_early}")))
-    new_store(inputs).save("reports/copy_duration_error", model.errors(predictions))
+    open_store(inputs, output_dir).save("reports/copy_duration_error", model.errors(predictions))
     return predictions.selectExpr("message_id", "block_count", "size_bytes", "actual_s", "predicted_s")
 
 
-def learn_dead_letter_risk(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
+def learn_dead_letter_risk(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END, output_dir: str | None = None) -> DataFrame:
     """Learn from the earlier first failures how risky the later ones are. The ROC area is stored as a report."""
     inputs = Inputs(spark, data_dir)
     examples = checkpoint(failure_examples(inputs.delivery_attempts, inputs.stage_policies))
     is_early = f"started_at < {instant(training_end)}"
     predictions = DeadLetterRiskModel.fit(examples.where(is_early)).predict(examples.where(f"NOT {is_early}"))
-    new_store(inputs).save("reports/dead_letter_risk", area_under_roc(predictions))
+    open_store(inputs, output_dir).save("reports/dead_letter_risk", area_under_roc(predictions))
     return predictions.selectExpr("message_id", "stage", "is_exhausted", "risk")

@@ -22,7 +22,7 @@ from snapflow.operators.records import (
 )
 from snapflow.operators.resources import count_changes, repeated_resources, successive_snapshots
 from snapflow.plans.release import Destination
-from snapflow.queries.defaults import FIRST_LOAD_END, RUN_TIME, new_store
+from snapflow.queries.defaults import FIRST_LOAD_END, RUN_TIME, open_store
 from snapflow.sources.folders import Scratch, materialize
 from snapflow.sources.inputs import Inputs
 
@@ -34,25 +34,28 @@ def filter_allowed_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     return allowed.selectExpr("record_id", "snapshot_id", "home_tenant", "has_list")
 
 
-def derive_record_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_record_scopes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each record's owning tenant and scope. Records with and without a scope are stored apart."""
     inputs = Inputs(spark, data_dir)
     scoped = with_scope(inputs.resource_records).selectExpr("record_id", "tenant", "scope_type", "scope_id", "is_valid")
-    return new_store(inputs).save("scopes", scoped, "is_valid")
+    return open_store(inputs, output_dir).save("scopes", scoped, "is_valid")
 
 
 def normalize_resource_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's outer and nested id after repair, and whether they changed."""
     records = Inputs(spark, data_dir).resource_records
-    repaired = repair_ids(records.selectExpr("*", "resource_id AS given_id", "resource.id AS given_nested_id"))
+    given = ("resource_id AS given_id", "resource.id AS given_nested_id", "resource IS NOT NULL AS has_resource")
+    repaired = repair_ids(records.selectExpr("*", *given)).selectExpr(
+        "* EXCEPT (resource)", "resource.id AS nested_id", "resource.name AS nested_name"
+    )
     return repaired.selectExpr(
         "record_id",
         "resource_id",
-        "resource.id AS nested_id",
+        "nested_id",
         "resource_id IS DISTINCT FROM given_id AS outer_changed",
-        "resource.id IS DISTINCT FROM given_nested_id AS nested_changed",
-        "resource IS NOT NULL AS has_resource",
-        "resource.name AS nested_name",
+        "nested_id IS DISTINCT FROM given_nested_id AS nested_changed",
+        "has_resource",
+        "nested_name",
     )
 
 
@@ -80,16 +83,16 @@ def sample_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample.selectExpr("snapshot_id", "sample_no", "record_id", "resource_id").join(counts, "snapshot_id")
 
 
-def write_partition_manifest(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def write_partition_manifest(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
     """Write the ingested records as ordered JSON groups. One row per group, read from the stored files."""
     inputs = Inputs(spark, data_dir)
-    return write_groups(new_store(inputs), inputs.resource_records, inputs.type_settings, now).drop("group_count")
+    return write_groups(open_store(inputs, output_dir), inputs.resource_records, inputs.type_settings, now).drop("group_count")
 
 
-def derive_partition_notifications(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def derive_partition_notifications(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
     """Write the groups and announce each one. One row per derived notification."""
     inputs = Inputs(spark, data_dir)
-    store, settings = new_store(inputs), inputs.type_settings
+    store, settings = open_store(inputs, output_dir), inputs.type_settings
     manifest = write_groups(store, inputs.resource_records, settings, now)
     return announce_groups(store, manifest, inputs.notifications, settings, now).selectExpr(
         *GROUP,
@@ -111,20 +114,18 @@ def derive_partition_notifications(spark: SparkSession, data_dir: str, now: date
     )
 
 
-def write_partition_sidecars(
-    spark: SparkSession, data_dir: str, destination: Destination | None = Destination("out0", "derived")
-) -> DataFrame:
+def write_partition_sidecars(spark: SparkSession, data_dir: str, destination: Destination | None = Destination("out0", "derived"), output_dir: str | None = None) -> DataFrame:
     """Write a sidecar per group, unless ``destination`` is None. One row per sidecar, read from storage."""
     inputs = Inputs(spark, data_dir)
-    store, settings = new_store(inputs), inputs.type_settings
+    store, settings = open_store(inputs, output_dir), inputs.type_settings
     write_sidecars(store, ingested(inputs.resource_records, settings), inputs.notifications, settings, destination)
     return read_sidecars(store)
 
 
-def upsert_current_resources(spark: SparkSession, data_dir: str, first_load_end: datetime = FIRST_LOAD_END) -> DataFrame:
+def upsert_current_resources(spark: SparkSession, data_dir: str, first_load_end: datetime = FIRST_LOAD_END, output_dir: str | None = None) -> DataFrame:
     """The newest state of every resource, after loading the snapshots received before and after a time in turn."""
     inputs = Inputs(spark, data_dir)
-    store, records, settings = new_store(inputs), inputs.resource_records, inputs.type_settings
+    store, records, settings = open_store(inputs, output_dir), inputs.resource_records, inputs.type_settings
     is_early = f"received_ts < {instant(first_load_end)}"
     with Scratch(spark) as scratch:
         snapshots = scratch.keep(first_announcements(inputs.notifications, "event_ts", "received_ts"))

@@ -8,7 +8,7 @@ from snapflow.jobs.settings import reload_settings
 from snapflow.operators.guards import check_notifications
 from snapflow.operators.messages import once_each, typed_messages
 from snapflow.operators.settings import apply_updates, parse_updates, updated_setting, with_settings_as_of
-from snapflow.queries.defaults import new_store
+from snapflow.queries.defaults import open_store
 from snapflow.reports.settings import allow_list_effects, outcome_changes, partition_moves, setting_gaps
 from snapflow.sources.folders import materialize
 from snapflow.sources.inputs import Inputs
@@ -24,10 +24,10 @@ def parse_setting_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reload_settings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_settings_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the log of updates to no settings at all. One row per entry in force."""
     inputs = Inputs(spark, data_dir)
-    return reload_settings(new_store(inputs), inputs.setting_updates)
+    return reload_settings(open_store(inputs, output_dir), inputs.setting_updates)
 
 
 def missing_settings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,29 +15,29 @@ from snapflow.operators.guards import check_notifications, check_segment_message
 from snapflow.operators.keyed import lookup
 from snapflow.operators.messages import BLOCK_COPY, PROCESS, parse_messages
 from snapflow.plans.copy import MESSAGE_BYTES
-from snapflow.queries.defaults import RUN_TIME, new_store
-from snapflow.sources.folders import checkpoint, new_shared_folder
+from snapflow.queries.defaults import RUN_TIME, open_store, output_root
+from snapflow.sources.folders import checkpoint
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.schemas import NOTIFICATIONS
 
 FILE = ("snapshot_id", "segment_index", "partition_id", "scope_type")
 
 
-def snapshot_fanout_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def snapshot_fanout_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
     """Take announced snapshots through all stages. One row per published notification."""
-    published = fan_out(spark, data_dir, new_shared_folder(spark, "store"), now)
+    published = fan_out(spark, data_dir, output_root(spark, output_dir), now)
     return published.selectExpr(*FILE, "record_count", "scope_id", "delay_s")
 
 
-def resume_all_stages_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def resume_all_stages_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
     """Restart the service from its queues, ledgers and store. One row per snapshot, with how far it has come."""
-    return resume(spark, data_dir, new_shared_folder(spark, "store"), now)
+    return resume(spark, data_dir, output_root(spark, output_dir), now)
 
 
-def start_copy_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def start_copy_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
     """Plan the copy of each snapshot that is not planned yet. One row per block copy message, as queued."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, "progress_markers")
+    store = open_store(inputs, output_dir, "progress_markers")
     with Run(inputs, store, now) as run:
         start_copy(run, inputs.notifications)
     return parse_messages(store.queue(BLOCK_COPY).read(), BLOCK_COPY).selectExpr(
@@ -51,19 +51,19 @@ def start_copy_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME)
     )
 
 
-def block_copy_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def block_copy_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
     """Work off the block copy messages. One row per block of the ledger, with what the merge did to it."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, "staged_blocks", "stored_blobs")
+    store = open_store(inputs, output_dir, "staged_blocks", "stored_blobs")
     with Run(inputs, store, now) as run:
         copy_blocks(run, inputs.queue_messages)
     return store.staged.read().drop("staged_at")
 
 
-def await_copy_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def await_copy_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
     """Commit or adopt the files that are there. One row per segment message, as queued."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, "progress_markers", "staged_blocks", "stored_blobs")
+    store = open_store(inputs, output_dir, "progress_markers", "staged_blocks", "stored_blobs")
     with Run(inputs, store, now) as run:
         await_copy(run, inputs.queue_messages)
     files = store.committed_files.read().selectExpr("snapshot_id", "file_bytes", "newly_committed")
@@ -80,10 +80,10 @@ def await_copy_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME)
     )
 
 
-def process_segments_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def process_segments_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
     """Process the queued segments that are still open. One row per written file."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, "progress_markers", "stored_blobs")
+    store = open_store(inputs, output_dir, "progress_markers", "stored_blobs")
     with Run(inputs, store, now) as run:
         process_segments(run, inputs.queue_messages)
     return store.manifest.read().selectExpr(
@@ -91,7 +91,7 @@ def process_segments_job(spark: SparkSession, data_dir: str, now: datetime = RUN
     )
 
 
-def notification_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def notification_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each notification starts a copy, and if not, why. The failing ones are quarantined."""
     inputs = Inputs(spark, data_dir)
     decided = checkpoint(
@@ -99,7 +99,7 @@ def notification_intake(spark: SparkSession, data_dir: str) -> DataFrame:
             inputs.notifications, inputs.type_settings, inputs.progress_markers, inputs.source_blocks
         ).selectExpr(*NOTIFICATIONS, "outcome")
     )
-    new_store(inputs).save("failures/notifications", decided.where(HAS_FAILED))
+    open_store(inputs, output_dir).save("failures/notifications", decided.where(HAS_FAILED))
     return decided.selectExpr("message_id", "snapshot_id", "lower(resource_type) AS resource_type", "outcome")
 
 

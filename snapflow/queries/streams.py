@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,32 +12,32 @@ from snapflow.jobs.service import status
 from snapflow.operators.keyed import stack, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, parse_messages
 from snapflow.plans.copy import MESSAGE_BYTES
-from snapflow.queries.defaults import AS_OF, RUN_TIME, new_store
+from snapflow.queries.defaults import AS_OF, RELEASE_TIMES, RUN_TIME, open_store
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.schemas import NOTIFICATIONS
 from snapflow.streaming import arrivals, queues, stages
 from snapflow.streaming.streams import Streams, wait_for
 
 
-def stream_snapshot_fanout(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def stream_snapshot_fanout(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
     """Run the four stages as chained streams. One row per published notification."""
-    streams = _new_streams(spark, data_dir, now)
+    streams = _open_streams(spark, data_dir, output_dir, now)
     stages.run_fanout(streams)
     return streams.store.published.read().selectExpr(
         "snapshot_id", "segment_index", "partition_id", "scope_type", "record_count", "delay_s"
     )
 
 
-def stream_live_service(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def stream_live_service(spark: SparkSession, data_dir: str, now: datetime = AS_OF, output_dir: str | None = None) -> DataFrame:
     """Run the whole service on what has arrived, with its clock at ``now``. One row per snapshot, with its status."""
-    streams = _new_streams(spark, data_dir, now, "progress_markers", "stored_blobs")
+    streams = _open_streams(spark, data_dir, output_dir, now, "progress_markers", "stored_blobs")
     wait_for(stages.serve(streams))
     return status(streams.store)
 
 
-def stream_start_copy(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def stream_start_copy(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
     """Plan copies as notifications arrive. One row per planned snapshot, counted from the queued messages."""
-    streams = _new_streams(spark, data_dir, now, "progress_markers")
+    streams = _open_streams(spark, data_dir, output_dir, now, "progress_markers")
     wait_for(stages.plan_copies(streams))
     copies, awaits = (parse_messages(streams.store.queue(stage).read(), stage) for stage in (BLOCK_COPY, AWAIT_COPY))
     queued = stack(
@@ -56,9 +56,9 @@ def stream_start_copy(spark: SparkSession, data_dir: str, now: datetime = RUN_TI
     )
 
 
-def stream_partition_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_partition_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Partition records as they arrive. One row per snapshot, key range and scope type in the written output."""
-    streams = _new_streams(spark, data_dir)
+    streams = _open_streams(spark, data_dir, output_dir)
     wait_for(*arrivals.partition_records(streams))
     return summarize(
         streams.read_files(arrivals.PARTITIONED_RECORDS, arrivals.PARTITIONED_RECORD),
@@ -69,35 +69,33 @@ def stream_partition_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_dedupe_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_notifications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per notification, however often and however late it is delivered."""
-    streams = _new_streams(spark, data_dir)
+    streams = _open_streams(spark, data_dir, output_dir)
     wait_for(arrivals.dedupe_notifications(streams))
     return streams.read_files(arrivals.FIRST_DELIVERIES, NOTIFICATIONS).selectExpr(
         "message_id", "snapshot_id", "resource_type", "data_uri", "event_ts", "received_ts"
     )
 
 
-def stream_copy_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_copy_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One announcement per file all of whose listed blocks have arrived."""
-    streams = _new_streams(spark, data_dir)
+    streams = _open_streams(spark, data_dir, output_dir)
     wait_for(arrivals.watch_copies(streams))
     return arrivals.completed_copies(streams.store).read()
 
 
-def stream_hourly_containers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_containers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The running counts of notifications and snapshots per hourly container."""
-    streams = _new_streams(spark, data_dir)
+    streams = _open_streams(spark, data_dir, output_dir)
     wait_for(arrivals.count_containers(streams))
     return arrivals.CONTAINER_COUNTS.read(streams.store)
 
 
-def stream_release_delayed(
-    spark: SparkSession, data_dir: str, clock_times: Sequence[datetime] = (AS_OF - timedelta(minutes=10), AS_OF)
-) -> DataFrame:
+def stream_release_delayed(spark: SparkSession, data_dir: str, clock_times: Sequence[datetime] = RELEASE_TIMES, output_dir: str | None = None) -> DataFrame:
     """Release delayed messages at each clock time in turn. One row per message, with the turn that released it."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs)
+    store = open_store(inputs, output_dir)
     delayed = queues.DelayQueue(store)
     for time in clock_times:
         wait_for(delayed.start(Streams(inputs, store, clock=lambda now=time: now)))
@@ -105,27 +103,27 @@ def stream_release_delayed(
     return delayed.states().selectExpr("message_id", "stage", "release_at", "release_state", f"{turn} AS release_round")
 
 
-def stream_expired_messages(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def stream_expired_messages(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
     """The lost work: one row per message that outlived its time to live without being settled."""
-    streams = _new_streams(spark, data_dir, now)
+    streams = _open_streams(spark, data_dir, output_dir, now)
     wait_for(queues.track_lifetimes(streams))
     return queues.report_expired(streams)
 
 
-def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dead_letters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match fatal attempts with their messages as both arrive. One row per dead letter."""
-    streams = _new_streams(spark, data_dir)
+    streams = _open_streams(spark, data_dir, output_dir)
     wait_for(queues.collect_dead_letters(streams))
     return streams.store.dead_letters.read().selectExpr("message_id", "message_type", "snapshot_id", "payload")
 
 
-def stream_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stage_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The running counts and durations of attempts per hour, stage and outcome."""
-    streams = _new_streams(spark, data_dir)
+    streams = _open_streams(spark, data_dir, output_dir)
     wait_for(queues.count_attempts(streams))
     return queues.STAGE_COUNTS.read(streams.store)
 
 
-def _new_streams(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, *continued: str) -> Streams:
+def _open_streams(spark: SparkSession, data_dir: str, output_dir: str | None, now: datetime = RUN_TIME, *continued: str) -> Streams:
     inputs = Inputs(spark, data_dir)
-    return Streams(inputs, new_store(inputs, *continued), clock=lambda: now)
+    return Streams(inputs, open_store(inputs, output_dir, *continued), clock=lambda: now)

@@ -171,3 +171,7 @@ class Store:
         table = Table(self.spark, self.path(name), dict(rows.dtypes), (), partition_by)
         table.replace(rows)
         return table.read()
+
+    def saved(self, name: str) -> DataFrame:
+        """What :meth:`save` last wrote under that name."""
+        return self.spark.read.parquet(self.table(name, {}).folder())

@@ -36,6 +36,10 @@ class Table:
         rows = self._rows_of(self._version())
         return self._conform(self.spark.range(0).limit(0), fill=True) if rows is None else rows
 
+    def folder(self) -> str:
+        """The folder of the current version, for readers that do not use this class."""
+        return f"{self.path}/{self._version()}"
+
     def stream(self) -> DataFrame:
         """The present and future rows of a table that is only ever appended to."""
         folder = f"{self.path}/{_FIRST_VERSION}"
