@@ -25,7 +25,7 @@ def stage_block_bytes(store: Store, lines: DataFrame, blocks: DataFrame) -> Data
     path = "concat(snapshot_id, '/', block_pos, '.block') AS path"
     with Scratch(store.spark) as scratch:
         ranges = scratch.keep(
-            with_offsets(lookup(blocks, file_lengths(lines), "snapshot_id")).selectExpr(
+            with_offsets(blocks, scratch.keep(file_lengths(lines))).selectExpr(
                 "snapshot_id",
                 "block_pos",
                 "block_name",
@@ -60,8 +60,8 @@ def check_snapshot_files(store: Store, files_dir: str) -> DataFrame:
                 "sum(builtin_count) AS builtin_count",
             )
         )
-        broken = tallies.where("broken_text IS NOT NULL")
-        store.save("failures/broken_file_lines", broken.selectExpr("snapshot_id", "segment_start", "broken_text", "line_count"))
+        broken = tallies.where("broken_text IS NOT NULL").drop("file_bytes", "document_count", "builtin_count")
+        store.save("failures/broken_file_lines", broken)
         files = summarize(
             tallies,
             ["snapshot_id", "file_bytes"],
@@ -79,8 +79,11 @@ def conform_versions(store: Store, lines: DataFrame, notifications: DataFrame, s
     Snapshots for which no version is known are set aside unread.
     """
     with Scratch(store.spark) as scratch:
-        versions = scratch.keep(snapshot_settings(notifications, settings, "schema_version").dropna())
-        unknown = summarize(lines, "snapshot_id", "count(*) AS line_count").join(versions, "snapshot_id", "left_anti")
-        store.save("failures/unversioned", unknown)
-        documents = explode_versioned_documents(lookup(lines, versions, "snapshot_id")).where("NOT is_broken")
-        return store.save("documents", documents.selectExpr("snapshot_id", "line_id", "doc_no", "schema_used", *DOCUMENT_V5))
+        present = summarize(lines, "snapshot_id", "count(*) AS line_count")
+        versions = snapshot_settings(notifications, settings, "schema_version")
+        snapshots = scratch.keep(present.join(versions, "snapshot_id", "left"))
+        store.save("failures/unversioned", snapshots.where("schema_version IS NULL").drop("schema_version"))
+        readable = lookup(lines, snapshots.where("schema_version IS NOT NULL"), "snapshot_id", salt_by="line_id")
+        documents = explode_versioned_documents(readable).where("NOT is_broken")
+        conformed = documents.selectExpr("snapshot_id", "line_id", "doc_no", "schema_used", *DOCUMENT_V5)
+        return store.save("documents", conformed)

@@ -12,7 +12,7 @@ from snapflow.jobs.run import Run
 from snapflow.operators.blocks import blocks_staged_by, count_arrivals, merge_staged, reassemble
 from snapflow.operators.dead_letters import describe_notifications
 from snapflow.operators.guards import NOT_READY, check_await_messages, check_copy_messages, check_notifications
-from snapflow.operators.keyed import lookup
+from snapflow.operators.keyed import prefilter
 from snapflow.operators.lines import file_lengths
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS
 from snapflow.operators.progress import COPY_COMPLETED, COPY_QUEUED, SEGMENTS_QUEUED
@@ -64,18 +64,20 @@ def await_copy(run: Run, messages: DataFrame, by_content: bool = False) -> DataF
     ever, and measures the length on the snapshot's text.
     """
     store = run.store
-    awaited = messages.where(f"stage = '{AWAIT_COPY}'").select("snapshot_id").distinct()
-    listed, staged = run.inputs.source_blocks, store.staged.read()
-    arrivals = count_arrivals(_only(awaited, listed), _only(awaited, staged))
+    awaited = messages.where(f"stage = '{AWAIT_COPY}'")
+    listed = prefilter(run.inputs.source_blocks, awaited, "snapshot_id")
+    staged = prefilter(store.staged.read(), awaited, "snapshot_id")
+    arrivals = count_arrivals(listed, staged)
     if by_content:
-        lengths = file_lengths(_only(awaited, run.inputs.snapshot_lines))
+        lengths = file_lengths(prefilter(run.inputs.snapshot_lines, awaited, "snapshot_id"))
         arrivals = arrivals.join(lengths, "snapshot_id", "left").selectExpr(
             "snapshot_id",
             "listed_blocks - missing_blocks AS staged_names",
             "missing_blocks",
             "coalesce(file_bytes, 0) AS staged_bytes",
         )
-    decided = run.keep(check_await_messages(messages, run.settings, store.progress.read(), store.blobs.read(), arrivals))
+    checked = check_await_messages(messages, run.settings, store.progress.read(), store.blobs.read(), arrivals)
+    decided = run.keep(checked)
     run.together(
         lambda: _commit_and_queue(run, decided.where("outcome IN ('commit', 'adopt')"), listed, staged),
         lambda: store.not_ready.append(decided.where(f"outcome = '{NOT_READY}'")),
@@ -90,11 +92,11 @@ def _commit_and_queue(run: Run, ready: DataFrame, listed: DataFrame, staged: Dat
     store, arrived = run.store, ready.where("outcome = 'commit'")
 
     def commit() -> None:
-        store.committed_blocks.append(reassemble(_only(arrived, listed), _only(arrived, staged)))
-        copies = arrived.where("container IS NOT NULL AND blob_path IS NOT NULL")
-        store.blobs.append(
-            copies.selectExpr("*", "'copy' AS blob_kind", "file_bytes AS size_bytes", f"{instant(run.now)} AS modified_at")
+        store.committed_blocks.append(reassemble(listed, staged, arrived.select("snapshot_id")))
+        copies = arrived.where("container IS NOT NULL AND blob_path IS NOT NULL").selectExpr(
+            "*", "'copy' AS blob_kind", "file_bytes AS size_bytes", f"{instant(run.now)} AS modified_at"
         )
+        store.blobs.append(copies)
 
     run.together(
         commit, lambda: store.committed_files.append(ready.selectExpr("*", "outcome = 'commit' AS newly_committed"))
@@ -108,7 +110,3 @@ def _commit_and_queue(run: Run, ready: DataFrame, listed: DataFrame, staged: Dat
         lambda: run.mark(ready, COPY_COMPLETED),
     )
     run.mark(ready, SEGMENTS_QUEUED)
-
-
-def _only(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
-    return lookup(rows, snapshots.select("snapshot_id"), "snapshot_id", "left_semi")

@@ -99,7 +99,8 @@ def write_sidecars(
     horizons = snapshot_settings(notifications, settings, "process_spread_s").where("process_spread_s > 0")
     numbered = with_group_no(groups.selectExpr(*GROUP).distinct(), "snapshot_id")
     paced = with_release_delay(lookup(numbered, horizons, "snapshot_id"))
-    files = paced.selectExpr("*", f"concat(snapshot_id, '/', {partition_file.sql('partition_id', 'scope_type', '0')}) AS path")
+    file_name = partition_file.sql("partition_id", "scope_type", "0")
+    files = paced.selectExpr("*", f"concat(snapshot_id, '/', {file_name}) AS path")
     write_files(sidecar_contents(files, destination), store.path(SIDECARS)).write.save(format="noop", mode="append")
 
 

@@ -86,7 +86,9 @@ def audit_segments(store: Store) -> DataFrame:
 
 def _read_documents(lines: DataFrame, segments: DataFrame, settings: DataFrame) -> DataFrame:
     """One narrow row per document of the segments, with its fate and, if it is ingested, its output text."""
-    needed = segments.selectExpr(*SEGMENT, "total_segments", "message_id", "type_key", "partition_count", "schema_version")
+    needed = segments.selectExpr(
+        *SEGMENT, "total_segments", "message_id", "type_key", "partition_count", "schema_version"
+    )
     documents = with_fate(explode_versioned_documents(lines_of_segments(lines, needed)), settings)
     return with_document_text(repair_ids(documents.selectExpr("*", "resource_id AS given_id"))).selectExpr(
         "message_id",

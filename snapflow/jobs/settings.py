@@ -12,6 +12,6 @@ def reload_settings(store: Store, updates: DataFrame) -> DataFrame:
     """Take in updates, in any order and also again, and return the stored entries that are now in force."""
     store.setting_updates.append(updates)
     entries = parse_updates(store.setting_updates.read())
-    faults = entries.where("fault IS NOT NULL")
-    store.save("settings/rejected", faults.selectExpr("update_id", "effective_from", "setting", "entry_no", "entry", "fault"))
+    faults = entries.selectExpr("update_id", "effective_from", "setting", "entry_no", "entry", "fault")
+    store.save("settings/rejected", faults.where("fault IS NOT NULL"))
     return store.save("settings/in_force", entries_in_force(entries))

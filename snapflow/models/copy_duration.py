@@ -89,7 +89,8 @@ class CopyDurationModel:
 
 def _fit_curve(examples: DataFrame) -> str:
     features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features")
-    fitted = LinearRegression(solver="normal", regParam=1e-3).fit(examples.select(features, F.ln("actual_s").alias("label")))
+    labelled = examples.select(features, F.ln("actual_s").alias("label"))
+    fitted = LinearRegression(solver="normal", regParam=1e-3).fit(labelled)
     # Six decimals leave out the last bits, which depend on the order in which Spark happened to add.
     terms = (f"{weight:.6f}D * {feature}" for weight, feature in zip(fitted.coefficients, _FEATURES))
     return f"({fitted.intercept:.6f}D + {' + '.join(terms)})"

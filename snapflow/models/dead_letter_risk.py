@@ -35,7 +35,10 @@ def failure_examples(attempts: DataFrame, policies: DataFrame) -> DataFrame:
     telling = with_policy(attempts, policies).where("is_fatal OR (attempt = 1 AND NOT is_ok)")
     details = f"struct(stage, started_at, {OUTCOME_OR_LOST} AS outcome, {DURATION_US} AS duration_us, error_text)"
     messages = summarize(
-        telling, "message_id", f"max({details}) FILTER (WHERE attempt = 1) AS first", "bool_or(is_fatal) AS is_exhausted"
+        telling,
+        "message_id",
+        f"max({details}) FILTER (WHERE attempt = 1) AS first",
+        "bool_or(is_fatal) AS is_exhausted",
     )
     failures = messages.where("first IS NOT NULL").selectExpr("message_id", "is_exhausted", "first.*")
     return failures.selectExpr("message_id", "stage", "started_at", "is_exhausted", f"{_TERMS} AS terms")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from snapflow.functions.times import instant
-from snapflow.operators.keyed import lookup, stack, summarize
+from snapflow.operators.keyed import lookup, prefilter, stack, summarize
 from snapflow.operators.lines import with_line_positions
 from snapflow.operators.ordered import repeat_numbered, with_running_totals
 from snapflow.operators.progress import marker_flags
@@ -18,10 +18,13 @@ BLOCK = ["snapshot_id", "block_name"]
 CELL_BYTES = 16_384
 
 
-def with_offsets(blocks: DataFrame, **more_amounts: str) -> DataFrame:
-    """Add ``block_no`` (from 0, without gaps) and ``start_offset`` in listing order, and further running totals."""
+def with_offsets(blocks: DataFrame, snapshots: DataFrame | None = None, **more_amounts: str) -> DataFrame:
+    """Add ``block_no`` (from 0, without gaps) and ``start_offset`` in listing order, and further running totals.
+
+    With ``snapshots``, the blocks are also joined to that table.
+    """
     amounts = {"blocks": "1", "bytes": "size_bytes", **more_amounts}
-    return with_running_totals(blocks, "snapshot_id", "block_pos", amounts).selectExpr(
+    return with_running_totals(blocks, "snapshot_id", "block_pos", amounts, snapshots).selectExpr(
         "* EXCEPT (blocks_before, blocks_total, bytes_before, bytes_total)",
         "blocks_before AS block_no",
         "bytes_before AS start_offset",
@@ -137,10 +140,10 @@ def copy_states(listed: DataFrame, staged: DataFrame, markers: DataFrame, blobs:
     return summarize(facts, "snapshot_id", state, *counts).where("expected_blocks > 0")
 
 
-def reassemble(listed: DataFrame, staged: DataFrame) -> DataFrame:
-    """The block lists to commit: for files that have wholly arrived, the staged blocks in listing order."""
+def reassemble(listed: DataFrame, staged: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+    """The staged blocks in listing order, for the files (all, or those of ``snapshots``) that have wholly arrived."""
     arrived = lookup(listed.drop("size_bytes"), latest_staged(staged), BLOCK, "left")
-    whole = with_offsets(arrived, missing="int(staged_at IS NULL)").where("missing_total = 0")
+    whole = with_offsets(arrived, snapshots, missing="int(staged_at IS NULL)").where("missing_total = 0")
     return whole.selectExpr("snapshot_id", "block_no", "block_name", "size_bytes", "start_offset", "staged_at")
 
 
@@ -150,10 +153,11 @@ def stalled_snapshots(markers: DataFrame, blobs: DataFrame) -> DataFrame:
     return waiting.select("snapshot_id").join(stored_copies(blobs), "snapshot_id", "left_anti")
 
 
-def missing_ranges(listed: DataFrame, staged: DataFrame) -> DataFrame:
-    """The longest runs of neighbouring blocks that have not arrived, as byte ranges of the source file."""
+def missing_ranges(listed: DataFrame, staged: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """For ``snapshots``, the longest runs of neighbouring blocks that have not arrived, as byte ranges."""
+    listed, staged = (prefilter(blocks, snapshots, "snapshot_id") for blocks in (listed, staged))
     names = staged.selectExpr(*BLOCK, "1 AS arrived").distinct()
-    placed = with_offsets(lookup(listed, names, BLOCK, "left"), arrivals="arrived")
+    placed = with_offsets(lookup(listed, names, BLOCK, "left"), snapshots, arrivals="arrived")
     # The blocks of one run all have the same number of arrived blocks before them.
     return summarize(
         placed.where("arrived IS NULL"),

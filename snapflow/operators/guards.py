@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from snapflow.functions.segments import parts_needed
 from snapflow.operators.blocks import stored_copies
-from snapflow.operators.keyed import lookup, mark_duplicates, stack, summarize
+from snapflow.operators.keyed import lookup, stack, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, START_COPY, once_each, parse_messages
 from snapflow.operators.notifications import with_location
-from snapflow.operators.progress import COPY_QUEUED, SEGMENT, completed_segments, marker_flags
+from snapflow.operators.progress import COMPLETED, COPY_QUEUED, SEGMENT, marker_flags
 from snapflow.operators.settings import HAS_SHARD, with_settings
 
 NOT_READY = "not_ready"
@@ -80,7 +80,7 @@ def check_notifications(
                        WHEN block_count = 0 THEN 'no_blocks'
                        WHEN message_id > _first_usable THEN 'duplicate'
                        ELSE 'accepted' END"""
-    decided = lookup(located, snapshots, "snapshot_id", "left")
+    decided = lookup(located, snapshots, "snapshot_id", "left", salt_by="message_id")
     return once_each(
         decided.selectExpr("* EXCEPT (_is_queued, _first_usable)", f"coalesce({refusal}, {outcome}) AS outcome")
     )
@@ -117,17 +117,19 @@ def check_await_messages(
             arrivals,
         ),
         "snapshot_id",
-        "min(message_id) AS first_valid",
+        "min(message_id) AS message_id",
         *(f"max({fact}) AS {fact}" for fact in facts),
     )
+    # Only a snapshot's first valid message is given its facts, so the join has no hot key.
+    leaders = snapshots.where("message_id IS NOT NULL").selectExpr("message_id", "true AS leads", *facts)
     is_configured = f"""snapshot_name IS NOT NULL AND routing_type IS NOT NULL AND {HAS_SHARD}
                         AND segment_bytes > 0 AND partition_count > 0 AND target_type != '' AND scope_id != ''"""
     file_bytes = "coalesce(copy_bytes, staged_bytes)"
     total_segments = parts_needed.sql(file_bytes, "segment_bytes")
     has_arrived = "(staged_names >= expected_blocks AND missing_blocks = 0) IS TRUE"
     outcome = f"""CASE WHEN NOT is_valid THEN 'invalid'
+                       WHEN leads IS NULL THEN 'duplicate'
                        WHEN segments_queued THEN 'already_queued'
-                       WHEN message_id > first_valid THEN 'duplicate'
                        WHEN ({is_configured}) IS NOT TRUE THEN 'bad_config'
                        WHEN copy_bytes IS NULL AND copy_completed THEN 'copy_lost'
                        WHEN copy_bytes IS NULL AND NOT {has_arrived} THEN '{NOT_READY}'
@@ -135,8 +137,8 @@ def check_await_messages(
                        WHEN copy_bytes IS NULL THEN 'commit'
                        ELSE 'adopt' END AS outcome"""
     configured = with_settings(parsed, settings, *NEEDED_SETTINGS[AWAIT_COPY])
-    return lookup(with_location(configured, "notification"), snapshots, "snapshot_id", "left").selectExpr(
-        f"* EXCEPT (first_valid, {', '.join(facts)})",
+    return with_location(configured, "notification").join(leaders, "message_id", "left").selectExpr(
+        f"* EXCEPT (leads, {', '.join(facts)})",
         f"{file_bytes} AS file_bytes",
         f"{total_segments} AS total_segments",
         outcome,
@@ -146,17 +148,26 @@ def check_await_messages(
 def check_segment_messages(messages: DataFrame, settings: DataFrame, markers: DataFrame, blobs: DataFrame) -> DataFrame:
     """Stage four. At most one message per segment gets 'process'. Also adds the settings that processing needs."""
     container = ["shard_index", "container"]
-    checked = with_settings(parse_messages(messages, PROCESS), settings, *NEEDED_SETTINGS[PROCESS])
-    checked = lookup(checked, blobs.selectExpr(*container, "true AS has_container").distinct(), container, "left")
-    checked = lookup(checked, marker_flags(markers).selectExpr("snapshot_id", "is_stopped"), "snapshot_id", "left")
-    checked = lookup(checked, completed_segments(markers), SEGMENT, "left")
-    outcome = f"""CASE WHEN NOT is_valid THEN 'invalid'
-                       WHEN schema_version IS NULL OR enabled_process IS NULL OR ({HAS_SHARD}) IS NOT TRUE
-                           THEN 'bad_config'
+    configured = with_settings(parse_messages(messages, PROCESS), settings, *NEEDED_SETTINGS[PROCESS])
+    located = lookup(configured, blobs.selectExpr(*container, "true AS has_container").distinct(), container, "left")
+    refusal = f"""CASE WHEN NOT is_valid THEN 'invalid'
+                       WHEN schema_version IS NULL OR enabled_process IS NULL THEN 'bad_config'
+                       WHEN ({HAS_SHARD}) IS NOT TRUE THEN 'bad_config'
                        WHEN NOT enabled_process THEN 'disabled'
-                       WHEN has_container IS NULL THEN 'container_missing'
-                       WHEN is_stopped THEN 'snapshot_done'
-                       WHEN done_at IS NOT NULL THEN 'segment_done'
-                       ELSE 'process' END AS outcome"""
-    decided = checked.selectExpr("* EXCEPT (has_container, is_stopped, done_at)", outcome)
-    return once_each(mark_duplicates(decided, SEGMENT, "process"))
+                       WHEN has_container IS NULL THEN 'container_missing' END"""
+    completed = markers.where(f"marker = '{COMPLETED}'")
+    stopped = completed.where("segment_index IS NULL").selectExpr("snapshot_id", "true AS is_stopped").distinct()
+    segments = summarize(
+        stack(located.where(f"{refusal} IS NULL").selectExpr(*SEGMENT, "message_id"), completed),
+        SEGMENT,
+        "min(message_id) AS first_usable",
+        "count(done_at) > 0 AS is_done",
+    )
+    outcome = """CASE WHEN is_stopped THEN 'snapshot_done'
+                      WHEN is_done THEN 'segment_done'
+                      WHEN message_id > first_usable THEN 'duplicate'
+                      ELSE 'process' END"""
+    decided = lookup(lookup(located, stopped, "snapshot_id", "left"), segments, SEGMENT, "left").selectExpr(
+        "* EXCEPT (has_container, is_stopped, is_done, first_usable)", f"coalesce({refusal}, {outcome}) AS outcome"
+    )
+    return once_each(decided)

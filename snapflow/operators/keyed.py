@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT = "spark.snapflow.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 2**20
 
+# A key is spread over at most this many salts; rows whose ids differ only in these low bits share one.
+SALTS = 4096
+SALT_RUN_BITS = 10
+
 Keys = str | Sequence[str]
 
 
@@ -25,24 +29,40 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", where: str = "true") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", where: str = "true", salt_by: str | None = None
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows per key.
 
-    A small table is broadcast. Otherwise the hash of the key is made part of the join key, which gives both sides a
-    shuffle that no neighbouring aggregate or window can share. Only then may adaptive execution split a hot key over
-    many tasks, and only then do later steps not inherit a layout that has the whole key in one partition.
+    A table that :func:`fits_broadcast` is broadcast. A larger one is joined by shuffle, in one of two ways:
+
+    * With ``salt_by``, an id column of the rows, each key is salted, and the table is copied to just the salts that
+      occur. This reads the keys twice, so it suits rows that come straight from storage.
+    * Otherwise the key's hash joins the key. Both sides then get a shuffle that no neighbouring aggregate or window
+      can share, which is the condition under which adaptive execution splits a hot key over many tasks.
     """
-    ours = key_list(on)
+    ours, is_small = key_list(on), fits_broadcast(table)
+    if salt_by and not is_small:
+        rows = rows.selectExpr("*", f"pmod(hash(shiftright({salt_by}, {SALT_RUN_BITS})), {SALTS}) AS _salt")
+        copies = lookup(rows.selectExpr(*ours, "_salt").distinct(), table, ours)
+        return lookup(rows, copies, [*ours, "_salt"], how, where).drop("_salt")
+
     theirs = [f"_table_{name}" for name in ours]
     conditions = [where, *(f"{left} = {right}" for left, right in zip(ours, theirs))]
     table = table.withColumnsRenamed(dict(zip(ours, theirs)))
-    if fits_broadcast(table):
+    if is_small:
         table = F.broadcast(table)
     else:
         conditions.append(f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})")
     return rows.join(table, F.expr(" AND ".join(f"({term})" for term in conditions)), how).drop(*theirs)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
+    """Drop the rows whose key is not ``wanted``, but only if that needs no shuffle. It saves work before a join."""
+    keys = wanted.selectExpr(*key_list(on))
+    return rows.join(F.broadcast(keys), key_list(on), "left_semi") if fits_broadcast(keys) else rows
+
+
 def summarize(rows: DataFrame, by: Keys, *aggregates: str) -> DataFrame:
     """Group and aggregate with SQL expressions. Each task combines its rows before the shuffle."""
     return rows.groupBy(*map(F.expr, key_list(by))).agg(*map(F.expr, aggregates))
@@ -60,11 +80,3 @@ def stack(*tables: DataFrame) -> DataFrame:
     Facts from several tables about one key are gathered with a single shuffle by stacking and then summarizing them.
     """
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-
-
-def mark_duplicates(messages: DataFrame, work: Keys, outcome: str) -> DataFrame:
-    """Of the messages with ``outcome`` for the same ``work``, leave it to the lowest id; the rest become 'duplicate'."""
-    leaders = summarize(messages.where(f"outcome = '{outcome}'"), work, "min(message_id) AS message_id")
-    marked = messages.join(leaders.selectExpr("message_id", "true AS _leads"), "message_id", "left")
-    demoted = F.expr(f"IF(outcome = '{outcome}' AND _leads IS NULL, 'duplicate', outcome)")
-    return marked.withColumn("outcome", demoted).drop("_leads")

@@ -19,9 +19,12 @@ LINE_BYTES = "(octet_length(line_text) + 1L)"
 V5_SETTING = "5.0"
 
 
-def with_line_positions(lines: DataFrame, size: str = LINE_BYTES) -> DataFrame:
-    """Add each line's ``line_no`` (from 1) and ``start_byte`` (from 0), and the ``file_bytes`` of its snapshot."""
-    return with_running_totals(lines, "snapshot_id", "line_id", {"lines": "1", "bytes": size}).selectExpr(
+def with_line_positions(lines: DataFrame, snapshots: DataFrame | None = None, size: str = LINE_BYTES) -> DataFrame:
+    """Add each line's ``line_no`` (from 1) and ``start_byte`` (from 0), and the ``file_bytes`` of its snapshot.
+
+    With ``snapshots``, the lines are also joined to that table.
+    """
+    return with_running_totals(lines, "snapshot_id", "line_id", {"lines": "1", "bytes": size}, snapshots).selectExpr(
         "* EXCEPT (lines_before, lines_total, bytes_before, bytes_total)",
         "lines_before + 1 AS line_no",
         "bytes_before AS start_byte",
@@ -79,5 +82,5 @@ def broken_lines(lines: DataFrame) -> DataFrame:
                       WHEN line_text NOT RLIKE r'\A\s*+\{' THEN 'does not start with an object'
                       WHEN line_text NOT RLIKE r'\}\s*+\z' THEN 'cut off, or followed by other text'
                       ELSE 'bad JSON inside or between objects' END AS reason"""
-    broken = with_line_positions(measured, "line_bytes").where("line_text IS NOT NULL")
+    broken = with_line_positions(measured, size="line_bytes").where("line_text IS NOT NULL")
     return broken.selectExpr("line_id", "snapshot_id", "line_no", "start_byte", "line_text", reason)

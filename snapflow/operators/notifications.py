@@ -17,6 +17,12 @@ def first_announcements(notifications: DataFrame, *columns: str) -> DataFrame:
     return first_by(notifications, "snapshot_id", "message_id")
 
 
+def announcements_of(content: DataFrame, notifications: DataFrame, *columns: str) -> DataFrame:
+    """The :func:`first_announcements` of just the snapshots that have rows in ``content``."""
+    present = content.select("snapshot_id").distinct()
+    return first_announcements(notifications, *columns).join(present, "snapshot_id", "left_semi")
+
+
 def snapshot_settings(notifications: DataFrame, settings: DataFrame, *columns: str) -> DataFrame:
     """Per announced snapshot, the settings ``columns`` of the type under which it was first announced."""
     announced = first_announcements(notifications, "resource_type")

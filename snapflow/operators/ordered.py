@@ -13,49 +13,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.functions.segments import page_numbers, page_starts
-from snapflow.operators.keyed import Keys, key_list, summarize
+from snapflow.operators.keyed import Keys, key_list, lookup, prefilter, summarize
 
 # With these widths a window sees at most 2**13 whole rows or 2**26 summaries, however the 64-bit values lie.
 ID_PIECE_BITS = (13, 25)
 
-# Microseconds are sparse, so their pieces span about a minute each.
-TIME_PIECE_BITS = (26,)
+# Microseconds are sparse, so a piece of them spans about nine minutes.
+TIME_PIECE_BITS = (29,)
 
 
 def with_running_totals(
-    rows: DataFrame, by: Keys, order: str, amounts: Mapping[str, str], piece_bits: Sequence[int] = ID_PIECE_BITS
+    rows: DataFrame,
+    by: Keys,
+    order: str,
+    amounts: Mapping[str, str],
+    groups: DataFrame | None = None,
+    piece_bits: Sequence[int] = ID_PIECE_BITS,
 ) -> DataFrame:
     """For each named amount add ``NAME_before``, its sum over the group's earlier rows, and ``NAME_total``.
 
-    ``order`` is an integer column that is unique in its group. Neither it nor a ``by`` column may be null.
+    ``order`` is an integer column; rows that tie in it come in any order. Neither it nor a ``by`` column may be null.
     ``piece_bits`` says how many of its low bits one piece spans, then one piece of pieces, and so on.
+    With ``groups``, the result is inner-joined to that table on ``by``. This is done on the pieces, so it meets no
+    hot key and costs no further shuffle of the rows.
     """
-    by = key_list(by)
-
-    def earlier(amount: str, group: list[str]) -> str:
-        frame = f"PARTITION BY {', '.join(group)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"coalesce(sum({amount}) OVER ({frame}), 0)"
-
-    if not piece_bits:
-        return rows.selectExpr(
-            "*",
-            *(f"{earlier(amount, by)} AS {name}_before" for name, amount in amounts.items()),
-            *(f"sum({amount}) OVER (PARTITION BY {', '.join(by)}) AS {name}_total" for name, amount in amounts.items()),
-        )
-
-    piece = f"_piece{len(piece_bits)}"
+    by, piece = key_list(by), f"_piece{len(piece_bits)}"
     pieces = [*by, piece]
+    if groups is not None:
+        rows = prefilter(rows, groups, by)
     # A key that cannot be null keeps the join from adding filters to one use of the sums, so they are computed once.
     rows = rows.selectExpr("*", f"coalesce(shiftright({order}, {piece_bits[0]}), 0) AS {piece}")
+
     sums = summarize(rows, pieces, *(f"sum({amount}) AS {name}" for name, amount in amounts.items()))
-    starts = with_running_totals(sums, by, piece, {name: name for name in amounts}, piece_bits[1:]).selectExpr(
+    if piece_bits[1:]:
+        starts = with_running_totals(sums, by, piece, {name: name for name in amounts}, piece_bits=piece_bits[1:])
+    else:
+        starts = sums.selectExpr(
+            "*",
+            *(f"{_sum_before(name, by, piece)} AS {name}_before" for name in amounts),
+            *(f"sum({name}) OVER (PARTITION BY {', '.join(by)}) AS {name}_total" for name in amounts),
+        )
+    starts = starts.selectExpr(
         *pieces, *(f"{name}_before AS _{name}_start" for name in amounts), *(f"{name}_total" for name in amounts)
     )
-    inside = rows.selectExpr("*", *(f"{earlier(amount, pieces)} AS _{name}_inside" for name, amount in amounts.items()))
+    if groups is not None:
+        starts = lookup(starts, groups, by)
+
+    inside = (f"{_sum_before(amount, pieces, order)} AS _{name}_inside" for name, amount in amounts.items())
     working = ", ".join(f"_{name}_start, _{name}_inside" for name in amounts)
-    return inside.join(starts, pieces).selectExpr(
-        f"* EXCEPT ({piece}, {working})", *(f"_{name}_start + _{name}_inside AS {name}_before" for name in amounts)
-    )
+    totals = (f"_{name}_start + _{name}_inside AS {name}_before" for name in amounts)
+    return rows.selectExpr("*", *inside).join(starts, pieces).selectExpr(f"* EXCEPT ({piece}, {working})", *totals)
 
 
 def with_previous(rows: DataFrame, by: Keys, time: str, tie: str, *carried: str) -> DataFrame:
@@ -78,3 +85,8 @@ def repeat_numbered(rows: DataFrame, count: str, number: str, spread_by: Keys) -
     pages = rows.selectExpr("*", f"explode({page_starts.sql(count)}) AS _page")
     pages = pages.repartition(*key_list(spread_by), "_page")
     return pages.withColumn(number, F.explode(page_numbers("_page", count))).drop("_page")
+
+
+def _sum_before(amount: str, group: Sequence[str], order: str) -> str:
+    frame = f"PARTITION BY {', '.join(group)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"coalesce(sum({amount}) OVER ({frame}), 0)"

@@ -45,11 +45,10 @@ def segment_progress(messages: DataFrame, markers: DataFrame) -> DataFrame:
     The first open segment is number 0 or follows a finished one, so only those are looked at.
     """
     totals = summarize(valid_messages(messages, PROCESS), "snapshot_id", "max(total_segments) AS total_segments")
-    completed = markers.where(f"marker = '{COMPLETED}'")
-    candidates = stack(
-        totals.selectExpr("snapshot_id", "0L AS n", "false AS is_done"),
-        completed.selectExpr("snapshot_id", "stack(2, bigint(segment_index), true, segment_index + 1L, false) AS (n, is_done)"),
+    done_and_next = markers.where(f"marker = '{COMPLETED}'").selectExpr(
+        "snapshot_id", "stack(2, bigint(segment_index), true, segment_index + 1L, false) AS (n, is_done)"
     )
+    candidates = stack(totals.selectExpr("snapshot_id", "0L AS n", "false AS is_done"), done_and_next)
     segments = lookup(summarize(candidates, ["snapshot_id", "n"], "bool_or(is_done) AS is_done"), totals, "snapshot_id")
     in_range = "n BETWEEN 0 AND total_segments - 1"
     return summarize(
@@ -61,7 +60,7 @@ def segment_progress(messages: DataFrame, markers: DataFrame) -> DataFrame:
         "bool_or(n IS NULL) AS is_stopped",
     ).selectExpr(
         "* EXCEPT (is_stopped)",
-        "CASE WHEN first_open_segment IS NULL THEN 'finished' WHEN is_stopped THEN 'stopped' ELSE 'open' END AS progress",
+        "IF(first_open_segment IS NULL, 'finished', IF(is_stopped, 'stopped', 'open')) AS progress",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from snapflow.functions.ids import resource_key
 from snapflow.operators.keyed import lookup, summarize
-from snapflow.operators.notifications import first_announcements
+from snapflow.operators.notifications import announcements_of
 from snapflow.operators.ordered import with_previous
 from snapflow.operators.records import ingested
 
@@ -24,9 +24,9 @@ def merge_resources(current: DataFrame, records: DataFrame, snapshots: DataFrame
 
     The newest snapshot wins, not the last to be loaded, so loads may come in any order and more than once.
     """
-    dated = lookup(ingested(records, settings), snapshots.selectExpr("snapshot_id", "event_ts"), "snapshot_id")
+    dated = lookup(records, snapshots.selectExpr("snapshot_id", "event_ts"), "snapshot_id", salt_by="record_id")
     state = ("event_ts", "record_id", "snapshot_id", "scope_id", "partition_id")
-    incoming = with_resource_key(dated).selectExpr(
+    incoming = with_resource_key(ingested(dated, settings)).selectExpr(
         "type_key AS resource_type",
         "resource_key",
         "event_ts AS first_seen_ts",
@@ -65,9 +65,8 @@ def repeated_resources(records: DataFrame) -> DataFrame:
 
 def successive_snapshots(records: DataFrame, notifications: DataFrame) -> DataFrame:
     """Each ``snapshot_id`` that has records, with the ``previous_snapshot_id`` of its feed that has records too."""
-    announced = first_announcements(notifications, "resource_id AS feed", "event_ts").where("feed IS NOT NULL")
-    filled = announced.join(records.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
-    linked = with_previous(filled, "feed", "event_ts", "snapshot_id").where("previous IS NOT NULL")
+    announced = announcements_of(records, notifications, "resource_id AS feed", "event_ts").where("feed IS NOT NULL")
+    linked = with_previous(announced, "feed", "event_ts", "snapshot_id").where("previous IS NOT NULL")
     return linked.selectExpr("snapshot_id", "previous.snapshot_id AS previous_snapshot_id")
 
 
@@ -83,7 +82,7 @@ def count_changes(records: DataFrame, pairs: DataFrame) -> DataFrame:
         "snapshot_id", "resource_key", "record_id", f"{_PROPERTIES_DIGEST} AS digest"
     )
     compared = summarize(
-        lookup(keyed, roles, "snapshot_id"),
+        lookup(keyed, roles, "snapshot_id", salt_by="record_id"),
         ["pair_id", "resource_key"],
         "max_by(digest, IF(is_newer, record_id, NULL)) AS newer",
         "max_by(digest, IF(is_newer, NULL, record_id)) AS older",

@@ -44,7 +44,7 @@ def container_verdicts(
 def endangered_copies(
     blobs: DataFrame, settings: DataFrame, markers: DataFrame, messages: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """The working copies that retention would remove at ``as_of`` although work on them is open, with the ``hazard``."""
+    """The working copies that retention would remove at ``as_of`` while work on them is open, by ``hazard``."""
     copies = blobs.where("blob_kind = 'copy' AND snapshot_id IS NOT NULL")
     doomed = with_verdict(copies, settings, as_of).where("verdict = 'removed'")
     doomed = lookup(doomed, marker_flags(markers), "snapshot_id", "left")

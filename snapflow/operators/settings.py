@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from snapflow.functions.rule import quoted
 from snapflow.operators.keyed import lookup, summarize

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from snapflow.functions.pacing import release_delay
-from snapflow.functions.segments import parts_needed
+from snapflow.functions.segments import PAGE_SIZE, page_starts, parts_needed
 from snapflow.operators.blocks import with_offsets
 from snapflow.operators.keyed import lookup, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, encode_messages
@@ -21,10 +21,9 @@ def block_copy_messages(accepted: DataFrame, blocks: DataFrame, now: datetime) -
 
     A message holds ``blocks_per_message`` byte ranges; ``batch_limit`` messages form a batch and share a delay.
     """
-    listed = lookup(blocks, accepted.selectExpr("snapshot_id", "blocks_per_message"), "snapshot_id")
     ranges = "sort_array(collect_list(struct(block_no, block_name, start_offset, size_bytes)))"
     grouped = summarize(
-        with_offsets(listed),
+        with_offsets(blocks, accepted.selectExpr("snapshot_id", "blocks_per_message")),
         ["snapshot_id", "block_no DIV blocks_per_message AS message_no"],
         f"transform({ranges}, r -> struct(r.block_name AS name, r.start_offset, r.size_bytes AS size)) AS blocks",
     )
@@ -38,11 +37,15 @@ def block_copy_messages(accepted: DataFrame, blocks: DataFrame, now: datetime) -
         "correlation_id",
         "batch_limit",
         "copy_spread_s",
-        f"{parts_needed.sql('block_count', 'bigint(blocks_per_message) * batch_limit')} AS batch_count",
+        f"{parts_needed.sql('block_count', 'blocks_per_message')} AS message_count",
     )
+    # A file's row is repeated for each page of its messages, so that a huge file is no hot key in the join.
+    pages = files.selectExpr("*", f"explode({page_starts.sql('message_count')}) AS page")
+    paged = grouped.selectExpr("*", f"message_no DIV {PAGE_SIZE} * {PAGE_SIZE} AS page")
     batch_no = "message_no DIV batch_limit"
-    delay_s = release_delay.sql(batch_no, "batch_count", "copy_spread_s")
-    return encode_messages(lookup(grouped, files, "snapshot_id"), BLOCK_COPY, now, "message_no", batch_no, delay_s)
+    delay_s = release_delay.sql(batch_no, parts_needed.sql("message_count", "batch_limit"), "copy_spread_s")
+    work = lookup(paged, pages, ["snapshot_id", "page"])
+    return encode_messages(work, BLOCK_COPY, now, "message_no", batch_no, delay_s)
 
 
 def await_messages(accepted: DataFrame, now: datetime) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from snapflow.functions.scopes import HASH_BITS
 from snapflow.operators.keyed import summarize
+from snapflow.sources.folders import checkpoint
 
 QUANTILE_GRID = 2000
 QUANTILE_ACCURACY = 2000
@@ -45,7 +46,7 @@ def halve_hot_ranges(loads: DataFrame, shares: int = 16) -> DataFrame:
     def needs_halving(records: str, hashes: str) -> str:
         return f"({records} * {shares} > total AND {hashes} > 1)"
 
-    hashes = summarize(loads, ["type_key", "scope_hash"], "sum(record_count) AS record_count")
+    hashes = checkpoint(summarize(loads, ["type_key", "scope_hash"], "sum(record_count) AS record_count"))
     hashes = hashes.selectExpr("*", f"{start_at(str(_COARSE_DEPTH))} AS cell")
     cells = summarize(hashes, ["type_key", "cell"], "sum(record_count) AS cell_records")
     cells = cells.selectExpr("*", "sum(cell_records) OVER (PARTITION BY type_key) AS total")

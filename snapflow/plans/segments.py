@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from snapflow.functions.segments import parts_needed, segment_at
 from snapflow.operators.keyed import lookup, summarize
-from snapflow.operators.lines import LINE_BYTES, file_lengths, with_line_positions
+from snapflow.operators.lines import LINE_BYTES, with_line_positions
 from snapflow.operators.messages import PROCESS, encode_messages
 from snapflow.operators.ordered import repeat_numbered
 from snapflow.operators.progress import SEGMENT
@@ -35,7 +35,7 @@ def segment_messages(files: DataFrame, now: datetime, ttl_s: int) -> DataFrame:
 def segment_extents(lines: DataFrame, goals: DataFrame) -> DataFrame:
     """The lines and bytes in every segment, empty ones too, of the snapshots with ``segment_bytes`` in ``goals``."""
     measured = lines.selectExpr("snapshot_id", "line_id", f"{LINE_BYTES} AS line_bytes")
-    placed = lookup(with_line_positions(measured, "line_bytes"), goals.where("segment_bytes > 0"), "snapshot_id")
+    placed = with_line_positions(measured, goals.where("segment_bytes > 0"), "line_bytes")
     total = f"int({parts_needed.sql('file_bytes', 'segment_bytes')}) AS total_segments"
     index = f"{segment_at.sql('start_byte', 'total_segments', 'file_bytes')} AS segment_index"
     filled = checkpoint(
@@ -58,8 +58,7 @@ def lines_of_segments(lines: DataFrame, segments: DataFrame) -> DataFrame:
     Every segment is cut by its own ``total_segments``, which may differ within a snapshot that was planned twice.
     """
     cuts = segments.selectExpr("snapshot_id", "total_segments").distinct()
-    placed = with_line_positions(lookup(lines, cuts, "snapshot_id", "left_semi"))
-    cut = lookup(placed, cuts, "snapshot_id").selectExpr(
+    cut = with_line_positions(lines, cuts).selectExpr(
         *lines.columns,
         "total_segments",
         f"{segment_at.sql('start_byte', 'total_segments', 'file_bytes')} AS segment_index",

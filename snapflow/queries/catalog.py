@@ -14,7 +14,8 @@ from snapflow import queries
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function in this package whose first parameters are ``spark`` and ``data_dir``."""
-    modules = (importlib.import_module(f".{found.name}", __package__) for found in pkgutil.iter_modules(queries.__path__))
+    found = pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules

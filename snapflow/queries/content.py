@@ -47,7 +47,8 @@ def split_file_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_record_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the documents of both schema versions into one table. One row per document."""
     inputs = Inputs(spark, data_dir)
-    documents = conform_versions(open_store(inputs, output_dir), inputs.snapshot_lines, inputs.notifications, inputs.type_settings)
+    store = open_store(inputs, output_dir)
+    documents = conform_versions(store, inputs.snapshot_lines, inputs.notifications, inputs.type_settings)
     return documents.selectExpr(
         "line_id",
         "doc_no",

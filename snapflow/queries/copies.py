@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapflow.operators.blocks import compare_with_listing, copy_states, missing_ranges, reassemble, stalled_snapshots
-from snapflow.operators.keyed import lookup
 from snapflow.reports.snapshots import announced_sizes, feed_health
 from snapflow.sources.inputs import Inputs
 
@@ -38,7 +37,7 @@ def missing_block_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest byte ranges that would finish each stalled copy."""
     inputs = Inputs(spark, data_dir)
     stalled = stalled_snapshots(inputs.progress_markers, inputs.stored_blobs)
-    return missing_ranges(lookup(inputs.source_blocks, stalled, "snapshot_id", "left_semi"), inputs.staged_blocks)
+    return missing_ranges(inputs.source_blocks, inputs.staged_blocks, stalled)
 
 
 def snapshot_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
+from snapflow.plans.release import Destination
 from snapflow.sources.folders import new_shared_folder
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.store import Store
@@ -16,6 +17,8 @@ AS_OF = datetime(2025, 3, 9, 12, tzinfo=timezone.utc)
 RELEASE_TIMES = (AS_OF - timedelta(minutes=10), AS_OF)
 RUN_TIME = datetime(2025, 3, 12, tzinfo=timezone.utc)
 
+DESTINATION = Destination(account_name="out0", queue_name="derived")
+
 
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
     """The given folder, or else an unused one on shared storage."""

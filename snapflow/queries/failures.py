@@ -16,6 +16,7 @@ from snapflow.operators.dead_letters import (
     trace_replays,
 )
 from snapflow.queries.defaults import RUN_TIME, open_store
+from snapflow.sources.folders import materialize
 from snapflow.sources.inputs import Inputs
 
 
@@ -29,13 +30,15 @@ def route_failed_attempts(spark: SparkSession, data_dir: str, output_dir: str |
 def dead_letter_notifications_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move the notifications whose attempts ran out to the replay store. One row per dead letter."""
     inputs = Inputs(spark, data_dir)
-    return store_dead_letters(open_store(inputs, output_dir), dead_notifications(inputs.notifications, _exhausted(inputs)))
+    letters = dead_notifications(inputs.notifications, _exhausted(inputs))
+    return store_dead_letters(open_store(inputs, output_dir), letters)
 
 
 def dead_letter_messages_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move the queue messages whose attempts ran out to the replay store. One row per dead letter."""
     inputs = Inputs(spark, data_dir)
-    return store_dead_letters(open_store(inputs, output_dir), dead_messages(inputs.queue_messages, _exhausted(inputs)))
+    letters = dead_messages(inputs.queue_messages, _exhausted(inputs))
+    return store_dead_letters(open_store(inputs, output_dir), letters)
 
 
 def failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +47,9 @@ def failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_failures(all_dead_letters(inputs.notifications, inputs.queue_messages, _exhausted(inputs)))
 
 
-def replay_dead_letters(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
+def replay_dead_letters(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Fill the replay store and queue again what is still open. One row per dead letter, with the decision."""
     inputs = Inputs(spark, data_dir)
     store, messages = open_store(inputs, output_dir, "progress_markers"), inputs.queue_messages
@@ -58,4 +63,5 @@ def replay_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exhausted(inputs: Inputs) -> DataFrame:
-    return exhausted_messages(inputs.delivery_attempts, inputs.stage_policies)
+    """Few messages fail, and once that is known for sure the bodies of all the others need not be shuffled."""
+    return materialize(exhausted_messages(inputs.delivery_attempts, inputs.stage_policies))

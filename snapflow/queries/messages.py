@@ -110,4 +110,5 @@ def redact_signed_uris(spark: SparkSession, data_dir: str) -> DataFrame:
         links.selectExpr("'notification' AS origin", "message_id", "0 AS attempt", "data_uri AS text"),
         errors.selectExpr("'attempt' AS origin", "message_id", "attempt", "error_text AS text"),
     )
-    return texts.withColumns({"safe_text": redact_signatures("text"), "hidden_count": count_signatures("text")}).drop("text")
+    redacted = texts.withColumns({"safe_text": redact_signatures("text"), "hidden_count": count_signatures("text")})
+    return redacted.drop("text")

@@ -16,7 +16,9 @@ from snapflow.reports.snapshots import stage_latencies
 from snapflow.sources.inputs import Inputs
 
 
-def compact_progress_ledger(spark: SparkSession, data_dir: str, first_load_end: datetime = FIRST_LOAD_END, output_dir: str | None = None) -> DataFrame:
+def compact_progress_ledger(
+    spark: SparkSession, data_dir: str, first_load_end: datetime = FIRST_LOAD_END, output_dir: str | None = None
+) -> DataFrame:
     """The ledger with each fact once, after loading the markers written before and after a time in turn."""
     inputs = Inputs(spark, data_dir)
     store, markers = open_store(inputs, output_dir), inputs.progress_markers
@@ -37,7 +39,9 @@ def snapshot_stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_latencies(inputs.notifications, inputs.progress_markers)
 
 
-def groom_snapshots_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None) -> DataFrame:
+def groom_snapshots_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
+) -> DataFrame:
     """Remove expired containers from a copy of the store's listing. One row per container, with its verdict."""
     inputs = Inputs(spark, data_dir)
     verdicts = groom(open_store(inputs, output_dir, "stored_blobs"), inputs.type_settings, as_of)

@@ -56,7 +56,9 @@ def approx_attempt_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return duration_percentiles(Inputs(spark, data_dir).delivery_attempts)
 
 
-def learn_copy_duration(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END, output_dir: str | None = None) -> DataFrame:
+def learn_copy_duration(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END, output_dir: str | None = None
+) -> DataFrame:
     """Learn copy durations from the earlier messages and predict the later ones. The error is stored as a report."""
     inputs = Inputs(spark, data_dir)
     examples = checkpoint(copy_examples(inputs.queue_messages, inputs.delivery_attempts))
@@ -67,7 +69,9 @@ def learn_copy_duration(spark: SparkSession, data_dir: str, training_end: dateti
     return predictions.selectExpr("message_id", "block_count", "size_bytes", "actual_s", "predicted_s")
 
 
-def learn_dead_letter_risk(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END, output_dir: str | None = None) -> DataFrame:
+def learn_dead_letter_risk(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END, output_dir: str | None = None
+) -> DataFrame:
     """Learn from the earlier first failures how risky the later ones are. The ROC area is stored as a report."""
     inputs = Inputs(spark, data_dir)
     examples = checkpoint(failure_examples(inputs.delivery_attempts, inputs.stage_policies))

@@ -10,7 +10,7 @@ from snapflow.functions.times import instant
 from snapflow.jobs.groups import GROUP, announce_groups, read_sidecars, write_groups, write_sidecars
 from snapflow.jobs.upserts import upsert_resources
 from snapflow.operators.keyed import summarize
-from snapflow.operators.notifications import first_announcements
+from snapflow.operators.notifications import announcements_of
 from snapflow.operators.records import (
     count_fates,
     first_invalid,
@@ -22,8 +22,8 @@ from snapflow.operators.records import (
 )
 from snapflow.operators.resources import count_changes, repeated_resources, successive_snapshots
 from snapflow.plans.release import Destination
-from snapflow.queries.defaults import FIRST_LOAD_END, RUN_TIME, open_store
-from snapflow.sources.folders import Scratch, materialize
+from snapflow.queries.defaults import DESTINATION, FIRST_LOAD_END, RUN_TIME, open_store
+from snapflow.sources.folders import Scratch, checkpoint, materialize
 from snapflow.sources.inputs import Inputs
 
 
@@ -77,19 +77,25 @@ def reconcile_snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first hundred records without a scope of each snapshot, and how many it has in all."""
     inputs = Inputs(spark, data_dir)
-    records = with_fate(inputs.resource_records, inputs.type_settings)
-    counts = summarize(records.where("fate = 'invalid'"), "snapshot_id", "count(*) AS invalid_count")
-    sample = first_invalid(records, "snapshot_id", ["record_id"])
+    invalid = with_fate(inputs.resource_records, inputs.type_settings).where("fate = 'invalid'")
+    invalid = checkpoint(invalid.selectExpr("snapshot_id", "record_id", "resource_id", "fate"))
+    counts = summarize(invalid, "snapshot_id", "count(*) AS invalid_count")
+    sample = first_invalid(invalid, "snapshot_id", ["record_id"])
     return sample.selectExpr("snapshot_id", "sample_no", "record_id", "resource_id").join(counts, "snapshot_id")
 
 
-def write_partition_manifest(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
+def write_partition_manifest(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Write the ingested records as ordered JSON groups. One row per group, read from the stored files."""
     inputs = Inputs(spark, data_dir)
-    return write_groups(open_store(inputs, output_dir), inputs.resource_records, inputs.type_settings, now).drop("group_count")
+    manifest = write_groups(open_store(inputs, output_dir), inputs.resource_records, inputs.type_settings, now)
+    return manifest.drop("group_count")
 
 
-def derive_partition_notifications(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
+def derive_partition_notifications(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Write the groups and announce each one. One row per derived notification."""
     inputs = Inputs(spark, data_dir)
     store, settings = open_store(inputs, output_dir), inputs.type_settings
@@ -114,7 +120,9 @@ def derive_partition_notifications(spark: SparkSession, data_dir: str, now: date
     )
 
 
-def write_partition_sidecars(spark: SparkSession, data_dir: str, destination: Destination | None = Destination("out0", "derived"), output_dir: str | None = None) -> DataFrame:
+def write_partition_sidecars(
+    spark: SparkSession, data_dir: str, destination: Destination | None = DESTINATION, output_dir: str | None = None
+) -> DataFrame:
     """Write a sidecar per group, unless ``destination`` is None. One row per sidecar, read from storage."""
     inputs = Inputs(spark, data_dir)
     store, settings = open_store(inputs, output_dir), inputs.type_settings
@@ -122,13 +130,15 @@ def write_partition_sidecars(spark: SparkSession, data_dir: str, destination: De
     return read_sidecars(store)
 
 
-def upsert_current_resources(spark: SparkSession, data_dir: str, first_load_end: datetime = FIRST_LOAD_END, output_dir: str | None = None) -> DataFrame:
+def upsert_current_resources(
+    spark: SparkSession, data_dir: str, first_load_end: datetime = FIRST_LOAD_END, output_dir: str | None = None
+) -> DataFrame:
     """The newest state of every resource, after loading the snapshots received before and after a time in turn."""
     inputs = Inputs(spark, data_dir)
     store, records, settings = open_store(inputs, output_dir), inputs.resource_records, inputs.type_settings
     is_early = f"received_ts < {instant(first_load_end)}"
     with Scratch(spark) as scratch:
-        snapshots = scratch.keep(first_announcements(inputs.notifications, "event_ts", "received_ts"))
+        snapshots = scratch.keep(announcements_of(records, inputs.notifications, "event_ts", "received_ts"))
         upsert_resources(store, records, snapshots.where(is_early), settings)
         return upsert_resources(store, records, snapshots.where(f"NOT {is_early}"), settings)
 

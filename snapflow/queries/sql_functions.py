@@ -6,26 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapflow.functions.sql import register_functions
 from snapflow.operators.blocks import file_sizes
-from snapflow.operators.notifications import first_announcements, snapshot_settings
+from snapflow.operators.keyed import lookup
+from snapflow.operators.notifications import announcements_of, snapshot_settings
+from snapflow.operators.settings import with_settings
+from snapflow.sources.folders import materialize
 from snapflow.sources.inputs import Inputs
 
+_SNAPSHOT_RULES = """
+    SELECT snapshot_id,
+           container_name(snapshot_name, event_ts, utc_offset_min) AS container,
+           link_parts(data_uri).blob_path AS blob_path,
+           redact_signatures(data_uri) AS safe_uri
+    FROM {announcements}
+"""
+
 _RECORD_RULES = """
-    WITH places AS (
-        SELECT /*+ REBALANCE */
-               snapshot_id,
-               container_name(snapshot_name, event_ts, utc_offset_min) AS container,
-               link_parts(data_uri).blob_path AS blob_path,
-               redact_signatures(data_uri) AS safe_uri
-        FROM {announced} AS announced
-        LEFT JOIN {settings} AS settings ON settings.resource_type = lower(announced.resource_type)
-    )
     SELECT record_id,
            repair_id(resource_id) AS resource_id,
            key_range(home_tenant, 16) AS tenant_range,
            container,
            blob_path,
            safe_uri
-    FROM {records} LEFT JOIN places USING (snapshot_id)
+    FROM {records}
 """
 
 _PLANNED_SEGMENTS = """
@@ -37,9 +39,12 @@ _PLANNED_SEGMENTS = """
 def sql_scalar_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's repaired id and tenant range, and the location and redacted link of its snapshot."""
     inputs = Inputs(spark, data_dir)
-    announced = first_announcements(inputs.notifications, "resource_type", "event_ts", "utc_offset_min", "data_uri")
     register_functions(spark)
-    return spark.sql(_RECORD_RULES, announced=announced, settings=inputs.type_settings, records=inputs.resource_records)
+    records, needed = inputs.resource_records, ("resource_type", "event_ts", "utc_offset_min", "data_uri")
+    announced = announcements_of(records, inputs.notifications, *needed)
+    places = spark.sql(_SNAPSHOT_RULES, announcements=with_settings(announced, inputs.type_settings, "snapshot_name"))
+    placed = lookup(records, materialize(places), "snapshot_id", "left", salt_by="record_id")
+    return spark.sql(_RECORD_RULES, records=placed)
 
 
 def sql_segment_planning(spark: SparkSession, data_dir: str) -> DataFrame:

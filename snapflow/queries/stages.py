@@ -23,18 +23,24 @@ from snapflow.sources.schemas import NOTIFICATIONS
 FILE = ("snapshot_id", "segment_index", "partition_id", "scope_type")
 
 
-def snapshot_fanout_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
+def snapshot_fanout_job(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Take announced snapshots through all stages. One row per published notification."""
     published = fan_out(spark, data_dir, output_root(spark, output_dir), now)
     return published.selectExpr(*FILE, "record_count", "scope_id", "delay_s")
 
 
-def resume_all_stages_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
+def resume_all_stages_job(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Restart the service from its queues, ledgers and store. One row per snapshot, with how far it has come."""
     return resume(spark, data_dir, output_root(spark, output_dir), now)
 
 
-def start_copy_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
+def start_copy_job(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Plan the copy of each snapshot that is not planned yet. One row per block copy message, as queued."""
     inputs = Inputs(spark, data_dir)
     store = open_store(inputs, output_dir, "progress_markers")
@@ -51,7 +57,9 @@ def start_copy_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME,
     )
 
 
-def block_copy_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
+def block_copy_job(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Work off the block copy messages. One row per block of the ledger, with what the merge did to it."""
     inputs = Inputs(spark, data_dir)
     store = open_store(inputs, output_dir, "staged_blocks", "stored_blobs")
@@ -60,14 +68,17 @@ def block_copy_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME,
     return store.staged.read().drop("staged_at")
 
 
-def await_copy_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
+def await_copy_job(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Commit or adopt the files that are there. One row per segment message, as queued."""
     inputs = Inputs(spark, data_dir)
     store = open_store(inputs, output_dir, "progress_markers", "staged_blocks", "stored_blobs")
     with Run(inputs, store, now) as run:
         await_copy(run, inputs.queue_messages)
     files = store.committed_files.read().selectExpr("snapshot_id", "file_bytes", "newly_committed")
-    return lookup(parse_messages(store.queue(PROCESS).read(), PROCESS), files, "snapshot_id").selectExpr(
+    queued = lookup(store.queue(PROCESS).read(), files, "snapshot_id", salt_by="message_no")
+    return parse_messages(queued, PROCESS).selectExpr(
         "snapshot_id",
         "segment_index",
         "total_segments",
@@ -80,7 +91,9 @@ def await_copy_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME,
     )
 
 
-def process_segments_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
+def process_segments_job(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Process the queued segments that are still open. One row per written file."""
     inputs = Inputs(spark, data_dir)
     store = open_store(inputs, output_dir, "progress_markers", "stored_blobs")
@@ -109,4 +122,6 @@ def segment_guard_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     decided = check_segment_messages(
         inputs.queue_messages, inputs.type_settings, inputs.progress_markers, inputs.stored_blobs
     )
-    return decided.selectExpr("message_id", "snapshot_id", "IF(is_valid, segment_index, NULL) AS segment_index", "outcome")
+    return decided.selectExpr(
+        "message_id", "snapshot_id", "IF(is_valid, segment_index, NULL) AS segment_index", "outcome"
+    )

@@ -19,7 +19,9 @@ from snapflow.streaming import arrivals, queues, stages
 from snapflow.streaming.streams import Streams, wait_for
 
 
-def stream_snapshot_fanout(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
+def stream_snapshot_fanout(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Run the four stages as chained streams. One row per published notification."""
     streams = _open_streams(spark, data_dir, output_dir, now)
     stages.run_fanout(streams)
@@ -28,14 +30,18 @@ def stream_snapshot_fanout(spark: SparkSession, data_dir: str, now: datetime = R
     )
 
 
-def stream_live_service(spark: SparkSession, data_dir: str, now: datetime = AS_OF, output_dir: str | None = None) -> DataFrame:
+def stream_live_service(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, output_dir: str | None = None
+) -> DataFrame:
     """Run the whole service on what has arrived, with its clock at ``now``. One row per snapshot, with its status."""
     streams = _open_streams(spark, data_dir, output_dir, now, "progress_markers", "stored_blobs")
     wait_for(stages.serve(streams))
     return status(streams.store)
 
 
-def stream_start_copy(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
+def stream_start_copy(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Plan copies as notifications arrive. One row per planned snapshot, counted from the queued messages."""
     streams = _open_streams(spark, data_dir, output_dir, now, "progress_markers")
     wait_for(stages.plan_copies(streams))
@@ -92,7 +98,9 @@ def stream_hourly_containers(spark: SparkSession, data_dir: str, output_dir: str
     return arrivals.CONTAINER_COUNTS.read(streams.store)
 
 
-def stream_release_delayed(spark: SparkSession, data_dir: str, clock_times: Sequence[datetime] = RELEASE_TIMES, output_dir: str | None = None) -> DataFrame:
+def stream_release_delayed(
+    spark: SparkSession, data_dir: str, clock_times: Sequence[datetime] = RELEASE_TIMES, output_dir: str | None = None
+) -> DataFrame:
     """Release delayed messages at each clock time in turn. One row per message, with the turn that released it."""
     inputs = Inputs(spark, data_dir)
     store = open_store(inputs, output_dir)
@@ -103,7 +111,9 @@ def stream_release_delayed(spark: SparkSession, data_dir: str, clock_times: Sequ
     return delayed.states().selectExpr("message_id", "stage", "release_at", "release_state", f"{turn} AS release_round")
 
 
-def stream_expired_messages(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None) -> DataFrame:
+def stream_expired_messages(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
     """The lost work: one row per message that outlived its time to live without being settled."""
     streams = _open_streams(spark, data_dir, output_dir, now)
     wait_for(queues.track_lifetimes(streams))
@@ -124,6 +134,8 @@ def stream_stage_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
     return queues.STAGE_COUNTS.read(streams.store)
 
 
-def _open_streams(spark: SparkSession, data_dir: str, output_dir: str | None, now: datetime = RUN_TIME, *continued: str) -> Streams:
+def _open_streams(
+    spark: SparkSession, data_dir: str, output_dir: str | None, now: datetime = RUN_TIME, *continued: str
+) -> Streams:
     inputs = Inputs(spark, data_dir)
     return Streams(inputs, open_store(inputs, output_dir, *continued), clock=lambda: now)

@@ -28,7 +28,9 @@ def distinct_resources(records: DataFrame) -> DataFrame:
         "tenant": f"lower({owning_tenant.sql('resource_home_tenant', 'home_tenant')})",
     }
     keyed = records.selectExpr(
-        "coalesce(lower(resource_type), '') AS resource_type", _LANE, *(f"{sql} AS {name}" for name, sql in values.items())
+        "coalesce(lower(resource_type), '') AS resource_type",
+        _LANE,
+        *(f"{sql} AS {name}" for name, sql in values.items()),
     )
     lanes = summarize(
         keyed,

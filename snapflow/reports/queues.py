@@ -7,14 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from snapflow.functions.times import SECOND_US, hour_start, instant, micros_between
-from snapflow.operators.attempts import (
-    ENDED_AT,
-    EXPIRES_AT,
-    VISIBLE_AT,
-    distinct_attempts,
-    with_policy,
-    with_visibility,
-)
+from snapflow.operators.attempts import ENDED_AT, EXPIRES_AT, VISIBLE_AT, with_policy, with_visibility
 from snapflow.operators.keyed import lookup, summarize
 from snapflow.operators.messages import once_each, with_envelope
 from snapflow.operators.ordered import TIME_PIECE_BITS, with_running_totals
@@ -88,18 +81,26 @@ def worker_peaks(attempts: DataFrame, policies: DataFrame) -> DataFrame:
     Starts count +1 and ends -1, so the running total over time is the number running; no attempts are paired up.
     """
     pool = ["worker", "stage"]
-    timed = distinct_attempts(attempts.where("worker IS NOT NULL AND finished_at > started_at"))
-    edges = timed.selectExpr(*pool, "stack(2, unix_micros(started_at), 1, unix_micros(finished_at), -1) AS (at, step)")
-    instants = summarize(edges, [*pool, "at"], "sum(step) AS step", "count_if(step > 0) AS starts")
-    levels = with_running_totals(instants, pool, "at", {"running": "step"}, TIME_PIECE_BITS)
+    timed = attempts.where("worker IS NOT NULL AND finished_at > started_at")
+    spans = timed.selectExpr("message_id", "attempt", *pool, "started_at", "finished_at").distinct()
+    edges = spans.selectExpr(*pool, "stack(2, unix_micros(started_at), 1, unix_micros(finished_at), -1) AS (at, step)")
+    ends_first = edges.selectExpr("*", "2 * at + int(step > 0) AS turn")
+    levels = with_running_totals(ends_first, pool, "turn", {"running": "step"}, piece_bits=TIME_PIECE_BITS)
     busy = "CAST(CASE WHEN running_before = 0 THEN -at WHEN running = 0 THEN at END AS DECIMAL(20))"
-    peaks = summarize(
+    per_level = summarize(
         levels.selectExpr("*", "running_before + step AS running"),
+        [*pool, "running"],
+        "count_if(step > 0) AS starts",
+        "min(at) AS first_at",
+        f"sum({busy}) AS busy",
+    )
+    peaks = summarize(
+        per_level,
         pool,
         "sum(starts) AS attempt_count",
         "max(running) AS peak",
-        "timestamp_micros(min(struct(-running AS rank, at)).at) AS peak_at",
-        f"bigint(sum({busy})) AS busy_us",
+        "timestamp_micros(max_by(first_at, running)) AS peak_at",
+        "bigint(sum(busy)) AS busy_us",
     )
     limited = lookup(peaks, policies.selectExpr("stage", "worker_limit"), "stage", "left")
     return limited.selectExpr("* EXCEPT (worker_limit)", "peak > worker_limit AS over_limit")

@@ -58,10 +58,11 @@ def partition_moves(records: DataFrame, settings: DataFrame, new_counts: DataFra
 
 def allow_list_effects(records: DataFrame, old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
     """The tenants whose records only one of two sets of ``allowed_tenants`` lets through."""
-    before = with_allow_list(records, old_lists).selectExpr("* EXCEPT (has_list, is_allowed)", "is_allowed AS was_allowed")
+    before = with_allow_list(records, old_lists).drop("has_list").withColumnRenamed("is_allowed", "was_allowed")
+    effect = "IF(is_allowed, 'admitted', 'dropped') AS effect"
     return summarize(
         with_allow_list(before, new_lists).where("is_allowed != was_allowed"),
-        ["type_key AS resource_type", "lower(home_tenant) AS tenant", "IF(is_allowed, 'admitted', 'dropped') AS effect"],
+        ["type_key AS resource_type", "lower(home_tenant) AS tenant", effect],
         "count(*) AS record_count",
         "count(DISTINCT snapshot_id) AS snapshot_count",
     )

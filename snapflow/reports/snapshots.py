@@ -20,8 +20,8 @@ UNUSUAL_FACTOR = 2
 
 def announced_sizes(notifications: DataFrame, blocks: DataFrame, settings: DataFrame) -> DataFrame:
     """The blocks and bytes of every announced file, under its snapshot name."""
-    announced = with_settings(first_announcements(notifications, "resource_type", "event_ts"), settings, "snapshot_name")
-    named = announced.selectExpr("snapshot_id", "snapshot_name", "event_ts")
+    announced = first_announcements(notifications, "resource_type", "event_ts")
+    named = with_settings(announced, settings, "snapshot_name").selectExpr("snapshot_id", "snapshot_name", "event_ts")
     return named.join(file_sizes(blocks), "snapshot_id", "left").fillna(0, ["block_count", "file_bytes"])
 
 
@@ -110,7 +110,8 @@ def service_status(markers: DataFrame, published: DataFrame, attempts: DataFrame
     ``attempts`` are the service's delivery attempts with the ``snapshot_id`` of their message.
     """
     last_outcomes = summarize(attempts, ["snapshot_id", "message_id"], "max_by(outcome, attempt) AS outcome")
-    facts = stack(markers.selectExpr(*FACT).distinct(), published.selectExpr("snapshot_id", "record_count"), last_outcomes)
+    files = published.selectExpr("snapshot_id", "record_count")
+    facts = stack(markers.selectExpr(*FACT).distinct(), files, last_outcomes)
     reached = f"""CASE WHEN bool_or(marker = '{COMPLETED}' AND segment_index IS NULL) THEN 'stopped'
                        WHEN bool_or(marker = '{SEGMENTS_QUEUED}') THEN '{SEGMENTS_QUEUED}'
                        WHEN bool_or(marker = '{COPY_COMPLETED}') THEN '{COPY_COMPLETED}'

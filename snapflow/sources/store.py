@@ -118,7 +118,9 @@ class Store:
         *schemas.STAGED_BLOCKS,
         continues="staged_blocks",
     )
-    blobs = _table("ledgers/blobs", schemas.STORED_BLOBS, *_CONTAINER, "blob_path", "snapshot_id", continues="stored_blobs")
+    blobs = _table(
+        "ledgers/blobs", schemas.STORED_BLOBS, *_CONTAINER, "blob_path", "snapshot_id", continues="stored_blobs"
+    )
     attempts = _table("ledgers/attempts", schemas.DELIVERY_ATTEMPTS, "message_id", "attempt")
     committed_blocks = _table("ledgers/committed_blocks", COMMITTED_BLOCKS, "snapshot_id", "block_no")
     committed_files = _table("ledgers/committed_files", COMMITTED_FILES, "snapshot_id")

@@ -84,5 +84,6 @@ class Table:
 
     def _conform(self, rows: DataFrame, fill: bool = False) -> DataFrame:
         missing = self.schema.keys() - rows.columns if fill else ()
-        casts = (f"CAST({'NULL' if name in missing else name} AS {kind}) AS {name}" for name, kind in self.schema.items())
-        return rows.selectExpr(*casts)
+        return rows.selectExpr(
+            *(f"CAST({'NULL' if name in missing else name} AS {kind}) AS {name}" for name, kind in self.schema.items())
+        )

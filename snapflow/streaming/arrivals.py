@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from snapflow.functions.naming import container_name
 from snapflow.functions.times import HOUR_US, micros_between
 from snapflow.operators.blocks import BLOCK, file_sizes
-from snapflow.operators.keyed import lookup, summarize
+from snapflow.operators.keyed import summarize
 from snapflow.operators.messages import once_each
 from snapflow.operators.records import FATES, count_fates, repair_ids, with_fate
 from snapflow.operators.settings import with_settings
@@ -78,14 +79,15 @@ def watch_copies(streams: Streams) -> StreamingQuery:
         first_arrivals, "snapshot_id", "sum(times_listed) AS listed_blocks", "max(staged_at) AS completed_at"
     )
     whole = file_sizes(listed).selectExpr("snapshot_id", "block_count AS listed_blocks", "file_bytes")
-    announce = completed_copies(streams.store).append
-    return streams.for_each_batch(
-        "completed_copies", progress, lambda changed: announce(changed.join(whole, ["snapshot_id", "listed_blocks"])), "update"
-    )
+
+    def announce(changed: DataFrame) -> None:
+        completed_copies(streams.store).append(changed.join(whole, ["snapshot_id", "listed_blocks"]))
+
+    return streams.for_each_batch("completed_copies", progress, announce, mode="update")
 
 
 def partition_records(streams: Streams) -> list[StreamingQuery]:
-    """Append ingested records to :data:`PARTITIONED_RECORDS`, set invalid ones aside, and keep :data:`RECORD_COUNTS`."""
+    """Append ingested records to :data:`PARTITIONED_RECORDS`, set invalid ones aside, and count both per type."""
     records = with_fate(streams.inputs.stream("resource_records"), streams.inputs.type_settings)
     kept = repair_ids(records.where("fate = 'ingested'")).selectExpr(*PARTITIONED_RECORD)
     return [

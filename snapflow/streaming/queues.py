@@ -103,14 +103,17 @@ def report_expired(streams: Streams) -> DataFrame:
     The table is written whole, because an attempt that is logged late can still take a message off it.
     """
     overdue = streams.read_files(LIFETIMES, _LIFETIME).where(f"expires_at <= {instant(streams.clock())}")
-    judged = summarize(overdue, list(_MORTAL), "count(DISTINCT attempt) AS timely_attempts", "bool_or(settles) AS is_settled")
+    judged = summarize(
+        overdue, list(_MORTAL), "count(DISTINCT attempt) AS timely_attempts", "bool_or(settles) AS is_settled"
+    )
     return streams.store.save("failures/expired", judged.where("is_settled IS NOT TRUE").drop("is_settled"))
 
 
 def collect_dead_letters(streams: Streams) -> StreamingQuery:
     """Append a dead letter to the replay store as soon as both a message and a fatal attempt of it have arrived."""
-    messages = once_each(streams.inputs.stream("queue_messages").selectExpr("message_id", "stage", "snapshot_id", "body"))
-    fatal = once_each(fatal_attempts(streams.inputs.stream("delivery_attempts"), streams.inputs.stage_policies))
+    inputs = streams.inputs
+    messages = once_each(inputs.stream("queue_messages").selectExpr("message_id", "stage", "snapshot_id", "body"))
+    fatal = once_each(fatal_attempts(inputs.stream("delivery_attempts"), inputs.stage_policies))
     letters = as_dead_letters(describe_messages(messages.join(fatal, "message_id")))
     return streams.for_each_batch("dead_letters", letters, streams.store.dead_letters.append)
 

@@ -32,7 +32,16 @@ FILE_NAMES = [
     ".json",
     "x" * 300 + ".json",
 ]
-BAD_LINKS = ["out/file.json", "https://host/", "https://host", "https:///file", "h2://host/f", "https://h?x=/f", "", None]
+BAD_LINKS = [
+    "out/file.json",
+    "https://host/",
+    "https://host",
+    "https:///file",
+    "h2://host/f",
+    "https://h?x=/f",
+    "",
+    None,
+]
 TAILS = [
     GUID,
     GUID.upper(),
@@ -46,7 +55,16 @@ TAILS = [
     "name",
     "",
 ]
-HEADS = ["/accounts/A/", "/ACCOUNTS/a/", "/accounts/T1/Ü/", "/accounts//", "/accounts/", "/Providers/", "accounts/a/", ""]
+HEADS = [
+    "/accounts/A/",
+    "/ACCOUNTS/a/",
+    "/accounts/T1/Ü/",
+    "/accounts//",
+    "/accounts/",
+    "/Providers/",
+    "accounts/a/",
+    "",
+]
 BROKEN_LINES = ['{"resource_id":"/cut', '[{"a":1}]', "{},{}", "{} x", "{'a':1}", '{"a":NaN}', '{"a":1,}', "null", "{}}"]
 CONTAINERS = [
     "snap-boxes-2025030100",
@@ -158,7 +176,8 @@ def _updates(dice: random.Random) -> list[dict]:
 def _notifications(dice: random.Random) -> list[dict]:
     rows = [made_up.notification(1, HUGE, resource_type="huge")]
     for message_id in range(100, 180):
-        link = f"HTTPS://files.example/a//{dice.choice(FILE_NAMES)}{dice.choice(['', '#a/b', '?SIG=&keysig=k&sig=x/y'])}"
+        link = f"HTTPS://files.example/a//{dice.choice(FILE_NAMES)}"
+        link += dice.choice(["", "#a/b", "?SIG=&keysig=k&sig=x/y"])
         rows.append(
             made_up.notification(
                 message_id,
@@ -222,7 +241,8 @@ def _lines(dice: random.Random) -> list[dict]:
         texts = (json.dumps(document, ensure_ascii=dice.random() < 0.5) for document in documents)
         text = dice.choice(["", " "]) + dice.choice(["", " \t", "\r"]).join(texts) + dice.choice(["", "", "\r"])
         text += dice.choice(BROKEN_LINES) if dice.random() < 0.06 else ""
-        rows.append({"line_id": line_id, "snapshot_id": dice.choice(SNAPSHOTS[:20] + SNAPSHOTS[-2:]), "line_text": text})
+        snapshot_id = dice.choice(SNAPSHOTS[:20] + SNAPSHOTS[-2:])
+        rows.append({"line_id": line_id, "snapshot_id": snapshot_id, "line_text": text})
     return rows
 
 
@@ -260,7 +280,8 @@ def _body(dice: random.Random, stage: str) -> dict | str | None:
     body |= {"version": dice.choice([None, 2]), "correlation_id": dice.choice([None, GUID.upper()]), "hint": [{}]}
     victim, text = dice.choice(sorted(body)), json.dumps(body, indent=1)
     emptied = {**body, victim: "" if isinstance(body[victim], str) else None}
-    return dice.choice([body] * 24 + [emptied] * 4 + [f"\n{text} ", text[:-9], f"{text}{{}}", f"[{text}]", "", "{}", None])
+    odd_texts = [f"\n{text} ", text[:-9], f"{text}{{}}", f"[{text}]", "", "{}", None]
+    return dice.choice([body] * 24 + [emptied] * 4 + odd_texts)
 
 
 def _messages(dice: random.Random) -> list[dict]:
@@ -310,7 +331,8 @@ def _markers(dice: random.Random) -> list[dict]:
     rows = [made_up.marker(STALLED, "copy_queued"), made_up.marker(HUGE, "copy_queued")]
     for snapshot_id in SNAPSHOTS:
         facts = [(name, None) for name, chance in chances.items() if dice.random() < chance]
-        facts += [("completed", index) for index in dice.sample([-1, 0, 1, 2, 3, 2**31 - 1], dice.choice([0, 0, 1, 3, 6]))]
+        indexes = dice.sample([-1, 0, 1, 2, 3, 2**31 - 1], dice.choice([0, 0, 1, 3, 6]))
+        facts += [("completed", index) for index in indexes]
         rows += [made_up.marker(snapshot_id, *fact, _time(dice)) for fact in facts for _ in range(dice.choice([1, 2]))]
     return rows
 

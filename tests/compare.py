@@ -42,7 +42,7 @@ def rows(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def side_by_side(work: Mapping[object, Callable[[], object]]) -> dict[object, Future]:
-    """Run independent jobs at once, since small ones mostly wait for planning. Each future holds a result or an error."""
+    """Run independent jobs at once, since small ones mostly wait for planning, and return their ended futures."""
     with ThreadPoolExecutor(6) as pool:
         return {key: pool.submit(job) for key, job in work.items()}
 

@@ -28,7 +28,8 @@ def command(spark, store, tmp_path):
 def test_stages_hand_work_on_through_the_store(command, store):
     for stage in STAGES:
         command("stage", stage, "--now", "2025-03-02")
-    assert rows(store.published.read(), "scope_type", "record_count", "queued_at") == [("builtin", 1, made_up.at(days=1))]
+    published = rows(store.published.read(), "scope_type", "record_count", "queued_at")
+    assert published == [("builtin", 1, made_up.at(days=1))]
 
     command("groom")
     assert store.blobs.read().isEmpty()

@@ -6,7 +6,6 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 
 from snapflow.plans.ranges import balanced_boundaries
@@ -58,7 +57,8 @@ def test_distinct_resources_and_tenants_are_within_five_percent(spark, data_dir)
     exact = """SELECT coalesce(type_key, ''), count(*), count(DISTINCT nullif(lower(repaired), '')),
                       count(DISTINCT nullif(lower(tenant), ''))
                FROM scoped_records LEFT JOIN repaired_ids ON given = resource_id GROUP BY 1"""
-    for estimated, counted in zip(rows(approx_distinct_resources(spark, data_dir)), rows(ask(data_dir, exact)), strict=True):
+    estimates = rows(approx_distinct_resources(spark, data_dir))
+    for estimated, counted in zip(estimates, rows(ask(data_dir, exact)), strict=True):
         assert estimated[:2] == counted[:2]
         assert estimated[2:] == pytest.approx(counted[2:], rel=0.05)
 
@@ -66,8 +66,8 @@ def test_distinct_resources_and_tenants_are_within_five_percent(spark, data_dir)
 def test_percentiles_are_real_durations_near_their_rank(spark, data_dir):
     exact = """SELECT stage, coalesce(outcome, 'lost'), list_sort(list(epoch_us(finished_at) - epoch_us(started_at)))
                FROM judged_attempts WHERE finished_at IS NOT NULL GROUP BY ALL"""
-    estimates = rows(approx_attempt_percentiles(spark, data_dir))
-    for (*group, count, p50, p95, p99, longest), (*same_group, durations) in zip(estimates, rows(ask(data_dir, exact)), strict=True):
+    pairs = zip(rows(approx_attempt_percentiles(spark, data_dir)), rows(ask(data_dir, exact)), strict=True)
+    for (*group, count, p50, p95, p99, longest), (*same_group, durations) in pairs:
         assert (group, count, longest) == (same_group, len(durations), durations[-1])
         assert p50 <= p95 <= p99
         for share, value in {0.5: p50, 0.95: p95, 0.99: p99}.items():
@@ -85,13 +85,15 @@ def test_all_heavy_scopes_are_found_and_no_light_ones(spark, data_dir):
 
 def test_proposed_boundaries_cut_each_type_into_even_parts(spark, data_dir):
     exact = "SELECT type_key, partition_count, list_sort(list(scope_hash)) FROM ingested_records GROUP BY ALL"
-    wanted = [(name, k, k / parts, hashes) for name, parts, hashes in rows(ask(data_dir, exact)) for k in range(1, parts)]
+    types = rows(ask(data_dir, exact))
+    wanted = [(name, k, k / parts, hashes) for name, parts, hashes in types for k in range(1, parts)]
     for proposed, (name, k, share, hashes) in zip(rows(approx_balanced_ranges(spark, data_dir)), wanted, strict=True):
         assert (proposed[0], proposed[1], proposed[3]) == (name, k, len(hashes))
         assert rank_error(hashes, proposed[2], share * len(hashes)) <= 0.001 * len(hashes) + 1
 
 
 def test_boundaries_never_decrease_even_with_more_ranges_than_records(spark):
-    records = pa.table({"type_key": ["t"] * 3, "partition_count": pa.array([5000] * 3, pa.int32()), "scope_hash": [9, 1, 5]})
-    bounds = [bound for _, bound in rows(balanced_boundaries(spark.createDataFrame(records)), "boundary_no", "upper_hash")]
+    schema = "type_key STRING, partition_count INT, scope_hash BIGINT"
+    records = spark.createDataFrame([("t", 5000, scope_hash) for scope_hash in (9, 1, 5)], schema)
+    bounds = [bound for _, bound in rows(balanced_boundaries(records), "boundary_no", "upper_hash")]
     assert len(bounds) == 4999 and bounds == sorted(bounds) and set(bounds) == {1, 5, 9}

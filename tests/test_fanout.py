@@ -161,7 +161,8 @@ def test_each_notification_links_to_its_file_inside_the_store(store, output):
         assert file.is_relative_to(output.resolve() / "files" / f"snapshot={notification['snapshot_id']}")
         assert notification["blob_size"] == file.stat().st_size
         assert (notification["expires_at"], notification["link_expires_at"]) == (at(days=3), at(days=8))
-        assert (notification["scope_id"], notification["resource_home_tenant"]) == ("/publishers/acme/feeds/1", "client")
+        assert notification["scope_id"] == "/publishers/acme/feeds/1"
+        assert notification["resource_home_tenant"] == "client"
         assert (notification["publisher"], notification["tags"]) == ("acme", {"env": "test", "empty": None})
 
 

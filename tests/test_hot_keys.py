@@ -21,7 +21,8 @@ def final_plan(frame) -> str:
 
 
 def largest_share(frame) -> float:
-    sizes = [size for _, size in rows(summarize(frame.selectExpr("*", "spark_partition_id() AS task"), "task", "count(n)"))]
+    tasks = summarize(frame.selectExpr("*", "spark_partition_id() AS task"), "task", "count(n)")
+    sizes = [size for _, size in rows(tasks)]
     return max(sizes) / sum(sizes)
 
 
@@ -45,7 +46,8 @@ def skewed(shuffling):
 
 def test_running_totals_equal_a_plain_loop_however_the_ids_lie(spark):
     dice = random.Random(1)
-    places = {dice.randrange(-(2**bits), 2**bits) for bits in (4, 14, 39, 63) for _ in range(150)} | {-(2**63), 2**63 - 1}
+    places = {dice.randrange(-(2**bits), 2**bits) for bits in (4, 14, 39, 63) for _ in range(150)}
+    places |= {-(2**63), 2**63 - 1}
     given = sorted((dice.choice("ab"), place, dice.choice([None, 0, -3, 2**40])) for place in places)
     expected = []
     for group in "ab":
@@ -61,7 +63,8 @@ def test_running_totals_equal_a_plain_loop_however_the_ids_lie(spark):
 def test_the_previous_row_is_found_across_pieces_and_ties(spark):
     given = [("a", at(seconds=seconds), n) for n, seconds in enumerate([0, 0, 1, 70, 70, 90_000])] + [("b", at(), 9)]
     linked = with_previous(spark.createDataFrame(given, "feed STRING, time TIMESTAMP, n INT"), "feed", "time", "n")
-    assert rows(linked.selectExpr("n", "previous.n AS p")) == [(0, None), (1, 0), (2, 1), (3, 2), (4, 3), (5, 4), (9, None)]
+    previous = dict(rows(linked.selectExpr("n", "previous.n AS previous_n")))
+    assert previous == {0: None, 1: 0, 2: 1, 3: 2, 4: 3, 5: 4, 9: None}
 
 
 def test_running_totals_spread_a_hot_group(skewed):
@@ -86,6 +89,19 @@ def test_a_lookup_in_a_large_aggregate_splits_the_hot_key(skewed):
     assert hot_rows.first()[0] == skewed.where("key = 0").count()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_the_plain_join(skewed, how):
+    table = skewed.sparkSession.range(900).selectExpr("id DIV 2 AS key", "id AS value")
+    fingerprint = ("count(*) AS rows", "sum(hash(*)) AS hashes")
+    salted, plain = lookup(skewed, table, "key", how, salt_by="n"), skewed.join(table, "key", how)
+    assert rows(salted.selectExpr(*fingerprint)) == rows(plain.selectExpr(*fingerprint))
+
+
+def test_a_salted_lookup_spreads_the_hot_key_without_adaptive_execution(shuffling, skewed):
+    shuffling.conf.set("spark.sql.adaptive.enabled", "false")
+    assert largest_share(lookup(skewed, shuffling.range(1000).toDF("key"), "key", salt_by="n")) < 0.1
+
+
 def test_a_lookup_in_a_small_table_does_not_shuffle(spark):
     plan = final_plan(lookup(spark.range(100), spark.range(10), "id"))
     assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan

@@ -94,7 +94,7 @@ def test_documents_are_written_as_they_were_read(spark):
         {"resource": {"name": "{", "properties": "not an object"}},
         {"resource_id": "/ü", "is_builtin": False, "additional": {"k": None}, "resource": {"zones": ["1", None]}},
     ]
-    frame = spark.createDataFrame([(n, json.dumps(each)) for n, each in enumerate(documents)], "n INT, line_text STRING")
+    frame = spark.createDataFrame(list(enumerate(map(json.dumps, documents))), "n INT, line_text STRING")
     written = [text for _, text in rows(with_document_text(explode_documents(frame, DOCUMENT_V5)), "n", "content")]
     assert [json.loads(text) for text in written] == documents
     assert all(text.index("\n") == len(text) - 1 for text in written)

@@ -21,7 +21,8 @@ DURATIONS = """
     WHERE actual_s > 0 GROUP BY ALL"""
 
 LATER_FAILURES = """
-    SELECT message_id, stage, message_id IN (SELECT message_id FROM judged_attempts WHERE is_last AND NOT is_ok) AS is_exhausted
+    SELECT message_id, stage,
+           message_id IN (SELECT message_id FROM judged_attempts WHERE is_last AND NOT is_ok) AS is_exhausted
     FROM judged_attempts WHERE attempt = 1 AND NOT is_ok AND started_at >= TIMESTAMPTZ '2025-03-08 00:00:00+00'"""
 
 
@@ -35,8 +36,9 @@ def history(folder, *copies: tuple[bool, float, bool]) -> str:
         attempts.append(made_up.attempt(n, 1, "block_copy", None, started_at=when, finished_at=None))
         attempts.append(made_up.attempt(n, 2, "block_copy", "ok", **times))
         attempts += [made_up.attempt(n, 3, "block_copy", "error", **times)] * is_exhausted
-    policies = [made_up.policy("block_copy")]
-    return made_up.write_tables(folder, queue_messages=messages * 2, delivery_attempts=attempts, stage_policies=policies)
+    return made_up.write_tables(
+        folder, queue_messages=messages * 2, delivery_attempts=attempts, stage_policies=[made_up.policy("block_copy")]
+    )
 
 
 def test_predicted_durations_halve_the_error_of_the_median(spark, data_root, store):
@@ -46,8 +48,8 @@ def test_predicted_durations_halve_the_error_of_the_median(spark, data_root, sto
     assert_same(predictions.drop("predicted_s"), later)
 
     [(median,)] = rows(ask(data_dir, f"SELECT median(actual_s) FROM ({DURATIONS}) WHERE is_early"))
-    actual = predictions["actual_s"].to_numpy()
-    error, baseline = (np.abs(np.log(guess / actual)).mean() for guess in (predictions["predicted_s"].to_numpy(), median))
+    actual, predicted = predictions["actual_s"].to_numpy(), predictions["predicted_s"].to_numpy()
+    error, baseline = (np.abs(np.log(guess / actual)).mean() for guess in (predicted, median))
     assert error <= baseline / 2
     assert rows(store.saved("reports/copy_duration_error")) == [pytest.approx((len(actual), error, baseline), rel=0.01)]
 

@@ -85,7 +85,8 @@ def test_every_broken_line_has_a_reason(tables):
 
 def test_a_dead_notification_can_be_restored_from_its_payload(tables):
     data_dir, result_of = tables
-    originals = {row["message_id"]: row for row in ask(data_dir, "FROM notifications").to_pylist(maps_as_pydicts="strict")}
+    notifications = ask(data_dir, "FROM notifications").to_pylist(maps_as_pydicts="strict")
+    originals = {row["message_id"]: row for row in notifications}
     for message_id, payload in rows(result_of("dead_letter_notifications_job"), "message_id", "payload"):
         restored = {
             name: datetime.fromisoformat(value) if name.endswith("_ts") else value

@@ -174,7 +174,8 @@ def test_a_large_group_is_written_in_ordered_parts_and_replaced_alone(spark, tmp
     resource = {"id": made_up.GUID.upper(), "kind": "kept", "properties": "{}"}
     shared = {"resource_type": made_up.TYPE, "resource_id": "/accounts/hot/x", "resource": resource}
     records = [{"record_id": n, "snapshot_id": 1 if n else 2, **shared} for n in reversed(range(2000))]
-    inputs = Inputs(session, made_up.write_tables(tmp_path, resource_records=records, type_settings=[made_up.settings()]))
+    data_dir = made_up.write_tables(tmp_path, resource_records=records, type_settings=[made_up.settings()])
+    inputs = Inputs(session, data_dir)
     store = Store(session, str(tmp_path / "store"))
 
     def write(condition: str) -> dict[int, list[list[dict]]]:

@@ -39,7 +39,11 @@ CASES = {
         ("/accounts/", "", False, None),
         ("accounts/x", "t", False, None),
     ],
-    scopes.scope_id: [("/Accounts/Ü 1/x/y", "t", "account", "ü 1"), ("/x", "T ", "tenant", "t "), ("x", "t", None, None)],
+    scopes.scope_id: [
+        ("/Accounts/Ü 1/x/y", "t", "account", "ü 1"),
+        ("/x", "T ", "tenant", "t "),
+        ("x", "t", None, None),
+    ],
     scopes.key_range: [
         ("Ünal", 1000, int(hashlib.md5("ünal".encode()).hexdigest()[:8], 16) * 1000 // 2**32),
         ("any", 1, 0),
@@ -89,8 +93,14 @@ CASES = {
     pacing.backoff_seconds: [(1, 10, 100, 10), (3, 10, 100, 70), (4, 10, 100, 100), (999, 2**31 - 1, 5, 5)],
     segments.parts_needed: [(0, 5, 0), (10, 5, 2), (11, 5, 3), (2**63 - 1, 2**63 - 1, 1), (1, 0, None)],
     segments.segment_at: [(2**62 - 1, 2**31 - 1, 2**62, 2**31 - 2), (0, 3, 10, 0), (4, 3, 10, 1)],
-    times.stated_offset: [("2025-03-01T00:00:00-03:30", -210), ("2025-03-01T00:00+0545", 345), ("2025-03-01T00:00Z", 0)],
-    times.hour_start: [(datetime(1969, 12, 31, 23, 59, tzinfo=timezone.utc), datetime(1969, 12, 31, 23, tzinfo=timezone.utc))],
+    times.stated_offset: [
+        ("2025-03-01T00:00:00-03:30", -210),
+        ("2025-03-01T00:00+0545", 345),
+        ("2025-03-01T00:00Z", 0),
+    ],
+    times.hour_start: [
+        (datetime(1969, 12, 31, 23, 59, tzinfo=timezone.utc), datetime(1969, 12, 31, 23, tzinfo=timezone.utc)),
+    ],
 }
 
 

@@ -70,7 +70,9 @@ def test_named_files_are_joined_in_order_across_batches_and_overwritten(spark, t
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     for count in (100, 40):
-        pieces = session.range(count).selectExpr("concat('a b/ü', id % 3, '.gz') AS path", "-id AS n", "id || ',' AS content")
+        pieces = session.range(count).selectExpr(
+            "concat('a b/ü', id % 3, '.gz') AS path", "-id AS n", "id || ',' AS content"
+        )
         empty = session.sql("SELECT 'empty' AS path, 0 AS n, '' AS content")
         written = rows(write_files(pieces.union(empty), f"file:{tmp_path}", ["n"]))
 
@@ -85,7 +87,8 @@ def test_staged_blocks_join_up_to_the_file(spark, store, tmp_path):
     texts = ["ü" * 30_000, "", "short", "\U0001f642" * 9000]
     content = "".join(f"{text}\n" for text in texts).encode()
     listed = made_up.blocks(1, 1, 0, 16_383, 50_001, len(content), 5)
-    inputs = Inputs(spark, made_up.write_tables(tmp_path, snapshot_lines=made_up.lines(1, *texts), source_blocks=listed))
+    data_dir = made_up.write_tables(tmp_path, snapshot_lines=made_up.lines(1, *texts), source_blocks=listed)
+    inputs = Inputs(spark, data_dir)
 
     copied = rows(stage_block_bytes(store, inputs.snapshot_lines, inputs.source_blocks), "block_pos", "checksum")
 

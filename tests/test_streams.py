@@ -85,10 +85,12 @@ def test_the_final_result_is_that_of_one_batch(delivered_in_parts, awkward_dir,
 
 def test_streamed_records_are_counted_and_the_invalid_ones_set_aside(spark, delivered_in_parts, awkward_dir):
     _, store = delivered_in_parts("stream_partition_records")
-    counts = "SELECT coalesce(type_key, ''), count(*), count(*) FILTER (fate = 'ingested') FROM judged_records GROUP BY 1"
-    invalid = "SELECT record_id FROM judged_records WHERE fate = 'invalid'"
-    assert rows(arrivals.RECORD_COUNTS.read(store), "resource_type", "total", "ingested") == rows(ask(awkward_dir, counts))
-    assert rows(spark.read.parquet(store.path(arrivals.INVALID_RECORDS)), "record_id") == rows(ask(awkward_dir, invalid))
+    counts = """SELECT coalesce(type_key, ''), count(*), count(*) FILTER (fate = 'ingested')
+                FROM judged_records GROUP BY ALL"""
+    counted = rows(arrivals.RECORD_COUNTS.read(store), "resource_type", "total", "ingested")
+    assert counted == rows(ask(awkward_dir, counts))
+    set_aside = rows(spark.read.parquet(store.path(arrivals.INVALID_RECORDS)), "record_id")
+    assert set_aside == rows(ask(awkward_dir, "SELECT record_id FROM judged_records WHERE fate = 'invalid'"))
 
 
 def test_a_file_is_announced_by_the_batch_that_completes_it_and_never_again(spark, tmp_path):
