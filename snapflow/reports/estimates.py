@@ -72,10 +72,14 @@ def heavy_scopes(records: DataFrame, share: float = 0.00375) -> DataFrame:
     lanes = summarize(
         scoped, "lane", "count(*) AS records", f"approx_top_k_accumulate(scope, {TRACKED_SCOPES}) AS sketch"
     )
+    # Without a grouping key, a partition that has no rows would yield an empty sketch, which Spark cannot combine.
     merged = summarize(
-        lanes, [], "sum(records) AS total_records", f"approx_top_k_combine(sketch, {TRACKED_SCOPES}) AS sketch"
+        lanes,
+        "true AS everything",
+        "sum(records) AS total_records",
+        f"approx_top_k_combine(sketch, {TRACKED_SCOPES}) AS sketch",
     )
-    largest = merged.where("total_records > 0").selectExpr(
+    largest = merged.selectExpr(
         "total_records", f"inline(approx_top_k_estimate(sketch, {TRACKED_SCOPES})) AS (scope, record_estimate)"
     )
     return largest.where(f"record_estimate >= {share}D * total_records").selectExpr(
