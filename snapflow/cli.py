@@ -21,6 +21,7 @@ from snapflow.plans.release import Destination
 from snapflow.queries.catalog import all_queries
 from snapflow.session import build_session
 from snapflow.sources.inputs import Inputs
+from snapflow.sources.snapshot_files import import_snapshot_files
 from snapflow.sources.store import Store
 from snapflow.streaming import stages
 from snapflow.streaming.streams import Streams, wait_for
@@ -37,6 +38,10 @@ class Commands:
         self._inputs = Inputs(spark, arguments.input)
         self._options = Options(sidecars=Destination(*arguments.sidecars) if arguments.sidecars else None)
 
+    def import_files(self) -> None:
+        """load the files SNAPSHOT_ID.json in --input as the table of lines in --output"""
+        import_snapshot_files(self._spark, self._arguments.input, self._arguments.output)
+
     def fanout(self) -> None:
         """take announced snapshots through all four stages"""
         published = fan_out(self._spark, self._arguments.input, self._arguments.output, self._now(), self._options)
@@ -120,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     commands["stage"].add_argument("name", choices=_STAGE_JOBS)
     commands["query"].add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    for name in commands.keys() - {"query"}:
+    for name in commands.keys() - {"query", "import_files"}:
         commands[name].add_argument("--now", type=iso_time, help="clock time to work with, instead of the present")
     for name in ("fanout", "resume", "stage", "stream_fanout", "serve"):
         commands[name].add_argument("--sidecars", nargs=2, metavar=("ACCOUNT", "QUEUE"), help="write sidecar files")

@@ -52,6 +52,7 @@ def write_groups(store: Store, records: DataFrame, settings: DataFrame, now: dat
     """Write the ingested records as JSON in ``record_id`` order, and return the stored manifest of all groups.
 
     A group that is written again is replaced; groups that this run has no records for stay as they are.
+    A group's ``data_path`` is its folder inside the store.
     """
     root, order = store.path(GROUPS), [*GROUP, "record_id"]
     placed = ingested(records, settings).selectExpr(*{**RESOURCE_RECORDS, **GROUP})
@@ -76,7 +77,9 @@ def announce_groups(
         "snapshot_id", "process_spread_s", f"struct({', '.join(NOTIFICATIONS)}) AS notification"
     )
     groups = with_release_delay(manifest.join(sources, "snapshot_id", "left"))
-    files = groups.where("delay_s IS NOT NULL").selectExpr("*", "0 AS segment_index", "data_path AS data_uri")
+    files = groups.where("delay_s IS NOT NULL").selectExpr(
+        "*", "0 AS segment_index", f"concat({quoted(store.root)}, '/', data_path) AS data_uri"
+    )
     unannounced = summarize(
         groups.where("delay_s IS NULL"),
         ["snapshot_id", "IF(notification IS NULL, 'no_source', 'bad_spread') AS reason"],
@@ -140,5 +143,5 @@ def _list_groups(store: Store, snapshots: DataFrame, now: datetime) -> DataFrame
     return with_group_no(groups, "snapshot_id").selectExpr(
         "*",
         f"{plus_seconds.sql(instant(now), str(LINK_TTL_S))} AS link_expires_at",
-        f"concat_ws('/', {quoted(root)}, {folder_names}) AS data_path",
+        f"concat_ws('/', '{GROUPS}', {folder_names}) AS data_path",
     )

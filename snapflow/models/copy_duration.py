@@ -1,18 +1,15 @@
-"""How long a block copy message takes, given its bytes, blocks and type.
+"""How long a block copy message takes: a fixed cost, a cost per block, and a cost per byte that depends on the type.
 
-Durations vary by factors, so the model works on logarithms. A regression learns the curve from the fixed cost of
-small messages to the throughput limit of large ones; a correction per type and size class then learns which sources
-are slower or faster than that curve.
+A sum of costs holds up for messages far larger than any that it was learnt from, and shows directly what a larger
+message would save. Durations vary by factors, so errors are measured as logarithms of ratios.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from snapflow.functions.times import SECOND_US
 from snapflow.operators.attempts import DURATION_US
@@ -20,19 +17,12 @@ from snapflow.operators.keyed import lookup, summarize
 from snapflow.operators.messages import BLOCK_COPY, once_each, valid_messages
 from snapflow.plans.copy import MESSAGE_BYTES
 
-_LOG_BYTES = "log2(1D + greatest(size_bytes, 0))"
-_SIZE_CLASS = f"int({_LOG_BYTES} / 3)"
+# Examples are summarized in classes this many to a doubling of blocks and of bytes, so there are 2**15 at most.
+_CLASSES_PER_DOUBLING = 4
+_FITTING_STEPS = 500
 
-# The curve may bend at 1 MB, 8 MB and 64 MB, and the cost per block may fade from each of these sizes on.
-_BENDS = (20, 23, 26)
-_FEATURES = (
-    "ln(block_count)",
-    *(f"greatest({_LOG_BYTES} - {bend}, 0D)" for bend in (0, *_BENDS)),
-    *(f"IF({_LOG_BYTES} > {bend}, ln(block_count), 0D)" for bend in _BENDS),
-)
-
-# A correction is damped as if its class also held this many examples that need none.
-_DAMPING = 2
+# Keeps the cost per byte near the common one for a type whose messages are too few or too small to reveal its own.
+_DAMPING = 0.2
 
 
 def copy_examples(messages: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -50,33 +40,42 @@ def copy_examples(messages: DataFrame, attempts: DataFrame) -> DataFrame:
     return once_each(described).join(durations.where("actual_s > 0"), "message_id")
 
 
+@dataclass(frozen=True)
+class Costs:
+    """The seconds that a message, each of its blocks and each of its bytes take."""
+
+    per_message: float = 1.0
+    per_block: float = 0.0
+    per_byte: float = 0.0
+
+    def seconds(self, size_bytes: str = "size_bytes") -> str:
+        """SQL for the duration of a message."""
+        return f"({self.per_message}D + {self.per_block}D * block_count + {self.per_byte}D * greatest({size_bytes}, 0))"
+
+
 @dataclass(frozen=True)
 class CopyDurationModel:
-    """The fitted ``curve`` as SQL, its ``corrections``, and the training median that it is measured against."""
+    """The common ``costs``, each type's ``byte_factor`` on them, and the training median to be measured against."""
 
-    curve: str
-    corrections: DataFrame
+    costs: Costs
+    byte_factors: DataFrame
     median_s: float
 
     @classmethod
     def fit(cls, examples: DataFrame) -> CopyDurationModel:
         """Learn from :func:`copy_examples`. Without any, the model predicts one second."""
-        median_s = examples.selectExpr("percentile_approx(actual_s, 0.5)").first()[0]
-        curve = "0D" if median_s is None else _fit_curve(examples)
-        corrections = summarize(
-            examples,
-            ["type_key", f"{_SIZE_CLASS} AS _size_class"],
-            f"double(sum(CAST(ln(actual_s) - {curve} AS DECIMAL(12, 6)))) / (count(*) + {_DAMPING}) AS _correction",
-        )
-        return cls(curve, corrections, median_s or 1.0)
+        costs = _fit_costs(examples)
+        # One least-squares step per type, in which an example weighs as much as its bytes matter to its duration.
+        byte_share, miss = f"(1 - {costs.seconds('0')} / {costs.seconds()})", f"ln(actual_s / {costs.seconds()})"
+        pull, weight = _exact_sum(f"{byte_share} * {miss}"), _exact_sum(f"pow({byte_share}, 2)")
+        byte_factors = summarize(examples, "type_key", f"exp({pull} / ({weight} + {_DAMPING})) AS byte_factor")
+        return cls(costs, byte_factors, examples.selectExpr("percentile_approx(actual_s, 0.5)").first()[0] or 1.0)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``predicted_s``, which is always finite and positive."""
-        classed = examples.selectExpr("*", f"{_SIZE_CLASS} AS _size_class")
-        return lookup(classed, self.corrections, ["type_key", "_size_class"], "left").selectExpr(
-            *examples.columns,
-            f"exp(least(greatest({self.curve} + coalesce(_correction, 0D), -30D), 30D)) AS predicted_s",
-        )
+        weighed_bytes = "size_bytes * least(coalesce(byte_factor, 1), 1000)"
+        typed = lookup(examples, self.byte_factors, "type_key", "left", salt_by="message_id")
+        return typed.selectExpr(*examples.columns, f"{self.costs.seconds(weighed_bytes)} AS predicted_s")
 
     def errors(self, predictions: DataFrame) -> DataFrame:
         """One row: the mean absolute log ratio of the predictions, and that of always predicting the median."""
@@ -87,10 +86,25 @@ class CopyDurationModel:
         )
 
 
-def _fit_curve(examples: DataFrame) -> str:
-    features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features")
-    labelled = examples.select(features, F.ln("actual_s").alias("label"))
-    fitted = LinearRegression(solver="normal", regParam=1e-3).fit(labelled)
-    # Six decimals leave out the last bits, which depend on the order in which Spark happened to add.
-    terms = (f"{weight:.6f}D * {feature}" for weight, feature in zip(fitted.coefficients, _FEATURES))
-    return f"({fitted.intercept:.6f}D + {' + '.join(terms)})"
+def _exact_sum(value: str) -> str:
+    """A sum that does not depend on the order in which Spark happens to add, so that every fit is the same."""
+    return f"double(sum(CAST({value} AS DECIMAL(15, 9))))"
+
+
+def _fit_costs(examples: DataFrame) -> Costs:
+    """Summarize the examples in one pass, then scale each cost again and again by the misses that it shares in."""
+    logs = ("ln(block_count)", "ln(greatest(size_bytes, 1))", "ln(actual_s)")
+    classes = [f"int({_CLASSES_PER_DOUBLING} * {log} / ln(2))" for log in logs[:2]]
+    summaries = sorted(summarize(examples, classes, "count(*)", *map(_exact_sum, logs)).collect())
+    if not summaries:
+        return Costs()
+
+    _, _, counts, *log_sums = np.array(summaries).T
+    blocks, size_bytes, seconds = np.exp(log_sums / counts)
+    amounts = np.stack([np.ones_like(blocks), blocks, size_bytes], axis=1)
+    costs = np.median(seconds) / amounts.mean(axis=0)
+    for _ in range(_FITTING_STEPS):
+        predicted = amounts @ costs
+        shares = amounts * (counts / predicted)[:, None]
+        costs *= np.exp(np.log(seconds / predicted) @ shares / shares.sum(axis=0))
+    return Costs(*np.maximum(costs, 1e-30).tolist())

@@ -1,18 +1,25 @@
 """What the queries should return, stated independently as DuckDB SQL over the input tables.
 
-``sql/NAME.sql`` belongs to the query NAME. It may read any ``sql/shared/VIEW.sql`` as if it were a table.
+``sql/NAME.sql`` gives the whole result of the query NAME. Where some columns are estimates, paths or free text,
+``sql/partial/NAME.sql`` gives the others. Both may read any ``sql/shared/VIEW.sql`` as if it were a table.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from functools import cache
 from importlib.resources import files
 
 
-def expected_sql() -> dict[str, str]:
-    """One complete statement per query that has one."""
-    return {name: with_shared_views(statement) for name, statement in _statements("sql").items()}
+def expected_sql(name: str) -> str:
+    """The complete statement for one query."""
+    return with_shared_views({**_statements("sql/partial"), **_statements("sql")}[name])
+
+
+def stated_queries(partial: bool = False) -> list[str]:
+    """The queries whose result is stated whole, or else those stated in part."""
+    return list(_statements("sql/partial" if partial else "sql"))
 
 
 def with_shared_views(statement: str) -> str:
@@ -22,6 +29,7 @@ def with_shared_views(statement: str) -> str:
     return f"WITH {needed}\nSELECT * FROM (\n{statement})" if needed else statement
 
 
+@cache
 def _statements(folder: str) -> dict[str, str]:
     found = sorted(files(__package__).joinpath(folder).iterdir(), key=lambda file: file.name)
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in found if file.name.endswith(".sql")}

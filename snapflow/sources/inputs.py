@@ -1,4 +1,4 @@
-"""The input location: a folder with one Parquet file or folder ``NAME.parquet`` per table. It is never written to."""
+"""The input location: a folder with one Parquet file or folder ``NAME.parquet`` per table. Jobs only read it."""
 
 from __future__ import annotations
 

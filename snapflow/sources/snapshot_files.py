@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from snapflow.operators.lines import with_line_positions
 from snapflow.sources import folders
 from snapflow.sources.named_files import write_large_files
+from snapflow.sources.schemas import SNAPSHOT_LINES
+
+# The range of the row counter inside monotonically_increasing_id.
+_ROWS_PER_TASK = 2**33
 
 
 def write_snapshot_files(lines: DataFrame, root: str) -> None:
@@ -20,15 +24,29 @@ def write_snapshot_files(lines: DataFrame, root: str) -> None:
 
 
 def read_snapshot_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all snapshot files: ``snapshot_id``, ``file_bytes``, ``segment_start`` and ``line_text``.
+    """The lines of all snapshot files, with their ``snapshot_id``, ``file_bytes`` and ``segment_start``.
 
     Files are read side by side in byte segments of at most ``spark.sql.files.maxPartitionBytes``. A line belongs to
     the segment in which it starts, and a carriage return does not end it. A leading byte order mark is skipped.
+    ``line_id`` rises within a file, with gaps: it joins the segment's number to the reading task's row counter.
     """
+    limits = spark._jsparkSession.sessionState().conf()
+    shortest_segment = max(1, min(limits.filesMaxPartitionBytes(), limits.filesOpenCostInBytes()))
+    segment_no = f"_metadata.file_block_start DIV {shortest_segment}"
     reader = spark.read.schema("line_text STRING").options(lineSep="\n", pathGlobFilter="*.json")
     return reader.text(root).selectExpr(
+        f"({segment_no}) * {_ROWS_PER_TASK} + pmod(monotonically_increasing_id(), {_ROWS_PER_TASK}) AS line_id",
         "CAST(substring_index(_metadata.file_name, '.', 1) AS BIGINT) AS snapshot_id",
         "_metadata.file_size AS file_bytes",
         "_metadata.file_block_start AS segment_start",
         "line_text",
     )
+
+
+def import_snapshot_files(spark: SparkSession, root: str, input_dir: str) -> None:
+    """Load snapshot files into the input table ``snapshot_lines``, without a shuffle.
+
+    Each snapshot gets a folder of its own, which a second import replaces and which jobs skip unless they need it.
+    """
+    writer = read_snapshot_lines(spark, root).selectExpr(*SNAPSHOT_LINES).write.partitionBy("snapshot_id")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(f"{input_dir}/snapshot_lines.parquet", mode="overwrite")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import secrets
 from dataclasses import dataclass
 from posixpath import basename, dirname
 
@@ -55,7 +55,9 @@ class Table:
             keys = stored.selectExpr(*(f"{name} AS stored_{name}" for name in self.key))
             same_key = " AND ".join(f"{name} <=> stored_{name}" for name in self.key)
             rows = rows.join(keys, F.expr(same_key), "left_anti")
-        rows.write.parquet(f"{self.path}/{version}", mode="append", partitionBy=list(self.partition_by))
+        # Under the default attempt id, this write would also commit the files that a killed one has left pending.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+        writer.parquet(f"{self.path}/{version}", mode="append", partitionBy=list(self.partition_by))
 
     def receive(self, rows: DataFrame) -> None:
         """Append rows from outside, which may repeat and may lack the columns that only this table has."""
@@ -64,7 +66,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, all at once."""
         number = int(self._version()[1 : len(_FIRST_VERSION)]) + 1
-        folder = f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/v{number:08d}-{secrets.token_hex(4)}"
         writer = self._conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=list(self.partition_by))
 

@@ -7,23 +7,11 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from snapflow.models.copy_duration import CopyDurationModel
 from snapflow.queries.defaults import TRAINING_END
 from snapflow.queries.queues import learn_copy_duration, learn_dead_letter_risk
 from tests import made_up
-from tests.compare import ask, assert_same, rows
-
-DURATIONS = """
-    SELECT message_id, count(*)::INT AS block_count, sum(size_bytes)::BIGINT AS size_bytes, actual_s,
-           enqueued_at < TIMESTAMPTZ '2025-03-08 00:00:00+00' AS is_early
-    FROM copy_ranges JOIN distinct_messages USING (message_id)
-    JOIN (SELECT message_id, first(epoch_us(finished_at) - epoch_us(started_at) ORDER BY attempt) / 1e6 AS actual_s
-          FROM judged_attempts WHERE is_ok GROUP BY ALL) USING (message_id)
-    WHERE actual_s > 0 GROUP BY ALL"""
-
-LATER_FAILURES = """
-    SELECT message_id, stage,
-           message_id IN (SELECT message_id FROM judged_attempts WHERE is_last AND NOT is_ok) AS is_exhausted
-    FROM judged_attempts WHERE attempt = 1 AND NOT is_ok AND started_at >= TIMESTAMPTZ '2025-03-08 00:00:00+00'"""
+from tests.compare import ask, rows
 
 
 def history(folder, *copies: tuple[bool, float, bool]) -> str:
@@ -44,10 +32,7 @@ def history(folder, *copies: tuple[bool, float, bool]) -> str:
 def test_predicted_durations_halve_the_error_of_the_median(spark, data_root, store):
     data_dir = f"{data_root}/sf0.1"
     predictions = learn_copy_duration(spark, data_dir, output_dir=store.root).toArrow()
-    later = ask(data_dir, f"SELECT * EXCLUDE (is_early) FROM ({DURATIONS}) WHERE NOT is_early")
-    assert_same(predictions.drop("predicted_s"), later)
-
-    [(median,)] = rows(ask(data_dir, f"SELECT median(actual_s) FROM ({DURATIONS}) WHERE is_early"))
+    [(median,)] = rows(ask(data_dir, "SELECT median(actual_s) FROM timed_copies WHERE is_early"))
     actual, predicted = predictions["actual_s"].to_numpy(), predictions["predicted_s"].to_numpy()
     error, baseline = (np.abs(np.log(guess / actual)).mean() for guess in (predicted, median))
     assert error <= baseline / 2
@@ -57,14 +42,23 @@ def test_predicted_durations_halve_the_error_of_the_median(spark, data_root, sto
 def test_risks_rank_hopeless_messages_first(spark, data_root, store):
     data_dir = f"{data_root}/sf0.1"
     predictions = learn_dead_letter_risk(spark, data_dir, output_dir=store.root).toArrow()
-    assert_same(predictions.drop("risk"), ask(data_dir, LATER_FAILURES))
-
     risks, is_exhausted = predictions["risk"].to_numpy(), predictions["is_exhausted"].to_numpy()
     area = (np.sign(np.subtract.outer(risks[is_exhausted], risks[~is_exhausted])).mean() + 1) / 2
     assert area >= 0.7 and 0 <= risks.min() <= risks.max() <= 1
     assert rows(store.saved("reports/dead_letter_risk")) == [pytest.approx((len(risks), area))]
 
 
+def test_costs_learnt_on_small_messages_hold_for_large_ones(spark):
+    def examples(*sizes: int):
+        given = [(0, "t", blocks, size, 0.3 + 0.1 * blocks + size / 1e7) for blocks in (1, 2, 8) for size in sizes]
+        schema = "message_id BIGINT, type_key STRING, block_count INT, size_bytes BIGINT, actual_s DOUBLE"
+        return spark.createDataFrame(given, schema)
+
+    model = CopyDurationModel.fit(examples(0, 10**5, 10**6, 10**7))
+    for actual, predicted in rows(model.predict(examples(10**10)), "actual_s", "predicted_s"):
+        assert predicted == pytest.approx(actual, rel=0.01)
+
+
 def test_without_training_examples_a_copy_takes_one_second(spark, tmp_path):
     assert rows(learn_copy_duration(spark, history(tmp_path, (False, 9, False)))) == [(0, 1, 1000, 9.0, 1.0)]
 

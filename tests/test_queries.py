@@ -14,34 +14,9 @@ import pytest
 
 from snapflow.operators.keyed import BROADCAST_LIMIT
 from snapflow.queries.catalog import all_queries
-from snapflow.queries.expected import expected_sql
+from snapflow.queries.expected import expected_sql, stated_queries
 from tests.compare import ask, assert_same, rows, run_sql, side_by_side
 
-EXPECTED = expected_sql()
-
-# Queries with columns that SQL cannot state: what it can say about the others.
-PARTLY_EXPECTED = {
-    "quarantine_broken_lines": """
-        SELECT line_id, snapshot_id, line_no, start_byte, line_text
-        FROM placed_lines WHERE line_id IN (SELECT line_id FROM line_pieces WHERE NOT is_sound)""",
-    "dead_letter_notifications_job": """
-        SELECT * EXCLUDE (payload, is_notification) FROM failed_messages WHERE is_notification""",
-    "write_partition_manifest": """
-        SELECT g.* EXCLUDE (n), repaired AS first_resource_id, TIMESTAMPTZ '2025-03-19 00:00:00+00' AS link_expires_at
-        FROM record_groups g JOIN resource_records ON record_id = first_record_id
-        LEFT JOIN repaired_ids ON given = resource_id""",
-    "derive_partition_notifications": """
-        SELECT snapshot_id, partition_id, scope_type, resource_id AS scope_id, client_tenant AS resource_home_tenant,
-               'skipped' AS tags_lookup, 'fanout' AS internal_source, resource_type, event_action, provider, event_ts,
-               correlation_id, home_tenant, delay_s,
-               TIMESTAMPTZ '2025-03-12 00:00:00+00' + to_seconds(delay_s) AS visible_at,
-               TIMESTAMPTZ '2025-03-14 00:00:00+00' AS expires_at
-        FROM paced_groups""",
-    "stream_copy_completion": """
-        SELECT snapshot_id, count(*) AS listed_blocks, sum(size_bytes)::BIGINT AS file_bytes
-        FROM source_blocks WHERE snapshot_id NOT IN (SELECT snapshot_id FROM unstaged_blocks) GROUP BY ALL""",
-}
-
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
 def tables(request, spark, sample_dir, awkward_dir):
@@ -62,18 +37,18 @@ def tables(request, spark, sample_dir, awkward_dir):
     return data_dir, lambda name: results[name].result() if name in results else compute(name)
 
 
-@pytest.mark.parametrize("name", EXPECTED)
+@pytest.mark.parametrize("name", stated_queries())
 def test_query_equals_its_sql(tables, name):
     data_dir, result_of = tables
-    expected = run_sql(data_dir, EXPECTED[name])
+    expected = run_sql(data_dir, expected_sql(name))
     assert expected.num_rows > 0
     assert_same(result_of(name), expected)
 
 
-@pytest.mark.parametrize("name", PARTLY_EXPECTED)
+@pytest.mark.parametrize("name", stated_queries(partial=True))
 def test_exact_columns_equal_their_sql(tables, name):
     data_dir, result_of = tables
-    expected = ask(data_dir, PARTLY_EXPECTED[name])
+    expected = run_sql(data_dir, expected_sql(name))
     assert expected.num_rows > 0
     assert_same(result_of(name).select(expected.column_names), expected)
 

@@ -10,10 +10,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from snapflow.jobs.content import check_snapshot_files, stage_block_bytes
+from snapflow.operators.lines import with_line_positions
 from snapflow.sources import folders
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.named_files import write_files
-from snapflow.sources.snapshot_files import read_snapshot_lines, write_snapshot_files
+from snapflow.sources.snapshot_files import import_snapshot_files, read_snapshot_lines, write_snapshot_files
 from tests import made_up
 from tests.compare import ask, assert_same, rows
 
@@ -32,6 +33,13 @@ def test_appending_skips_stored_keys_null_included(store, pairs):
     assert rows(table.read()) == [(None, "first"), (0, "inherited"), (1, "first"), (2, "new")]
 
 
+def test_an_append_leaves_out_the_pending_files_of_a_killed_one(store, pairs):
+    table = store.table("pairs", PAIR, "key")
+    pairs((1, "once")).write.parquet(f"{table.folder()}/_temporary/0/task_202503010000_0001_m_000000")
+    table.append(pairs((1, "once")))
+    assert rows(table.read()) == [(1, "once")]
+
+
 def test_a_table_can_be_replaced_from_itself_and_appended_to_again(store, pairs):
     table = store.table("pairs", PAIR, "key", inherited=pairs((0, "a"), (1, "b")))
     table.replace(table.read().where("key > 0"))
@@ -83,6 +91,11 @@ def test_named_files_are_joined_in_order_across_batches_and_overwritten(spark, t
         assert written == sorted((path, len(data), hashlib.md5(data).hexdigest()) for path, data in expected.items())
 
 
+def test_named_files_can_be_written_to_a_store_that_is_not_mounted(spark):
+    pieces = spark.range(3).selectExpr("'a/b' AS path", "id", "string(id) AS content")
+    assert rows(write_files(pieces, "mock:///bucket", ["id"])) == [("a/b", 3, hashlib.md5(b"012").hexdigest())]
+
+
 def test_staged_blocks_join_up_to_the_file(spark, store, tmp_path):
     texts = ["ü" * 30_000, "", "short", "\U0001f642" * 9000]
     content = "".join(f"{text}\n" for text in texts).encode()
@@ -126,3 +139,20 @@ def test_file_counts_do_not_depend_on_the_segment_size(spark, awkward_dir, files
     assert_same(check_snapshot_files(store, str(files_dir)).toArrow(), ask(awkward_dir, expected))
     was_cut = not read_snapshot_lines(store.spark, str(files_dir)).where("segment_start > 0").isEmpty()
     assert was_cut == (segment_bytes == 701)
+
+
+def test_imported_files_keep_their_lines_in_order_and_are_read_only_when_needed(
+    spark, awkward_dir, files_dir, tmp_path
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3001")
+    session.conf.set("spark.sql.files.maxPartitionNum", "4")
+    import_snapshot_files(session, str(files_dir), str(tmp_path))
+    imported, given = (Inputs(spark, str(folder)).snapshot_lines for folder in (tmp_path, awkward_dir))
+    columns = ("snapshot_id", "line_no", "start_byte", "line_text")
+    assert rows(with_line_positions(imported), *columns) == rows(with_line_positions(given), *columns)
+
+    for part in (tmp_path / "snapshot_lines.parquet/snapshot_id=2").glob("part-*"):
+        part.write_text("made unreadable for the test")
+    wanted = spark.range(9).toDF("snapshot_id").where("snapshot_id * 2 = 6")
+    assert len(rows(with_line_positions(imported, wanted))) == given.where("snapshot_id = 3").count()

@@ -80,7 +80,7 @@ def delivered_in_parts(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", STREAMS)
 def test_the_final_result_is_that_of_one_batch(delivered_in_parts, awkward_dir, name):
     result, _ = delivered_in_parts(name)
-    assert_same(result, run_sql(awkward_dir, expected_sql()[name]))
+    assert_same(result, run_sql(awkward_dir, expected_sql(name)))
 
 
 def test_streamed_records_are_counted_and_the_invalid_ones_set_aside(spark, delivered_in_parts, awkward_dir):
