@@ -81,7 +81,7 @@ class Commands:
 
     def stream_fanout(self) -> None:
         """run the four stages as chained streams"""
-        stages.run_fanout(self._streams(), self._options)
+        wait_for(*stages.start_fanout(self._streams(), self._options))
 
     def serve(self) -> None:
         """run the stages, retries, dead letters and retention as one stream"""

@@ -14,7 +14,8 @@ def parts_needed(amount: str, part_size: str) -> str:
 @rule("BIGINT", "INT", "BIGINT")
 def segment_at(byte_no: str, total_segments: str, file_bytes: str) -> str:
     """The segment that holds a byte of a file."""
-    return f"CAST(CAST({byte_no} AS DECIMAL(20)) * {total_segments} DIV {file_bytes} AS INT)"
+    fast, wide = (f"CAST({byte_no} AS {kind}) * {total_segments} DIV {file_bytes}" for kind in ("LONG", "DECIMAL(20)"))
+    return f"int(IF(double({byte_no}) * {total_segments} < {2**62}, {fast}, {wide}))"
 
 
 @rule("INT", "INT", "BIGINT")

@@ -108,7 +108,7 @@ def with_document_text(documents: DataFrame) -> DataFrame:
     outer = ", ".join(name for name in DOCUMENT_V5 if name != "resource")
     inner = ", ".join(f"resource.{name}" for name in RESOURCE if name != "properties")
     resource = f"IF(resource IS NULL, NULL, struct({inner}, IF(_is_object, NULL, resource.properties) AS properties))"
-    reopened = "substring(_rest, 1, length(_rest) - 2), IF(endswith(_rest, '{}}'), '', ',')"
+    reopened = "string(substring(binary(_rest), 1, octet_length(_rest) - 2)), IF(endswith(_rest, '{}}'), '', ',')"
     content = rf"""IF(_is_object, concat({reopened}, '"properties":', resource.properties, '}}}}\n'), _rest || '\n')"""
     return (
         documents.selectExpr("*", f"{is_object} AS _is_object")

@@ -24,7 +24,7 @@ def stream_snapshot_fanout(
 ) -> DataFrame:
     """Run the four stages as chained streams. One row per published notification."""
     streams = _open_streams(spark, data_dir, output_dir, now)
-    stages.run_fanout(streams)
+    wait_for(*stages.start_fanout(streams))
     return streams.store.published.read().selectExpr(
         "snapshot_id", "segment_index", "partition_id", "scope_type", "record_count", "delay_s"
     )

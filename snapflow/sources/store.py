@@ -102,7 +102,7 @@ def _table(path: str, schema: Schema, *key: str, continues: str | None = None) -
 
 
 class Store:
-    """The tables below ``root``. One job at a time may write to a table."""
+    """The tables below ``root``. Different stages may share a store, but each may run only once at a time."""
 
     progress = _table(
         "ledgers/progress",

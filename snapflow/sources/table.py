@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import secrets
+import uuid
 from dataclasses import dataclass
 from posixpath import basename, dirname
 
@@ -21,7 +21,8 @@ class Table:
 
     :meth:`append` adds to the current version. :meth:`replace` writes the next one, which counts only once it is
     complete, so a table can be replaced by rows computed from itself. Earlier versions are never removed.
-    ``inherited`` rows are stored elsewhere and count as part of the first version.
+    ``inherited`` rows are stored elsewhere and count as part of the first version. ``partition_by`` is for tables
+    that are only ever replaced.
     """
 
     spark: SparkSession
@@ -44,7 +45,7 @@ class Table:
         """The present and future rows of a table that is only ever appended to."""
         folder = f"{self.path}/{_FIRST_VERSION}"
         folders.create(self.spark, folder)
-        return self.spark.readStream.schema(ddl(self.schema)).parquet(folder)
+        return self.spark.readStream.schema(ddl(self.schema)).parquet(folder, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, whose key is not stored yet. A table without a key takes them all."""
@@ -55,9 +56,8 @@ class Table:
             keys = stored.selectExpr(*(f"{name} AS stored_{name}" for name in self.key))
             same_key = " AND ".join(f"{name} <=> stored_{name}" for name in self.key)
             rows = rows.join(keys, F.expr(same_key), "left_anti")
-        # Under the default attempt id, this write would also commit the files that a killed one has left pending.
-        writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
-        writer.parquet(f"{self.path}/{version}", mode="append", partitionBy=list(self.partition_by))
+        # Jobs that write to one folder share its pending files, and would commit or discard each other's.
+        rows.write.parquet(f"{self.path}/{version}/added-{uuid.uuid4().hex}")
 
     def receive(self, rows: DataFrame) -> None:
         """Append rows from outside, which may repeat and may lack the columns that only this table has."""
@@ -66,7 +66,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, all at once."""
         number = int(self._version()[1 : len(_FIRST_VERSION)]) + 1
-        folder = f"{self.path}/v{number:08d}-{secrets.token_hex(4)}"
+        folder = f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
         writer = self._conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=list(self.partition_by))
 
@@ -77,7 +77,7 @@ class Table:
     def _rows_of(self, version: str) -> DataFrame | None:
         folder, rows = f"{self.path}/{version}", None
         if folders.exists(self.spark, folder):
-            rows = self.spark.read.schema(ddl(self.schema)).parquet(folder)
+            rows = self.spark.read.schema(ddl(self.schema)).parquet(folder, recursiveFileLookup=not self.partition_by)
             rows = rows.selectExpr(*self.schema) if self.partition_by else rows
         if version == _FIRST_VERSION and self.inherited is not None:
             inherited = self._conform(self.inherited, fill=True)

@@ -31,8 +31,8 @@ def plan_copies(streams: Streams, options: Options = Options()) -> StreamingQuer
     return streams.for_each_batch(START_COPY, streams.inputs.stream("notifications"), plan)
 
 
-def run_fanout(streams: Streams, options: Options = Options()) -> None:
-    """Run one stream per stage, each fed by what the one before has stored, until they end.
+def start_fanout(streams: Streams, options: Options = Options()) -> list[StreamingQuery]:
+    """Start one stream per stage, each fed by what the one before has stored.
 
     Stage three does not poll. A snapshot is looked at whenever its await message or one of its blocks is stored, so
     it moves on with whichever comes last, however late.
@@ -63,11 +63,11 @@ def run_fanout(streams: Streams, options: Options = Options()) -> None:
     )
     queries = []
     for wave in waves:
-        queries += [streams.for_each_batch(name, rows, handle) for name, (rows, handle) in wave.items()]
-        # A stream that ends by itself sees only what is stored when it starts.
+        # A stream that ends by itself sees only what is stored when it starts, so those before it must have ended.
         if not streams.every:
             wait_for(*queries)
-    wait_for(*queries)
+        queries += [streams.for_each_batch(name, rows, handle) for name, (rows, handle) in wave.items()]
+    return queries
 
 
 def serve(streams: Streams, options: Options = Options()) -> StreamingQuery:

@@ -80,9 +80,9 @@ CONTAINERS = [
 ]
 
 
-def tables() -> dict[str, list[dict]]:
+def tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every input table."""
-    dice = random.Random(7)
+    dice = random.Random(seed)
     listed, arrived = _blocks(dice)
     notifications, messages = _notifications(dice), _messages(dice)
     return {

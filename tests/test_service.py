@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from snapflow.jobs.service import resume
+from snapflow.operators.messages import STAGES
 from snapflow.queries.streams import stream_live_service
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.store import Store
 from snapflow.streaming.queues import DelayQueue
+from snapflow.streaming.stages import start_fanout
 from snapflow.streaming.streams import Streams
 from tests import made_up
 from tests.compare import rows, side_by_side
@@ -79,9 +83,39 @@ def live_through(spark, folder: Path) -> list[dict]:
     return [*views, turn(at(hours=1, seconds=59)), turn(at(hours=1, seconds=60)), turn(at(days=5))]
 
 
+def wait_until(condition: Callable[[], bool], *running: StreamingQuery) -> None:
+    deadline = time.monotonic() + 300
+    while not condition():
+        assert time.monotonic() < deadline and not any(query.awaitTermination(1) for query in running)
+
+
+def fan_out_without_end(spark, folder: Path) -> Store:
+    """One snapshot waits for its last block and one for its notification, while all four streams keep running."""
+    one, two = made_up.blocks(1, 3, 4), made_up.blocks(2, 5)
+    data_dir = made_up.write_tables(
+        folder / "in",
+        type_settings=[made_up.settings()],
+        notifications=[made_up.notification(1, 1)],
+        source_blocks=one + two,
+        staged_blocks=made_up.staged(one[:1] + two),
+        snapshot_lines=made_up.lines(1, DOCUMENT) + made_up.lines(2, DOCUMENT, DOCUMENT),
+    )
+    store = Store(spark, str(folder / "out"))
+    running = start_fanout(Streams(Inputs(spark, data_dir), store, every="1 second"))
+    try:
+        wait_until(lambda: not store.not_ready.read().isEmpty(), *running)
+        assert store.published.read().isEmpty()
+        made_up.add_rows(data_dir, notifications=[made_up.notification(2, 2)], staged_blocks=made_up.staged(one))
+        wait_until(lambda: store.progress.read().where("marker = 'completed'").count() == 2, *running)
+    finally:
+        for query in running:
+            query.stop()
+    return store
+
+
 @pytest.fixture(scope="module")
 def runs(spark, tmp_path_factory):
-    stories = (resume_twice, live_through)
+    stories = (resume_twice, live_through, fan_out_without_end)
     return side_by_side({story: partial(story, spark, tmp_path_factory.mktemp("service")) for story in stories})
 
 
@@ -124,20 +158,20 @@ def test_delayed_blocks_finish_the_snapshot_and_retention_follows(runs):
     assert last["dead"] == retried["dead"]
 
 
+def test_running_stages_publish_a_snapshot_when_its_last_part_arrives(runs):
+    store = runs[fan_out_without_end].result()
+    assert rows(store.published.read(), "snapshot_id", "record_count") == [(1, 1), (2, 2)]
+    assert store.progress.read().count() == 2 * len(STAGES)
+
+
 def test_a_running_stream_follows_its_clock_without_new_input(spark, store, tmp_path):
     delayed = made_up.message(1, "process", 1, None, delay_s=60)
     inputs, clock = Inputs(spark, made_up.write_tables(tmp_path / "in", queue_messages=[delayed])), [at(seconds=59)]
     queue = DelayQueue(store)
     running = queue.start(Streams(inputs, store, every="1 second", clock=lambda: clock[-1]))
-
-    def wait_until(state: str) -> None:
-        deadline = time.monotonic() + 120
-        while rows(queue.states(), "release_state") != [(state,)]:
-            assert time.monotonic() < deadline and not running.awaitTermination(1)
-
     try:
-        wait_until("held")
+        wait_until(lambda: rows(queue.states(), "release_state") == [("held",)], running)
         clock.append(at(seconds=60))
-        wait_until("released")
+        wait_until(lambda: rows(queue.states(), "release_state") == [("released",)], running)
     finally:
         running.stop()

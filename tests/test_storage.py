@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ from snapflow.sources.inputs import Inputs
 from snapflow.sources.named_files import write_files
 from snapflow.sources.snapshot_files import import_snapshot_files, read_snapshot_lines, write_snapshot_files
 from tests import made_up
-from tests.compare import ask, assert_same, rows
+from tests.compare import ask, assert_same, rows, side_by_side
 
 PAIR = {"key": "INT", "value": "STRING"}
 
@@ -33,11 +34,12 @@ def test_appending_skips_stored_keys_null_included(store, pairs):
     assert rows(table.read()) == [(None, "first"), (0, "inherited"), (1, "first"), (2, "new")]
 
 
-def test_an_append_leaves_out_the_pending_files_of_a_killed_one(store, pairs):
+def test_appends_do_not_disturb_each_other_or_revive_a_killed_one(store, pairs):
     table = store.table("pairs", PAIR, "key")
-    pairs((1, "once")).write.parquet(f"{table.folder()}/_temporary/0/task_202503010000_0001_m_000000")
-    table.append(pairs((1, "once")))
-    assert rows(table.read()) == [(1, "once")]
+    pairs((1, "pending")).write.parquet(f"{table.folder()}/added-killed/_temporary/0/task_0")
+    for ended in side_by_side({key: partial(table.append, pairs((key, "once"))) for key in range(6)}).values():
+        ended.result()
+    assert rows(table.read()) == [(key, "once") for key in range(6)]
 
 
 def test_a_table_can_be_replaced_from_itself_and_appended_to_again(store, pairs):
