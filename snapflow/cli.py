@@ -9,14 +9,11 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from snapflow.jobs import dead_letters, grooming, service
-from snapflow.jobs.copy_stages import await_copy, copy_blocks, start_copy
 from snapflow.jobs.fanout import fan_out
-from snapflow.jobs.process_stage import process_segments
 from snapflow.jobs.run import Options, Run, wall_clock
 from snapflow.jobs.settings import reload_settings
 from snapflow.operators.attempts import exhausted_messages
 from snapflow.operators.dead_letters import all_dead_letters
-from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, START_COPY
 from snapflow.plans.release import Destination
 from snapflow.queries.catalog import all_queries
 from snapflow.session import build_session
@@ -26,8 +23,6 @@ from snapflow.sources.store import Store
 from snapflow.streaming import stages
 from snapflow.streaming.streams import Streams, wait_for
 
-_STAGE_JOBS = {START_COPY: start_copy, BLOCK_COPY: copy_blocks, AWAIT_COPY: await_copy, PROCESS: process_segments}
-
 
 class Commands:
     """One method per command. Those that end print a short tally; their full output is in the store."""
@@ -56,7 +51,7 @@ class Commands:
         """run one stage on its queue"""
         name, store = self._arguments.name, self._store(*service.STORED_STATE)
         with Run(self._inputs, store, self._now(), self._options) as run:
-            _STAGE_JOBS[name](run, store.queue(name).read()).groupBy("outcome").count().show()
+            service.STAGE_JOBS[name](run, store.queue(name).read()).groupBy("outcome").count().show()
 
     def dead_letters(self) -> None:
         """move messages whose attempts ran out to the replay store"""
@@ -123,7 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
             commands[name] = chooser.add_parser(name.replace("_", "-"), parents=[shared], help=method.__doc__)
             commands[name].set_defaults(command=method)
 
-    commands["stage"].add_argument("name", choices=_STAGE_JOBS)
+    commands["stage"].add_argument("name", choices=service.STAGE_JOBS)
     commands["query"].add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     for name in commands.keys() - {"query", "import_files"}:
         commands[name].add_argument("--now", type=iso_time, help="clock time to work with, instead of the present")

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from snapflow.functions import ids, links, naming, pacing, scopes
 from snapflow.functions.segments import page_numbers, page_starts, parts_needed, segment_start
+from snapflow.session import shuffle_width
 
 SCALAR_RULES = (
     ids.repair_id,
@@ -20,20 +21,17 @@ SCALAR_RULES = (
     pacing.backoff_seconds,
 )
 
-PLAN_SEGMENTS = f"""
-    CREATE OR REPLACE TEMPORARY FUNCTION plan_segments(file_bytes BIGINT, segment_bytes BIGINT)
-    RETURNS TABLE (segment_index INT, total_segments INT, start_byte BIGINT, end_byte BIGINT)
-    RETURN SELECT n, total,
-                  {segment_start.sql("n", "total", "bytes")},
-                  {segment_start.sql("n + 1", "total", "bytes")}
-           FROM (SELECT file_bytes AS bytes, {parts_needed.sql("file_bytes", "segment_bytes")} AS total)
-           LATERAL VIEW explode({page_starts.sql("total")}) AS page
-           LATERAL VIEW explode({page_numbers.sql("page", "total")}) AS n
-"""
-
 
 def register_functions(spark: SparkSession) -> None:
     """Offer :data:`SCALAR_RULES` and the table function ``plan_segments`` to the session's SQL statements."""
     for scalar in SCALAR_RULES:
         spark.sql(scalar.definition())
-    spark.sql(PLAN_SEGMENTS)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION plan_segments(file_bytes BIGINT, segment_bytes BIGINT)
+        RETURNS TABLE (segment_index INT, total_segments INT, start_byte BIGINT, end_byte BIGINT)
+        RETURN
+        SELECT n, total, {segment_start.sql("n", "total", "bytes")}, {segment_start.sql("n + 1", "total", "bytes")}
+        FROM (SELECT /*+ REPARTITION({shuffle_width(spark)}) */ *, explode({page_starts.sql("total")}) AS page
+              FROM (SELECT file_bytes AS bytes, {parts_needed.sql("file_bytes", "segment_bytes")} AS total))
+        LATERAL VIEW explode({page_numbers.sql("page", "total")}) AS n
+    """)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from snapflow.operators.blocks import cut_ranges, with_offsets
+from snapflow.operators.blocks import cells_of_ranges, cut_ranges, with_offsets
 from snapflow.operators.keyed import lookup, summarize
 from snapflow.operators.lines import explode_versioned_documents, file_lengths, with_document_counts
 from snapflow.operators.notifications import snapshot_settings
@@ -36,7 +36,7 @@ def stage_block_bytes(store: Store, lines: DataFrame, blocks: DataFrame) -> Data
         empty = ranges.where("end_offset <= start_offset").selectExpr(
             "snapshot_id", "block_pos", "start_offset AS start_byte", "X'' AS content"
         )
-        pieces = cut_ranges(ranges, lines).unionByName(empty).selectExpr("*", path)
+        pieces = cut_ranges(scratch.keep(cells_of_ranges(ranges)), lines).unionByName(empty).selectExpr("*", path)
         copied = write_files(pieces, store.path(STAGING), ["start_byte"]).join(ranges.selectExpr("*", path), "path")
         return store.save(
             "ledgers/copied_blocks",

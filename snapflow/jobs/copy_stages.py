@@ -18,12 +18,13 @@ from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS
 from snapflow.operators.progress import COPY_COMPLETED, COPY_QUEUED, SEGMENTS_QUEUED
 from snapflow.plans.copy import await_messages, block_copy_messages
 from snapflow.plans.segments import segment_messages
+from snapflow.sources.schemas import NOTIFICATIONS
 
 
 def start_copy(run: Run, notifications: DataFrame) -> DataFrame:
     """Stage one: queue the block copy messages and the await message of each snapshot that is not marked yet."""
     store, blocks = run.store, run.inputs.source_blocks
-    checked = check_notifications(notifications, run.settings, store.progress.read(), blocks)
+    checked = check_notifications(notifications.selectExpr(*NOTIFICATIONS), run.settings, store.progress.read(), blocks)
     decided = describe_notifications(run.keep(checked))
     accepted = decided.where("outcome = 'accepted'")
     if accepted.isEmpty():

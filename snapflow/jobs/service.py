@@ -26,13 +26,12 @@ from snapflow.operators.settings import apply_updates
 from snapflow.reports.snapshots import service_status
 from snapflow.sources.folders import Scratch
 from snapflow.sources.inputs import Inputs
-from snapflow.sources.schemas import NOTIFICATIONS
 from snapflow.sources.store import Store
 
 STORED_STATE = ("notifications", "queue_messages", "progress_markers", "staged_blocks", "stored_blobs")
 
-_HANDLERS: dict[str, Callable[[Run, DataFrame], DataFrame]] = {
-    START_COPY: lambda run, messages: start_copy(run, messages.selectExpr(*NOTIFICATIONS)),
+STAGE_JOBS: dict[str, Callable[[Run, DataFrame], DataFrame]] = {
+    START_COPY: start_copy,
     BLOCK_COPY: partial(copy_blocks, compact=False),
     AWAIT_COPY: await_copy,
     PROCESS: process_segments,
@@ -93,7 +92,7 @@ def _work_queues(run: Run, take: Callable[[DataFrame], DataFrame]) -> None:
         queue = run.store.queue(stage).read()
         taken = run.keep(take(with_envelope(queue) if stage == START_COPY else queue))
         if not taken.isEmpty():
-            _log_attempts(run, _HANDLERS[stage](run, taken))
+            _log_attempts(run, STAGE_JOBS[stage](run, taken))
 
 
 def _log_attempts(run: Run, decided: DataFrame) -> None:

@@ -170,18 +170,21 @@ def missing_ranges(listed: DataFrame, staged: DataFrame, snapshots: DataFrame) -
     ).drop("arrivals_before")
 
 
-def cut_ranges(ranges: DataFrame, lines: DataFrame) -> DataFrame:
-    """The text of byte ranges, in pieces: ``snapshot_id``, ``block_pos``, ``start_byte`` and binary ``content``.
-
-    ``ranges`` have a ``start_offset`` and an exclusive ``end_offset`` inside their file. They may cut through lines
-    and characters.
-    """
+def cells_of_ranges(ranges: DataFrame) -> DataFrame:
+    """One row per ``cell`` that each block touches, from its ``start_offset`` up to its exclusive ``end_offset``."""
     cell_count = f"(end_offset - 1) DIV {CELL_BYTES} - start_offset DIV {CELL_BYTES} + 1"
-    range_cells = repeat_numbered(
-        ranges.where("end_offset > start_offset"), cell_count, "cell_no", ["snapshot_id", "block_pos"]
-    ).selectExpr(
+    filled = ranges.where("end_offset > start_offset")
+    return repeat_numbered(filled, cell_count, "cell_no", ["snapshot_id", "block_pos"]).selectExpr(
         "snapshot_id", "block_pos", "start_offset", "end_offset", f"start_offset DIV {CELL_BYTES} + cell_no AS cell"
     )
+
+
+def cut_ranges(range_cells: DataFrame, lines: DataFrame) -> DataFrame:
+    """The text of :func:`cells_of_ranges`, in pieces with a ``start_byte`` and binary ``content``.
+
+    Ranges may cut through lines and characters. Pass the cells as a stored table: otherwise Spark takes them for as
+    few as the ranges, and may try to broadcast them.
+    """
     encoded = with_line_positions(lines).selectExpr(
         "snapshot_id", "start_byte", r"CAST(concat(line_text, '\n') AS BINARY) AS content"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snapflow.functions.segments import page_numbers, page_starts
 from snapflow.operators.keyed import Keys, key_list, lookup, prefilter, summarize
+from snapflow.session import shuffle_width
 
 # With these widths a window sees at most 2**13 whole rows or 2**26 summaries, however the 64-bit values lie.
 ID_PIECE_BITS = (13, 25)
@@ -83,7 +84,7 @@ def with_previous(rows: DataFrame, by: Keys, time: str, tie: str, *carried: str)
 def repeat_numbered(rows: DataFrame, count: str, number: str, spread_by: Keys) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 0 in a new column. Many tasks share a row with a large count."""
     pages = rows.selectExpr("*", f"explode({page_starts.sql(count)}) AS _page")
-    pages = pages.repartition(*key_list(spread_by), "_page")
+    pages = pages.repartition(shuffle_width(rows.sparkSession), *key_list(spread_by), "_page")
     return pages.withColumn(number, F.explode(page_numbers("_page", count))).drop("_page")
 
 

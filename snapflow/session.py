@@ -24,3 +24,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session with ``settings`` laid over the defaults; without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("snapflow").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions of a shuffle. Naming them keeps Spark from merging small ones that are about to multiply."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,7 @@ from itertools import accumulate
 
 import pytest
 
+from snapflow.functions.sql import register_functions
 from snapflow.operators.keyed import BROADCAST_LIMIT, lookup, summarize
 from snapflow.operators.ordered import repeat_numbered, with_previous, with_running_totals
 from snapflow.operators.records import first_invalid
@@ -72,7 +73,15 @@ def test_running_totals_spread_a_hot_group(skewed):
     assert largest_share(totals.selectExpr("rows_before AS n")) < 0.1
 
 
+def test_the_segments_of_one_large_file_are_planned_by_many_tasks(shuffling):
+    shuffling.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    register_functions(shuffling)
+    planned = shuffling.sql("SELECT start_byte AS n FROM range(1) JOIN LATERAL plan_segments(id + 400000, 1)")
+    assert largest_share(planned) < 0.15
+
+
 def test_one_large_count_is_numbered_by_many_tasks(shuffling):
+    shuffling.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     counts = shuffling.createDataFrame([(1, 400_001), (2, 0), (3, None), (4, 1)], "key INT, times INT")
     numbered = repeat_numbered(counts, "times", "n", "key")
     assert rows(summarize(numbered, "key", "count(*)", "count(DISTINCT n)", "max(n)")) == [
