@@ -70,13 +70,7 @@ def await_copy(run: Run, messages: DataFrame, by_content: bool = False) -> DataF
     staged = prefilter(store.staged.read(), awaited, "snapshot_id")
     arrivals = count_arrivals(listed, staged)
     if by_content:
-        lengths = file_lengths(prefilter(run.inputs.snapshot_lines, awaited, "snapshot_id"))
-        arrivals = arrivals.join(lengths, "snapshot_id", "left").selectExpr(
-            "snapshot_id",
-            "listed_blocks - missing_blocks AS staged_names",
-            "missing_blocks",
-            "coalesce(file_bytes, 0) AS staged_bytes",
-        )
+        arrivals = _judge_by_content(run, arrivals)
     checked = check_await_messages(messages, run.settings, store.progress.read(), store.blobs.read(), arrivals)
     decided = run.keep(checked)
     run.together(
@@ -87,6 +81,17 @@ def await_copy(run: Run, messages: DataFrame, by_content: bool = False) -> DataF
     return decided
 
 
+def _judge_by_content(run: Run, arrivals: DataFrame) -> DataFrame:
+    """Count listed blocks instead of staged names, and measure the text of just the files that can be committed now."""
+    queued = run.store.progress.read().where(f"marker = '{SEGMENTS_QUEUED}'")
+    unqueued = run.keep(arrivals.join(queued, "snapshot_id", "left_anti"))
+    whole = unqueued.where("listed_blocks > 0 AND missing_blocks = 0")
+    lengths = file_lengths(prefilter(run.inputs.snapshot_lines, whole, "snapshot_id"))
+    return whole.join(lengths, "snapshot_id", "left").selectExpr(
+        "snapshot_id", "listed_blocks AS staged_names", "missing_blocks", "coalesce(file_bytes, 0) AS staged_bytes"
+    )
+
+
 def _commit_and_queue(run: Run, ready: DataFrame, listed: DataFrame, staged: DataFrame) -> None:
     if ready.isEmpty():
         return

@@ -21,15 +21,15 @@ def fan_out(
     """Take every announced snapshot as far as it can go, and return all notifications published in ``output_dir``.
 
     The planned block copies are left on their queue for the storage workers, whose log is the input table
-    ``staged_blocks``. A snapshot whose blocks are not all there waits for a later run, which publishes only what
-    is new.
+    ``staged_blocks``. A snapshot whose blocks are not all there waits for a later run, which reads and publishes
+    only what is new. A segment that has failed is not read again until its dead letter is replayed.
     """
     inputs = Inputs(spark, input_dir)
     store = Store.continuing(inputs, output_dir, ["staged_blocks"])
     with fanout_run(inputs, store, now, options) as run:
         start_copy(run, inputs.notifications)
         await_copy(run, store.queue(AWAIT_COPY).read(), by_content=True)
-        process_segments(run, store.queue(PROCESS).read())
+        process_segments(run, store.queue(PROCESS).read().join(store.dead_letters.read(), "message_id", "left_anti"))
     return store.published.read()
 
 

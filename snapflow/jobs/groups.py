@@ -14,7 +14,7 @@ from snapflow.functions.naming import partition_file
 from snapflow.functions.rule import quoted
 from snapflow.functions.times import instant, plus_seconds
 from snapflow.jobs.run import together
-from snapflow.operators.keyed import lookup, stack, summarize
+from snapflow.operators.keyed import lookup, prefilter, stack, summarize
 from snapflow.operators.notifications import first_announcements, snapshot_settings
 from snapflow.operators.records import ingested, repair_ids
 from snapflow.operators.settings import with_settings
@@ -60,9 +60,12 @@ def write_groups(store: Store, records: DataFrame, settings: DataFrame, now: dat
     folders.create(store.spark, root)
     ordered.write.option("partitionOverwriteMode", "dynamic").partitionBy(*GROUP).json(root, mode="overwrite")
 
-    manifest, touched = store.table("group_manifest", GROUP_MANIFEST), records.select("snapshot_id").distinct()
-    untouched = manifest.read().join(touched, "snapshot_id", "left_anti")
-    manifest.replace(stack(untouched, _list_groups(store, touched, now)))
+    manifest = store.table("group_manifest", GROUP_MANIFEST)
+    with folders.Scratch(store.spark) as scratch:
+        # Spark prunes folders by a joined table only if that table has a filter on it.
+        touched = scratch.keep(summarize(records, "snapshot_id", "count(*) AS given")).where("given > 0")
+        untouched = lookup(manifest.read(), touched, "snapshot_id", "left_anti")
+        manifest.replace(stack(untouched, _list_groups(store, touched, now)))
     return manifest.read()
 
 
@@ -124,14 +127,14 @@ def _list_groups(store: Store, snapshots: DataFrame, now: datetime) -> DataFrame
     root = store.path(GROUPS)
     stored = store.spark.read.schema(ddl({"record_id": "BIGINT", "resource_id": "STRING", **GROUP})).json(root)
     parts = summarize(
-        stored.selectExpr("*", "_metadata.file_name", "_metadata.file_size").join(snapshots, "snapshot_id"),
+        prefilter(stored.selectExpr("*", "_metadata.file_name", "_metadata.file_size"), snapshots, "snapshot_id"),
         [*GROUP, "file_name", "file_size"],
         "count(*) AS record_count",
         "min(struct(record_id, resource_id)) AS first",
         "max(record_id) AS last_record_id",
     )
     groups = summarize(
-        parts,
+        lookup(parts, snapshots, "snapshot_id", "left_semi"),
         list(GROUP),
         "sum(record_count) AS record_count",
         "min(first).record_id AS first_record_id",

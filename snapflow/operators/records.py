@@ -20,15 +20,18 @@ INVALID_SAMPLE_SIZE = 100
 FATES = ("unconfigured", "filtered", "invalid", "ingested")
 
 
-def with_allow_list(records: DataFrame, settings: DataFrame) -> DataFrame:
-    """Add ``has_list`` and ``is_allowed``. Without a list everything passes; with one, only listed reporters do."""
+def with_allow_list(records: DataFrame, settings: DataFrame, *more_settings: str) -> DataFrame:
+    """Add ``has_list`` and ``is_allowed``, and any ``more_settings`` from the same lookup.
+
+    Without a list everything passes; with one, only records whose ``home_tenant`` is on it do.
+    """
     members = settings.selectExpr(
         "resource_type AS type_key",
         "explode(array_distinct(transform(allowed_tenants, tenant -> lower(tenant)))) AS _reporter",
         "true AS _is_listed",
     )
-    checked = with_settings(records, settings, "allowed_tenants IS NOT NULL AS _has_list")
-    checked = checked.selectExpr("*", "lower(home_tenant) AS _reporter")
+    checked = with_settings(records, settings, "allowed_tenants IS NOT NULL AS _has_list", *more_settings)
+    checked = checked.selectExpr("*", "IF(_has_list, lower(home_tenant), NULL) AS _reporter")
     return lookup(checked, members, ["type_key", "_reporter"], "left").selectExpr(
         "* EXCEPT (_has_list, _reporter, _is_listed)",
         "_has_list IS TRUE AS has_list",
@@ -58,13 +61,12 @@ def with_fate(records: DataFrame, settings: DataFrame) -> DataFrame:
 
     Records that bring their own ``partition_count`` keep it; the others get their type's.
     """
-    if "partition_count" not in records.columns:
-        records = with_settings(records, settings, "partition_count")
+    lacking = () if "partition_count" in records.columns else ("partition_count",)
     fate = """CASE WHEN (partition_count > 0) IS NOT TRUE THEN 'unconfigured'
                    WHEN NOT is_allowed THEN 'filtered'
                    WHEN NOT is_valid THEN 'invalid'
                    ELSE 'ingested' END AS fate"""
-    return with_partition(with_scope(with_allow_list(records, settings))).selectExpr("*", fate)
+    return with_partition(with_scope(with_allow_list(records, settings, *lacking))).selectExpr("*", fate)
 
 
 def ingested(records: DataFrame, settings: DataFrame) -> DataFrame:

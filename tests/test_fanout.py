@@ -13,6 +13,7 @@ from snapflow.jobs.process_stage import audit_segments
 from snapflow.jobs.run import Options
 from snapflow.operators.messages import BODY_FORMATS, parse_messages
 from snapflow.plans.release import Destination
+from snapflow.sources.snapshot_files import import_snapshot_files
 from snapflow.sources.store import Store
 from snapflow.sources.table import Table
 from tests import made_up
@@ -92,7 +93,7 @@ def stored_tables(store: Store) -> list[list[tuple]]:
 
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory) -> dict:
-    """The output folders of one plain run, of runs that were stopped and repeated, and of one with a late block."""
+    """The output folders of one plain run, of runs that were stopped and repeated, and of runs with later input."""
     root = tmp_path_factory.mktemp("fanout")
     countdowns, append = {}, Table.append
 
@@ -121,10 +122,27 @@ def outputs(spark, tmp_path_factory) -> dict:
         made_up.add_rows(folder / "in", staged_blocks=made_up.staged(made_up.blocks(WAITING, 3, 4, 5)[2:]))
         return written_at, run(folder)
 
-    work = {stop: partial(stopped, root / f"stop{n}", *stop) for n, stop in enumerate(STOPS)}
+    def imported(folder: Path) -> Path:
+        """Two snapshots arrive as files, a run apart. By the second run, the text of the first cannot be read."""
+        made_up.add_rows(folder / "in", type_settings=[made_up.settings()])
+        for snapshot_id in (1, 2):
+            for part in (folder / "in/snapshot_lines.parquet").glob("*/part-*"):
+                part.write_text("made unreadable for the test")
+            drop, listed = folder / f"drop{snapshot_id}", made_up.blocks(snapshot_id, 1)
+            drop.mkdir()
+            (drop / f"{snapshot_id}.json").write_text('{"is_builtin":true}\n' * 60 + "made-up broken line\n")
+            import_snapshot_files(spark, str(drop), str(folder / "in"))
+            announced = [made_up.notification(snapshot_id, snapshot_id)]
+            arrived = made_up.staged(listed)
+            made_up.add_rows(folder / "in", notifications=announced, source_blocks=listed, staged_blocks=arrived)
+            run(folder)
+        return folder / "out"
+
+    work = {story.__name__: partial(story, root / story.__name__) for story in (imported, late, plain)}
+    work |= {stop: partial(stopped, root / f"stop{n}", *stop) for n, stop in enumerate(STOPS)}
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "append", append_then_stop)
-        return side_by_side({"plain": partial(plain, root / "plain"), "late": partial(late, root / "late"), **work})
+        return side_by_side(work)
 
 
 @pytest.fixture(scope="module")
@@ -207,3 +225,9 @@ def test_a_second_run_publishes_only_what_has_arrived_since(spark, outputs):
     assert rows(store.published.read(), "snapshot_id") == [(WHOLE,), (WHOLE,), (HALF_BROKEN,), (WAITING,)]
     assert store.dead_letters.read().count() == 2
     assert written_at == {path: path.stat().st_mtime_ns for path in written_at}
+
+
+def test_a_second_run_does_not_read_text_that_is_finished_or_has_failed(spark, outputs):
+    store = Store(spark, str(outputs["imported"].result()))
+    assert rows(store.published.read(), "snapshot_id", "segment_index", "record_count") == [(1, 0, 31), (2, 0, 31)]
+    assert rows(store.dead_letters.read(), "snapshot_id", "reason") == [(1, "broken_line"), (2, "broken_line")]

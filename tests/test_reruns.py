@@ -182,7 +182,7 @@ def test_a_large_group_is_written_in_ordered_parts_and_replaced_alone(spark, tmp
         manifest = write_groups(store, inputs.resource_records.where(condition), inputs.type_settings, made_up.START)
         groups = {}
         for snapshot_id, path, size in rows(manifest, "snapshot_id", "data_path", "size_bytes"):
-            parts = [part.read_bytes() for part in sorted(Path(path.removeprefix("file:")).glob("part-*"))]
+            parts = [part.read_bytes() for part in sorted(Path(tmp_path, "store", path).glob("part-*"))]
             assert size == sum(map(len, parts))
             groups[snapshot_id] = [[json.loads(line) for line in part.splitlines()] for part in parts]
         return groups
@@ -195,3 +195,7 @@ def test_a_large_group_is_written_in_ordered_parts_and_replaced_alone(spark, tmp
     after = write("record_id = 7")
     assert [record["record_id"] for part in after[1] for record in part] == [7]
     assert after[2] == before[2]
+
+    [other_group] = (tmp_path / "store/groups/snapshot_id=2").glob("*/*")
+    (other_group / "unreadable.json.gz").write_text("made up for the test, to fail any job that opens it")
+    assert write("record_id = 7") == after
