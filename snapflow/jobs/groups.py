@@ -62,7 +62,6 @@ def write_groups(store: Store, records: DataFrame, settings: DataFrame, now: dat
 
     manifest = store.table("group_manifest", GROUP_MANIFEST)
     with folders.Scratch(store.spark) as scratch:
-        # Spark prunes folders by a joined table only if that table has a filter on it.
         touched = scratch.keep(summarize(records, "snapshot_id", "count(*) AS given")).where("given > 0")
         untouched = lookup(manifest.read(), touched, "snapshot_id", "left_anti")
         manifest.replace(stack(untouched, _list_groups(store, touched, now)))

@@ -42,9 +42,9 @@ def publish_segments(run: Run, decided: DataFrame) -> DataFrame:
 
     Returns ``decided``, in which a segment that failed now has the reason as its outcome.
     """
+    work = decided.where("outcome = 'process' AND process_spread_s > 0")
     unpaced = "outcome = 'process' AND (process_spread_s > 0) IS NOT TRUE"
     decided = decided.selectExpr("* EXCEPT (outcome)", f"IF({unpaced}, 'bad_spread', outcome) AS outcome")
-    work = decided.where("outcome = 'process'")
     if work.isEmpty():
         run.set_aside(decided)
         return decided

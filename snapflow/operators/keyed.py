@@ -58,7 +58,11 @@ def lookup(
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
-    """Drop the rows whose key is not ``wanted``, but only if that needs no shuffle. It saves work before a join."""
+    """Drop the rows whose key is not ``wanted``, but only if that needs no shuffle. It saves work before a join.
+
+    If the rows are stored in folders by that key, and ``wanted`` has a plain comparison as a filter, Spark does not
+    even open the other folders.
+    """
     keys = wanted.selectExpr(*key_list(on))
     return rows.join(F.broadcast(keys), key_list(on), "left_semi") if fits_broadcast(keys) else rows
 
