@@ -9,7 +9,9 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from snapflow.jobs import dead_letters, grooming, service
+from snapflow.jobs.content import check_snapshot_files
 from snapflow.jobs.fanout import fan_out
+from snapflow.jobs.process_stage import audit_segments
 from snapflow.jobs.run import Options, Run, wall_clock
 from snapflow.jobs.settings import reload_settings
 from snapflow.operators.attempts import exhausted_messages
@@ -37,6 +39,11 @@ class Commands:
         """load the files SNAPSHOT_ID.json in --input as the table of lines in --output"""
         import_snapshot_files(self._spark, self._arguments.input, self._arguments.output)
 
+    def check_files(self) -> None:
+        """count the lines and documents of the files SNAPSHOT_ID.json in --input, and set broken lines aside"""
+        counts = check_snapshot_files(self._store(), self._arguments.input)
+        counts.selectExpr("count(*) AS files", "sum(document_count) AS documents", "sum(broken_lines) AS broken").show()
+
     def fanout(self) -> None:
         """take announced snapshots through all four stages"""
         published = fan_out(self._spark, self._arguments.input, self._arguments.output, self._now(), self._options)
@@ -53,6 +60,13 @@ class Commands:
         with Run(self._inputs, store, self._now(), self._options) as run:
             service.STAGE_JOBS[name](run, store.queue(name).read()).groupBy("outcome").count().show()
 
+    def audit(self) -> None:
+        """count the partition files and documents that are really stored, beside the files announced"""
+        store = self._store()
+        store.save("reports/audit", audit_segments(store)).selectExpr(
+            "sum(file_count) AS files", "sum(record_count) AS records", "sum(notified_files) AS announced"
+        ).show()
+
     def dead_letters(self) -> None:
         """move messages whose attempts ran out to the replay store"""
         inputs = self._inputs
@@ -120,11 +134,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     commands["stage"].add_argument("name", choices=service.STAGE_JOBS)
     commands["query"].add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    for name in commands.keys() - {"query", "import_files"}:
+    streaming = ("stream_fanout", "serve")
+    publishing = ("fanout", "resume", "stage", *streaming)
+    for name in (*publishing, "replay", "groom"):
         commands[name].add_argument("--now", type=iso_time, help="clock time to work with, instead of the present")
-    for name in ("fanout", "resume", "stage", "stream_fanout", "serve"):
+    for name in publishing:
         commands[name].add_argument("--sidecars", nargs=2, metavar=("ACCOUNT", "QUEUE"), help="write sidecar files")
-    for name in ("stream_fanout", "serve"):
+    for name in streaming:
         commands[name].add_argument("--every", help="keep running with this trigger interval, such as '1 minute'")
     return parser
 

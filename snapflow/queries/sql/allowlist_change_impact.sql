@@ -1,6 +1,7 @@
 WITH compared AS (
     SELECT type_key, lower(home_tenant) AS reporter, snapshot_id, is_allowed,
-           setting_value IS NULL OR coalesce(reporter != '' AND list_contains(string_split(setting_value, ','), reporter), false)
+           setting_value IS NULL OR coalesce(reporter != ''
+               AND list_contains(string_split(setting_value, ','), reporter), false)
                AS will_be_allowed
     FROM judged_records LEFT JOIN entries_in_force e ON e.resource_type = type_key AND setting = 'allowed_tenants'
 )

@@ -6,7 +6,8 @@ WITH handled AS (
     QUALIFY message_id = min(message_id) OVER (PARTITION BY snapshot_id)
 ), measured AS (
     SELECT *,
-           (SELECT max(size_bytes) FROM stored_blobs b WHERE blob_kind = 'copy' AND b.snapshot_id = h.snapshot_id) AS stored,
+           (SELECT max(size_bytes) FROM stored_blobs b WHERE blob_kind = 'copy' AND b.snapshot_id = h.snapshot_id)
+               AS stored,
            (SELECT count(*) FROM last_staged l WHERE l.snapshot_id = h.snapshot_id) AS staged_names,
            (SELECT sum(l.size_bytes) FROM source_blocks JOIN last_staged l USING (snapshot_id, block_name)
             WHERE l.snapshot_id = h.snapshot_id) AS staged_bytes

@@ -7,5 +7,6 @@ WITH incoming AS (
     QUALIFY row_number() OVER (PARTITION BY r.snapshot_id, block_name ORDER BY message_id DESC, entry_no DESC) = 1
 )
 SELECT snapshot_id, block_name, coalesce(i.size_bytes, l.size_bytes) AS size_bytes,
-       CASE WHEN l.size_bytes IS NULL THEN 'inserted' WHEN i.size_bytes IS NULL THEN 'kept' ELSE 'replaced' END AS merge_action
+       CASE WHEN l.size_bytes IS NULL THEN 'inserted' WHEN i.size_bytes IS NULL THEN 'kept'
+           ELSE 'replaced' END AS merge_action
 FROM incoming i FULL JOIN last_staged l USING (snapshot_id, block_name)

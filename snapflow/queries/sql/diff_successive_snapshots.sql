@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT snapshot_id, lag(snapshot_id) OVER (PARTITION BY resource_id ORDER BY event_ts, snapshot_id) AS previous_snapshot_id
+    SELECT snapshot_id, lag(snapshot_id) OVER (PARTITION BY resource_id ORDER BY event_ts, snapshot_id)
+               AS previous_snapshot_id
     FROM first_notifications WHERE resource_id IS NOT NULL AND snapshot_id IN (SELECT snapshot_id FROM resource_records)
     QUALIFY previous_snapshot_id IS NOT NULL
 ), resources AS (

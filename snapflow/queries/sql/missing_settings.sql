@@ -1,5 +1,6 @@
 WITH needs(stage, settings) AS (VALUES
-    ('start_copy', ['shard_index', 'snapshot_name', 'enabled_copy', 'blocks_per_message', 'batch_limit', 'copy_spread_s']),
+    ('start_copy', ['shard_index', 'snapshot_name', 'enabled_copy', 'blocks_per_message', 'batch_limit',
+        'copy_spread_s']),
     ('block_copy', ['shard_index', 'copy_timeout_s']),
     ('await_copy', ['shard_index', 'snapshot_name', 'segment_bytes', 'partition_count', 'target_type', 'scope_id',
                     'routing_type']),
@@ -8,7 +9,8 @@ WITH needs(stage, settings) AS (VALUES
     UNPIVOT (SELECT resource_type AS type_key, COLUMNS(* EXCLUDE (resource_type))::VARCHAR FROM type_settings)
     ON COLUMNS(* EXCLUDE (type_key)) INTO NAME setting VALUE setting_value
 )
-SELECT stage, type_key AS resource_type, setting, count(*) AS message_count, count(DISTINCT snapshot_id) AS snapshot_count
+SELECT stage, type_key AS resource_type, setting, count(*) AS message_count,
+       count(DISTINCT snapshot_id) AS snapshot_count
 FROM (SELECT 'start_copy' AS stage, snapshot_id, type_key FROM distinct_notifications
       UNION ALL SELECT stage, snapshot_id, type_key FROM checked_messages WHERE is_valid)
 JOIN (SELECT stage, unnest(settings) AS setting FROM needs) USING (stage)

@@ -10,4 +10,5 @@ SELECT snapshot_id, type_key AS resource_type, partition_count, used_partitions,
        partition_id AS top_partition, in_partition AS top_partition_records, scope_id AS top_scope_id,
        in_scope AS top_scope_records, in_partition * partition_count / record_count AS skew
 FROM weighed
-QUALIFY row_number() OVER (PARTITION BY snapshot_id, type_key ORDER BY in_partition DESC, partition_id, in_scope DESC, scope_id) = 1
+QUALIFY row_number() OVER (PARTITION BY snapshot_id, type_key ORDER BY in_partition DESC, partition_id, in_scope DESC,
+    scope_id) = 1

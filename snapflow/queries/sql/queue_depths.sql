@@ -1,4 +1,5 @@
 SELECT stage, count(*) FILTER (message_state = 'due') AS due, count(*) FILTER (message_state = 'delayed') AS delayed,
        count(*) FILTER (message_state = 'expired') AS expired, count(*) FILTER (message_state = 'poisoned') AS poisoned,
-       max(epoch_us(TIMESTAMPTZ '2025-03-09 12:00:00+00') - epoch_us(visible_at)) FILTER (message_state = 'due') AS longest_wait_us
+       max(epoch_us(TIMESTAMPTZ '2025-03-09 12:00:00+00') - epoch_us(visible_at)) FILTER (message_state = 'due')
+           AS longest_wait_us
 FROM message_states GROUP BY stage

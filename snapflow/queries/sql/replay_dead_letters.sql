@@ -13,7 +13,8 @@ SELECT message_type, message_id, snapshot_id, CASE
             WHEN 'start_copy' THEN marker = 'copy_queued'
             WHEN 'block_copy' THEN marker IN ('copy_completed', 'segments_queued')
             WHEN 'await_copy' THEN marker = 'segments_queued'
-            ELSE marker = 'completed' AND (p.segment_index IS NULL OR p.segment_index = r.segment_index) END) THEN 'obsolete'
+            ELSE marker = 'completed' AND (p.segment_index IS NULL OR p.segment_index = r.segment_index) END)
+                THEN 'obsolete'
     ELSE 'requeue' END AS decision,
     if(is_valid, resource_type, NULL) AS resource_type, if(is_valid, data_uri, NULL) AS data_uri
 FROM failed_messages f JOIN restored r USING (message_id, is_notification)

@@ -12,5 +12,6 @@ WITH in_force AS (
     FROM in_force LEFT JOIN setting_entries USING (update_id, setting, resource_type)
     GROUP BY message_id
 )
-SELECT *, (enabled_copy::BIGINT + blocks_per_message + partition_count + shard_index + segment_bytes) IS NOT NULL AS is_configured
+SELECT *, (enabled_copy::BIGINT + blocks_per_message + partition_count + shard_index + segment_bytes) IS NOT NULL
+           AS is_configured
 FROM typed

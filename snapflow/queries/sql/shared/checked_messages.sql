@@ -21,7 +21,8 @@ WITH parsed AS (
     SELECT message_id, 'scope_id' FROM parsed WHERE stage = 'process' AND (j ->> 'scope_id') = ''
 )
 SELECT r.* EXCLUDE (fields),
-       CASE WHEN fields IS NULL THEN ['stage'] WHEN j IS NULL THEN ['body'] ELSE coalesce(offending, []) END AS problems,
+       CASE WHEN fields IS NULL THEN ['stage'] WHEN j IS NULL THEN ['body']
+           ELSE coalesce(offending, []) END AS problems,
        len(problems) = 0 AS is_valid,
        if(stage = 'block_copy', j ->> 'resource_type', j -> 'notification' ->> 'resource_type') AS body_type,
        lower(body_type) AS type_key,

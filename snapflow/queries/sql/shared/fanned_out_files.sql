@@ -3,7 +3,8 @@ WITH cut AS (
            (start_byte::HUGEINT * ((file_bytes - 1) // segment_bytes + 1) // file_bytes)::INT AS segment_index
     FROM placed_lines JOIN usable_notifications USING (snapshot_id)
     WHERE snapshot_id NOT IN (SELECT snapshot_id FROM unstaged_blocks)
-      AND enabled_process AND schema_version IS NOT NULL AND segment_bytes > 0 AND partition_count > 0 AND process_spread_s > 0
+      AND enabled_process AND schema_version IS NOT NULL AND segment_bytes > 0 AND partition_count > 0
+          AND process_spread_s > 0
 ), files AS (
     SELECT snapshot_id, segment_index, (scope_hash * partition_count // 4294967296)::INT AS partition_id, scope_type,
            count(*) AS record_count, feed AS scope_id, horizon

@@ -1,9 +1,11 @@
 -- A line is cut wherever the depth of braces outside strings returns to zero.
 WITH tokens AS (
     SELECT line_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS n
-    FROM (SELECT line_id, regexp_extract_all(line_text, '(?:"(?:[^"\\]|\\.)*"|[^"{}])+|["{}]') AS tokens FROM snapshot_lines)
+    FROM (SELECT line_id, regexp_extract_all(line_text, '(?:"(?:[^"\\]|\\.)*"|[^"{}])+|["{}]') AS tokens
+        FROM snapshot_lines)
 ), depths AS (
-    SELECT *, token = '}' AND sum((token = '{')::INT - (token = '}')::INT) OVER (PARTITION BY line_id ORDER BY n) = 0 AS closes
+    SELECT *, token = '}' AND sum((token = '{')::INT - (token = '}')::INT) OVER (PARTITION BY line_id ORDER BY n) = 0
+               AS closes
     FROM tokens
 ), pieces AS (
     SELECT line_id, doc_no::INT AS doc_no, trim(string_agg(token, '' ORDER BY n), ' ' || chr(9) || chr(13)) AS piece

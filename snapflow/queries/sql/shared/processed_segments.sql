@@ -1,5 +1,6 @@
 SELECT snapshot_id, segment_index, enqueued_at, (j ->> 'container') || '/' || (j ->> 'folder') AS home,
        (j ->> 'partition_count')::INT AS partition_count, process_spread_s AS horizon, allowed_tenants
 FROM guarded_segments JOIN type_settings ON resource_type = type_key
-ANTI JOIN (FROM queued_segment_lines JOIN line_pieces USING (line_id) WHERE NOT is_sound) USING (snapshot_id, segment_index)
+ANTI JOIN (FROM queued_segment_lines JOIN line_pieces USING (line_id) WHERE NOT is_sound)
+    USING (snapshot_id, segment_index)
 WHERE outcome = 'process' AND process_spread_s > 0

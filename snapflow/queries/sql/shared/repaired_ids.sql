@@ -1,5 +1,6 @@
 WITH ids AS (
-    SELECT given, regexp_extract(given, '(?s)^(.*/)?[\pZ\x09-\x0D\x85]*([^/]*?)[\pZ\x09-\x0D\x85]*$', ['head', 'tail']) AS id
+    SELECT given, regexp_extract(given, '(?s)^(.*/)?[\pZ\x09-\x0D\x85]*([^/]*?)[\pZ\x09-\x0D\x85]*$', ['head', 'tail'])
+               AS id
     FROM (SELECT resource_id AS given FROM resource_records UNION SELECT resource.id FROM resource_records)
 )
 SELECT given,

@@ -8,5 +8,6 @@ WITH parts AS (
 SELECT *,
        CASE WHEN is_builtin THEN 'builtin' WHEN account IS NOT NULL THEN 'account'
             WHEN resource_id LIKE '/%' AND tenant != '' THEN 'tenant' END AS scope_type,
-       CASE scope_type WHEN 'builtin' THEN 'builtin' WHEN 'account' THEN account WHEN 'tenant' THEN lower(tenant) END AS scope_id
+       CASE scope_type WHEN 'builtin' THEN 'builtin' WHEN 'account' THEN account WHEN 'tenant'
+           THEN lower(tenant) END AS scope_id
 FROM parts

@@ -1,5 +1,6 @@
 WITH pieces AS (
-    SELECT update_id, effective_from, setting, unnest(pieces) AS piece, (generate_subscripts(pieces, 1) - 1)::INT AS entry_no
+    SELECT update_id, effective_from, setting, unnest(pieces) AS piece,
+           (generate_subscripts(pieces, 1) - 1)::INT AS entry_no
     FROM (SELECT *, [p FOR p IN string_split(setting_text, ';') IF trim(p, ' ') != ''] AS pieces FROM setting_updates)
 ), halves AS (
     SELECT *, nullif(lower(trim(regexp_extract(piece, '^([^:]*):', 1), ' ')), '') AS resource_type,
@@ -13,7 +14,8 @@ WITH pieces AS (
             THEN if(regexp_full_match(raw, '[+-]?[0-9]+'),
                     try_cast(raw AS INT)::BIGINT * if(setting = 'segment_mb', 1048576, 1), NULL)::VARCHAR
         WHEN setting = 'allowed_tenants'
-            THEN coalesce(array_to_string([lower(trim(t, ' ')) FOR t IN string_split(raw, ',') IF trim(t, ' ') != ''], ','), '')
+            THEN coalesce(array_to_string([lower(trim(t, ' ')) FOR t IN string_split(raw, ',') IF trim(t, ' ') != ''],
+                ','), '')
         ELSE raw END AS canonical,
         CASE WHEN resource_type IS NULL THEN 'syntax'
              WHEN count(*) OVER (PARTITION BY update_id, setting, resource_type) > 1 THEN 'duplicate'

@@ -1,5 +1,6 @@
 WITH sized AS (
-    SELECT snapshot_id, resource_id AS feed, epoch_us(event_ts) AS us, coalesce(sum(size_bytes), 0)::BIGINT AS file_bytes
+    SELECT snapshot_id, resource_id AS feed, epoch_us(event_ts) AS us,
+           coalesce(sum(size_bytes), 0)::BIGINT AS file_bytes
     FROM first_notifications LEFT JOIN source_blocks USING (snapshot_id) WHERE resource_id IS NOT NULL GROUP BY ALL
 ), compared AS (
     SELECT *, us - lag(us) OVER in_feed AS gap_us, file_bytes / nullif(lag(file_bytes) OVER in_feed, 0) AS size_ratio

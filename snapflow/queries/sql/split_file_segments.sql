@@ -6,6 +6,7 @@ WITH cut AS (
 )
 SELECT snapshot_id, segment_index, total_segments, count(line_id) AS line_count,
        coalesce(sum(line_bytes), 0)::BIGINT AS size_bytes, min(line_id) AS first_line_id, max(line_id) AS last_line_id
-FROM (SELECT *, unnest(range(total_segments))::INT AS segment_index FROM (SELECT DISTINCT snapshot_id, total_segments FROM cut))
+FROM (SELECT *, unnest(range(total_segments))::INT AS segment_index
+    FROM (SELECT DISTINCT snapshot_id, total_segments FROM cut))
 LEFT JOIN cut USING (snapshot_id, segment_index, total_segments)
 GROUP BY ALL

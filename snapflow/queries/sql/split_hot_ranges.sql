@@ -7,7 +7,8 @@ WITH RECURSIVE hashes AS (
     FROM hashes GROUP BY type_key, total
     UNION ALL
     SELECT r.type_key, r.total, scope_hash - scope_hash % (width // 2), width // 2, depth + 1, sum(records), count(*)
-    FROM ranges r JOIN hashes h ON h.type_key = r.type_key AND scope_hash BETWEEN range_start AND range_start + width - 1
+    FROM ranges r JOIN hashes h ON h.type_key = r.type_key AND scope_hash BETWEEN range_start
+        AND range_start + width - 1
     WHERE record_count * 16 > r.total AND hash_count > 1
     GROUP BY ALL
 )

@@ -22,7 +22,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # A task may be tried twice, so that tests can lose one.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -6,6 +6,7 @@ import pytest
 
 from snapflow.cli import main
 from snapflow.operators.messages import STAGES
+from snapflow.sources.inputs import Inputs
 from tests import made_up
 from tests.compare import rows
 
@@ -31,6 +32,9 @@ def test_stages_hand_work_on_through_the_store(command, store):
     published = rows(store.published.read(), "scope_type", "record_count", "queued_at")
     assert published == [("builtin", 1, made_up.at(days=1))]
 
+    command("audit")
+    assert rows(store.saved("reports/audit")) == [(1, 0, 1, 1, 1)]
+
     command("groom")
     assert store.blobs.read().isEmpty()
 
@@ -43,6 +47,16 @@ def test_a_dead_letter_is_replayed_as_a_new_notification(command, store, capsys)
     assert replayed == [(1, True, made_up.notification(1, 1)["data_uri"])]
 
 
+def test_files_are_checked_and_imported(spark, store, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files/7.json").write_text("{}{}\r\nmade-up broken line\n{}")
+    main(["check-files", "--input", str(tmp_path / "files"), "--output", store.root])
+    main(["import-files", "--input", str(tmp_path / "files"), "--output", str(tmp_path)])
+    assert rows(store.saved("reports/snapshot_files"), "line_count", "broken_lines", "document_count") == [(3, 1, 3)]
+    assert rows(store.saved("failures/broken_file_lines"), "snapshot_id", "broken_text") == [(7, "made-up broken line")]
+    assert Inputs(spark, str(tmp_path)).snapshot_lines.count() == 3
+
+
 def test_settings_are_reloaded(command, store):
     command("reload-settings")
     assert rows(store.saved("settings/in_force"), "resource_type", "setting_value") == [("a", "2097152")]

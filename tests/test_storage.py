@@ -8,6 +8,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from snapflow.jobs.content import check_snapshot_files, stage_block_bytes
@@ -93,6 +94,19 @@ def test_named_files_are_joined_in_order_across_batches_and_overwritten(spark, t
         assert written == sorted((path, len(data), hashlib.md5(data).hexdigest()) for path, data in expected.items())
 
 
+def test_a_task_that_is_lost_after_writing_leaves_each_file_whole_and_once(spark, tmp_path):
+    def lose_first_attempt(batches):
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("lost on purpose")
+            yield batch
+
+    pieces = spark.range(9).selectExpr("string(id % 3) AS path", "id", "string(id) AS content")
+    written = write_files(pieces, str(tmp_path), ["id"])
+    assert rows(written.mapInArrow(lose_first_attempt, written.schema), "path") == [("0",), ("1",), ("2",)]
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"0": "036", "1": "147", "2": "258"}
+
+
 def test_named_files_can_be_written_to_a_store_that_is_not_mounted(spark):
     pieces = spark.range(3).selectExpr("'a/b' AS path", "id", "string(id) AS content")
     assert rows(write_files(pieces, "mock:///bucket", ["id"])) == [("a/b", 3, hashlib.md5(b"012").hexdigest())]
