@@ -6,7 +6,8 @@ from snapflow.functions.rule import rule
 _DIGIT = "[0-9A-Fa-f]"
 _HYPHENATED = "-".join(f"{_DIGIT}{{{width}}}" for width in (8, 4, 4, 4, 12))
 _PADDING = r"\p{IsWhite_Space}*+"
-_GUID = rf"\A{_PADDING}(?:{_HYPHENATED}|{_DIGIT}{{32}}|\{{{_HYPHENATED}\}}|\({_HYPHENATED}\)){_PADDING}\z"
+_GUID = rf"{_PADDING}(?:{_HYPHENATED}|{_DIGIT}{{32}}|\{{{_HYPHENATED}\}}|\({_HYPHENATED}\)){_PADDING}\z"
+_NOT_REPAIRED_YET = r"\A(?![0-9a-f-]{36}\z)"
 _GUID_GROUPS = r"\A\W*+(.{8})-?(.{4})-?(.{4})-?(.{4})-?(.{12})\W*+"
 
 
@@ -16,7 +17,7 @@ def repair_id(resource_id: str) -> str:
     tail = f"substring_index({resource_id}, '/', -1)"
     head = f"string(substring(binary({resource_id}), 1, octet_length({resource_id}) - octet_length({tail})))"
     guid = f"lower(regexp_replace({tail}, r'{_GUID_GROUPS}', '$1-$2-$3-$4-$5'))"
-    return f"IF({tail} RLIKE r'{_GUID}', concat({head}, {guid}), {resource_id})"
+    return f"IF({tail} RLIKE r'{_NOT_REPAIRED_YET}{_GUID}', concat({head}, {guid}), {resource_id})"
 
 
 @rule("STRING")

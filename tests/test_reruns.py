@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +17,7 @@ from snapflow.operators.messages import STAGES
 from snapflow.queries.catalog import all_queries
 from snapflow.queries.records import write_partition_sidecars
 from snapflow.sources.inputs import Inputs
+from snapflow.sources.schemas import DOCUMENT_V3, DOCUMENT_V5, RESOURCE, Schema
 from snapflow.sources.store import Store
 from tests import made_up
 from tests.compare import ask, assert_same, rows, side_by_side
@@ -117,6 +119,41 @@ def test_every_sound_segment_is_marked_even_if_it_is_empty(twice, awkward_dir):
     assert not store.segment_counts.read().where("total = 0").isEmpty()
 
 
+def repaired(resource_id: str) -> str:
+    head, slash, tail = resource_id.rpartition("/")
+    try:
+        guid = uuid.UUID(tail.strip().strip("()"))
+    except ValueError:
+        return resource_id
+    spellings = (guid.hex, str(guid), f"{{{guid}}}", f"({guid})")
+    return f"{head}{slash}{guid}" if tail.strip().lower() in spellings else resource_id
+
+
+def as_published(given: dict, fields: Schema) -> dict:
+    """What should be left of a document: its known fields that are not null, with both ids repaired."""
+    changes = {"resource_id": repaired, "id": repaired, "resource": partial(as_published, fields=RESOURCE)}
+    kept = {name: given[name] for name in fields if given.get(name) is not None}
+    return {name: changes[name](value) if name in changes else value for name, value in kept.items()}
+
+
+def test_every_stored_file_holds_exactly_its_documents_in_source_order(twice, awkward_dir):
+    sources = """
+        SELECT snapshot_id, segment_index, scope_hash * p.partition_count // 4294967296, scope_type,
+               schema_version, list(d.j::VARCHAR ORDER BY line_id, doc_no)
+        FROM processed_segments p JOIN queued_segment_lines USING (snapshot_id, segment_index)
+        JOIN scoped_documents d USING (snapshot_id, line_id)
+        JOIN guarded_segments USING (snapshot_id, segment_index) JOIN type_settings ON resource_type = type_key
+        WHERE outcome = 'process' AND scope_type IS NOT NULL
+          AND (p.allowed_tenants IS NULL OR list_contains([lower(t) FOR t IN p.allowed_tenants], lower(home_tenant)))
+        GROUP BY ALL"""
+    manifest = twice("process_segments_job").store.manifest.read()
+    files = rows(manifest, "snapshot_id", "segment_index", "partition_id", "scope_type", "data_uri")
+    for (*file, link), (*same_file, version, texts) in zip(files, rows(ask(awkward_dir, sources)), strict=True):
+        stored = [json.loads(line) for line in Path(link.removeprefix("file:")).read_bytes().splitlines()]
+        fields = DOCUMENT_V5 if version == "5.0" else DOCUMENT_V3
+        assert (file, stored) == (same_file, [as_published(json.loads(text), fields) for text in texts])
+
+
 @pytest.mark.parametrize(
     "name, table, expected",
     [
