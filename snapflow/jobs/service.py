@@ -18,7 +18,7 @@ from snapflow.jobs.process_stage import process_segments
 from snapflow.jobs.run import HAS_FAILED, Options, Run
 from snapflow.operators.attempts import due_messages, exhausted_messages
 from snapflow.operators.dead_letters import all_dead_letters
-from snapflow.operators.guards import NOT_READY
+from snapflow.operators.guards import NOT_READY, WORKED
 from snapflow.operators.keyed import lookup, stack, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, STAGES, START_COPY, once_each, with_envelope
 from snapflow.operators.retention import container_verdicts
@@ -43,14 +43,20 @@ def resume(
 ) -> DataFrame:
     """Restart from the queues, ledgers and store listing in ``input_dir``; return each snapshot's :func:`status`.
 
-    Every open message is taken regardless of its delay or time to live. A stage feeds only later stages, so after
-    one pass in their order no snapshot can advance: what is left is refused, or waits for blocks that nobody sent.
+    The stages pass over their open messages, regardless of delays and times to live, until a pass advances no
+    snapshot. Each message is tried once; later passes are for those that stood behind another for the same work.
     """
     inputs = Inputs(spark, input_dir)
     store = Store.continuing(inputs, output_dir, STORED_STATE)
-    settled = store.attempts.read().where(f"outcome != '{NOT_READY}'").select("message_id")
     with Run(inputs, store, now, replace(options, final_failures=True)) as run:
-        _work_queues(run, lambda queue: lookup(queue, settled, "message_id", "left_anti"))
+
+        def still_open(queue: DataFrame) -> DataFrame:
+            closed = store.attempts.read().where(f"outcome != '{NOT_READY}' OR worker = {quoted(run.run_id)}")
+            return lookup(queue, closed.select("message_id"), "message_id", "left_anti")
+
+        advancing = True
+        while advancing:
+            advancing = _work_queues(run, still_open)
     return status(store)
 
 
@@ -86,13 +92,20 @@ def status(store: Store) -> DataFrame:
     return service_status(store.progress.read(), store.published.read(), attempts)
 
 
-def _work_queues(run: Run, take: Callable[[DataFrame], DataFrame]) -> None:
-    """Give each stage in turn what ``take`` picks from its queue, and log an attempt for every message."""
+def _work_queues(run: Run, take: Callable[[DataFrame], DataFrame]) -> bool:
+    """Give each stage in turn what ``take`` picks from its queue, and tell whether any work was done.
+
+    A duplicate has not been tried, and stays on its queue in case the message that went ahead of it comes to nothing.
+    """
+    advanced = False
     for stage in STAGES:
         queue = run.store.queue(stage).read()
         taken = run.keep(take(with_envelope(queue) if stage == START_COPY else queue))
         if not taken.isEmpty():
-            _log_attempts(run, STAGE_JOBS[stage](run, taken))
+            decided = STAGE_JOBS[stage](run, taken)
+            _log_attempts(run, decided.where("outcome != 'duplicate'"))
+            advanced = advanced or not decided.where(f"outcome IN ({quoted(*WORKED)})").isEmpty()
+    return advanced
 
 
 def _log_attempts(run: Run, decided: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """What each stage decides about a message before it does any work. Each function adds the column ``outcome``.
 
-A message is worked on, skipped quietly, left for later (``not_ready``) or refused (one of :data:`FAILURES`). One bad
-message never fails a job.
+A message is worked on (:data:`WORKED`), left for later (:data:`NOT_READY`), refused (:data:`FAILURES`) or else skipped
+quietly. One bad message never fails a job.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from snapflow.operators.notifications import with_location
 from snapflow.operators.progress import COMPLETED, COPY_QUEUED, SEGMENT, marker_flags
 from snapflow.operators.settings import HAS_SHARD, with_settings
 
+WORKED = ("accepted", "copy", "commit", "adopt", "process")
 NOT_READY = "not_ready"
 FAILURES = (
     "invalid",

@@ -23,7 +23,7 @@ from tests import made_up
 from tests.compare import rows, side_by_side
 from tests.made_up import TYPE, at
 
-ANNOUNCED, COPYING, HALF_DONE, STALLED, STOPPED, UNKNOWN = range(1, 7)
+ANNOUNCED, COPYING, HALF_DONE, STALLED, STOPPED, UNKNOWN, AWAITED_TWICE = SNAPSHOTS = range(1, 8)
 DOCUMENT = {"resource_id": "/accounts/a/box"}
 
 
@@ -41,9 +41,11 @@ def resume_twice(spark, folder: Path) -> tuple[list, list, Store]:
             *(made_up.message(30 + n, "process", HALF_DONE, made_up.segment_body(n, 2)) for n in (0, 1, 1)),
             made_up.message(40, "await_copy", STALLED, made_up.await_body(2)),
             made_up.message(50, "process", STOPPED, made_up.segment_body(0, 1)),
+            made_up.message(60, "await_copy", AWAITED_TWICE, made_up.await_body(2, notification={})),
+            made_up.message(61, "await_copy", AWAITED_TWICE, made_up.await_body(2)),
         ],
-        source_blocks=[block for snapshot in range(1, 7) for block in made_up.blocks(snapshot, 3, 4)],
-        staged_blocks=made_up.staged(made_up.blocks(COPYING, 3, 4)[:1]),
+        source_blocks=[block for snapshot in SNAPSHOTS for block in made_up.blocks(snapshot, 3, 4)],
+        staged_blocks=made_up.staged(made_up.blocks(COPYING, 3, 4)[:1] + made_up.blocks(AWAITED_TWICE, 3, 4)),
         stored_blobs=[made_up.blob()],
         progress_markers=[
             *(made_up.marker(snapshot, "copy_queued") for snapshot in (COPYING, HALF_DONE, STALLED)),
@@ -51,7 +53,7 @@ def resume_twice(spark, folder: Path) -> tuple[list, list, Store]:
             made_up.marker(HALF_DONE, "completed", 0),
             made_up.marker(STOPPED, "completed"),
         ],
-        snapshot_lines=[line for snapshot in range(1, 7) for line in made_up.lines(snapshot, DOCUMENT, DOCUMENT)],
+        snapshot_lines=[line for snapshot in SNAPSHOTS for line in made_up.lines(snapshot, DOCUMENT, DOCUMENT)],
     )
     first, second = (rows(resume(spark, data_dir, str(folder / "out"), at(days=day))) for day in (1, 2))
     return first, second, Store(spark, str(folder / "out"))
@@ -128,8 +130,10 @@ def test_a_restart_takes_every_snapshot_as_far_as_it_can_go(runs):
         (STALLED, "copy_queued", 0, 0, 0, 1, 0),
         (STOPPED, "stopped", 0, 0, 0, 0, 0),
         (UNKNOWN, "announced", 0, 0, 0, 0, 1),
+        (AWAITED_TWICE, "segments_queued", 1, 1, 2, 0, 1),
     ]
-    assert rows(store.dead_letters.read(), "snapshot_id", "reason") == [(UNKNOWN, "missing_config")]
+    refused = rows(store.dead_letters.read(), "snapshot_id", "reason")
+    assert refused == [(UNKNOWN, "missing_config"), (AWAITED_TWICE, "bad_config")]
 
 
 def test_a_second_restart_only_looks_at_what_still_waits(runs):
