@@ -34,6 +34,14 @@ def hour_start(moment: str) -> str:
     return f"timestamp_micros(unix_micros({moment}) - pmod(unix_micros({moment}), {HOUR_US}))"
 
 
+@rule("STRING")
+def stated_instant(iso_text: str) -> str:
+    """The instant that an ISO 8601 time states, or null. Seconds and separators may be left out."""
+    extended = rf"regexp_replace({iso_text}, r'\A(\d{{4}})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d):?', '$1-$2-$3T$4:$5:')"
+    with_seconds = f"regexp_replace(replace({extended}, ',', '.'), ':(?=[Z+-])', ':00')"
+    return f"coalesce(try_cast({iso_text} AS TIMESTAMP), try_cast({with_seconds} AS TIMESTAMP))"
+
+
 @rule("STRING")
 def stated_offset(iso_text: str) -> str:
     """The minutes east of UTC in which an ISO 8601 time is stated."""

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from snapflow.functions.json_text import parse_object, render_object
-from snapflow.functions.times import instant, stated_offset
+from snapflow.functions.times import instant, stated_instant, stated_offset
 from snapflow.sources.schemas import NOTIFICATIONS, Schema, struct_of
 
 START_COPY, BLOCK_COPY, AWAIT_COPY, PROCESS = STAGES = ("start_copy", "block_copy", "await_copy", "process")
@@ -211,19 +211,23 @@ def _parse(body: BodyFormat) -> str:
     return parse_object("body", _with_times_as_text(body.fields))
 
 
+def _typed(value: str, kind: str) -> str:
+    return stated_instant.sql(value) if kind == "TIMESTAMP" else value
+
+
 def _fact(body: BodyFormat, parsed: str, name: str) -> str:
-    return f"try_cast({parsed}.{body.facts[name]} AS {_FACTS[name]})"
+    return _typed(f"{parsed}.{body.facts[name]}", _FACTS[name])
 
 
 def _typed_field(name: str, kind: str) -> str:
     if kind == _NOTIFICATION:
         return _typed_notification(f"_body.{name}")
-    value = f"try_cast(_body.{name} AS {kind})"
+    value = _typed(f"_body.{name}", kind)
     return f"coalesce({value}, {BODY_DEFAULTS[name]})" if name in BODY_DEFAULTS else value
 
 
 def _typed_notification(parsed: str) -> str:
-    values = {name: f"try_cast({parsed}.{name} AS {kind})" for name, kind in NOTIFICATIONS.items()}
+    values = {name: _typed(f"{parsed}.{name}", kind) for name, kind in NOTIFICATIONS.items()}
     values["utc_offset_min"] = f"coalesce({parsed}.utc_offset_min, {stated_offset.sql(f'{parsed}.event_ts')})"
     return f"IF({parsed} IS NULL, NULL, struct({', '.join(f'{value} AS {name}' for name, value in values.items())}))"
 

@@ -93,6 +93,14 @@ CASES = {
     pacing.backoff_seconds: [(1, 10, 100, 10), (3, 10, 100, 70), (4, 10, 100, 100), (999, 2**31 - 1, 5, 5)],
     segments.parts_needed: [(0, 5, 0), (10, 5, 2), (11, 5, 3), (2**63 - 1, 2**63 - 1, 1), (1, 0, None)],
     segments.segment_at: [(2**62 - 1, 2**31 - 1, 2**62, 2**31 - 2), (0, 3, 10, 0), (4, 3, 10, 1)],
+    times.stated_instant: [
+        ("2025-03-01T05:30:00.0000019+05:30", at(microseconds=1)),
+        ("2025-02-28T16:00-08", START),
+        ("2025-03-01T00:00:01,5Z", at(seconds=1.5)),
+        ("20250301T053007+0530", at(seconds=7)),
+        ("2025-02-30T00:00:00Z", None),
+        (" ", None),
+    ],
     times.stated_offset: [
         ("2025-03-01T00:00:00-03:30", -210),
         ("2025-03-01T00:00+0545", 345),
