@@ -20,7 +20,7 @@ from snapflow.operators.messages import (
     parse_notifications,
 )
 from snapflow.operators.progress import SEGMENT, completed_segments, marker_flags
-from snapflow.sources.folders import checkpoint
+from snapflow.sources.folders import Scratch, checkpoint
 from snapflow.sources.schemas import NOTIFICATIONS
 
 _FAILURE = ("attempts", "failed_at", "reason")
@@ -129,7 +129,8 @@ def trace_replays(messages: DataFrame) -> DataFrame:
     """
     nodes = once_each(messages.selectExpr("message_id", "replay_of", "enqueued_at"))
     parents = nodes.selectExpr("message_id AS replay_of", "replay_of AS grandparent", "enqueued_at AS parent_at")
-    links = lookup(nodes.where("replay_of IS NOT NULL"), parents, "replay_of", "left").selectExpr(
+    replays = nodes.where("replay_of IS NOT NULL")
+    links = lookup(replays, parents, "replay_of", "left", salt_by="message_id").selectExpr(
         "message_id",
         "enqueued_at",
         "IF(parent_at IS NULL, message_id, replay_of) AS ancestor",
@@ -137,9 +138,11 @@ def trace_replays(messages: DataFrame) -> DataFrame:
         "IF(parent_at IS NULL, 0L, 1L) AS steps",
         "CASE WHEN parent_at IS NULL THEN 'purged' WHEN grandparent IS NULL THEN 'whole' END AS lineage",
     )
-    links, open_before = checkpoint(links), None
-    while (still_open := links.where("lineage IS NULL").count()) not in (0, open_before):
-        links, open_before = checkpoint(_jump(links)), still_open
+    with Scratch(messages.sparkSession) as scratch:
+        links, open_before = scratch.keep(links), None
+        while (still_open := links.where("lineage IS NULL").count()) not in (0, open_before):
+            links, open_before = scratch.keep(_jump(links)), still_open
+        links = checkpoint(links)
 
     originals = nodes.where("replay_of IS NULL").selectExpr(
         "message_id", "message_id AS root_message_id", "0 AS replay_depth", "0L AS age_us", "'whole' AS lineage"
@@ -156,7 +159,7 @@ def trace_replays(messages: DataFrame) -> DataFrame:
 
 def _jump(links: DataFrame) -> DataFrame:
     onward = links.selectExpr("message_id AS ancestor", "struct(ancestor, ancestor_at, steps, lineage) AS onward")
-    jumped = lookup(links.where("lineage IS NULL"), onward, "ancestor").selectExpr(
+    jumped = lookup(links.where("lineage IS NULL"), onward, "ancestor", salt_by="message_id").selectExpr(
         "message_id",
         "enqueued_at",
         "onward.ancestor",

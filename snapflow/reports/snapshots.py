@@ -68,12 +68,13 @@ def feed_health(notifications: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     gaps = summarize(snapshots.where("gap_us IS NOT NULL"), ["feed", "gap_us"], "count(*) AS times")
     ranked = with_running_totals(gaps, "feed", "gap_us", {"gaps": "times"})
-    medians = ranked.where("(gaps_total + 1) DIV 2 BETWEEN gaps_before + 1 AND gaps_before + times")
+    middle = ranked.where("(gaps_total + 1) DIV 2 BETWEEN gaps_before + 1 AND gaps_before + times")
+    medians = middle.selectExpr("feed", "gap_us AS median_us")
     size_flag = f"""CASE WHEN size_ratio IS NULL THEN 'unknown'
                          WHEN size_ratio * {UNUSUAL_FACTOR} < 1 THEN 'shrunk'
                          WHEN size_ratio > {UNUSUAL_FACTOR} THEN 'grown'
                          ELSE 'steady' END AS size_flag"""
-    return lookup(snapshots, medians.selectExpr("feed", "gap_us AS median_us"), "feed", "left").selectExpr(
+    return lookup(snapshots, medians, "feed", "left", salt_by="snapshot_id").selectExpr(
         "* EXCEPT (median_us, size_ratio)",
         f"(gap_us > {UNUSUAL_FACTOR} * median_us) IS TRUE AS after_pause",
         "size_ratio",
