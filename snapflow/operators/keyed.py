@@ -34,27 +34,36 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows per key.
 
-    A table that :func:`fits_broadcast` is broadcast. A larger one is joined by shuffle, in one of two ways:
+    A table that :func:`fits_broadcast` is broadcast. A larger one takes a :func:`split_join`. With ``salt_by``, an id
+    column of the rows, each key is salted first, and the table is copied to just the salts that occur. This reads the
+    keys twice, so it suits rows that come straight from storage.
+    """
+    keys = key_list(on)
+    if fits_broadcast(table):
+        return _join(rows, F.broadcast(table), keys, how, where)
+    if not salt_by:
+        return split_join(rows, table, keys, how, where)
+    rows = rows.selectExpr("*", f"pmod(hash(shiftright({salt_by}, {SALT_RUN_BITS})), {SALTS}) AS _salt")
+    copies = split_join(rows.selectExpr(*keys, "_salt").distinct(), table, keys)
+    return split_join(rows, copies, [*keys, "_salt"], how, where).drop("_salt")
+
+
+def split_join(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", where: str = "true") -> DataFrame:
+    """A join by shuffle in which many tasks share a hot key of ``rows``.
 
-    * With ``salt_by``, an id column of the rows, each key is salted, and the table is copied to just the salts that
-      occur. This reads the keys twice, so it suits rows that come straight from storage.
-    * Otherwise the key's hash joins the key. Both sides then get a shuffle that no neighbouring aggregate or window
-      can share, which is the condition under which adaptive execution splits a hot key over many tasks.
+    The key's hash joins the key. Both sides then get a shuffle that no neighbouring aggregate or window can share,
+    which is the condition under which adaptive execution splits a large partition.
     """
-    ours, is_small = key_list(on), fits_broadcast(table)
-    if salt_by and not is_small:
-        rows = rows.selectExpr("*", f"pmod(hash(shiftright({salt_by}, {SALT_RUN_BITS})), {SALTS}) AS _salt")
-        copies = lookup(rows.selectExpr(*ours, "_salt").distinct(), table, ours)
-        return lookup(rows, copies, [*ours, "_salt"], how, where).drop("_salt")
-
-    theirs = [f"_table_{name}" for name in ours]
-    conditions = [where, *(f"{left} = {right}" for left, right in zip(ours, theirs))]
-    table = table.withColumnsRenamed(dict(zip(ours, theirs)))
-    if is_small:
-        table = F.broadcast(table)
-    else:
-        conditions.append(f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})")
-    return rows.join(table, F.expr(" AND ".join(f"({term})" for term in conditions)), how).drop(*theirs)
+    keys = key_list(on)
+    same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(f'_table_{name}' for name in keys)})"
+    return _join(rows, table, keys, how, where, same_hash)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, *conditions: str) -> DataFrame:
+    renamed = {name: f"_table_{name}" for name in keys}
+    terms = [*(f"{ours} = {theirs}" for ours, theirs in renamed.items()), *conditions]
+    condition = F.expr(" AND ".join(f"({term})" for term in terms))
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:

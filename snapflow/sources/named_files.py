@@ -66,7 +66,8 @@ def _mounted_path(root: str) -> str | None:
     return root if root.startswith("/") else None
 
 
-def _open_store(root: str) -> tuple[fs.FileSystem, str]:
+def open_store(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system through which a task reaches a Spark path, and that path within it."""
     folder = _mounted_path(root)
     return (fs.LocalFileSystem(), folder) if folder else fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
 
@@ -84,11 +85,11 @@ def _runs(batch: pa.RecordBatch, also_break: np.ndarray | bool = False) -> Itera
 
 
 def _write_in_order(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, folder = _open_store(root)
+    store, folder = open_store(root)
     runs = (run for batch in batches for run in _runs(batch))
     written = []
     for path, file_runs in groupby(runs, key=itemgetter(1)):
-        size, checksum = _write_whole(store, f"{folder}/{path}", (data for _, _, data in file_runs))
+        size, checksum = write_whole(store, f"{folder}/{path}", (data for _, _, data in file_runs))
         written.append({"path": path, "size_bytes": size, "checksum": checksum})
         if len(written) == _FILES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(written)
@@ -97,7 +98,8 @@ def _write_in_order(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         yield pa.RecordBatch.from_pylist(written)
 
 
-def _write_whole(store: fs.FileSystem, target: str, chunks: Iterable[pa.Buffer]) -> tuple[int, str]:
+def write_whole(store: fs.FileSystem, target: str, chunks: Iterable[pa.Buffer | bytes]) -> tuple[int, str]:
+    """Stream the chunks into a file that gets its name once it is whole, and return its size and MD5."""
     folder = posixpath.dirname(target)
     unfinished = f"{folder}/.{uuid.uuid4().hex}.partial"
     size, digest = 0, hashlib.md5(usedforsecurity=False)
