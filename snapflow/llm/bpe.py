@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from itertools import chain
@@ -13,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from snapflow.llm.arrays import byte_rows, list_rows, offsets_of, text_bytes
 from snapflow.llm.bpe_trie import MergeTable
@@ -128,7 +131,14 @@ class _Encoder:
     def _split(self, piece: bytes) -> Iterator[bytes | str]:
         """Its words as bytes, and its special tokens as strings."""
         for number, stretch in enumerate(self._special.split(piece.decode(errors="replace"))):
-            yield from [stretch] if number % 2 else map(str.encode, _WORD.findall(stretch))
+            yield from [stretch] if number % 2 else map(str.encode, _words(stretch))
+
+
+def _words(text: str) -> list[str]:
+    if text.isascii() or "Cn" not in map(unicodedata.category, text):
+        return _WORD.findall(text)
+    # Regex engines disagree on whether the very newest characters are letters, so the one of the format decides.
+    return [word for word, _ in Split(Regex(_WORD.pattern), "isolated").pre_tokenize_str(text)]
 
 
 def _check_supported(config: dict) -> None:
