@@ -60,7 +60,7 @@ def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many of its words are benchmark text, from which items, and the longest match."""
+    """Per document, how many of its words are benchmark text, and from which items."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return find_overlaps(docs, read_table(spark, data_dir, "benchmark")).selectExpr(
         "doc_id",
@@ -69,7 +69,6 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(array_compact(matches.item_id))) AS n_items",
         "sha2(array_join(matches.item_id, ','), 256) AS items_sha256",
         "size(spans) > 0 AS contaminated",
-        "coalesce(array_max(matches.n_words), 0) AS longest_match",
     )
 
 
