@@ -15,19 +15,21 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     other edge moves to the parents of its two ends (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
     Connected Components"). The edges never become more, and a chain is halved at each step.
     """
-    edges = scratch.keep(_tidy(links.selectExpr("a", "b", "true AS moved")))
-    while not edges.where("moved").isEmpty():
+    edges = scratch.keep(_oriented(links))
+    while not _are_stars(edges):
         parents = summarize(edges, "high", "min(low) AS parent")
         ends = split_join(edges, parents, "high")
         ends = split_join(ends, parents.selectExpr("high AS low", "parent AS low_parent"), "low", "left")
-        moved = ends.selectExpr(
-            "if(low = parent, high, parent) AS a",
-            "coalesce(low_parent, low) AS b",
-            "low <> parent OR low_parent IS NOT NULL AS moved",
-        )
-        edges = scratch.keep(_tidy(moved))
+        moved = ends.selectExpr("if(low = parent, high, parent) AS a", "coalesce(low_parent, low) AS b")
+        edges = scratch.keep(_oriented(moved))
     return edges.selectExpr("high AS node", "low AS root")
 
 
-def _tidy(edges: DataFrame) -> DataFrame:
-    return summarize(edges.where("a <> b"), ["greatest(a, b) AS high", "least(a, b) AS low"], "any(moved) AS moved")
+def _oriented(links: DataFrame) -> DataFrame:
+    return links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node with a lesser neighbour has any other edge."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    return summarize(ends, "node", "any(is_high) AND count(*) > 1 AS unsettled").where("unsettled").isEmpty()

@@ -26,8 +26,10 @@ BLOCK_DOCUMENTS = 256
 # A document takes one place in a block for every so many of its shingles.
 _SHINGLES_PER_PLACE = 1024
 
-# Steps 2 and 3 are repeated, at most so often, while some bucket has more than one block outside its largest group.
-_PIVOT_PASSES = 3
+# Tiles copy a text once per block outside its bucket's largest group. While that would be more often than this, steps
+# 2 and 3 are cheaper and are repeated with better pivots. Neither number affects the result.
+_CHEAP_TILE_COPIES = 16
+_PIVOT_PASSES = 8
 
 
 def near_duplicate_groups(
@@ -92,7 +94,7 @@ class _Linker:
             members = self._undecided(_with_group(members.where("doc_id <> pivot"), roots))
             if members.isEmpty():
                 return roots
-            if members.where("outer_blocks > 1").isEmpty():
+            if members.where(f"outer_blocks > {_CHEAP_TILE_COPIES}").isEmpty():
                 break
         return connected_components(self._tile_links(members).union(roots), self._scratch)
 
