@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.llm.arrays import list_rows, offsets_of, ranges, row_numbers, struct_rows
-from snapflow.llm.columns import free_name, sliced_udf
+from snapflow.llm.columns import free_name, sliced_udf, with_fields
 from snapflow.llm.suffix_array import SuffixArray
 from snapflow.llm.words import AT_PUNCTUATION, Words, split_words
 from snapflow.sources.folders import materialize
@@ -55,9 +55,9 @@ def find_overlaps(
     def add_block(rows: DataFrame, search: Callable[..., Column]) -> DataFrame:
         rows = rows.withColumn(found, search("text", "spans"))
         matches = F.sort_array(F.concat("matches", f"{found}.matches"))
-        return rows.withColumns({"n_words": rows[found].n_words, "spans": rows[found].spans, "matches": matches}).drop(found)
+        return with_fields(rows, rows[found].withField("matches", matches)).drop(found)
 
-    blank = docs.withColumns({"n_words": F.lit(0), "spans": F.array().cast(_SPANS), "matches": F.array().cast(_MATCHES)})
+    blank = docs.withColumns({"spans": F.array().cast(_SPANS), "matches": F.array().cast(_MATCHES)})
     return _for_each_block(blank, _searches(benchmark, window, shard_bytes, block_bytes), add_block)
 
 

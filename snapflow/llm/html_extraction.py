@@ -6,6 +6,8 @@ each page votes for the path of its best container, and all are then read at the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +38,8 @@ def winning_paths(pages: DataFrame, templates: int = TEMPLATES_PER_HOST, min_vot
     )
     leading = ranked.where(f"place <= {templates} AND votes >= {max(min_votes, 1)}")
     hosts = summarize(leading, "host", "sort_array(collect_list(struct(place, votes, path))) AS ranking")
-    return hosts.selectExpr("host", f"filter(ranking, x -> x.votes >= {_RUNNER_UP_SHARE} * ranking[0].votes).path AS paths")
+    winning = f"filter(ranking, entry -> entry.votes >= {_RUNNER_UP_SHARE} * ranking[0].votes)"
+    return hosts.selectExpr("host", f"{winning}.path AS paths")
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -57,7 +60,7 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     return with_fields(rows, extract(F.col("html").cast("binary"), paths)).drop(host, paths, spread)
 
 
-def _pages(htmls: pa.Array):
+def _pages(htmls: pa.Array) -> Iterator[Page]:
     return (Page((html or b"").decode(errors="replace")) for html in htmls.to_pylist())
 
 

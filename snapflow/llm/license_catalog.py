@@ -10,8 +10,9 @@ from typing import NamedTuple
 
 # A sentence without one of these is ordinary prose. Each known sentence has one.
 LEGAL_WORDS = (
-    r"(?i)licen[cs]|copyright|©|rights|warrant|permission|redistribut|misrepresent|public\W+domain|\bas\W+is\W+(?:and|with)"
-    r"|advertising\W+materials|source\W+distribution|creative\W*commons|gpl|\bcc(?:0|\W+by)|under\W+(?:the\W+)?(?:mit|bsd|apache|mpl|isc)"
+    r"(?i)licen[cs]|copyright|©|rights|warrant|permission|redistribut|misrepresent|public\W+domain"
+    r"|\bas\W+is\W+(?:and|with)|advertising\W+materials|source\W+distribution|creative\W*commons"
+    r"|gpl|\bcc(?:0|\W+by)|under\W+(?:the\W+)?(?:mit|bsd|apache|mpl|isc)"
 )
 
 # The words with which a sentence puts a work under licences that it goes on to name.
@@ -109,7 +110,9 @@ BEFORE_VERSION = r"(?: (?:public|software|license|[al]?gpl|as published by free
 OR_LATER = r"\bor (?:at your option )?(?:any )?(?:later|newer)\b"
 
 # From the most restrictive to the least.
-CATEGORIES = ("proprietary", "non-commercial", "no-derivatives", "copyleft", "weak-copyleft", "permissive", "public-domain")
+CATEGORIES = (
+    "proprietary", "non-commercial", "no-derivatives", "copyleft", "weak-copyleft", "permissive", "public-domain"
+)
 
 
 class Rule(NamedTuple):

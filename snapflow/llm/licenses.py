@@ -14,9 +14,13 @@ from snapflow.llm.license_catalog import Rule
 
 UNKNOWN = "UNKNOWN"
 
-# A full stop that is not that of an abbreviation, a line without words, or the end of a line that is a tag of its own.
+# A full stop that is not that of an abbreviation, a line without words, or the line end before a licence tag.
 # Other line ends do not count, since licence texts are wrapped.
-_SENTENCE_END = r"(?i)\.(?<!\bv\.|\bver\.|\binc\.|\bltd\.)(?=\s)|\n[^\w\n]*+\n|\n(?=[^\w\n]*+(?:spdx-)?licen[cs]e[\w-]*+:)"
+_SENTENCE_END = (
+    r"(?i)\.(?<!\bv\.|\bver\.|\binc\.|\bltd\.)(?=\s)"
+    r"|\n[^\w\n]*+\n"
+    r"|\n(?=[^\w\n]*+(?:spdx-)?licen[cs]e[\w-]*+:)"
+)
 
 _NORMALISATION = (
     ("licenc", "licens"),
@@ -42,7 +46,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = catalog.RULES) -> Dat
     fitting = free_name(docs, "_fitting")
     rows = docs.withColumn("sentence_ids", _sentence_ids(F.col("text")))
     rows = rows.withColumn(fitting, _fitting_rules(F.col("sentence_ids"), rules))
-    strictest = F.array_min(F.transform(fitting, lambda rule, place: F.struct(rule.rank, place, rule.alias("rule")))).rule
+    ranked = F.transform(fitting, lambda rule, place: F.struct(rule.rank, place, rule.alias("rule")))
+    strictest = F.array_min(ranked).rule
     unnamed = F.when(F.size("sentence_ids") > 0, "unknown").otherwise("none")
     return rows.withColumns(
         {

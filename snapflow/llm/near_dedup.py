@@ -159,6 +159,8 @@ class _Linker:
             f"if(group_id = largest_group, {inner}, {outer}) AS block",
             "explode(sequence(0, outer_blocks - 1 + if(group_id = largest_group, 0, inner_blocks))) AS other",
         )
-        tiles = placed.selectExpr("bucket", "least(block, other) AS i", "greatest(block, other) AS j", "group_id", "text")
+        tiles = placed.selectExpr(
+            "bucket", "least(block, other) AS i", "greatest(block, other) AS j", "group_id", "text"
+        )
         kind = dict(tiles.dtypes)["group_id"]
         return tiles.groupBy("bucket", "i", "j").applyInArrow(joined_groups, f"a {kind}, b {kind}")

@@ -155,7 +155,8 @@ def _search_tile(
     found = [pa.table({"query_id": np.int64([]), "vec_id": np.int64([]), "score": np.float64([])})]
     if not (asking.num_rows and coded.num_rows):
         return found[0]
-    ids, vectors, signs = coded["vec_id"].to_numpy(), quantizer.matrix(coded["embedding"]), quantizer.unpack(coded["code"])
+    ids, vectors = coded["vec_id"].to_numpy(), quantizer.matrix(coded["embedding"])
+    signs = quantizer.unpack(coded["code"])
     scalars = coded["radius"].to_numpy(), coded["alignment"].to_numpy()
     # One more than asked for, since a query may find itself.
     leaders = min(k + 1, len(ids))

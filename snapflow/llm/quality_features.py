@@ -61,7 +61,9 @@ def extract_features(texts: pa.Array, metadata: pa.Array) -> pa.Array:
     )
 
 
-def _statistics(texts: pa.Array, words: Words, word_rows: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _statistics(
+    texts: pa.Array, words: Words, word_rows: np.ndarray, rows: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
     """``rows`` and ``counts`` tell, for each distinct word of each text, the text and how often the word occurs."""
     size, n_words = len(texts), np.diff(words.offsets)
     data, bounds = text_bytes(texts)

@@ -95,7 +95,9 @@ def url_verdicts(pages: DataFrame, labelled: DataFrame, rules: Sequence[UrlRule]
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, the text of its article and where in the page it was found."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
-    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "content_path", "by_consensus")
+    return extracted.selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "content_path", "by_consensus"
+    )
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,9 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its quality score, the class that follows from it, and whether its label was held out."""
     scored = quality.score_quality(read_table(spark, data_dir, "documents"), learn_quality(spark, data_dir))
-    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {quality.THRESHOLD}D) AS predicted")
+    return scored.selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {quality.THRESHOLD}D) AS predicted"
+    )
 
 
 def learn_quality(spark: SparkSession, data_dir: str) -> quality.QualityModel:

@@ -82,7 +82,9 @@ def _split(rows: DataFrame, top: int, bottom: int, max_bytes: int) -> DataFrame:
         "sum(n_bytes) AS shard_bytes",
         f"sum(n_bytes) > {max_bytes} AND min(least) < max(greatest) AS splits",
     )
-    halves = buckets.where("splits").selectExpr("explode(array(prefix || '0', prefix || '1')) AS prefix", "true AS made")
+    halves = buckets.where("splits").selectExpr(
+        "explode(array(prefix || '0', prefix || '1')) AS prefix", "true AS made"
+    )
     existing = buckets.join(halves, "prefix", "left").where(f"made OR length(prefix) = {top}").drop("made")
     return existing.where(f"NOT splits OR length(prefix) = {bottom}")
 

@@ -59,7 +59,8 @@ class SuffixArray:
                 ended = np.flatnonzero((first < end) & (least <= length))
                 found.append(np.stack([starts[ended], first[ended], (end - first)[ended], np.full_like(ended, length)]))
             alive = next_low < next_high
-            starts, least, low, high, length = starts[alive], least[alive], next_low[alive], next_high[alive], length + 1
+            starts, least, low, high = starts[alive], least[alive], next_low[alive], next_high[alive]
+            length += 1
 
         found = np.concatenate(found, axis=1)
         for part in slices(found[2], _MATCHES_AT_ONCE):

@@ -65,13 +65,13 @@ def write_warc(
     with folders.Scratch(spark) as scratch:
         digests = scratch.keep(pages.where(f"length(payload) >= {min_revisit_bytes}").select("page_id", "sha1"))
         copied = summarize(digests, "sha1", "max(page_id) AS refers_to", "count(*) AS copies").where("copies > 1")
-        revisits = scratch.keep(split_join(digests, copied.drop("copies"), "sha1", where="page_id < refers_to").distinct())
-        records = pages.join(revisits, ["page_id", "sha1"], "left").selectExpr(
+        revisits = split_join(digests, copied.drop("copies"), "sha1", where="page_id < refers_to").distinct()
+        records = pages.join(scratch.keep(revisits), ["page_id", "sha1"], "left").selectExpr(
             "page_id", "url", "sha1", "refers_to", "if(refers_to IS NULL, payload, NULL) AS payload"
         )
         write = partial(_write_files, folders.qualified(spark, folder), layout, stamp)
-        written = records.sortWithinPartitions("page_id", "sha1", "url").mapInArrow(write, "path STRING, size_bytes BIGINT")
-        return folders.materialize(written)
+        ordered = records.sortWithinPartitions("page_id", "sha1", "url")
+        return folders.materialize(ordered.mapInArrow(write, "path STRING, size_bytes BIGINT"))
 
 
 def _write_files(root: str, layout: Layout, stamp: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,7 +46,9 @@ def test_the_walk_equals_merging_for_any_merges(seed):
             tokens.append(tokens[left] + tokens[right])
     words = [bytes(word) for size in range(10) for word in product([0, 1], repeat=size)]
     chance.shuffle(words)
-    assert MergeTable(tokens, [0, 1], merges).encode_words(words) == {w: merge_pair_by_pair(list(w), merges) for w in words}
+    assert MergeTable(tokens, [0, 1], merges).encode_words(words) == {
+        w: merge_pair_by_pair(list(w), merges) for w in words
+    }
 
 
 def test_awkward_texts_are_encoded_as_by_the_library_and_round_trip(spark, vocabulary, library):

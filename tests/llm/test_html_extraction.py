@@ -54,8 +54,8 @@ def test_furniture_is_left_out(markup):
         ("<p> a\n\t b </p><p></p><p>c<br>d<p><b>e<i>f</b>g</i>", "a b c d efg"),
         ("1 < 2 &amp;&lt;b&gt; &eacute;&#233;&#xE9; &amp;amp; &unknown; &amp", "1 < 2 &<b> ééé &amp; &unknown; &"),
         (f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
-        ("<article><header><h1>Title</h1>by me</header><section>long part</section><ul><li>a<li>b", "Title long part a b"),
-        ("<main><h2 id=related-work>Work</h2><pre>x <span class=comment># y</span></pre><a>link</a>", "Work x # y link"),
+        ("<article><header><h1>Title</h1>by me</header><section>part</section><ul><li>a<li>b", "Title part a b"),
+        ("<main><h2 id=related-work>Work</h2><pre>x <span class=comment># y</span></pre><a>z</a>", "Work x # y z"),
         ("<nav>only</nav><div class=ad>furniture</div>", ""),
     ],
 )
@@ -64,7 +64,9 @@ def test_text_is_decoded_and_joined(markup, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ /> <!-- <div <p <li <td <tr <a <nav <h1 <header <script div p a =' &# x".split())))
+@given(
+    st.lists(st.sampled_from("< > </ /> <!-- <div <p <li <td <tr <a <nav <h1 <header <script div p a =' &# x".split()))
+)
 def test_any_markup_can_be_read(pieces):
     assert (text := own_text("".join(pieces))) == text.strip()
 
@@ -105,5 +107,9 @@ def test_the_query_returns_the_articles_of_the_sample_pages(spark, sample_dir):
         inside = re.search("(?s)<article>(.*)</article>", markup)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
-    wanted = [(page_id, article(markup)) for page_id, markup in rows(run_sql(sample_dir, "SELECT page_id, html FROM pages"))]
-    assert rows(queries.main_texts(spark, sample_dir), "page_id", "text", "n_chars") == [(*row, len(row[1])) for row in wanted]
+    wanted = [
+        (page_id, article(markup)) for page_id, markup in rows(run_sql(sample_dir, "SELECT page_id, html FROM pages"))
+    ]
+    assert rows(
+        queries.main_texts(spark, sample_dir), "page_id", "text", "n_chars"
+    ) == [(*row, len(row[1])) for row in wanted]

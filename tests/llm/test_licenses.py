@@ -17,14 +17,15 @@ BSD_GRANT = """/* Copyright (c) 2020 Example Inc. All rights reserved.
 BSD_SOURCE = " * 1. Redistributions of source code must retain the above copyright\n *    notice.\n"
 BSD_BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice in the documentation.\n"
 BSD_ADVERTISING = " * 3. All advertising materials mentioning features or use of this software must display a note.\n"
-BSD_ENDORSEMENT = " * No name may be used to endorse or promote products derived from this software without permission.\n"
+BSD_ENDORSEMENT = " * No name may be used to endorse or promote products derived from this software (permission).\n"
 MIT_GRANT = "# Permission is hereby granted, free of charge, to any person obtaining\n# a copy of this software.\n#\n"
 MIT_NOTICE = "# The above copyright notice and this permission notice shall be included in all copies.\n"
-ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is granted"
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is granted"""
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
-GNU_GRANT = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General
-Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any
-later version."""
+GNU_GRANT = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+{}General Public License as published by the Free Software Foundation; either version {} of the License, or
+(at your option) any later version."""
 
 NOTICES = {
     BSD_GRANT + BSD_SOURCE + BSD_BINARY: ["BSD-2-Clause"],
@@ -92,7 +93,9 @@ def test_odd_rows(spark):
 
 
 def test_the_query_finds_the_licence_lines_of_the_sample_in_the_jvm(spark, sample_dir, capsys):
-    lines = {"MIT License": "MIT", "Apache License": "Apache-2.0", "CC BY-NC": "CC-BY-NC-4.0", "GNU General": "GPL-3.0-only"}
+    lines = {
+        "MIT License": "MIT", "Apache License": "Apache-2.0", "CC BY-NC": "CC-BY-NC-4.0", "GNU General": "GPL-3.0-only"
+    }
     scan = queries.document_licenses(spark, sample_dir)
     found = by_id(scan)
     for doc_id, text in rows(run_sql(sample_dir, "SELECT doc_id, text FROM documents")):

@@ -88,7 +88,9 @@ def test_families_chains_and_shared_passages_are_grouped_as_by_all_pairs(spark,
 def test_odd_rows(spark):
     long = words(5, 120_000)
     docs = {
-        **dict(enumerate([None, None, "", " \n\t", "One two", "one\tTWO ", "one two three", "É", "é", "a a a a a a a"])),
+        **dict(
+            enumerate([None, None, "", " \n\t", "One two", "one\tTWO ", "one two three", "É", "é", "a a a a a a a"])
+        ),
         10: " ".join(long),
         11: " ".join(long[:100_000] + words(6, 20_000)),
         12: " ".join(words(7, 500) + long),

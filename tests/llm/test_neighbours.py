@@ -49,7 +49,9 @@ def test_recall_over_many_blocks_with_unequal_lengths_and_a_third_of_copies(spar
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 5.0]), (3, [2.0]), (4, [-(2.0**120), 0.0]), (None, [9.0, 9.0])]
+    usable = [
+        (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 5.0]), (3, [2.0]), (4, [-(2.0**120), 0.0]), (None, [9.0, 9.0])
+    ]
     given = with_clashes(table(spark, [*usable, *enumerate(unusable, 10)], VECTORS), "code", "score", "rank", "pos")
     index = build_index(given)
     found = rows(nearest_neighbours(index, given.where("vec_id = 1 OR vec_id >= 10"), 20))
@@ -61,4 +63,6 @@ def test_no_vectors_no_queries_and_only_equal_vectors(spark):
     nothing, equal = table(spark, [], VECTORS), table(spark, [(n, [1.0, 2.0]) for n in range(4)], VECTORS)
     assert rows(nearest_neighbours(build_index(nothing), equal, 2)) == []
     assert rows(nearest_neighbours(build_index(equal), nothing, 2)) == []
-    assert rows(nearest_neighbours(build_index(equal), equal.where("vec_id = 1"), 2)) == [(1, 1, 0, 5.0), (1, 2, 2, 5.0)]
+    assert rows(
+        nearest_neighbours(build_index(equal), equal.where("vec_id = 1"), 2)
+    ) == [(1, 1, 0, 5.0), (1, 2, 2, 5.0)]

@@ -24,7 +24,9 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(1)
     machine = FactorizationMachine(0.3, random.normal(size=9), random.normal(size=(4, 9)))
     dense = random.normal(size=(20, 9)) * (random.random((20, 9)) < 0.4)
-    pairs = sum(machine.factors[:, i] @ machine.factors[:, j] * dense[:, i] * dense[:, j] for i, j in combinations(range(9), 2))
+    pairs = sum(
+        machine.factors[:, i] @ machine.factors[:, j] * dense[:, i] * dense[:, j] for i, j in combinations(range(9), 2)
+    )
     assert machine.margins(sparse(dense))[0] == pytest.approx(0.3 + dense @ machine.weights + pairs)
 
 
@@ -76,4 +78,6 @@ def test_empty_tables(spark):
     model = train_quality_model(docs, table(spark, [], LABELS))
     assert rows(score_quality(docs, model), "score") == [(0.5,), (0.5,)]
     assert rows(keep_good(docs, model)) == rows(docs)
-    assert rows(score_quality(table(spark, []), train_quality_model(table(spark, []), table(spark, [(1, 1)], LABELS)))) == []
+    assert rows(
+        score_quality(table(spark, []), train_quality_model(table(spark, []), table(spark, [(1, 1)], LABELS)))
+    ) == []

@@ -32,7 +32,9 @@ def test_only_oversized_buckets_are_split(spark, limit):
 
 def test_more_documents_only_split_shards(spark):
     docs = table(spark, [(number, "x" * 100) for number in range(700)])
-    before, after = (dict(rows(assign_shards(part, 4000), "doc_id", "shard")) for part in (docs.where("doc_id < 600"), docs))
+    before, after = (
+        dict(rows(assign_shards(part, 4000), "doc_id", "shard")) for part in (docs.where("doc_id < 600"), docs)
+    )
     assert all(after[doc_id].startswith(shard) for doc_id, shard in before.items())
     assert 0 < sum(after[doc_id] != shard for doc_id, shard in before.items()) < len(before)
 

@@ -51,7 +51,9 @@ def test_broken_chunks_are_refused(body):
 
 def test_odd_pages_round_trip_through_segments_in_many_files(spark, tmp_path):
     long, lookalike = prose(1, 30_000), "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n0\r\n\r\n\x00😀"
-    values = [(1, "u", None), (2, None, ""), (3, "u", long), (4, "u", long), (5, "a b\r\nX: y", lookalike), (None, "u", "")]
+    values = [
+        (1, "u", None), (2, None, ""), (3, "u", long), (4, "u", long), (5, "a b\r\nX: y", lookalike), (None, "u", "")
+    ]
     pages = with_clashes(table(spark, [*values, (1, "u", None)], PAGES), "payload", "sha1", "refers_to")
     folder = tmp_path / "new 100% archives"
     files = write_warc(pages, str(folder), layout=Layout(chunk_bytes=999, segment_bytes=5000, file_bytes=20_000))
