@@ -15,6 +15,11 @@ DEFAULT_BROADCAST_LIMIT = 10 * 2**20
 SALTS = 4096
 SALT_RUN_BITS = 10
 
+# The bit set of a prefilter has at most this many 64-bit words, however many keys are wanted.
+FILTER_WORDS = 2**18
+
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
+
 Keys = str | Sequence[str]
 
 
@@ -23,10 +28,32 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the columns of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate, which starts from the bytes on storage, is within the broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-    return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= limit
+    """Whether the table's rows take no more memory than the broadcast limit.
+
+    Spark's estimate starts from the compressed bytes on storage, so it can only rule a table out. The rows of one that
+    passes are measured, which is a small job.
+    """
+    if _stored_bytes(table) > _broadcast_limit(table):
+        return False
+    texts = (F.col(f"`{name}`").cast("string") for name, kind in table.dtypes if kind.startswith(_VARIABLE_WIDTH))
+    width = sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), F.lit(8 + 8 * len(table.columns)))
+    return (table.select(F.sum(width)).first()[0] or 0) <= _broadcast_limit(table)
+
+
+def lookup_fixed(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", where: str = "true") -> DataFrame:
+    """A :func:`lookup` in a table that does not grow with the data, such as settings, and so need not be measured."""
+    if _stored_bytes(table) > _broadcast_limit(table):
+        return split_join(rows, table, on, how, where)
+    return _join(rows, F.broadcast(table), key_list(on), how, where)
 
 
 def lookup(
@@ -41,11 +68,14 @@ def lookup(
     keys = key_list(on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, where)
+    # Left to itself, Spark would trust its estimate.
+    table = table.hint("merge")
     if not salt_by:
         return split_join(rows, table, keys, how, where)
-    rows = rows.selectExpr("*", f"pmod(hash(shiftright({salt_by}, {SALT_RUN_BITS})), {SALTS}) AS _salt")
-    copies = split_join(rows.selectExpr(*keys, "_salt").distinct(), table, keys)
-    return split_join(rows, copies, [*keys, "_salt"], how, where).drop("_salt")
+    salt = free_name(rows, "_salt")
+    rows = rows.selectExpr("*", f"pmod(hash(shiftright({salt_by}, {SALT_RUN_BITS})), {SALTS}) AS {salt}")
+    copies = split_join(rows.selectExpr(*keys, salt).distinct(), table, keys)
+    return split_join(rows, copies, [*keys, salt], how, where).drop(salt)
 
 
 def split_join(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", where: str = "true") -> DataFrame:
@@ -54,26 +84,32 @@ def split_join(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner",
     The key's hash joins the key. Both sides then get a shuffle that no neighbouring aggregate or window can share,
     which is the condition under which adaptive execution splits a large partition.
     """
-    keys = key_list(on)
-    same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(f'_table_{name}' for name in keys)})"
-    return _join(rows, table, keys, how, where, same_hash)
+    return _join(rows, table, key_list(on), how, where, by_hash=True)
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, *conditions: str) -> DataFrame:
-    renamed = {name: f"_table_{name}" for name in keys}
-    terms = [*(f"{ours} = {theirs}" for ours, theirs in renamed.items()), *conditions]
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: str, by_hash: bool = False) -> DataFrame:
+    renamed = {name: free_name(rows, f"_table_{name}") for name in keys}
+    terms = [where, *(f"{ours} = {theirs}" for ours, theirs in renamed.items())]
+    if by_hash:
+        terms.append(f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})")
     condition = F.expr(" AND ".join(f"({term})" for term in terms))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
-    """Drop the rows whose key is not ``wanted``, but only if that needs no shuffle. It saves work before a join.
+    """Drop rows whose integer key is not ``wanted``, without a shuffle. It saves work before a join.
 
-    If the rows are stored in folders by that key, and ``wanted`` has a plain comparison as a filter, Spark does not
-    even open the other folders.
+    Keys that are too many to broadcast are hashed into a bit set of fixed size, which lets some other rows through.
+    Otherwise, if the rows are stored in folders by that key and ``wanted`` has a plain comparison as a filter, Spark
+    does not even open the other folders.
     """
     keys = wanted.selectExpr(*key_list(on))
-    return rows.join(F.broadcast(keys), key_list(on), "left_semi") if fits_broadcast(keys) else rows
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key_list(on), "left_semi")
+    hashed = f"xxhash64({', '.join(f'bigint({name})' for name in key_list(on))})"
+    word, bit = f"pmod(shiftright({hashed}, 6), {FILTER_WORDS})", f"shiftleft(1L, int({hashed} & 63))"
+    bit_set = summarize(keys, f"{word} AS _word", f"bit_or({bit}) AS _bits")
+    return rows.join(F.broadcast(bit_set), F.expr(f"{word} = _word AND ({bit} & _bits) != 0"), "left_semi")
 
 
 def summarize(rows: DataFrame, by: Keys, *aggregates: str) -> DataFrame:
@@ -93,3 +129,11 @@ def stack(*tables: DataFrame) -> DataFrame:
     Facts from several tables about one key are gathered with a single shuffle by stacking and then summarizing them.
     """
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
