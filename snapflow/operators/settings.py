@@ -6,12 +6,13 @@ that it changes, the whole dictionary ``type:value;type:value``. It is accepted
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snapflow.functions.rule import quoted
-from snapflow.operators.keyed import lookup, summarize
+from snapflow.operators.keyed import lookup_fixed, stack, summarize
 from snapflow.sources.schemas import TYPE_SETTINGS
 
 SHARDS = ("store0", "store1", "store2", "store3")
@@ -35,15 +36,28 @@ LIST_SETTINGS = ("allowed_tenants",)
 BYTES_PER_MB = 1_048_576
 SETTING_COLUMNS = tuple(name for name in TYPE_SETTINGS if name != "resource_type")
 
+# A type's files do not move with an update, so queued work must go on finding them on their shard.
+PINNED_SETTINGS = ("shard_index",)
+
+_PERIOD = ("valid_from", "valid_until")
+_EVER = "TIMESTAMP '0001-01-01 00:00:00Z'"
+
 
 def with_type_key(rows: DataFrame) -> DataFrame:
     """Add ``type_key`` unless the rows have it."""
     return rows if "type_key" in rows.columns else rows.selectExpr("*", "lower(resource_type) AS type_key")
 
 
-def with_settings(rows: DataFrame, settings: DataFrame, *columns: str) -> DataFrame:
-    """Add ``columns`` of each row's settings; they are null for a type without settings."""
-    return lookup(with_type_key(rows), settings.selectExpr("resource_type AS type_key", *columns), "type_key", "left")
+def with_settings(rows: DataFrame, settings: DataFrame, *columns: str, also_on: Sequence[str] = ()) -> DataFrame:
+    """Add ``columns`` of each row's settings; they are null for a type without settings.
+
+    From a :func:`settings_timeline`, each row gets the settings that were in force at its ``enqueued_at``.
+    ``also_on`` names those of the columns that are not added but have to equal the row's.
+    """
+    period = _PERIOD if _PERIOD[0] in settings.columns else ()
+    table = settings.selectExpr("resource_type AS type_key", *columns, *period)
+    in_force = "enqueued_at >= valid_from AND (enqueued_at < valid_until OR valid_until IS NULL)" if period else "true"
+    return lookup_fixed(with_type_key(rows), table, ["type_key", *also_on], "left", in_force).drop(*period)
 
 
 def with_destination(rows: DataFrame, settings: DataFrame, shards: Sequence[str] = SHARDS) -> DataFrame:
@@ -119,49 +133,68 @@ def updated_setting(updates: DataFrame, column: str) -> DataFrame:
 def apply_updates(settings: DataFrame, updates: DataFrame) -> DataFrame:
     """The settings table after the updates. A setting that no accepted update names keeps its start-up values."""
     entries = parse_updates(updates)
-    names = quoted(*map(_setting_of, SETTING_COLUMNS))
-    startup = settings.selectExpr("*", f"explode(array({names})) AS setting")
-    kept = lookup(startup, entries.where("update_accepted").select("setting"), "setting", "left_anti")
-    values = kept.unionByName(entries_in_force(entries), allowMissingColumns=True)
+    replaced = entries.where("update_accepted").select("setting")
+    values = stack(lookup_fixed(_per_setting(settings), replaced, "setting", "left_anti"), entries_in_force(entries))
     return summarize(
         values,
         "resource_type",
         *(
-            f"max(coalesce({name}, {_typed('setting_value', name)})) FILTER (WHERE setting = '{_setting_of(name)}')"
-            f" AS {name}"
+            f"max({_startup_or_entry(name)}) FILTER (WHERE setting = '{_setting_of(name)}') AS {name}"
             for name in SETTING_COLUMNS
         ),
     )
 
 
-def with_settings_as_of(rows: DataFrame, updates: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:
-    """Add settings ``columns`` as the updates alone had left them at each row's ``time``.
+def settings_timeline(settings: DataFrame, updates: DataFrame, pinned: Sequence[str] = PINNED_SETTINGS) -> DataFrame:
+    """The settings table with one row per type and period, from ``valid_from`` up to ``valid_until`` or without end.
 
-    The updates become a timeline of periods per type, so that each row meets exactly one period.
+    Each setting keeps its start-up values until its first accepted update. The ``pinned`` ones keep them for good.
     """
-    history = entry_history(parse_updates(updates)).where(
-        f"setting IN ({quoted(*map(_setting_of, columns))}) AND effective_from IS DISTINCT FROM replaced_at"
+    entries = parse_updates(updates).where(~F.col("setting").isin([_setting_of(name) for name in pinned]))
+    first_updates = summarize(entries.where("update_accepted"), "setting", "min(effective_from) AS replaced_at")
+    startup = lookup_fixed(_per_setting(settings), first_updates, "setting", "left")
+    history = stack(startup.selectExpr("*", f"{_EVER} AS effective_from"), entry_history(entries))
+    return _periods(history, {name: _startup_or_entry(name) for name in SETTING_COLUMNS})
+
+
+def with_settings_as_of(rows: DataFrame, updates: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:
+    """Add settings ``columns`` as the updates alone had left them at each row's ``time``."""
+    timeline = _periods(
+        entry_history(parse_updates(updates)), {name: _typed("setting_value", name) for name in columns}
+    )
+    return with_settings(rows.selectExpr("*", f"{time} AS enqueued_at"), timeline, *columns).drop("enqueued_at")
+
+
+def _periods(history: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Cut each type's time wherever one of its ``values`` begins or ends, so that a row meets exactly one period."""
+    lasting = history.where(
+        f"setting IN ({quoted(*map(_setting_of, values))}) AND effective_from IS DISTINCT FROM replaced_at"
     )
-    changes = history.selectExpr(
-        "resource_type AS type_key",
-        "setting",
-        "stack(2, effective_from, setting_value, replaced_at, NULL) AS (_since, value)",
-    ).where("_since IS NOT NULL")
+    changes = lasting.selectExpr("*", "stack(2, effective_from, true, replaced_at, false) AS (valid_from, begins)")
     # The struct tells a value that was withdrawn from one that did not change; a new value outranks the withdrawal.
     instants = summarize(
-        changes,
-        ["type_key", "_since"],
-        *(f"max(struct(value)) FILTER (WHERE setting = '{_setting_of(name)}') AS {name}" for name in columns),
+        changes.where("valid_from IS NOT NULL"),
+        ["resource_type", "valid_from"],
+        *(
+            f"max(struct(IF(begins, {value}, NULL) AS value)) FILTER (WHERE setting = '{_setting_of(name)}') AS {name}"
+            for name, value in values.items()
+        ),
     )
-    so_far = "OVER (PARTITION BY type_key ORDER BY _since)"
-    periods = instants.selectExpr(
-        "type_key",
-        "_since",
-        f"lead(_since) {so_far} AS _until",
-        *(_typed(f"(last({name}, true) {so_far}).value", name) + f" AS {name}" for name in columns),
+    so_far = "OVER (PARTITION BY resource_type ORDER BY valid_from)"
+    return instants.selectExpr(
+        "resource_type",
+        "valid_from",
+        f"lead(valid_from) {so_far} AS valid_until",
+        *(f"(last({name}, true) {so_far}).value AS {name}" for name in values),
     )
-    in_period = f"{time} >= _since AND ({time} < _until OR _until IS NULL)"
-    return lookup(with_type_key(rows), periods, "type_key", "left", in_period).drop("_since", "_until")
+
+
+def _per_setting(settings: DataFrame) -> DataFrame:
+    return settings.selectExpr("*", f"explode(array({quoted(*map(_setting_of, SETTING_COLUMNS))})) AS setting")
+
+
+def _startup_or_entry(column: str) -> str:
+    return f"coalesce({column}, {_typed('setting_value', column)})"
 
 
 def _setting_of(column: str) -> str:
