@@ -1,13 +1,17 @@
 """Strict JSON parsing on top of ``from_json``. The functions here take and return SQL text.
 
 On its own ``from_json`` stops after the first value and forgives some bad syntax, so it would silently lose the
-second document of a line and accept one with trailing text.
+second document of a line and accept one with trailing text. It also refuses long names, and rounds the numbers of an
+object that it returns as text. Here nothing depends on the length or depth of a value.
 """
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cache
+
+from pyspark.sql.types import DataType, MapType, StructType
 
 _NO_LIMIT = 2**31 - 1
 _STRICT = f"""map(
@@ -19,6 +23,11 @@ _LOSSLESS_TIMES = r"map('timestampFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSSXXX',
 _SPACE = r"[ \t\r]*+"
 _STRING = r'"[^"\\]*+(?:\\.?[^"\\]*+)*+"?'
 _UP_TO_NEXT_OBJECT = rf'(?s)(?!{_SPACE}\z)(?:{_STRING}|[^"}}]++|\}}(?!{_SPACE}\{{))*+\}}?'
+_UP_TO_NEXT_BRACE = rf'(?s)\G(?:{_STRING}|[^"{{}}]++)*+[{{}}]'
+
+# The one limit of the parser that no option lifts, and a name that might come near it.
+_NAME_LIMIT = 50_000
+_LONG_NAME = rf'(?="(?:[^"\\]|\\.){{{_NAME_LIMIT // 4}}}+){_STRING}\s*+:'
 
 # A name that no input can know.
 _SEAL = f"_{secrets.token_hex(8)}"
@@ -29,32 +38,93 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def parse_object(text: str, fields: Mapping[str, str], padding: Mapping[str, str] | None = None) -> str:
-    """A struct of ``fields`` if ``text`` is exactly one JSON object of those types, else null.
+def parse_object(text: str, fields: Mapping[str, str], *more: str) -> str:
+    """A struct of ``fields`` and any ``more`` expressions if ``text`` is exactly one JSON object of those types.
 
     The text is parsed as the first item of a list whose second is a seal. Finding the seal in that place proves that
-    the parser read all of the text, and read it as one value. ``padding`` names further fields that are added as
-    nulls without being read.
+    the parser read all of the text, and read it as one value. Otherwise the result is null.
     """
-    sealed = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
+    is_long = f"octet_length({text}) > {_NAME_LIMIT}"
+    sealed = f"""concat('{{"{_SEAL}":[', IF({is_long}, {_names_as_values(text)}, {text}), ',{{"{_SEAL}":true}}]}}')"""
     item = ", ".join(f"{name} {kind}" for name, kind in {**fields, _SEAL: "BOOLEAN"}.items())
     parsed = f"from_json({sealed}, '{_SEAL} ARRAY<STRUCT<{item}>>, corrupt STRING', {_STRICT})"
     first, second = f"get(_json.{_SEAL}, 0)", f"get(_json.{_SEAL}, 1)"
-    is_whole = f"_json.corrupt IS NULL AND {first} IS NOT NULL AND {second}.{_SEAL}"
-    values = [f"{first}.{name} AS {name}" for name in fields]
-    values += [f"CAST(NULL AS {kind}) AS {name}" for name, kind in (padding or {}).items()]
-    return _let("_json", parsed, f"IF({is_whole}, struct({', '.join(values)}), NULL)")
+    whole = _let("_json", parsed, f"IF(_json.corrupt IS NULL AND {second}.{_SEAL}, {first}, NULL)")
+    values = [f"{_names_restored(f'_whole.{name}', _type_of(kind))} AS {name}" for name, kind in fields.items()]
+    return _let("_whole", whole, f"IF(_whole IS NULL, NULL, struct({', '.join([*values, *more])}))")
+
 
+def parse_objects(line: str, parse: Callable[[str], str]) -> str:
+    """An array of the JSON objects that follow each other on ``line``; null if it holds anything else.
 
-def parse_objects(line: str, fields: Mapping[str, str], padding: Mapping[str, str] | None = None) -> str:
-    """An array of the JSON objects that follow each other on ``line``; null if it holds anything else."""
-    texts = f"regexp_extract_all({line}, r'{_UP_TO_NEXT_OBJECT}', 0)"
-    each = f"transform({texts}, _text -> {parse_object('_text', fields, padding)})"
-    several = _let("_objects", each, "IF(forall(_objects, _object -> _object IS NOT NULL), _objects, NULL)")
+    ``parse`` turns SQL for the text of one object into its :func:`parse_object`.
+    """
     # Most lines hold one object, so only the others are searched for the places where objects meet.
-    return _let("_only", parse_object(line, fields, padding), f"IF(_only IS NULL, {several}, array(_only))")
+    is_plain = rf"startswith({line}, '{{') AND {line} NOT RLIKE r'\}}{_SPACE}\{{'"
+    texts = f"IF({is_plain}, array({line}), regexp_extract_all({line}, r'{_UP_TO_NEXT_OBJECT}', 0))"
+    each = f"transform({texts}, _text -> {parse('_text')})"
+    return _let("_objects", each, "IF(forall(_objects, _object -> _object IS NOT NULL), _objects, NULL)")
+
+
+def without_objects_named(text: str, name: str) -> str:
+    """The text with that name taken off every object that has it, so that a parser checks but does not read them."""
+    return rf"""regexp_replace({text}, r'"{name}"(?={_SPACE}:{_SPACE}\{{)', '""')"""
+
+
+def source_of(text: str, outer: str, inner: str) -> str:
+    """The object ``inner`` of the object ``outer`` exactly as a sound document spells it; null if there is none.
+
+    The text is cut after each brace outside a string, and the pieces are counted off by their depth.
+    """
+    step = f"""CASE
+        WHEN _at.last > 0 THEN _at
+        WHEN endswith(_piece, '}}') THEN named_struct(
+            'place', _at.place + 1, 'depth', _at.depth - 1, 'inside', _at.inside AND _at.depth > 2, 'first', _at.first,
+            'last', IF(_at.first > 0 AND _at.depth = 3, _at.place, 0))
+        ELSE named_struct(
+            'place', _at.place + 1, 'depth', _at.depth + 1, 'inside', _at.inside OR _at.depth = 1 AND {_opens(outer)},
+            'first', IF(_at.inside AND _at.depth = 2 AND {_opens(inner)}, _at.place, _at.first), 'last', 0) END"""
+    start = "named_struct('place', 1, 'depth', 0, 'inside', false, 'first', 0, 'last', 0)"
+    found = "IF(_at.last > 0, '{' || array_join(slice(_pieces, _at.first + 1, _at.last - _at.first), ''), NULL)"
+    pieces = f"regexp_extract_all({text}, r'{_UP_TO_NEXT_BRACE}', 0)"
+    return _let("_pieces", pieces, f"aggregate(_pieces, {start}, (_at, _piece) -> {step}, _at -> {found})")
+
+
+def render_string(text: str) -> str:
+    """A text as a JSON string; null stays null."""
+    return rf"regexp_substr(to_json(array({text})), '(?s)\".*\"')"
 
 
 def render_object(*fields: str) -> str:
     """One JSON object of the given columns, with times in UTC to the microsecond."""
     return f"to_json(struct({', '.join(fields)}), {_LOSSLESS_TIMES})"
+
+
+def _opens(name: str) -> str:
+    """Whether ``_piece`` ends with the name, of which any letter may be escaped, and an opening brace."""
+    letters = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    return rf"""(endswith(_piece, ',"{name}":{{') OR _piece RLIKE r'"(?<!\\"){letters}"{_SPACE}:{_SPACE}\{{\z')"""
+
+
+def _names_as_values(text: str) -> str:
+    """Each member with a long name becomes two: one whose value is the name, and one with the value."""
+    up_to_name = rf'(?s)\G((?:[^"]++|(?!{_LONG_NAME}){_STRING})*+)({_STRING})'
+    return f"""regexp_replace({text}, r'{up_to_name}', '$1"{_SEAL}_name":$2,"{_SEAL}_value"')"""
+
+
+def _names_restored(value: str, kind: DataType) -> str:
+    """Undo :func:`_names_as_values` in the maps of a parsed value. To a struct, such members are unknown fields."""
+    if isinstance(kind, MapType):
+        keys = f"transform(_entries, _entry -> IF(_entry.key = '{_SEAL}_name', _entry.value, _entry.key))"
+        values = f"filter(_entries, _entry -> _entry.key != '{_SEAL}_name').value"
+        rebuilt = f"map_from_arrays(array_remove({keys}, '{_SEAL}_value'), {values})"
+        return f"IF({value}['{_SEAL}_name'] IS NULL, {value}, {_let('_entries', f'map_entries({value})', rebuilt)})"
+    if isinstance(kind, StructType) and "map<" in kind.simpleString():
+        fields = (f"{_names_restored(f'{value}.{field.name}', field.dataType)} AS {field.name}" for field in kind)
+        return f"IF({value} IS NULL, NULL, struct({', '.join(fields)}))"
+    return value
+
+
+@cache
+def _type_of(kind: str) -> DataType:
+    return DataType.fromDDL(kind)

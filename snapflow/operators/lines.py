@@ -6,9 +6,12 @@ of its documents is used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from snapflow.functions.json_text import parse_objects
+from snapflow.functions.json_text import parse_object, parse_objects, render_string, source_of, without_objects_named
 from snapflow.operators.keyed import summarize
 from snapflow.operators.ordered import with_running_totals
 from snapflow.sources.schemas import ADDED_IN_V5, DOCUMENT_V3, DOCUMENT_V5, Schema
@@ -17,6 +20,7 @@ LINE_BYTES = "(octet_length(line_text) + 1L)"
 
 # The one spelling of the schema_version setting that selects version 5; every other selects version 3.
 V5_SETTING = "5.0"
+SCHEMA_USED = f"IF(schema_version = '{V5_SETTING}', 'v5', 'v3')"
 
 
 def with_line_positions(lines: DataFrame, snapshots: DataFrame | None = None, size: str = LINE_BYTES) -> DataFrame:
@@ -41,27 +45,46 @@ def explode_documents(lines: DataFrame, fields: Schema = DOCUMENT_V3) -> DataFra
     """One row per document, with its ``doc_no`` on the line and its ``fields``, in place of ``line_text``.
 
     A broken line gives a single row of nulls in which ``is_broken`` is true. A blank line gives none.
+    ``resource.properties`` has no fixed fields, so it is kept as JSON text, exactly as the line spells it.
     """
-    return _explode(lines, parse_objects("line_text", fields))
+    return _explode(lines, fields, lambda text, *more: parse_object(text, fields, *more))
 
 
 def explode_versioned_documents(lines: DataFrame) -> DataFrame:
     """Like :func:`explode_documents`, reading each line by its ``schema_version`` into the fields of version 5."""
-    v5, v3 = parse_objects("line_text", DOCUMENT_V5), parse_objects("line_text", DOCUMENT_V3, padding=ADDED_IN_V5)
-    versioned = lines.selectExpr("*", f"IF(schema_version = '{V5_SETTING}', 'v5', 'v3') AS schema_used")
-    return _explode(versioned, f"IF(schema_used = 'v5', {v5}, {v3})")
 
+    def parse(text: str, *more: str) -> str:
+        padding = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in ADDED_IN_V5.items())
+        v5, v3 = parse_object(text, DOCUMENT_V5, *more), parse_object(text, DOCUMENT_V3, *padding, *more)
+        return f"IF(schema_used = 'v5', {v5}, {v3})"
+
+    versioned = lines.selectExpr("*", f"{SCHEMA_USED} AS schema_used")
+    return _explode(versioned, DOCUMENT_V5, parse)
+
+
+def _explode(lines: DataFrame, fields: Schema, parse: Callable[..., str]) -> DataFrame:
+    has_properties = fields.get("resource") == DOCUMENT_V3["resource"]
+
+    def parse_around_properties(text: str) -> str:
+        return parse(without_objects_named(text, "properties"), f"{text} AS _source")
 
-def _explode(lines: DataFrame, documents: str) -> DataFrame:
+    documents = parse_objects("line_text", parse_around_properties if has_properties else parse)
     exploded = f"posexplode(coalesce({documents}, array(NULL))) AS (doc_no, _document)"
-    return lines.selectExpr("* EXCEPT (line_text)", exploded).selectExpr(
+    rows = lines.selectExpr("* EXCEPT (line_text)", exploded).selectExpr(
         "* EXCEPT (_document)", "_document IS NULL AS is_broken", "_document.*"
     )
+    if not has_properties:
+        return rows
+    properties = f"coalesce({source_of('_source', 'resource', 'properties')}, {render_string('resource.properties')})"
+    # A generator, so that Spark does not copy the search into every use of the resource.
+    rows = rows.selectExpr("* EXCEPT (_source)", f"explode(array({properties})) AS _properties")
+    resource = F.col("resource").withField("properties", F.col("_properties"))
+    return rows.withColumn("resource", resource).drop("_properties")
 
 
 def with_document_counts(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by its ``document_count`` and ``builtin_count``, or else keep it as ``broken_text``."""
-    documents = parse_objects("line_text", {"is_builtin": DOCUMENT_V3["is_builtin"]})
+    documents = parse_objects("line_text", lambda text: parse_object(text, {"is_builtin": DOCUMENT_V3["is_builtin"]}))
     return lines.selectExpr("*", f"explode(array({documents})) AS _documents").selectExpr(
         "* EXCEPT (line_text, _documents)",
         "coalesce(array_size(_documents), 0) AS document_count",
@@ -76,7 +99,7 @@ def broken_lines(lines: DataFrame) -> DataFrame:
         "line_id",
         "snapshot_id",
         f"{LINE_BYTES} AS line_bytes",
-        f"IF({parse_objects('line_text', {})} IS NULL, line_text, NULL) AS line_text",
+        f"IF({parse_objects('line_text', lambda text: parse_object(text, {}))} IS NULL, line_text, NULL) AS line_text",
     )
     reason = r"""CASE WHEN line_text RLIKE r'\A\s*+\[' THEN 'a list instead of objects'
                       WHEN line_text NOT RLIKE r'\A\s*+\{' THEN 'does not start with an object'

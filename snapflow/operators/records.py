@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.functions.ids import repair_id
 from snapflow.functions.scopes import hash_range, owning_tenant, scope_hash, scope_id, scope_type
-from snapflow.operators.keyed import Keys, key_list, lookup, summarize
+from snapflow.operators.keyed import Keys, key_list, summarize
 from snapflow.operators.settings import with_settings
 from snapflow.sources.schemas import DOCUMENT_V5, RESOURCE
 
@@ -25,14 +25,10 @@ def with_allow_list(records: DataFrame, settings: DataFrame, *more_settings: str
 
     Without a list everything passes; with one, only records whose ``home_tenant`` is on it do.
     """
-    members = settings.selectExpr(
-        "resource_type AS type_key",
-        "explode(array_distinct(transform(allowed_tenants, tenant -> lower(tenant)))) AS _reporter",
-        "true AS _is_listed",
-    )
+    members = "explode(array_distinct(transform(allowed_tenants, tenant -> lower(tenant)))) AS _reporter"
     checked = with_settings(records, settings, "allowed_tenants IS NOT NULL AS _has_list", *more_settings)
     checked = checked.selectExpr("*", "IF(_has_list, lower(home_tenant), NULL) AS _reporter")
-    return lookup(checked, members, ["type_key", "_reporter"], "left").selectExpr(
+    return with_settings(checked, settings, members, "true AS _is_listed", also_on=["_reporter"]).selectExpr(
         "* EXCEPT (_has_list, _reporter, _is_listed)",
         "_has_list IS TRUE AS has_list",
         "_has_list IS NOT TRUE OR _is_listed IS TRUE AS is_allowed",
@@ -94,26 +90,26 @@ def first_invalid(records: DataFrame, by: Keys, order: Sequence[str], size: int
     return records.where("fate = 'invalid'").selectExpr("*", f"{number} AS sample_no").where(f"sample_no <= {size}")
 
 
-def repair_ids(records: DataFrame) -> DataFrame:
-    """Repair ``resource_id`` and ``resource.id``, each by itself, and leave every other field as it is."""
-    nested = F.col("resource").withField("id", repair_id("resource.id"))
-    return records.withColumns({"resource_id": repair_id("resource_id"), "resource": nested})
+def repair_ids(records: DataFrame, only: str = "true") -> DataFrame:
+    """Repair ``resource_id`` and ``resource.id``, each by itself, of the records for which ``only`` holds."""
+
+    def repaired(name: str) -> Column:
+        return F.when(F.expr(only), repair_id(name)).otherwise(F.col(name))
+
+    nested = F.col("resource").withField("id", repaired("resource.id"))
+    return records.withColumns({"resource_id": repaired("resource_id"), "resource": nested})
 
 
 def with_document_text(documents: DataFrame) -> DataFrame:
     """Add ``content``: the document as one line of JSON.
 
-    ``resource.properties`` has no fixed fields, so it is held as JSON text. It is put back as an object, by opening
-    the two braces that end the rest of the document.
+    ``resource.properties`` is JSON text already. It is put back untouched, by opening the two braces that end the rest
+    of the document.
     """
-    is_object = "json_object_keys(resource.properties) IS NOT NULL AND endswith(resource.properties, '}')"
     outer = ", ".join(name for name in DOCUMENT_V5 if name != "resource")
     inner = ", ".join(f"resource.{name}" for name in RESOURCE if name != "properties")
-    resource = f"IF(resource IS NULL, NULL, struct({inner}, IF(_is_object, NULL, resource.properties) AS properties))"
+    rest = f"struct({outer}, IF(resource IS NULL, NULL, struct({inner})) AS resource)"
     reopened = "string(substring(binary(_rest), 1, octet_length(_rest) - 2)), IF(endswith(_rest, '{}}'), '', ',')"
-    content = rf"""IF(_is_object, concat({reopened}, '"properties":', resource.properties, '}}}}\n'), _rest || '\n')"""
-    return (
-        documents.selectExpr("*", f"{is_object} AS _is_object")
-        .selectExpr("*", f"to_json(struct({outer}, {resource} AS resource), map('ignoreNullFields', 'true')) AS _rest")
-        .selectExpr("* EXCEPT (_is_object, _rest)", f"{content} AS content")
-    )
+    content = rf"""coalesce(concat({reopened}, '"properties":', resource.properties, '}}}}\n'), _rest || '\n')"""
+    rendered = documents.selectExpr("*", f"to_json({rest}, map('ignoreNullFields', 'true')) AS _rest")
+    return rendered.selectExpr("* EXCEPT (_rest)", f"{content} AS content")

@@ -5,9 +5,13 @@ from __future__ import annotations
 import json
 import random
 
-from snapflow.operators.lines import explode_documents
+import pytest
+
+from snapflow.operators.lines import broken_lines, explode_documents, with_document_counts
+from snapflow.operators.messages import parse_messages
 from snapflow.operators.records import with_document_text
 from snapflow.sources.schemas import DOCUMENT_V5
+from tests import made_up
 from tests.compare import rows
 
 TRICKY = [
@@ -98,3 +102,39 @@ def test_documents_are_written_as_they_were_read(spark):
     written = [text for _, text in rows(with_document_text(explode_documents(frame, DOCUMENT_V5)), "n", "content")]
     assert [json.loads(text) for text in written] == documents
     assert all(text.index("\n") == len(text) - 1 for text in written)
+
+
+LONG_NAME = 'k"\U0001f642' * 20_000
+EXTREME_PROPERTIES = {
+    "decimals": '{"a": 12345678901234567890.123456789,"b":[0.1234567890123456789, 1.10, -0, 1e400, 1E-400]}',
+    "long number": f'{{"n":{"9" * 1100}}}',
+    "deep objects": '{"a":' * 1200 + "1.50" + "}" * 1200,
+    "deep lists": '{"a":' + "[" * 1200 + "]" * 1200 + "}",
+    "long name": json.dumps({LONG_NAME: {"x" * 50_001: 1}}),
+    "lookalikes": r'{"properties":{"resource":{"properties":{}}},"text":"\"properties\":{ }} \\"}',
+}
+
+
+@pytest.mark.parametrize("properties", EXTREME_PROPERTIES.values(), ids=EXTREME_PROPERTIES)
+def test_properties_arrive_unchanged_and_all_readers_find_their_line_sound(spark, properties):
+    decoys = r'"properties":{"no":1},"x":{"resource":{"properties":{"no":2}}},"y\"resource":{"properties":{"no":3}}'
+    resource = f'{{"z":[{{"properties":{{}}}}],"properties" : {properties},"tags":{{}}}}'
+    document = rf'{{{decoys}, "res\u006Furce" : {resource}}}'
+    lines = spark.createDataFrame([(1, 1, document * 2)], "line_id BIGINT, snapshot_id BIGINT, line_text STRING")
+    written = rows(with_document_text(explode_documents(lines, DOCUMENT_V5)), "content")
+    assert written == [(f'{{"resource":{{"tags":{{}},"properties":{properties}}}}}\n',)] * 2
+    assert rows(with_document_counts(lines), "document_count") == [(2,)]
+    assert broken_lines(lines).isEmpty()
+
+
+def test_names_of_any_length_are_kept_in_documents_and_message_bodies(spark):
+    tags = {"a": "x" * 60_000, LONG_NAME: None, "n" * 50_001: "v", "z": "1"}
+    known = {"additional": tags, "resource": {"tags": tags}}
+    line = json.dumps({**known, "u" * 60_000: [1]})
+    frame = spark.createDataFrame([(1, line), (2, line.replace('": [1]', '"'))], "n INT, line_text STRING")
+    sound, broken = rows(with_document_text(explode_documents(frame, DOCUMENT_V5)), "is_broken", "content")
+    assert (json.loads(sound[1]), broken[0]) == (known, True)
+
+    body = json.dumps(made_up.await_body(1, notification={"tags": tags}))
+    parsed = parse_messages(spark.createDataFrame([("await_copy", body)], "stage STRING, body STRING"), "await_copy")
+    assert tuple(parsed.select("is_valid", "notification.tags").first()) == (True, tags)
