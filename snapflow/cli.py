@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -33,7 +34,11 @@ class Commands:
         self._spark = spark
         self._arguments = arguments
         self._inputs = Inputs(spark, arguments.input)
-        self._options = Options(sidecars=Destination(*arguments.sidecars) if arguments.sidecars else None)
+        self._options = Options(
+            segment_ttl_s=arguments.segment_ttl,
+            sidecars=Destination(*arguments.sidecars) if arguments.sidecars else None,
+            updated_settings=arguments.updated_settings,
+        )
 
     def import_files(self) -> None:
         """load the files SNAPSHOT_ID.json in --input as the table of lines in --output"""
@@ -98,7 +103,10 @@ class Commands:
 
     def query(self) -> None:
         """write the result of one query to a new Parquet folder"""
-        all_queries()[self._arguments.name](self._spark, self._arguments.input).write.parquet(self._arguments.output)
+        query, now = all_queries()[self._arguments.name], self._now()
+        clock = {"now": now, "as_of": now, "clock_times": [now]}
+        taken = {name: value for name, value in clock.items() if name in inspect.signature(query).parameters}
+        query(self._spark, self._arguments.input, **taken).write.parquet(self._arguments.output)
 
     def _now(self) -> datetime:
         return self._arguments.now or wall_clock()
@@ -124,7 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
     parser = argparse.ArgumentParser(prog="snapflow", description=__doc__)
-    parser.set_defaults(now=None, sidecars=None)
+    parser.set_defaults(now=None, sidecars=None, segment_ttl=Options.segment_ttl_s, updated_settings=False)
     chooser = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
     for name, method in vars(Commands).items():
@@ -134,12 +142,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     commands["stage"].add_argument("name", choices=service.STAGE_JOBS)
     commands["query"].add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    streaming = ("stream_fanout", "serve")
-    publishing = ("fanout", "resume", "stage", *streaming)
-    for name in (*publishing, "replay", "groom"):
+    batch, streaming = ("fanout", "resume", "stage"), ("stream_fanout", "serve")
+    publishing = (*batch, *streaming)
+    for name in (*publishing, "replay", "groom", "query"):
         commands[name].add_argument("--now", type=iso_time, help="clock time to work with, instead of the present")
     for name in publishing:
         commands[name].add_argument("--sidecars", nargs=2, metavar=("ACCOUNT", "QUEUE"), help="write sidecar files")
+        commands[name].add_argument(
+            "--segment-ttl", type=int, default=Options.segment_ttl_s, help="seconds that a segment message lives"
+        )
+    for name in (*batch, "stream_fanout"):
+        commands[name].add_argument(
+            "--updated-settings", action="store_true", help="apply the updates in force when each message was queued"
+        )
     for name in streaming:
         commands[name].add_argument("--every", help="keep running with this trigger interval, such as '1 minute'")
     return parser

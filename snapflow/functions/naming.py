@@ -5,8 +5,9 @@ from snapflow.functions.rule import rule
 CONTAINER_PREFIX = "snap-"
 _CONTAINER = rf"(?s)\A{CONTAINER_PREFIX}(.*)-((?!0000)[0-9]{{4}})([0-9]{{2}})([0-9]{{2}})([0-9]{{2}})\z"
 
-_PLAIN_NAME = r"\A(?![._])[^/\\:=\p{Cntrl}]++\z"
+_REFUSED_STEP = r"\A\.{0,2}\z|\x00"
 _MAX_NAME_BYTES = 255
+_MAX_PATH_BYTES = 1024
 
 
 @rule("STRING", "TIMESTAMP", "INT")
@@ -42,8 +43,13 @@ def sidecar_file(data_path: str) -> str:
     return rf"regexp_replace({data_path}, r'\.json\z', '_meta.json')"
 
 
-@rule("STRING")
-def safe_folder_name(name: str) -> str:
-    """The name itself, or its digest if as a folder it would leave its parent, be hidden or be refused."""
-    is_plain = f"{name} RLIKE r'{_PLAIN_NAME}' AND octet_length({name}) <= {_MAX_NAME_BYTES}"
-    return f"IF({is_plain}, {name}, concat('~', md5({name})))"
+@rule("STRING", "STRING")
+def safe_folder_name(name: str, root: str) -> str:
+    """The name itself, or ``~`` and its MD5 if as a folder it would leave its parent or be refused below ``root``.
+
+    Slashes make subfolders. No step may be empty, ``.``, ``..`` or too long; HDFS also refuses colons.
+    """
+    refused = f"step RLIKE r'{_REFUSED_STEP}' OR octet_length(step) > {_MAX_NAME_BYTES}"
+    is_unusable = f"""exists(split({name}, '/'), step -> {refused}) OR octet_length({name}) > {_MAX_PATH_BYTES}
+                      OR {root} RLIKE '^(hdfs|viewfs):' AND contains({name}, ':')"""
+    return f"IF({is_unusable}, concat('~', md5({name})), {name})"

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from snapflow.operators.blocks import cells_of_ranges, cut_ranges, with_offsets
+from snapflow.operators.guards import check_segment_messages
 from snapflow.operators.keyed import lookup, summarize
 from snapflow.operators.lines import explode_versioned_documents, file_lengths, with_document_counts
 from snapflow.operators.notifications import snapshot_settings
 from snapflow.sources.folders import Scratch
 from snapflow.sources.named_files import write_files
 from snapflow.sources.schemas import DOCUMENT_V5
-from snapflow.sources.snapshot_files import read_snapshot_lines
+from snapflow.sources.snapshot_files import fetch_segments, read_snapshot_lines
 from snapflow.sources.store import Store
 
-STAGING = "staging"
+STAGING, FETCHED = "staging", "fetched"
 
 
 def stage_block_bytes(store: Store, lines: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -73,6 +74,13 @@ def check_snapshot_files(store: Store, files_dir: str) -> DataFrame:
         return store.save("reports/snapshot_files", files)
 
 
+def fetch_open(store: Store, messages: DataFrame, settings: DataFrame, files_dir: str) -> DataFrame:
+    """Copy just the segments that stage four would process from snapshot files to ``fetched``, and report on each."""
+    decided = check_segment_messages(messages, settings, store.progress.read(), store.blobs.read())
+    fetched = fetch_segments(decided.where("outcome = 'process'"), files_dir, store.path(FETCHED))
+    return store.save("reports/fetched_segments", fetched)
+
+
 def conform_versions(store: Store, lines: DataFrame, notifications: DataFrame, settings: DataFrame) -> DataFrame:
     """Store the documents of both schema versions as one table, and return it.
 

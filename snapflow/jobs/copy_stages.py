@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from snapflow.functions.times import instant
 from snapflow.jobs.run import Run
-from snapflow.operators.blocks import blocks_staged_by, count_arrivals, merge_staged, reassemble
+from snapflow.operators.blocks import blocks_staged_by, count_arrivals, reassemble, superseding_entries
 from snapflow.operators.dead_letters import describe_notifications
 from snapflow.operators.guards import NOT_READY, check_await_messages, check_copy_messages, check_notifications
 from snapflow.operators.keyed import prefilter
@@ -41,28 +41,24 @@ def start_copy(run: Run, notifications: DataFrame) -> DataFrame:
     return decided
 
 
-def copy_blocks(run: Run, messages: DataFrame, compact: bool = True) -> DataFrame:
+def copy_blocks(run: Run, messages: DataFrame) -> DataFrame:
     """Stage two: upsert the blocks of the messages into the ledger of staged blocks.
 
-    Frequent small runs switch ``compact`` off. They then only append, which is enough, because every reader of the
-    ledger takes the latest row of a block.
+    Appending is enough for that, because every reader of the ledger takes the latest row of a block.
     """
     ledger = run.store.staged
     decided = run.keep(check_copy_messages(messages, run.settings, run.store.blobs.read()))
-    incoming = blocks_staged_by(decided.where("outcome = 'copy'"), run.now)
-    run.together(
-        lambda: ledger.replace(merge_staged(ledger.read(), incoming)) if compact else ledger.receive(incoming),
-        lambda: run.set_aside(decided),
-    )
+    copying = decided.where("outcome = 'copy'")
+    entries = superseding_entries(prefilter(ledger.read(), copying, "snapshot_id"), blocks_staged_by(copying, run.now))
+    run.together(lambda: ledger.append(entries), lambda: run.set_aside(decided))
     return decided
 
 
 def await_copy(run: Run, messages: DataFrame, by_content: bool = False) -> DataFrame:
     """Stage three: commit the files that have arrived, adopt those copied by hand, and queue their segments.
 
-    By default the ledger decides: enough distinct names must be staged, and their sizes give the file's length.
-    ``by_content`` asks only that every listed name is staged, so that a list which repeats a name does not wait for
-    ever, and measures the length on the snapshot's text.
+    A file's length is the sum of its staged sizes, or with ``by_content`` that of the snapshot's text. If its
+    notification lacks the link or the time, stage four will refuse its segments, so it is also set aside here.
     """
     store = run.store
     awaited = messages.where(f"stage = '{AWAIT_COPY}'")
@@ -70,25 +66,28 @@ def await_copy(run: Run, messages: DataFrame, by_content: bool = False) -> DataF
     staged = prefilter(store.staged.read(), awaited, "snapshot_id")
     arrivals = count_arrivals(listed, staged)
     if by_content:
-        arrivals = _judge_by_content(run, arrivals)
+        arrivals = _measure_content(run, arrivals)
     checked = check_await_messages(messages, run.settings, store.progress.read(), store.blobs.read(), arrivals)
     decided = run.keep(checked)
+    is_ready = "outcome IN ('commit', 'adopt')"
+    is_stranded = f"{is_ready} AND total_segments > 0 AND (container IS NULL OR blob_path IS NULL)"
+    reported = decided.selectExpr("* EXCEPT (outcome)", f"IF({is_stranded}, 'no_location', outcome) AS outcome")
     run.together(
-        lambda: _commit_and_queue(run, decided.where("outcome IN ('commit', 'adopt')"), listed, staged),
+        lambda: _commit_and_queue(run, decided.where(is_ready), listed, staged),
         lambda: store.not_ready.append(decided.where(f"outcome = '{NOT_READY}'")),
-        lambda: run.set_aside(decided),
+        lambda: run.set_aside(reported),
     )
     return decided
 
 
-def _judge_by_content(run: Run, arrivals: DataFrame) -> DataFrame:
-    """Count listed blocks instead of staged names, and measure the text of just the files that can be committed now."""
+def _measure_content(run: Run, arrivals: DataFrame) -> DataFrame:
+    """Measure the text of just the files that can be committed now."""
     queued = run.store.progress.read().where(f"marker = '{SEGMENTS_QUEUED}'")
     unqueued = run.keep(arrivals.join(queued, "snapshot_id", "left_anti"))
-    whole = unqueued.where("listed_blocks > 0 AND missing_blocks = 0")
+    whole = unqueued.where("listed_blocks > 0 AND staged_names >= listed_blocks AND missing_blocks = 0")
     lengths = file_lengths(prefilter(run.inputs.snapshot_lines, whole, "snapshot_id"))
     return whole.join(lengths, "snapshot_id", "left").selectExpr(
-        "snapshot_id", "listed_blocks AS staged_names", "missing_blocks", "coalesce(file_bytes, 0) AS staged_bytes"
+        "snapshot_id", "staged_names", "missing_blocks", "coalesce(file_bytes, 0) AS staged_bytes"
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapflow.jobs.copy_stages import await_copy, start_copy
 from snapflow.jobs.process_stage import process_segments
 from snapflow.jobs.run import Options, Run
-from snapflow.operators.messages import AWAIT_COPY, BODY_DEFAULTS, PROCESS
+from snapflow.operators.messages import AWAIT_COPY, PROCESS
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.store import Store
 
@@ -34,15 +34,5 @@ def fan_out(
 
 
 def fanout_run(inputs: Inputs, store: Store, now: datetime | None, options: Options) -> Run:
-    """A run for stages that feed only each other.
-
-    Nobody will deliver a refused message again, so it becomes a dead letter at once. And the settings that segment
-    messages merely pass on get defaults, as there is no outside reader whom their absence could mislead.
-    """
-    settings = inputs.type_settings.selectExpr(
-        "* EXCEPT (target_type, scope_id, routing_type)",
-        "coalesce(nullif(target_type, ''), 'unspecified') AS target_type",
-        f"coalesce(nullif(scope_id, ''), {BODY_DEFAULTS['scope_id']}) AS scope_id",
-        f"coalesce(routing_type, {BODY_DEFAULTS['routing_type']}) AS routing_type",
-    )
-    return Run(inputs, store, now, replace(options, final_failures=True), settings)
+    """A run for stages that feed only each other. Nobody delivers a refused message again, so it is a dead letter."""
+    return Run(inputs, store, now, replace(options, final_failures=True))

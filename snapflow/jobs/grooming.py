@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 
+from snapflow.functions.rule import quoted
 from snapflow.functions.times import instant
-from snapflow.jobs.run import together
-from snapflow.operators.keyed import lookup, summarize
-from snapflow.operators.retention import CONTAINER, RETENTION, container_verdicts
+from snapflow.jobs.process_stage import FILES, decide_segments, publish_segments
+from snapflow.jobs.run import Run, together
+from snapflow.operators.keyed import lookup, stack, summarize
+from snapflow.operators.progress import COMPLETED, SEGMENT
+from snapflow.operators.retention import CONTAINER, RETENTION, container_verdicts, with_verdict
+from snapflow.sources.folders import Scratch
+from snapflow.sources.named_files import read_lines
 from snapflow.sources.store import Store
 
 
@@ -28,4 +34,39 @@ def remove_expired(store: Store, expired: DataFrame, now: datetime) -> None:
         lambda: store.removed_containers.append(expired.selectExpr("*", f"{instant(now)} AS removed_at")),
         lambda: store.save("reports/groomed", per_name),
     )
-    store.blobs.replace(lookup(store.blobs.read(), expired.selectExpr(*CONTAINER), CONTAINER, "left_anti"))
+    containers = expired.selectExpr(*CONTAINER)
+    store.blobs.remove(lookup(store.blobs.read(), containers, CONTAINER, "left_semi", salt_by="xxhash64(blob_path)"))
+
+
+def publish_and_groom(run: Run, messages: DataFrame, as_of: datetime) -> DataFrame:
+    """Stage four and then retention. Per container: its verdict, the files written to it, and what is left of it.
+
+    Files for containers that are about to be removed are written below a folder of this run's own, which is deleted
+    with them. Files of earlier runs are left to the storage side, as by :func:`groom`.
+    """
+    store = run.store
+    with Scratch(store.spark, store.root) as expiring:
+        judged = with_verdict(decide_segments(run, messages), run.settings, as_of)
+        area = f"IF(verdict = 'removed', {quoted(basename(expiring.folder))}, '{FILES}')"
+        done = publish_segments(run, judged, area).where("outcome = 'process'")
+        run.mark(done, COMPLETED)
+        verdicts = groom(store, run.settings, as_of)
+
+    written = store.manifest.read().join(done.selectExpr(*SEGMENT, *CONTAINER), SEGMENT)
+    stored_lines = read_lines(written.selectExpr(*CONTAINER, "data_uri"), "data_uri")
+    facts = stack(
+        verdicts,
+        written.selectExpr(*CONTAINER, "file_path"),
+        store.blobs.read().selectExpr(*CONTAINER, "blob_path"),
+        stored_lines.selectExpr(*CONTAINER, "line_no"),
+    )
+    report = summarize(
+        facts,
+        CONTAINER,
+        "max(verdict) AS verdict",
+        "count(file_path) AS written_files",
+        "max(blob_count) AS listed_blobs",
+        "count(blob_path) AS remaining_blobs",
+        "count(line_no) AS remaining_records",
+    )
+    return store.save("reports/published_containers", report)

@@ -8,22 +8,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from snapflow.functions.naming import partition_file, safe_folder_name
+from snapflow.functions.naming import partition_file, safe_folder_name, sidecar_file
 from snapflow.functions.rule import quoted
+from snapflow.functions.times import instant
 from snapflow.jobs.run import Run
 from snapflow.operators.guards import check_segment_messages
-from snapflow.operators.keyed import lookup, stack, summarize
+from snapflow.operators.keyed import first_by, lookup, prefilter, stack, summarize
 from snapflow.operators.lines import explode_versioned_documents
 from snapflow.operators.progress import COMPLETED, SEGMENT
 from snapflow.operators.records import count_fates, first_invalid, repair_ids, with_document_text, with_fate
+from snapflow.operators.retention import CONTAINER
 from snapflow.plans.release import derive_notifications, sidecar_contents, with_group_no, with_release_delay
-from snapflow.plans.segments import lines_of_segments
-from snapflow.sources import folders
-from snapflow.sources.named_files import write_files
+from snapflow.plans.segments import line_ranges, lines_in_ranges
+from snapflow.sources.named_files import list_files, read_lines, write_files
 from snapflow.sources.store import Store
 
 FILES = "files"
 
+_BLOB = [*CONTAINER, "blob_path"]
+
 
 def process_segments(run: Run, messages: DataFrame) -> DataFrame:
     """Process each segment that is not marked yet, and return the messages with their ``outcome``."""
@@ -37,10 +40,11 @@ def decide_segments(run: Run, messages: DataFrame) -> DataFrame:
     return run.keep(check_segment_messages(messages, run.settings, run.store.progress.read(), run.store.blobs.read()))
 
 
-def publish_segments(run: Run, decided: DataFrame) -> DataFrame:
+def publish_segments(run: Run, decided: DataFrame, area: str = quoted(FILES)) -> DataFrame:
     """Write the files, notifications and reports of the segments whose outcome is 'process', but not their markers.
 
-    Returns ``decided``, in which a segment that failed now has the reason as its outcome.
+    Returns ``decided``, in which a segment that failed now has the reason as its outcome. ``area`` is the SQL for the
+    folder of the store that takes a segment's files.
     """
     work = decided.where("outcome = 'process' AND process_spread_s > 0")
     unpaced = "outcome = 'process' AND (process_spread_s > 0) IS NOT TRUE"
@@ -49,7 +53,7 @@ def publish_segments(run: Run, decided: DataFrame) -> DataFrame:
         run.set_aside(decided)
         return decided
 
-    documents = run.keep(_read_documents(run.inputs.snapshot_lines, work, run.settings))
+    documents = run.keep(_read_documents(run, work))
     broken = documents.where("is_broken").selectExpr("message_id", "'broken_line' AS failure").distinct()
     decided = run.keep(
         decided.join(broken, "message_id", "left").selectExpr(
@@ -58,7 +62,7 @@ def publish_segments(run: Run, decided: DataFrame) -> DataFrame:
     )
     sound = decided.where("outcome = 'process'")
     run.together(
-        lambda: _publish(run, documents, sound),
+        lambda: _publish(run, documents, sound, area),
         lambda: _report(run.store, documents, sound),
         lambda: run.set_aside(decided),
     )
@@ -68,10 +72,9 @@ def publish_segments(run: Run, decided: DataFrame) -> DataFrame:
 def audit_segments(store: Store) -> DataFrame:
     """Count what is really stored for each segment: its files, their documents, and the files that are announced."""
     root = store.path(FILES)
-    folders.create(store.spark, root)
-    lines = store.spark.read.options(recursiveFileLookup=True, pathGlobFilter="data_*[0-9].json").text(root)
-    stored = summarize(lines, "_metadata.file_path AS path", "count(*) AS documents").selectExpr(
-        r"bigint(regexp_extract(path, r'.*/snapshot=(-?\d+)/', 1)) AS snapshot_id",
+    lines = read_lines(list_files(store.spark, root).where(r"path RLIKE r'/data_\d+\.json\z'"), "path")
+    stored = summarize(lines, "path", "count(line_no) AS documents").selectExpr(
+        rf"bigint(regexp_extract(substring(path, {len(root)}), r'/snapshot=(-?\d+)/', 1)) AS snapshot_id",
         r"int(regexp_extract(path, r'_(\d+)\.json\z', 1)) AS segment_index",
         "documents",
     )
@@ -84,13 +87,24 @@ def audit_segments(store: Store) -> DataFrame:
     )
 
 
-def _read_documents(lines: DataFrame, segments: DataFrame, settings: DataFrame) -> DataFrame:
+def segment_accounts(store: Store) -> DataFrame:
+    """The document counts of each processed segment, with its first ``invalid_ids`` in source order."""
+    samples = summarize(
+        store.invalid_ids.read(), SEGMENT, "sort_array(collect_list(struct(sample_no, resource_id))).resource_id AS ids"
+    )
+    counted = store.segment_counts.read().join(samples, SEGMENT, "left")
+    return counted.selectExpr("* EXCEPT (ids)", "coalesce(ids, array()) AS invalid_ids")
+
+
+def _read_documents(run: Run, segments: DataFrame) -> DataFrame:
     """One narrow row per document of the segments, with its fate and, if it is ingested, its output text."""
     needed = segments.selectExpr(
-        *SEGMENT, "total_segments", "message_id", "type_key", "partition_count", "schema_version"
+        *SEGMENT, "total_segments", "message_id", "enqueued_at", "type_key", "partition_count", "schema_version"
     )
-    documents = with_fate(explode_versioned_documents(lines_of_segments(lines, needed)), settings)
-    return with_document_text(repair_ids(documents.selectExpr("*", "resource_id AS given_id"))).selectExpr(
+    lines = prefilter(run.inputs.snapshot_lines, needed, "snapshot_id")
+    open_lines = lines_in_ranges(lines, run.keep(line_ranges(lines, needed)))
+    documents = with_fate(explode_versioned_documents(open_lines), run.settings)
+    return with_document_text(repair_ids(documents, only="fate = 'ingested'")).selectExpr(
         "message_id",
         "line_id",
         "doc_no",
@@ -98,16 +112,16 @@ def _read_documents(lines: DataFrame, segments: DataFrame, settings: DataFrame)
         "fate",
         "partition_id",
         "scope_type",
-        "IF(fate = 'invalid', given_id, resource_id) AS resource_id",
+        "resource_id",
         "IF(fate = 'ingested', content, NULL) AS content",
     )
 
 
-def _publish(run: Run, documents: DataFrame, segments: DataFrame) -> None:
-    store, root = run.store, run.store.path(FILES)
-    safe_folders = (safe_folder_name.sql(name) for name in ("container", "folder"))
+def _publish(run: Run, documents: DataFrame, segments: DataFrame, area: str) -> None:
+    store, root = run.store, run.store.root
+    stored_folders = ", ".join(safe_folder_name.sql(name, quoted(root)) for name in ("container", "folder"))
     homes = segments.selectExpr(
-        "message_id", "segment_index", f"concat_ws('/', 'snapshot=' || snapshot_id, {', '.join(safe_folders)}) AS home"
+        "message_id", "segment_index", f"concat_ws('/', {area}, 'snapshot=' || snapshot_id, {stored_folders}) AS home"
     )
     file_name = partition_file.sql("partition_id", "scope_type", "segment_index")
     placed = lookup(documents.where("fate = 'ingested'"), homes, "message_id")
@@ -121,19 +135,28 @@ def _publish(run: Run, documents: DataFrame, segments: DataFrame) -> None:
     )
     written = with_group_no(write_files(placed, root, ["line_id", "doc_no"]).join(contents, "path"), "message_id")
     sources = segments.selectExpr(
-        "message_id", *SEGMENT, "type_key AS resource_type", "container", "folder", "process_spread_s", "notification"
+        "message_id", *SEGMENT, "type_key AS resource_type", *CONTAINER, "folder", "process_spread_s", "notification"
     )
     files = run.keep(
         with_release_delay(written.join(sources, "message_id")).selectExpr(
             "*",
-            f"concat_ws('/', container, folder, {file_name}) AS file_path",
+            f"concat_ws('/', {stored_folders}, {file_name}) AS file_path",
+            f"concat_ws('/', folder, {file_name}) AS blob_path",
             f"concat({quoted(root)}, '/', path) AS data_uri",
         )
     )
+    blobs = files.selectExpr("*", "'partition' AS blob_kind")
     if run.options.sidecars:
-        write_files(sidecar_contents(files, run.options.sidecars), root).write.save(format="noop", mode="append")
+        sidecars = sidecar_contents(files, run.options.sidecars)
+        write_files(sidecars, root).write.save(format="noop", mode="append")
+        listed = (f"{sidecar_file.sql('blob_path')} AS blob_path", "bigint(octet_length(content)) AS size_bytes")
+        blobs = stack(blobs, sidecars.selectExpr(*CONTAINER, "snapshot_id", *listed, "'sidecar' AS blob_kind"))
+    # Snapshots that collide in one folder of the working store share its entries.
+    blobs = first_by(blobs.selectExpr(*_BLOB, "snapshot_id", "blob_kind", "size_bytes"), _BLOB, "snapshot_id")
     run.together(
-        lambda: store.published.append(derive_notifications(files, run.now)), lambda: store.manifest.append(files)
+        lambda: store.published.append(derive_notifications(files, run.now)),
+        lambda: store.manifest.append(files),
+        lambda: store.blobs.upsert(blobs.selectExpr("*", f"{instant(run.now)} AS modified_at"), _BLOB),
     )
 
 

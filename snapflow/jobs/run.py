@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapflow.functions.rule import quoted
 from snapflow.functions.times import DAY_S, instant
+from snapflow.jobs.settings import reload_timeline
 from snapflow.operators.dead_letters import as_dead_letters
 from snapflow.operators.guards import FAILURES
 from snapflow.operators.progress import COMPLETED
@@ -43,12 +44,14 @@ class Options:
     """Settings of the service that do not depend on the resource type.
 
     ``sidecars`` switches sidecar files on. With ``final_failures``, a refused message becomes a dead letter at once;
-    otherwise it is set aside, and whoever delivered it may try again.
+    otherwise it is set aside, and whoever delivered it may try again. With ``updated_settings``, each message is
+    handled under the start-up settings as updated by the time it was queued.
     """
 
     segment_ttl_s: int = 3 * DAY_S
     sidecars: Destination | None = None
     final_failures: bool = False
+    updated_settings: bool = False
 
 
 class Run(Scratch):
@@ -69,6 +72,8 @@ class Run(Scratch):
         self.now = now or wall_clock()
         self.options = options
         self.settings = inputs.type_settings if settings is None else settings
+        if settings is None and options.updated_settings:
+            self.settings = reload_timeline(store, self.settings, inputs.setting_updates)
         self.run_id = run_id or uuid.uuid4().hex
 
     def together(self, *writes: Callable[[], object]) -> None:

@@ -16,10 +16,10 @@ from snapflow.jobs.dead_letters import store_dead_letters
 from snapflow.jobs.grooming import remove_expired
 from snapflow.jobs.process_stage import process_segments
 from snapflow.jobs.run import HAS_FAILED, Options, Run
-from snapflow.operators.attempts import due_messages, exhausted_messages
-from snapflow.operators.dead_letters import all_dead_letters
+from snapflow.operators.attempts import exhausted_messages, with_delivery_state
+from snapflow.operators.dead_letters import all_dead_letters, undeliverable
 from snapflow.operators.guards import NOT_READY, WORKED
-from snapflow.operators.keyed import lookup, stack, summarize
+from snapflow.operators.keyed import stack, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, STAGES, START_COPY, once_each, with_envelope
 from snapflow.operators.retention import container_verdicts
 from snapflow.operators.settings import apply_updates
@@ -32,7 +32,7 @@ STORED_STATE = ("notifications", "queue_messages", "progress_markers", "staged_b
 
 STAGE_JOBS: dict[str, Callable[[Run, DataFrame], DataFrame]] = {
     START_COPY: start_copy,
-    BLOCK_COPY: partial(copy_blocks, compact=False),
+    BLOCK_COPY: copy_blocks,
     AWAIT_COPY: await_copy,
     PROCESS: process_segments,
 }
@@ -52,7 +52,7 @@ def resume(
 
         def still_open(queue: DataFrame) -> DataFrame:
             closed = store.attempts.read().where(f"outcome != '{NOT_READY}' OR worker = {quoted(run.run_id)}")
-            return lookup(queue, closed.select("message_id"), "message_id", "left_anti")
+            return run.keep(queue.join(closed, "message_id", "left_anti"))
 
         advancing = True
         while advancing:
@@ -64,15 +64,15 @@ def serve_once(inputs: Inputs, store: Store, now: datetime, options: Options = O
     """One turn of the live service, under the settings in force at ``now``.
 
     Each stage takes the messages that are due. A failed one comes back after its back-off, by when changed settings
-    may let it pass, until its attempts run out and it becomes a dead letter. Retention comes last.
+    may let it pass, until its attempts run out and it becomes a dead letter. So does one that outlives its time to
+    live. Retention comes last.
     """
     policies = inputs.stage_policies
     updates = store.setting_updates.read().where(f"effective_from <= {instant(now)}")
-    earlier_attempts = store.attempts.read()
     with Scratch(inputs.spark) as scratch:
         settings = scratch.keep(apply_updates(inputs.type_settings, updates))
         with Run(inputs, store, now, options, settings) as run:
-            _work_queues(run, lambda queue: due_messages(queue, earlier_attempts, policies, now))
+            _work_queues(run, partial(_take_due, run, store.attempts.read()))
 
         exhausted = exhausted_messages(store.attempts.read(), policies)
         exhausted = scratch.keep(exhausted.join(store.dead_letters.read(), "message_id", "left_anti"))
@@ -92,6 +92,17 @@ def status(store: Store) -> DataFrame:
     return service_status(store.progress.read(), store.published.read(), attempts)
 
 
+def _take_due(run: Run, attempts: DataFrame, queue: DataFrame) -> DataFrame:
+    """The messages that a worker may take now. Those that have expired since the last turn become dead letters."""
+    letters = run.store.dead_letters
+    alive = queue.join(letters.read(), "message_id", "left_anti")
+    states = with_delivery_state(alive, attempts, run.inputs.stage_policies, run.now)
+    states = run.keep(states.where("message_state IN ('due', 'expired')"))
+    if not (expired := states.where("message_state = 'expired'")).isEmpty():
+        letters.append(undeliverable(expired, "expired", run.now))
+    return states.where("message_state = 'due'").selectExpr(*queue.columns)
+
+
 def _work_queues(run: Run, take: Callable[[DataFrame], DataFrame]) -> bool:
     """Give each stage in turn what ``take`` picks from its queue, and tell whether any work was done.
 
@@ -100,7 +111,7 @@ def _work_queues(run: Run, take: Callable[[DataFrame], DataFrame]) -> bool:
     advanced = False
     for stage in STAGES:
         queue = run.store.queue(stage).read()
-        taken = run.keep(take(with_envelope(queue) if stage == START_COPY else queue))
+        taken = take(with_envelope(queue) if stage == START_COPY else queue)
         if not taken.isEmpty():
             decided = STAGE_JOBS[stage](run, taken)
             _log_attempts(run, decided.where("outcome != 'duplicate'"))

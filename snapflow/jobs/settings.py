@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from snapflow.operators.settings import entries_in_force, parse_updates
+from snapflow.operators.settings import entries_in_force, parse_updates, settings_timeline
 from snapflow.sources.store import Store
 
 
 def reload_settings(store: Store, updates: DataFrame) -> DataFrame:
     """Take in updates, in any order and also again, and return the stored entries that are now in force."""
-    store.setting_updates.append(updates)
-    entries = parse_updates(store.setting_updates.read())
-    faults = entries.selectExpr("update_id", "effective_from", "setting", "entry_no", "entry", "fault")
+    return store.save("settings/in_force", entries_in_force(parse_updates(_take_in(store, updates))))
+
+
+def reload_timeline(store: Store, settings: DataFrame, updates: DataFrame) -> DataFrame:
+    """Take in updates likewise, and return the stored timeline of the start-up ``settings`` under them."""
+    return store.save("settings/timeline", settings_timeline(settings, _take_in(store, updates)))
+
+
+def _take_in(store: Store, updates: DataFrame) -> DataFrame:
+    """Add the updates to the log, record the faults of those that are rejected, and return the whole log."""
+    store.setting_updates.receive(updates)
+    log = store.setting_updates.read()
+    faults = parse_updates(log).selectExpr("update_id", "effective_from", "setting", "entry_no", "entry", "fault")
     store.save("settings/rejected", faults.where("fault IS NOT NULL"))
-    return store.save("settings/in_force", entries_in_force(entries))
+    return log

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from snapflow.operators.keyed import prefilter
 from snapflow.operators.progress import merge_markers
 from snapflow.operators.resources import merge_resources
 from snapflow.sources.store import Store
+from snapflow.sources.table import PartedTable
 
 COMPACT_PROGRESS = {
     "snapshot_id": "BIGINT",
@@ -28,6 +30,9 @@ CURRENT_RESOURCES = {
     "properties_text": "STRING",
 }
 
+RESOURCE_PARTS = 256
+_PART = f"pmod(hash(lower(resource_type)), {RESOURCE_PARTS})"
+
 
 def compact_progress(store: Store, markers: DataFrame) -> DataFrame:
     """Merge markers into the ledger that holds each finished fact once, and return it."""
@@ -37,7 +42,12 @@ def compact_progress(store: Store, markers: DataFrame) -> DataFrame:
 
 
 def upsert_resources(store: Store, records: DataFrame, snapshots: DataFrame, settings: DataFrame) -> DataFrame:
-    """Merge the records of ``snapshots`` into the table of current resources, and return it."""
-    current = store.table("current_resources", CURRENT_RESOURCES)
-    current.replace(merge_resources(current.read(), records, snapshots, settings))
+    """Merge the records of ``snapshots`` into the table of current resources, and return it.
+
+    The table is kept in parts by resource type, and only those that the load has records for are read and written.
+    """
+    current = PartedTable(store.spark, store.path("current_resources"), CURRENT_RESOURCES)
+    loaded = prefilter(records, snapshots, "snapshot_id")
+    parts = [part for (part,) in loaded.selectExpr(_PART).distinct().collect()]
+    current.replace_parts(merge_resources(current.read(parts), loaded, snapshots, settings), _PART)
     return current.read()

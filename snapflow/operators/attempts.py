@@ -8,10 +8,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snapflow.functions.pacing import backoff_seconds
 from snapflow.functions.times import instant, micros_between, plus_seconds
-from snapflow.operators.keyed import first_by, lookup, summarize
+from snapflow.operators.keyed import first_by, lookup_fixed, summarize
 
 ENDED_AT = "coalesce(finished_at, started_at)"
 DURATION_US = micros_between.sql("started_at", "finished_at")
@@ -27,7 +28,7 @@ def distinct_attempts(attempts: DataFrame) -> DataFrame:
 
 def with_policy(attempts: DataFrame, policies: DataFrame) -> DataFrame:
     """Add the stage's policy, ``is_ok``, and ``is_fatal`` for a failure that leaves no further attempt."""
-    return lookup(attempts, policies, "stage", "left").selectExpr(
+    return lookup_fixed(attempts, policies, "stage", "left").selectExpr(
         "*",
         "outcome <=> 'ok' AS is_ok",
         "NOT outcome <=> 'ok' AND (attempt >= max_attempts) IS TRUE AS is_fatal",
@@ -81,8 +82,14 @@ def with_visibility(messages: DataFrame, attempts: DataFrame, policies: DataFram
     )
 
 
-def due_messages(messages: DataFrame, attempts: DataFrame, policies: DataFrame, as_of: datetime) -> DataFrame:
-    """The messages that a worker may take at ``as_of``: visible, alive, unsettled and past any back-off."""
-    due = with_visibility(messages, attempts, policies, as_of).where("message_state = 'due'")
-    backing_off = route_failures(attempts, policies).where(f"next_visible_at > {instant(as_of)}")
-    return due.selectExpr(*messages.columns).join(backing_off, "message_id", "left_anti")
+def with_delivery_state(messages: DataFrame, attempts: DataFrame, policies: DataFrame, as_of: datetime) -> DataFrame:
+    """Like :func:`with_visibility`, but a message that waits out a back-off is 'backing_off' instead of 'due'."""
+    now = instant(as_of)
+    retries = route_failures(attempts.where(f"{ENDED_AT} <= {now}"), policies).where(f"next_visible_at > {now}")
+    waiting = retries.selectExpr("message_id", "true AS _backs_off").distinct()
+    return (
+        with_visibility(messages, attempts, policies, as_of)
+        .join(waiting, "message_id", "left")
+        .withColumn("message_state", F.expr("IF(message_state = 'due' AND _backs_off, 'backing_off', message_state)"))
+        .drop("_backs_off")
+    )

@@ -42,10 +42,10 @@ def file_sizes(blocks: DataFrame) -> DataFrame:
     )
 
 
-def latest_staged(staged: DataFrame) -> DataFrame:
+def latest_staged(staged: DataFrame, *carried: str) -> DataFrame:
     """One row per staged name: its last arrival, and of simultaneous ones the larger."""
-    latest = summarize(staged, BLOCK, "max(struct(staged_at, size_bytes)) AS latest")
-    return latest.selectExpr(*BLOCK, "latest.size_bytes", "latest.staged_at")
+    latest = summarize(staged, BLOCK, f"max(struct({', '.join(['staged_at', 'size_bytes', *carried])})) AS latest")
+    return latest.selectExpr(*BLOCK, "latest.*")
 
 
 def stored_copies(blobs: DataFrame) -> DataFrame:
@@ -69,16 +69,14 @@ def blocks_staged_by(copy_messages: DataFrame, now: datetime) -> DataFrame:
     return blocks.selectExpr("*", f"{instant(now)} AS staged_at")
 
 
-def merge_staged(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The ledger with one row per block after the ``incoming`` ones, and the ``merge_action`` taken on each."""
-    incoming = incoming.selectExpr(*BLOCK, "size_bytes AS new_bytes", "staged_at AS new_at")
-    action = "CASE WHEN new_at IS NULL THEN 'kept' WHEN staged_at IS NULL THEN 'inserted' ELSE 'replaced' END"
-    merged = latest_staged(ledger).join(incoming, BLOCK, "full")
-    return merged.selectExpr(
+def superseding_entries(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ``incoming`` blocks with their ``merge_action``, each dated after all that the ledger has for it."""
+    known = summarize(ledger, BLOCK, "max(staged_at) AS last_at")
+    return incoming.join(known, BLOCK, "left").selectExpr(
         *BLOCK,
-        "coalesce(new_bytes, size_bytes) AS size_bytes",
-        "greatest(new_at, staged_at) AS staged_at",
-        f"{action} AS merge_action",
+        "size_bytes",
+        "greatest(staged_at, timestamp_micros(unix_micros(last_at) + 1)) AS staged_at",
+        "IF(last_at IS NULL, 'inserted', 'replaced') AS merge_action",
     )
 
 

@@ -54,6 +54,12 @@ def dead_messages(messages: DataFrame, exhausted: DataFrame) -> DataFrame:
     return as_dead_letters(describe_messages(once_each(lookup(messages, exhausted, "message_id"))))
 
 
+def undeliverable(messages: DataFrame, reason: str, now: datetime) -> DataFrame:
+    """One dead letter per queue message that leaves its queue without a last attempt."""
+    failure = ("0 AS attempts", f"{instant(now)} AS failed_at", f"'{reason}' AS reason")
+    return as_dead_letters(describe_messages(once_each(messages)).selectExpr("*", *failure))
+
+
 def all_dead_letters(notifications: DataFrame, messages: DataFrame, exhausted: DataFrame) -> DataFrame:
     """The dead letters of all four stages."""
     return dead_notifications(notifications, exhausted).union(dead_messages(messages, exhausted))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from snapflow.functions.segments import parts_needed
 from snapflow.operators.blocks import stored_copies
-from snapflow.operators.keyed import lookup, stack, summarize
+from snapflow.operators.keyed import lookup, split_join, stack, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, START_COPY, once_each, parse_messages
 from snapflow.operators.notifications import with_location
 from snapflow.operators.progress import COMPLETED, COPY_QUEUED, SEGMENT, marker_flags
@@ -27,26 +27,34 @@ FAILURES = (
     "bad_uri",
     "no_blocks",
     "copy_lost",
+    "no_location",
     "too_many_segments",
     "bad_spread",
     "broken_line",
 )
 
-# The settings without which a stage cannot handle a message of a type.
-NEEDED_SETTINGS = {
-    START_COPY: ("shard_index", "snapshot_name", "enabled_copy", "blocks_per_message", "batch_limit", "copy_spread_s"),
-    BLOCK_COPY: ("shard_index", "copy_timeout_s"),
-    AWAIT_COPY: (
-        "shard_index",
-        "snapshot_name",
-        "segment_bytes",
-        "partition_count",
-        "target_type",
-        "scope_id",
-        "routing_type",
-    ),
-    PROCESS: ("shard_index", "enabled_process", "schema_version", "process_spread_s"),
+# The settings without which a stage cannot handle a message of a type, by the outcome with which it fails for them.
+# A segment without a release horizon passes the guards, and fails when it is processed.
+CHECKED_SETTINGS = {
+    START_COPY: {
+        "missing_config": ("shard_index", "snapshot_name", "enabled_copy"),
+        "bad_plan_config": ("blocks_per_message", "batch_limit", "copy_spread_s"),
+    },
+    BLOCK_COPY: {"bad_config": ("shard_index", "copy_timeout_s")},
+    AWAIT_COPY: {
+        "bad_config": (
+            "shard_index",
+            "snapshot_name",
+            "segment_bytes",
+            "partition_count",
+            "target_type",
+            "scope_id",
+            "routing_type",
+        )
+    },
+    PROCESS: {"bad_config": ("shard_index", "enabled_process", "schema_version"), "process": ("process_spread_s",)},
 }
+NEEDED_SETTINGS = {stage: sum(checks.values(), ()) for stage, checks in CHECKED_SETTINGS.items()}
 
 MAX_SEGMENTS = 2**31 - 1
 
@@ -63,7 +71,8 @@ def check_notifications(
                        WHEN file_name IS NULL THEN 'bad_uri'
                        WHEN NOT enabled_copy THEN 'disabled' END"""
     can_plan = "(blocks_per_message > 0 AND batch_limit > 0 AND copy_spread_s > 0) IS TRUE"
-    located = with_location(with_settings(notifications, settings, *NEEDED_SETTINGS[START_COPY]))
+    queued = notifications.selectExpr("*", "received_ts AS enqueued_at")
+    located = with_location(with_settings(queued, settings, *NEEDED_SETTINGS[START_COPY]).drop("enqueued_at"))
     snapshots = summarize(
         stack(
             blocks.selectExpr("snapshot_id", "size_bytes"),
@@ -168,7 +177,7 @@ def check_segment_messages(messages: DataFrame, settings: DataFrame, markers: Da
                       WHEN is_done THEN 'segment_done'
                       WHEN message_id > first_usable THEN 'duplicate'
                       ELSE 'process' END"""
-    decided = lookup(lookup(located, stopped, "snapshot_id", "left"), segments, SEGMENT, "left").selectExpr(
+    decided = split_join(lookup(located, stopped, "snapshot_id", "left"), segments, SEGMENT, "left").selectExpr(
         "* EXCEPT (has_container, is_stopped, is_done, first_usable)", f"coalesce({refusal}, {outcome}) AS outcome"
     )
     return once_each(decided)

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 
 from snapflow.functions.naming import container_hour, container_snapshot_name
 from snapflow.functions.times import instant
-from snapflow.operators.keyed import lookup, summarize
+from snapflow.operators.keyed import lookup, lookup_fixed, summarize
 from snapflow.operators.progress import marker_flags, open_segment_counts
 
 RETENTION = timedelta(days=4)
 CONTAINER = ["shard_index", "container"]
 
+_BLOB_HASH = "xxhash64(container, blob_path)"
+
 
 def with_verdict(rows: DataFrame, settings: DataFrame, as_of: datetime, retention: timedelta = RETENTION) -> DataFrame:
     """Add the ``verdict`` on each row's container, and its ``snapshot_name`` and ``stamp`` if it is managed.
@@ -25,7 +27,7 @@ def with_verdict(rows: DataFrame, settings: DataFrame, as_of: datetime, retentio
     named = rows.withColumns({"_name": container_snapshot_name("container"), "_hour": container_hour("container")})
     is_managed = "(_is_owned AND _hour IS NOT NULL)"
     cutoff = instant(as_of.astimezone(timezone.utc) - retention)
-    return lookup(named, owners, ["shard_index", "_name"], "left").selectExpr(
+    return lookup_fixed(named, owners, ["shard_index", "_name"], "left").selectExpr(
         "* EXCEPT (_name, _hour, _is_owned)",
         f"IF({is_managed}, _name, NULL) AS snapshot_name",
         f"IF({is_managed}, _hour, NULL) AS stamp",
@@ -47,8 +49,8 @@ def endangered_copies(
     """The working copies that retention would remove at ``as_of`` while work on them is open, by ``hazard``."""
     copies = blobs.where("blob_kind = 'copy' AND snapshot_id IS NOT NULL")
     doomed = with_verdict(copies, settings, as_of).where("verdict = 'removed'")
-    doomed = lookup(doomed, marker_flags(markers), "snapshot_id", "left")
-    doomed = lookup(doomed, open_segment_counts(messages, markers), "snapshot_id", "left")
+    doomed = lookup(doomed, marker_flags(markers), "snapshot_id", "left", salt_by=_BLOB_HASH)
+    doomed = lookup(doomed, open_segment_counts(messages, markers), "snapshot_id", "left", salt_by=_BLOB_HASH)
     hazard = """CASE WHEN is_stopped THEN NULL
                      WHEN segments_queued IS NOT TRUE THEN 'never_queued'
                      WHEN open_segments > 0 THEN 'open_segments' END AS hazard"""

@@ -72,10 +72,12 @@ def derive_notifications(files: DataFrame, now: datetime) -> DataFrame:
 
 
 def sidecar_contents(files: DataFrame, destination: Destination) -> DataFrame:
-    """The ``path`` and ``content`` of the sidecar of each file at ``path``."""
+    """Each file with the ``path`` of its sidecar in place of its own, and the sidecar's ``content``."""
     told = files.selectExpr(
         "*",
         f"{quoted(destination.account_name)} AS account_name",
         f"{quoted(destination.queue_name)} AS queue_name",
     )
-    return told.selectExpr(f"{sidecar_file.sql('path')} AS path", rf"{render_object(*SIDECAR)} || '\n' AS content")
+    return told.selectExpr(
+        "* EXCEPT (path)", f"{sidecar_file.sql('path')} AS path", rf"{render_object(*SIDECAR)} || '\n' AS content"
+    )

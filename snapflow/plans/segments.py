@@ -7,13 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from snapflow.functions.segments import parts_needed, segment_at
-from snapflow.operators.keyed import lookup, summarize
+from snapflow.operators.keyed import lookup, prefilter, summarize
 from snapflow.operators.lines import LINE_BYTES, with_line_positions
 from snapflow.operators.messages import PROCESS, encode_messages
 from snapflow.operators.ordered import repeat_numbered
 from snapflow.operators.progress import SEGMENT
 from snapflow.sources.folders import checkpoint
 
+# Lines meet their segments in pieces of at most 256, so a large snapshot is no hot key.
+_LINE_PIECE = "shiftright(line_id, 8) AS line_piece"
+
 
 def explode_segments(files: DataFrame) -> DataFrame:
     """One row per ``segment_index`` below each file's ``total_segments``."""
@@ -52,15 +55,29 @@ def segment_extents(lines: DataFrame, goals: DataFrame) -> DataFrame:
     return planned.join(filled, [*SEGMENT, "total_segments"], "left").fillna(0, ["line_count", "size_bytes"])
 
 
-def lines_of_segments(lines: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each line that lies in one of ``segments``, with that segment's columns.
+def line_ranges(lines: DataFrame, segments: DataFrame) -> DataFrame:
+    """The ``segments`` that hold lines, each in pieces from a ``first_line_id`` to a ``last_line_id``.
 
-    Every segment is cut by its own ``total_segments``, which may differ within a snapshot that was planned twice.
+    Only the lengths of the lines are shuffled. Every segment is cut by its own ``total_segments``, which may differ
+    within a snapshot that was planned twice.
     """
+    measured = lines.selectExpr("snapshot_id", "line_id", f"{LINE_BYTES} AS line_bytes")
     cuts = segments.selectExpr("snapshot_id", "total_segments").distinct()
-    cut = with_line_positions(lines, cuts).selectExpr(
-        *lines.columns,
-        "total_segments",
-        f"{segment_at.sql('start_byte', 'total_segments', 'file_bytes')} AS segment_index",
+    index = f"{segment_at.sql('start_byte', 'total_segments', 'file_bytes')} AS segment_index"
+    ranges = summarize(
+        with_line_positions(measured, cuts, "line_bytes"),
+        ["snapshot_id", index, "total_segments", _LINE_PIECE],
+        "min(line_id) AS first_line_id",
+        "max(line_id) AS last_line_id",
     )
-    return lookup(cut, segments, [*SEGMENT, "total_segments"])
+    return ranges.join(segments, [*SEGMENT, "total_segments"])
+
+
+def lines_in_ranges(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each line that lies in one of the stored :func:`line_ranges`, with that segment's columns.
+
+    The text of pieces without such a line is dropped where it is read, however many ranges there are.
+    """
+    piece, inside = ["snapshot_id", "line_piece"], "line_id BETWEEN first_line_id AND last_line_id"
+    placed = lookup(prefilter(lines.selectExpr("*", _LINE_PIECE), ranges, piece), ranges, piece, where=inside)
+    return placed.drop("line_piece", "first_line_id", "last_line_id")

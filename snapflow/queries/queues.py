@@ -29,7 +29,7 @@ def queue_depths(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     """The depth of each stage's queue and of its failure queue at one moment, and how long its oldest work waits."""
     inputs = Inputs(spark, data_dir)
     envelopes = all_envelopes(inputs.notifications, inputs.queue_messages)
-    return depths_at(envelopes, inputs.delivery_attempts, inputs.stage_policies, as_of)
+    return depths_at(envelopes, inputs.queue_messages, inputs.delivery_attempts, inputs.stage_policies, as_of)
 
 
 def message_visibility_states(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapflow.jobs.settings import reload_settings
-from snapflow.operators.guards import check_notifications
-from snapflow.operators.messages import once_each, typed_messages
+from snapflow.operators.blocks import count_arrivals
+from snapflow.operators.guards import (
+    check_await_messages,
+    check_copy_messages,
+    check_notifications,
+    check_segment_messages,
+)
+from snapflow.operators.messages import once_each, with_envelope
 from snapflow.operators.settings import apply_updates, parse_updates, updated_setting, with_settings_as_of
 from snapflow.queries.defaults import open_store
 from snapflow.reports.settings import allow_list_effects, outcome_changes, partition_moves, setting_gaps
@@ -31,9 +37,16 @@ def reload_settings_job(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def missing_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settings that each stage needs and a type lacks, with the messages and snapshots that this holds up."""
+    """The settings that each stage needs and a type lacks, with the messages and snapshots that fail for it."""
     inputs = Inputs(spark, data_dir)
-    return setting_gaps(typed_messages(inputs.notifications, inputs.queue_messages), inputs.type_settings)
+    messages, settings = inputs.queue_messages, inputs.type_settings
+    markers, blobs, blocks = inputs.progress_markers, inputs.stored_blobs, inputs.source_blocks
+    return setting_gaps(
+        with_envelope(check_notifications(inputs.notifications, settings, markers, blocks)),
+        check_copy_messages(messages, settings, blobs),
+        check_await_messages(messages, settings, markers, blobs, count_arrivals(blocks, inputs.staged_blocks)),
+        check_segment_messages(messages, settings, markers, blobs),
+    )
 
 
 def intake_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,11 @@ WITH cut AS (
            (start_byte::HUGEINT * ((file_bytes - 1) // segment_bytes + 1) // file_bytes)::INT AS segment_index
     FROM placed_lines JOIN usable_notifications USING (snapshot_id)
     WHERE snapshot_id NOT IN (SELECT snapshot_id FROM unstaged_blocks)
+      AND snapshot_id IN (SELECT snapshot_id FROM (SELECT snapshot_id, 1 AS n FROM last_staged
+                                                   UNION ALL SELECT snapshot_id, -1 FROM source_blocks)
+                          GROUP BY ALL HAVING sum(n) >= 0)
+      AND type_key IN (SELECT resource_type FROM type_settings
+                       WHERE routing_type IS NOT NULL AND target_type != '' AND scope_id != '')
       AND enabled_process AND schema_version IS NOT NULL AND segment_bytes > 0 AND partition_count > 0
           AND process_spread_s > 0
 ), files AS (

@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapflow.jobs.copy_stages import await_copy, copy_blocks, start_copy
 from snapflow.jobs.fanout import fan_out
-from snapflow.jobs.process_stage import process_segments
-from snapflow.jobs.run import HAS_FAILED, Run
+from snapflow.jobs.grooming import publish_and_groom
+from snapflow.jobs.process_stage import process_segments, segment_accounts
+from snapflow.jobs.run import HAS_FAILED, Options, Run
 from snapflow.jobs.service import resume
+from snapflow.operators.blocks import BLOCK, latest_staged
 from snapflow.operators.guards import check_notifications, check_segment_messages
-from snapflow.operators.keyed import lookup
+from snapflow.operators.keyed import lookup, summarize
+from snapflow.operators.lines import SCHEMA_USED
 from snapflow.operators.messages import BLOCK_COPY, PROCESS, parse_messages
+from snapflow.operators.progress import SEGMENT
 from snapflow.plans.copy import MESSAGE_BYTES
-from snapflow.queries.defaults import RUN_TIME, open_store, output_root
+from snapflow.queries.defaults import AS_OF, DESTINATION, RUN_TIME, open_store, output_root
 from snapflow.sources.folders import checkpoint
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.schemas import NOTIFICATIONS
-
-FILE = ("snapshot_id", "segment_index", "partition_id", "scope_type")
+from snapflow.sources.store import FILE
 
 
 def snapshot_fanout_job(
@@ -65,7 +68,8 @@ def block_copy_job(
     store = open_store(inputs, output_dir, "staged_blocks", "stored_blobs")
     with Run(inputs, store, now) as run:
         copy_blocks(run, inputs.queue_messages)
-    return store.staged.read().drop("staged_at")
+    latest = latest_staged(store.staged.read(), "merge_action")
+    return latest.selectExpr(*BLOCK, "size_bytes", "coalesce(merge_action, 'kept') AS merge_action")
 
 
 def await_copy_job(
@@ -104,6 +108,54 @@ def process_segments_job(
     )
 
 
+def segment_record_counts(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
+    """Process the open segments. One row per finished one, with what became of its documents and its invalid ids."""
+    inputs = Inputs(spark, data_dir)
+    store = open_store(inputs, output_dir, "progress_markers", "stored_blobs")
+    with Run(inputs, store, now) as run:
+        process_segments(run, inputs.queue_messages)
+    return segment_accounts(store)
+
+
+def process_with_setting_updates_job(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
+    """Process a backlog, each message under the settings in force when it was queued. One row per segment message."""
+    inputs = Inputs(spark, data_dir)
+    store = open_store(inputs, output_dir, "progress_markers", "stored_blobs")
+    outcome = """CASE WHEN outcome = 'process' THEN 'completed'
+                      WHEN outcome IN ('broken_line', 'bad_spread') THEN 'failed'
+                      ELSE outcome END AS outcome"""
+    if_completed = {
+        "schema_used": SCHEMA_USED,
+        "file_count": "coalesce(files, 0)",
+        "record_count": "coalesce(records, 0)",
+        "last_delay_s": "last_delay",
+    }
+    with Run(inputs, store, now, Options(updated_settings=True)) as run:
+        decided = process_segments(run, inputs.queue_messages)
+        totals = ("count(*) AS files", "sum(record_count) AS records", "max(delay_s) AS last_delay")
+        report = lookup(decided, summarize(store.manifest.read(), SEGMENT, *totals), SEGMENT, "left").selectExpr(
+            "message_id",
+            "snapshot_id",
+            outcome,
+            *(f"IF(outcome = 'process', {value}, NULL) AS {name}" for name, value in if_completed.items()),
+        )
+        return store.save("reports/segment_messages", report)
+
+
+def publish_and_groom_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the open segments with sidecars, then apply retention. One row per container, with what is left of it."""
+    inputs = Inputs(spark, data_dir)
+    store = open_store(inputs, output_dir, "progress_markers", "stored_blobs")
+    with Run(inputs, store, as_of, Options(sidecars=DESTINATION)) as run:
+        return publish_and_groom(run, inputs.queue_messages, as_of)
+
+
 def notification_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each notification starts a copy, and if not, why. The failing ones are quarantined."""
     inputs = Inputs(spark, data_dir)

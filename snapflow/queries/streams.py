@@ -12,7 +12,7 @@ from snapflow.jobs.service import status
 from snapflow.operators.keyed import stack, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, parse_messages
 from snapflow.plans.copy import MESSAGE_BYTES
-from snapflow.queries.defaults import AS_OF, RELEASE_TIMES, RUN_TIME, open_store
+from snapflow.queries.defaults import RELEASE_TIMES, RUN_TIME, SERVICE_TIMES, open_store
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.schemas import NOTIFICATIONS
 from snapflow.streaming import arrivals, queues, stages
@@ -31,12 +31,14 @@ def stream_snapshot_fanout(
 
 
 def stream_live_service(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, clock_times: Sequence[datetime] = SERVICE_TIMES, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole service on what has arrived, with its clock at ``now``. One row per snapshot, with its status."""
-    streams = _open_streams(spark, data_dir, output_dir, now, "progress_markers", "stored_blobs")
-    wait_for(stages.serve(streams))
-    return status(streams.store)
+    """Give the whole service one turn at each clock time. One row per snapshot, with its status."""
+    inputs = Inputs(spark, data_dir)
+    store = open_store(inputs, output_dir, "progress_markers", "stored_blobs")
+    for time in clock_times:
+        wait_for(stages.serve(Streams(inputs, store, clock=lambda now=time: now)))
+    return status(store)
 
 
 def stream_start_copy(
@@ -65,7 +67,7 @@ def stream_start_copy(
 def stream_partition_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Partition records as they arrive. One row per snapshot, key range and scope type in the written output."""
     streams = _open_streams(spark, data_dir, output_dir)
-    wait_for(*arrivals.partition_records(streams))
+    wait_for(arrivals.partition_records(streams))
     return summarize(
         streams.read_files(arrivals.PARTITIONED_RECORDS, arrivals.PARTITIONED_RECORD),
         ["snapshot_id", "partition_id", "scope_type"],
@@ -116,8 +118,9 @@ def stream_expired_messages(
 ) -> DataFrame:
     """The lost work: one row per message that outlived its time to live without being settled."""
     streams = _open_streams(spark, data_dir, output_dir, now)
-    wait_for(queues.track_lifetimes(streams))
-    return queues.report_expired(streams)
+    watch = queues.ExpiryWatch(streams.store)
+    wait_for(watch.start(streams))
+    return watch.expired()
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from snapflow.functions.times import SECOND_US, hour_start, instant, micros_between
-from snapflow.operators.attempts import ENDED_AT, EXPIRES_AT, VISIBLE_AT, with_policy, with_visibility
-from snapflow.operators.keyed import lookup, summarize
+from snapflow.operators.attempts import ENDED_AT, EXPIRES_AT, VISIBLE_AT, with_delivery_state, with_policy
+from snapflow.operators.keyed import lookup_fixed, summarize
 from snapflow.operators.messages import once_each, with_envelope
 from snapflow.operators.ordered import TIME_PIECE_BITS, with_running_totals
 
@@ -38,13 +38,23 @@ def hourly_backlog(envelopes: DataFrame, attempts: DataFrame, policies: DataFram
     return hours.selectExpr("*", "sum(entered - departed) OVER (PARTITION BY stage ORDER BY hour_start) AS depth")
 
 
-def depths_at(envelopes: DataFrame, attempts: DataFrame, policies: DataFrame, as_of: datetime) -> DataFrame:
-    """Per stage at one moment: the messages due, delayed, expired and in the failure queue, and the longest wait."""
+def depths_at(
+    envelopes: DataFrame, replays: DataFrame, attempts: DataFrame, policies: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Per stage at one moment: the messages in each open state and in the failure queue, and the longest wait.
+
+    A ``poisoned`` message leaves the failure queue once a row of ``replays`` names it in ``replay_of``.
+    """
+    replayed = replays.where(f"enqueued_at <= {instant(as_of)}").selectExpr(
+        "replay_of AS message_id", "true AS is_replayed"
+    )
+    states = with_delivery_state(envelopes, attempts, policies, as_of).join(replayed.distinct(), "message_id", "left")
     waited = micros_between.sql("min(visible_at) FILTER (WHERE message_state = 'due')", instant(as_of))
     return summarize(
-        with_visibility(envelopes, attempts, policies, as_of),
+        states,
         "stage",
-        *(f"count_if(message_state = '{state}') AS {state}" for state in ("due", "delayed", "expired", "poisoned")),
+        *(f"count_if(message_state = '{state}') AS {state}" for state in ("due", "backing_off", "delayed", "expired")),
+        "count_if(message_state = 'poisoned' AND is_replayed IS NULL) AS poisoned",
         f"{waited} AS longest_wait_us",
     )
 
@@ -102,7 +112,7 @@ def worker_peaks(attempts: DataFrame, policies: DataFrame) -> DataFrame:
         "timestamp_micros(max_by(first_at, running)) AS peak_at",
         "bigint(sum(busy)) AS busy_us",
     )
-    limited = lookup(peaks, policies.selectExpr("stage", "worker_limit"), "stage", "left")
+    limited = lookup_fixed(peaks, policies.selectExpr("stage", "worker_limit"), "stage", "left")
     return limited.selectExpr("* EXCEPT (worker_limit)", "peak > worker_limit AS over_limit")
 
 

@@ -5,33 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from snapflow.functions.scopes import hash_range
-from snapflow.operators.guards import NEEDED_SETTINGS
-from snapflow.operators.keyed import summarize
+from snapflow.operators.guards import CHECKED_SETTINGS
+from snapflow.operators.keyed import stack, summarize
 from snapflow.operators.records import scope_loads, with_allow_list
-from snapflow.operators.settings import SETTING_COLUMNS, with_settings, with_type_key
+from snapflow.operators.settings import SETTING_COLUMNS, with_settings
 from snapflow.reports.partitions import SCOPE_LOAD
 
 
-def setting_gaps(messages: DataFrame, settings: DataFrame) -> DataFrame:
-    """One row per stage, type and needed ``setting`` that has no entry, with the messages and snapshots affected."""
+def setting_gaps(*decided: DataFrame) -> DataFrame:
+    """One row per stage, type and ``setting`` without an entry, with the messages and snapshots that fail for it.
+
+    Each table holds messages with their ``stage``, its needed settings and the ``outcome`` of its guards.
+    """
 
     def absent(names: tuple[str, ...]) -> str:
         return "array(" + ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in names) + ")"
 
-    loads = summarize(
-        with_type_key(messages),
-        ["stage", "type_key"],
+    known = ("stage", "outcome", "type_key", "snapshot_id", *SETTING_COLUMNS)
+    messages = stack(*(table.select(*(name for name in known if name in table.columns)) for table in decided))
+    cases = " ".join(
+        f"WHEN stage = '{stage}' AND outcome = '{outcome}' THEN {absent(names)}"
+        for stage, checks in CHECKED_SETTINGS.items()
+        for outcome, names in checks.items()
+    )
+    return summarize(
+        messages.selectExpr("*", f"explode(array_compact(CASE {cases} END)) AS setting"),
+        ["stage", "type_key AS resource_type", "setting"],
         "count(*) AS message_count",
         "count(DISTINCT snapshot_id) AS snapshot_count",
     )
-    per_stage = " ".join(f"WHEN '{stage}' THEN {absent(names)}" for stage, names in NEEDED_SETTINGS.items())
-    return with_settings(loads, settings, *SETTING_COLUMNS).selectExpr(
-        "stage",
-        "type_key AS resource_type",
-        f"explode(array_compact(CASE stage {per_stage} END)) AS setting",
-        "message_count",
-        "snapshot_count",
-    )
 
 
 def outcome_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
+def _java_class(spark: SparkSession, name: str):
+    """By its full name, which is one call to the JVM instead of one per package."""
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -40,6 +46,17 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if matches else None
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    # As one string, since each element of a Java array would cost a call of its own.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(basename(path) for path in listing.split(f",{listing.partition(':')[0]}:") if path)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -73,11 +90,11 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 class Scratch:
-    """Intermediate tables that live as long as a ``with`` block, in a folder that the block makes for itself."""
+    """A folder that a ``with`` block makes for itself, below ``parent`` or the shared root, and that ends with it."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
-        self._own_folder = new_shared_folder(spark, "scratch")
+        self._own_folder = f"{(parent or shared_root(spark)).rstrip('/')}/scratch-{uuid.uuid4().hex}"
 
     def __enter__(self):
         return self
@@ -86,6 +103,21 @@ class Scratch:
         file_system, location = _locate(self._spark, self._own_folder)
         file_system.delete(location, True)
 
+    @property
+    def folder(self) -> str:
+        """Where the block may write."""
+        return self._own_folder
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """:func:`materialize` the rows until the block ends."""
         return materialize(rows, f"{self._own_folder}/{uuid.uuid4().hex}")
+
+    def commit(self, name: str, target: str) -> bool:
+        """Make a finished subfolder appear at ``target`` all at once, unless it is missing or is there already."""
+        file_system, source = _locate(self._spark, f"{self._own_folder}/{name}")
+        if not file_system.exists(source) or exists(self._spark, target):
+            return False
+        create(self._spark, dirname(target))
+        if not file_system.rename(source, _locate(self._spark, target)[1]):
+            raise OSError(f"Could not commit {target}")
+        return True

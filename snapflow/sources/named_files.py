@@ -1,12 +1,14 @@
-"""Writing files under names that the data decides.
+"""Writing and reading files under names that the data decides.
 
 Spark's own writers choose their file names, but consumers are sent links to exact files and a rerun must overwrite
 them. So the tasks write these files themselves, straight from Arrow buffers; no file is ever held in memory.
+They also read them, since Spark's readers skip or refuse names such as ``_daily`` and ``05:30``.
 """
 
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import posixpath
 import sys
@@ -15,19 +17,23 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapflow.session import shuffle_width
+
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILES_PER_BATCH = 1024
+_CHARACTERS_PER_BATCH = 2**22
 
 
 def write_files(pieces: DataFrame, root: str, order: Sequence[str] = ()) -> DataFrame:
@@ -60,6 +66,52 @@ def write_large_files(pieces: DataFrame, root: str) -> None:
     written.write.save(format="noop", mode="append")
 
 
+def read_lines(files: DataFrame, path: str) -> DataFrame:
+    """Each row once per line of the file that its column ``path`` names, with ``line_no`` (from 0) and ``line_text``.
+
+    A file that does not exist gives one row with nulls for both. Files are streamed, each by one task.
+    """
+    schema = files.selectExpr("*", "bigint(NULL) AS line_no", "string(NULL) AS line_text").schema
+    return files.repartition(shuffle_width(files.sparkSession), path).mapInArrow(partial(_read_lines, path), schema)
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path`` of every file in the folders below ``root``, each of which is walked by one task."""
+    top = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
+    subfolders = top.mapInArrow(partial(_list, fs.FileType.Directory, False), "path STRING")
+    spread = subfolders.repartition(shuffle_width(spark), "path")
+    return spread.mapInArrow(partial(_list, fs.FileType.File, True), "path STRING")
+
+
+def _read_lines(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, location in enumerate(batch[path].to_pylist()):
+            for numbers, texts in _numbered_lines(location):
+                rows = batch.take(np.full(len(texts), row)).append_column("line_no", pa.array(numbers, pa.int64()))
+                yield rows.append_column("line_text", pa.array(texts, pa.string()))
+
+
+def _numbered_lines(location: str) -> Iterator[tuple[Sequence, list]]:
+    store, name = open_store(location)
+    try:
+        stream = store.open_input_stream(name, compression=None)
+    except FileNotFoundError:
+        yield [None], [None]
+        return
+    with io.TextIOWrapper(stream, "utf-8", "replace", newline="\n") as file:
+        count = 0
+        while lines := file.readlines(_CHARACTERS_PER_BATCH):
+            yield range(count, count := count + len(lines)), [line.removesuffix("\n") for line in lines]
+
+
+def _list(kind: fs.FileType, recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for location in (location for batch in batches for location in batch["path"].to_pylist()):
+        store, folder = open_store(location)
+        entries = store.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
+        paths = [location + entry.path.removeprefix(folder) for entry in entries if entry.type == kind]
+        yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+
 def _mounted_path(root: str) -> str | None:
     if root.startswith("file:"):
         return "/" + root.removeprefix("file:").lstrip("/")
@@ -68,8 +120,9 @@ def _mounted_path(root: str) -> str | None:
 
 def open_store(root: str) -> tuple[fs.FileSystem, str]:
     """The file system through which a task reaches a Spark path, and that path within it."""
-    folder = _mounted_path(root)
-    return (fs.LocalFileSystem(), folder) if folder else fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    if folder := _mounted_path(root):
+        return fs.LocalFileSystem(), folder
+    return fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
 def _runs(batch: pa.RecordBatch, also_break: np.ndarray | bool = False) -> Iterator[tuple[int, str, pa.Buffer]]:

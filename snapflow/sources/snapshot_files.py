@@ -2,16 +2,44 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from snapflow.operators.keyed import lookup
 from snapflow.operators.lines import with_line_positions
+from snapflow.operators.ordered import with_running_totals
+from snapflow.session import shuffle_width
 from snapflow.sources import folders
-from snapflow.sources.named_files import write_large_files
-from snapflow.sources.schemas import SNAPSHOT_LINES
+from snapflow.sources.inputs import Inputs
+from snapflow.sources.named_files import open_store, write_large_files, write_whole
+
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The range of the row counter inside monotonically_increasing_id.
 _ROWS_PER_TASK = 2**33
 
+_SNAPSHOT_ID = "CAST(substring_index(_metadata.file_name, '.', 1) AS BIGINT) AS snapshot_id"
+
+_PROBE_BYTES = 2**12
+_CHUNK_BYTES = 2**23
+_FETCHED = pa.schema(
+    {
+        "snapshot_id": pa.int64(),
+        "segment_index": pa.int32(),
+        **dict.fromkeys(["start_byte", "size_bytes", "line_count"], pa.int64()),
+        "checksum": pa.string(),
+    }
+)
+
 
 def write_snapshot_files(lines: DataFrame, root: str) -> None:
     """Store the lines of each snapshot as one file, in ``line_id`` order."""
@@ -27,16 +55,14 @@ def read_snapshot_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines of all snapshot files, with their ``snapshot_id``, ``file_bytes`` and ``segment_start``.
 
     Files are read side by side in byte segments of at most ``spark.sql.files.maxPartitionBytes``. A line belongs to
-    the segment in which it starts, and a carriage return does not end it. A leading byte order mark is skipped.
+    the segment in which it starts, and a carriage return does not end it. A byte order mark at byte 0 is skipped.
     ``line_id`` rises within a file, with gaps: it joins the segment's number to the reading task's row counter.
     """
-    limits = spark._jsparkSession.sessionState().conf()
-    shortest_segment = max(1, min(limits.filesMaxPartitionBytes(), limits.filesOpenCostInBytes()))
-    segment_no = f"_metadata.file_block_start DIV {shortest_segment}"
+    segment_no = f"_metadata.file_block_start DIV {_shortest_segment(spark)}"
     reader = spark.read.schema("line_text STRING").options(lineSep="\n", pathGlobFilter="*.json")
     return reader.text(root).selectExpr(
         f"({segment_no}) * {_ROWS_PER_TASK} + pmod(monotonically_increasing_id(), {_ROWS_PER_TASK}) AS line_id",
-        "CAST(substring_index(_metadata.file_name, '.', 1) AS BIGINT) AS snapshot_id",
+        _SNAPSHOT_ID,
         "_metadata.file_size AS file_bytes",
         "_metadata.file_block_start AS segment_start",
         "line_text",
@@ -47,6 +73,85 @@ def import_snapshot_files(spark: SparkSession, root: str, input_dir: str) -> Non
     """Load snapshot files into the input table ``snapshot_lines``, without a shuffle.
 
     Each snapshot gets a folder of its own, which a second import replaces and which jobs skip unless they need it.
+    Each file gets a range of line ids of its own, above all that the table has.
     """
-    writer = read_snapshot_lines(spark, root).selectExpr(*SNAPSHOT_LINES).write.partitionBy("snapshot_id")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(f"{input_dir}/snapshot_lines.parquet", mode="overwrite")
+    table = f"{input_dir}/snapshot_lines.parquet"
+    folders.create(spark, table)
+    highest = Inputs(spark, input_dir).snapshot_lines.selectExpr("max(line_id)").first()[0]
+    first_free = 0 if highest is None else highest // _ROWS_PER_TASK + 1
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(root)
+    files = files.selectExpr("0 AS all_files", _SNAPSHOT_ID, f"length DIV {_shortest_segment(spark)} + 1 AS segments")
+    starts = with_running_totals(files, "all_files", "snapshot_id", {"segments": "segments"})
+    starts = starts.selectExpr("snapshot_id", f"(segments_before + {first_free}) * {_ROWS_PER_TASK} AS start")
+    with folders.Scratch(spark) as scratch:
+        lines = lookup(read_snapshot_lines(spark, root), scratch.keep(starts), "snapshot_id")
+        writer = lines.selectExpr("start + line_id AS line_id", "snapshot_id", "line_text").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(table, mode="overwrite", partitionBy="snapshot_id")
+
+
+def fetch_segments(segments: DataFrame, root: str, target: str) -> DataFrame:
+    """Copy the lines of each segment from its snapshot's file to ``target/SNAPSHOT_ID/SEGMENT_INDEX.json``.
+
+    ``segments`` has ``snapshot_id``, ``segment_index`` and ``total_segments``. Only a segment's own bytes are read, and
+    the rest of the lines that cross its two ends. Returns each one's ``start_byte`` (null if it is empty, as are those
+    of a missing file), ``size_bytes``, ``line_count`` and MD5 ``checksum``; the copies are made when that is computed.
+    """
+    spark, key = segments.sparkSession, ("snapshot_id", "segment_index")
+    fetch = partial(_fetch_all, folders.qualified(spark, root), folders.qualified(spark, target))
+    spread = segments.select(*key, "total_segments").repartition(shuffle_width(spark), *key)
+    return spread.mapInArrow(fetch, from_arrow_schema(_FETCHED))
+
+
+def segment_bounds(file: BinaryIO, size: int, index: int, total: int) -> tuple[int, int]:
+    """Where the first line that starts in a segment starts, and where the last one ends."""
+
+    def line_start_from(byte_no: int) -> int:
+        if not 0 < byte_no < size:
+            return min(byte_no, size)
+        file.seek(byte_no - 1)
+        while (chunk := file.read(_PROBE_BYTES)) and b"\n" not in chunk:
+            byte_no += len(chunk)
+        return byte_no + chunk.index(b"\n") if chunk else size
+
+    return line_start_from(-(-size * index // total)), line_start_from(-(-size * (index + 1) // total))
+
+
+def _fetch_all(root: str, target: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    source, destination = open_store(root), open_store(target)
+    for batch in batches:
+        fetched = [segment | _fetch(*source, *destination, **segment) for segment in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(fetched, _FETCHED)
+
+
+def _fetch(
+    source: fs.FileSystem,
+    root: str,
+    destination: fs.FileSystem,
+    target: str,
+    snapshot_id: int,
+    segment_index: int,
+    total_segments: int,
+) -> dict:
+    try:
+        file = source.open_input_file(f"{root}/{snapshot_id}.json")
+    except FileNotFoundError:
+        file = pa.BufferReader(b"")
+    line_count = 0
+
+    def chunks(start: int, end: int) -> Iterator[bytes]:
+        nonlocal line_count
+        for first in range(start, end, _CHUNK_BYTES):
+            chunk = file.read_at(min(_CHUNK_BYTES, end - first), first)
+            ends_unfinished = first + len(chunk) == end and not chunk.endswith(b"\n")
+            line_count += chunk.count(b"\n") + ends_unfinished
+            yield chunk
+
+    with file:
+        start, end = segment_bounds(file, file.size(), segment_index, total_segments)
+        size, checksum = write_whole(destination, f"{target}/{snapshot_id}/{segment_index}.json", chunks(start, end))
+    return {"start_byte": start if size else None, "size_bytes": size, "line_count": line_count, "checksum": checksum}
+
+
+def _shortest_segment(spark: SparkSession) -> int:
+    limits = spark._jsparkSession.sessionState().conf()
+    return max(1, min(limits.filesMaxPartitionBytes(), limits.filesOpenCostInBytes()))

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from snapflow.sources import folders, schemas
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.schemas import Schema
-from snapflow.sources.table import Table
+from snapflow.sources.table import Listing, Table
 
 _CONTAINER = {"shard_index": "INT", "container": "STRING"}
 _SEGMENT = {"snapshot_id": "BIGINT", "segment_index": "INT"}
-_FILE = {**_SEGMENT, "partition_id": "INT", "scope_type": "STRING"}
+FILE = {**_SEGMENT, "partition_id": "INT", "scope_type": "STRING"}
 
 QUEUED_NOTIFICATIONS = {**schemas.NOTIFICATIONS, "replay_of": "BIGINT"}
 QUEUED_MESSAGES = {**schemas.QUEUE_MESSAGES, "delay_s": "BIGINT", "message_no": "BIGINT", "batch_no": "BIGINT"}
@@ -29,7 +29,7 @@ COMMITTED_FILES = {
 }
 
 MANIFEST = {
-    **_FILE,
+    **FILE,
     "resource_type": "STRING",
     "file_path": "STRING",
     "data_uri": "STRING",
@@ -47,7 +47,7 @@ COPIED_ATTRIBUTES = {
 }
 
 DERIVED_NOTIFICATIONS = {
-    **_FILE,
+    **FILE,
     **COPIED_ATTRIBUTES,
     "scope_id": "STRING",
     "resource_home_tenant": "STRING",
@@ -118,16 +118,13 @@ class Store:
         *schemas.STAGED_BLOCKS,
         continues="staged_blocks",
     )
-    blobs = _table(
-        "ledgers/blobs", schemas.STORED_BLOBS, *_CONTAINER, "blob_path", "snapshot_id", continues="stored_blobs"
-    )
     attempts = _table("ledgers/attempts", schemas.DELIVERY_ATTEMPTS, "message_id", "attempt")
     committed_blocks = _table("ledgers/committed_blocks", COMMITTED_BLOCKS, "snapshot_id", "block_no")
     committed_files = _table("ledgers/committed_files", COMMITTED_FILES, "snapshot_id")
     removed_containers = _table("ledgers/removed_containers", REMOVED_CONTAINERS, *_CONTAINER, "removed_at")
     setting_updates = _table("settings/updates", schemas.SETTING_UPDATES, "update_id", "setting")
-    manifest = _table("manifest", MANIFEST, *_FILE)
-    published = _table("queues/derived", DERIVED_NOTIFICATIONS, *_FILE)
+    manifest = _table("manifest", MANIFEST, *FILE)
+    published = _table("queues/derived", DERIVED_NOTIFICATIONS, *FILE)
     not_ready = _table("queues/not_ready", schemas.QUEUE_MESSAGES, "message_id")
     set_aside = _table("failures/set_aside", DEAD_LETTERS, "message_type", "message_id")
     dead_letters = _table("failures/dead_letters", DEAD_LETTERS, "message_type", "message_id")
@@ -138,18 +135,25 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = folders.qualified(spark, root)
-        self._history: dict[str, DataFrame] = {}
+        self._history: dict[str, Inputs] = {}
 
     @classmethod
     def continuing(cls, inputs: Inputs, root: str, tables: Collection[str]) -> Store:
-        """A store whose ledgers and queues start out as the named input ``tables``, without copying them."""
+        """A store whose ledgers and queues hold the named input ``tables``, as they grow, without copying them."""
         store = cls(inputs.spark, root)
-        store._history = {name: inputs.read(name) for name in tables}
+        store._history = dict.fromkeys(tables, inputs)
         return store
 
     def history(self, name: str | None) -> DataFrame | None:
-        """The input table of that name, if this store continues it."""
-        return self._history.get(name)
+        """The input table of that name as it is now, if this store continues it."""
+        return self._history[name].read(name) if name in self._history else None
+
+    @property
+    def blobs(self) -> Listing:
+        """The listing of the working store."""
+        schema = schemas.STORED_BLOBS
+        entries = self.table("ledgers/blobs", schema, *schema, inherited=self.history("stored_blobs"))
+        return Listing(entries, self.table("ledgers/removed_blobs", schema, *schema))
 
     def path(self, name: str) -> str:
         """The full path of a folder in the store."""
@@ -168,9 +172,9 @@ class Store:
             inherited = None if inherited is None else inherited.where(f"stage = '{stage}'")
         return self.table(f"queues/{stage}", schema, "message_id", inherited=inherited)
 
-    def save(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, *folders_by: str) -> DataFrame:
         """Make ``rows`` the content of a table that is always written whole, and return them as stored."""
-        table = Table(self.spark, self.path(name), dict(rows.dtypes), (), partition_by)
+        table = Table(self.spark, self.path(name), dict(rows.dtypes), (), folders_by)
         table.replace(rows)
         return table.read()
 

@@ -1,8 +1,11 @@
-"""A keyed Parquet table that is safe to write again after a job has stopped half way."""
+"""Keyed Parquet tables that are safe to write again after a job has stopped half way."""
 
 from __future__ import annotations
 
+import hashlib
+import time
 import uuid
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from posixpath import basename, dirname
 
@@ -12,30 +15,39 @@ from pyspark.sql import functions as F
 from snapflow.sources import folders
 from snapflow.sources.schemas import Schema, ddl
 
+# So many appends are merged into one folder, so many of those into another, and so on.
+MERGE_WIDTH = 16
+
 _FIRST_VERSION = "v00000000"
 
 
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key, in which null counts as a value, is not among the ``others``."""
+    keys = others.selectExpr(*(f"{name} AS other_{name}" for name in key))
+    return rows.join(keys, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in key)), "left_anti")
+
+
 @dataclass(frozen=True)
 class Table:
     """Parquet files in numbered version folders below ``path``.
 
     :meth:`append` adds to the current version. :meth:`replace` writes the next one, which counts only once it is
     complete, so a table can be replaced by rows computed from itself. Earlier versions are never removed.
-    ``inherited`` rows are stored elsewhere and count as part of the first version. ``partition_by`` is for tables
-    that are only ever replaced.
+    ``inherited`` rows are stored elsewhere and count as part of the first version. With ``folders_by``, each write
+    sorts its files into folders by those columns.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     key: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
+    folders_by: tuple[str, ...] = ()
     inherited: DataFrame | None = None
 
     def read(self) -> DataFrame:
         """The rows stored now; later writes do not show in the result."""
         rows = self._rows_of(self._version())
-        return self._conform(self.spark.range(0).limit(0), fill=True) if rows is None else rows
+        return self.conform(self.spark.range(0).limit(0), fill=True) if rows is None else rows
 
     def folder(self) -> str:
         """The folder of the current version, for readers that do not use this class."""
@@ -48,44 +60,160 @@ class Table:
         return self.spark.readStream.schema(ddl(self.schema)).parquet(folder, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame) -> None:
-        """Add those of ``rows``, one per key, whose key is not stored yet. A table without a key takes them all."""
+        """Add those of ``rows``, one per key, whose key is not stored yet. A table without a key takes them all.
+
+        The new rows appear all at once. If there are none, nothing is left on storage.
+        """
         version = self._version()
-        rows = self._conform(rows)
+        rows = self.conform(rows)
         stored = self._rows_of(version) if self.key else None
-        if stored is not None:
-            keys = stored.selectExpr(*(f"{name} AS stored_{name}" for name in self.key))
-            same_key = " AND ".join(f"{name} <=> stored_{name}" for name in self.key)
-            rows = rows.join(keys, F.expr(same_key), "left_anti")
-        # Jobs that write to one folder share its pending files, and would commit or discard each other's.
-        rows.write.parquet(f"{self.path}/{version}/added-{uuid.uuid4().hex}")
+        new_rows = rows if stored is None else without_keys(rows, stored, self.key)
+        if self._add(new_rows, f"{version}/added-{time.time_ns():020d}") and version == _FIRST_VERSION:
+            self._merge_appends()
 
     def receive(self, rows: DataFrame) -> None:
         """Append rows from outside, which may repeat and may lack the columns that only this table has."""
-        self.append(self._conform(rows, fill=True).dropDuplicates(list(self.key)))
+        self.append(self.conform(rows, fill=True).dropDuplicates(list(self.key)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, all at once."""
-        number = int(self._version()[1 : len(_FIRST_VERSION)]) + 1
-        folder = f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
-        writer = self._conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=list(self.partition_by))
-
-    def _version(self) -> str:
-        finished = folders.last_match(self.spark, f"{self.path}/v*/_SUCCESS")
-        return basename(dirname(finished)) if finished else _FIRST_VERSION
+        self._write(self.conform(rows), f"{self.path}/{_version_after(self._version())}")
 
-    def _rows_of(self, version: str) -> DataFrame | None:
-        folder, rows = f"{self.path}/{version}", None
-        if folders.exists(self.spark, folder):
-            rows = self.spark.read.schema(ddl(self.schema)).parquet(folder, recursiveFileLookup=not self.partition_by)
-            rows = rows.selectExpr(*self.schema) if self.partition_by else rows
-        if version == _FIRST_VERSION and self.inherited is not None:
-            inherited = self._conform(self.inherited, fill=True)
-            rows = inherited if rows is None else inherited.union(rows)
-        return rows
-
-    def _conform(self, rows: DataFrame, fill: bool = False) -> DataFrame:
+    def conform(self, rows: DataFrame, fill: bool = False) -> DataFrame:
+        """Just the table's columns, in its types; with ``fill``, those that the rows lack are null."""
         missing = self.schema.keys() - rows.columns if fill else ()
         return rows.selectExpr(
             *(f"CAST({'NULL' if name in missing else name} AS {kind}) AS {name}" for name, kind in self.schema.items())
         )
+
+    def _version(self) -> str:
+        return _last_version(self.spark, self.path)
+
+    def _rows_of(self, version: str) -> DataFrame | None:
+        if version != _FIRST_VERSION:
+            return self._scan([version])
+        names = list(_fewest_folders(*self._appends()))
+        rows = self._scan(names) if names else None
+        if self.inherited is None:
+            return rows
+        inherited = self.conform(self.inherited, fill=True)
+        return inherited if rows is None else inherited.union(rows)
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.schema))
+        return reader.parquet(*(f"{self.path}/{name}" for name in names), recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, folder: str, *outer_folders: str) -> None:
+        # The folders are named after copies of the columns, so that each file stays complete by itself.
+        copies = {f"by_{name}": F.col(name) for name in self.folders_by}
+        writer = rows.withColumns(copies).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, partitionBy=[*outer_folders, *copies])
+
+    def _add(self, rows: DataFrame, prefix: str) -> bool:
+        """Spark makes the folder of a partition value only if there are rows, which tells without counting them."""
+        with folders.Scratch(self.spark, self.path) as pending:
+            self._write(rows.withColumn("filled", F.lit(1)), pending.folder, "filled")
+            return pending.commit("filled=1", f"{self.path}/{prefix}-{uuid.uuid4().hex}")
+
+    def _appends(self) -> tuple[list[str], dict[str, str]]:
+        """The names of the appended folders, and those of the merged ones by the digest of what they stand for."""
+        added = folders.names_in(self.spark, f"{self.path}/{_FIRST_VERSION}")
+        merged = folders.names_in(self.spark, f"{self.path}/merged") if len(added) >= MERGE_WIDTH else []
+        return added, {name.partition("-")[0]: name for name in merged}
+
+    def _merge_appends(self) -> None:
+        """A merged folder is only a faster copy of exactly named appends, so jobs that race cannot lose a row."""
+        added, merged = self._appends()
+        for run in _runs(added, len(added)):
+            if len(run) > 1 and _digest(run) not in merged:
+                self._add(self._scan(list(_fewest_folders(run, merged))).hint("rebalance"), f"merged/{_digest(run)}")
+
+
+@dataclass(frozen=True)
+class Listing:
+    """A table whose rows can also be removed, although most of them are inherited and more keep arriving.
+
+    Nothing is rewritten: ``removed`` holds the rows of ``entries`` that no longer count. Both have all columns as key.
+    """
+
+    entries: Table
+    removed: Table
+
+    def read(self) -> DataFrame:
+        """The rows listed now."""
+        if not folders.exists(self.removed.spark, self.removed.folder()):
+            return self.entries.read()
+        return without_keys(self.entries.read(), self.removed.read(), self.removed.key)
+
+    def append(self, rows: DataFrame) -> None:
+        """List the rows beside any others, unless the very same are or were listed."""
+        self.entries.append(rows)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """List the rows, one per ``key``, in place of any others with that key."""
+        rows = self.entries.conform(rows)
+        self.remove(without_keys(self.read().join(rows, list(key), "left_semi"), rows, self.entries.key))
+        self.append(rows)
+
+    def remove(self, rows: DataFrame) -> None:
+        """Take exactly these rows off the listing."""
+        self.removed.append(rows)
+
+
+@dataclass(frozen=True)
+class PartedTable:
+    """A table in numbered parts, of which a write replaces only those that it has rows for, all at once."""
+
+    spark: SparkSession
+    path: str
+    schema: Schema
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given parts, or of all, each from the last finished version that has the part."""
+        newest = {}
+        for version in folders.names_in(self.spark, self.path):
+            names = folders.names_in(self.spark, f"{self.path}/{version}")
+            if "_SUCCESS" in names:
+                newest |= {name: f"{self.path}/{version}/{name}" for name in names if name.startswith("part=")}
+        wanted = [path for name, path in newest.items() if parts is None or int(name.removeprefix("part=")) in parts]
+        return self.spark.read.schema(ddl(self.schema)).parquet(*wanted)
+
+    def replace_parts(self, rows: DataFrame, part: str) -> None:
+        """``part`` is the SQL for the number of a row's part."""
+        parted = rows.selectExpr(*self.schema, f"{part} AS part")
+        writer = parted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{_version_after(_last_version(self.spark, self.path))}", partitionBy="part")
+
+
+def _last_version(spark: SparkSession, path: str) -> str:
+    finished = folders.last_match(spark, f"{path}/v*/_SUCCESS")
+    return basename(dirname(finished)) if finished else _FIRST_VERSION
+
+
+def _version_after(version: str) -> str:
+    return f"v{int(version[1 : len(_FIRST_VERSION)]) + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def _digest(names: Sequence[str]) -> str:
+    return hashlib.sha256("/".join(names).encode()).hexdigest()[:32]
+
+
+def _runs(names: Sequence[str], longest: int) -> Iterator[Sequence[str]]:
+    """The names in runs whose lengths are powers of :data:`MERGE_WIDTH`, each as long as it can be."""
+    while names:
+        length = 1
+        while length * MERGE_WIDTH <= min(len(names), longest):
+            length *= MERGE_WIDTH
+        yield names[:length]
+        names = names[length:]
+
+
+def _fewest_folders(added: Sequence[str], merged: Mapping[str, str]) -> Iterator[str]:
+    """Folders that together hold the rows of the ``added`` ones, each once."""
+    if len(added) == 1:
+        yield f"{_FIRST_VERSION}/{added[0]}"
+    elif _digest(added) in merged:
+        yield f"merged/{merged[_digest(added)]}"
+    else:
+        for run in _runs(added, len(added) - 1):
+            yield from _fewest_folders(run, merged)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapflow.functions.times import hour_start, instant
@@ -18,9 +20,9 @@ from snapflow.operators.attempts import (
     fatal_attempts,
     with_policy,
 )
-from snapflow.operators.dead_letters import as_dead_letters
-from snapflow.operators.keyed import stack, summarize
-from snapflow.operators.messages import describe_messages, once_each
+from snapflow.operators.dead_letters import dead_messages
+from snapflow.operators.keyed import first_by, prefilter, stack, summarize
+from snapflow.operators.messages import once_each
 from snapflow.sources.folders import Scratch
 from snapflow.sources.schemas import QUEUE_MESSAGES
 from snapflow.sources.store import Store
@@ -32,9 +34,11 @@ STAGE_COUNTS = Counters(
     dict.fromkeys(("attempt_count", "retry_count", "total_us", "max_us"), "BIGINT"),
 )
 
-LIFETIMES = "lifetimes"
 _MORTAL = {"message_id": "BIGINT", "stage": "STRING", "snapshot_id": "BIGINT", "expires_at": "TIMESTAMP"}
-_LIFETIME = {**_MORTAL, "attempt": "INT", "settles": "BOOLEAN"}
+_TRY = {"message_id": "BIGINT", "attempt": "INT", "started_at": "TIMESTAMP", "settles": "BOOLEAN"}
+_VERDICT = {**_MORTAL, "timely_attempts": "BIGINT", "is_settled": "BOOLEAN", "batch_id": "BIGINT"}
+
+_FILES_AT_ONCE = 10_000
 
 
 class DelayQueue:
@@ -84,38 +88,76 @@ class DelayQueue:
                 )
 
 
-def track_lifetimes(streams: Streams) -> StreamingQuery:
-    """Log each message that can expire, and each attempt that started in its lifetime, whichever arrives first."""
-    messages = streams.inputs.stream("queue_messages").where("ttl_s IS NOT NULL")
-    mortal = once_each(messages.selectExpr("message_id", "stage", "snapshot_id", f"{EXPIRES_AT} AS expires_at"))
-    attempts = with_policy(streams.inputs.stream("delivery_attempts"), streams.inputs.stage_policies).selectExpr(
-        "message_id", "attempt", "started_at", "is_ok OR is_fatal AS settles"
-    )
-    # Each message also joins itself, so that it is logged even if it is never tried.
-    sightings = stack(attempts, messages.select("message_id"))
-    timely = mortal.join(sightings, "message_id").where("started_at IS NULL OR started_at < expires_at")
-    return streams.to_files(LIFETIMES, timely.selectExpr(*_LIFETIME))
+class ExpiryWatch:
+    """Reports the messages that outlive their time to live without being settled, while it runs.
 
+    A message is judged when the clock passes its end, and again whenever one of its attempts is logged after that.
+    Messages and attempts are kept in tables; the stream has no state.
+    """
 
-def report_expired(streams: Streams) -> DataFrame:
-    """Store and return the messages of :func:`track_lifetimes` whose time has run out with nothing settled.
+    def __init__(self, store: Store):
+        self._store = store
+        self._mortal = store.table("lifetimes/messages", _MORTAL, "message_id")
+        self._tries = store.table("lifetimes/attempts", _TRY)
+        self._verdicts = store.table("failures/expired", _VERDICT)
 
-    The table is written whole, because an attempt that is logged late can still take a message off it.
-    """
-    overdue = streams.read_files(LIFETIMES, _LIFETIME).where(f"expires_at <= {instant(streams.clock())}")
-    judged = summarize(
-        overdue, list(_MORTAL), "count(DISTINCT attempt) AS timely_attempts", "bool_or(settles) AS is_settled"
-    )
-    return streams.store.save("failures/expired", judged.where("is_settled IS NOT TRUE").drop("is_settled"))
+    def start(self, streams: Streams) -> StreamingQuery:
+        """Start the stream that takes in messages and attempts, whichever come first."""
+        inputs = streams.inputs
+        mortal = inputs.stream("queue_messages").where("ttl_s IS NOT NULL")
+        messages = mortal.withColumn("expires_at", F.expr(EXPIRES_AT))
+        attempts = with_policy(inputs.stream("delivery_attempts"), inputs.stage_policies)
+        tries = attempts.withColumn("settles", F.expr("is_ok OR is_fatal"))
+        arrivals = streams.with_heartbeat(stack(messages.selectExpr(*_MORTAL), tries.selectExpr(*_TRY)))
+        writer = arrivals.writeStream.foreachBatch(lambda batch, number: self._turn(batch, number, streams.clock()))
+        return streams.start("lifetimes", writer)
+
+    def expired(self) -> DataFrame:
+        """The messages that are lost by their latest verdict, each with its number of ``timely_attempts``."""
+        latest = first_by(self._verdicts.read(), "message_id", "-batch_id")
+        return latest.where("NOT is_settled").drop("is_settled", "batch_id")
+
+    def _turn(self, batch: DataFrame, batch_id: int, now: datetime) -> None:
+        with Scratch(self._store.spark) as scratch:
+            batch = scratch.keep(batch)
+            new_tries = batch.where("attempt IS NOT NULL")
+            together(
+                self._store.spark,
+                lambda: self._mortal.receive(batch.where("expires_at IS NOT NULL")),
+                lambda: self._tries.append(new_tries),
+            )
+            standing = self._verdicts.read().join(new_tries, "message_id", "left_anti")
+            overdue = self._mortal.read().where(f"expires_at <= {instant(now)}")
+            due = scratch.keep(overdue.join(standing, "message_id", "left_anti"))
+            verdicts = summarize(
+                due.join(prefilter(self._tries.read(), due, "message_id"), "message_id", "left"),
+                list(_MORTAL),
+                "count(DISTINCT IF(started_at < expires_at, attempt, NULL)) AS timely_attempts",
+                "count_if(started_at < expires_at AND settles) > 0 AS is_settled",
+            )
+            self._verdicts.append(verdicts.selectExpr("*", f"{batch_id} AS batch_id"))
 
 
 def collect_dead_letters(streams: Streams) -> StreamingQuery:
-    """Append a dead letter to the replay store as soon as both a message and a fatal attempt of it have arrived."""
-    inputs = streams.inputs
-    messages = once_each(inputs.stream("queue_messages").selectExpr("message_id", "stage", "snapshot_id", "body"))
+    """Append a dead letter to the replay store as soon as both a message and a fatal attempt of it have arrived.
+
+    The state holds no bodies, only the input file of each message. The few that fail are fetched from those files.
+    """
+    inputs, store = streams.inputs, streams.store
+    source_file = "xxhash64(_metadata.file_name)"
+    messages = once_each(inputs.stream("queue_messages").selectExpr("message_id", f"{source_file} AS source_file"))
     fatal = once_each(fatal_attempts(inputs.stream("delivery_attempts"), inputs.stage_policies))
-    letters = as_dead_letters(describe_messages(messages.join(fatal, "message_id")))
-    return streams.for_each_batch("dead_letters", letters, streams.store.dead_letters.append)
+
+    def write(matched: DataFrame) -> None:
+        with Scratch(store.spark) as scratch:
+            matched = scratch.keep(matched)
+            files = (file for (file,) in matched.select("source_file").distinct().toLocalIterator())
+            for some_files in batched(files, _FILES_AT_ONCE):
+                # A filter on file metadata alone keeps Spark from opening the other files.
+                stored = inputs.queue_messages.where(F.expr(source_file).isin(*some_files))
+                store.dead_letters.append(dead_messages(stored, matched))
+
+    return streams.for_each_batch("dead_letters", messages.join(fatal, "message_id"), write)
 
 
 def count_attempts(streams: Streams) -> StreamingQuery:

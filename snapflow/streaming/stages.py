@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from snapflow.functions.rule import quoted
 from snapflow.jobs.copy_stages import await_copy, start_copy
 from snapflow.jobs.fanout import fanout_run
 from snapflow.jobs.process_stage import process_segments
 from snapflow.jobs.run import Options, Run, together
 from snapflow.jobs.service import serve_once
+from snapflow.operators.dead_letters import undeliverable
 from snapflow.operators.keyed import lookup, stack
 from snapflow.operators.messages import AWAIT_COPY, PROCESS, STAGES, START_COPY
 from snapflow.sources.folders import Scratch
@@ -45,7 +47,7 @@ def start_fanout(streams: Streams, options: Options = Options()) -> list[Streami
 
     def commit(touched: DataFrame) -> None:
         with fanout_run(inputs, store, streams.clock(), options) as run:
-            woken = lookup(store.queue(AWAIT_COPY).read(), touched.distinct(), "snapshot_id", "left_semi")
+            woken = lookup(store.queue(AWAIT_COPY).read(), run.keep(touched.distinct()), "snapshot_id", "left_semi")
             await_copy(run, run.keep(woken), by_content=True)
 
     def process(messages: DataFrame) -> None:
@@ -83,17 +85,20 @@ def serve(streams: Streams, options: Options = Options()) -> StreamingQuery:
             table.receive(rows)
 
     def turn(batch: DataFrame) -> None:
+        now = streams.clock()
         with Scratch(store.spark) as scratch:
             batch = scratch.keep(batch)
             arrived = {name: batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in _SERVICE_INPUTS}
+            strays = arrived["queue_messages"].where(f"stage NOT IN ({quoted(*STAGES[1:])})")
             deliveries = [
                 (store.queue(START_COPY), arrived["notifications"]),
                 *((store.queue(stage), arrived["queue_messages"].where(f"stage = '{stage}'")) for stage in STAGES[1:]),
                 (store.staged, arrived["staged_blocks"]),
                 (store.setting_updates, arrived["setting_updates"]),
+                (store.dead_letters, undeliverable(strays, "unknown_stage", now)),
             ]
             together(store.spark, *(partial(receive, table, rows) for table, rows in deliveries))
-        serve_once(inputs, store, streams.clock(), options)
+        serve_once(inputs, store, now, options)
 
     arrivals = stack(*(inputs.stream(name).selectExpr(f"struct(*) AS {name}") for name in _SERVICE_INPUTS))
     return streams.for_each_batch("service", streams.with_heartbeat(arrivals), turn)

@@ -28,7 +28,8 @@ def command(spark, store, tmp_path):
 
 def test_stages_hand_work_on_through_the_store(command, store):
     for stage in STAGES:
-        command("stage", stage, "--now", "2025-03-02")
+        command("stage", stage, "--now", "2025-03-02", "--segment-ttl", "77")
+    assert rows(store.queue("process").read(), "ttl_s") == [(77,)]
     published = rows(store.published.read(), "scope_type", "record_count", "queued_at")
     assert published == [("builtin", 1, made_up.at(days=1))]
 
@@ -39,6 +40,12 @@ def test_stages_hand_work_on_through_the_store(command, store):
     assert store.blobs.read().isEmpty()
 
 
+def test_stages_can_opt_into_updated_settings(command, store):
+    for stage in STAGES[:3]:
+        command("stage", stage, "--updated-settings")
+    assert rows(store.set_aside.read(), "message_type", "reason") == [("await_copy", "bad_config")]
+
+
 def test_a_dead_letter_is_replayed_as_a_new_notification(command, store, capsys):
     command("dead-letters")
     command("replay")
@@ -67,6 +74,11 @@ def test_a_query_is_written_by_name(spark, command, store):
     assert rows(spark.read.parquet(store.root), "snapshot_id", "file_bytes") == [(1, 12)]
 
 
+def test_a_query_takes_its_clock_from_the_command_line(spark, command, store):
+    command("query", "queue_depths", "--now", "2025-03-01T00:01:30")
+    assert rows(spark.read.parquet(store.root), "due", "poisoned", "longest_wait_us") == [(1, 0, 30_000_000)]
+
+
 def test_an_unknown_query_is_refused_with_the_choices(command, capsys):
     with pytest.raises(SystemExit):
         command("query", "nonsense")

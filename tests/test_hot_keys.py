@@ -8,10 +8,12 @@ from itertools import accumulate
 import pytest
 
 from snapflow.functions.sql import register_functions
-from snapflow.operators.keyed import BROADCAST_LIMIT, lookup, summarize
+from snapflow.operators.keyed import BROADCAST_LIMIT, fits_broadcast, lookup, prefilter, summarize
 from snapflow.operators.ordered import repeat_numbered, with_previous, with_running_totals
 from snapflow.operators.records import first_invalid
+from snapflow.plans.segments import line_ranges, lines_in_ranges
 from snapflow.queries.catalog import all_queries
+from snapflow.sources.folders import materialize
 from tests.compare import rows
 from tests.made_up import at
 
@@ -21,6 +23,21 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame, column: str) -> int:
+    """How many rows that hold the column pass through a shuffle."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        is_counted = name == "Exchange" and column in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_counted else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def largest_share(frame) -> float:
     tasks = summarize(frame.selectExpr("*", "spark_partition_id() AS task"), "task", "count(n)")
     sizes = [size for _, size in rows(tasks)]
@@ -116,6 +133,29 @@ def test_a_lookup_in_a_small_table_does_not_shuffle(spark):
     assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
 
 
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark, tmp_path):
+    spark.range(0, 300_000, 1, 1).selectExpr("repeat('folder/', 10) || id % 100 AS path").write.parquet(f"{tmp_path}/t")
+    listing = spark.read.parquet(f"{tmp_path}/t")
+    assert not fits_broadcast(listing)
+    wanted = spark.range(10**7).selectExpr("string(id) AS path")
+    assert "Broadcast" not in lookup(wanted, listing, "path", "left")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_prefilter_still_drops_rows_when_its_keys_are_too_many_to_broadcast(shuffling):
+    kept = {key for (key,) in rows(prefilter(shuffling.range(200_000), shuffling.range(0, 200_000, 10), "id"))}
+    assert kept >= set(range(0, 200_000, 10)) and len(kept) < 21_000
+
+
+def test_one_open_segment_of_a_hundred_shuffles_about_its_share_of_the_text(shuffling):
+    lines = shuffling.range(100_000).selectExpr("1L AS snapshot_id", "id AS line_id", "md5(string(id)) AS line_text")
+    segments = shuffling.sql("SELECT 1L AS snapshot_id, 42 AS segment_index, 100 AS total_segments")
+    ranges = line_ranges(lines, segments)
+    assert shuffled_rows(ranges, "line_text") == 0
+    found = lines_in_ranges(lines, materialize(ranges))
+    assert 1000 <= shuffled_rows(found, "line_text") < 2000
+    assert rows(found, "line_id") == [(line_id,) for line_id in range(42_000, 43_000)]
+
+
 def test_a_sample_is_cut_before_the_shuffle(skewed):
     plan = final_plan(first_invalid(skewed.selectExpr("*", "'invalid' AS fate"), "key", ["n"], size=2))
     assert "row_number(), 2, Partial" in plan

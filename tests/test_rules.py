@@ -86,8 +86,11 @@ CASES = {
     ],
     naming.partition_file: [(3, "tenant", 0, "3/tenant/data_0.json")],
     naming.safe_folder_name: [
-        ("süd 1+2.full", "süd 1+2.full"),
-        *((name, "~" + hashlib.md5(name.encode()).hexdigest()) for name in ("..", "a/b", "_x", "a=1", "", "é" * 128)),
+        *((name, "file:/store", name) for name in ("süd 1+2.full", "a/b", "_x", ".x", "a=1", "05:30", "é" * 127)),
+        *(
+            (name, "hdfs://store", "~" + hashlib.md5(name.encode()).hexdigest())
+            for name in ("..", "a/../b", "/a", "a/.", "", "é" * 128, "05:30")
+        ),
     ],
     pacing.release_delay: [(7, 8, 10, 14), (99, 100, 10, 9), (5, 6, 1, 0), (1, 2, 0, None), (1, 2, None, None)],
     pacing.backoff_seconds: [(1, 10, 100, 10), (3, 10, 100, 70), (4, 10, 100, 100), (999, 2**31 - 1, 5, 5)],

@@ -68,14 +68,18 @@ def live_through(spark, folder: Path) -> list[dict]:
         notifications=[made_up.notification(1, ANNOUNCED), made_up.notification(2, UNKNOWN, resource_type="unknown")],
         source_blocks=made_up.blocks(ANNOUNCED, 3, 4, 5),
         snapshot_lines=made_up.lines(ANNOUNCED, DOCUMENT),
+        queue_messages=[
+            made_up.message(8, "process", UNKNOWN, "{}", ttl_s=1), made_up.message(9, "sort", UNKNOWN, "{}")
+        ],
     )
     store = Store(spark, str(folder / "out"))
 
     def turn(now: datetime) -> dict:
         return {
-            "status": rows(stream_live_service(spark, data_dir, now, store.root)),
+            "status": rows(stream_live_service(spark, data_dir, [now], store.root)),
             "attempts": store.attempts.read().count(),
-            "dead": rows(store.dead_letters.read(), "message_id", "attempts"),
+            "dead": rows(store.dead_letters.read().where("attempts > 0"), "message_id", "attempts"),
+            "undelivered": rows(store.dead_letters.read().where("attempts = 0"), "message_id", "reason"),
             "removed": rows(store.removed_containers.read(), "container"),
         }
 
@@ -162,6 +166,10 @@ def test_delayed_blocks_finish_the_snapshot_and_retention_follows(runs):
     assert last["dead"] == retried["dead"]
 
 
+def test_expired_messages_and_those_of_no_stage_are_recorded_once(runs):
+    assert all(view["undelivered"] == [(8, "expired"), (9, "unknown_stage")] for view in runs[live_through].result())
+
+
 def test_running_stages_publish_a_snapshot_when_its_last_part_arrives(runs):
     store = runs[fan_out_without_end].result()
     assert rows(store.published.read(), "snapshot_id", "record_count") == [(1, 1), (2, 2)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,7 +17,13 @@ from snapflow.operators.lines import with_line_positions
 from snapflow.sources import folders
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.named_files import write_files
-from snapflow.sources.snapshot_files import import_snapshot_files, read_snapshot_lines, write_snapshot_files
+from snapflow.sources.snapshot_files import (
+    fetch_segments,
+    import_snapshot_files,
+    read_snapshot_lines,
+    segment_bounds,
+    write_snapshot_files,
+)
 from tests import made_up
 from tests.compare import ask, assert_same, rows, side_by_side
 
@@ -51,6 +58,20 @@ def test_a_table_can_be_replaced_from_itself_and_appended_to_again(store, pairs)
     assert rows(table.read()) == [(0, "C"), (1, "B")]
 
 
+def test_the_files_to_read_stay_few_over_many_appends_and_empty_ones_leave_nothing(spark, store, monkeypatch):
+    monkeypatch.setattr("snapflow.sources.table.MERGE_WIDTH", 3)
+    table, file_counts = store.table("pairs", PAIR, "key"), []
+    for key in [*range(10), 0, 9]:
+        table.append(spark.sql(f"SELECT {key} AS key, 'once' AS value"))
+        file_counts.append(len(table.read().inputFiles()))
+    assert file_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 2, 2]
+    assert len(folders.names_in(spark, table.folder())) == 10
+
+    # An append of another job that ends late sorts among those that are merged already.
+    spark.sql("SELECT 10 AS key, 'once' AS value").write.parquet(f"{table.folder()}/added-0")
+    assert rows(table.read()) == [(key, "once") for key in range(11)]
+
+
 def test_a_replacement_that_fails_leaves_the_table_as_it_was(store, pairs):
     table = store.table("pairs", PAIR, "key")
     assert table.read().isEmpty()
@@ -172,3 +193,45 @@ def test_imported_files_keep_their_lines_in_order_and_are_read_only_when_needed(
         part.write_text("made unreadable for the test")
     wanted = spark.range(9).toDF("snapshot_id").where("snapshot_id * 2 = 6")
     assert len(rows(with_line_positions(imported, wanted))) == given.where("snapshot_id = 3").count()
+
+
+def test_line_ids_are_unique_over_files_and_imports(spark, tmp_path):
+    for drop, snapshots in {"first": (1, 2, 3), "second": (3, 4)}.items():
+        (tmp_path / drop).mkdir()
+        for snapshot_id in snapshots:
+            (tmp_path / drop / f"{snapshot_id}.json").write_text("{}\n{}\n")
+        import_snapshot_files(spark, str(tmp_path / drop), str(tmp_path))
+    assert rows(
+        Inputs(spark, str(tmp_path)).snapshot_lines.selectExpr("count(*)", "count(DISTINCT line_id)")
+    ) == [(8, 8)]
+
+
+def test_a_byte_order_mark_is_ignored_at_the_start_of_a_file_and_nowhere_else(store, tmp_path):
+    (tmp_path / "1.json").write_text("\ufeff{}\n\ufeff{}\n", "utf-8")
+    counts = check_snapshot_files(store, str(tmp_path))
+    assert rows(counts, "file_bytes", "line_count", "broken_lines", "document_count") == [(12, 2, 1, 1)]
+
+
+def test_fetched_segments_hold_the_lines_that_start_in_them(spark, tmp_path):
+    (tmp_path / "1.json").write_bytes(b"a\r\n\n" + b"b" * 9995 + b"\nc\nunfinished")
+    wanted = [(1, 0, 3), (1, 1, 3), (1, 2, 3), (1, 3, 3), (2, 0, 1)]
+    segments = spark.createDataFrame(wanted, "snapshot_id BIGINT, segment_index INT, total_segments INT")
+    fetched = fetch_segments(segments, str(tmp_path), str(tmp_path / "out")).drop("checksum")
+    empty = (None, 0, 0)
+    assert rows(fetched) == [
+        (1, 0, 0, 10_000, 3), (1, 1, *empty), (1, 2, 10_000, 12, 2), (1, 3, *empty), (2, 0, *empty)
+    ]
+    assert (tmp_path / "out/1/2.json").read_bytes() == b"c\nunfinished"
+
+
+def test_finding_a_segment_reads_only_around_its_ends():
+    class Metered(io.BytesIO):
+        taken = 0
+
+        def read(self, size):
+            self.taken += size
+            return super().read(size)
+
+    file = Metered(b"1234567\n" * 10**6)
+    assert segment_bounds(file, 8 * 10**6, 1, 3) == (2_666_672, 5_333_336)
+    assert file.taken < 10_000

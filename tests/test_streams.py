@@ -87,7 +87,7 @@ def test_streamed_records_are_counted_and_the_invalid_ones_set_aside(spark, deli
     _, store = delivered_in_parts("stream_partition_records")
     counts = """SELECT coalesce(type_key, ''), count(*), count(*) FILTER (fate = 'ingested')
                 FROM judged_records GROUP BY ALL"""
-    counted = rows(arrivals.RECORD_COUNTS.read(store), "resource_type", "total", "ingested")
+    counted = rows(arrivals.record_counts(store), "resource_type", "total", "ingested")
     assert counted == rows(ask(awkward_dir, counts))
     set_aside = rows(spark.read.parquet(store.path(arrivals.INVALID_RECORDS)), "record_id")
     assert set_aside == rows(ask(awkward_dir, "SELECT record_id FROM judged_records WHERE fate = 'invalid'"))
