@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.llm.arrays import slices
+from snapflow.operators.keyed import free_name
 
 # Small enough for the working arrays of a slice to stay in the processor's cache.
 SLICE_SIZE = 2**19
@@ -29,14 +30,6 @@ def sliced_udf(compute: Callable[..., pa.Array], returns: str, slice_size: int =
     return F.arrow_udf(run, returns)
 
 
-def free_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the columns of ``rows`` has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns with those names."""
     name = free_name(rows, "_fields")

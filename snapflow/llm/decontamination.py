@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.llm.arrays import list_rows, offsets_of, ranges, row_numbers, struct_rows
-from snapflow.llm.columns import free_name, sliced_udf, with_fields
+from snapflow.llm.columns import sliced_udf, with_fields
 from snapflow.llm.suffix_array import SuffixArray
 from snapflow.llm.words import AT_PUNCTUATION, Words, split_words
+from snapflow.operators.keyed import free_name
 from snapflow.sources.folders import materialize
 
 WINDOW_WORDS = 10

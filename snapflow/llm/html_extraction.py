@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.llm.arrays import struct_rows
-from snapflow.llm.columns import free_name, sliced_udf, with_fields
+from snapflow.llm.columns import sliced_udf, with_fields
 from snapflow.llm.html_page import Page
 from snapflow.llm.urls import url_host
-from snapflow.operators.keyed import lookup, summarize
+from snapflow.operators.keyed import free_name, lookup, summarize
 from snapflow.sources.folders import materialize
 
 TEMPLATES_PER_HOST = 4

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.llm import license_catalog as catalog
-from snapflow.llm.columns import free_name
 from snapflow.llm.license_catalog import Rule
+from snapflow.operators.keyed import free_name
 
 UNKNOWN = "UNKNOWN"
 

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapflow.llm.columns import free_name, sliced_udf
+from snapflow.llm.columns import sliced_udf
 from snapflow.llm.components import connected_components
 from snapflow.llm.minmax_hash import SKETCH, Likeness
-from snapflow.operators.keyed import first_by, split_join, summarize
+from snapflow.operators.keyed import first_by, free_name, split_join, summarize
 from snapflow.sources.folders import Scratch, materialize
 
 BLOCK_DOCUMENTS = 256

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapflow.llm.columns import free_name, with_fields
-from snapflow.operators.keyed import stack, summarize
+from snapflow.llm.columns import with_fields
+from snapflow.operators.keyed import free_name, stack, summarize
 from snapflow.sources.folders import Scratch, materialize
 
 # Small enough for a data loader to hold and shuffle many shards at once.
@@ -60,10 +60,14 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES, key: str = "doc_id") -> DataFrame:
     """Write the rows of :func:`assign_shards` to a new folder, one Parquet file per shard, and return that table.
 
-    The rows of a file are in hash order, which is a shuffle that any rerun repeats.
+    The rows of a file are in hash order, which is a shuffle that any rerun repeats. An oversized shard, which one key
+    can make as large as it likes, is shared between tasks and so may have overflow files.
     """
     rows = assign_shards(docs, max_bytes, key)
-    ordered = rows.repartition("shard").sortWithinPartitions("shard", F.xxhash64(key))
+    overflow = F.expr(f"if(oversized, pmod(xxhash64(text, spark_partition_id()), ceil(shard_bytes / {max_bytes})), 0)")
+    part = free_name(rows, "_part")
+    spread = rows.withColumn(part, overflow).repartition("shard", part).drop(part)
+    ordered = spread.sortWithinPartitions("shard", F.xxhash64(key))
     ordered.write.parquet(folder, partitionBy="shard", compression="zstd")
     return docs.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -12,8 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapflow.llm.columns import free_name
 from snapflow.llm.urls import url_host, url_path
+from snapflow.operators.keyed import free_name
 from snapflow.sources.folders import Scratch
 
 

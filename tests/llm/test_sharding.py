@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -45,8 +46,18 @@ def test_odd_rows_are_all_written_with_one_file_per_shard(spark, tmp_path):
     stored = write_shards(docs, str(tmp_path / "shards"), max_bytes=100).toArrow()
     assert rows(stored, "doc_id", "text", "_slot", "prefix") == rows(docs, "doc_id", "text", "_slot", "prefix")
     assert {doc_id for doc_id, oversized in rows(stored, "doc_id", "oversized") if oversized} == {3, 4}
-    files = sorted(path.parent.name for path in tmp_path.rglob("*.parquet"))
-    assert files == sorted({f"shard={name}" for name in stored["shard"].to_pylist()})
+    files = Counter(path.parent.name for path in tmp_path.rglob("*.parquet"))
+    assert files.keys() == {f"shard={name}" for name in stored["shard"].to_pylist()}
+    assert all(files[f"shard={name}"] == 1 for doc_id, name in rows(stored, "doc_id", "shard") if doc_id != 4)
+
+
+def test_the_shard_of_a_hot_key_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = session.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS source", "string(id) AS text")
+    stored = write_shards(docs, str(tmp_path / "shards"), max_bytes=500, key="source")
+    assert rows(stored, "source", "text") == rows(docs)
+    assert stored.where("oversized").select("_metadata.file_name").distinct().count() > 1
 
 
 def test_no_documents(spark, tmp_path):
