@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
+from posixpath import basename
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -76,11 +77,9 @@ def import_snapshot_files(spark: SparkSession, root: str, input_dir: str) -> Non
     Each file gets a range of line ids of its own, above all that the table has.
     """
     table = f"{input_dir}/snapshot_lines.parquet"
-    folders.create(spark, table)
-    highest = Inputs(spark, input_dir).snapshot_lines.selectExpr("max(line_id)").first()[0]
-    first_free = 0 if highest is None else highest // _ROWS_PER_TASK + 1
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(root)
     files = files.selectExpr("0 AS all_files", _SNAPSHOT_ID, f"length DIV {_shortest_segment(spark)} + 1 AS segments")
+    first_free = _reserve_segments(spark, input_dir, files.selectExpr("coalesce(sum(segments), 0)").first()[0])
     starts = with_running_totals(files, "all_files", "snapshot_id", {"segments": "segments"})
     starts = starts.selectExpr("snapshot_id", f"(segments_before + {first_free}) * {_ROWS_PER_TASK} AS start")
     with folders.Scratch(spark) as scratch:
@@ -152,6 +151,19 @@ def _fetch(
     return {"start_byte": start if size else None, "size_bytes": size, "line_count": line_count, "checksum": checksum}
 
 
+def _reserve_segments(spark: SparkSession, input_dir: str, count: int) -> int:
+    """The first of ``count`` segment numbers that no line id uses. A marker spares later imports a scan of the ids."""
+    markers = f"{input_dir}/_line_ids"
+    if last := folders.last_match(spark, f"{markers}/*"):
+        first_free = int(basename(last))
+    else:
+        folders.create(spark, f"{input_dir}/snapshot_lines.parquet")
+        highest = Inputs(spark, input_dir).snapshot_lines.selectExpr("max(line_id)").first()[0]
+        first_free = 0 if highest is None else max(highest, 0) // _ROWS_PER_TASK + 1
+    folders.create(spark, f"{markers}/{first_free + count:020d}")
+    return first_free
+
+
 def _shortest_segment(spark: SparkSession) -> int:
     limits = spark._jsparkSession.sessionState().conf()
     return max(1, min(limits.filesMaxPartitionBytes(), limits.filesOpenCostInBytes()))
