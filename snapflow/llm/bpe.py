@@ -3,37 +3,25 @@
 from __future__ import annotations
 
 import json
-import unicodedata
-from array import array
-from collections.abc import Iterator
-from itertools import chain
+import re
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
-from tokenizers import Regex
-from tokenizers.pre_tokenizers import Split
 
 from snapflow.llm.arrays import byte_rows, list_rows, offsets_of, text_bytes
-from snapflow.llm.bpe_trie import MergeTable
+from snapflow.llm.bpe_trie import MergeTable, Trie, TrieWalker
+from snapflow.llm.bpe_words import word_starts
 from snapflow.llm.columns import sliced_udf
 
-# The split into words that all byte-level vocabularies use.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
 # Bytes that stand for themselves in a vocabulary file. The others take the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-# ASCII white space, and the first bytes of all other white space in UTF-8.
-_ASCII_SPACE = b" \t\n\v\f\r"
-_SPACE_STARTS = _ASCII_SPACE + b"\xc2\xe1\xe2\xe3"
-
+# The text whose words share one trie.
 _SLICE_BYTES = 2**22
-_REMEMBERED_BYTES = 2**25
-_ENTRY_BYTES = 128
 
 
 class Vocabulary:
@@ -87,67 +75,39 @@ def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class _Encoder:
-    """Cuts texts into pieces, most of them one word, and encodes only the pieces that its task has not met lately."""
+    """Encodes each distinct word of a slice once, and puts the texts together from those."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._merge_table, self._special_ids = vocabulary.merge_table, vocabulary.special_ids
+        self._walker = TrieWalker(vocabulary.merge_table)
+        self._special_ids = {text.encode(): number for text, number in vocabulary.special_ids.items()}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._starts_word = ~np.isin(range(256), [*_SPACE_STARTS, *(text.encode()[0] for text in longest_first)])
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, bounds = text_bytes(texts)
-        cuts = self._cuts(data, bounds)
-        pieces = byte_rows(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(distinct)
-        packed, ends = text_bytes(pa.array(map(self._known.get, distinct), pa.large_binary()).take(pieces.indices))
-        return list_rows(packed.view(np.int32), ends[np.searchsorted(cuts, bounds)] // 4)
-
-    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Places where a word begins whatever surrounds them: the start of a text, a blank that a visible character
-        follows, and white space after a visible ASCII character."""
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[1:-1] <= ord(" ")) + 1
-        spaces = spaces[np.isin(data[spaces], list(_ASCII_SPACE), kind="table")]
-        is_cut[bounds] = True
-        leads_word = (data[spaces] == ord(" ")) & self._starts_word[data[spaces + 1]] & ~is_cut[spaces + 1]
-        ends_word = (data[spaces - 1] > ord(" ")) & (data[spaces - 1] < 128)
-        is_cut[spaces[leads_word | ends_word]] = True
-        return np.flatnonzero(is_cut)
-
-    def _learn(self, pieces: list[bytes]) -> None:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        parts = {piece: list(self._split(piece)) for piece in pieces if piece not in self._known}
-        words = {part for split in parts.values() for part in split if isinstance(part, bytes)}
-        ids = self._merge_table.encode_words(words) | {text: [number] for text, number in self._special_ids.items()}
-        for piece, split in parts.items():
-            self._known[piece] = packed = array("i", chain.from_iterable(map(ids.get, split))).tobytes()
-            self._known_bytes += _ENTRY_BYTES + len(piece) + len(packed)
-
-    def _split(self, piece: bytes) -> Iterator[bytes | str]:
-        """Its words as bytes, and its special tokens as strings."""
-        for number, stretch in enumerate(self._special.split(piece.decode(errors="replace"))):
-            yield from [stretch] if number % 2 else map(str.encode, _words(stretch))
-
-
-def _words(text: str) -> list[str]:
-    if text.isascii() or "Cn" not in map(unicodedata.category, text):
-        return _WORD.findall(text)
-    # Regex engines disagree on whether the very newest characters are letters, so the one of the format decides.
-    return [word for word, _ in Split(Regex(_WORD.pattern), "isolated").pre_tokenize_str(text)]
+        specials = [found for span in pairwise(bounds) for found in self._special.finditer(memoryview(data), *span)]
+        spans = np.int64([found.span() for found in specials]).reshape(-1, 2)
+        starts = word_starts(data, np.append(bounds, spans))
+        for first, end in spans:
+            starts[first + 1 : end] = False
+        cuts = np.flatnonzero(starts)
+
+        words = byte_rows(data, cuts).dictionary_encode()
+        ids, offsets = self._walker.encode(Trie.of(words.dictionary))
+        # Each special token takes an entry of its own, after those of the words.
+        entries = words.indices.to_numpy().copy()
+        entries[np.searchsorted(cuts, spans[:, 0])] = len(words.dictionary) + np.arange(len(specials))
+        ids = np.append(ids, np.int32([self._special_ids[found[0]] for found in specials]))
+        offsets = np.append(offsets, offsets[-1] + 1 + np.arange(len(specials)))
+
+        packed, ends = text_bytes(byte_rows(ids, ids.itemsize * offsets).take(entries))
+        return list_rows(packed.view(np.int32), ends[np.searchsorted(cuts, bounds)] // ids.itemsize)
 
 
 def _check_supported(config: dict) -> None:
-    model, splitter = config["model"], config.get("pre_tokenizer") or {}
+    model, specials, splitter = config["model"], config["added_tokens"], config.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    plain_specials = not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"].encode()) & set(_ASCII_SPACE)
-        for token in config["added_tokens"]
-    )
+    plain_specials = not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in specials)
     if not (
         model.get("type", "BPE") == "BPE"
         and not any(map(model.get, options))

@@ -9,66 +9,57 @@ and words that begin alike share all work on their common beginning.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from snapflow.llm.arrays import offsets_of, ranges, row_numbers, text_bytes
 
 _NO_TOKEN = -1
+_ROOT = -1
+_REMEMBERED = 2**19
+
+
+class Trie(NamedTuple):
+    """The depth and byte of each node in depth-first order, and the node at which each word ends."""
+
+    depths: np.ndarray
+    labels: np.ndarray
+    word_ends: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array) -> Trie:
+        """Insert distinct, non-empty words in sorted order: each adds nodes from where it leaves the one before."""
+        order = pc.sort_indices(words).to_numpy()
+        data, offsets = text_bytes(words.take(order))
+        lengths, owners = np.diff(offsets), row_numbers(offsets)
+        depths, length_before = ranges(1, lengths), np.append(0, lengths)[owners]
+        leaves = (depths > length_before) | (data != data[np.arange(len(data)) - length_before])
+        nodes = np.flatnonzero(np.maximum.accumulate((owners + 1) * leaves) > owners)
+        word_ends = np.empty(len(words), np.int64)
+        word_ends[order] = np.searchsorted(nodes, offsets[1:]) - 1
+        return cls(depths[nodes], data[nodes], word_ends)
 
 
 class MergeTable:
     """``tokens`` holds the bytes of each id, and ``merges`` the left, right and merged id of each rule in its order."""
 
     def __init__(self, tokens: Sequence[bytes], byte_ids: Iterable[int], merges: Iterable[tuple[int, int, int]]):
-        self._sizes = [len(token) for token in tokens]
         self._rank_of_pair: dict[tuple[int, int], int] = {}
         # The rank of the merge that makes a token and its two parts; single bytes are there from the start.
         self._made = dict.fromkeys(byte_ids, (-1, _NO_TOKEN, _NO_TOKEN))
         for rank, (left, right, merged) in enumerate(merges):
-            if left in self._made and right in self._made and self._stay_apart(left, right):
+            if left in self._made and right in self._made and self.stay_apart(left, right):
                 self._made[merged] = (rank, left, right)
                 self._rank_of_pair[left, right] = rank
+        self.size = len(tokens)
+        self.ids = {tokens[token]: token for token in self._made}
+        self.beginnings = {text[:end] for text in self.ids for end in range(len(text) + 1)}
 
-        ids = {tokens[token]: token for token in self._made}
-        # For each beginning of a token, the longest token with which it ends.
-        self._longest_ending = {text[:end]: _NO_TOKEN for text in ids for end in range(1, len(text) + 1)}
-        for text in self._longest_ending:
-            self._longest_ending[text] = _longest_suffix(text, ids)
-        self._next_shorter = [_longest_suffix(token[1:], ids) for token in tokens]
-
-    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
-        """The ids of each distinct word."""
-        trie = _Node(b"")
-        for word in words:
-            trie.insert(word)
-
-        sizes, longest_ending, next_shorter = self._sizes, self._longest_ending, self._next_shorter
-        # ``last[n]`` is the last token of the first n bytes on the way to the node. ``tail`` is the longest ending of
-        # those bytes that begins some token, so every token that ends here is an ending of it.
-        encodings, last, pending = {}, [_NO_TOKEN], [(trie, 0, b"")]
-        while pending:
-            node, depth, tail = pending.pop()
-            del last[depth + 1 :]
-            for place in range(len(node.label)):
-                tail += node.label[place : place + 1]
-                while tail not in longest_ending:
-                    tail = tail[1:]
-                depth += 1
-                token = longest_ending[tail]
-                while sizes[token] < depth and not self._stay_apart(last[depth - sizes[token]], token):
-                    token = next_shorter[token]
-                last.append(token)
-            if node.word is not None:
-                encodings[node.word] = self._unwind(last)
-            pending.extend((child, depth, tail) for child in node.children.values())
-        return encodings
-
-    def _unwind(self, last: list[int]) -> list[int]:
-        ids, end = [], len(last) - 1
-        while end:
-            ids.append(last[end])
-            end -= self._sizes[last[end]]
-        return ids[::-1]
-
-    def _stay_apart(self, left: int, right: int) -> bool:
+    def stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges at the border of two tokens, the latest first. None across it may have been due earlier."""
         made, rank_of_pair, limit = self._made, self._rank_of_pair, math.inf
         while rank_of_pair.get((left, right), limit) >= limit:
@@ -84,32 +75,68 @@ class MergeTable:
         return False
 
 
-class _Node:
-    """A node of a trie whose chains without a fork are one edge, with the bytes ``label``."""
-
-    __slots__ = ("children", "label", "word")
-
-    def __init__(self, label: bytes):
-        self.label, self.word, self.children = label, None, {}
-
-    def insert(self, word: bytes) -> None:
-        node, depth = self, 0
-        while depth < len(word):
-            child = node.children.get(word[depth])
-            if child is None:
-                child = node.children[word[depth]] = _Node(word[depth:])
-            elif not word.startswith(child.label, depth):
-                shared = 1
-                while depth + shared < len(word) and word[depth + shared] == child.label[shared]:
-                    shared += 1
-                fork = node.children[word[depth]] = _Node(child.label[:shared])
-                child.label = child.label[shared:]
-                fork.children[child.label[0]], child = child, fork
-            node, depth = child, depth + len(child.label)
-        node.word = word
-
-
-def _longest_suffix(text: bytes, ids: dict[bytes, int]) -> int:
-    while text and text not in ids:
-        text = text[1:]
-    return ids.get(text, _NO_TOKEN)
+class TrieWalker:
+    """Encodes the words of tries. It remembers a bounded number of its steps from one trie to the next."""
+
+    def __init__(self, table: MergeTable):
+        self._table = table
+        self._apart = _Memo(lambda pair: table.stay_apart(*divmod(pair, table.size)))
+        self._tails = _Memo(self._tail)
+
+    def encode(self, trie: Trie) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and their offsets, read backwards from the node of each word."""
+        last_tokens, before = self._walk(trie)
+
+        def steps_back() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            words, nodes = np.arange(len(trie.word_ends)), trie.word_ends
+            while len(words):
+                yield words, nodes
+                nodes = before[nodes]
+                words, nodes = words[nodes != _ROOT], nodes[nodes != _ROOT]
+
+        counts = np.zeros(len(trie.word_ends), np.int64)
+        for words, _ in steps_back():
+            counts[words] += 1
+        offsets, ids = offsets_of(counts), np.empty(counts.sum(), np.int32)
+        for step, (words, nodes) in enumerate(steps_back(), 1):
+            ids[offsets[words + 1] - step] = last_tokens[nodes]
+        return ids, offsets
+
+    def _walk(self, trie: Trie) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's last token, and the ancestor at which the token before that one ends."""
+        if len(self._apart) > _REMEMBERED:
+            self._apart.clear()
+            self._tails.clear()
+        apart, stride, height = self._apart, self._table.size, trie.depths.max(initial=0) + 1
+        # The way from the root to the present node: per depth the node, its last token and its tail.
+        way, lasts, tails = [_ROOT] * height, [_NO_TOKEN] * height, [self._tails[b""]] * height
+        last_tokens, before = [], []
+        for node, (depth, byte) in enumerate(zip(trie.depths.tolist(), trie.labels.tobytes())):
+            _, candidates = tails[depth] = tails[depth - 1][0][byte]
+            for size, token in candidates:
+                if size == depth or apart[lasts[depth - size] * stride + token]:
+                    break
+            way[depth], lasts[depth] = node, token
+            last_tokens.append(token)
+            before.append(way[depth - size])
+        return np.array(last_tokens, np.int32), np.array(before, np.int64)
+
+    def _tail(self, text: bytes) -> tuple[dict, tuple[tuple[int, int], ...]]:
+        """Of the bytes so far, only the longest ending that begins some token matters. That tail is given as the tails
+        after each further byte, and the sizes and ids of the tokens with which it ends."""
+        if text not in self._table.beginnings:
+            return self._tails[text[1:]]
+        endings = (text[start:] for start in range(len(text)))
+        candidates = tuple((len(ending), self._table.ids[ending]) for ending in endings if ending in self._table.ids)
+        return _Memo(lambda byte: self._tails[text + bytes([byte])]), candidates
+
+
+class _Memo(dict):
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        self[key] = value = self._compute(key)
+        return value

@@ -8,12 +8,14 @@ import random
 import struct
 from itertools import pairwise, product
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from snapflow.llm import queries
+from snapflow.llm.arrays import list_rows
 from snapflow.llm.bpe import Vocabulary, decode_tokens, encode_texts
-from snapflow.llm.bpe_trie import MergeTable
+from snapflow.llm.bpe_trie import MergeTable, Trie, TrieWalker
 from tests.compare import rows
 from tests.llm.corpus import by_id, prose, run_sql, table, with_clashes
 
@@ -44,11 +46,12 @@ def test_the_walk_equals_merging_for_any_merges(seed):
         if tokens[left] + tokens[right] not in tokens:
             merges.append((left, right, len(tokens)))
             tokens.append(tokens[left] + tokens[right])
-    words = [bytes(word) for size in range(10) for word in product([0, 1], repeat=size)]
+    words = [bytes(word) for size in range(1, 10) for word in product([0, 1], repeat=size)]
     chance.shuffle(words)
-    assert MergeTable(tokens, [0, 1], merges).encode_words(words) == {
-        w: merge_pair_by_pair(list(w), merges) for w in words
-    }
+    trie = Trie.of(pa.array(words))
+    ids, offsets = TrieWalker(MergeTable(tokens, [0, 1], merges)).encode(trie)
+    assert len(trie.depths) == len(words)
+    assert list_rows(ids, offsets).to_pylist() == [merge_pair_by_pair(list(word), merges) for word in words]
 
 
 def test_awkward_texts_are_encoded_as_by_the_library_and_round_trip(spark, vocabulary, library):
