@@ -63,6 +63,7 @@ _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # A path names at most so many levels. Deeper containers share the path of their ancestor, whose text includes theirs.
 _PATH_LEVELS = 64
 _SHARE_OF_PARENT = 0.5
+_ARTICLE_WEIGHT = 3
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
@@ -83,7 +84,15 @@ class _Element:
     chars: int = 0
     link_chars: int = 0
     links: int = 0
-    score: float = 0
+    own_chars: int = 0
+    inner_chars: float = 0
+    headline: _Element | None = None
+
+    @property
+    def score(self) -> float:
+        """Its own text outside links, and a share of that in containers within it. Own text counts several times if
+        the element is an article, and again if it stands beside a headline."""
+        return self.own_chars * _ARTICLE_WEIGHT ** ((self.tag == "article") + bool(self.headline)) + self.inner_chars
 
 
 class Page:
@@ -108,12 +117,19 @@ class Page:
         return next((path for path in paths if path in present), None)
 
     def text_at(self, path: str | None) -> str:
-        """The text of the containers at a path, without furniture. Of several that have no name, the best is taken."""
+        """The text of the containers at a path, without furniture, after the headline that stands beside them if any.
+
+        Of several that have no name, only the best is taken.
+        """
         found = [element for element in self._containers() if element.path == path]
         if found and not found[0].is_named:
             found = [max(found, key=lambda element: element.score)]
-        pieces = (piece for element in found for piece in self._pieces[element.first_piece : element.end_piece])
-        return " ".join("".join(text for text, owner in pieces if not owner.dropped).split())
+        headline = found and not found[0].headline and found[0].parent and found[0].parent.headline
+        if headline and headline.first_piece < found[0].first_piece:
+            found.insert(0, headline)
+        stretches = (self._pieces[element.first_piece : element.end_piece] for element in found)
+        texts = ("".join(text for text, owner in pieces if not owner.dropped) for pieces in stretches)
+        return " ".join(" ".join(texts).split())
 
     def _containers(self) -> Iterator[_Element]:
         return (element for element in self._elements if element.is_container and not element.dropped)
@@ -145,7 +161,7 @@ class Page:
             text = unescape(_LONG_NUMBER.sub(r"&#\1", text))
         owner, size = self._open[-1], len(text.strip())
         owner.chars += size
-        owner.score += size
+        owner.own_chars += size
         self._pieces.append((text, owner))
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -202,7 +218,7 @@ class Page:
         return element.tag
 
     def _score(self) -> None:
-        """A container scores the characters of its own text outside links, and half the score of those within it."""
+        """Sum up the text from the inside out, tell the furniture by that, and sum up again without it."""
         inner_first = self._elements[:0:-1]
         for element in inner_first:
             if element.tag == "a":
@@ -215,7 +231,7 @@ class Page:
         for element in inner_first:
             element.dropped = element.dropped or self._is_furniture(element)
             if not element.dropped and element.tag != "a":
-                element.parent.score += element.score * (_SHARE_OF_PARENT if element.is_container else 1)
+                _hand_up(element)
         for element in self._elements[1:]:
             element.dropped |= element.parent.dropped and not _is_headline(element)
 
@@ -227,6 +243,17 @@ class Page:
         return is_menu and element.is_container and not element.holds_article
 
 
+def _hand_up(element: _Element) -> None:
+    parent = element.parent
+    if element.is_container:
+        parent.inner_chars += _SHARE_OF_PARENT * (element.own_chars + element.inner_chars)
+    else:
+        parent.own_chars += element.own_chars
+        parent.inner_chars += element.inner_chars
+    if element.tag == "h1" and parent.parent and parent.chars > element.chars:
+        parent.headline = element
+
+
 def _is_headline(element: _Element) -> bool:
     """The heading in an article's own header belongs to the article."""
     header = element.parent

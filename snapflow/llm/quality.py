@@ -77,7 +77,7 @@ def train_quality_model(
 
     Each ``metadata`` expression over the documents is one category, of which null is a value like any other.
     Labels with a null, or without a document, teach nothing. Of repeated labels the lowest counts, and of repeated
-    documents one. Without any example, every score is 0.5. Only the features of the examples reach the driver.
+    documents one. Without any example, every score is 0.5. Only the features of the examples are collected.
     """
     labels = summarize(labels.select("doc_id", "quality").dropna(), "doc_id", "min(int(quality > 0)) AS label")
     sample = labels.orderBy(F.xxhash64("doc_id")).limit(max_examples)

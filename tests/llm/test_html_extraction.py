@@ -16,6 +16,7 @@ from tests.compare import rows
 from tests.llm.corpus import PAGES, by_id, prose, run_sql, table, with_clashes
 
 ARTICLE, OTHER = prose(1, 30), prose(2, 80)
+STORY = "Title the story is a good deal longer than that"
 
 
 def own_text(markup: str) -> str:
@@ -56,6 +57,8 @@ def test_furniture_is_left_out(markup):
         (f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
         ("<article><header><h1>Title</h1>by me</header><section>part</section><ul><li>a<li>b", "Title part a b"),
         ("<main><h2 id=related-work>Work</h2><pre>x <span class=comment># y</span></pre><a>z</a>", "Work x # y z"),
+        ("<div class=a><h1>Title</h1><p>short</div><div class=b><p>longer opinion</div>", "Title short"),
+        ("<h1>Site</h1><div><h1>Title</h1><div class=a>the story is a good deal longer than that</div></div>", STORY),
         ("<nav>only</nav><div class=ad>furniture</div>", ""),
     ],
 )
