@@ -16,6 +16,7 @@ from snapflow.jobs.dead_letters import store_dead_letters
 from snapflow.jobs.grooming import remove_expired
 from snapflow.jobs.process_stage import process_segments
 from snapflow.jobs.run import HAS_FAILED, Options, Run
+from snapflow.jobs.settings import sidecars_in_force
 from snapflow.operators.attempts import exhausted_messages, with_delivery_state
 from snapflow.operators.dead_letters import all_dead_letters, undeliverable
 from snapflow.operators.guards import NOT_READY, WORKED
@@ -69,6 +70,7 @@ def serve_once(inputs: Inputs, store: Store, now: datetime, options: Options = O
     """
     policies = inputs.stage_policies
     updates = store.setting_updates.read().where(f"effective_from <= {instant(now)}")
+    options = replace(options, sidecars=sidecars_in_force(updates, options.sidecars))
     with Scratch(inputs.spark) as scratch:
         settings = scratch.keep(apply_updates(inputs.type_settings, updates))
         with Run(inputs, store, now, options, settings) as run:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from snapflow.operators.settings import entries_in_force, parse_updates, settings_timeline
+from snapflow.plans.release import Destination
 from snapflow.sources.store import Store
 
 
@@ -18,6 +19,18 @@ def reload_timeline(store: Store, settings: DataFrame, updates: DataFrame) -> Da
     return store.save("settings/timeline", settings_timeline(settings, _take_in(store, updates)))
 
 
+def sidecars_in_force(updates: DataFrame, startup: Destination | None) -> Destination | None:
+    """The service-wide setting ``sidecars``: ``account:NAME;queue:NAME`` switches them on, any other text off."""
+    if updates.where("setting = 'sidecars'").isEmpty():
+        return startup
+    entries = parse_updates(updates).where("setting = 'sidecars' AND update_accepted")
+    if entries.isEmpty():
+        return startup
+    named = entries_in_force(entries).where("resource_type IN ('account', 'queue')")
+    names = dict(named.select("resource_type", "setting_value").collect())
+    return Destination(names["account"], names["queue"]) if len(names) == 2 else None
+
+
 def _take_in(store: Store, updates: DataFrame) -> DataFrame:
     """Add the updates to the log, record the faults of those that are rejected, and return the whole log."""
     store.setting_updates.receive(updates)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from snapflow.jobs.settings import sidecars_in_force
 from snapflow.operators.settings import apply_updates
+from snapflow.plans.release import Destination
 from snapflow.queries.settings import intake_change_impact
 from snapflow.sources.inputs import Inputs
 from tests import made_up
@@ -28,6 +30,9 @@ def inputs(spark, tmp_path_factory) -> Inputs:
             update(3, "allowed_tenants", "b: X ,,y;c:"),
             update(4, "partition_count", "a:9"),
             update(4, "batch_limit", "a:many"),
+            update(4, "sidecars", ""),
+            update(5, "sidecars", "Account: Out1; queue:derived"),
+            update(6, "sidecars", ""),
         ],
         notifications=[made_up.notification(n, n, resource_type=name) for n, name in enumerate("aAbc")] * 2,
         source_blocks=[block for n in range(4) for block in made_up.blocks(n, 1)],
@@ -55,3 +60,9 @@ def test_changed_intake_outcomes_are_counted_per_type(spark, inputs):
         ("a", "disabled", "accepted", 2),
         ("b", "accepted", "missing_config", 1),
     ]
+
+
+def test_accepted_updates_switch_sidecars(inputs):
+    startup = Destination("out0", "first")
+    switched = [sidecars_in_force(inputs.setting_updates.where(f"update_id <= {n}"), startup) for n in (3, 4, 5, 6)]
+    assert switched == [startup, startup, Destination("Out1", "derived"), None]
