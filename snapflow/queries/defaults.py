@@ -16,7 +16,7 @@ TRAINING_END = datetime(2025, 3, 8, tzinfo=timezone.utc)
 AS_OF = datetime(2025, 3, 9, 12, tzinfo=timezone.utc)
 RELEASE_TIMES = (AS_OF - timedelta(minutes=10), AS_OF)
 # Enough turns, further apart than the back-offs, for a message that keeps failing to run out of attempts.
-SERVICE_TIMES = tuple(AS_OF + timedelta(minutes=3 * turn) for turn in range(4))
+SERVICE_TIMES = tuple(AS_OF + timedelta(minutes=minutes) for minutes in (0, 3, 6, 120))
 RUN_TIME = datetime(2025, 3, 12, tzinfo=timezone.utc)
 
 DESTINATION = Destination(account_name="out0", queue_name="derived")
