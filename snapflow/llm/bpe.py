@@ -52,7 +52,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Nothing is added, cut or padded; the string of a special token in a text becomes that token. A null or empty text
     gives no ids. Repeated rows are encoded one by one, and no rows give no rows. Nothing is shuffled.
     """
-    return docs.withColumn("token_ids", sliced_udf(_Encoder(vocabulary).encode, "ARRAY<INT>", _SLICE_BYTES)("text"))
+    # The mark keeps Spark from copying the encoding into every function that reads the ids.
+    encode = sliced_udf(_Encoder(vocabulary).encode, "ARRAY<INT>", _SLICE_BYTES).asNondeterministic()
+    return docs.withColumn("token_ids", encode("text"))
 
 
 def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
