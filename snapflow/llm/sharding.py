@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.llm.columns import with_fields
-from snapflow.operators.keyed import free_name, stack, summarize
+from snapflow.operators.keyed import free_name, lookup, stack, summarize
 from snapflow.sources.folders import Scratch, materialize
 
 # Small enough for a data loader to hold and shuffle many shards at once.
@@ -52,7 +52,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc
 
     slot, entries, bits = free_name(docs, "_slot"), free_name(docs, "_entries"), _bits(F.xxhash64(key))
     directory = materialize(_directory(buckets, depth)).toDF(slot, entries)
-    rows = docs.join(directory, _number(F.substring(bits, 1, depth)) == F.col(slot))
+    rows = lookup(docs.withColumn(slot, _number(F.substring(bits, 1, depth))), directory, slot)
     own = F.get(F.filter(entries, lambda entry: F.concat(F.lit("s"), bits).startswith(entry["shard"])), 0)
     return with_fields(rows, own.withField("n_bytes", _text_bytes())).drop(slot, entries)
 
