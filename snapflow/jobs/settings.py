@@ -34,7 +34,8 @@ def sidecars_in_force(updates: DataFrame, startup: Destination | None) -> Destin
 def _take_in(store: Store, updates: DataFrame) -> DataFrame:
     """Add the updates to the log, record the faults of those that are rejected, and return the whole log."""
     store.setting_updates.receive(updates)
-    log = store.setting_updates.read()
+    # Stages that run side by side may both have added an update.
+    log = store.setting_updates.read().distinct()
     faults = parse_updates(log).selectExpr("update_id", "effective_from", "setting", "entry_no", "entry", "fault")
     store.save("settings/rejected", faults.where("fault IS NOT NULL"))
     return log

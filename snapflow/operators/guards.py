@@ -71,8 +71,7 @@ def check_notifications(
                        WHEN file_name IS NULL THEN 'bad_uri'
                        WHEN NOT enabled_copy THEN 'disabled' END"""
     can_plan = "(blocks_per_message > 0 AND batch_limit > 0 AND copy_spread_s > 0) IS TRUE"
-    queued = notifications.selectExpr("*", "received_ts AS enqueued_at")
-    located = with_location(with_settings(queued, settings, *NEEDED_SETTINGS[START_COPY]).drop("enqueued_at"))
+    located = with_location(with_settings(notifications, settings, *NEEDED_SETTINGS[START_COPY], time="received_ts"))
     snapshots = summarize(
         stack(
             blocks.selectExpr("snapshot_id", "size_bytes"),

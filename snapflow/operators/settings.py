@@ -48,15 +48,17 @@ def with_type_key(rows: DataFrame) -> DataFrame:
     return rows if "type_key" in rows.columns else rows.selectExpr("*", "lower(resource_type) AS type_key")
 
 
-def with_settings(rows: DataFrame, settings: DataFrame, *columns: str, also_on: Sequence[str] = ()) -> DataFrame:
+def with_settings(
+    rows: DataFrame, settings: DataFrame, *columns: str, time: str = "enqueued_at", also_on: Sequence[str] = ()
+) -> DataFrame:
     """Add ``columns`` of each row's settings; they are null for a type without settings.
 
-    From a :func:`settings_timeline`, each row gets the settings that were in force at its ``enqueued_at``.
+    From a :func:`settings_timeline`, each row gets the settings that were in force at its ``time``.
     ``also_on`` names those of the columns that are not added but have to equal the row's.
     """
     period = _PERIOD if _PERIOD[0] in settings.columns else ()
     table = settings.selectExpr("resource_type AS type_key", *columns, *period)
-    in_force = "enqueued_at >= valid_from AND (enqueued_at < valid_until OR valid_until IS NULL)" if period else "true"
+    in_force = f"{time} >= valid_from AND ({time} < valid_until OR valid_until IS NULL)" if period else "true"
     return lookup_fixed(with_type_key(rows), table, ["type_key", *also_on], "left", in_force).drop(*period)
 
 
@@ -159,10 +161,8 @@ def settings_timeline(settings: DataFrame, updates: DataFrame, pinned: Sequence[
 
 def with_settings_as_of(rows: DataFrame, updates: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:
     """Add settings ``columns`` as the updates alone had left them at each row's ``time``."""
-    timeline = _periods(
-        entry_history(parse_updates(updates)), {name: _typed("setting_value", name) for name in columns}
-    )
-    return with_settings(rows.selectExpr("*", f"{time} AS enqueued_at"), timeline, *columns).drop("enqueued_at")
+    values = {name: _typed("setting_value", name) for name in columns}
+    return with_settings(rows, _periods(entry_history(parse_updates(updates)), values), *columns, time=time)
 
 
 def _periods(history: DataFrame, values: Mapping[str, str]) -> DataFrame:
