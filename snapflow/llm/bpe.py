@@ -12,10 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from snapflow.llm.arrays import byte_rows, list_rows, offsets_of, text_bytes
+from snapflow.llm.arrays import byte_rows, list_rows, offsets_of, struct_rows, text_bytes
 from snapflow.llm.bpe_trie import MergeTable, Trie, TrieWalker
 from snapflow.llm.bpe_words import word_starts
-from snapflow.llm.columns import sliced_udf
+from snapflow.llm.columns import sliced_udf, with_streamed_fields
 
 # Bytes that stand for themselves in a vocabulary file. The others take the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -46,15 +46,20 @@ class Vocabulary:
         self.merge_table = MergeTable(self.tokens, [ids[letter] for letter in byte_of], merges)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``, in place of any column of that name.
 
     Nothing is added, cut or padded; the string of a special token in a text becomes that token. A null or empty text
     gives no ids. Repeated rows are encoded one by one, and no rows give no rows. Nothing is shuffled.
+    With ``decode``, the ids also go through :func:`decode_tokens` in the same pass.
     """
-    # The mark keeps Spark from copying the encoding into every function that reads the ids.
-    encode = sliced_udf(_Encoder(vocabulary).encode, "ARRAY<INT>", _SLICE_BYTES).asNondeterministic()
-    return docs.withColumn("token_ids", encode("text"))
+    encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary) if decode else None
+
+    def code(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return struct_rows(token_ids=ids, decoded=decoder.decode(ids)) if decoder else struct_rows(token_ids=ids)
+
+    return with_streamed_fields(docs, "text", code, "token_ids ARRAY<INT>" + ", decoded STRING" * decode, _SLICE_BYTES)
 
 
 def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -62,19 +67,22 @@ def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null or no ids give an empty text. Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
+    return docs.withColumn("decoded", sliced_udf(_Decoder(vocabulary).decode, "STRING")("token_ids"))
+
 
-    def decode(token_ids: pa.Array) -> pa.Array:
-        ids = token_ids.flatten().fill_null(-1).to_numpy()
-        data, ends = text_bytes(tokens.take(np.where((ids < 0) | (ids >= len(tokens)), len(tokens) - 1, ids)))
+class _Decoder:
+    def __init__(self, vocabulary: Vocabulary):
+        self._tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
+
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        ids, unknown = token_ids.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
+        data, ends = text_bytes(self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         texts = byte_rows(data, ends[offsets_of(pc.list_value_length(token_ids).fill_null(0).to_numpy())])
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    return docs.withColumn("decoded", sliced_udf(decode, "STRING")("token_ids"))
-
 
 class _Encoder:
     """Encodes each distinct word of a slice once, and puts the texts together from those."""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapflow.llm.arrays import slices
 from snapflow.operators.keyed import free_name
@@ -23,9 +24,8 @@ def sliced_udf(compute: Callable[..., pa.Array], returns: str, slice_size: int =
     at a time. Its working memory thus does not depend on the session's batch size."""
 
     def run(*columns: pa.Array) -> pa.Array:
-        measure = pc.list_value_length if pa.types.is_nested(columns[0].type) else pc.binary_length
-        sizes = measure(columns[0]).fill_null(0).to_numpy() + _ROW_OVERHEAD
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in slices(sizes, slice_size)])
+        parts = _slices_of(columns[0], slice_size)
+        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
     return F.arrow_udf(run, returns)
 
@@ -35,3 +35,29 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     name = free_name(rows, "_fields")
     rows = rows.withColumn(name, struct)
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
+
+
+def with_streamed_fields(
+    rows: DataFrame, source: str, compute: Callable[[pa.Array], pa.Array], returns: str, slice_size: int = SLICE_SIZE
+) -> DataFrame:
+    """Like :func:`with_fields` of a :func:`sliced_udf` on the column ``source``, for results larger than their input.
+
+    Each slice is sent back as soon as it is done. In return all columns pass through Python, so select them first.
+    """
+    fields = StructType.fromDDL(returns)
+    kept = rows.drop(*fields.names)
+    place = [name.lower() for name in kept.columns].index(source)
+    # Plain names, since the function cannot be given columns whose names need quoting.
+    numbered = kept.toDF(*(f"_{number}" for number in range(len(kept.columns))))
+    schema = StructType([*numbered.schema, *fields])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[span] for batch in batches for span in _slices_of(batch[place], slice_size)):
+            yield pa.record_batch([*part.columns, *compute(part[place]).flatten()], schema.names)
+
+    return numbered.mapInArrow(run, schema).toDF(*kept.columns, *fields.names)
+
+
+def _slices_of(column: pa.Array, slice_size: int) -> Iterator[slice]:
+    measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
+    return slices(measure(column).fill_null(0).to_numpy() + _ROW_OVERHEAD, slice_size)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapflow.llm import quality
 from snapflow.llm.arrays import offsets_of
-from snapflow.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from snapflow.llm.bpe import Vocabulary, encode_texts
 from snapflow.llm.columns import sliced_udf
 from snapflow.llm.decontamination import find_overlaps
 from snapflow.llm.html_extraction import extract_main_text
@@ -108,9 +108,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens, and SHA-256 digests of the ids and of the text decoded from them."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    coded = decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
-    return coded.select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, load_vocabulary(tokenizer_dir), decode=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         sliced_udf(_id_digests, "STRING")("token_ids").alias("ids_sha256"),

@@ -87,6 +87,7 @@ def test_odd_rows(spark, vocabulary):
     docs = with_clashes(table(spark, [(1, None), (2, ""), (None, "a"), (None, "a")]), "token_ids", "Decoded")
     coded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
     assert rows(coded, "doc_id", "token_ids", "decoded") == [*[(None, [64], "a")] * 2, (1, [], ""), (2, [], "")]
+    assert rows(encode_texts(docs, vocabulary, decode=True), *coded.columns) == rows(coded)
     assert rows(decode_tokens(encode_texts(table(spark, []), vocabulary), vocabulary)) == []
 
 
