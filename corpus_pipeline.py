@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapflow.llm.bpe import decode_tokens, encode_texts
+from snapflow.llm.bpe import encode_texts
 from snapflow.llm.decontamination import remove_contaminated
 from snapflow.llm.near_dedup import drop_near_duplicates
 from snapflow.llm.quality import keep_good
@@ -33,8 +33,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document its ``token_ids``, their number, and whether they decode to its text. A null text has none."""
-    vocabulary = load_vocabulary()
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).selectExpr(
+    return encode_texts(docs.select("doc_id", "text"), load_vocabulary(), decode=True).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "decoded = coalesce(text, '') AS round_trip"
     )
 
