@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from itertools import chain, pairwise
@@ -46,20 +47,24 @@ class Vocabulary:
         self.merge_table = MergeTable(self.tokens, [ids[letter] for letter in byte_of], merges)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False, digest: bool = False) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``, in place of any column of that name.
 
     Nothing is added, cut or padded; the string of a special token in a text becomes that token. A null or empty text
     gives no ids. Repeated rows are encoded one by one, and no rows give no rows. Nothing is shuffled.
-    With ``decode``, the ids also go through :func:`decode_tokens` in the same pass.
+    In the same pass, ``decode`` adds the column of :func:`decode_tokens`, and ``digest`` adds ``ids_sha256``: the
+    checksum of the ids as token files hold them, which is as little-endian unsigned 32-bit integers.
     """
-    encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary) if decode else None
+    encoder = _Encoder(vocabulary)
+    derived = {"decoded": _Decoder(vocabulary).decode} if decode else {}
+    derived |= {"ids_sha256": _digests} if digest else {}
 
     def code(texts: pa.Array) -> pa.Array:
         ids = encoder.encode(texts)
-        return struct_rows(token_ids=ids, decoded=decoder.decode(ids)) if decoder else struct_rows(token_ids=ids)
+        return struct_rows(token_ids=ids, **{name: derive(ids) for name, derive in derived.items()})
 
-    return with_streamed_fields(docs, "text", code, "token_ids ARRAY<INT>" + ", decoded STRING" * decode, _SLICE_BYTES)
+    returns = ", ".join(["token_ids ARRAY<INT>", *(f"{name} STRING" for name in derived)])
+    return with_streamed_fields(docs, "text", code, returns, _SLICE_BYTES)
 
 
 def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -114,6 +119,11 @@ class _Encoder:
         return list_rows(packed.view(np.int32), ends[np.searchsorted(cuts, bounds)] // ids.itemsize)
 
 
+def _digests(token_ids: pa.Array) -> pa.Array:
+    ids, spans = token_ids.values.to_numpy().astype("<u4"), pairwise(token_ids.offsets.to_pylist())
+    return pa.array([hashlib.sha256(ids[first:end]).hexdigest() for first, end in spans], pa.string())
+
+
 def _check_supported(config: dict) -> None:
     model, specials, splitter = config["model"], config["added_tokens"], config.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Sequence
-from itertools import pairwise
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapflow.llm import quality
-from snapflow.llm.arrays import offsets_of
 from snapflow.llm.bpe import Vocabulary, encode_texts
-from snapflow.llm.columns import sliced_udf
 from snapflow.llm.decontamination import find_overlaps
 from snapflow.llm.html_extraction import extract_main_text
 from snapflow.llm.licenses import scan_licenses
@@ -109,11 +102,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens, and SHA-256 digests of the ids and of the text decoded from them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return encode_texts(docs, load_vocabulary(tokenizer_dir), decode=True).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        sliced_udf(_id_digests, "STRING")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    return encode_texts(docs, load_vocabulary(tokenizer_dir), decode=True, digest=True).selectExpr(
+        "doc_id", "bigint(size(token_ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 
@@ -134,9 +124,3 @@ def learn_quality(spark: SparkSession, data_dir: str) -> quality.QualityModel:
 def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The byte-level vocabulary in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
     return Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-
-
-def _id_digests(token_ids: pa.Array) -> pa.Array:
-    """Of the ids as little-endian unsigned 32-bit integers."""
-    ids, offsets = token_ids.flatten().to_numpy().astype("<u4"), offsets_of(pc.list_value_length(token_ids).to_numpy())
-    return pa.array([hashlib.sha256(ids[first:end]).hexdigest() for first, end in pairwise(offsets)], pa.string())
