@@ -37,12 +37,13 @@ _ENDED_BY = {
     "tr": _names("td th tr"),
 }
 
-# Words in a class, id or role that mark the furniture around an article.
-_FURNITURE_WORDS = _names(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation "
-    "newsletter notice overlay pager pagination popup promo related replies reply respond share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget"
+# Words in a class, id or role that mark readers' comments, and all furniture around an article.
+_COMMENT_WORDS = _names("comment commentlist comments disqus replies reply respond")
+_FURNITURE_WORDS = _COMMENT_WORDS | _names(
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary "
+    "consent contentinfo cookie cookies copyright dialog footer gdpr header mainmenu masthead menu menubar modal nav "
+    "navbar navigation newsletter notice overlay pager pagination popup promo related share sharing sidebar sidenav "
+    "signup social sponsor sponsored submenu subnav subscribe toolbar topbar topnav widget"
 )
 # A class that starts with one of these tells a state or a topic, not what the element is.
 _STATE_WORDS = _names("active author category current even first has is last no odd tag with without")
@@ -77,8 +78,13 @@ class _Element:
     is_container: bool = False
     is_named: bool = False
     looks_like_furniture: bool = False
+    looks_like_comments: bool = False
     dropped: bool = False
+    is_header: bool = False
+    in_article_header: bool = False
     holds_article: bool = False
+    holds_main: bool = False
+    holds_blocks: bool = False
     article: _Element | None = None
     block_above: _Element | None = None
     chars: int = 0
@@ -173,7 +179,9 @@ class Page:
         parent = self._open[-1]
         element = _Element(tag, parent, parent.path, len(self._pieces), article=parent.article, block_above=block)
         element.dropped, element.looks_like_furniture = tag in _FURNITURE, tag == "form"
-        element.holds_article = tag in ("article", "h1", "main")
+        element.holds_article, element.holds_main = tag in ("article", "h1", "main"), tag in ("h1", "main")
+        element.is_header = tag == "header"
+        block.holds_blocks |= tag in _BLOCKS
         label = self._label(element, attributes) if attributes else ""
         if tag in _CONTAINERS and parent.path.count(">") < _PATH_LEVELS:
             element.is_container, element.path = True, f"{parent.path}>{tag}{label}"
@@ -196,6 +204,8 @@ class Page:
         ids = [] if element.tag in _HEADINGS else _generalised(values.get("id", ""))
         words = {word for name in (*classes, *ids, values.get("role", "")) for word in name.split("-")}
         element.looks_like_furniture |= not _FURNITURE_WORDS.isdisjoint(words)
+        element.looks_like_comments = not _COMMENT_WORDS.isdisjoint(words)
+        element.is_header |= words & _FURNITURE_WORDS == {"header"} and not element.dropped
         element.dropped |= "comments" in (*classes, *ids) or "comment" in classes
         return "".join(f".{name}" for name in classes) or "".join(f"#{name}" for name in ids)
 
@@ -223,24 +233,30 @@ class Page:
         for element in inner_first:
             if element.tag == "a":
                 element.link_chars, element.links = element.chars, 1
+            elif element.tag == "div" and _is_paragraph(element):
+                element.is_container = False
             if not element.dropped:
                 element.parent.chars += element.chars
                 element.parent.link_chars += element.link_chars
                 element.parent.links += element.links
                 element.parent.holds_article |= element.holds_article
+                element.parent.holds_main |= element.holds_main
         for element in inner_first:
             element.dropped = element.dropped or self._is_furniture(element)
             if not element.dropped and element.tag != "a":
                 _hand_up(element)
         for element in self._elements[1:]:
-            element.dropped |= element.parent.dropped and not _is_headline(element)
+            if element.dropped or element.parent.dropped:
+                _drop_unless_headline(element)
 
     def _is_furniture(self, element: _Element) -> bool:
         if element.looks_like_furniture:
-            # A form or a "sidebar-layout" around most of the page is only a wrapper.
-            return not (element.holds_article and 2 * element.chars > self._elements[0].chars)
+            # A form or a "sidebar-layout" around most of the page is only a wrapper. Comments are often marked up as
+            # articles, so that alone does not make a wrapper of them.
+            holds_story = element.holds_main if element.looks_like_comments else element.holds_article
+            return not (holds_story and 2 * element.chars > self._elements[0].chars)
         is_menu = element.links >= _MENU_LINKS and element.link_chars > _MENU_LINK_SHARE * element.chars
-        return is_menu and element.is_container and not element.holds_article
+        return is_menu and element.tag in _CONTAINERS and not element.holds_article
 
 
 def _hand_up(element: _Element) -> None:
@@ -254,10 +270,18 @@ def _hand_up(element: _Element) -> None:
         parent.headline = element
 
 
-def _is_headline(element: _Element) -> bool:
-    """The heading in an article's own header belongs to the article."""
-    header = element.parent
-    return element.tag in _HEADINGS and header.tag == "header" and bool(header.article) and not header.parent.dropped
+def _is_paragraph(div: _Element) -> bool:
+    """Many sites write the paragraphs of a named container as bare divs."""
+    return div.parent.is_named and not (div.is_named or div.holds_blocks)
+
+
+def _drop_unless_headline(element: _Element) -> None:
+    """For an element that is furniture or lies in it. The headings in an article's own header belong to the article."""
+    parent = element.parent
+    if element.dropped:
+        element.in_article_header = element.is_header and bool(parent.article) and not parent.dropped
+    elif not (parent.in_article_header and element.tag in _HEADINGS):
+        element.dropped, element.in_article_header = True, parent.in_article_header
 
 
 def _generalised(names: str) -> list[str]:

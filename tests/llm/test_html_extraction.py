@@ -42,6 +42,10 @@ def unnamed_template(number: int, article_words: int) -> str:
         f"<div class='post tag-social has-ads'>{ARTICLE}<div><a>one</a> | <a>two more</a> | <a>three</a></div></div>",
         f"<table><tr><td><a href=x>{OTHER}</a><td>{ARTICLE}<tr><td style='display: none'>{OTHER}</table>",
         f"<title>x</title><script>a = '</p><p>{OTHER}'</SCRIPT ><!-- <p>{OTHER} --><style>p {{}}</style>{ARTICLE}",
+        f"<article><p>{ARTICLE}<section class=comments-area><article><p>{OTHER}</article></section></article>",
+        f"<main><p>{ARTICLE}<ol class=commentlist><li><article class=comment-body>{OTHER}</article></ol></main>",
+        f"<div class='post comments-open'><h1>{ARTICLE}</h1><div id=disqus_thread>x</div></div>",
+        f"<main><div id=topnav>x</div><p>{ARTICLE}<ins class=adsbygoogle>x</ins><p class=copyright>x</main>",
         f"<div title='a > b' data-x=\"<nav>\"></span>{ARTICLE}<svg/><svg><text>x</text></svg><a href='cut",
     ],
 )
@@ -59,6 +63,9 @@ def test_furniture_is_left_out(markup):
         ("<main><h2 id=related-work>Work</h2><pre>x <span class=comment># y</span></pre><a>z</a>", "Work x # y z"),
         ("<div class=a><h1>Title</h1><p>short</div><div class=b><p>longer opinion</div>", "Title short"),
         ("<h1>Site</h1><div><h1>Title</h1><div class=a>the story is a good deal longer than that</div></div>", STORY),
+        ("<article><div class=entry-header><h1>Title</h1>by me</div><p>the story itself", "Title the story itself"),
+        ("<article><header><hgroup><h1>A <i>title</i></h1></hgroup><nav><h2>x</h2></nav></header>y", "A title y"),
+        ("<div class=text><div>one</div><div>and a longer paragraph</div></div>", "one and a longer paragraph"),
         ("<nav>only</nav><div class=ad>furniture</div>", ""),
     ],
 )
