@@ -49,13 +49,13 @@ def find_overlaps(
 
     Repeated documents are judged one by one. Items with the same id, or with none, are one item with several texts;
     an item without words matches nothing. Either table may be empty. The benchmark reaches the tasks in blocks of
-    about ``block_bytes``, and each further block costs another pass over the documents.
+    about ``block_bytes``, even if one item has most of it, and each further block costs a pass over the documents.
     """
     found = free_name(docs, "_found")
 
     def add_block(rows: DataFrame, search: Callable[..., Column]) -> DataFrame:
         rows = rows.withColumn(found, search("text", "spans"))
-        matches = F.sort_array(F.concat("matches", f"{found}.matches"))
+        matches = _longest_per_item(F.concat("matches", f"{found}.matches"))
         return with_fields(rows, rows[found].withField("matches", matches)).drop(found)
 
     blank = docs.withColumns({"spans": F.array().cast(_SPANS), "matches": F.array().cast(_MATCHES)})
@@ -77,6 +77,19 @@ def remove_contaminated(
     return _for_each_block(docs, _searches(benchmark, window, shard_bytes, block_bytes), drop_hits)
 
 
+def _longest_per_item(matches: Column) -> Column:
+    """The texts of one item can lie in several blocks, each of which reports its own longest match."""
+
+    def negated(match: Column) -> Column:
+        return match.withField("n_words", -match.n_words)
+
+    def firsts(ranked: Column) -> Column:
+        return F.filter(ranked, lambda match, at: (at == 0) | ~match.item_id.eqNullSafe(F.get(ranked, at - 1).item_id))
+
+    # As the only element of an array, the sorted list is computed once and not once per match.
+    return F.transform(F.transform(F.array(F.sort_array(F.transform(matches, negated))), firsts)[0], negated)
+
+
 def _for_each_block(rows: DataFrame, searches: Iterator[Callable[..., Column]], step: Callable) -> DataFrame:
     """The rows are stored between blocks, so that no task needs two blocks at once."""
     rows = step(rows, next(searches))
@@ -93,7 +106,7 @@ def _searches(benchmark: DataFrame, window: int, shard_bytes: int, block_bytes:
     total = items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()[0] or 1
     blocks = math.ceil(total / block_bytes)
     for number in range(blocks):
-        block = _Block(items.where(f"pmod(xxhash64(item_id), {blocks}) = {number}").toArrow(), window)
+        block = _Block(items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}").toArrow(), window)
         yield sliced_udf(block.search, f"n_words BIGINT, spans {_SPANS}, matches {_MATCHES}", shard_bytes)
 
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snapflow.llm import expected, queries
+from snapflow.llm import decontamination, expected, queries
 from snapflow.llm.decontamination import find_overlaps, remove_contaminated
 from snapflow.llm.suffix_array import SuffixArray
 from tests.compare import assert_same, rows
@@ -52,6 +52,23 @@ def test_spans_and_longest_matches_do_not_depend_on_shards_or_blocks(spark, size
         assert [tuple(match.values()) for match in found[doc_id]["matches"]] == wanted_matches
 
 
+@pytest.mark.parametrize("item_id", [7, None])
+def test_an_item_with_most_of_the_texts_is_spread_over_blocks_and_reported_once(spark, monkeypatch, item_id):
+    make_block, block_sizes = decontamination._Block.__init__, []
+
+    def measured(block, items, window):
+        block_sizes.append(len(items))
+        make_block(block, items, window)
+
+    monkeypatch.setattr(decontamination._Block, "__init__", measured)
+    texts = [prose(seed, 14 if seed in (4, 9) else 11) for seed in range(24)]
+    benchmark = table(spark, [(item_id, text) for text in texts], BENCHMARK)
+    found = by_id(find_overlaps(table(spark, [(1, " ".join(texts))]), benchmark, block_bytes=1000))[1]
+    assert sum(block_sizes) == 24 and max(block_sizes) <= 14
+    assert [tuple(match.values()) for match in found["matches"]] == [(item_id and str(item_id), 14, 44, 0)]
+    assert [(span["start_word"], span["end_word"]) for span in found["spans"]] == [(0, found["n_words"])]
+
+
 def test_the_query_equals_its_sql(spark, sample_dir):
     wanted = run_sql(sample_dir, expected.BENCHMARK_OVERLAPS_SQL)
     assert any(wanted["contaminated"].to_pylist())
