@@ -60,10 +60,15 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Keep one row of each of the :func:`near_duplicate_groups`, with all its columns. Rows without an id stay."""
+    """Keep one row of each of the :func:`near_duplicate_groups`, with all its columns. Rows without an id stay.
+
+    Of rows that tie in id and text, the one whose other columns come first as JSON stays, so a rerun keeps the same.
+    """
     kept = near_duplicate_groups(docs, likeness).where("kept").select("doc_id")
     place = free_name(docs, "_place")
-    numbered = docs.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))))
+    versions = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), place)
+    described = docs.withColumn(place, F.expr("to_json(struct(* EXCEPT (text)))"))
+    numbered = described.withColumn(place, F.row_number().over(versions))
     firsts = numbered.where(F.col(place) == 1).drop(place)
     return firsts.join(kept, firsts["doc_id"] == kept["doc_id"], "left_semi").union(docs.where("doc_id IS NULL"))
 

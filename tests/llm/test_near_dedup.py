@@ -17,7 +17,7 @@ from snapflow.llm.minmax_hash import Likeness
 from snapflow.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from snapflow.sources.folders import Scratch
 from tests.compare import assert_same, rows
-from tests.llm.corpus import prose, run_sql, table, with_clashes, words
+from tests.llm.corpus import DOCUMENTS, prose, run_sql, table, with_clashes, words
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -117,6 +117,11 @@ def test_an_id_with_several_texts_is_one_document(spark):
     assert (first_text, other_id) in [(prose(1, 30), 3), (prose(2, 40), 2)]
 
 
+def test_of_rows_that_tie_in_id_and_text_the_same_one_always_stays(spark):
+    docs = table(spark, [(1, "same words", source) for source in "qwertyuiopasdf"], f"{DOCUMENTS}, source STRING")
+    assert rows(drop_near_duplicates(docs)) == [(1, "same words", "a")]
+
+
 def test_no_documents(spark):
     assert rows(near_duplicate_groups(table(spark, []))) == rows(drop_near_duplicates(table(spark, []))) == []
 
