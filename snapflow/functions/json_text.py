@@ -68,7 +68,7 @@ def parse_objects(line: str, parse: Callable[[str], str]) -> str:
 
 def without_objects_named(text: str, name: str) -> str:
     """The text with that name taken off every object that has it, so that a parser checks but does not read them."""
-    return rf"""regexp_replace({text}, r'"{name}"(?={_SPACE}:{_SPACE}\{{)', '""')"""
+    return rf"""regexp_replace({text}, r'"{_any_spelling(name)}"(?={_SPACE}:{_SPACE}\{{)', '""')"""
 
 
 def source_of(text: str, outer: str, inner: str) -> str:
@@ -100,9 +100,14 @@ def render_object(*fields: str) -> str:
     return f"to_json(struct({', '.join(fields)}), {_LOSSLESS_TIMES})"
 
 
+def _any_spelling(name: str) -> str:
+    """A pattern for the name, of which any letter may be escaped."""
+    return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+
+
 def _opens(name: str) -> str:
-    """Whether ``_piece`` ends with the name, of which any letter may be escaped, and an opening brace."""
-    letters = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    """Whether ``_piece`` ends with the name and an opening brace."""
+    letters = _any_spelling(name)
     return rf"""(endswith(_piece, ',"{name}":{{') OR _piece RLIKE r'"(?<!\\"){letters}"{_SPACE}:{_SPACE}\{{\z')"""
 
 

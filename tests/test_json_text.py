@@ -127,6 +127,12 @@ def test_properties_arrive_unchanged_and_all_readers_find_their_line_sound(spark
     assert broken_lines(lines).isEmpty()
 
 
+def test_properties_under_an_escaped_name_have_no_limit_of_depth(spark):
+    properties = EXTREME_PROPERTIES["deep objects"]
+    lines = spark.createDataFrame([(rf'{{"resource":{{"pr\u006Fperties":{properties}}}}}',)], "line_text STRING")
+    assert rows(explode_documents(lines).selectExpr("is_broken", "resource.properties")) == [(False, properties)]
+
+
 def test_names_of_any_length_are_kept_in_documents_and_message_bodies(spark):
     tags = {"a": "x" * 60_000, LONG_NAME: None, "n" * 50_001: "v", "z": "1"}
     known = {"additional": tags, "resource": {"tags": tags}}
