@@ -8,6 +8,7 @@ The pieces depend on the values alone, so a partition that is lost is rebuilt ex
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from snapflow.session import shuffle_width
 # With these widths a window sees at most 2**13 whole rows or 2**26 summaries, however the 64-bit values lie.
 ID_PIECE_BITS = (13, 25)
 
-# Microseconds are sparse, so a piece of them spans about nine minutes.
-TIME_PIECE_BITS = (29,)
+# A piece of microseconds spans about a second, and a piece of those twelve days. Sum up rows that tie beforehand.
+TIME_PIECE_BITS = (20, 20)
 
 
 def with_running_totals(
@@ -67,18 +68,17 @@ def with_running_totals(
 
 
 def with_previous(rows: DataFrame, by: Keys, time: str, tie: str, *carried: str) -> DataFrame:
-    """Add ``previous``: a struct of the ``time``, ``tie`` and ``carried`` columns of the group's preceding row."""
-    group = ", ".join(key_list(by))
-    pieces = [*key_list(by), "_piece"]
-    row = f"struct({', '.join([time, tie, *carried])})"
-    rows = rows.selectExpr("*", f"shiftright(unix_micros({time}), {TIME_PIECE_BITS[0]}) AS _piece")
-    handed_over = summarize(rows, pieces, f"max({row}) AS _last").selectExpr(
-        *pieces, f"lag(_last) OVER (PARTITION BY {group} ORDER BY _piece) AS _handed_over"
-    )
-    inside = rows.selectExpr("*", f"lag({row}) OVER (PARTITION BY {group}, _piece ORDER BY {time}, {tie}) AS _inside")
-    return inside.join(handed_over, pieces).selectExpr(
-        "* EXCEPT (_piece, _inside, _handed_over)", "coalesce(_inside, _handed_over) AS previous"
-    )
+    """Add ``previous``: a struct of the ``time``, ``tie`` and ``carried`` columns of the group's preceding row.
+
+    ``tie`` is an integer id. The finest pieces are cut by it, so many tasks share even a burst at a single instant.
+    """
+    micros = f"unix_micros(_row.{time})"
+    pieces = [
+        f"struct({micros} AS at, shiftright(_row.{tie}, {ID_PIECE_BITS[0]}) AS ids)",
+        *(f"shiftright({micros}, {bits})" for bits in accumulate(TIME_PIECE_BITS)),
+    ]
+    rows = rows.selectExpr("*", f"struct({', '.join([time, tie, *carried])}) AS _row")
+    return _with_previous_row(rows, key_list(by), pieces).drop("_row")
 
 
 def repeat_numbered(rows: DataFrame, count: str, number: str, spread_by: Keys) -> DataFrame:
@@ -88,6 +88,23 @@ def repeat_numbered(rows: DataFrame, count: str, number: str, spread_by: Keys) -
     return pages.withColumn(number, F.explode(page_numbers("_page", count))).drop("_page")
 
 
+def _with_previous_row(rows: DataFrame, by: list[str], pieces: Sequence[str]) -> DataFrame:
+    """``pieces`` is SQL for ever wider pieces. The first ``_row`` of each follows the last of the piece before it."""
+
+    def lag_within(group: list[str]) -> str:
+        return f"lag(_row) OVER (PARTITION BY {', '.join(group)} ORDER BY _row)"
+
+    if not pieces:
+        return rows.selectExpr("*", f"{lag_within(by)} AS previous")
+    piece = [*by, "_piece"]
+    rows = rows.withColumn("_piece", F.expr(pieces[0]))
+    lasts = _with_previous_row(summarize(rows, piece, "max(_row) AS _row").drop("_piece"), by, pieces[1:])
+    handed_over = lasts.selectExpr(*by, f"{pieces[0]} AS _piece", "previous AS _handed_over")
+    return rows.selectExpr("*", f"{lag_within(piece)} AS _inside").join(handed_over, piece).selectExpr(
+        "* EXCEPT (_piece, _inside, _handed_over)", "coalesce(_inside, _handed_over) AS previous"
+    )
+
+
 def _sum_before(amount: str, group: Sequence[str], order: str) -> str:
     frame = f"PARTITION BY {', '.join(group)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return f"coalesce(sum({amount}) OVER ({frame}), 0)"

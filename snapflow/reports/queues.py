@@ -11,6 +11,7 @@ from snapflow.operators.attempts import ENDED_AT, EXPIRES_AT, VISIBLE_AT, with_d
 from snapflow.operators.keyed import lookup_fixed, summarize
 from snapflow.operators.messages import once_each, with_envelope
 from snapflow.operators.ordered import TIME_PIECE_BITS, with_running_totals
+from snapflow.sources.folders import checkpoint
 
 _ENVELOPE = ("message_id", "stage", "enqueued_at", "delay_s", "ttl_s")
 
@@ -94,13 +95,13 @@ def worker_peaks(attempts: DataFrame, policies: DataFrame) -> DataFrame:
     timed = attempts.where("worker IS NOT NULL AND finished_at > started_at")
     spans = timed.selectExpr("message_id", "attempt", *pool, "started_at", "finished_at").distinct()
     edges = spans.selectExpr(*pool, "stack(2, unix_micros(started_at), 1, unix_micros(finished_at), -1) AS (at, step)")
-    ends_first = edges.selectExpr("*", "2 * at + int(step > 0) AS turn")
-    levels = with_running_totals(ends_first, pool, "turn", {"running": "step"}, piece_bits=TIME_PIECE_BITS)
+    instants = summarize(edges, [*pool, "at"], "sum(step) AS step", "count_if(step > 0) AS starts")
+    levels = with_running_totals(checkpoint(instants), pool, "at", {"running": "step"}, piece_bits=TIME_PIECE_BITS)
     busy = "CAST(CASE WHEN running_before = 0 THEN -at WHEN running = 0 THEN at END AS DECIMAL(20))"
     per_level = summarize(
         levels.selectExpr("*", "running_before + step AS running"),
         [*pool, "running"],
-        "count_if(step > 0) AS starts",
+        "sum(starts) AS starts",
         "min(at) AS first_at",
         f"sum({busy}) AS busy",
     )
