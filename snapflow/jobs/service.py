@@ -20,7 +20,7 @@ from snapflow.jobs.settings import sidecars_in_force
 from snapflow.operators.attempts import exhausted_messages, with_delivery_state
 from snapflow.operators.dead_letters import all_dead_letters, undeliverable
 from snapflow.operators.guards import NOT_READY, WORKED
-from snapflow.operators.keyed import stack, summarize
+from snapflow.operators.keyed import history_of, is_large, stack, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, STAGES, START_COPY, once_each, with_envelope
 from snapflow.operators.retention import container_verdicts
 from snapflow.operators.settings import apply_updates
@@ -95,11 +95,23 @@ def status(store: Store) -> DataFrame:
 
 
 def _take_due(run: Run, attempts: DataFrame, queue: DataFrame) -> DataFrame:
-    """The messages that a worker may take now. Those that have expired since the last turn become dead letters."""
+    """The messages that a worker may take now. Those that have expired since the last turn become dead letters.
+
+    A large queue is judged by its timing columns alone, so the bodies of settled messages stay where they are.
+    """
     letters = run.store.dead_letters
-    alive = queue.join(letters.read(), "message_id", "left_anti")
-    states = with_delivery_state(alive, attempts, run.inputs.stage_policies, run.now)
-    states = run.keep(states.where("message_state IN ('due', 'expired')"))
+
+    def unsettled(messages: DataFrame) -> DataFrame:
+        alive = messages.join(letters.read(), "message_id", "left_anti")
+        judged = with_delivery_state(alive, attempts, run.inputs.stage_policies, run.now)
+        return judged.where("message_state IN ('due', 'expired')")
+
+    if is_large(queue):
+        timings = queue.select("message_id", "enqueued_at", "delay_s", "ttl_s")
+        wanted = run.keep(unsettled(timings).select("message_id", "message_state").distinct())
+        states = run.keep(history_of(wanted, queue, "message_id").join(wanted, "message_id"))
+    else:
+        states = run.keep(unsettled(queue))
     if not (expired := states.where("message_state = 'expired'")).isEmpty():
         letters.append(undeliverable(expired, "expired", run.now))
     return states.where("message_state = 'due'").selectExpr(*queue.columns)
@@ -122,7 +134,8 @@ def _work_queues(run: Run, take: Callable[[DataFrame], DataFrame]) -> bool:
 
 
 def _log_attempts(run: Run, decided: DataFrame) -> None:
-    earlier = summarize(run.store.attempts.read(), "message_id", "max(attempt) AS earlier_attempts")
+    logged = history_of(decided, run.store.attempts.read(), "message_id")
+    earlier = summarize(logged, "message_id", "max(attempt) AS earlier_attempts")
     run.store.attempts.append(
         decided.join(earlier, "message_id", "left").selectExpr(
             "message_id",

@@ -36,13 +36,18 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def is_large(table: DataFrame) -> bool:
+    """Whether even Spark's estimate of the table's size exceeds the broadcast limit. Nothing is read."""
+    return _stored_bytes(table) > _broadcast_limit(table)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's rows take no more memory than the broadcast limit.
 
     Spark's estimate starts from the compressed bytes on storage, so it can only rule a table out. The rows of one that
     passes are measured, which is a small job.
     """
-    if _stored_bytes(table) > _broadcast_limit(table):
+    if is_large(table):
         return False
     texts = (F.col(f"`{name}`").cast("string") for name, kind in table.dtypes if kind.startswith(_VARIABLE_WIDTH))
     width = sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), F.lit(8 + 8 * len(table.columns)))
@@ -51,7 +56,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def lookup_fixed(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", where: str = "true") -> DataFrame:
     """A :func:`lookup` in a table that does not grow with the data, such as settings, and so need not be measured."""
-    if _stored_bytes(table) > _broadcast_limit(table):
+    if is_large(table):
         return split_join(rows, table, on, how, where)
     return _join(rows, F.broadcast(table), key_list(on), how, where)
 
@@ -112,6 +117,26 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     return rows.join(F.broadcast(bit_set), F.expr(f"{word} = _word AND ({bit} & _bits) != 0"), "left_semi")
 
 
+def history_of(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored ``history`` whose integer ``key`` is null or occurs in the batch, and perhaps some others.
+
+    The range of the batch's keys reaches the scan, which skips the row groups of older ids; a :func:`prefilter` keeps
+    most of the rest from being shuffled. A history that is not large is cheaper to take whole.
+    """
+    if not is_large(history):
+        return history
+    least, most, has_null = batch.selectExpr(f"min({key})", f"max({key})", f"any({key} IS NULL)").first()
+    near = prefilter(history.where(F.col(key).between(least, most)), batch, key)
+    return near.select(*history.columns).union(history.where(f"{key} IS NULL")) if has_null else near
+
+
+def for_all_cores(rows: DataFrame, source: DataFrame, by: Keys) -> DataFrame:
+    """Deal the rows out before costly work on each, if their ``source`` table has too few splits for the cores."""
+    spark = rows.sparkSession
+    cores, split_bytes = spark.sparkContext.defaultParallelism, spark._jconf.filesMaxPartitionBytes()
+    return rows.repartition(cores, *key_list(by)) if _stored_bytes(source) < cores * split_bytes else rows
+
+
 def summarize(rows: DataFrame, by: Keys, *aggregates: str) -> DataFrame:
     """Group and aggregate with SQL expressions. Each task combines its rows before the shuffle."""
     return rows.groupBy(*map(F.expr, key_list(by))).agg(*map(F.expr, aggregates))

@@ -12,6 +12,7 @@ from posixpath import basename, dirname
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapflow.operators.keyed import history_of, is_large
 from snapflow.sources import folders
 from snapflow.sources.schemas import Schema, ddl
 
@@ -62,13 +63,20 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, whose key is not stored yet. A table without a key takes them all.
 
-        The new rows appear all at once. If there are none, nothing is left on storage.
+        The new rows appear all at once. If there are none, nothing is left on storage. Of a large table, only the
+        keys with the ids of these rows are compared, so an append costs about its own size.
         """
         version = self._version()
         rows = self.conform(rows)
         stored = self._rows_of(version) if self.key else None
-        new_rows = rows if stored is None else without_keys(rows, stored, self.key)
-        if self._add(new_rows, f"{version}/added-{time.time_ns():020d}") and version == _FIRST_VERSION:
+        id_column = next((name for name in self.key if self.schema[name] == "BIGINT"), None)
+        with folders.Scratch(self.spark, self.path) as scratch:
+            if stored is not None and id_column and is_large(stored):
+                rows = scratch.keep(rows)
+                stored = history_of(rows, stored, id_column)
+            new_rows = rows if stored is None else without_keys(rows, stored, self.key)
+            added = self._add(new_rows, f"{version}/added-{time.time_ns():020d}")
+        if added and version == _FIRST_VERSION:
             self._merge_appends()
 
     def receive(self, rows: DataFrame) -> None:

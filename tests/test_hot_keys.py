@@ -8,11 +8,12 @@ from itertools import accumulate
 import pytest
 
 from snapflow.functions.sql import register_functions
-from snapflow.operators.keyed import BROADCAST_LIMIT, fits_broadcast, lookup, prefilter, summarize
+from snapflow.operators.keyed import BROADCAST_LIMIT, fits_broadcast, history_of, lookup, prefilter, summarize
 from snapflow.operators.ordered import repeat_numbered, with_previous, with_running_totals
 from snapflow.operators.records import first_invalid
 from snapflow.plans.segments import line_ranges, lines_in_ranges
 from snapflow.queries.catalog import all_queries
+from snapflow.reports.queues import worker_peaks
 from snapflow.sources.folders import materialize
 from tests.compare import rows
 from tests.made_up import at
@@ -85,6 +86,31 @@ def test_the_previous_row_is_found_across_pieces_and_ties(spark):
     assert previous == {0: None, 1: 0, 2: 1, 3: 2, 4: 3, 5: 4, 9: None}
 
 
+@pytest.mark.parametrize("micros", ["0", "id * 100"], ids=["one instant", "within a minute"])
+def test_the_predecessors_in_a_burst_are_found_by_many_tasks(shuffling, micros):
+    burst = shuffling.range(60_000).selectExpr("'a' AS feed", f"timestamp_micros({micros}) AS time", "id * 20 AS n")
+    linked = materialize(with_previous(burst, "feed", "time", "n").selectExpr("*", "spark_partition_id() AS task"))
+    assert rows(linked.where("previous.n IS DISTINCT FROM n - 20"), "n") == [(0,)]
+    sizes = [size for _, size in rows(summarize(linked, "task", "count(*)"))]
+    assert sum(sizes) == 60_000 and max(sizes) < 6000
+
+
+def test_the_peak_of_a_burst_is_found_without_sorting_its_attempts(shuffling):
+    times = ("timestamp_seconds(id % 2) AS started_at", "timestamp_seconds(1 + id % 2) AS finished_at")
+    attempts = shuffling.range(50_001).selectExpr("id AS message_id", "1 AS attempt", "'w' worker", "'s' stage", *times)
+    peaks = worker_peaks(attempts, shuffling.sql("SELECT 's' AS stage, 10 AS worker_limit"))
+    assert shuffled_rows(peaks, "step") == 3
+    assert rows(peaks, "attempt_count", "peak", "busy_us", "over_limit") == [(50_001, 25_001, 2_000_000, True)]
+
+
+def test_a_batch_meets_only_its_own_part_of_a_long_history(shuffling):
+    shuffling.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    batch = shuffling.range(190_000, 200_000, 100)
+    known = batch.join(history_of(batch, materialize(shuffling.range(200_000)), "id"), "id")
+    assert "GreaterThanOrEqual(id,190000)" in final_plan(known)
+    assert len(rows(known)) == 100 and shuffled_rows(known, "id") < 250
+
+
 def test_running_totals_spread_a_hot_group(skewed):
     totals = with_running_totals(skewed, "key", "n", {"rows": "1"})
     assert largest_share(totals.selectExpr("rows_before AS n")) < 0.1

@@ -11,7 +11,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql.streaming import StreamingQuery
 
-from snapflow.jobs.service import resume
+from snapflow.jobs.run import Run
+from snapflow.jobs.service import _take_due, resume
+from snapflow.operators.keyed import BROADCAST_LIMIT
 from snapflow.operators.messages import STAGES
 from snapflow.queries.streams import stream_live_service
 from snapflow.sources.inputs import Inputs
@@ -187,3 +189,17 @@ def test_a_running_stream_follows_its_clock_without_new_input(spark, store, tmp_
         wait_until(lambda: rows(queue.states(), "release_state") == [("released",)], running)
     finally:
         running.stop()
+
+
+def test_a_large_queue_gives_the_same_due_and_expired_messages_as_a_small_one(spark, sample_dir, tmp_path):
+    def take(limit: int) -> tuple[list, list]:
+        session = spark.newSession()
+        session.conf.set(BROADCAST_LIMIT, str(limit))
+        inputs = Inputs(session, sample_dir)
+        store = Store.continuing(inputs, str(tmp_path / str(limit)), ["queue_messages"])
+        with Run(inputs, store, at(days=7)) as run:
+            due = _take_due(run, inputs.delivery_attempts, store.queue("process").read())
+            return rows(due), rows(store.dead_letters.read())
+
+    small, large = (taken.result() for taken in side_by_side({n: partial(take, n) for n in (2**30, 0)}).values())
+    assert all(small) and small == large
