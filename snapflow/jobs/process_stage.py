@@ -13,7 +13,7 @@ from snapflow.functions.rule import quoted
 from snapflow.functions.times import instant
 from snapflow.jobs.run import Run
 from snapflow.operators.guards import check_segment_messages
-from snapflow.operators.keyed import first_by, lookup, prefilter, stack, summarize
+from snapflow.operators.keyed import first_by, for_all_cores, lookup, prefilter, stack, summarize
 from snapflow.operators.lines import explode_versioned_documents
 from snapflow.operators.progress import COMPLETED, SEGMENT
 from snapflow.operators.records import count_fates, first_invalid, repair_ids, with_document_text, with_fate
@@ -103,6 +103,7 @@ def _read_documents(run: Run, segments: DataFrame) -> DataFrame:
     )
     lines = prefilter(run.inputs.snapshot_lines, needed, "snapshot_id")
     open_lines = lines_in_ranges(lines, run.keep(line_ranges(lines, needed)))
+    open_lines = for_all_cores(open_lines, run.inputs.snapshot_lines, "line_id")
     documents = with_fate(explode_versioned_documents(open_lines), run.settings)
     return with_document_text(repair_ids(documents, only="fate = 'ingested'")).selectExpr(
         "message_id",
