@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_PATH = "org.apache.hadoop.fs.Path"
+
 
 def _java_class(spark: SparkSession, name: str):
     """By its full name, which is one call to the JVM instead of one per package."""
@@ -17,7 +19,7 @@ def _java_class(spark: SparkSession, name: str):
 
 
 def _locate(spark: SparkSession, path: str):
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, _PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -57,6 +59,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(basename(path) for path in listing.split(f",{listing.partition(':')[0]}:") if path)
 
 
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the store can join files by itself, as HDFS does without moving their bytes."""
+    file_system, location = _locate(spark, path)
+    return file_system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -112,6 +120,18 @@ class Scratch:
         """:func:`materialize` the rows until the block ends."""
         return materialize(rows, f"{self._own_folder}/{uuid.uuid4().hex}")
 
+    def concatenate(self, name: str) -> str:
+        """Have the store join the files of a subfolder, in the order of their names, and return the result's path."""
+        folder = f"{self._own_folder}/{name}"
+        parts = [part for part in names_in(self._spark, folder) if not part.startswith(".")]
+        file_system, whole = _locate(self._spark, f"{folder}/whole")
+        sources = self._spark.sparkContext._gateway.new_array(_java_class(self._spark, _PATH), len(parts))
+        for place, part in enumerate(parts):
+            sources[place] = _locate(self._spark, f"{folder}/{part}")[1]
+        file_system.create(whole).close()
+        file_system.concat(whole, sources)
+        return f"{folder}/whole"
+
     def commit(self, name: str, target: str) -> bool:
         """Make a finished subfolder appear at ``target`` all at once, unless it is missing or is there already."""
         file_system, source = _locate(self._spark, f"{self._own_folder}/{name}")

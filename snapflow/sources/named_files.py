@@ -28,10 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.session import shuffle_width
+from snapflow.sources import folders
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PART_BYTES = 2**30
+
 _FILES_PER_BATCH = 1024
 _CHARACTERS_PER_BATCH = 2**22
 
@@ -54,16 +57,33 @@ def write_files(pieces: DataFrame, root: str, order: Sequence[str] = ()) -> Data
 def write_large_files(pieces: DataFrame, root: str) -> None:
     """Write files from pieces that know their place: ``path``, ``content``, ``start_byte`` and ``file_bytes``.
 
-    On a mounted file system all tasks fill their own ranges of a file at once, without a shuffle. Other stores
-    accept one writer per file, which then streams it.
+    On a mounted file system all tasks fill their own ranges of a file at once, without a shuffle. A store that can
+    concatenate takes :func:`write_in_parts`. Any other accepts one writer per file, which then streams it.
     """
-    folder = _mounted_path(root)
-    if folder is None:
-        written = write_files(pieces, root, ["start_byte"])
-    else:
+    if folder := _mounted_path(root):
         placed = pieces.selectExpr("path", "CAST(content AS BINARY) AS content", "start_byte", "file_bytes")
-        written = placed.mapInArrow(partial(_write_in_place, folder), "size_bytes BIGINT")
-    written.write.save(format="noop", mode="append")
+        _compute(placed.mapInArrow(partial(_write_in_place, folder), "size_bytes BIGINT"))
+    elif folders.can_concatenate(pieces.sparkSession, root):
+        write_in_parts(pieces, root)
+    else:
+        _compute(write_files(pieces, root, ["start_byte"]))
+
+
+def write_in_parts(pieces: DataFrame, root: str, part_bytes: int = PART_BYTES) -> None:
+    """Many tasks write each file of more than ``part_bytes``, in at most a thousand parts that the store then joins.
+
+    Smaller files are written directly. Either kind gets its name only when it is whole.
+    """
+    with folders.Scratch(pieces.sparkSession, root) as scratch:
+        is_cut = f"file_bytes > {part_bytes}"
+        number = f"start_byte DIV greatest({part_bytes}, file_bytes DIV 1000 + 1)"
+        part = f"format_string('{posixpath.basename(scratch.folder)}/%s/%03d', md5(path), {number})"
+        _compute(write_files(pieces.withColumn("path", F.expr(f"IF({is_cut}, {part}, path)")), root, ["start_byte"]))
+        store, folder = open_store(root)
+        for path, name in pieces.where(is_cut).selectExpr("path", "md5(path)").distinct().toLocalIterator():
+            target = f"{folder}/{path}"
+            store.create_dir(posixpath.dirname(target))
+            store.move(folder + scratch.concatenate(name).removeprefix(root), target)
 
 
 def read_lines(files: DataFrame, path: str) -> DataFrame:
@@ -83,6 +103,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return spread.mapInArrow(partial(_list, fs.FileType.File, True), "path STRING")
 
 
+def _compute(rows: DataFrame) -> None:
+    rows.write.save(format="noop", mode="append")
+
+
 def _read_lines(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, location in enumerate(batch[path].to_pylist()):

@@ -13,10 +13,11 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from snapflow.jobs.content import check_snapshot_files, stage_block_bytes
+from snapflow.operators.keyed import BROADCAST_LIMIT
 from snapflow.operators.lines import with_line_positions
 from snapflow.sources import folders
 from snapflow.sources.inputs import Inputs
-from snapflow.sources.named_files import write_files
+from snapflow.sources.named_files import write_files, write_in_parts
 from snapflow.sources.snapshot_files import (
     fetch_segments,
     import_snapshot_files,
@@ -42,6 +43,18 @@ def test_appending_skips_stored_keys_null_included(store, pairs):
     assert rows(table.read()) == [(None, "first"), (0, "inherited"), (1, "first"), (2, "new")]
 
 
+def test_appending_to_a_large_table_skips_the_same_keys(spark, store):
+    store.spark = session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "0")
+    table = store.table("ids", {"kind": "STRING", "id": "BIGINT"}, "kind", "id")
+    table.append(session.sql("FROM VALUES ('a', 1), ('a', 5), ('a', 9), ('a', NULL) AS t(kind, id)"))
+    table.append(session.sql("FROM VALUES ('a', 5), ('b', 5), ('a', 6), ('a', 9), ('a', NULL) AS t(kind, id)"))
+    table.append(session.sql("FROM VALUES ('a', NULL), ('b', NULL) AS t(kind, id)"))
+    table.append(table.read().limit(0))
+    assert rows(table.read()) == [("a", None), ("a", 1), ("a", 5), ("a", 6), ("a", 9), ("b", None), ("b", 5)]
+    assert folders.names_in(session, table.path) == ["v00000000"]
+
+
 def test_appends_do_not_disturb_each_other_or_revive_a_killed_one(store, pairs):
     table = store.table("pairs", PAIR, "key")
     pairs((1, "pending")).write.parquet(f"{table.folder()}/added-killed/_temporary/0/task_0")
@@ -133,6 +146,30 @@ def test_named_files_can_be_written_to_a_store_that_is_not_mounted(spark):
     assert rows(write_files(pieces, "mock:///bucket", ["id"])) == [("a/b", 3, hashlib.md5(b"012").hexdigest())]
 
 
+def test_a_large_file_is_written_in_parts_that_the_store_joins(spark, tmp_path, monkeypatch):
+    locate, concatenate, part_counts = folders._locate, folders.Scratch.concatenate, []
+
+    def without_checksums(session, path):
+        file_system, location = locate(session, path)
+        return file_system.getRawFileSystem(), location
+
+    def counted(scratch, name):
+        part_counts.append(len(folders.names_in(spark, f"{scratch.folder}/{name}")))
+        return concatenate(scratch, name)
+
+    # Hadoop's raw local file system can concatenate, so it stands in for HDFS.
+    monkeypatch.setattr(folders, "_locate", without_checksums)
+    monkeypatch.setattr(folders.Scratch, "concatenate", counted)
+    large = spark.range(300).selectExpr("'a/large' AS path", "format_string('%03d,', id)", "4 * id", "1200L")
+    pieces = large.union(spark.sql("SELECT 'small', 'x', 0L, 1L")).toDF("path", "content", "start_byte", "file_bytes")
+    assert folders.can_concatenate(spark, str(tmp_path))
+    for _ in range(2):
+        write_in_parts(pieces, f"file:{tmp_path}", part_bytes=101)
+    stored = {str(path.relative_to(tmp_path)): path.read_text() for path in tmp_path.rglob("*") if path.is_file()}
+    assert stored == {"a/large": "".join(f"{number:03d}," for number in range(300)), "small": "x"}
+    assert part_counts == [12, 12]
+
+
 def test_staged_blocks_join_up_to_the_file(spark, store, tmp_path):
     texts = ["ü" * 30_000, "", "short", "\U0001f642" * 9000]
     content = "".join(f"{text}\n" for text in texts).encode()
