@@ -16,6 +16,7 @@ from snapflow.llm.minmax_hash import Likeness
 from snapflow.llm.near_dedup import near_duplicate_groups
 from snapflow.llm.neighbours import build_index, nearest_neighbours
 from snapflow.llm.sharding import write_shards
+from snapflow.llm.substring_dedup import remove_repeats
 from snapflow.llm.url_filter import UrlRule, judge_urls, train_url_model
 from snapflow.llm.warc_reader import read_warc, resolve_revisits
 from snapflow.llm.warc_writer import write_warc
@@ -115,6 +116,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in passages that an earlier one has, and a digest of those left."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, keep_layout=False).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256"
+    )
+
+
 def learn_quality(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The classifier for the folder's documents, from those of its labels that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
