@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapflow.operators.skipping import Cover, cover_of
+
 BROADCAST_LIMIT = "spark.snapflow.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 2**20
 
@@ -41,6 +44,17 @@ def is_large(table: DataFrame) -> bool:
     return _stored_bytes(table) > _broadcast_limit(table)
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all that the rows are computed from is within the broadcast limit, as it is stored.
+
+    The plainest plan is then the fastest: a further job or stage would cost more than the shuffle that it saves.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    limit = _broadcast_limit(rows)
+    return not rows.isStreaming and all(total <= limit for total in accumulate(sizes))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's rows take no more memory than the broadcast limit.
 
@@ -68,9 +82,11 @@ def lookup(
 
     A table that :func:`fits_broadcast` is broadcast. A larger one takes a :func:`split_join`. With ``salt_by``, an id
     column of the rows, each key is salted first, and the table is copied to just the salts that occur. This reads the
-    keys twice, so it suits rows that come straight from storage.
+    keys twice, so it suits rows that come straight from storage. Two small sides are left to Spark's own size check.
     """
     keys = key_list(on)
+    if reads_little(rows) and reads_little(table):
+        return split_join(rows, table, keys, how, where)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, where)
     # Left to itself, Spark would trust its estimate.
@@ -102,39 +118,39 @@ def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: s
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
-    """Drop rows whose integer key is not ``wanted``, without a shuffle. It saves work before a join.
+    """Drop rows whose integer or text key is not ``wanted``, without a shuffle. It saves work before a join.
 
     Keys that are too many to broadcast are hashed into a bit set of fixed size, which lets some other rows through.
     Otherwise, if the rows are stored in folders by that key and ``wanted`` has a plain comparison as a filter, Spark
     does not even open the other folders.
     """
     keys = wanted.selectExpr(*key_list(on))
+    if reads_little(rows) and reads_little(keys):
+        return rows.join(keys, key_list(on), "left_semi")
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), key_list(on), "left_semi")
-    hashed = f"xxhash64({', '.join(f'bigint({name})' for name in key_list(on))})"
+    hashed = f"xxhash64({', '.join(name if kind == 'string' else f'bigint({name})' for name, kind in keys.dtypes)})"
     word, bit = f"pmod(shiftright({hashed}, 6), {FILTER_WORDS})", f"shiftleft(1L, int({hashed} & 63))"
     bit_set = summarize(keys, f"{word} AS _word", f"bit_or({bit}) AS _bits")
     return rows.join(F.broadcast(bit_set), F.expr(f"{word} = _word AND ({bit} & _bits) != 0"), "left_semi")
 
 
-def history_of(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows of a stored ``history`` whose integer ``key`` is null or occurs in the batch, and perhaps some others.
+def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: str, cover: Cover | None = None) -> DataFrame:
+    """The stored rows whose integer or text ``key`` is among the ``wanted``, null included, and perhaps some others.
 
-    The range of the batch's keys reaches the scan, which skips the row groups of older ids; a :func:`prefilter` keeps
-    most of the rest from being shuffled. A history that is not large is cheaper to take whole.
+    A ``cover`` of the keys reaches the scan, which skips the folders, row groups and pages that have none of them.
+    Where that is coarse, a :func:`prefilter` keeps most of the rest from being shuffled.
     """
-    if not is_large(history):
-        return history
-    least, most, has_null = batch.selectExpr(f"min({key})", f"max({key})", f"any({key} IS NULL)").first()
-    near = prefilter(history.where(F.col(key).between(least, most)), batch, key)
-    return near.select(*history.columns).union(history.where(f"{key} IS NULL")) if has_null else near
-
-
-def for_all_cores(rows: DataFrame, source: DataFrame, by: Keys) -> DataFrame:
-    """Deal the rows out before costly work on each, if their ``source`` table has too few splits for the cores."""
-    spark = rows.sparkSession
-    cores, split_bytes = spark.sparkContext.defaultParallelism, spark._jconf.filesMaxPartitionBytes()
-    return rows.repartition(cores, *key_list(by)) if _stored_bytes(source) < cores * split_bytes else rows
+    cover = cover or cover_of(wanted, key)
+    near = stored.where(cover.sql(key))
+    if not cover.is_exact:
+        near = prefilter(near, wanted, key).select(*stored.columns)
+    return near.union(stored.where(f"{key} IS NULL")) if cover.has_null else near
+
+
+def history_of(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The part of a stored ``history`` that concerns a batch: its :func:`rows_with_keys`, or all if it is not large."""
+    return rows_with_keys(history, batch, key) if is_large(history) else history
 
 
 def summarize(rows: DataFrame, by: Keys, *aggregates: str) -> DataFrame:

@@ -1,0 +1,26 @@
+"""Totals that are taken while rows pass by on their way to a write, without a job of their own."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+class Totals:
+    """Named SQL aggregates over one computation of one DataFrame.
+
+    They are exact if no shuffle lies between the rows and their write. Before one, a task whose output was lost with
+    its executor is run and counted again.
+    """
+
+    def __init__(self, **aggregates: str):
+        self._aggregates, self._observation = aggregates, Observation()
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The same rows, which are summed up when they are computed."""
+        return rows.observe(self._observation, *(F.expr(sql).alias(name) for name, sql in self._aggregates.items()))
+
+    def get(self) -> dict:
+        """The totals, once the rows have been computed. Over no rows they are 0."""
+        observed = self._observation.get if self._observation._jo.getRow().length() else {}
+        return {name: observed.get(name) or 0 for name in self._aggregates}

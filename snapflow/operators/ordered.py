@@ -3,6 +3,7 @@
 A plain window sorts each group in one task, and one snapshot may hold a third of all rows. Here a group is cut into
 pieces by its ordering column. Windows run inside the pieces, and only one summary row per piece travels further.
 The pieces depend on the values alone, so a partition that is lost is rebuilt exactly as it was.
+Only rows that come from a few megabytes in all take the plain window.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.functions.segments import page_numbers, page_starts
-from snapflow.operators.keyed import Keys, key_list, lookup, prefilter, summarize
+from snapflow.operators.keyed import Keys, key_list, lookup, prefilter, reads_little, summarize
 from snapflow.session import shuffle_width
 
 # With these widths a window sees at most 2**13 whole rows or 2**26 summaries, however the 64-bit values lie.
@@ -40,6 +41,14 @@ def with_running_totals(
     hot key and costs no further shuffle of the rows.
     """
     by, piece = key_list(by), f"_piece{len(piece_bits)}"
+    if not piece_bits or reads_little(rows):
+        totals = rows.selectExpr(
+            "*",
+            *(f"{_sum_before(amount, by, order)} AS {name}_before" for name, amount in amounts.items()),
+            *(f"sum({amount}) OVER (PARTITION BY {', '.join(by)}) AS {name}_total" for name, amount in amounts.items()),
+        )
+        return totals if groups is None else lookup(totals, groups, by)
+
     pieces = [*by, piece]
     if groups is not None:
         rows = prefilter(rows, groups, by)
@@ -47,14 +56,7 @@ def with_running_totals(
     rows = rows.selectExpr("*", f"coalesce(shiftright({order}, {piece_bits[0]}), 0) AS {piece}")
 
     sums = summarize(rows, pieces, *(f"sum({amount}) AS {name}" for name, amount in amounts.items()))
-    if piece_bits[1:]:
-        starts = with_running_totals(sums, by, piece, {name: name for name in amounts}, piece_bits=piece_bits[1:])
-    else:
-        starts = sums.selectExpr(
-            "*",
-            *(f"{_sum_before(name, by, piece)} AS {name}_before" for name in amounts),
-            *(f"sum({name}) OVER (PARTITION BY {', '.join(by)}) AS {name}_total" for name in amounts),
-        )
+    starts = with_running_totals(sums, by, piece, {name: name for name in amounts}, piece_bits=piece_bits[1:])
     starts = starts.selectExpr(
         *pieces, *(f"{name}_before AS _{name}_start" for name in amounts), *(f"{name}_total" for name in amounts)
     )
@@ -78,7 +80,7 @@ def with_previous(rows: DataFrame, by: Keys, time: str, tie: str, *carried: str)
         *(f"shiftright({micros}, {bits})" for bits in accumulate(TIME_PIECE_BITS)),
     ]
     rows = rows.selectExpr("*", f"struct({', '.join([time, tie, *carried])}) AS _row")
-    return _with_previous_row(rows, key_list(by), pieces).drop("_row")
+    return _with_previous_row(rows, key_list(by), () if reads_little(rows) else pieces).drop("_row")
 
 
 def repeat_numbered(rows: DataFrame, count: str, number: str, spread_by: Keys) -> DataFrame:

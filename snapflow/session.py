@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Spark describes a plan to its listeners again after every stage, which takes long for large expressions.
+    "spark.sql.ui.explainMode": "simple",
     # A turn of the service is many small plans that recur, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -29,3 +31,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_width(spark: SparkSession) -> int:
     """The partitions of a shuffle. Naming them keeps Spark from merging small ones that are about to multiply."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, size_bytes: int) -> int:
+    """How many tasks share costly work on so many bytes: one per file split of that size, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, size_bytes // spark._jconf.filesMaxPartitionBytes() + 1)
+
+
+def activate(spark: SparkSession) -> None:
+    """Make this the calling thread's session, in which Spark looks for data sources that are written in Python."""
+    getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)

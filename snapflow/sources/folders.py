@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(basename(path) for path in listing.split(f",{listing.partition(':')[0]}:") if path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in place of any other of that name."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def can_concatenate(spark: SparkSession, path: str) -> bool:
     """Whether the store can join files by itself, as HDFS does without moving their bytes."""
     file_system, location = _locate(spark, path)

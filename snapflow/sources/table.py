@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.operators.keyed import history_of, is_large
+from snapflow.operators.skipping import lookup_options
 from snapflow.sources import folders
 from snapflow.sources.schemas import Schema, ddl
 
@@ -22,10 +23,14 @@ MERGE_WIDTH = 16
 _FIRST_VERSION = "v00000000"
 
 
-def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key, in which null counts as a value, is not among the ``others``."""
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], never_null: str | None = None) -> DataFrame:
+    """The rows whose key, in which null counts as a value, is not among the ``others``.
+
+    A filter on the column that is ``never_null`` reaches the scan of the others too.
+    """
     keys = others.selectExpr(*(f"{name} AS other_{name}" for name in key))
-    return rows.join(keys, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in key)), "left_anti")
+    terms = (f"{name} {'=' if name == never_null else '<=>'} other_{name}" for name in key)
+    return rows.join(keys, F.expr(" AND ".join(terms)), "left_anti")
 
 
 @dataclass(frozen=True)
@@ -35,7 +40,8 @@ class Table:
     :meth:`append` adds to the current version. :meth:`replace` writes the next one, which counts only once it is
     complete, so a table can be replaced by rows computed from itself. Earlier versions are never removed.
     ``inherited`` rows are stored elsewhere and count as part of the first version. With ``folders_by``, each write
-    sorts its files into folders by those columns.
+    sorts its files into folders by those columns. Rows are laid out for lookups by the column ``clustered_by``, in
+    which rows with one key must agree.
     """
 
     spark: SparkSession
@@ -44,6 +50,7 @@ class Table:
     key: tuple[str, ...]
     folders_by: tuple[str, ...] = ()
     inherited: DataFrame | None = None
+    clustered_by: str | None = None
 
     def read(self) -> DataFrame:
         """The rows stored now; later writes do not show in the result."""
@@ -64,16 +71,15 @@ class Table:
         """Add those of ``rows``, one per key, whose key is not stored yet. A table without a key takes them all.
 
         The new rows appear all at once. If there are none, nothing is left on storage. Of a large table, only the
-        keys with the ids of these rows are compared, so an append costs about its own size.
+        clusters of these rows are read, so an append costs about its own size, also if its keys are hashes.
         """
         version = self._version()
         rows = self.conform(rows)
         stored = self._rows_of(version) if self.key else None
-        id_column = next((name for name in self.key if self.schema[name] == "BIGINT"), None)
         with folders.Scratch(self.spark, self.path) as scratch:
-            if stored is not None and id_column and is_large(stored):
+            if stored is not None and self.clustered_by and is_large(stored):
                 rows = scratch.keep(rows)
-                stored = history_of(rows, stored, id_column)
+                stored = history_of(rows, stored, self.clustered_by)
             new_rows = rows if stored is None else without_keys(rows, stored, self.key)
             added = self._add(new_rows, f"{version}/added-{time.time_ns():020d}")
         if added and version == _FIRST_VERSION:
@@ -111,16 +117,17 @@ class Table:
         reader = self.spark.read.schema(ddl(self.schema))
         return reader.parquet(*(f"{self.path}/{name}" for name in names), recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, folder: str, *outer_folders: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, *outer_folders: str, is_sorted: bool = False) -> None:
         # The folders are named after copies of the columns, so that each file stays complete by itself.
         copies = {f"by_{name}": F.col(name) for name in self.folders_by}
         writer = rows.withColumns(copies).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=[*outer_folders, *copies])
+        layout = lookup_options(self.clustered_by, is_sorted) if self.clustered_by else {}
+        writer.options(**layout).parquet(folder, partitionBy=[*outer_folders, *copies])
 
-    def _add(self, rows: DataFrame, prefix: str) -> bool:
+    def _add(self, rows: DataFrame, prefix: str, is_sorted: bool = False) -> bool:
         """Spark makes the folder of a partition value only if there are rows, which tells without counting them."""
         with folders.Scratch(self.spark, self.path) as pending:
-            self._write(rows.withColumn("filled", F.lit(1)), pending.folder, "filled")
+            self._write(rows.withColumn("filled", F.lit(1)), pending.folder, "filled", is_sorted=is_sorted)
             return pending.commit("filled=1", f"{self.path}/{prefix}-{uuid.uuid4().hex}")
 
     def _appends(self) -> tuple[list[str], dict[str, str]]:
@@ -134,14 +141,16 @@ class Table:
         added, merged = self._appends()
         for run in _runs(added, len(added)):
             if len(run) > 1 and _digest(run) not in merged:
-                self._add(self._scan(list(_fewest_folders(run, merged))).hint("rebalance"), f"merged/{_digest(run)}")
+                rows = self._scan(list(_fewest_folders(run, merged)))
+                rows = rows.sort(self.clustered_by) if self.clustered_by else rows.hint("rebalance")
+                self._add(rows, f"merged/{_digest(run)}", is_sorted=True)
 
 
 @dataclass(frozen=True)
 class Listing:
-    """A table whose rows can also be removed, although most of them are inherited and more keep arriving.
+    """A table whose rows can also be removed, although they may be inherited and more keep arriving.
 
-    Nothing is rewritten: ``removed`` holds the rows of ``entries`` that no longer count. Both have all columns as key.
+    Nothing is rewritten: those ``entries`` no longer count that agree with a row of ``removed`` in its key.
     """
 
     entries: Table
@@ -151,7 +160,7 @@ class Listing:
         """The rows listed now."""
         if not folders.exists(self.removed.spark, self.removed.folder()):
             return self.entries.read()
-        return without_keys(self.entries.read(), self.removed.read(), self.removed.key)
+        return without_keys(self.entries.read(), self.removed.read(), self.removed.key, self.removed.clustered_by)
 
     def append(self, rows: DataFrame) -> None:
         """List the rows beside any others, unless the very same are or were listed."""
@@ -160,7 +169,8 @@ class Listing:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """List the rows, one per ``key``, in place of any others with that key."""
         rows = self.entries.conform(rows)
-        self.remove(without_keys(self.read().join(rows, list(key), "left_semi"), rows, self.entries.key))
+        listed = history_of(rows, self.read(), self.entries.clustered_by)
+        self.remove(without_keys(listed.join(rows, list(key), "left_semi"), rows, self.entries.key))
         self.append(rows)
 
     def remove(self, rows: DataFrame) -> None:
