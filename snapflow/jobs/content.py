@@ -9,13 +9,16 @@ from snapflow.operators.guards import check_segment_messages
 from snapflow.operators.keyed import lookup, summarize
 from snapflow.operators.lines import explode_versioned_documents, file_lengths, with_document_counts
 from snapflow.operators.notifications import snapshot_settings
+from snapflow.sources.byte_ranges import RANGE_BYTES
+from snapflow.sources.document_files import read_documents
 from snapflow.sources.folders import Scratch
 from snapflow.sources.named_files import write_files
-from snapflow.sources.schemas import DOCUMENT_V5
+from snapflow.sources.schemas import DOCUMENT_V5, Schema
 from snapflow.sources.snapshot_files import fetch_segments, read_snapshot_lines
 from snapflow.sources.store import Store
 
 STAGING, FETCHED = "staging", "fetched"
+STAGED_BLOCK_FILE = "concat(snapshot_id, '/', block_pos, '.block')"
 
 
 def stage_block_bytes(store: Store, lines: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -23,7 +26,7 @@ def stage_block_bytes(store: Store, lines: DataFrame, blocks: DataFrame) -> Data
 
     A range that reaches beyond the end of its file gets what is left, which may be nothing.
     """
-    path = "concat(snapshot_id, '/', block_pos, '.block') AS path"
+    path = f"{STAGED_BLOCK_FILE} AS path"
     with Scratch(store.spark) as scratch:
         ranges = scratch.keep(
             with_offsets(blocks, scratch.keep(file_lengths(lines))).selectExpr(
@@ -74,6 +77,19 @@ def check_snapshot_files(store: Store, files_dir: str) -> DataFrame:
         return store.save("reports/snapshot_files", files)
 
 
+def load_documents(
+    store: Store, files: DataFrame, fields: Schema = DOCUMENT_V5, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """Store the :func:`read_documents` of files in any layout, and return them.
+
+    Files that cannot be read to their end are set aside, each with the offset and size of its unreadable rest.
+    """
+    with Scratch(store.spark) as scratch:
+        documents = store.save("file_documents", read_documents(scratch.keep(files), scratch, fields, range_bytes))
+    store.save("failures/broken_files", documents.where("is_broken").select(*files.columns, "start_byte", "size_bytes"))
+    return documents
+
+
 def fetch_open(store: Store, messages: DataFrame, settings: DataFrame, files_dir: str) -> DataFrame:
     """Copy just the segments that stage four would process from snapshot files to ``fetched``, and report on each."""
     decided = check_segment_messages(messages, settings, store.progress.read(), store.blobs.read())

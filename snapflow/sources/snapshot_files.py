@@ -17,8 +17,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from snapflow.operators.keyed import lookup
 from snapflow.operators.lines import with_line_positions
 from snapflow.operators.ordered import with_running_totals
+from snapflow.operators.skipping import lookup_options
 from snapflow.session import shuffle_width
 from snapflow.sources import folders
+from snapflow.sources.byte_ranges import line_start_from
+from snapflow.sources.document_files import read_documents
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.named_files import open_store, write_large_files, write_whole
 
@@ -70,22 +73,29 @@ def read_snapshot_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def import_snapshot_files(spark: SparkSession, root: str, input_dir: str) -> None:
+def import_snapshot_files(spark: SparkSession, root: str, input_dir: str, any_layout: bool = False) -> None:
     """Load snapshot files into the input table ``snapshot_lines``, without a shuffle.
 
     Each snapshot gets a folder of its own, which a second import replaces and which jobs skip unless they need it.
-    Each file gets a range of line ids of its own, above all that the table has.
+    Each file gets a range of line ids of its own, above all that the table has. Pages are small, so that the lines of
+    one segment can be read with few others.
+
+    With ``any_layout``, documents may span lines or share one without end. Each becomes a line of its own, and an
+    unreadable rest becomes one broken line that tells its offset.
     """
     table = f"{input_dir}/snapshot_lines.parquet"
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(root)
-    files = files.selectExpr("0 AS all_files", _SNAPSHOT_ID, f"length DIV {_shortest_segment(spark)} + 1 AS segments")
-    first_free = _reserve_segments(spark, input_dir, files.selectExpr("coalesce(sum(segments), 0)").first()[0])
-    starts = with_running_totals(files, "all_files", "snapshot_id", {"segments": "segments"})
+    files = files.selectExpr(_SNAPSHOT_ID, "path AS location", "length AS file_bytes")
+    sized = files.selectExpr("*", "0 AS all_files", f"file_bytes DIV {_shortest_segment(spark)} + 1 AS segments")
+    first_free = _reserve_segments(spark, input_dir, sized.selectExpr("coalesce(sum(segments), 0)").first()[0])
+    starts = with_running_totals(sized, "all_files", "snapshot_id", {"segments": "segments"})
     starts = starts.selectExpr("snapshot_id", f"(segments_before + {first_free}) * {_ROWS_PER_TASK} AS start")
     with folders.Scratch(spark) as scratch:
-        lines = lookup(read_snapshot_lines(spark, root), scratch.keep(starts), "snapshot_id")
+        lines = _documents_as_lines(files, scratch) if any_layout else read_snapshot_lines(spark, root)
+        lines = lookup(lines, scratch.keep(starts), "snapshot_id")
         writer = lines.selectExpr("start + line_id AS line_id", "snapshot_id", "line_text").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(table, mode="overwrite", partitionBy="snapshot_id")
+        writer = writer.options(partitionOverwriteMode="dynamic", **lookup_options("line_id", is_sorted=True))
+        writer.parquet(table, mode="overwrite", partitionBy="snapshot_id")
 
 
 def fetch_segments(segments: DataFrame, root: str, target: str) -> DataFrame:
@@ -103,16 +113,13 @@ def fetch_segments(segments: DataFrame, root: str, target: str) -> DataFrame:
 
 def segment_bounds(file: BinaryIO, size: int, index: int, total: int) -> tuple[int, int]:
     """Where the first line that starts in a segment starts, and where the last one ends."""
+    return tuple(line_start_from(file, -(-size * number // total), size) for number in (index, index + 1))
 
-    def line_start_from(byte_no: int) -> int:
-        if not 0 < byte_no < size:
-            return min(byte_no, size)
-        file.seek(byte_no - 1)
-        while (chunk := file.read(_PROBE_BYTES)) and b"\n" not in chunk:
-            byte_no += len(chunk)
-        return byte_no + chunk.index(b"\n") if chunk else size
 
-    return line_start_from(-(-size * index // total)), line_start_from(-(-size * (index + 1) // total))
+def _documents_as_lines(files: DataFrame, scratch: folders.Scratch) -> DataFrame:
+    return read_documents(files, scratch, {}, keep_text=True).selectExpr(
+        "snapshot_id", "doc_no AS line_id", "coalesce(one_line, 'unreadable from byte ' || start_byte) AS line_text"
+    )
 
 
 def _fetch_all(root: str, target: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
