@@ -4,28 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from snapflow.operators.keyed import summarize
+from snapflow.operators.keyed import history_of, summarize
 from snapflow.operators.lines import explode_documents
 from snapflow.sources.folders import Scratch
 from snapflow.sources.named_files import read_lines
 from snapflow.sources.schemas import DOCUMENT_V5
-from snapflow.sources.store import FILE, Store
-from snapflow.sources.table import Table
+from snapflow.sources.store import EDITION, FILE, Store
+from snapflow.sources.table import Listing, Table
 
-LOADED_DOCUMENTS = {**FILE, "doc_no": "BIGINT", "feed": "STRING", **DOCUMENT_V5}
+LOADED_DOCUMENTS = {**FILE, **EDITION, "doc_no": "BIGINT", "feed": "STRING", **DOCUMENT_V5}
 
 
 def load_published(store: Store, notifications: DataFrame) -> DataFrame:
     """Load the file of each derived notification once, however often it is delivered, and return all loaded documents.
 
     A file that is gone, or does not hold as many sound documents as announced, is not loaded at all. It is reported in
-    ``failures/unloaded``, and tried again with its next delivery.
+    ``failures/unloaded``, and tried again with its next delivery. Editions in the store's ``withdrawn`` queue are not
+    loaded, and no longer count if they were. A consumer with a store of its own receives that queue like the other.
     """
-    key = list(FILE)
-    table = Table(store.spark, store.path("loaded"), LOADED_DOCUMENTS, (), folders_by=("partition_id", "scope_type"))
+    key, folders_by = list(FILE | EDITION), ("partition_id", "scope_type")
+    loaded = Table(store.spark, store.path("loaded"), LOADED_DOCUMENTS, (), folders_by)
+    table = Listing(loaded, store.withdrawn)
     links = notifications.selectExpr(*key, "scope_id AS feed", "data_uri", "record_count").dropDuplicates(key)
+    known, withdrawn = (history_of(links, rows.read(), "snapshot_id") for rows in (loaded, store.withdrawn))
     with Scratch(store.spark) as scratch:
-        links = scratch.keep(links.join(table.read().select(*key).distinct(), key, "left_anti"))
+        links = links.join(withdrawn, list(EDITION), "left_anti")
+        links = scratch.keep(links.join(known.select(*key).distinct(), key, "left_anti"))
         lines = read_lines(links.drop("record_count"), "data_uri").drop("data_uri")
         documents = explode_documents(lines, DOCUMENT_V5)
         documents = scratch.keep(documents.selectExpr("* EXCEPT (doc_no)", "line_no AS doc_no"))

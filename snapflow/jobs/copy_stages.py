@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from snapflow.functions.times import instant
 from snapflow.jobs.run import Run
+from snapflow.jobs.segment_text import index_snapshots
 from snapflow.operators.blocks import blocks_staged_by, count_arrivals, reassemble, superseding_entries
 from snapflow.operators.dead_letters import describe_notifications
 from snapflow.operators.guards import NOT_READY, check_await_messages, check_copy_messages, check_notifications
-from snapflow.operators.keyed import prefilter
-from snapflow.operators.lines import file_lengths
+from snapflow.operators.keyed import history_of
+from snapflow.operators.line_index import indexed_files
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS
 from snapflow.operators.progress import COPY_COMPLETED, COPY_QUEUED, SEGMENTS_QUEUED
 from snapflow.plans.copy import await_messages, block_copy_messages
@@ -49,7 +50,7 @@ def copy_blocks(run: Run, messages: DataFrame) -> DataFrame:
     ledger = run.store.staged
     decided = run.keep(check_copy_messages(messages, run.settings, run.store.blobs.read()))
     copying = decided.where("outcome = 'copy'")
-    entries = superseding_entries(prefilter(ledger.read(), copying, "snapshot_id"), blocks_staged_by(copying, run.now))
+    entries = superseding_entries(history_of(copying, ledger.read(), "snapshot_id"), blocks_staged_by(copying, run.now))
     run.together(lambda: ledger.append(entries), lambda: run.set_aside(decided))
     return decided
 
@@ -57,36 +58,32 @@ def copy_blocks(run: Run, messages: DataFrame) -> DataFrame:
 def await_copy(run: Run, messages: DataFrame, by_content: bool = False) -> DataFrame:
     """Stage three: commit the files that have arrived, adopt those copied by hand, and queue their segments.
 
-    A file's length is the sum of its staged sizes, or with ``by_content`` that of the snapshot's text. If its
-    notification lacks the link or the time, stage four will refuse its segments, so it is also set aside here.
+    A file's length is the sum of its staged sizes. ``by_content`` is for the files that stage one has accepted in the
+    same store: their text is indexed as they are committed, and gives their length.
     """
     store = run.store
     awaited = messages.where(f"stage = '{AWAIT_COPY}'")
-    listed = prefilter(run.inputs.source_blocks, awaited, "snapshot_id")
-    staged = prefilter(store.staged.read(), awaited, "snapshot_id")
+    listed = history_of(awaited, run.inputs.source_blocks, "snapshot_id")
+    staged = history_of(awaited, store.staged.read(), "snapshot_id")
     arrivals = count_arrivals(listed, staged)
     if by_content:
-        arrivals = _measure_content(run, arrivals)
-    checked = check_await_messages(messages, run.settings, store.progress.read(), store.blobs.read(), arrivals)
-    decided = run.keep(checked)
-    is_ready = "outcome IN ('commit', 'adopt')"
-    is_stranded = f"{is_ready} AND total_segments > 0 AND (container IS NULL OR blob_path IS NULL)"
-    reported = decided.selectExpr("* EXCEPT (outcome)", f"IF({is_stranded}, 'no_location', outcome) AS outcome")
+        arrivals = _measure_content(run, awaited, arrivals)
+    ledgers = (store.progress.read(), store.blobs.read())
+    decided = run.keep(check_await_messages(awaited, run.settings, *ledgers, arrivals, needs_folder=not by_content))
     run.together(
-        lambda: _commit_and_queue(run, decided.where(is_ready), listed, staged),
+        lambda: _commit_and_queue(run, decided.where("outcome IN ('commit', 'adopt')"), listed, staged),
         lambda: store.not_ready.append(decided.where(f"outcome = '{NOT_READY}'")),
-        lambda: run.set_aside(reported),
+        lambda: run.set_aside(decided),
     )
     return decided
 
 
-def _measure_content(run: Run, arrivals: DataFrame) -> DataFrame:
-    """Measure the text of just the files that can be committed now."""
-    queued = run.store.progress.read().where(f"marker = '{SEGMENTS_QUEUED}'")
-    unqueued = run.keep(arrivals.join(queued, "snapshot_id", "left_anti"))
-    whole = unqueued.where("listed_blocks > 0 AND staged_names >= listed_blocks AND missing_blocks = 0")
-    lengths = file_lengths(prefilter(run.inputs.snapshot_lines, whole, "snapshot_id"))
-    return whole.join(lengths, "snapshot_id", "left").selectExpr(
+def _measure_content(run: Run, awaited: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Index the text of just the files that can be committed now, and take their lengths from that."""
+    queued = history_of(awaited, run.store.progress.read(), "snapshot_id").where(f"marker = '{SEGMENTS_QUEUED}'")
+    unqueued = arrivals.join(awaited, "snapshot_id", "left_semi").join(queued, "snapshot_id", "left_anti")
+    whole = run.keep(unqueued.where("listed_blocks > 0 AND staged_names >= listed_blocks AND missing_blocks = 0"))
+    return whole.join(indexed_files(index_snapshots(run, whole)), "snapshot_id", "left").selectExpr(
         "snapshot_id", "staged_names", "missing_blocks", "coalesce(file_bytes, 0) AS staged_bytes"
     )
 
@@ -109,7 +106,8 @@ def _commit_and_queue(run: Run, ready: DataFrame, listed: DataFrame, staged: Dat
     # The cut is taken from the store, where the first one stays, so that a run which is repeated under changed
     # settings cannot queue segments that overlap those of the run that was stopped.
     cut = ("total_segments", "partition_count")
-    files = ready.drop(*cut).join(store.committed_files.read().selectExpr("snapshot_id", *cut), "snapshot_id")
+    committed = history_of(ready, store.committed_files.read(), "snapshot_id")
+    files = ready.drop(*cut).join(committed.selectExpr("snapshot_id", *cut), "snapshot_id")
     run.together(
         lambda: store.queue(PROCESS).append(segment_messages(files, run.now, run.options.segment_ttl_s)),
         lambda: run.mark(ready, COPY_COMPLETED),

@@ -42,7 +42,8 @@ def publish_and_groom(run: Run, messages: DataFrame, as_of: datetime) -> DataFra
     """Stage four and then retention. Per container: its verdict, the files written to it, and what is left of it.
 
     Files for containers that are about to be removed are written below a folder of this run's own, which is deleted
-    with them. Files of earlier runs are left to the storage side, as by :func:`groom`.
+    with them. Files of earlier runs are left to the storage side, as by :func:`groom`. Until that has deleted them,
+    their documents count as remaining, and their container goes on being reported as removed.
     """
     store = run.store
     with Scratch(store.spark, store.root) as expiring:
@@ -52,8 +53,9 @@ def publish_and_groom(run: Run, messages: DataFrame, as_of: datetime) -> DataFra
         run.mark(done, COMPLETED)
         verdicts = groom(store, run.settings, as_of)
 
-    written = store.manifest.read().join(done.selectExpr(*SEGMENT, *CONTAINER), SEGMENT)
-    stored_lines = read_lines(written.selectExpr(*CONTAINER, "data_uri"), "data_uri")
+    manifest = store.manifest.read()
+    written = manifest.join(done, SEGMENT, "left_semi")
+    stored_lines = read_lines(manifest.selectExpr(*CONTAINER, "data_uri"), "data_uri")
     facts = stack(
         verdicts,
         written.selectExpr(*CONTAINER, "file_path"),
@@ -63,10 +65,10 @@ def publish_and_groom(run: Run, messages: DataFrame, as_of: datetime) -> DataFra
     report = summarize(
         facts,
         CONTAINER,
-        "max(verdict) AS verdict",
+        "coalesce(max(verdict), 'removed') AS verdict",
         "count(file_path) AS written_files",
-        "max(blob_count) AS listed_blobs",
+        "coalesce(max(blob_count), 0) AS listed_blobs",
         "count(blob_path) AS remaining_blobs",
         "count(line_no) AS remaining_records",
     )
-    return store.save("reports/published_containers", report)
+    return store.save("reports/published_containers", report.where("listed_blobs > 0 OR remaining_records > 0"))

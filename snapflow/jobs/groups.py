@@ -89,7 +89,7 @@ def announce_groups(
     )
     together(
         store.spark,
-        lambda: store.published.append(derive_notifications(files, now)),
+        lambda: store.published.entries.receive(derive_notifications(files, now)),
         lambda: store.save("failures/unannounced", unannounced),
     )
     return store.published.read()

@@ -1,36 +1,48 @@
 """Stage four: turn segments of snapshot text into partition files and announce them.
 
-All segments go through one plan together. The text is parsed once, and the order of the writes is files, then
-notifications, then markers: a segment without a marker is simply done again, onto the same names.
+All segments go through one plan together, and their text is parsed once. A segment without a marker is simply done
+again, onto the same file names, as a new edition. Its writes come in this order:
+
+1. Any earlier edition is withdrawn, so that nothing announces the files that are about to be replaced.
+2. The files are written, and the segment's counts, by which a later run knows of this edition.
+3. The manifest and the notifications appear, as the same rows of one append.
+4. The marker is set.
+
+So wherever a run stops, and whatever settings the next one has, each notification in force describes its file.
 """
 
 from __future__ import annotations
 
+import time
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from snapflow.functions.naming import partition_file, safe_folder_name, sidecar_file
 from snapflow.functions.rule import quoted
 from snapflow.functions.times import instant
 from snapflow.jobs.run import Run
+from snapflow.jobs.segment_text import TextSource, parse_indexed
 from snapflow.operators.guards import check_segment_messages
-from snapflow.operators.keyed import first_by, for_all_cores, lookup, prefilter, stack, summarize
+from snapflow.operators.keyed import first_by, history_of, lookup, stack, summarize
 from snapflow.operators.lines import explode_versioned_documents
 from snapflow.operators.progress import COMPLETED, SEGMENT
 from snapflow.operators.records import count_fates, first_invalid, repair_ids, with_document_text, with_fate
 from snapflow.operators.retention import CONTAINER
 from snapflow.plans.release import derive_notifications, sidecar_contents, with_group_no, with_release_delay
-from snapflow.plans.segments import line_ranges, lines_in_ranges
+from snapflow.sources.file_sink import publish_files, start_sink
+from snapflow.sources.folders import Scratch
 from snapflow.sources.named_files import list_files, read_lines, write_files
-from snapflow.sources.store import Store
+from snapflow.sources.store import EDITION, FILE, FILE_FACTS, Store
 
 FILES = "files"
 
 _BLOB = [*CONTAINER, "blob_path"]
 
 
-def process_segments(run: Run, messages: DataFrame) -> DataFrame:
+def process_segments(run: Run, messages: DataFrame, source: TextSource = parse_indexed) -> DataFrame:
     """Process each segment that is not marked yet, and return the messages with their ``outcome``."""
-    decided = publish_segments(run, decide_segments(run, messages))
+    decided = publish_segments(run, decide_segments(run, messages), source=source)
     run.mark(decided.where("outcome = 'process'"), COMPLETED)
     return decided
 
@@ -40,7 +52,9 @@ def decide_segments(run: Run, messages: DataFrame) -> DataFrame:
     return run.keep(check_segment_messages(messages, run.settings, run.store.progress.read(), run.store.blobs.read()))
 
 
-def publish_segments(run: Run, decided: DataFrame, area: str = quoted(FILES)) -> DataFrame:
+def publish_segments(
+    run: Run, decided: DataFrame, area: str = quoted(FILES), source: TextSource = parse_indexed
+) -> DataFrame:
     """Write the files, notifications and reports of the segments whose outcome is 'process', but not their markers.
 
     Returns ``decided``, in which a segment that failed now has the reason as its outcome. ``area`` is the SQL for the
@@ -53,19 +67,19 @@ def publish_segments(run: Run, decided: DataFrame, area: str = quoted(FILES)) ->
         run.set_aside(decided)
         return decided
 
-    documents = run.keep(_read_documents(run, work))
+    needed = ("total_segments", "message_id", "enqueued_at", "type_key", "partition_count", "schema_version")
+    documents, _ = run.together(
+        lambda: source(run, work.select(*SEGMENT, *needed), partial(_judged_documents, run.settings)),
+        lambda: start_sink(run.store.spark, run.store.root),
+    )
     broken = documents.where("is_broken").selectExpr("message_id", "'broken_line' AS failure").distinct()
     decided = run.keep(
         decided.join(broken, "message_id", "left").selectExpr(
             "* EXCEPT (outcome, failure)", "coalesce(failure, outcome) AS outcome"
         )
     )
-    sound = decided.where("outcome = 'process'")
-    run.together(
-        lambda: _publish(run, documents, sound, area),
-        lambda: _report(run.store, documents, sound),
-        lambda: run.set_aside(decided),
-    )
+    sound = decided.where("outcome = 'process'").selectExpr("*", f"{time.time_ns()} AS edition")
+    run.together(lambda: _publish(run, documents, sound, area), lambda: run.set_aside(decided))
     return decided
 
 
@@ -87,24 +101,41 @@ def audit_segments(store: Store) -> DataFrame:
     )
 
 
+def publication_changes(store: Store) -> DataFrame:
+    """Each file that was ever announced, in its last withdrawn edition and in the one in force.
+
+    It was 'added', 'withdrawn' or 'replaced' (``publish_action``), and had ``old_records``. The records that it has now
+    are counted three times: by its notification, by the manifest, and by reading it. A withdrawn file is announced no
+    more, but stays in the store and its listing until its container expires.
+    """
+    earlier = store.published.entries.read().join(store.withdrawn.read(), list(EDITION), "left_semi")
+    announced = store.published.read()
+    facts = stack(
+        earlier.selectExpr(*FILE, "struct(edition, record_count) AS old"),
+        announced.selectExpr(*FILE, "record_count AS announced_records", "delay_s"),
+        store.manifest.read().selectExpr(*FILE, "record_count AS manifest_records"),
+        read_lines(announced.select(*FILE, "data_uri"), "data_uri").select(*FILE, "line_no"),
+    )
+    is_announced = "count(announced_records) > 0"
+    return summarize(
+        facts,
+        list(FILE),
+        f"IF({is_announced}, IF(count(old) > 0, 'replaced', 'added'), 'withdrawn') AS publish_action",
+        "coalesce(max(old).record_count, 0) AS old_records",
+        "count(announced_records) AS notification_count",
+        *(f"max({name}) AS {name}" for name in ("announced_records", "delay_s", "manifest_records")),
+        f"IF({is_announced}, count(line_no), NULL) AS stored_records",
+    )
+
+
 def segment_accounts(store: Store) -> DataFrame:
     """The document counts of each processed segment, with its first ``invalid_ids`` in source order."""
-    samples = summarize(
-        store.invalid_ids.read(), SEGMENT, "sort_array(collect_list(struct(sample_no, resource_id))).resource_id AS ids"
-    )
-    counted = store.segment_counts.read().join(samples, SEGMENT, "left")
-    return counted.selectExpr("* EXCEPT (ids)", "coalesce(ids, array()) AS invalid_ids")
+    return store.segment_counts.read().drop("edition")
 
 
-def _read_documents(run: Run, segments: DataFrame) -> DataFrame:
-    """One narrow row per document of the segments, with its fate and, if it is ingested, its output text."""
-    needed = segments.selectExpr(
-        *SEGMENT, "total_segments", "message_id", "enqueued_at", "type_key", "partition_count", "schema_version"
-    )
-    lines = prefilter(run.inputs.snapshot_lines, needed, "snapshot_id")
-    open_lines = lines_in_ranges(lines, run.keep(line_ranges(lines, needed)))
-    open_lines = for_all_cores(open_lines, run.inputs.snapshot_lines, "line_id")
-    documents = with_fate(explode_versioned_documents(open_lines), run.settings)
+def _judged_documents(settings: DataFrame, lines: DataFrame) -> DataFrame:
+    """One narrow row per document of the lines, with its fate and, if it is ingested, its output text."""
+    documents = with_fate(explode_versioned_documents(lines), settings)
     return with_document_text(repair_ids(documents, only="fate = 'ingested'")).selectExpr(
         "message_id",
         "line_id",
@@ -119,49 +150,61 @@ def _read_documents(run: Run, segments: DataFrame) -> DataFrame:
 
 
 def _publish(run: Run, documents: DataFrame, segments: DataFrame, area: str) -> None:
-    store, root = run.store, run.store.root
-    stored_folders = ", ".join(safe_folder_name.sql(name, quoted(root)) for name in ("container", "folder"))
-    homes = segments.selectExpr(
-        "message_id", "segment_index", f"concat_ws('/', {area}, 'snapshot=' || snapshot_id, {stored_folders}) AS home"
-    )
-    file_name = partition_file.sql("partition_id", "scope_type", "segment_index")
-    placed = lookup(documents.where("fate = 'ingested'"), homes, "message_id")
-    placed = placed.selectExpr("*", f"concat(home, '/', {file_name}) AS path")
-    contents = summarize(
-        placed,
-        ["message_id", "partition_id", "scope_type", "path"],
-        "count(*) AS record_count",
-        "min(struct(line_id, doc_no, resource_id)).resource_id AS first_resource_id",
-        "max(struct(line_id, doc_no, resource_id)).resource_id AS last_resource_id",
-    )
-    written = with_group_no(write_files(placed, root, ["line_id", "doc_no"]).join(contents, "path"), "message_id")
-    sources = segments.selectExpr(
-        "message_id", *SEGMENT, "type_key AS resource_type", *CONTAINER, "folder", "process_spread_s", "notification"
-    )
-    files = run.keep(
-        with_release_delay(written.join(sources, "message_id")).selectExpr(
-            "*",
-            f"concat_ws('/', {stored_folders}, {file_name}) AS file_path",
-            f"concat_ws('/', folder, {file_name}) AS blob_path",
-            f"concat({quoted(root)}, '/', path) AS data_uri",
-        )
+    store = run.store
+    earlier = history_of(segments, store.segment_counts.read(), "snapshot_id").join(segments, SEGMENT, "left_semi")
+    store.withdrawn.append(earlier.selectExpr(*EDITION, f"{instant(run.now)} AS withdrawn_at"))
+    files, _ = run.together(
+        lambda: _write_partitions(run, documents, segments, area),
+        lambda: store.segment_counts.append(_accounts(documents, segments)),
     )
     blobs = files.selectExpr("*", "'partition' AS blob_kind")
     if run.options.sidecars:
         sidecars = sidecar_contents(files, run.options.sidecars)
-        write_files(sidecars, root).write.save(format="noop", mode="append")
+        write_files(sidecars, store.root).write.save(format="noop", mode="append")
         listed = (f"{sidecar_file.sql('blob_path')} AS blob_path", "bigint(octet_length(content)) AS size_bytes")
         blobs = stack(blobs, sidecars.selectExpr(*CONTAINER, "snapshot_id", *listed, "'sidecar' AS blob_kind"))
     # Snapshots that collide in one folder of the working store share its entries.
     blobs = first_by(blobs.selectExpr(*_BLOB, "snapshot_id", "blob_kind", "size_bytes"), _BLOB, "snapshot_id")
     run.together(
-        lambda: store.published.append(derive_notifications(files, run.now)),
-        lambda: store.manifest.append(files),
+        lambda: store.published.append(derive_notifications(files, run.now, *FILE_FACTS)),
         lambda: store.blobs.upsert(blobs.selectExpr("*", f"{instant(run.now)} AS modified_at"), _BLOB),
     )
 
 
-def _report(store: Store, documents: DataFrame, segments: DataFrame) -> None:
-    named = segments.selectExpr("message_id", *SEGMENT, "type_key AS resource_type")
-    store.segment_counts.append(named.join(count_fates(documents, "message_id"), "message_id", "left").fillna(0))
-    store.invalid_ids.append(first_invalid(documents, "message_id", ["line_id", "doc_no"]).join(named, "message_id"))
+def _write_partitions(run: Run, documents: DataFrame, segments: DataFrame, area: str) -> DataFrame:
+    """Write the ingested documents, and return what their writers have committed about each file."""
+    root = run.store.root
+    stored_folders = ", ".join(safe_folder_name.sql(name, quoted(root)) for name in ("container", "folder"))
+    homes = segments.selectExpr(
+        "message_id", "segment_index", f"concat_ws('/', {area}, 'snapshot=' || snapshot_id, {stored_folders}) AS home"
+    )
+    file_name = partition_file.sql("partition_id", "scope_type", "segment_index")
+    records = lookup(documents.where("fate = 'ingested'"), homes, "message_id").selectExpr(
+        "*",
+        f"concat(home, '/', {file_name}) AS path",
+        "struct(message_id, partition_id, scope_type, resource_id) AS label",
+    )
+    sources = segments.select("message_id", *EDITION, *CONTAINER, "folder", "process_spread_s", "notification")
+    with Scratch(run.store.spark, root) as scratch:
+        written = publish_files(records, root, ["line_id", "doc_no"], scratch.folder).selectExpr(
+            "*", "first.*", "first.resource_id AS first_resource_id", "last.resource_id AS last_resource_id"
+        )
+        return run.keep(
+            with_release_delay(with_group_no(written, "message_id").join(sources, "message_id")).selectExpr(
+                "*",
+                f"concat_ws('/', {stored_folders}, {file_name}) AS file_path",
+                f"concat_ws('/', folder, {file_name}) AS blob_path",
+                f"concat({quoted(root)}, '/', path) AS data_uri",
+            )
+        )
+
+
+def _accounts(documents: DataFrame, segments: DataFrame) -> DataFrame:
+    samples = summarize(
+        first_invalid(documents, "message_id", ["line_id", "doc_no"]),
+        "message_id",
+        "sort_array(collect_list(struct(sample_no, resource_id))).resource_id AS sample",
+    )
+    named = segments.selectExpr("message_id", *EDITION, "type_key AS resource_type")
+    counted = named.join(count_fates(documents, "message_id"), "message_id", "left").fillna(0)
+    return counted.join(samples, "message_id", "left").selectExpr("*", "coalesce(sample, array()) AS invalid_ids")

@@ -32,11 +32,11 @@ def wall_clock() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def together(spark: SparkSession, *writes: Callable[[], object]) -> None:
-    """Run writes that do not depend on each other side by side, and return when all have ended."""
+def together(spark: SparkSession, *writes: Callable[[], object]) -> list:
+    """Run writes that do not depend on each other side by side, and return their results when all have ended."""
     with ThreadPoolExecutor(len(writes)) as pool:
-        for started in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
-            started.result()
+        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        return [write.result() for write in started]
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,9 @@ class Run(Scratch):
             self.settings = reload_timeline(store, self.settings, inputs.setting_updates)
         self.run_id = run_id or uuid.uuid4().hex
 
-    def together(self, *writes: Callable[[], object]) -> None:
+    def together(self, *writes: Callable[[], object]) -> list:
         """Run independent writes side by side."""
-        together(self.inputs.spark, *writes)
+        return together(self.inputs.spark, *writes)
 
     def mark(self, work: DataFrame, marker: str) -> None:
         """Record in the ledger that ``work`` is finished. Call this only once its output is stored."""

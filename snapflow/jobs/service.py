@@ -21,9 +21,9 @@ from snapflow.operators.attempts import exhausted_messages, with_delivery_state
 from snapflow.operators.dead_letters import all_dead_letters, undeliverable
 from snapflow.operators.guards import NOT_READY, WORKED
 from snapflow.operators.keyed import history_of, is_large, stack, summarize
-from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, STAGES, START_COPY, once_each, with_envelope
+from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, STAGES, START_COPY, with_envelope
 from snapflow.operators.retention import container_verdicts
-from snapflow.operators.settings import apply_updates
+from snapflow.operators.settings import settings_for_queued_work
 from snapflow.reports.snapshots import service_status
 from snapflow.sources.folders import Scratch
 from snapflow.sources.inputs import Inputs
@@ -66,13 +66,13 @@ def serve_once(inputs: Inputs, store: Store, now: datetime, options: Options = O
 
     Each stage takes the messages that are due. A failed one comes back after its back-off, by when changed settings
     may let it pass, until its attempts run out and it becomes a dead letter. So does one that outlives its time to
-    live. Retention comes last.
+    live. Retention comes last. No update moves a type to another shard, since its files would stay behind.
     """
     policies = inputs.stage_policies
     updates = store.setting_updates.read().where(f"effective_from <= {instant(now)}")
     options = replace(options, sidecars=sidecars_in_force(updates, options.sidecars))
     with Scratch(inputs.spark) as scratch:
-        settings = scratch.keep(apply_updates(inputs.type_settings, updates))
+        settings = scratch.keep(settings_for_queued_work(inputs.type_settings, updates))
         with Run(inputs, store, now, options, settings) as run:
             _work_queues(run, partial(_take_due, run, store.attempts.read()))
 
@@ -89,9 +89,7 @@ def serve_once(inputs: Inputs, store: Store, now: datetime, options: Options = O
 
 def status(store: Store) -> DataFrame:
     """Per snapshot, the furthest stage reached, what has been published, and its messages that failed or wait."""
-    messages = once_each(stack(*(store.queue(stage).read().select("message_id", "snapshot_id") for stage in STAGES)))
-    attempts = store.attempts.read().join(messages, "message_id")
-    return service_status(store.progress.read(), store.published.read(), attempts)
+    return service_status(store.progress.read(), store.published.read(), store.attempts.read())
 
 
 def _take_due(run: Run, attempts: DataFrame, queue: DataFrame) -> DataFrame:
@@ -107,9 +105,10 @@ def _take_due(run: Run, attempts: DataFrame, queue: DataFrame) -> DataFrame:
         return judged.where("message_state IN ('due', 'expired')")
 
     if is_large(queue):
-        timings = queue.select("message_id", "enqueued_at", "delay_s", "ttl_s")
-        wanted = run.keep(unsettled(timings).select("message_id", "message_state").distinct())
-        states = run.keep(history_of(wanted, queue, "message_id").join(wanted, "message_id"))
+        message = ["snapshot_id", "message_id"]
+        timings = queue.select(*message, "enqueued_at", "delay_s", "ttl_s")
+        wanted = run.keep(unsettled(timings).select(*message, "message_state").distinct())
+        states = run.keep(history_of(wanted, queue, "snapshot_id").join(wanted, message))
     else:
         states = run.keep(unsettled(queue))
     if not (expired := states.where("message_state = 'expired'")).isEmpty():
@@ -134,11 +133,12 @@ def _work_queues(run: Run, take: Callable[[DataFrame], DataFrame]) -> bool:
 
 
 def _log_attempts(run: Run, decided: DataFrame) -> None:
-    logged = history_of(decided, run.store.attempts.read(), "message_id")
+    logged = history_of(decided, run.store.attempts.read(), "snapshot_id")
     earlier = summarize(logged, "message_id", "max(attempt) AS earlier_attempts")
     run.store.attempts.append(
         decided.join(earlier, "message_id", "left").selectExpr(
             "message_id",
+            "snapshot_id",
             "coalesce(earlier_attempts, 0) + 1 AS attempt",
             "stage",
             f"{quoted(run.run_id)} AS worker",

@@ -10,16 +10,13 @@ from snapflow.functions.json_text import render_object
 from snapflow.functions.times import instant, micros_between
 from snapflow.operators.keyed import lookup, stack, summarize
 from snapflow.operators.messages import (
-    AWAIT_COPY,
-    BLOCK_COPY,
-    PROCESS,
     START_COPY,
     derived_message_id,
     describe_messages,
     once_each,
     parse_notifications,
 )
-from snapflow.operators.progress import SEGMENT, completed_segments, marker_flags
+from snapflow.operators.progress import with_finished
 from snapflow.sources.folders import Scratch, checkpoint
 from snapflow.sources.schemas import NOTIFICATIONS
 
@@ -91,17 +88,11 @@ def decide_replays(dead_letters: DataFrame, replays: DataFrame, markers: DataFra
         describe_messages(letters.where(f"stage != '{START_COPY}'")),
     )
     repeated = replays.selectExpr("replay_of AS message_id", "true AS was_replayed").distinct()
-    restored = restored.join(repeated, "message_id", "left")
-    restored = lookup(restored, marker_flags(markers), "snapshot_id", "left")
-    restored = lookup(restored, completed_segments(markers), SEGMENT, "left")
-    is_obsolete = f"""CASE stage WHEN '{START_COPY}' THEN copy_queued
-                                 WHEN '{BLOCK_COPY}' THEN copy_completed OR segments_queued
-                                 WHEN '{AWAIT_COPY}' THEN segments_queued
-                                 WHEN '{PROCESS}' THEN is_stopped OR done_at IS NOT NULL END"""
-    decision = f"""CASE WHEN was_replayed THEN 'replayed'
-                        WHEN NOT is_valid THEN 'unreadable'
-                        WHEN {is_obsolete} THEN 'obsolete'
-                        ELSE 'requeue' END AS decision"""
+    restored = with_finished(restored.join(repeated, "message_id", "left"), markers)
+    decision = """CASE WHEN was_replayed THEN 'replayed'
+                       WHEN NOT is_valid THEN 'unreadable'
+                       WHEN is_finished THEN 'obsolete'
+                       ELSE 'requeue' END AS decision"""
     return restored.selectExpr(
         "stage AS message_type",
         "message_id",

@@ -1,7 +1,7 @@
 """What each stage decides about a message before it does any work. Each function adds the column ``outcome``.
 
 A message is worked on (:data:`WORKED`), left for later (:data:`NOT_READY`), refused (:data:`FAILURES`) or else skipped
-quietly. One bad message never fails a job.
+quietly. One bad message never fails a job. Of ledgers and listings, only the messages' own history is read.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from snapflow.functions.segments import parts_needed
 from snapflow.operators.blocks import stored_copies
-from snapflow.operators.keyed import lookup, split_join, stack, summarize
+from snapflow.operators.keyed import history_of, lookup, split_join, stack, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, START_COPY, once_each, parse_messages
 from snapflow.operators.notifications import with_location
 from snapflow.operators.progress import COMPLETED, COPY_QUEUED, SEGMENT, marker_flags
@@ -18,6 +18,7 @@ from snapflow.operators.settings import HAS_SHARD, with_settings
 
 WORKED = ("accepted", "copy", "commit", "adopt", "process")
 NOT_READY = "not_ready"
+SEGMENT_FAILURES = ("bad_spread", "broken_line")
 FAILURES = (
     "invalid",
     "missing_config",
@@ -29,8 +30,7 @@ FAILURES = (
     "copy_lost",
     "no_location",
     "too_many_segments",
-    "bad_spread",
-    "broken_line",
+    *SEGMENT_FAILURES,
 )
 
 # The settings without which a stage cannot handle a message of a type, by the outcome with which it fails for them.
@@ -72,6 +72,7 @@ def check_notifications(
                        WHEN NOT enabled_copy THEN 'disabled' END"""
     can_plan = "(blocks_per_message > 0 AND batch_limit > 0 AND copy_spread_s > 0) IS TRUE"
     located = with_location(with_settings(notifications, settings, *NEEDED_SETTINGS[START_COPY], time="received_ts"))
+    blocks, markers = (history_of(notifications, history, "snapshot_id") for history in (blocks, markers))
     snapshots = summarize(
         stack(
             blocks.selectExpr("snapshot_id", "size_bytes"),
@@ -104,18 +105,26 @@ def check_copy_messages(messages: DataFrame, settings: DataFrame, blobs: DataFra
                        WHEN _is_stored THEN 'file_exists'
                        ELSE 'copy' END AS outcome"""
     configured = with_settings(parsed, settings, *NEEDED_SETTINGS[BLOCK_COPY])
-    located = lookup(configured, blobs.selectExpr(*target, "true AS _is_stored").distinct(), target, "left")
+    stored = history_of(parsed, blobs, "container").selectExpr(*target, "true AS _is_stored").distinct()
+    located = lookup(configured, stored, target, "left")
     return located.selectExpr("* EXCEPT (_is_stored)", outcome)
 
 
 def check_await_messages(
-    messages: DataFrame, settings: DataFrame, markers: DataFrame, blobs: DataFrame, arrivals: DataFrame
+    messages: DataFrame,
+    settings: DataFrame,
+    markers: DataFrame,
+    blobs: DataFrame,
+    arrivals: DataFrame,
+    needs_folder: bool = True,
 ) -> DataFrame:
     """Stage three. A file found in the store is taken as it is ('adopt'); one that has wholly arrived gets 'commit'.
 
     ``arrivals`` has, per snapshot, ``staged_names``, ``missing_blocks`` and ``staged_bytes``. Also adds the location,
-    the settings that segment messages pass on, ``file_bytes`` and ``total_segments``.
+    the settings that segment messages pass on, ``file_bytes`` and ``total_segments``. Without a time or a usable link
+    there is 'no_location', and if it ``needs_folder``, neither is there for a file name that is only an extension.
     """
+    markers, blobs = (history_of(messages, history, "snapshot_id") for history in (markers, blobs))
     parsed = parse_messages(once_each(messages.where(f"stage = '{AWAIT_COPY}'")), AWAIT_COPY)
     facts = ("copy_completed", "segments_queued", "copy_bytes", "staged_names", "missing_blocks", "staged_bytes")
     snapshots = summarize(
@@ -140,6 +149,7 @@ def check_await_messages(
                        WHEN leads IS NULL THEN 'duplicate'
                        WHEN segments_queued THEN 'already_queued'
                        WHEN ({is_configured}) IS NOT TRUE THEN 'bad_config'
+                       WHEN container IS NULL OR folder IS NULL OR folder = '' AND {needs_folder} THEN 'no_location'
                        WHEN copy_bytes IS NULL AND copy_completed THEN 'copy_lost'
                        WHEN copy_bytes IS NULL AND NOT {has_arrived} THEN '{NOT_READY}'
                        WHEN {total_segments} > {MAX_SEGMENTS} THEN 'too_many_segments'
@@ -158,13 +168,14 @@ def check_segment_messages(messages: DataFrame, settings: DataFrame, markers: Da
     """Stage four. At most one message per segment gets 'process'. Also adds the settings that processing needs."""
     container = ["shard_index", "container"]
     configured = with_settings(parse_messages(messages, PROCESS), settings, *NEEDED_SETTINGS[PROCESS])
-    located = lookup(configured, blobs.selectExpr(*container, "true AS has_container").distinct(), container, "left")
+    listed = history_of(configured, blobs, "container").selectExpr(*container, "true AS has_container").distinct()
+    located = lookup(configured, listed, container, "left")
     refusal = f"""CASE WHEN NOT is_valid THEN 'invalid'
                        WHEN schema_version IS NULL OR enabled_process IS NULL THEN 'bad_config'
                        WHEN ({HAS_SHARD}) IS NOT TRUE THEN 'bad_config'
                        WHEN NOT enabled_process THEN 'disabled'
                        WHEN has_container IS NULL THEN 'container_missing' END"""
-    completed = markers.where(f"marker = '{COMPLETED}'")
+    completed = history_of(messages, markers, "snapshot_id").where(f"marker = '{COMPLETED}'")
     stopped = completed.where("segment_index IS NULL").selectExpr("snapshot_id", "true AS is_stopped").distinct()
     segments = summarize(
         stack(located.where(f"{refusal} IS NULL").selectExpr(*SEGMENT, "message_id"), completed),

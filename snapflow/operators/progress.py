@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from snapflow.operators.keyed import lookup, stack, summarize
-from snapflow.operators.messages import PROCESS, valid_messages
+from snapflow.operators.keyed import history_of, lookup, stack, summarize
+from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, START_COPY, valid_messages
 
 COPY_QUEUED = "copy_queued"
 COPY_COMPLETED = "copy_completed"
@@ -32,6 +32,24 @@ def completed_segments(markers: DataFrame) -> DataFrame:
     return summarize(done, SEGMENT, "min(done_at) AS done_at")
 
 
+def without_completed(segments: DataFrame, markers: DataFrame) -> DataFrame:
+    """The rows whose segment is not marked, and whose snapshot has not been stopped."""
+    stopped = marker_flags(markers).where("is_stopped").select("snapshot_id")
+    return lookup(segments, stopped, "snapshot_id", "left_anti").join(completed_segments(markers), SEGMENT, "left_anti")
+
+
+def with_finished(messages: DataFrame, markers: DataFrame) -> DataFrame:
+    """Add ``is_finished``: whether by the ledger the work of a message, of any ``stage``, is no longer needed."""
+    markers = history_of(messages, markers, "snapshot_id")
+    flags, done = marker_flags(markers), completed_segments(markers)
+    is_finished = f"""CASE stage WHEN '{START_COPY}' THEN copy_queued
+                                 WHEN '{BLOCK_COPY}' THEN copy_completed OR segments_queued
+                                 WHEN '{AWAIT_COPY}' THEN segments_queued
+                                 WHEN '{PROCESS}' THEN is_stopped OR done_at IS NOT NULL END"""
+    known = lookup(lookup(messages, flags, "snapshot_id", "left"), done, SEGMENT, "left")
+    return known.selectExpr(*messages.columns, f"{is_finished} IS TRUE AS is_finished")
+
+
 def merge_markers(ledger: DataFrame, markers: DataFrame) -> DataFrame:
     """A compact ledger, one row per fact, after taking in more markers. Taking them in again changes nothing."""
     incoming = markers.selectExpr(*FACT, "done_at AS first_done_at", "done_at AS last_done_at")

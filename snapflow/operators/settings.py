@@ -147,6 +147,19 @@ def apply_updates(settings: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def settings_for_queued_work(settings: DataFrame, updates: DataFrame) -> DataFrame:
+    """Like :func:`apply_updates`, but each type keeps the first usable shard that it was given, where its files are."""
+    entries = entry_history(parse_updates(updates)).where("setting = 'shard_index'")
+    shards = stack(
+        settings.select("resource_type", "shard_index"),
+        entries.selectExpr("*", f"{_typed('setting_value', 'shard_index')} AS shard_index"),
+    )
+    first = "min(struct(effective_from, update_id, shard_index)) AS first"
+    firsts = summarize(shards.where(HAS_SHARD), "resource_type", first)
+    updated = lookup_fixed(apply_updates(settings, updates), firsts, "resource_type", "left")
+    return updated.withColumn("shard_index", F.coalesce("first.shard_index", "shard_index")).drop("first")
+
+
 def settings_timeline(settings: DataFrame, updates: DataFrame, pinned: Sequence[str] = PINNED_SETTINGS) -> DataFrame:
     """The settings table with one row per type and period, from ``valid_from`` up to ``valid_until`` or without end.
 

@@ -47,8 +47,8 @@ def with_release_delay(numbered: DataFrame) -> DataFrame:
     return numbered.withColumn("delay_s", release_delay("group_no", "group_count", "process_spread_s"))
 
 
-def derive_notifications(files: DataFrame, now: datetime) -> DataFrame:
-    """One notification per written file, made from the struct ``notification`` that announced its snapshot."""
+def derive_notifications(files: DataFrame, now: datetime, *kept: str) -> DataFrame:
+    """One notification per written file, from its ``kept`` columns and the ``notification`` of its snapshot."""
     queued_at = instant(now)
     return files.selectExpr(
         "snapshot_id",
@@ -68,6 +68,7 @@ def derive_notifications(files: DataFrame, now: datetime) -> DataFrame:
         f"{plus_seconds.sql(queued_at, 'delay_s')} AS visible_at",
         f"{plus_seconds.sql(queued_at, str(NOTIFICATION_TTL_S))} AS expires_at",
         f"{plus_seconds.sql(queued_at, str(LINK_TTL_S))} AS link_expires_at",
+        *kept,
     )
 
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapflow.jobs.content import conform_versions, stage_block_bytes
+from snapflow.jobs.process_stage import decide_segments
+from snapflow.jobs.run import Run
+from snapflow.jobs.segment_text import index_snapshots, parse_indexed
 from snapflow.operators.lines import broken_lines, explode_documents
 from snapflow.operators.notifications import snapshot_settings
+from snapflow.operators.progress import SEGMENT
 from snapflow.plans.segments import segment_extents
 from snapflow.queries.defaults import open_store
 from snapflow.sources.inputs import Inputs
@@ -65,3 +69,24 @@ def copy_block_ranges(spark: SparkSession, data_dir: str, output_dir: str | None
     """Copy each file as its listed byte ranges. One row per block, with the checksum of what was written."""
     inputs = Inputs(spark, data_dir)
     return stage_block_bytes(open_store(inputs, output_dir), inputs.snapshot_lines, inputs.source_blocks)
+
+
+def index_snapshot_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Index the snapshots that have no index yet. One row per piece of lines, with its place in the file."""
+    inputs = Inputs(spark, data_dir)
+    store = open_store(inputs, output_dir)
+    with Run(inputs, store) as run:
+        index_snapshots(run, run.keep(inputs.snapshot_lines.select("snapshot_id").distinct()))
+    return store.line_index.read().select(
+        "snapshot_id", "first_line_id", "last_line_id", "line_count", "start_byte", "size_bytes", "file_bytes"
+    )
+
+
+def read_open_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The text that stage four still has to process, found through the index. One row per line of an open segment."""
+    inputs = Inputs(spark, data_dir)
+    store = open_store(inputs, output_dir, "progress_markers", "stored_blobs")
+    with Run(inputs, store) as run:
+        work = decide_segments(run, inputs.queue_messages).where("outcome = 'process'")
+        lines = parse_indexed(run, work.select(*SEGMENT, "total_segments"), lambda lines: lines)
+        return store.save("open_lines", lines.select(*SEGMENT, "line_id", "line_text"))

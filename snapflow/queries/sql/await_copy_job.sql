@@ -1,9 +1,13 @@
 WITH handled AS (
-    SELECT snapshot_id, type_key, (j ->> 'expected_blocks')::INT AS expected_blocks
+    SELECT snapshot_id, type_key, (j ->> 'expected_blocks')::INT AS expected_blocks,
+           regexp_extract(regexp_extract(j ->> '$.notification.data_uri', '^[^?#]*'),
+                          '(?s)^[A-Za-z]+://[^/]+(/.*)?/([^/]*)$', 2) AS last_segment
     FROM checked_messages
     WHERE stage = 'await_copy' AND is_valid
       AND snapshot_id NOT IN (SELECT snapshot_id FROM progress_markers WHERE marker = 'segments_queued')
     QUALIFY message_id = min(message_id) OVER (PARTITION BY snapshot_id)
+        AND (j ->> '$.notification.event_ts') != ''
+        AND regexp_replace(last_segment, '(?i)%2e', '.', 'g') NOT SIMILAR TO '(\.[^.]*)?'
 ), measured AS (
     SELECT *,
            (SELECT max(size_bytes) FROM stored_blobs b WHERE blob_kind = 'copy' AND b.snapshot_id = h.snapshot_id)

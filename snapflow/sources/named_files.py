@@ -45,12 +45,17 @@ def write_files(pieces: DataFrame, root: str, order: Sequence[str] = ()) -> Data
     Returns ``path``, ``size_bytes`` and the MD5 ``checksum`` of each file; the files are written when that result is
     computed. A file gets its name only when it is whole, so retried and speculative tasks do no harm.
     """
+    written = "path STRING, size_bytes BIGINT, checksum STRING"
+    return by_file(pieces, order).mapInArrow(partial(_write_in_order, root), written)
+
+
+def by_file(pieces: DataFrame, order: Sequence[str], *kept: str) -> DataFrame:
+    """The ``path``, binary ``content`` and ``kept`` columns of the pieces, those of one file together and in order."""
     return (
-        pieces.selectExpr("path", "CAST(content AS BINARY) AS content", *order)
+        pieces.selectExpr("path", "CAST(content AS BINARY) AS content", *order, *kept)
         .repartition("path")
         .sortWithinPartitions(F.xxhash64("path"), "path", *order)
-        .select("path", "content")
-        .mapInArrow(partial(_write_in_order, root), "path STRING, size_bytes BIGINT, checksum STRING")
+        .select("path", "content", *kept)
     )
 
 
@@ -149,8 +154,10 @@ def open_store(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
-def _runs(batch: pa.RecordBatch, also_break: np.ndarray | bool = False) -> Iterator[tuple[int, str, pa.Buffer]]:
-    """The first row, the path and the joined content of each run of rows that continue one file."""
+def runs_of_rows(
+    batch: pa.RecordBatch, also_break: np.ndarray | bool = False
+) -> Iterator[tuple[slice, str, pa.Buffer]]:
+    """The place, the path and the joined content of each run of rows that continue one file."""
     if not batch.num_rows:
         return
     paths, content = batch["path"], batch["content"].cast(pa.large_binary())
@@ -158,12 +165,12 @@ def _runs(batch: pa.RecordBatch, also_break: np.ndarray | bool = False) -> Itera
     offsets = np.frombuffer(offsets, np.int64)[content.offset :]
     breaks = pc.not_equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False) | also_break
     for first, end in pairwise([0, *(np.flatnonzero(breaks) + 1), batch.num_rows]):
-        yield first, paths[first].as_py(), data[offsets[first] : offsets[end]]
+        yield slice(first, end), paths[first].as_py(), data[offsets[first] : offsets[end]]
 
 
 def _write_in_order(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, folder = open_store(root)
-    runs = (run for batch in batches for run in _runs(batch))
+    runs = (run for batch in batches for run in runs_of_rows(batch))
     written = []
     for path, file_runs in groupby(runs, key=itemgetter(1)):
         size, checksum = write_whole(store, f"{folder}/{path}", (data for _, _, data in file_runs))
@@ -192,11 +199,11 @@ def write_whole(store: fs.FileSystem, target: str, chunks: Iterable[pa.Buffer |
 def _write_in_place(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts, sizes = batch["start_byte"].to_numpy(), pc.binary_length(batch["content"]).to_numpy()
-        for first, path, data in _runs(batch, also_break=starts[1:] != (starts + sizes)[:-1]):
+        for rows, path, data in runs_of_rows(batch, also_break=starts[1:] != (starts + sizes)[:-1]):
             target = f"{folder}/{path}"
             os.makedirs(posixpath.dirname(target), exist_ok=True)
             with open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
-                file.truncate(batch["file_bytes"][first].as_py())
-                file.seek(starts[first])
+                file.truncate(batch["file_bytes"][rows.start].as_py())
+                file.seek(starts[rows.start])
                 file.write(data)
         yield pa.RecordBatch.from_pydict({"size_bytes": [int(sizes.sum())]})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ FILE = {**_SEGMENT, "partition_id": "INT", "scope_type": "STRING"}
 QUEUED_NOTIFICATIONS = {**schemas.NOTIFICATIONS, "replay_of": "BIGINT"}
 QUEUED_MESSAGES = {**schemas.QUEUE_MESSAGES, "delay_s": "BIGINT", "message_no": "BIGINT", "batch_no": "BIGINT"}
 
+LOGGED_ATTEMPTS = {**schemas.DELIVERY_ATTEMPTS, "snapshot_id": "BIGINT"}
+
 COMMITTED_BLOCKS = {**schemas.STAGED_BLOCKS, "block_no": "BIGINT", "start_offset": "BIGINT"}
 
 COMMITTED_FILES = {
@@ -28,18 +31,15 @@ COMMITTED_FILES = {
     "partition_count": "INT",
 }
 
-MANIFEST = {
-    **FILE,
-    "resource_type": "STRING",
-    "file_path": "STRING",
-    "data_uri": "STRING",
-    "size_bytes": "BIGINT",
-    "checksum": "STRING",
-    "record_count": "BIGINT",
-    "first_resource_id": "STRING",
-    "last_resource_id": "STRING",
-    "delay_s": "BIGINT",
-}
+# Each time that a segment is published is an edition of its own, which can be withdrawn as a whole.
+EDITION = {**_SEGMENT, "edition": "BIGINT"}
+
+LINE_INDEX = dict.fromkeys(
+    "snapshot_id line_piece first_line_id last_line_id line_count size_bytes start_byte file_bytes edition".split(),
+    "BIGINT",
+)
+
+WORKING_FILES = dict.fromkeys(["snapshot_id", "file_bytes", "file_crc", "source_bytes", "source_crc"], "BIGINT")
 
 # The attributes that a derived notification takes over unchanged from the one that announced the snapshot.
 COPIED_ATTRIBUTES = {
@@ -63,6 +63,12 @@ DERIVED_NOTIFICATIONS = {
     "link_expires_at": "TIMESTAMP",
 }
 
+FILE_FACTS = {
+    "edition": "BIGINT",
+    **_CONTAINER,
+    **dict.fromkeys(["file_path", "checksum", "first_resource_id", "last_resource_id"], "STRING"),
+}
+
 DEAD_LETTERS = {
     "message_id": "BIGINT",
     "snapshot_id": "BIGINT",
@@ -78,16 +84,15 @@ DEAD_LETTERS = {
 FILE_SIZES = {"snapshot_id": "BIGINT", "snapshot_name": "STRING", "block_count": "BIGINT", "file_bytes": "BIGINT"}
 
 SEGMENT_COUNTS = {
-    **_SEGMENT,
+    **EDITION,
     "resource_type": "STRING",
     "total": "BIGINT",
     "filtered": "BIGINT",
     "invalid": "BIGINT",
     "ingested": "BIGINT",
+    "invalid_ids": "ARRAY<STRING>",
 }
 
-INVALID_IDS = {**_SEGMENT, "sample_no": "INT", "resource_id": "STRING"}
-
 REMOVED_CONTAINERS = {
     **_CONTAINER,
     "snapshot_name": "STRING",
@@ -101,6 +106,19 @@ def _table(path: str, schema: Schema, *key: str, continues: str | None = None) -
     return property(lambda store: store.table(path, schema, *key, inherited=store.history(continues)))
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """The partition files in force. A file's entry and its notification are one stored row, so they cannot disagree."""
+
+    published: Listing
+
+    def read(self) -> DataFrame:
+        """One row per file."""
+        renamed = ("lower(resource_type) AS resource_type", "blob_size AS size_bytes")
+        files = self.published.read().where("edition IS NOT NULL")
+        return files.selectExpr(*FILE, *FILE_FACTS, *renamed, "data_uri", "record_count", "delay_s")
+
+
 class Store:
     """The tables below ``root``. Different stages may share a store, but each may run only once at a time."""
 
@@ -118,19 +136,17 @@ class Store:
         *schemas.STAGED_BLOCKS,
         continues="staged_blocks",
     )
-    attempts = _table("ledgers/attempts", schemas.DELIVERY_ATTEMPTS, "message_id", "attempt")
+    attempts = _table("ledgers/attempts", LOGGED_ATTEMPTS, "message_id", "attempt")
+    working_files = _table("ledgers/working_files", WORKING_FILES, "snapshot_id")
     committed_blocks = _table("ledgers/committed_blocks", COMMITTED_BLOCKS, "snapshot_id", "block_no")
     committed_files = _table("ledgers/committed_files", COMMITTED_FILES, "snapshot_id")
     removed_containers = _table("ledgers/removed_containers", REMOVED_CONTAINERS, *_CONTAINER, "removed_at")
     setting_updates = _table("settings/updates", schemas.SETTING_UPDATES, "update_id", "setting")
-    manifest = _table("manifest", MANIFEST, *FILE)
-    published = _table("queues/derived", DERIVED_NOTIFICATIONS, *FILE)
+    withdrawn = _table("queues/withdrawn", {**EDITION, "withdrawn_at": "TIMESTAMP"}, *EDITION)
     not_ready = _table("queues/not_ready", schemas.QUEUE_MESSAGES, "message_id")
     set_aside = _table("failures/set_aside", DEAD_LETTERS, "message_type", "message_id")
     dead_letters = _table("failures/dead_letters", DEAD_LETTERS, "message_type", "message_id")
     file_sizes = _table("reports/file_sizes", FILE_SIZES, "snapshot_id")
-    segment_counts = _table("reports/segment_counts", SEGMENT_COUNTS, *_SEGMENT)
-    invalid_ids = _table("reports/invalid_ids", INVALID_IDS, *_SEGMENT, "sample_no")
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -151,17 +167,45 @@ class Store:
     @property
     def blobs(self) -> Listing:
         """The listing of the working store."""
-        schema = schemas.STORED_BLOBS
-        entries = self.table("ledgers/blobs", schema, *schema, inherited=self.history("stored_blobs"))
-        return Listing(entries, self.table("ledgers/removed_blobs", schema, *schema))
+        schema, inherited = schemas.STORED_BLOBS, self.history("stored_blobs")
+        entries = self.table("ledgers/blobs", schema, *schema, inherited=inherited, clustered_by="container")
+        return Listing(entries, self.table("ledgers/removed_blobs", schema, *schema, clustered_by="container"))
+
+    @property
+    def published(self) -> Listing:
+        """The derived notifications, without those of editions that are :attr:`withdrawn`."""
+        schema = {**DERIVED_NOTIFICATIONS, **FILE_FACTS}
+        return Listing(self.table("queues/derived", schema, *FILE, "edition"), self.withdrawn)
+
+    @property
+    def manifest(self) -> Manifest:
+        """The files of the :attr:`published` notifications."""
+        return Manifest(self.published)
+
+    @property
+    def segment_counts(self) -> Listing:
+        """What became of the documents of each segment, in the edition that is not :attr:`withdrawn`."""
+        return Listing(self.table("reports/segment_counts", SEGMENT_COUNTS), self.withdrawn)
+
+    @property
+    def line_index(self) -> Listing:
+        """Where the pieces of lines lie in their snapshot files."""
+        key = {"snapshot_id": "BIGINT", "edition": "BIGINT"}
+        return Listing(self.table("ledgers/line_index", LINE_INDEX), self.table("ledgers/stale_indexes", key, *key))
 
     def path(self, name: str) -> str:
         """The full path of a folder in the store."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: Schema, *key: str, inherited: DataFrame | None = None) -> Table:
-        """A table that only one job needs to know about."""
-        return Table(self.spark, self.path(name), schema, key, inherited=inherited)
+    def table(
+        self, name: str, schema: Schema, *key: str, inherited: DataFrame | None = None, clustered_by: str | None = None
+    ) -> Table:
+        """A table that only one job needs to know about.
+
+        A batch concerns few snapshots, so by default rows are clustered by theirs, or else by the key's first id.
+        """
+        ids = (column for column in ("snapshot_id", *key) if schema.get(column) == "BIGINT")
+        return Table(self.spark, self.path(name), schema, key, (), inherited, clustered_by or next(ids, None))
 
     def queue(self, stage: str) -> Table:
         """The messages of a stage. Those of the first stage are notifications."""

@@ -88,7 +88,7 @@ def stored_files(output: Path) -> dict[str, list[dict]]:
 def stored_tables(store: Store) -> list[list[tuple]]:
     tables = [store.progress, store.manifest, store.published, store.dead_letters, store.committed_blocks, store.blobs]
     tables += [store.queue(stage) for stage in BODY_FORMATS]
-    return [rows(table.read().drop("run_id", "data_uri")) for table in tables]
+    return [rows(table.read().drop("run_id", "edition", "data_uri")) for table in tables]
 
 
 @pytest.fixture(scope="module")
@@ -197,7 +197,8 @@ def test_failures_become_dead_letters_and_stay_unmarked(store):
 def test_reports_account_for_every_document(store):
     counts = rows(store.segment_counts.read(), "snapshot_id", "total", "invalid", "ingested")
     assert counts == [(WHOLE, 5, 1, 4), (HALF_BROKEN, 2, 0, 2)]
-    assert rows(store.invalid_ids.read()) == [(WHOLE, 0, 1, GUID.upper())]
+    samples = rows(store.segment_counts.read(), "snapshot_id", "segment_index", "invalid_ids")
+    assert samples == [(WHOLE, 0, [GUID.upper()]), (HALF_BROKEN, 0, [])]
     assert rows(store.file_sizes.read()) == [(snapshot, "boxes", 3, 12) for snapshot in (WHOLE, HALF_BROKEN, WAITING)]
     assert rows(audit_segments(store)) == [(WHOLE, 0, 2, 4, 2), (HALF_BROKEN, 0, 1, 2, 1)]
 

@@ -37,7 +37,8 @@ def test_grooming_sees_new_containers_and_stage_three_later_manual_copies(spark,
     made_up.add_rows(
         data_dir, stored_blobs=[made_up.blob("by-hand", str(n), snapshot_id=n, blob_kind="copy") for n in (0, 1)]
     )
-    assert rows(await_copy_job(spark, data_dir, output_dir=store.root), "snapshot_id", "file_bytes") == [(0, 5), (1, 5)]
+    assert rows(await_copy_job(spark, data_dir, output_dir=store.root), "snapshot_id", "file_bytes") == [(0, 5)]
+    assert set(rows(store.progress.read(), "snapshot_id")) == {(0,)}
     assert rows(store.set_aside.read(), "snapshot_id", "reason") == [(1, "no_location")]
 
 

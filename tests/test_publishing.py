@@ -60,8 +60,11 @@ def publish_and_groom_twice(spark, folder: Path) -> tuple[list, list, Store]:
         queue_messages=[segment(n, container=name, partition_count=1) for n, name in enumerate([OLD, NEW])],
         snapshot_lines=made_up.lines(0, DOCUMENT) + made_up.lines(1, DOCUMENT, DOCUMENT),
     )
-    first, second = (rows(stages.publish_and_groom_job(spark, data_dir, output_dir=str(folder / "out"))) for _ in "12")
-    return first, second, Store(spark, str(folder / "out"))
+    store = Store(spark, str(folder / "out"))
+    first, second = (rows(stages.publish_and_groom_job(spark, data_dir, output_dir=store.root)) for _ in "12")
+    listed = rows(store.blobs.read().selectExpr("substring_index(blob_path, '/', -1)", "size_bytes"))
+    a_month_on = rows(stages.publish_and_groom_job(spark, data_dir, at(days=40), store.root))
+    return [first, second, a_month_on], listed, store
 
 
 def process_under_updates(spark, folder: Path) -> list[tuple]:
@@ -109,11 +112,16 @@ def test_all_invalid_documents_are_counted_and_the_first_hundred_named(runs):
 
 
 def test_published_files_are_listed_and_leave_with_their_container(runs):
-    first, second, store = runs[publish_and_groom_twice].result()
+    (first, second, _), listed, store = runs[publish_and_groom_twice].result()
     assert first == [(1, OLD, "removed", 1, 3, 0, 0), (1, NEW, "kept", 1, 2, 2, 2)]
-    assert second == [(1, NEW, "kept", 0, 2, 2, 0)]
+    assert second == [(1, NEW, "kept", 0, 2, 2, 2)]
     stored = sorted((path.name, path.stat().st_size) for path in Path(store.root.removeprefix("file:")).rglob("data_*"))
-    assert rows(store.blobs.read().selectExpr("substring_index(blob_path, '/', -1)", "size_bytes")) == stored
+    assert listed == stored
+
+
+def test_documents_that_an_earlier_run_left_in_a_removed_container_are_still_counted(runs):
+    (*_, a_month_on), _, _ = runs[publish_and_groom_twice].result()
+    assert a_month_on == [(1, NEW, "removed", 0, 2, 0, 2)]
 
 
 def test_each_message_meets_the_settings_of_its_own_time(runs):

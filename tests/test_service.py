@@ -91,6 +91,22 @@ def live_through(spark, folder: Path) -> list[dict]:
     return [*views, turn(at(hours=1, seconds=59)), turn(at(hours=1, seconds=60)), turn(at(days=5))]
 
 
+def serve_across_a_shard_update(spark, folder: Path) -> list[tuple]:
+    """One type has a shard from the start and one from its first update. Both are given another with work queued."""
+    announced = (made_up.nested_notification(resource_type=name) for name in (TYPE, "added"))
+    bodies = [made_up.segment_body(0, 1, notification=notification) for notification in announced]
+    data_dir = made_up.write_tables(
+        folder,
+        type_settings=[made_up.settings(), made_up.settings("added", shard_index=None)],
+        setting_updates=[made_up.update(shard, "shard_index", f"{TYPE}:3;added:{shard}") for shard in (1, 2)],
+        stored_blobs=[made_up.blob()],
+        queue_messages=[made_up.message(n, "process", n, body) for n, body in enumerate(bodies)],
+        snapshot_lines=made_up.lines(0, DOCUMENT) + made_up.lines(1, DOCUMENT),
+    )
+    stream_live_service(spark, data_dir, [at(hours=1)], str(folder / "out"))
+    return rows(Store(spark, str(folder / "out")).published.read(), "snapshot_id", "shard_index")
+
+
 def wait_until(condition: Callable[[], bool], *running: StreamingQuery) -> None:
     deadline = time.monotonic() + 300
     while not condition():
@@ -123,7 +139,7 @@ def fan_out_without_end(spark, folder: Path) -> Store:
 
 @pytest.fixture(scope="module")
 def runs(spark, tmp_path_factory):
-    stories = (resume_twice, live_through, fan_out_without_end)
+    stories = (resume_twice, live_through, serve_across_a_shard_update, fan_out_without_end)
     return side_by_side({story: partial(story, spark, tmp_path_factory.mktemp("service")) for story in stories})
 
 
@@ -172,6 +188,10 @@ def test_expired_messages_and_those_of_no_stage_are_recorded_once(runs):
     assert all(view["undelivered"] == [(8, "expired"), (9, "unknown_stage")] for view in runs[live_through].result())
 
 
+def test_a_segment_that_was_queued_before_a_shard_update_is_published(runs):
+    assert runs[serve_across_a_shard_update].result() == [(0, 1), (1, 1)]
+
+
 def test_running_stages_publish_a_snapshot_when_its_last_part_arrives(runs):
     store = runs[fan_out_without_end].result()
     assert rows(store.published.read(), "snapshot_id", "record_count") == [(1, 1), (2, 2)]
