@@ -6,12 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapflow.functions.times import DAY_S
 from snapflow.jobs.copy_stages import await_copy, copy_blocks, start_copy
 from snapflow.jobs.fanout import fan_out
 from snapflow.jobs.grooming import publish_and_groom
+from snapflow.jobs.lost_segments import requeue_lost_segments
 from snapflow.jobs.process_stage import process_segments, segment_accounts
 from snapflow.jobs.run import HAS_FAILED, Options, Run
 from snapflow.jobs.service import resume
+from snapflow.jobs.working_files import commit_and_process
 from snapflow.operators.blocks import BLOCK, latest_staged
 from snapflow.operators.guards import check_notifications, check_segment_messages
 from snapflow.operators.keyed import lookup, summarize
@@ -146,6 +149,26 @@ def process_with_setting_updates_job(
         return store.save("reports/segment_messages", report)
 
 
+def commit_and_process_files_job(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
+    """Copy each file by block, commit and prove it, and process its open segments from it. One row per file."""
+    inputs = Inputs(spark, data_dir)
+    store = open_store(inputs, output_dir, "progress_markers", "stored_blobs")
+    with Run(inputs, store, now) as run:
+        return commit_and_process(run, inputs.queue_messages)
+
+
+def requeue_lost_segments_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, ttl_s: int = DAY_S, output_dir: str | None = None
+) -> DataFrame:
+    """One row per unfinished segment that no waiting message will process, with whether it was queued again."""
+    inputs = Inputs(spark, data_dir)
+    store = open_store(inputs, output_dir, "queue_messages", "progress_markers", "stored_blobs")
+    with Run(inputs, store, as_of) as run:
+        return requeue_lost_segments(run, ttl_s)
+
+
 def publish_and_groom_job(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ that both ways of joining are covered and no result leans on the session's zone.
 from __future__ import annotations
 
 import json
+import zlib
 from datetime import datetime
 from functools import partial
 
@@ -53,6 +54,15 @@ def test_exact_columns_equal_their_sql(tables, name):
     assert_same(result_of(name).select(expected.column_names), expected)
 
 
+def test_a_source_has_the_checksum_of_its_whole_text_and_so_has_an_intact_copy(tables):
+    data_dir, result_of = tables
+    texts = "SELECT snapshot_id, string_agg(line_text || chr(10), '' ORDER BY line_id) FROM snapshot_lines GROUP BY ALL"
+    crcs = {snapshot_id: zlib.crc32(text.encode()) for snapshot_id, text in rows(ask(data_dir, texts))}
+    for file in result_of("commit_and_process_files_job").to_pylist():
+        assert file["source_crc"] == crcs[file["snapshot_id"]]
+        assert (file["file_crc"] == file["source_crc"]) == file["is_intact"]
+
+
 def test_every_broken_line_has_a_reason(tables):
     _, result_of = tables
     assert all(result_of("quarantine_broken_lines")["reason"].to_pylist())
