@@ -12,11 +12,14 @@ from pyspark.sql import SparkSession
 from snapflow.jobs import dead_letters, grooming, service
 from snapflow.jobs.content import check_snapshot_files
 from snapflow.jobs.fanout import fan_out
+from snapflow.jobs.lost_segments import requeue_lost_segments
 from snapflow.jobs.process_stage import audit_segments
 from snapflow.jobs.run import Options, Run, wall_clock
 from snapflow.jobs.settings import reload_settings
+from snapflow.jobs.working_files import commit_and_process, verify_files
 from snapflow.operators.attempts import exhausted_messages
 from snapflow.operators.dead_letters import all_dead_letters
+from snapflow.operators.messages import PROCESS
 from snapflow.plans.release import Destination
 from snapflow.queries.catalog import all_queries
 from snapflow.session import build_session
@@ -24,6 +27,9 @@ from snapflow.sources.inputs import Inputs
 from snapflow.sources.snapshot_files import import_snapshot_files
 from snapflow.sources.store import Store
 from snapflow.streaming import stages
+from snapflow.streaming.copies import StallWatch
+from snapflow.streaming.hours import HourClosing
+from snapflow.streaming.monitoring import BatchLog
 from snapflow.streaming.streams import Streams, wait_for
 
 
@@ -42,7 +48,7 @@ class Commands:
 
     def import_files(self) -> None:
         """load the files SNAPSHOT_ID.json in --input as the table of lines in --output"""
-        import_snapshot_files(self._spark, self._arguments.input, self._arguments.output)
+        import_snapshot_files(self._spark, self._arguments.input, self._arguments.output, self._arguments.any_layout)
 
     def check_files(self) -> None:
         """count the lines and documents of the files SNAPSHOT_ID.json in --input, and set broken lines aside"""
@@ -65,6 +71,22 @@ class Commands:
         with Run(self._inputs, store, self._now(), self._options) as run:
             service.STAGE_JOBS[name](run, store.queue(name).read()).groupBy("outcome").count().show()
 
+    def commit_files(self) -> None:
+        """copy each snapshot's bytes by block, commit and prove its working file, and process its segments from that"""
+        store = self._store(*service.STORED_STATE)
+        with Run(self._inputs, store, self._now(), self._options) as run:
+            commit_and_process(run, store.queue(PROCESS).read()).groupBy("is_intact").count().show()
+
+    def verify_files(self) -> None:
+        """read the committed working files again, and hold their checksums against those of their sources"""
+        store = self._store()
+        store.save("reports/verified_files", verify_files(store)).groupBy("is_intact").count().show()
+
+    def requeue_lost(self) -> None:
+        """queue again the unfinished segments that no waiting message will process"""
+        with Run(self._inputs, self._store(*service.STORED_STATE), self._now()) as run:
+            requeue_lost_segments(run).groupBy("decision").count().show()
+
     def audit(self) -> None:
         """count the partition files and documents that are really stored, beside the files announced"""
         store = self._store()
@@ -95,11 +117,19 @@ class Commands:
 
     def stream_fanout(self) -> None:
         """run the four stages as chained streams"""
-        wait_for(*stages.start_fanout(self._streams(), self._options))
+        with BatchLog(self._store()):
+            wait_for(*stages.start_fanout(self._streams(), self._options))
 
     def serve(self) -> None:
         """run the stages, retries, dead letters and retention as one stream"""
-        wait_for(stages.serve(self._streams("progress_markers", "stored_blobs"), self._options))
+        with BatchLog(self._store()):
+            wait_for(stages.serve(self._streams("progress_markers", "stored_blobs"), self._options))
+
+    def watch(self) -> None:
+        """report copies that stall, and close the hours of snapshot time"""
+        streams = self._streams()
+        with BatchLog(streams.store):
+            wait_for(StallWatch(streams.store).start(streams), *HourClosing(streams.store).start(streams))
 
     def query(self) -> None:
         """write the result of one query to a new Parquet folder"""
@@ -140,11 +170,14 @@ def build_parser() -> argparse.ArgumentParser:
             commands[name] = chooser.add_parser(name.replace("_", "-"), parents=[shared], help=method.__doc__)
             commands[name].set_defaults(command=method)
 
+    commands["import_files"].add_argument(
+        "--any-layout", action="store_true", help="documents may span lines, or share one without end"
+    )
     commands["stage"].add_argument("name", choices=service.STAGE_JOBS)
     commands["query"].add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    batch, streaming = ("fanout", "resume", "stage"), ("stream_fanout", "serve")
+    batch, streaming = ("fanout", "resume", "stage", "commit_files"), ("stream_fanout", "serve")
     publishing = (*batch, *streaming)
-    for name in (*publishing, "replay", "groom", "query"):
+    for name in (*publishing, "replay", "requeue_lost", "groom", "query"):
         commands[name].add_argument("--now", type=iso_time, help="clock time to work with, instead of the present")
     for name in publishing:
         commands[name].add_argument("--sidecars", nargs=2, metavar=("ACCOUNT", "QUEUE"), help="write sidecar files")
@@ -155,7 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
         commands[name].add_argument(
             "--updated-settings", action="store_true", help="apply the updates in force when each message was queued"
         )
-    for name in streaming:
+    for name in (*streaming, "watch"):
         commands[name].add_argument("--every", help="keep running with this trigger interval, such as '1 minute'")
     return parser
 

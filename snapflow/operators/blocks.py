@@ -102,6 +102,29 @@ def count_arrivals(listed: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def arrival_progress(listed: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per listed file, the blocks and listed bytes that it has in all and that are missing, going by names alone.
+
+    By its ``last_arrival``, each listed name that has arrived at all had done so.
+    """
+    names = summarize(
+        stack(listed.select(*BLOCK, "size_bytes"), staged.select(*BLOCK, "staged_at")),
+        BLOCK,
+        "count(size_bytes) AS times_listed",
+        "sum(size_bytes) AS size_bytes",
+        "min(staged_at) AS arrived_at",
+    )
+    return summarize(
+        names.where("times_listed > 0"),
+        "snapshot_id",
+        "sum(times_listed) AS listed_blocks",
+        "sum(size_bytes) AS file_bytes",
+        "sum(IF(arrived_at IS NULL, times_listed, 0)) AS missing_blocks",
+        "sum(IF(arrived_at IS NULL, size_bytes, 0)) AS missing_bytes",
+        "max(arrived_at) AS last_arrival",
+    )
+
+
 def compare_with_listing(listed: DataFrame, staged: DataFrame) -> DataFrame:
     """:func:`count_arrivals`, with the blocks that arrived in another size than listed, and two verdicts.
 

@@ -7,15 +7,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapflow.functions.times import instant
+from snapflow.functions.times import hour_start, instant
 from snapflow.jobs.service import status
 from snapflow.operators.keyed import stack, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, parse_messages
 from snapflow.plans.copy import MESSAGE_BYTES
-from snapflow.queries.defaults import RELEASE_TIMES, RUN_TIME, SERVICE_TIMES, open_store
+from snapflow.queries.defaults import AS_OF, RELEASE_TIMES, RUN_TIME, SERVICE_TIMES, open_store
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.schemas import NOTIFICATIONS
-from snapflow.streaming import arrivals, queues, stages
+from snapflow.streaming import arrivals, copies, queues, stages
+from snapflow.streaming.hours import GRACE_S, HourClosing
+from snapflow.streaming.monitoring import BatchLog
 from snapflow.streaming.streams import Streams, wait_for
 
 
@@ -77,6 +79,21 @@ def stream_partition_records(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+def stream_record_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Partition records as they arrive. One row per type, with its records by fate as counted while writing them."""
+    streams = _open_streams(spark, data_dir, output_dir)
+    with BatchLog(streams.store):
+        wait_for(arrivals.partition_records(streams))
+    return arrivals.record_counts(streams.store)
+
+
+def stream_finished_work(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One row per queue message, with whether the progress ledger had its work as finished when it arrived."""
+    streams = _open_streams(spark, data_dir, output_dir, RUN_TIME, "progress_markers")
+    wait_for(queues.sift_finished_work(streams))
+    return queues.sifted_messages(streams.store).read().select("message_id", "stage", "snapshot_id", "is_finished")
+
+
 def stream_dedupe_notifications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per notification, however often and however late it is delivered."""
     streams = _open_streams(spark, data_dir, output_dir)
@@ -89,8 +106,35 @@ def stream_dedupe_notifications(spark: SparkSession, data_dir: str, output_dir:
 def stream_copy_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One announcement per file all of whose listed blocks have arrived."""
     streams = _open_streams(spark, data_dir, output_dir)
-    wait_for(arrivals.watch_copies(streams))
-    return arrivals.completed_copies(streams.store).read()
+    wait_for(copies.watch_copies(streams))
+    return copies.completed_copies(streams.store).read()
+
+
+def stream_stalled_copies(
+    spark: SparkSession,
+    data_dir: str,
+    timeout_s: int = copies.COPY_TIMEOUT_S,
+    input_has_ended: bool = True,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """One report per copy that lacked blocks at its deadline. Once the input has ended, all deadlines have passed."""
+    streams = _open_streams(spark, data_dir, output_dir)
+    watch = copies.StallWatch(streams.store, timeout_s)
+    wait_for(watch.start(streams))
+    if input_has_ended:
+        watch.pass_all_deadlines()
+        wait_for(watch.start(streams))
+    return watch.reports.read()
+
+
+def stream_close_hours(
+    spark: SparkSession, data_dir: str, grace_s: int = GRACE_S, output_dir: str | None = None
+) -> DataFrame:
+    """One row per closed hour of snapshot time, with its final counts and the notifications that came too late."""
+    streams = _open_streams(spark, data_dir, output_dir)
+    closing = HourClosing(streams.store, grace_s)
+    wait_for(*closing.start(streams))
+    return closing.report()
 
 
 def stream_hourly_containers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,6 +157,21 @@ def stream_release_delayed(
     return delayed.states().selectExpr("message_id", "stage", "release_at", "release_state", f"{turn} AS release_round")
 
 
+def stream_release_forecast(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """The load to come: per hour and stage, the messages that the delay queue still holds at ``now``."""
+    streams = _open_streams(spark, data_dir, output_dir, now)
+    delayed = queues.DelayQueue(streams.store)
+    wait_for(delayed.start(streams))
+    return summarize(
+        delayed.held(),
+        [f"{hour_start.sql('release_at')} AS hour_start", "stage"],
+        "count(*) AS message_count",
+        "count(DISTINCT snapshot_id) AS snapshot_count",
+    )
+
+
 def stream_expired_messages(
     spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
 ) -> DataFrame:

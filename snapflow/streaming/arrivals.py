@@ -1,4 +1,4 @@
-"""Streams over what arrives from publishers: notifications, blocks and records."""
+"""Streams over what arrives from publishers: notifications and records."""
 
 from __future__ import annotations
 
@@ -9,15 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from snapflow.functions.naming import container_name
 from snapflow.functions.rule import quoted
 from snapflow.functions.times import HOUR_US, micros_between
-from snapflow.operators.blocks import BLOCK, file_sizes
 from snapflow.operators.keyed import summarize
 from snapflow.operators.messages import once_each
-from snapflow.operators.records import FATES, count_fates, repair_ids, with_fate
+from snapflow.operators.records import FATE_COUNTS, FateTally, repair_ids, with_fate
 from snapflow.operators.settings import with_settings
 from snapflow.sources import folders
 from snapflow.sources.schemas import RESOURCE_RECORDS
 from snapflow.sources.store import Store
 from snapflow.sources.table import Table
+from snapflow.streaming.monitoring import counted
 from snapflow.streaming.streams import Counters, Streams
 
 FIRST_DELIVERIES = "first_deliveries"
@@ -33,7 +33,6 @@ CONTAINER_COUNTS = Counters(
 )
 
 _GROUP = ("partition_id", "scope_type")
-_COUNTS = ("total", *FATES)
 
 
 def dedupe_notifications(streams: Streams) -> StreamingQuery:
@@ -65,64 +64,39 @@ def count_containers(streams: Streams) -> StreamingQuery:
     return CONTAINER_COUNTS.keep_current(streams, counts)
 
 
-def completed_copies(store: Store) -> Table:
-    """The announcements of :func:`watch_copies`."""
-    schema = {"snapshot_id": "BIGINT", "listed_blocks": "BIGINT", "file_bytes": "BIGINT", "completed_at": "TIMESTAMP"}
-    return store.table("queues/completed_copies", schema, "snapshot_id")
-
-
-def watch_copies(streams: Streams) -> StreamingQuery:
-    """Announce each file once, in the batch in which the last of its listed blocks arrives.
-
-    The names seen are kept per block, not per file, so a huge file spreads over all state partitions. A file's count
-    changes only with a new listed name, and so reaches the length of its list exactly once. The block lists are
-    summed up once, when the stream starts.
-    """
-    store, listed = streams.store, streams.inputs.source_blocks
-    names = store.save("ledgers/listed_names", summarize(listed, BLOCK, "count(*) AS times_listed"))
-    whole = store.save("ledgers/listed_files", file_sizes(listed).withColumnRenamed("block_count", "listed_blocks"))
-    first_arrivals = streams.inputs.stream("staged_blocks").dropDuplicates(BLOCK).join(names, BLOCK)
-    progress = summarize(
-        first_arrivals, "snapshot_id", "sum(times_listed) AS listed_blocks", "max(staged_at) AS completed_at"
-    )
-
-    def announce(changed: DataFrame) -> None:
-        completed_copies(store).append(changed.join(whole, ["snapshot_id", "listed_blocks"]))
-
-    return streams.for_each_batch("completed_copies", progress, announce, mode="update")
-
-
 def partition_records(streams: Streams) -> StreamingQuery:
-    """Append ingested records to :data:`PARTITIONED_RECORDS`, set invalid ones aside, and count both per type.
+    """Append ingested records to :data:`PARTITIONED_RECORDS`, set invalid ones aside, and count all per type.
 
-    A batch is read and written once. Its folders appear whole and under its number, so a repeated batch adds nothing.
+    A batch is read once, and counted while it is written. Its folders appear whole and under its number, so a repeated
+    batch adds nothing.
     """
     store = streams.store
     targets = {"ingested": store.path(PARTITIONED_RECORDS), "invalid": store.path(INVALID_RECORDS)}
+    is_written = f"fate IN ({quoted(*targets)})"
     for target in targets.values():
         folders.create(store.spark, target)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        records = repair_ids(with_fate(batch, streams.inputs.type_settings), only="fate = 'ingested'")
-        unused = {"resource": f"fate NOT IN ({quoted(*targets)})", **dict.fromkeys(_GROUP, "fate != 'ingested'")}
+    def write(judged: DataFrame, batch_id: int) -> None:
+        records = repair_ids(judged, only="fate = 'ingested'")
+        unused = {"resource": f"NOT {is_written}", **dict.fromkeys(_GROUP, "fate != 'ingested'")}
         records = records.withColumns({name: F.expr(f"IF({test}, NULL, {name})") for name, test in unused.items()})
-        records = records.selectExpr(*PARTITIONED_RECORD, "fate").hint("rebalance", "fate", *_GROUP)
+        tally = FateTally()
+        records = tally.of(records.selectExpr(*PARTITIONED_RECORD, "fate").hint("rebalance", "fate", *_GROUP))
         with folders.Scratch(store.spark, store.root) as pending:
-            records.write.parquet(pending.folder, partitionBy=["fate", *_GROUP])
-            written = store.spark.read.schema(records.schema).parquet(pending.folder)
-            counts = count_fates(written, "coalesce(lower(resource_type), '') AS resource_type")
-            _batch_counts(store).append(counts.selectExpr("*", f"{batch_id} AS batch_id"))
+            records.where(is_written).write.parquet(pending.folder, partitionBy=["fate", *_GROUP])
+            _batch_counts(store).append(tally.per_type(judged).selectExpr("*", f"{batch_id} AS batch_id"))
             for fate, target in targets.items():
                 pending.commit(f"fate={fate}", f"{target}/batch={batch_id}")
 
-    return streams.start(PARTITIONED_RECORDS, streams.inputs.stream("resource_records").writeStream.foreachBatch(write))
+    judged = counted(with_fate(streams.inputs.stream("resource_records"), streams.inputs.type_settings), FATE_COUNTS)
+    return streams.start(PARTITIONED_RECORDS, judged.writeStream.foreachBatch(write))
 
 
 def record_counts(store: Store) -> DataFrame:
     """The running counts of :func:`partition_records` per type."""
-    return summarize(_batch_counts(store).read(), "resource_type", *(f"sum({name}) AS {name}" for name in _COUNTS))
+    return summarize(_batch_counts(store).read(), "resource_type", *(f"sum({name}) AS {name}" for name in FATE_COUNTS))
 
 
 def _batch_counts(store: Store) -> Table:
-    schema = {"batch_id": "BIGINT", "resource_type": "STRING", **dict.fromkeys(_COUNTS, "BIGINT")}
+    schema = {"batch_id": "BIGINT", "resource_type": "STRING", **dict.fromkeys(FATE_COUNTS, "BIGINT")}
     return store.table("counters/records", schema, "batch_id", "resource_type")

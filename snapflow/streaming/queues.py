@@ -1,9 +1,8 @@
-"""Streams over the queues and their attempts: delayed release, expiry, dead letters and counters."""
+"""Streams over the queues and their attempts: delayed release, expiry, finished work, dead letters and counters."""
 
 from __future__ import annotations
 
 from datetime import datetime
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +20,16 @@ from snapflow.operators.attempts import (
     with_policy,
 )
 from snapflow.operators.dead_letters import dead_messages
-from snapflow.operators.keyed import first_by, prefilter, stack, summarize
-from snapflow.operators.messages import once_each
+from snapflow.operators.keyed import first_by, history_of, rows_with_keys, stack, summarize
+from snapflow.operators.messages import describe_messages, once_each
+from snapflow.operators.observed import Totals
+from snapflow.operators.progress import with_finished
+from snapflow.operators.skipping import cover_of
 from snapflow.sources.folders import Scratch
 from snapflow.sources.schemas import QUEUE_MESSAGES
-from snapflow.sources.store import Store
+from snapflow.sources.store import DEAD_LETTERS, Store
+from snapflow.sources.table import Table
+from snapflow.streaming.calendar import SLOT_S, Calendar
 from snapflow.streaming.streams import Counters, Streams
 
 STAGE_COUNTS = Counters(
@@ -38,67 +42,63 @@ _MORTAL = {"message_id": "BIGINT", "stage": "STRING", "snapshot_id": "BIGINT", "
 _TRY = {"message_id": "BIGINT", "attempt": "INT", "started_at": "TIMESTAMP", "settles": "BOOLEAN"}
 _VERDICT = {**_MORTAL, "timely_attempts": "BIGINT", "is_settled": "BOOLEAN", "batch_id": "BIGINT"}
 
-_FILES_AT_ONCE = 10_000
-
 
 class DelayQueue:
     """Holds delayed messages back, and hands each on once when the clock reaches its ``release_at``.
 
-    A message that would expire before then is dropped.
+    A message that would expire before then is dropped. The others wait in a :class:`Calendar`.
     """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, slot_s: int = SLOT_S):
         timed = {**QUEUE_MESSAGES, "release_at": "TIMESTAMP"}
         self._store = store
-        self.held = store.table("queues/held", timed, "message_id")
+        self.calendar = Calendar(store.spark, store.path("queues/held"), timed, "release_at", slot_s)
         self.dropped = store.table("queues/never_released", timed, "message_id")
         self.released = store.table("queues/released", {**timed, "released_at": "TIMESTAMP"}, "message_id")
 
     def start(self, streams: Streams) -> StreamingQuery:
         """Start the stream that takes in messages and, at every trigger, releases what has become due."""
         arrivals = streams.with_heartbeat(streams.inputs.stream("queue_messages"))
-        return streams.for_each_batch("delay_queue", arrivals, lambda batch: self._turn(batch, streams.clock()))
+        return streams.for_each_batch("delay_queue", arrivals, lambda batch: self.turn(batch, streams.clock()))
+
+    def held(self) -> DataFrame:
+        """The messages that still wait."""
+        return once_each(self.calendar.waiting()).join(self.released.read(), "message_id", "left_anti")
 
     def states(self) -> DataFrame:
         """Every message taken in so far, with its ``release_state`` and, if it was released, ``released_at``."""
-        tables = {"released": self.released, "held": self.held, "never": self.dropped}
-        return stack(*(table.read().selectExpr("*", f"'{name}' AS release_state") for name, table in tables.items()))
+        states = {"released": self.released.read(), "held": self.held(), "never": self.dropped.read()}
+        return stack(*(messages.selectExpr("*", f"'{name}' AS release_state") for name, messages in states.items()))
 
-    def _turn(self, batch: DataFrame, now: datetime) -> None:
+    def turn(self, batch: DataFrame, now: datetime) -> None:
+        """Take in a batch of messages, and release those of it and of the calendar that are due."""
         is_due, is_doomed = f"release_at <= {instant(now)}", "(ttl_s <= delay_s) IS TRUE"
-
-        def release(messages: DataFrame) -> None:
-            self.released.append(messages.where(is_due).selectExpr("*", f"{instant(now)} AS released_at"))
-
-        held = self.held.read()
-        if not held.where(is_due).isEmpty():
-            release(held)
-            self.held.replace(held.where(f"NOT {is_due}"))
-
-        with Scratch(self._store.spark) as scratch:
-            arrived = once_each(batch.where("message_id IS NOT NULL"))
-            arrived = scratch.keep(arrived.selectExpr("*", f"{VISIBLE_AT} AS release_at"))
-            if not arrived.isEmpty():
-                viable = arrived.where(f"NOT {is_doomed}")
-                together(
-                    self._store.spark,
-                    lambda: release(viable),
-                    lambda: self.held.append(viable.where(f"NOT {is_due}")),
-                    lambda: self.dropped.append(arrived.where(is_doomed)),
-                )
+        with Scratch(self._store.spark) as scratch, self.calendar.turn(now) as fallen_due:
+            counts = Totals(early=f"count_if(NOT {is_doomed} AND NOT {is_due})", doomed=f"count_if({is_doomed})")
+            arrived = batch.where("message_id IS NOT NULL").selectExpr("*", f"{VISIBLE_AT} AS release_at")
+            arrived = scratch.keep(counts.of(arrived))
+            viable = arrived.where(f"NOT {is_doomed}")
+            due = once_each(stack(fallen_due, viable.where(is_due)))
+            together(
+                self._store.spark,
+                lambda: self.released.append(due.selectExpr("*", f"{instant(now)} AS released_at")),
+                lambda: counts.get()["early"] and self.calendar.file(viable.where(f"NOT {is_due}")),
+                lambda: counts.get()["doomed"] and self.dropped.receive(arrived.where(is_doomed)),
+            )
 
 
 class ExpiryWatch:
     """Reports the messages that outlive their time to live without being settled, while it runs.
 
-    A message is judged when the clock passes its end, and again whenever one of its attempts is logged after that.
-    Messages and attempts are kept in tables; the stream has no state.
+    A message is judged when the clock passes its end, for which it waits in a :class:`Calendar`, and again whenever one
+    of its attempts is logged after that. Messages and attempts are looked up in tables; the stream has no state.
     """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, slot_s: int = SLOT_S):
         self._store = store
-        self._mortal = store.table("lifetimes/messages", _MORTAL, "message_id")
-        self._tries = store.table("lifetimes/attempts", _TRY)
+        self._calendar = Calendar(store.spark, store.path("lifetimes/ends"), _MORTAL, "expires_at", slot_s)
+        self._mortal = store.table("lifetimes/messages", _MORTAL, clustered_by="message_id")
+        self._tries = store.table("lifetimes/attempts", _TRY, clustered_by="message_id")
         self._verdicts = store.table("failures/expired", _VERDICT)
 
     def start(self, streams: Streams) -> StreamingQuery:
@@ -118,19 +118,19 @@ class ExpiryWatch:
         return latest.where("NOT is_settled").drop("is_settled", "batch_id")
 
     def _turn(self, batch: DataFrame, batch_id: int, now: datetime) -> None:
-        with Scratch(self._store.spark) as scratch:
-            batch = scratch.keep(batch)
-            new_tries = batch.where("attempt IS NOT NULL")
-            together(
+        with Scratch(self._store.spark) as scratch, self._calendar.turn(now) as ended:
+            batch, has_ended = scratch.keep(batch), f"expires_at <= {instant(now)}"
+            messages, tries = batch.where("expires_at IS NOT NULL").select(*_MORTAL), batch.where("attempt IS NOT NULL")
+            tried = history_of(tries, self._mortal.read(), "message_id").join(tries, "message_id", "left_semi")
+            due, *_ = together(
                 self._store.spark,
-                lambda: self._mortal.receive(batch.where("expires_at IS NOT NULL")),
-                lambda: self._tries.append(new_tries),
+                lambda: scratch.keep(once_each(stack(ended, messages, tried).where(has_ended))),
+                lambda: self._mortal.append(messages),
+                lambda: self._calendar.file(messages.where(f"NOT {has_ended}")),
+                lambda: self._tries.append(tries),
             )
-            standing = self._verdicts.read().join(new_tries, "message_id", "left_anti")
-            overdue = self._mortal.read().where(f"expires_at <= {instant(now)}")
-            due = scratch.keep(overdue.join(standing, "message_id", "left_anti"))
             verdicts = summarize(
-                due.join(prefilter(self._tries.read(), due, "message_id"), "message_id", "left"),
+                due.join(history_of(due, self._tries.read(), "message_id"), "message_id", "left"),
                 list(_MORTAL),
                 "count(DISTINCT IF(started_at < expires_at, attempt, NULL)) AS timely_attempts",
                 "count_if(started_at < expires_at AND settles) > 0 AS is_settled",
@@ -138,10 +138,38 @@ class ExpiryWatch:
             self._verdicts.append(verdicts.selectExpr("*", f"{batch_id} AS batch_id"))
 
 
+def sifted_messages(store: Store) -> Table:
+    """The output of :func:`sift_finished_work`. Only the messages that are still needed keep their body."""
+    return store.table("queues/sifted", {**QUEUE_MESSAGES, "is_finished": "BOOLEAN"}, "message_id")
+
+
+def sift_finished_work(streams: Streams) -> StreamingQuery:
+    """Pass each message on once, and tell those whose work the ledger has as finished, so that no worker takes them.
+
+    Both checks read only the history of the batch's own snapshots. An invalid message is left for its stage to refuse.
+    """
+    store = streams.store
+
+    def sift(batch: DataFrame) -> None:
+        with Scratch(store.spark) as scratch:
+            judged = with_finished(scratch.keep(describe_messages(once_each(batch))), store.progress.read())
+            judged = judged.withColumn("is_finished", F.expr("is_finished AND is_valid"))
+            sifted_messages(store).append(judged.withColumn("body", F.expr("IF(is_finished, NULL, body)")))
+
+    return streams.for_each_batch("sifted_messages", streams.inputs.stream("queue_messages"), sift)
+
+
+def bodiless_failures(store: Store) -> Table:
+    """The messages that ran out of attempts after they had been purged from the input, and so have no dead letter."""
+    schema = {name: DEAD_LETTERS[name] for name in ("message_id", "attempts", "failed_at", "reason")}
+    return store.table("failures/bodiless", schema, "message_id")
+
+
 def collect_dead_letters(streams: Streams) -> StreamingQuery:
     """Append a dead letter to the replay store as soon as both a message and a fatal attempt of it have arrived.
 
-    The state holds no bodies, only the input file of each message. The few that fail are fetched from those files.
+    The state holds no bodies, only the input file of each message. The few that fail are fetched from those files, or
+    by their ids if the files have been compacted since. What is not found either way is in :func:`bodiless_failures`.
     """
     inputs, store = streams.inputs, streams.store
     source_file = "xxhash64(_metadata.file_name)"
@@ -151,11 +179,15 @@ def collect_dead_letters(streams: Streams) -> StreamingQuery:
     def write(matched: DataFrame) -> None:
         with Scratch(store.spark) as scratch:
             matched = scratch.keep(matched)
-            files = (file for (file,) in matched.select("source_file").distinct().toLocalIterator())
-            for some_files in batched(files, _FILES_AT_ONCE):
-                # A filter on file metadata alone keeps Spark from opening the other files.
-                stored = inputs.queue_messages.where(F.expr(source_file).isin(*some_files))
-                store.dead_letters.append(dead_messages(stored, matched))
+            # A filter on file metadata alone keeps Spark from opening the other files.
+            in_own_files = inputs.queue_messages.where(cover_of(matched, "source_file").sql(source_file))
+            letters = scratch.keep(dead_messages(in_own_files, matched))
+            moved = matched.join(letters, "message_id", "left_anti")
+            if not moved.isEmpty():
+                found = scratch.keep(dead_messages(rows_with_keys(inputs.queue_messages, moved, "message_id"), moved))
+                bodiless_failures(store).append(moved.join(found, "message_id", "left_anti"))
+                letters = letters.union(found)
+            store.dead_letters.append(letters)
 
     return streams.for_each_batch("dead_letters", messages.join(fatal, "message_id"), write)
 

@@ -20,11 +20,10 @@ from snapflow.sources.table import Table
 _STARTING = threading.Lock()
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-# No row is ever too late, so state has no watermark to bound it. It is therefore kept on disk, not on the heap.
+# Where no row is ever too late, state has no watermark to bound it. It is therefore kept on disk, not on the heap.
 STATE_SETTINGS = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
@@ -65,6 +64,7 @@ class Streams:
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream, from where its checkpoint in the store says that it stopped."""
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
+        writer = writer.queryName(self.store.path(name))
         with _state_on_disk(self.store.spark):
             return writer.option("checkpointLocation", self.store.path(f"checkpoints/{name}")).start()
 

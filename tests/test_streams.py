@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from snapflow.queries.catalog import all_queries
 from snapflow.queries.defaults import RELEASE_TIMES
 from snapflow.queries.expected import expected_sql
-from snapflow.queries.streams import stream_copy_completion
+from snapflow.queries.streams import stream_copy_completion, stream_dead_letters
 from snapflow.sources.store import Store
 from snapflow.sources.table import Table
 from snapflow.streaming import arrivals
+from snapflow.streaming.queues import bodiless_failures
 from snapflow.streaming.streams import STATE_SETTINGS
 from tests import awkward, made_up
 from tests.compare import ask, assert_same, rows, run_sql, side_by_side
@@ -108,5 +109,19 @@ def test_a_file_is_announced_by_the_batch_that_completes_it_and_never_again(spar
     assert deliver(9, first, second) == [announcement]
 
 
+def test_no_failure_vanishes_when_the_input_has_been_compacted(spark, store, tmp_path):
+    messages = [made_up.message(number, "process", 1, f"body {number}") for number in (1, 2)]
+    policies = [made_up.policy("process", max_attempts=1)]
+    data_dir = made_up.write_tables(tmp_path / "in", queue_messages=messages, stage_policies=policies)
+    stream_dead_letters(spark, data_dir, store.root)
+
+    [original] = Path(data_dir, "queue_messages.parquet").iterdir()
+    original.unlink()
+    failures = [made_up.attempt(number, 1, "process", "error") for number in (1, 2)]
+    made_up.add_rows(data_dir, queue_messages=messages[:1], delivery_attempts=failures)
+    assert rows(stream_dead_letters(spark, data_dir, store.root), "message_id", "payload") == [(1, "body 1")]
+    assert rows(bodiless_failures(store).read(), "message_id", "reason") == [(2, "error")]
+
+
 def test_starting_streams_leaves_the_session_as_it_was(spark, delivered_in_parts):
     assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
