@@ -17,66 +17,73 @@ from snapflow.llm.columns import sliced_udf, with_fields
 from snapflow.llm.html_page import Page
 from snapflow.llm.urls import url_host
 from snapflow.operators.keyed import free_name, lookup, summarize
-from snapflow.sources.folders import materialize
+from snapflow.sources.folders import Scratch, materialize
 
-TEMPLATES_PER_HOST = 4
 MIN_VOTES = 2
 
-# A path counts as a further template of its host if it has this share of the votes of the first.
-_RUNNER_UP_SHARE = 0.25
+_PATH = ["host", "path_key"]
+_PAGE_KEY = "xxhash64(url, html)"
 
 
-def winning_paths(pages: DataFrame, templates: int = TEMPLATES_PER_HOST, min_votes: int = MIN_VOTES) -> DataFrame:
-    """``host`` and its ``paths``, most votes first; of paths that tie, the longer and then the smaller comes first.
+def winning_paths(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """Every ``path`` of a ``host`` that gets at least ``min_votes``, with its ``votes`` and its hash ``path_key``.
 
-    Every row with a host and some text has one vote. A host on which no path gets ``min_votes`` has no row.
+    Every row with a host and some text has one vote. A host may have any number of templates.
     """
-    ballots = pages.select(url_host("url").alias("host"), F.col("html").cast("binary")).where("host <> ''")
-    ballots = ballots.select("host", sliced_udf(_best_paths, "STRING")("html").alias("path"))
-    ranked = summarize(ballots, ["host", "path"], "count(path) AS votes").selectExpr(
-        "*", "row_number() OVER (PARTITION BY host ORDER BY votes DESC, length(path) DESC, path) AS place"
-    )
-    leading = ranked.where(f"place <= {templates} AND votes >= {max(min_votes, 1)}")
-    hosts = summarize(leading, "host", "sort_array(collect_list(struct(place, votes, path))) AS ranking")
-    winning = f"filter(ranking, entry -> entry.votes >= {_RUNNER_UP_SHARE} * ranking[0].votes)"
-    return hosts.selectExpr("host", f"{winning}.path AS paths")
+    return _counted(_ballots(pages), min_votes)
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Add ``text``, its ``content_path`` and ``by_consensus`` to each row (``url``, ``html``), replacing such columns.
 
-    A page is read at the first winning path of its host that it has. Otherwise, as with a null url or the only page of
-    a host, it is read at its own best path. Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    comments are left out; references are decoded, and all white space and block ends become single blanks. Null or
-    empty html gives an empty text and no path. Pages of any length and depth are read whole, repeated rows one by one.
+    Of the winning paths of its host at which a page has text, it is read at that with the most votes; if they tie, at
+    the longer and then the smaller. Otherwise, as with a null url or the only page of a host, it is read at its own
+    best path. Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out; references
+    are decoded, and all white space and block ends become single blanks. Null or empty html gives an empty text and no
+    path. Pages of any length and depth are read whole, repeated rows one by one, and no rows give no rows.
 
     ``winners`` are the :func:`winning_paths` of these pages, unless those of an earlier crawl are given.
     """
-    host, paths, spread = (free_name(pages, name) for name in ("_host", "_paths", "_spread"))
-    winners = materialize(winning_paths(pages)) if winners is None else winners.select("host", "paths")
-    rows = pages.withColumns({host: url_host("url"), spread: F.xxhash64("url")})
-    rows = lookup(rows, winners.toDF(host, paths), host, "left", salt_by=spread)
+    with Scratch(pages.sparkSession) as scratch:
+        ballots = scratch.keep(_ballots(pages))
+        winners = scratch.keep(_counted(ballots, MIN_VOTES)) if winners is None else winners
+        offers = ballots.selectExpr("page_key", "host", "explode(keys) AS path_key")
+        present = lookup(offers, winners.select(*_PATH, "path", "votes"), _PATH)
+        first = "min(struct(-votes, -length(path), path, path_key)).path_key AS path_key"
+        choices = materialize(summarize(present, "page_key", first))
+
+    page_key, path_key = (free_name(pages, name) for name in ("_page_key", "_path_key"))
+    rows = lookup(pages.withColumn(page_key, F.expr(_PAGE_KEY)), choices.toDF(page_key, path_key), page_key, "left")
     extract = sliced_udf(_extract, "text STRING, content_path STRING, by_consensus BOOLEAN")
-    return with_fields(rows, extract(F.col("html").cast("binary"), paths)).drop(host, paths, spread)
+    return with_fields(rows, extract(F.col("html").cast("binary"), path_key)).drop(page_key, path_key)
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Per page with a host, the path that it votes for and the ``keys`` of all at which it could be read."""
+    keyed = pages.select(F.expr(_PAGE_KEY).alias("page_key"), url_host("url").alias("host"), "html")
+    ballot = sliced_udf(_vote, "path STRING, path_key BINARY, keys ARRAY<BINARY>")
+    return with_fields(keyed.where("host <> ''"), ballot(F.col("html").cast("binary"))).drop("html")
+
+
+def _counted(ballots: DataFrame, min_votes: int) -> DataFrame:
+    return summarize(ballots, [*_PATH, "path"], "count(path) AS votes").where(f"votes >= {max(min_votes, 1)}")
 
 
 def _pages(htmls: pa.Array) -> Iterator[Page]:
     return (Page((html or b"").decode(errors="replace")) for html in htmls.to_pylist())
 
 
-def _best_paths(htmls: pa.Array) -> pa.Array:
-    return pa.array([page.best_path() for page in _pages(htmls)], pa.string())
+def _vote(htmls: pa.Array) -> pa.Array:
+    ballots = [(page.path_of(best := page.best_key()), best, list(page.keys())) for page in _pages(htmls)]
+    return pa.array(ballots, pa.struct({"path": pa.string(), "path_key": pa.binary(), "keys": pa.list_(pa.binary())}))
 
 
 def _extract(htmls: pa.Array, winners: pa.Array) -> pa.Array:
-    texts, paths, agreed = [], [], []
-    for page, host_paths in zip(_pages(htmls), winners.to_pylist()):
-        winner = page.first_present(host_paths or ())
-        paths.append(winner or page.best_path())
-        texts.append(page.text_at(paths[-1]))
-        agreed.append(winner is not None)
+    texts, paths = [], []
+    for page, winner in zip(_pages(htmls), winners.to_pylist()):
+        key = page.best_key() if winner is None else winner
+        texts.append(page.text_at(key))
+        paths.append(page.path_of(key))
     return struct_rows(
-        text=pa.array(texts, pa.string()),
-        content_path=pa.array(paths, pa.string()),
-        by_consensus=pa.array(agreed, pa.bool_()),
+        text=pa.array(texts, pa.string()), content_path=pa.array(paths, pa.string()), by_consensus=winners.is_valid()
     )

@@ -1,53 +1,46 @@
-"""One page as its elements and their text, with a score and a generalised path for each container."""
+"""One page as its elements and their text, with a score and a generalised path for each container.
+
+Furniture, such as a menu or a sidebar, is cut from the text of every container around it. But a form, or an element
+that is only named like furniture, may be a wrapper around the article. If it has the structure of one, the containers
+in it take part at a lower score.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
+from operator import attrgetter
 
-
-def _names(text: str) -> frozenset[str]:
-    return frozenset(text.split())
-
+from snapflow.llm.html_names import Naming, read_names, word_set
 
 # Kinds of HTML elements.
-_VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title")
-_IMPLIED = _names("body head html")
-_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_CONTAINERS = _names("article center div form main section td")
+_VOID = word_set("area base br col embed hr img input link meta param source track wbr")
+_RAW_TEXT = word_set("iframe noembed noframes noscript script style textarea title")
+_IMPLIED = word_set("body head html")
+_HEADINGS = word_set("h1 h2 h3 h4 h5 h6")
+_CONTAINERS = word_set("article center div form main section td")
 _BLOCKS = (
     _CONTAINERS
     | _HEADINGS
-    | _names(
+    | word_set(
         "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer header hgroup hr "
         "legend li menu nav ol p pre summary table tbody tfoot th thead tr ul"
     )
 )
-_FURNITURE = _names("aside audio button canvas dialog footer header menu nav object select svg template video")
+_FURNITURE = word_set("aside audio button canvas dialog footer header menu nav object select svg template video")
 
 # The open elements that a start tag ends, if only text-level elements lie within them.
 _ENDED_BY = {
-    "li": _names("li"),
-    **dict.fromkeys(["dd", "dt"], _names("dd dt")),
-    **dict.fromkeys(["td", "th"], _names("td th")),
-    "tr": _names("td th tr"),
+    "li": word_set("li"),
+    **dict.fromkeys(["dd", "dt"], word_set("dd dt")),
+    **dict.fromkeys(["td", "th"], word_set("td th")),
+    "tr": word_set("td th tr"),
 }
 
-# Words in a class, id or role that mark readers' comments, and all furniture around an article.
-_COMMENT_WORDS = _names("comment commentlist comments disqus replies reply respond")
-_FURNITURE_WORDS = _COMMENT_WORDS | _names(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary "
-    "consent contentinfo cookie cookies copyright dialog footer gdpr header mainmenu masthead menu menubar modal nav "
-    "navbar navigation newsletter notice overlay pager pagination popup promo related share sharing sidebar sidenav "
-    "signup social sponsor sponsored submenu subnav subscribe toolbar topbar topnav widget"
-)
-# A class that starts with one of these tells a state or a topic, not what the element is.
-_STATE_WORDS = _names("active author category current even first has is last no odd tag with without")
-
 _MARKUP = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?+ )*+) (?:>|\Z)
            | !--(?: -?> | .*?(?:--!?>|\Z) )
@@ -56,89 +49,124 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-# A path names at most so many levels. Deeper containers share the path of their ancestor, whose text includes theirs.
-_PATH_LEVELS = 64
 _SHARE_OF_PARENT = 0.5
 _ARTICLE_WEIGHT = 3
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
+_PROSE_LINK_SHARE = 0.5
 
 
 @dataclass(slots=True, eq=False)
 class _Element:
+    """``path_key`` is a hash of its whole path, and ``cut_with`` the innermost furniture that it is or lies in."""
+
     tag: str
     parent: _Element | None
-    path: str
+    path_key: bytes
     first_piece: int
     end_piece: int = 0
+    naming: Naming = Naming()
     is_container: bool = False
     is_named: bool = False
-    looks_like_furniture: bool = False
-    looks_like_comments: bool = False
-    dropped: bool = False
-    is_header: bool = False
+    is_hidden: bool = False
+    is_furniture: bool = False
+    is_doubtful: bool = False
+    may_hold_story: bool = True
     in_article_header: bool = False
     holds_article: bool = False
     holds_main: bool = False
+    holds_headline: bool = False
     holds_blocks: bool = False
-    article: _Element | None = None
+    cut_with: _Element | None = None
+    story: _Element | None = None
     block_above: _Element | None = None
     chars: int = 0
     link_chars: int = 0
     links: int = 0
+    prose_blocks: int = 0
     own_chars: int = 0
     inner_chars: float = 0
+    kept_chars: int = 0
     headline: _Element | None = None
 
     @property
     def score(self) -> float:
         """Its own text outside links, and a share of that in containers within it. Own text counts several times if
-        the element is an article, and again if it stands beside a headline."""
-        return self.own_chars * _ARTICLE_WEIGHT ** ((self.tag == "article") + bool(self.headline)) + self.inner_chars
+        the element is an article, and again if it stands beside a headline. A doubtful name around it divides all."""
+        own = self.own_chars * _ARTICLE_WEIGHT ** ((self.tag == "article") + bool(self.headline))
+        return (own + self.inner_chars) / _ARTICLE_WEIGHT**self.is_doubtful
+
+    @property
+    def path(self) -> str:
+        """The tags and labels of the containers that lead to it."""
+        steps, element = [], self
+        while element.parent:
+            steps += [element.tag + element.naming.label] * (element.tag in _CONTAINERS)
+            element = element.parent
+        return ">".join([element.tag, *reversed(steps)])
 
 
 class Page:
     """Any string is a page. Tags that are unclosed, stray or cut off are read much as a browser reads them."""
 
     def __init__(self, html: str | None):
-        root = _Element("body", None, "body", 0, is_container=True)
+        root = _Element("body", None, b"", 0, is_container=True)
         self._elements, self._open, self._open_tags = [root], [root], Counter()
-        self._pieces: list[tuple[str, _Element]] = []
-        self._gap = (" ", root)
+        self._pieces: list[tuple[str, _Element | None]] = []
+        self._gap = (" ", None)
         self._read(html or "")
         self._score()
+        containers = (element for element in self._elements if element.is_container and element.may_hold_story)
+        self._containers = [element for element in containers if element.kept_chars]
+
+    def best_key(self) -> bytes | None:
+        """The path key of the container with the highest score, or of the article or main part around it."""
+        best = max(self._containers, key=attrgetter("score"), default=None)
+        return best and (best.story or best).path_key
 
-    def best_path(self) -> str | None:
-        """The path of the container with the highest score, or of the article around it; None without any text."""
-        best = max(self._containers(), key=lambda element: element.score)
-        return (best.article or best).path if best.score else None
+    def keys(self) -> set[bytes]:
+        """The path keys at which this page can be read: those of its containers that hold any text outside links.
+
+        Every page has a body, so that is no sign of a template, and counts only if it has text of its own or is best.
+        """
+        holders = {element.path_key for element in self._containers if element.parent or element.own_chars}
+        return holders | {self.best_key()} - {None}
 
-    def first_present(self, paths: Iterable[str]) -> str | None:
-        """The first of the paths at which this page has a container."""
-        present = {element.path for element in self._containers()}
-        return next((path for path in paths if path in present), None)
+    def path_of(self, key: bytes | None) -> str | None:
+        """The path that one of the page's keys stands for."""
+        return next((element.path for element in self._containers if element.path_key == key), None)
 
-    def text_at(self, path: str | None) -> str:
-        """The text of the containers at a path, without furniture, after the headline that stands beside them if any.
+    def text_at(self, key: bytes | None) -> str:
+        """The text of the containers at a path, and of the headline and other parts of the story beside them.
 
-        Of several that have no name, only the best is taken.
+        Of several that have no name, only the best is sure to be taken.
         """
-        found = [element for element in self._containers() if element.path == path]
-        if found and not found[0].is_named:
-            found = [max(found, key=lambda element: element.score)]
-        headline = found and not found[0].headline and found[0].parent and found[0].parent.headline
-        if headline and headline.first_piece < found[0].first_piece:
-            found.insert(0, headline)
-        stretches = (self._pieces[element.first_piece : element.end_piece] for element in found)
-        texts = ("".join(text for text, owner in pieces if not owner.dropped) for pieces in stretches)
+        found = [element for element in self._containers if element.path_key == key]
+        if not found:
+            return ""
+        best = max(found, key=attrgetter("score"))
+        parts, reached = {*(found if best.is_named else [best]), *self._parts_beside(best)}, 0
+        texts = []
+        for part in sorted(parts, key=lambda part: (part.first_piece, -part.end_piece)):
+            pieces = self._pieces[max(part.first_piece, reached) : part.end_piece]
+            reached = max(part.end_piece, reached)
+            texts.append("".join(text for text, owner in pieces if owner is None or owner.cut_with is part.cut_with))
         return " ".join(" ".join(texts).split())
 
-    def _containers(self) -> Iterator[_Element]:
-        return (element for element in self._elements if element.is_container and not element.dropped)
+    def _parts_beside(self, element: _Element) -> Iterator[_Element]:
+        """An article or main part is complete but for its headline. Wrappers that add no text are looked through."""
+        is_complete = element.story is element
+        while element.parent and element.parent.kept_chars == element.kept_chars and not element.is_furniture:
+            element = element.parent
+        if not (parent := element.parent):
+            return
+        if parent.headline and not element.holds_headline and parent.headline.first_piece < element.first_piece:
+            yield parent.headline
+        if not (is_complete or element.is_furniture):
+            yield from (other for other in self._elements if other.parent is parent and _continues(element, other))
 
     def _read(self, html: str) -> None:
         at = 0
@@ -168,6 +196,7 @@ class Page:
         owner, size = self._open[-1], len(text.strip())
         owner.chars += size
         owner.own_chars += size
+        owner.kept_chars += size
         self._pieces.append((text, owner))
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -177,37 +206,29 @@ class Page:
             self._end(block.tag)
 
         parent = self._open[-1]
-        element = _Element(tag, parent, parent.path, len(self._pieces), article=parent.article, block_above=block)
-        element.dropped, element.looks_like_furniture = tag in _FURNITURE, tag == "form"
-        element.holds_article, element.holds_main = tag in ("article", "h1", "main"), tag in ("h1", "main")
-        element.is_header = tag == "header"
+        element = _Element(tag, parent, parent.path_key, len(self._pieces), block_above=block)
+        element.holds_article, element.holds_main, element.holds_headline = tag == "article", tag == "main", tag == "h1"
         block.holds_blocks |= tag in _BLOCKS
-        label = self._label(element, attributes) if attributes else ""
-        if tag in _CONTAINERS and parent.path.count(">") < _PATH_LEVELS:
-            element.is_container, element.path = True, f"{parent.path}>{tag}{label}"
-            element.is_named = bool(label) or tag in ("article", "main", "section")
-            element.article = parent.article or (element if tag == "article" else None)
+        if attributes:
+            self._note_attributes(element, attributes)
+        if tag in _CONTAINERS:
+            step = f">{tag}{element.naming.label}".encode()
+            element.is_container, element.path_key = True, blake2b(parent.path_key + step, digest_size=8).digest()
+            element.is_named = bool(element.naming.label) or tag in ("article", "main", "section")
         self._elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
         self._open_tags[tag, block] += 1
 
-    def _label(self, element: _Element, attributes: str) -> str:
-        """Note what the attributes say about an element, and return its classes, or else its id, without numbers."""
+    def _note_attributes(self, element: _Element, attributes: str) -> None:
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
-            element.dropped = True
+            element.is_hidden = True
         # In code, classes are for colours; the id of a heading is made from its words.
-        if self._open_tags["pre"] or self._open_tags["code"] or not values.keys() & {"class", "id", "role"}:
-            return ""
-        classes = _generalised(values.get("class", ""))
-        ids = [] if element.tag in _HEADINGS else _generalised(values.get("id", ""))
-        words = {word for name in (*classes, *ids, values.get("role", "")) for word in name.split("-")}
-        element.looks_like_furniture |= not _FURNITURE_WORDS.isdisjoint(words)
-        element.looks_like_comments = not _COMMENT_WORDS.isdisjoint(words)
-        element.is_header |= words & _FURNITURE_WORDS == {"header"} and not element.dropped
-        element.dropped |= "comments" in (*classes, *ids) or "comment" in classes
-        return "".join(f".{name}" for name in classes) or "".join(f"#{name}" for name in ids)
+        if values.keys() & {"class", "id", "role"} and not (self._open_tags["pre"] or self._open_tags["code"]):
+            element_id = "" if element.tag in _HEADINGS else values.get("id", "")
+            may_name_a_topic = element.tag == "section" or element.tag not in _BLOCKS
+            element.naming = read_names(values.get("class", ""), element_id, values.get("role", ""), may_name_a_topic)
 
     def _block(self) -> _Element:
         """The innermost open element that is not text-level."""
@@ -231,38 +252,60 @@ class Page:
         """Sum up the text from the inside out, tell the furniture by that, and sum up again without it."""
         inner_first = self._elements[:0:-1]
         for element in inner_first:
-            if element.tag == "a":
-                element.link_chars, element.links = element.chars, 1
-            elif element.tag == "div" and _is_paragraph(element):
-                element.is_container = False
-            if not element.dropped:
-                element.parent.chars += element.chars
-                element.parent.link_chars += element.link_chars
-                element.parent.links += element.links
-                element.parent.holds_article |= element.holds_article
-                element.parent.holds_main |= element.holds_main
+            _count_up(element)
         for element in inner_first:
-            element.dropped = element.dropped or self._is_furniture(element)
-            if not element.dropped and element.tag != "a":
+            element.is_furniture = _is_furniture(element)
+            if not element.is_furniture and element.tag != "a":
                 _hand_up(element)
         for element in self._elements[1:]:
-            if element.dropped or element.parent.dropped:
-                _drop_unless_headline(element)
+            _hand_down(element)
 
-    def _is_furniture(self, element: _Element) -> bool:
-        if element.looks_like_furniture:
-            # A form or a "sidebar-layout" around most of the page is only a wrapper. Comments are often marked up as
-            # articles, so that alone does not make a wrapper of them.
-            holds_story = element.holds_main if element.looks_like_comments else element.holds_article
-            return not (holds_story and 2 * element.chars > self._elements[0].chars)
-        is_menu = element.links >= _MENU_LINKS and element.link_chars > _MENU_LINK_SHARE * element.chars
-        return is_menu and element.tag in _CONTAINERS and not element.holds_article
+
+def _count_up(element: _Element) -> None:
+    parent = element.parent
+    if element.tag == "a":
+        element.link_chars, element.links = element.chars, 1
+    elif element.tag == "div" and parent.is_named and not (element.is_named or element.holds_blocks):
+        # Many sites write the paragraphs of a named container as bare divs.
+        element.is_container = False
+    element.prose_blocks += (element.tag == "p" or element.tag in _HEADINGS) and element.chars > element.link_chars
+    if not (element.is_hidden or element.tag in _FURNITURE):
+        parent.chars += element.chars
+        parent.link_chars += element.link_chars
+        parent.links += element.links
+        parent.prose_blocks += element.prose_blocks
+        parent.holds_article |= element.holds_article
+        parent.holds_main |= element.holds_main
+        parent.holds_headline |= element.holds_headline
+
+
+def _is_furniture(element: _Element) -> bool:
+    if element.is_hidden or element.tag in _FURNITURE or element.tag == "form" or element.naming.is_furniture:
+        return True
+    if element.holds_article or element.holds_main or element.holds_headline or element.tag not in _BLOCKS:
+        return False
+    if element.naming.is_doubtful:
+        return element.link_chars > _PROSE_LINK_SHARE * element.chars
+    is_menu = element.links >= _MENU_LINKS and element.link_chars > _MENU_LINK_SHARE * element.chars
+    return is_menu and element.tag in _CONTAINERS
+
+
+def _may_be_a_wrapper(furniture: _Element) -> bool:
+    """Comments are often marked up as articles, so that alone does not make a wrapper of them."""
+    if furniture.is_hidden or furniture.tag in _FURNITURE:
+        return False
+    if furniture.holds_main or furniture.holds_headline and not furniture.naming.is_header:
+        return True
+    has_story = furniture.holds_article or not furniture.naming.is_furniture and furniture.prose_blocks > 0
+    return has_story and not furniture.naming.is_comments
 
 
 def _hand_up(element: _Element) -> None:
     parent = element.parent
+    parent.kept_chars += element.kept_chars
     if element.is_container:
-        parent.inner_chars += _SHARE_OF_PARENT * (element.own_chars + element.inner_chars)
+        share = _SHARE_OF_PARENT / _ARTICLE_WEIGHT**element.naming.is_doubtful
+        parent.inner_chars += share * (element.own_chars + element.inner_chars)
     else:
         parent.own_chars += element.own_chars
         parent.inner_chars += element.inner_chars
@@ -270,20 +313,34 @@ def _hand_up(element: _Element) -> None:
         parent.headline = element
 
 
-def _is_paragraph(div: _Element) -> bool:
-    """Many sites write the paragraphs of a named container as bare divs."""
-    return div.parent.is_named and not (div.is_named or div.holds_blocks)
-
-
-def _drop_unless_headline(element: _Element) -> None:
-    """For an element that is furniture or lies in it. The headings in an article's own header belong to the article."""
+def _hand_down(element: _Element) -> None:
+    """The headings in an article's own header belong to the article."""
     parent = element.parent
-    if element.dropped:
-        element.in_article_header = element.is_header and bool(parent.article) and not parent.dropped
-    elif not (parent.in_article_header and element.tag in _HEADINGS):
-        element.dropped, element.in_article_header = True, parent.in_article_header
-
-
-def _generalised(names: str) -> list[str]:
-    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
-    return sorted({"-".join(words) for words in split if words and words[0] not in _STATE_WORDS})
+    element.cut_with, element.story, element.may_hold_story = parent.cut_with, parent.story, parent.may_hold_story
+    element.is_doubtful = parent.is_doubtful or element.naming.is_doubtful
+    if element.is_furniture:
+        is_header = element.tag == "header" or element.naming.is_header and element.tag not in _FURNITURE
+        element.in_article_header = is_header and bool(parent.story) and not element.is_hidden
+        element.cut_with, element.story, element.is_doubtful = element, None, True
+        element.may_hold_story &= _may_be_a_wrapper(element) and not element.in_article_header
+        if element.in_article_header and element.tag in _HEADINGS:
+            element.cut_with, element.in_article_header = parent.cut_with, False
+    elif parent.in_article_header and element.tag in _HEADINGS:
+        element.cut_with = parent.cut_with.parent.cut_with
+    else:
+        element.in_article_header = parent.in_article_header
+    if element.tag == "main":
+        element.is_doubtful = False
+    if element.tag in ("article", "main") and not (element.story and element.story.tag == "article"):
+        element.story = element
+
+
+def _continues(part: _Element, other: _Element) -> bool:
+    """Whether a sibling is more of the same story: by its name, or as prose that is marked up alike or not at all."""
+    if other.is_furniture or other.link_chars > _PROSE_LINK_SHARE * other.chars:
+        return False
+    if other.naming.is_doubtful and other.naming != part.naming:
+        return False
+    is_alike = other.tag == part.tag and (other.naming.label == part.naming.label or other.tag == "section")
+    is_loose = not other.is_container and other.parent.parent is not None
+    return other.naming.is_story_part or other.prose_blocks > 0 and (is_alike or is_loose)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -21,7 +23,7 @@ STORY = "Title the story is a good deal longer than that"
 
 def own_text(markup: str) -> str:
     page = Page(markup)
-    return page.text_at(page.best_path())
+    return page.text_at(page.best_key())
 
 
 def unnamed_template(number: int, article_words: int) -> str:
@@ -73,6 +75,31 @@ def test_text_is_decoded_and_joined(markup, text):
     assert own_text(markup) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>{}</h1><p>{}</p><section id=social-impact><p>{}</section></article>",
+        "<article><h1>{}</h1><section id=ad-revenue>{}</section><p><span class=share-price>{}</span></article>",
+        "<article><h1>{}</h1><div class=text-widget>{}</div><div class=text-widget><p>{}</div></article>",
+        "<article><h2 class=section-header>{}</h2><p>{}<div class=share-mastodon><a>Toot</a></div><p>{}</article>",
+        "<p>Powered by us</p><form id=page><h2>{}</h2><p>{}<p>{}</form>",
+        "<div class='widget Blog'><h3>{}</h3><div class=post-body>{}<br>{}</div></div><div class=widget>About me</div>",
+        "<main><h2>{}</h2><section class=one><p>{}</section><section class=two><p>{}</section></main>",
+        "<div class=page><h1>{}</h1><div class=lead>{}</div><div class=body><div class=inner><p>{}</div></div></div>",
+        "<div><a>Home</a></div><div><p>{}<p>{}</div><div><p>{}</div>",
+        f"<div class=layout-sidebar><article>{{}} {{}} {{}}</article></div><div class=footer>{OTHER * 9}</div>",
+    ],
+)
+@pytest.mark.parametrize("depth", [0, 70])
+def test_the_whole_article_is_kept_at_any_depth(layout, depth):
+    assert own_text("<div class=level>" * depth + layout.format("Title", ARTICLE, OTHER)) == f"Title {ARTICLE} {OTHER}"
+
+
+@pytest.mark.parametrize("depth", [10, 70, 3000])
+def test_two_columns_are_told_apart_at_any_depth(depth):
+    assert own_text("<div>" * depth + unnamed_template(1, 100)) == prose(1, 100)
+
+
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.sampled_from("< > </ /> <!-- <div <p <li <td <tr <a <nav <h1 <header <script div p a =' &# x".split()))
@@ -86,7 +113,7 @@ def test_the_host_overrules_a_page_that_misleads(spark):
     values = [(number, f"http://A.example/{number}", unnamed_template(number, size)) for number, size in sizes.items()]
     values += [(5, "http://a.example/5", f"<main>{ARTICLE}</main>"), (6, "http://b.example/", unnamed_template(4, 15))]
     pages = table(spark, values, PAGES)
-    assert rows(winning_paths(pages)) == [("a.example", ["body>div#w>div.col.zq"])]
+    assert rows(winning_paths(pages), "host", "path") == [("a.example", "body>div#w>div.col.zq")]
     assert rows(extract_main_text(pages), "page_id", "text", "by_consensus") == [
         *((number, prose(number, size), True) for number, size in sizes.items()),
         (5, ARTICLE, False),
@@ -97,17 +124,44 @@ def test_the_host_overrules_a_page_that_misleads(spark):
 def test_a_host_can_have_several_templates_which_tie(spark):
     forms = ["<main>{}</main>", "<div class=story>{}</div>"]
     pages = table(spark, [(n, "http://a.example/", forms[n % 2].format(n)) for n in range(600)], PAGES)
-    assert rows(winning_paths(pages)) == [("a.example", ["body>div.story", "body>main"])]
+    assert rows(winning_paths(pages), "path", "votes") == [("body>div.story", 300), ("body>main", 300)]
     assert rows(extract_main_text(pages), "page_id", "text", "by_consensus") == [(n, str(n), True) for n in range(600)]
 
 
+def test_an_empty_container_at_the_winning_path_does_not_count(spark):
+    markups = [*["<div class=story>text</div>"] * 3, f"<div class=story> </div><article>{ARTICLE}</article>"]
+    pages = table(spark, [(number, "http://a.example/", markup) for number, markup in enumerate(markups)], PAGES)
+    assert rows(extract_main_text(pages), "page_id", "text", "by_consensus")[-1] == (3, ARTICLE, False)
+
+
+def test_a_plain_scorer_and_vote_agree_on_hosts_with_many_unequal_templates(spark):
+    dice, values, columns = random.Random(1), [], []
+    for number in range(400):
+        host, template = dice.choice("ab"), "t" + "x" * int(dice.expovariate(0.25))
+        texts = {name: prose(dice.randrange(10**6), dice.randint(1, most)) for name, most in (("l", 60), ("r", 25))}
+        markup = "".join(f"<div class={name}><p>{text}</div>" for name, text in texts.items())
+        values.append((number, f"http://{host}/{number}", f"<div class={template}>{markup}</div>"))
+        scores = {f"body>div.{template}": (sum(map(len, texts.values())) / 2, " ".join(texts.values()))}
+        scores |= {f"body>div.{template}>div.{name}": (len(text), text) for name, text in texts.items()}
+        columns.append((host, scores, max(scores, key=lambda path: scores[path][0])))
+
+    votes, expected = Counter((host, best) for host, _, best in columns), []
+    for number, (host, scores, best) in enumerate(columns):
+        winners = sorted((-votes[host, path], -len(path), path) for path in scores if votes[host, path] >= 2)
+        path = winners[0][2] if winners else best
+        expected.append((number, path, scores[path][1], bool(winners)))
+    assert sum(count >= 2 for count in votes.values()) > 20
+    extracted = extract_main_text(table(spark, values, PAGES))
+    assert rows(extracted, "page_id", "content_path", "text", "by_consensus") == expected
+
+
 def test_odd_rows(spark):
     long = prose(3, 100_000)
     values = [(1, "http://a.example/", None), (2, None, ""), (3, None, "<div><b>" * 30_000 + long), (None, "", "plain")]
-    pages = with_clashes(table(spark, values, PAGES), "text", "host", "paths", "_host", "_paths", "_salt", "_fields")
+    pages = with_clashes(table(spark, values, PAGES), "text", "host", "keys", "_page_key", "_path_key", "_fields")
     found = by_id(extract_main_text(pages), "page_id")
     assert {page_id: row["text"] for page_id, row in found.items()} == {1: "", 2: "", 3: long, None: "plain"}
-    assert (found[1]["content_path"], found[1]["host"], found[1]["_paths"]) == (None, "mine", "mine")
+    assert (found[1]["content_path"], found[1]["host"], found[1]["_path_key"]) == (None, "mine", "mine")
     assert extract_main_text(pages.union(pages)).count() == 8
     assert rows(extract_main_text(table(spark, [], PAGES))) == []
 
