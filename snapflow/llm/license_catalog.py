@@ -1,7 +1,8 @@
 """The sentences by which licences are known, and the order in which each licence has them.
 
 Patterns apply to normalised sentences: lower case, ``licence`` spelt ``license``, single blanks instead of punctuation,
-and without the words ``the`` and ``version``. Licences have their SPDX names.
+and without the words ``the`` and ``version``. Licences have their SPDX names. A group that may repeat without bound is
+possessive, since Java takes a stack frame for each repetition of any other.
 """
 
 from __future__ import annotations
@@ -15,13 +16,26 @@ LEGAL_WORDS = (
     r"|gpl|\bcc(?:0|\W+by)|under\W+(?:the\W+)?(?:mit|bsd|apache|mpl|isc)"
 )
 
-# The words with which a sentence puts a work under licences that it goes on to name.
+_DENIAL = "(?:not|cannot|never|nor|neither|no longer)"
+_UNDENIED = rf"(?<!\b{_DENIAL} (?:(?!only)\w{{1,12}} )?)"
+_GRANTING = (
+    "(?:licensed|released|distributed|published|available|provided|offered|shared|(?:modify|redistribute|use) it"
+    "|licenses this file to you)"
+)
+_BINDING = "(?:governed by|covered by|subject to)"
+
+# The words with which a sentence puts a work under the licences that it names next.
 GRANT = (
-    r"(?:(?<!not |never |no longer )\b(?:licensed|released|distributed|published|available|provided|offered|shared"
-    r"|(?:modify|redistribute|use) it|licenses this file to you) (?:\w+ ){0,4}?under"
-    r"|(?<!not )\b(?:governed by|covered by|subject to)|spdx license identifier|^ ?license)(?: terms of| an?)*"
+    rf"\b(?={_GRANTING}|{_BINDING}){_UNDENIED}(?:{_GRANTING} (?:(?!{_DENIAL} )\w++ ){{0,4}}?under|{_BINDING})"
+    "|spdx license identifier|^ license"
 )
 
+# The words that may stand before and between those names. Any other word ends the list.
+LIST_WORDS = (
+    "a an and or either both under terms conditions provisions of same following license licenses gnu dual free open "
+    r"source software permissive liberal standard style international unported generic universal at your option \d\d?"
+).split()
+
 # Sentences of licence texts, by a phrase that only they have, in the order in which the texts have them.
 SENTENCES = {
     "COPYRIGHT": r"\bcopyright (?:c |copyright )?(?:19|20)\d\d\b",
@@ -43,6 +57,13 @@ SENTENCES = {
     "ZLIB_NOTICE": "this notice may not be removed or altered from any source distribution",
     "UNENCUMBERED": "this is free and unencumbered software",
     "PUBLIC_DOMAIN": r"(?<!not )\b(?:released|placed|dedicated|is|are) (?:in|into|to) public domain\b",
+    "GPL_2_TITLE": "gnu general public license 2 june 1991",
+    "GPL_3_TITLE": "gnu general public license 3 29 june 2007",
+    "LGPL_2_TITLE": "gnu library general public license 2 june 1991",
+    "LGPL_2_1_TITLE": "gnu lesser general public license 2 1 february 1999",
+    "LGPL_3_TITLE": "gnu lesser general public license 3 29 june 2007",
+    "AGPL_3_TITLE": "gnu affero general public license 3 19 november 2007",
+    "APACHE_2_TITLE": "apache license 2 0 january 2004",
     "APACHE_COPY": "you may obtain a copy of license at",
     "APACHE_TERMS": "see license for specific language governing permissions",
     "GNU_DETAILS": r"see gnu (?:\w+ )?general public license for more details",
@@ -54,7 +75,7 @@ SENTENCES = {
 _GNU = {
     "AGPL": ("(?:affero general public license|affero gpl|agpl)", ("3.0",), "copyleft"),
     "LGPL": ("(?:(?:lesser|library) general public license|lesser gpl|lgpl)", ("2.0", "2.1", "3.0"), "weak-copyleft"),
-    "GPL": ("(?<!affero |lesser |library )(?:general public license|gpl)", ("1.0", "2.0", "3.0"), "copyleft"),
+    "GPL": ("(?:general public license|gpl)", ("1.0", "2.0", "3.0"), "copyleft"),
 }
 _CC_TERMS = {
     "BY": "(?:by|attribution)",
@@ -86,6 +107,7 @@ def _creative_commons(terms: str) -> str:
     return rf"(?:cc|creative ?commons(?: org licenses)?) {spelt}(?! (?:{'|'.join(_CC_TERMS.values())})\b)"
 
 
+# A name stands before any other with which it begins.
 FAMILIES = {
     **{name: Family(*family) for name, family in _GNU.items()},
     **{f"CC-{terms}": Family(_creative_commons(terms), _CC_VERSIONS, category) for terms, category in _CC.items()},
@@ -94,21 +116,33 @@ FAMILIES = {
     "MPL": Family("(?:mozilla public license|mpl)", ("1.0", "1.1", "2.0"), "weak-copyleft"),
     "EPL": Family("(?:eclipse public license|epl)", ("1.0", "2.0"), "weak-copyleft"),
     "GFDL": Family("(?:free documentation license|gfdl)", ("1.1", "1.2", "1.3"), "copyleft"),
-    "Artistic": Family("artistic(?= license| [12] )", ("1.0", "2.0"), "weak-copyleft"),
+    "Artistic": Family("artistic(?: license|(?= [12] ))", ("1.0", "2.0"), "weak-copyleft"),
     "BSL": Family("(?:boost software license|bsl(?= 1 0))", ("1.0",), "permissive"),
+    "BSD-4-Clause": Family("(?:bsd 4 clause|4 clause bsd|original bsd)", (), "permissive"),
     "BSD-3-Clause": Family("(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)", (), "permissive"),
     "BSD-2-Clause": Family("(?:bsd 2 clause|2 clause bsd|simplified bsd)", (), "permissive"),
-    "BSD": Family("(?<!clause |new |modified |simplified )bsd(?! [23] clause)", (), "permissive"),
-    "MIT": Family("(?:(?<=^ | or | and )mit|mit(?= (?:style )?license))", (), "permissive"),
+    "0BSD": Family("(?:0bsd|bsd zero clause|zero clause bsd)", (), "permissive"),
+    "BSD": Family("bsd", (), "permissive"),
+    "MIT-0": Family("mit (?:0|no attribution)", (), "permissive"),
+    "MIT": Family("mit", (), "permissive"),
     "ISC": Family("isc", (), "permissive"),
     "Zlib": Family("zlib", (), "permissive"),
     "Unlicense": Family("unlicense", (), "public-domain"),
 }
 
 # Between a licence's name and its version, and after the version of a licence that may be upgraded.
-BEFORE_VERSION = r"(?: (?:public|software|license|[al]?gpl|as published by free software foundation|either|in))*"
+_AFTER_NAME = r"(?: (?:public|software|license|as published by free software foundation|either|in)\b)*+"
+BEFORE_VERSION = rf"(?:(?<=general public license) [al]?gpl\b)?{_AFTER_NAME}"
 OR_LATER = r"\bor (?:at your option )?(?:any )?(?:later|newer)\b"
 
+# One licence with its version, and the licences that a sentence grants: after a grant, or as in "is MIT licensed".
+NAME = (
+    rf"\b(?:{'|'.join(family.pattern for family in FAMILIES.values())})\b"
+    rf"(?:{BEFORE_VERSION}(?: \d\b(?! clause)){{1,2}})?(?: only\b|(?: of)?{BEFORE_VERSION} {OR_LATER})?"
+)
+_LIST = rf"(?: (?:{NAME}|{'|'.join(LIST_WORDS)})\b)++"
+GRANTED_LIST = rf"(?:{GRANT}|^(?={_LIST} licensed $)|\b(?:is|are)(?={_LIST} licensed ))({_LIST})"
+
 # From the most restrictive to the least.
 CATEGORIES = (
     "proprietary", "non-commercial", "no-derivatives", "copyleft", "weak-copyleft", "permissive", "public-domain"
@@ -150,6 +184,13 @@ RULES = (
     Rule("0BSD", "permissive", "ISC_GRANT NO_WARRANTY"),
     Rule("Zlib", "permissive", "ZLIB_GRANT ZLIB_ORIGIN ZLIB_ALTERED ZLIB_NOTICE"),
     Rule("Unlicense", "public-domain", "UNENCUMBERED PUBLIC_DOMAIN"),
+    Rule("GPL-2.0-only", "copyleft", "GPL_2_TITLE"),
+    Rule("GPL-3.0-only", "copyleft", "GPL_3_TITLE"),
+    Rule("LGPL-2.0-only", "weak-copyleft", "LGPL_2_TITLE"),
+    Rule("LGPL-2.1-only", "weak-copyleft", "LGPL_2_1_TITLE"),
+    Rule("LGPL-3.0-only", "weak-copyleft", "LGPL_3_TITLE"),
+    Rule("AGPL-3.0-only", "copyleft", "AGPL_3_TITLE"),
+    Rule("Apache-2.0", "permissive", "APACHE_2_TITLE"),
     *_named_rules(),
     Rule("LicenseRef-Public-Domain", "public-domain", "PUBLIC_DOMAIN", fallback=True),
     Rule("LicenseRef-All-Rights-Reserved", "proprietary", "RESERVED", fallback=True),

@@ -21,8 +21,12 @@ _SENTENCE_END = (
     r"|\n[^\w\n]*+\n"
     r"|\n(?=[^\w\n]*+(?:spdx-)?licen[cs]e[\w-]*+:)"
 )
+# A tag with a value also ends with its line.
+_TAG_LINE = r"(?im)(?:^[^\w\r\n\x85\u2028\u2029]*+licen[cs]e|spdx-license-identifier):[^\w\n]*+\w.*+"
 
 _NORMALISATION = (
+    ("<[^<>]{0,200}+>", " "),
+    (r"n['’]t\b", " not"),
     ("licenc", "licens"),
     ("©", " copyright "),
     (r"(?<=\d)\+", " or later "),
@@ -40,8 +44,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = catalog.RULES) -> Dat
     * ``license`` and ``category``: those of the most restrictive one, of several such the first. Without any the
       licence is null, and the category ``unknown`` if there are legal sentences, else ``none``.
 
-    A licence that is only mentioned, or denied, does not count. A null or empty text has no sentences. Repeated rows
-    are scanned one by one, and no rows give no rows.
+    A licence that is only mentioned, or denied, does not count. A null or empty text has no sentences, and one of any
+    length takes time in proportion to it. Repeated rows are scanned one by one, and no rows give no rows.
     """
     fitting = free_name(docs, "_fitting")
     rows = docs.withColumn("sentence_ids", _sentence_ids(F.col("text")))
@@ -59,34 +63,41 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = catalog.RULES) -> Dat
 
 
 def _sentence_ids(text: Column) -> Column:
-    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(catalog.LEGAL_WORDS))
+    sentences = F.split(F.regexp_replace(text, _TAG_LINE, "$0\n\n"), _SENTENCE_END)
+    legal = F.filter(sentences, lambda sentence: sentence.rlike(catalog.LEGAL_WORDS))
     ids = F.flatten(F.transform(F.transform(legal, _normalised), _identify))
     return F.when(text.rlike(catalog.LEGAL_WORDS), ids).otherwise(F.array().cast("array<string>"))
 
 
 def _normalised(sentence: Column) -> Column:
-    sentence = F.concat(F.lower(sentence), F.lit(" "))
+    sentence = F.concat(F.lit(" "), F.lower(sentence), F.lit(" "))
     for pattern, replacement in _NORMALISATION:
         sentence = F.regexp_replace(sentence, pattern, replacement)
     return sentence
 
 
 def _identify(sentence: Column) -> Column:
-    """One sentence can hold several clauses, or grant several licences."""
-    known = F.array(*(F.when(sentence.rlike(pattern), name) for name, pattern in catalog.SENTENCES.items()))
-    granted = F.flatten(F.transform(F.regexp_extract_all(sentence, F.lit(f"{catalog.GRANT}( .*)")), _named_licenses))
-    return F.split(F.coalesce(F.nullif(F.array_join(F.concat(known, granted), " "), F.lit("")), F.lit(UNKNOWN)), " ")
+    """One sentence can hold several clauses, or grant several licences. They are given in its order."""
+    lists = F.regexp_extract_all(sentence, F.lit(catalog.GRANTED_LIST))
+    names = F.regexp_extract_all(F.concat(F.array_join(lists, " ,"), F.lit(" ")), F.lit(f"{catalog.NAME} "), 0)
+    clauses = {pattern: F.lit(name) for name, pattern in catalog.SENTENCES.items()}
+    clauses[catalog.GRANTED_LIST] = F.array_join(F.transform(names, _granted_ids), " ")
+    placed = (
+        F.struct(F.regexp_instr(sentence, F.lit(pattern)).alias("place"), ids.alias("ids"))
+        for pattern, ids in clauses.items()
+    )
+    found = F.sort_array(F.filter(F.array(*placed), lambda clause: (clause.place > 0) & (clause.ids != "")))
+    return F.split(F.regexp_replace(F.array_join(found.ids, " "), "^$", UNKNOWN), " ")
 
 
-def _named_licenses(names: Column) -> Column:
+def _granted_ids(name: Column) -> Column:
     ids = []
-    for name, family in catalog.FAMILIES.items():
-        stated = rf"\b{family.pattern}{catalog.BEFORE_VERSION} "
-        versions = (F.when(names.rlike(stated + _version_pattern(number)), f"-{number}") for number in family.versions)
-        identifier = F.concat(F.lit(f"UNDER_{name}"), F.coalesce(*versions, F.lit("")))
-        is_named = names.rlike(rf"\b{family.pattern}\b")
-        ids += [F.when(is_named, identifier), F.when(is_named & names.rlike(catalog.OR_LATER), "OR_LATER")]
-    return F.array(*ids)
+    for family_name, family in catalog.FAMILIES.items():
+        stated = rf"^{family.pattern}{catalog.BEFORE_VERSION} "
+        versions = (F.when(name.rlike(stated + _version_pattern(number)), f"-{number}") for number in family.versions)
+        identifier = F.concat(F.lit(f"UNDER_{family_name}"), F.coalesce(*versions, F.lit("")))
+        ids.append(F.when(name.rlike(rf"^{family.pattern}\b"), identifier))
+    return F.concat_ws(" ", F.coalesce(*ids), F.when(name.rlike(catalog.OR_LATER), "OR_LATER"))
 
 
 def _version_pattern(number: str) -> str:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from snapflow.llm import queries
-from snapflow.llm.license_catalog import Rule
+from snapflow.llm.license_catalog import RULES, Rule
 from snapflow.llm.licenses import scan_licenses
 from tests.compare import rows
 from tests.llm.corpus import by_id, prose, run_sql, table, with_clashes
@@ -44,7 +46,7 @@ NOTICES = {
     "Distributed under GPLv3.": ["GPL-3.0-only"],
     "Available under the GPL": ["GPL"],
     "// SPDX-License-Identifier: GPL-2.0+\nint main;": ["GPL-2.0-or-later"],
-    "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
     "Name: tool\nLicence: BSD-3-Clause": ["BSD-3-Clause"],
     'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file.': ["Apache-2.0"],
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. More.": ["MPL-2.0"],
@@ -55,6 +57,18 @@ NOTICES = {
     "This is not licensed under the MIT License.": [],
     "We compared the GNU General Public License with the Apache License.": [],
     "Er kam mit der Bahn.": [],
+    "Licensed under the MIT License, not the GPL.": ["MIT"],
+    "This project isn't licensed under the GPL.": [],
+    "It may not be distributed under the GPL, but is available under the Artistic License 2.0.": ["Artistic-2.0"],
+    "License: MIT\nDepends on zlib and the GPL tool readline": ["MIT"],
+    "License: MIT\nzlib is needed": ["MIT"],
+    "License:\n  ISC": ["ISC"],
+    "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    "SPDX-License-Identifier: (GPL-2.0-only OR 0BSD) AND LGPL-2.1+": ["GPL-2.0-only", "0BSD", "LGPL-2.1-or-later"],
+    "This project is MIT licensed.": ["MIT"],
+    "This project is not GPL-licensed. GPL-licensed tools are needed.": [],
+    "Licensed under the Apache License, Version 2.0 <LICENSE-APACHE> or the MIT license.": ["Apache-2.0", "MIT"],
+    "  GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Copyright (C) 2007": ["GPL-3.0-only"],
 }
 
 
@@ -79,6 +93,70 @@ def test_earlier_rules_use_up_their_sentences(spark):
     assert [scan_licenses(docs, order).first().licenses for order in (rules, rules[::-1])] == [["short"], ["long"]]
 
 
+def plain_licenses(sentence_ids: list[str]) -> list[str]:
+    """Each rule in turn takes the leftmost runs of its sentences that no earlier rule has taken."""
+    left, fitting = list(sentence_ids), {}
+    for rule in RULES:
+        wanted = rule.sentences.split()
+        for place in range(len(left)):
+            if left[place : place + len(wanted)] == wanted:
+                left[place : place + len(wanted)], fitting[place] = [None] * len(wanted), rule
+    rules = [rule for _, rule in sorted(fitting.items())]
+    return list(dict.fromkeys(rule.license for rule in [rule for rule in rules if not rule.fallback] or rules))
+
+
+def test_generated_notices_have_their_sentences_and_the_licences_of_a_plain_matcher(spark):
+    names = {
+        "the MIT licence": ["UNDER_MIT"],
+        "a 3-clause BSD license": ["UNDER_BSD-3-Clause"],
+        "the GNU LGPL v2.1 or later": ["UNDER_LGPL-2.1", "OR_LATER"],
+        "GPLv3": ["UNDER_GPL-3.0"],
+        "the Mozilla Public License": ["UNDER_MPL"],
+        "CC BY-NC-SA 4.0": ["UNDER_CC-BY-NC-SA-4.0"],
+    }
+    clauses = {
+        "COPYRIGHT RESERVED BSD_GRANT BSD_SOURCE": BSD_GRANT + BSD_SOURCE,
+        "BSD_BINARY": BSD_BINARY,
+        "BSD_ENDORSEMENT": BSD_ENDORSEMENT,
+        "MIT_GRANT": MIT_GRANT,
+        "MIT_NOTICE": MIT_NOTICE,
+        "NO_WARRANTY": AS_IS,
+        "": "Plain prose.",
+    }
+    dice = random.Random(1)
+
+    def sentence() -> tuple[str, list[str]]:
+        granted, (ids, clause) = dice.sample(list(names), dice.randint(1, 3)), dice.choice(list(clauses.items()))
+        listed = dice.choice([" or ", ", and "]).join(granted)
+        aside = dice.choice(["", ", not zlib", ", unlike the GPL"])
+        grant = dice.choice(["It is released under {}{}.", "License: {}{}", "Use is governed by {}{}."])
+        return dice.choice(
+            [
+                *[(clause, ids.split())] * 4,
+                (grant.format(listed, aside), [name for written in granted for name in names[written]]),
+                (f"It {dice.choice(['was never', 'isn’t'])} licensed under {listed}.", ["UNKNOWN"]),
+            ]
+        )
+
+    notices = [[sentence() for _ in range(8)] for _ in range(300)]
+    found = by_id(scan_licenses(table(spark, enumerate("\n\n".join(text for text, _ in notice) for notice in notices))))
+    for number, notice in enumerate(notices):
+        sentence_ids = [name for _, ids in notice for name in ids]
+        assert found[number]["sentence_ids"] == sentence_ids
+        assert found[number]["licenses"] == plain_licenses(sentence_ids)
+
+
+def test_endless_repetitions_neither_overflow_the_stack_nor_take_quadratic_time(spark):
+    texts = {
+        "Licensed under" + " a" * 1_000_000 + " MIT License": ["MIT"],
+        "Licensed under the GPL" + " license" * 50_000 + " 2": ["GPL-2.0-only"],
+        "Licensed under " + "gpl " * 50_000: ["GPL"],
+        "License: " + "MIT or " * 50_000: ["MIT"],
+        "licensed is " * 50_000 + "<\r" * 50_000: [],
+    }
+    assert rows(scan_licenses(table(spark, enumerate(texts))), "doc_id", "licenses") == list(enumerate(texts.values()))
+
+
 def test_odd_rows(spark):
     mixed = "Released under the MIT License. Licensed under CC BY-NC 4.0. Licensed under CC BY-NC-SA 3.0."
     values = [(1, None), (2, ""), (3, mixed), (3, mixed), (None, f"{prose(1, 100_000)} all rights reserved")]
