@@ -7,7 +7,7 @@ import io
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, repeat
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from snapflow.llm.warc_format import FramingError, base32_sha1, http_payload, number_in, parse_records
-from snapflow.operators.keyed import first_by, split_join
+from snapflow.operators.keyed import first_by, split_join, summarize
 from snapflow.sources.folders import materialize
 from snapflow.sources.named_files import open_store
 
@@ -54,6 +54,7 @@ def read_warc(spark: SparkSession, folder: str, keep_payloads: bool = True) -> D
     Damage never fails the job. The status is ``ok``, or else one of these, of which only the last has a payload:
     ``missing_segment``, ``conflicting_segments`` (equal copies of a segment are fine), ``length_mismatch``,
     ``broken_chunks``, ``unreadable`` (one row for the rest of a file) and ``digest_mismatch``. No files give no rows.
+    A record that is stored several times is returned as many times; a segmented one, as often as its first segment.
 
     Files are streamed, and only segments are shuffled. A task holds one record at a time.
     """
@@ -62,10 +63,11 @@ def read_warc(spark: SparkSession, folder: str, keep_payloads: bool = True) -> D
     scanned = materialize(files.mapInArrow(partial(_scan, keep_payloads), from_arrow_schema(_RECORD_OR_SEGMENT)))
 
     segments = scanned.where("origin_id IS NOT NULL").select("origin_id", "number", "block", "path", "fields")
-    distinct = first_by(segments.withColumn("version", F.xxhash64("block")), ["origin_id", "number", "version"], "path")
+    taken = (f"min_by({name}, path) AS {name}" for name in ("block", "path", "fields"))
+    distinct = summarize(segments, ["origin_id", "number", "xxhash64(block) AS version"], *taken, "count(*) AS copies")
     ordered = distinct.repartition("origin_id").sortWithinPartitions("origin_id", "number")
     joined = ordered.mapInArrow(partial(_reassemble, keep_payloads), from_arrow_schema(_RECORD))
-    return scanned.where("origin_id IS NULL").select(*_RECORD.names).union(joined)
+    return scanned.where("origin_id IS NULL").select(*_RECORD.names).union(materialize(joined))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -111,8 +113,9 @@ def _scan_file(path: str, keep_payloads: bool) -> Iterator[dict]:
 
 def _reassemble(keep_payloads: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     segments = (segment for batch in batches for segment in batch.to_pylist(maps_as_pydicts="strict"))
-    records = (_joined(list(parts), keep_payloads) for _, parts in groupby(segments, itemgetter("origin_id")))
-    return _in_batches(records, _RECORD)
+    records = (list(parts) for _, parts in groupby(segments, itemgetter("origin_id")))
+    copies = (repeat(_joined(parts, keep_payloads), parts[0]["copies"]) for parts in records)
+    return _in_batches(chain.from_iterable(copies), _RECORD)
 
 
 def _joined(parts: list[dict], keep_payloads: bool) -> dict:

@@ -50,7 +50,8 @@ def write_warc(
     The payload is the whole html in UTF-8, and empty for null. Of the pages with one payload of at least
     ``min_revisit_bytes``, that with the largest id is the response and the others revisit it. A row without an id is
     always a response, and a null url leaves its field out; blanks and control characters in a url are percent-encoded.
-    A repeated row is written again under the same record id. Other columns are ignored, and no rows give no files.
+    A row that is repeated in id, url and html is the same record, which is written, and read back, as many times.
+    Other columns are ignored, and no rows give no files.
 
     Each record is a gzip member of its own. Every task writes its own files, and a retried one the same again.
     """
@@ -63,9 +64,10 @@ def write_warc(
     stamp = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     with folders.Scratch(spark) as scratch:
-        digests = scratch.keep(pages.where(f"length(payload) >= {min_revisit_bytes}").select("page_id", "sha1"))
-        copied = summarize(digests, "sha1", "max(page_id) AS refers_to", "count(*) AS copies").where("copies > 1")
-        revisits = split_join(digests, copied.drop("copies"), "sha1", where="page_id < refers_to").distinct()
+        digests = scratch.keep(pages.where(f"length(payload) >= {min_revisit_bytes}").drop("payload"))
+        payloads = summarize(digests, "sha1", "max(struct(page_id, url)) AS refers_to", "count(*) AS copies")
+        copied = payloads.where("copies > 1").drop("copies")
+        revisits = split_join(digests.drop("url"), copied, "sha1", where="page_id < refers_to.page_id").distinct()
         records = pages.join(scratch.keep(revisits), ["page_id", "sha1"], "left").selectExpr(
             "page_id", "url", "sha1", "refers_to", "if(refers_to IS NULL, payload, NULL) AS payload"
         )
@@ -98,10 +100,10 @@ def _until_full(members: Iterator[bytes], room: int) -> Iterator[bytes]:
 
 
 def _records(
-    layout: Layout, stamp: str, page_id: int | None, url: str | None, sha1: str, refers_to: int | None, payload: bytes
+    layout: Layout, stamp: str, page_id: int | None, url: str | None, sha1: str, refers_to: dict | None, payload: bytes
 ) -> Iterator[bytes]:
     """One page as a revisit, as a response, or as a response and its continuations."""
-    record_id = _record_id(page_id, sha1)
+    record_id = _record_id(sha1, page_id, url)
     target = url and _NOT_IN_FIELDS.sub(lambda found: f"%{ord(found[0]):02X}", url)
     origin = {"WARC-Date": stamp, "WARC-Target-URI": target}
     fields = {
@@ -113,7 +115,8 @@ def _records(
         "Content-Type": "application/http; msgtype=response",
     }
     if refers_to is not None:
-        revisit = {"WARC-Type": "revisit", "WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": _record_id(refers_to, sha1)}
+        response_id = _record_id(sha1, **refers_to)
+        revisit = {"WARC-Type": "revisit", "WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": response_id}
         yield format_record(fields | revisit, _HTTP_HEAD)
         return
     block, size = _HTTP_HEAD + chunked(payload, layout.chunk_bytes), layout.segment_bytes
@@ -121,7 +124,7 @@ def _records(
     for number, start in enumerate(range(size, len(block), size), 2):
         continuation = {
             "WARC-Type": "continuation",
-            "WARC-Record-ID": _record_id(page_id, sha1, number),
+            "WARC-Record-ID": _record_id(sha1, page_id, url, number),
             **origin,
             "WARC-Segment-Origin-ID": record_id,
             "WARC-Segment-Number": number,
@@ -130,5 +133,5 @@ def _records(
         yield format_record(continuation, block[start : start + size])
 
 
-def _record_id(page_id: int | None, sha1: str, segment: int = 1) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{sha1}/{segment}')}>"
+def _record_id(sha1: str, page_id: int | None, url: str | None, segment: int = 1) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{sha1}/{segment}/{url!a}')}>"

@@ -70,6 +70,15 @@ def test_odd_pages_round_trip_through_segments_in_many_files(spark, tmp_path):
         write_warc(pages, str(folder))
 
 
+def test_repeated_rows_come_back_alike_with_and_without_segments(spark, tmp_path):
+    values = [
+        (page_id, url, "x" * size) for size in (100, 20_000) for page_id in (size, None) for url in ("u", "u", "other")
+    ]
+    write_warc(table(spark, values, PAGES), str(tmp_path / "archives"))
+    expected = Counter((page_id, "response", None, html, url, "ok") for page_id, url, html in values)
+    assert Counter(read_back(spark, tmp_path / "archives")) == expected
+
+
 def test_a_hot_payload_is_stored_once_but_a_small_one_every_time(spark, tmp_path):
     pages = table(spark, [(number, "u", "tiny" if number % 3 else "large") for number in range(900)], PAGES)
     write_warc(pages, str(tmp_path / "archives"), min_revisit_bytes=5)
