@@ -18,6 +18,7 @@ from snapflow.llm.neighbours import build_index, nearest_neighbours
 from snapflow.llm.sharding import write_shards
 from snapflow.llm.substring_dedup import remove_repeats
 from snapflow.llm.url_filter import UrlRule, judge_urls, train_url_model
+from snapflow.llm.url_labels import starter_labels
 from snapflow.llm.warc_reader import read_warc, resolve_revisits
 from snapflow.llm.warc_writer import write_warc
 from snapflow.sources.folders import new_shared_folder
@@ -30,6 +31,13 @@ HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
 # Language and source are left out on purpose: a classifier that sees them learns to reject whole languages and sites.
 QUALITY_METADATA = ("floor(log2(n_chars))",)
 
+URL_RULES = (
+    UrlRule("block", "net", "/"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables."""
@@ -80,9 +88,10 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def url_verdicts(pages: DataFrame, labelled: DataFrame, rules: Sequence[UrlRule] = ()) -> DataFrame:
-    """Per page, whether its url is allowed, by the rules or else by a model learnt from the labelled urls."""
-    judged = judge_urls(pages.select("page_id", "url"), train_url_model(labelled), rules)
+def url_verdicts(spark: SparkSession, data_dir: str, rules: DataFrame | Sequence[UrlRule] = URL_RULES) -> DataFrame:
+    """Per page, whether its url is allowed, by the rules or else by a model learnt from the starter labels."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, train_url_model(starter_labels(spark)), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

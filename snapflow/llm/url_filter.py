@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -13,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.llm.urls import url_host, url_path
-from snapflow.operators.keyed import free_name
-from snapflow.sources.folders import Scratch
+from snapflow.operators.keyed import free_name, lookup, summarize
+from snapflow.sources.folders import Scratch, materialize
 
 
 class UrlRule(NamedTuple):
@@ -27,10 +29,13 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class NGrams:
-    """The features of a url: its runs of ``sizes`` characters in any case, those of host and path kept apart."""
+    """The features of a url: its runs of ``sizes`` characters in any case, those of host and path kept apart.
+
+    Both ends of either, and all punctuation, count as one blank, so that a word looks the same wherever it stands.
+    """
 
     sizes: tuple[int, ...] = (3, 4, 5)
-    buckets: int = 2**16
+    buckets: int = 2**18
 
     def with_vector(self, urls: DataFrame, name: str) -> DataFrame:
         """Add the features of ``url`` as a vector of length 1, so that a long url weighs no more than a short one."""
@@ -40,7 +45,7 @@ class NGrams:
         return Normalizer(inputCol=hashed, outputCol=name).transform(urls).drop(grams, hashed)
 
     def _of(self, kind: str, part: Column) -> Column:
-        framed = F.concat(F.lit("^"), F.lower(part), F.lit("$"))
+        framed = F.regexp_replace(F.concat(F.lit(" "), F.lower(part), F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
         grams = F.concat(*(F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{size}}})).")) for size in self.sizes))
         return F.transform(grams, lambda gram: F.concat(F.lit(kind), gram))
 
@@ -64,7 +69,7 @@ class UrlModel:
 
 
 def train_url_model(
-    labelled: DataFrame, features: NGrams = NGrams(), penalty: float = 1e-4, max_examples: int = 200_000
+    labelled: DataFrame, features: NGrams = NGrams(), penalty: float = 1e-6, max_examples: int = 200_000
 ) -> UrlModel:
     """Fit to at most ``max_examples`` distinct rows of ``url`` and boolean ``blocked``, chosen by their hash.
 
@@ -82,24 +87,47 @@ def train_url_model(
         return UrlModel(features, regression.setPredictionCol("").setRawPredictionCol(""), base_rate)
 
 
-def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, model: UrlModel, rules: DataFrame | Sequence[UrlRule] = (), threshold: float = 0.5
+) -> DataFrame:
     """Add ``host``, ``path``, ``block_score``, ``rule`` and ``verdict`` to each row, in place of columns so named.
 
-    The longest rule that fits decides; of equally long ones that with the longer host, then the one that blocks.
-    Without a rule, a score of ``threshold`` or more blocks. A null url, like one without ``://``, has an empty host and
-    path and is scored as such. Urls of any length are read whole, and repeated rows are judged one by one. Nothing is
-    shuffled, so a host may hold any share of the rows.
+    ``rules`` may be a table of any size with the fields of :class:`UrlRule`. The longest rule that fits decides; of
+    equally long ones that with the longer host, then the one that blocks. Without a rule, a score of ``threshold`` or
+    more blocks. A null url, like one without ``://``, has an empty host and path and is scored as such. Urls of any
+    length are read whole, repeated rows are judged one by one, and no rows give no rows.
+
+    The pages are shuffled only if the urls that have a rule are too many to broadcast, and then not by their host.
     """
-    rows = model.with_score(pages).withColumns({"host": url_host("url"), "path": url_path("url")})
-    ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
+    if not isinstance(rules, DataFrame):
+        columns = {name: pa.array([getattr(rule, name) for rule in rules], pa.string()) for name in UrlRule._fields}
+        rules = pages.sparkSession.createDataFrame(pa.table(columns))
+    url_key, ruling = free_name(pages, "_url_key"), free_name(pages, "_ruling")
+    rows = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
+    rows = rows.withColumn(url_key, F.unhex(F.md5(F.concat("host", "path"))))
+    rulings = materialize(_rulings(rows.selectExpr(f"{url_key} AS url_key", "host", "path"), rules))
+    scored = model.with_score(lookup(rows, rulings.toDF(url_key, ruling), url_key, "left"))
     by_score = F.when(F.col("block_score") >= threshold, "block").otherwise("allow")
-    names = (F.when(_fits(rule), rule.host + rule.path) for rule in ranked)
-    verdicts = (F.when(_fits(rule), rule.verdict) for rule in ranked)
-    return rows.withColumns(
-        {"rule": F.coalesce(*names, F.lit(None).cast("string")), "verdict": F.coalesce(*verdicts, by_score)}
-    )
+    verdicts = {"rule": F.col(ruling).rule, "verdict": F.coalesce(F.col(ruling).verdict, by_score)}
+    return scored.withColumns(verdicts).drop(url_key, ruling)
 
 
-def _fits(rule: UrlRule) -> Column:
-    host = rule.host.encode().lower().decode()
-    return ((F.col("host") == host) | F.col("host").endswith(f".{host}")) & F.col("path").startswith(rule.path)
+def _rulings(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The deciding rule of each url that has one.
+
+    A url is tried under each of its domains, with its path cut to each length that a rule of that domain has. So rules
+    are met by equality, however many one domain has.
+    """
+    rules = rules.select(
+        F.translate("host", ascii_uppercase, ascii_lowercase).alias("domain"),
+        F.coalesce("path", F.lit("")).alias("prefix"),
+        "verdict",
+    )
+    rules = summarize(rules, ["domain", "prefix"], "max(verdict) AS verdict")
+    deepest = rules.selectExpr("max(size(split(domain, '[.]')))").first()[0] or 1
+    depths = f"sequence(1, size(split(host, '[.]', {deepest})))"
+    tried = urls.selectExpr("*", f"explode(transform({depths}, depth -> substring_index(host, '.', -depth))) AS domain")
+    lengths = rules.selectExpr("domain", "length(prefix) AS prefix_length").distinct()
+    cut = lookup(tried, lengths, "domain").selectExpr("url_key", "domain", "left(path, prefix_length) AS prefix")
+    ruling = "max(struct(length(domain || prefix), length(domain), domain || prefix AS rule, verdict)) AS ruling"
+    return summarize(lookup(cut, rules, ["domain", "prefix"]), "url_key", ruling)

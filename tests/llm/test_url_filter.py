@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 import pytest
+from pyspark.ml.feature import HashingTF
 
+from snapflow.llm import queries
 from snapflow.llm.url_filter import UrlRule, judge_urls, train_url_model
+from snapflow.llm.url_labels import LOOKALIKE_WORDS, starter_labels
 from tests.compare import rows
 from tests.llm.corpus import table, with_clashes, words
 
@@ -56,10 +62,66 @@ def test_the_longest_rule_overrules_the_model(spark, model):
     assert rows(judged, "url", "host", "path", "rule", "verdict") == sorted(cases)
 
 
+def test_scores_equal_a_plain_sum_over_the_n_grams(spark, model):
+    bucket_of, weights = HashingTF(numFeatures=model.features.buckets).indexOf, model.regression.coefficients
+
+    def plain_score(host: str, path: str) -> float:
+        framed = {kind: re.sub(r"[\W_]+", " ", f" {part.lower()} ") for kind, part in (("h", host), ("p", path))}
+        buckets = {
+            bucket_of(kind + text[first : first + size])
+            for kind, text in framed.items()
+            for size in (3, 4, 5)
+            for first in range(len(text) - size + 1)
+        }
+        margin = sum(weights[bucket] for bucket in buckets) / math.sqrt(len(buckets) or 1) + model.regression.intercept
+        return 1 / (1 + math.exp(-margin))
+
+    urls = table(spark, [*made_up_urls(3, 1), ("http://É.example/aaaaaa", None), (None, None)], LABELLED)
+    for host, path, score in rows(judge_urls(urls, model), "host", "path", "block_score"):
+        assert score == pytest.approx(plain_score(host, path))
+
+
+def test_a_hundred_thousand_rules_of_which_half_have_one_host(spark, model):
+    rules = spark.range(100_000).selectExpr(
+        "'block' AS verdict",
+        "IF(id % 2 = 0, 'Big.example', id || '.example') AS host",
+        "IF(id % 2 = 0, '/user/' || id || '/', NULL) AS path",
+    )
+    forms = "array('http://m.big.example/user/' || id || '/x', 'http://www.' || id || '.example/')"
+    judged = judge_urls(spark.range(99_000, 101_000).selectExpr("id", f"explode({forms}) AS url"), model, rules)
+    expected = [(n, f"{n}.example" if n % 2 else f"big.example/user/{n}/") for n in range(99_000, 100_000)]
+    assert rows(judged.where("rule IS NOT NULL"), "id", "rule") == expected
+
+
+def test_the_starter_model_tells_unwanted_words_from_their_lookalikes(spark):
+    by_hand = [
+        ("http://gambling.example.com", True),
+        ("http://sex.example.com/nude", True),
+        ("http://bugtracker.example.org", False),
+        ("http://www.essex.example.org/roads", False),
+    ]
+    held_out = starter_labels(spark, 3000, seed=2).union(table(spark, by_hand, LABELLED))
+    judged = rows(judge_urls(held_out, train_url_model(starter_labels(spark))), "url", "blocked", "verdict")
+    is_right = {url: blocked == (verdict == "block") for url, blocked, verdict in judged}
+    unwanted = [is_right[url] for url, blocked, _ in judged if blocked]
+    lookalikes = [right for url, right in is_right.items() if set(re.split(r"\W", url)) & set(LOOKALIKE_WORDS)]
+    assert all(sum(kind) >= 0.95 * len(kind) > 900 for kind in (unwanted, lookalikes))
+    assert all(is_right[url] for url, _ in by_hand)
+
+
+def test_page_urls_get_their_rule_or_else_the_verdict_that_their_host_deserves(spark, data_root):
+    verdicts = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    for page in queries.url_verdicts(spark, f"{data_root}/sf0.1").collect():
+        fitting = [rule for rule in verdicts if f".{rule}" in f".{page.host}{page.path}"]
+        assert page.rule == max(fitting, key=len, default=None)
+        is_unwanted = re.search("casino|pills|bets|adult|spam|ads-", page.host)
+        assert page.verdict == verdicts.get(page.rule, "block" if is_unwanted else "allow"), page
+
+
 def test_odd_rows(spark, model):
     long = "/" + "a\n" * 100_000
     urls = table(spark, [(None,), (None,), ("",), ("no.scheme/x",), ("://",), (f"x://u@h:80{long}",)], "url STRING")
-    urls = with_clashes(urls, "host", "Verdict", "rule", "_grams", "_vector", "features", "prediction", "probability")
+    urls = with_clashes(urls, "host", "Verdict", "rule", "_grams", "_ruling", "features", "prediction", "probability")
     judged = judge_urls(urls, model).toArrow()
     assert rows(judged, "host", "path", "prediction") == [("", "", "mine")] * 5 + [("u@h:80", long, "mine")]
     assert len(set(rows(judged, "host", "block_score", "verdict"))) == 2
