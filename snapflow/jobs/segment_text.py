@@ -13,21 +13,18 @@ from snapflow.jobs.run import Run
 from snapflow.operators.keyed import history_of, lookup, rows_with_keys
 from snapflow.operators.line_index import (
     indexed_files,
-    lines_by_segment,
-    lines_of_pieces,
+    lines_of_segments,
     measure_pieces,
     pieces_of_segments,
     place_pieces,
 )
-from snapflow.operators.observed import Totals
 from snapflow.operators.skipping import cover_of
-from snapflow.session import tasks_for
 from snapflow.sources.byte_ranges import read_range_lines, split_ranges
 from snapflow.sources.store import Store
 
 WORKING = "working"
 
-# It is given rows of ``line_id`` and ``line_text`` with the columns of their segment.
+# It is given rows of ``line_id`` and ``line_text`` with the columns of their segment, and keeps the ids.
 Parser = Callable[[DataFrame], DataFrame]
 
 # It is given segments with their ``total_segments``, and returns what the parser makes of their lines, stored.
@@ -57,12 +54,9 @@ def parse_indexed(run: Run, segments: DataFrame, parse: Parser) -> DataFrame:
     """
     for _ in range(2):
         index = index_snapshots(run, segments)
-        promised = Totals(lines="sum(line_count)", size="sum(size_bytes)")
-        found = Totals(lines="count(*)", size="sum(line_bytes)")
-        pieces = run.keep(promised.of(pieces_of_segments(index, segments)))
-        lines = lines_of_pieces(run.inputs.snapshot_lines, pieces, tasks_for(run.inputs.spark, promised.get()["size"]))
-        parsed = run.keep(parse(lines_by_segment(found.of(lines))))
-        if found.get() == promised.get():
+        pieces = run.keep(pieces_of_segments(index, segments))
+        parsed = run.keep(parse(lines_of_segments(run.inputs.snapshot_lines, pieces)))
+        if parsed.where("line_id IS NULL").isEmpty():
             return parsed
         run.store.line_index.remove(indexed_files(index).join(segments, "snapshot_id", "left_semi"))
     raise RuntimeError("The lines of these snapshots changed while they were read")

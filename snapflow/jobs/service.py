@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapflow.functions.rule import quoted
 from snapflow.functions.times import instant
+from snapflow.jobs.backlog import open_messages
 from snapflow.jobs.copy_stages import await_copy, copy_blocks, start_copy
 from snapflow.jobs.dead_letters import store_dead_letters
 from snapflow.jobs.grooming import remove_expired
@@ -51,7 +51,8 @@ def resume(
     store = Store.continuing(inputs, output_dir, STORED_STATE)
     with Run(inputs, store, now, replace(options, final_failures=True)) as run:
 
-        def still_open(queue: DataFrame) -> DataFrame:
+        def still_open(stage: str) -> DataFrame:
+            queue = _as_messages(stage, store.queue(stage).read())
             closed = store.attempts.read().where(f"outcome != '{NOT_READY}' OR worker = {quoted(run.run_id)}")
             return run.keep(queue.join(closed, "message_id", "left_anti"))
 
@@ -73,14 +74,23 @@ def serve_once(inputs: Inputs, store: Store, now: datetime, options: Options = O
     options = replace(options, sidecars=sidecars_in_force(updates, options.sidecars))
     with Scratch(inputs.spark) as scratch:
         settings = scratch.keep(settings_for_queued_work(inputs.type_settings, updates))
+        queues = {}
         with Run(inputs, store, now, options, settings) as run:
-            _work_queues(run, partial(_take_due, run, store.attempts.read()))
 
-        exhausted = exhausted_messages(store.attempts.read(), policies)
-        exhausted = scratch.keep(exhausted.join(store.dead_letters.read(), "message_id", "left_anti"))
+            def due(stage: str) -> DataFrame:
+                queues[stage] = queue = open_messages(store, stage)
+                attempts = history_of(queue, store.attempts.read(), "snapshot_id")
+                return _take_due(run, attempts, _as_messages(stage, queue))
+
+            _work_queues(run, due)
+
+        notifications, later_stages = queues.pop(START_COPY), stack(*queues.values())
+        snapshots = notifications.select("snapshot_id").union(later_stages.select("snapshot_id"))
+        attempts = history_of(snapshots, store.attempts.read(), "snapshot_id")
+        letters = history_of(snapshots, store.dead_letters.read(), "snapshot_id")
+        exhausted = scratch.keep(exhausted_messages(attempts, policies).join(letters, "message_id", "left_anti"))
         if not exhausted.isEmpty():
-            later_stages = stack(*(store.queue(stage).read() for stage in STAGES[1:]))
-            store_dead_letters(store, all_dead_letters(store.queue(START_COPY).read(), later_stages, exhausted))
+            store_dead_letters(store, all_dead_letters(notifications, later_stages, exhausted))
 
         expired = scratch.keep(container_verdicts(store.blobs.read(), settings, now).where("verdict = 'removed'"))
         if not expired.isEmpty():
@@ -92,6 +102,10 @@ def status(store: Store) -> DataFrame:
     return service_status(store.progress.read(), store.published.read(), store.attempts.read())
 
 
+def _as_messages(stage: str, queue: DataFrame) -> DataFrame:
+    return with_envelope(queue) if stage == START_COPY else queue
+
+
 def _take_due(run: Run, attempts: DataFrame, queue: DataFrame) -> DataFrame:
     """The messages that a worker may take now. Those that have expired since the last turn become dead letters.
 
@@ -100,7 +114,7 @@ def _take_due(run: Run, attempts: DataFrame, queue: DataFrame) -> DataFrame:
     letters = run.store.dead_letters
 
     def unsettled(messages: DataFrame) -> DataFrame:
-        alive = messages.join(letters.read(), "message_id", "left_anti")
+        alive = messages.join(history_of(messages, letters.read(), "snapshot_id"), "message_id", "left_anti")
         judged = with_delivery_state(alive, attempts, run.inputs.stage_policies, run.now)
         return judged.where("message_state IN ('due', 'expired')")
 
@@ -116,15 +130,14 @@ def _take_due(run: Run, attempts: DataFrame, queue: DataFrame) -> DataFrame:
     return states.where("message_state = 'due'").selectExpr(*queue.columns)
 
 
-def _work_queues(run: Run, take: Callable[[DataFrame], DataFrame]) -> bool:
+def _work_queues(run: Run, take: Callable[[str], DataFrame]) -> bool:
     """Give each stage in turn what ``take`` picks from its queue, and tell whether any work was done.
 
     A duplicate has not been tried, and stays on its queue in case the message that went ahead of it comes to nothing.
     """
     advanced = False
     for stage in STAGES:
-        queue = run.store.queue(stage).read()
-        taken = take(with_envelope(queue) if stage == START_COPY else queue)
+        taken = take(stage)
         if not taken.isEmpty():
             decided = STAGE_JOBS[stage](run, taken)
             _log_attempts(run, decided.where("outcome != 'duplicate'"))

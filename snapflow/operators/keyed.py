@@ -153,6 +153,12 @@ def history_of(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return rows_with_keys(history, batch, key) if is_large(history) else history
 
 
+def in_few_sorted_files(stored: DataFrame, key: str) -> DataFrame:
+    """Stored rows in the order of a key, in one partition per file split of their size. A lookup opens every file."""
+    files = _stored_bytes(stored) // stored.sparkSession._jconf.filesMaxPartitionBytes() + 1
+    return stored.repartitionByRange(files, key).sortWithinPartitions(key)
+
+
 def summarize(rows: DataFrame, by: Keys, *aggregates: str) -> DataFrame:
     """Group and aggregate with SQL expressions. Each task combines its rows before the shuffle."""
     return rows.groupBy(*map(F.expr, key_list(by))).agg(*map(F.expr, aggregates))

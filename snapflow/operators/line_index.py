@@ -15,6 +15,7 @@ from snapflow.operators.lines import LINE_BYTES
 from snapflow.operators.ordered import with_running_totals
 from snapflow.operators.progress import SEGMENT
 from snapflow.operators.skipping import cover_of
+from snapflow.session import tasks_for
 
 # A piece holds the lines of a snapshot whose ids differ only in so many low bits.
 PIECE_BITS = 8
@@ -74,31 +75,37 @@ def pieces_of_segments(index: DataFrame, segments: DataFrame) -> DataFrame:
     return summarize(met, index.columns, "collect_list(_segment) AS segments")
 
 
-def lines_of_pieces(lines: DataFrame, pieces: DataFrame, tasks: int) -> DataFrame:
-    """The lines of stored :func:`pieces_of_segments`, with their place in the file, dealt out over so many ``tasks``.
+def lines_of_segments(lines: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The ``line_id`` and ``line_text`` of the segments of stored :func:`pieces_of_segments`, with their columns.
 
     Folders of other snapshots are not opened, and row groups and pages of other lines are not read. So the less the
-    table mixes its lines, the nearer the cost is to the pieces' own size.
+    table mixes its lines, the nearer the cost is to the pieces' own size. What is read is dealt out over all cores.
+
+    A piece whose lines are no longer those that were indexed gives rows without a ``line_id``.
     """
     spans = summarize(
-        pieces.selectExpr("snapshot_id", "explode(segments.segment_index) AS segment_index", "* EXCEPT (snapshot_id)"),
+        pieces.selectExpr("*", "explode(segments.segment_index) AS segment_index"),
         SEGMENT,
         "min(first_line_id) AS first_line_id",
         "max(last_line_id) AS last_line_id",
     )
     near = lines.where(cover_of(pieces, "snapshot_id").sql("snapshot_id"))
     near = near.where(cover_of(spans, "first_line_id", "last_line_id").sql("line_id"))
+    tasks = tasks_for(lines.sparkSession, pieces.selectExpr("sum(size_bytes)").first()[0] or 0)
     dealt = prefilter(near.selectExpr("*", _LINE_PIECE), pieces, PIECE).repartition(tasks, *PIECE)
-    so_far = f"sum({LINE_BYTES}) OVER (PARTITION BY {', '.join(PIECE)} ORDER BY line_id ROWS UNBOUNDED PRECEDING)"
-    measured = dealt.selectExpr("*", f"{LINE_BYTES} AS line_bytes", f"{so_far} AS _so_far")
-    places = pieces.select(*PIECE, "start_byte", "file_bytes", "segments").hint("merge")
-    return measured.join(places, PIECE).selectExpr(
-        "* EXCEPT (line_piece, start_byte, _so_far)", "start_byte + _so_far - line_bytes AS start_byte"
-    )
-
 
-def lines_by_segment(placed: DataFrame) -> DataFrame:
-    """Each of :func:`lines_of_pieces` that starts in a wanted segment, with that segment's columns."""
-    candidates = placed.selectExpr("line_id", "line_text", "start_byte", "file_bytes", "inline(segments)")
-    inside = f"segment_index = {segment_at.sql('start_byte', 'total_segments', 'file_bytes')}"
-    return candidates.where(inside).drop("start_byte", "file_bytes")
+    in_piece = f"PARTITION BY {', '.join(PIECE)}"
+    measured = dealt.selectExpr(
+        "*",
+        f"sum({LINE_BYTES}) OVER ({in_piece} ORDER BY line_id ROWS UNBOUNDED PRECEDING) - {LINE_BYTES} AS _offset",
+        f"struct(count(*) OVER ({in_piece}), sum({LINE_BYTES}) OVER ({in_piece})) AS _found",
+    )
+    placed = pieces.hint("merge").join(measured, PIECE, "left").selectExpr(
+        "IF(_found = struct(line_count, size_bytes), line_id, NULL) AS line_id",
+        "line_text",
+        "start_byte + _offset AS start_byte",
+        "file_bytes",
+        "inline(segments)",
+    )
+    is_inside = f"segment_index = {segment_at.sql('start_byte', 'total_segments', 'file_bytes')}"
+    return placed.where(f"line_id IS NULL OR {is_inside}").drop("start_byte", "file_bytes")

@@ -5,17 +5,14 @@ None of these steps shuffles the records, and all of them work on streams too.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.functions.ids import repair_id
 from snapflow.functions.scopes import hash_range, owning_tenant, scope_hash, scope_id, scope_type
 from snapflow.operators.keyed import Keys, key_list, summarize
-from snapflow.operators.observed import Totals
 from snapflow.operators.settings import with_settings
 from snapflow.sources.schemas import DOCUMENT_V5, RESOURCE
 
@@ -23,8 +20,6 @@ INVALID_SAMPLE_SIZE = 100
 FATES = ("unconfigured", "filtered", "invalid", "ingested")
 FATE_COUNTS = {"total": "count(*)", **{fate: f"count_if(fate = '{fate}')" for fate in FATES}}
 
-TALLIED_PAIRS = 10_000
-
 
 def with_allow_list(records: DataFrame, settings: DataFrame, *more_settings: str) -> DataFrame:
     """Add ``has_list`` and ``is_allowed``, and any ``more_settings`` from the same lookup.
@@ -87,29 +82,6 @@ def count_fates(records: DataFrame, by: Keys) -> DataFrame:
     return summarize(records, by, *(f"{count} AS {name}" for name, count in FATE_COUNTS.items()))
 
 
-class FateTally(Totals):
-    """:func:`count_fates` per lower-cased type, null as empty, taken while the records are written.
-
-    An observation cannot group its rows, but a sketch of frequent items counts exactly until it is full.
-    """
-
-    _TYPE = "coalesce(lower(resource_type), '')"
-
-    def __init__(self, pairs: int = TALLIED_PAIRS):
-        super().__init__(pairs=f"approx_top_k(concat(fate, ' ', {self._TYPE}), {pairs}, {pairs})", **FATE_COUNTS)
-
-    def per_type(self, records: DataFrame) -> DataFrame:
-        """The counts. Only if the sketch has overflowed, and so does not add up, are the ``records`` read again."""
-        totals, types = self.get(), defaultdict(Counter)
-        for pair, count in totals.pop("pairs") or ():
-            fate, _, resource_type = pair.partition(" ")
-            types[resource_type].update({fate: count, "total": count})
-        if sum(types.values(), Counter()) != Counter(totals):
-            return count_fates(records, f"{self._TYPE} AS resource_type")
-        counts = {name: pa.array([tally[name] for tally in types.values()], pa.int64()) for name in FATE_COUNTS}
-        return records.sparkSession.createDataFrame(pa.table({"resource_type": pa.array(types, pa.string()), **counts}))
-
-
 def first_invalid(records: DataFrame, by: Keys, order: Sequence[str], size: int = INVALID_SAMPLE_SIZE) -> DataFrame:
     """The first ``size`` invalid records of each group, numbered by ``sample_no``.
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_REGISTERING = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``settings`` laid over the defaults; without ``master``, spark-submit decides."""
@@ -38,6 +42,9 @@ def tasks_for(spark: SparkSession, size_bytes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, size_bytes // spark._jconf.filesMaxPartitionBytes() + 1)
 
 
-def activate(spark: SparkSession) -> None:
-    """Make this the calling thread's session, in which Spark looks for data sources that are written in Python."""
+def use_data_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Register a data source once per session. Spark seeks it in the calling thread's session, so that is set too."""
     getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)
+    with _REGISTERING:
+        if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(source.name()):
+            spark.dataSource.register(source)

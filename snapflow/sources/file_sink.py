@@ -24,7 +24,7 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from snapflow.session import activate
+from snapflow.session import use_data_source
 from snapflow.sources import folders
 from snapflow.sources.named_files import by_file, open_store, runs_of_rows, write_whole
 
@@ -47,8 +47,7 @@ def publish_files(records: DataFrame, root: str, order: Sequence[str], manifest_
     spark = records.sparkSession
     manifest_dir = folders.qualified(spark, manifest_dir)
     ordered = by_file(records, order, "label")
-    activate(spark)
-    spark.dataSource.register(FileSink)
+    use_data_source(spark, FileSink)
     ordered.write.save(root, FileSink.name(), "append", manifest=manifest_dir)
     parts = json.loads(folders.read_text(spark, f"{manifest_dir}/{_COMMITTED}"))
     return spark.read.schema(_manifest_schema(ordered.schema)).parquet(*(f"{manifest_dir}/{part}" for part in parts))

@@ -33,7 +33,6 @@ _ROWS_PER_TASK = 2**33
 
 _SNAPSHOT_ID = "CAST(substring_index(_metadata.file_name, '.', 1) AS BIGINT) AS snapshot_id"
 
-_PROBE_BYTES = 2**12
 _CHUNK_BYTES = 2**23
 _FETCHED = pa.schema(
     {

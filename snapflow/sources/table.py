@@ -12,7 +12,7 @@ from posixpath import basename, dirname
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapflow.operators.keyed import history_of, is_large
+from snapflow.operators.keyed import history_of, in_few_sorted_files, is_large
 from snapflow.operators.skipping import lookup_options
 from snapflow.sources import folders
 from snapflow.sources.schemas import Schema, ddl
@@ -67,6 +67,13 @@ class Table:
         folders.create(self.spark, folder)
         return self.spark.readStream.schema(ddl(self.schema)).parquet(folder, recursiveFileLookup=True)
 
+    def appended_since(self, cursor: str) -> tuple[DataFrame, str]:
+        """At least the rows that were appended since an earlier call gave the cursor, and the cursor for the next."""
+        added, merged = self._appends()
+        count = int(cursor.partition(" ")[0] or 0)
+        fresh = added[count:] if cursor == f"{count} {_digest(added[:count])}" else added
+        return self._scan(list(_fewest_folders(fresh, merged))), f"{len(added)} {_digest(added)}"
+
     def append(self, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, whose key is not stored yet. A table without a key takes them all.
 
@@ -142,7 +149,7 @@ class Table:
         for run in _runs(added, len(added)):
             if len(run) > 1 and _digest(run) not in merged:
                 rows = self._scan(list(_fewest_folders(run, merged)))
-                rows = rows.sort(self.clustered_by) if self.clustered_by else rows.hint("rebalance")
+                rows = in_few_sorted_files(rows, self.clustered_by) if self.clustered_by else rows.hint("rebalance")
                 self._add(rows, f"merged/{_digest(run)}", is_sorted=True)
 
 

@@ -11,13 +11,13 @@ from snapflow.functions.rule import quoted
 from snapflow.functions.times import HOUR_US, micros_between
 from snapflow.operators.keyed import summarize
 from snapflow.operators.messages import once_each
-from snapflow.operators.records import FATE_COUNTS, FateTally, repair_ids, with_fate
+from snapflow.operators.records import FATE_COUNTS, repair_ids, with_fate
 from snapflow.operators.settings import with_settings
 from snapflow.sources import folders
 from snapflow.sources.schemas import RESOURCE_RECORDS
 from snapflow.sources.store import Store
 from snapflow.sources.table import Table
-from snapflow.streaming.monitoring import counted
+from snapflow.streaming.monitoring import FateTally, counted
 from snapflow.streaming.streams import Counters, Streams
 
 FIRST_DELIVERIES = "first_deliveries"

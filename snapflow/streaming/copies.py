@@ -15,7 +15,6 @@ from snapflow.functions.rule import quoted
 from snapflow.functions.times import SECOND_US, instant, plus_seconds
 from snapflow.operators.blocks import BLOCK, arrival_progress
 from snapflow.operators.keyed import history_of, lookup, stack, summarize
-from snapflow.operators.observed import Totals
 from snapflow.operators.progress import COPY_COMPLETED, COPY_QUEUED, SEGMENTS_QUEUED
 from snapflow.sources.folders import Scratch
 from snapflow.sources.inputs import Inputs
@@ -101,12 +100,10 @@ class StallWatch:
 
     def _turn(self, batch: DataFrame, inputs: Inputs) -> None:
         with Scratch(self._store.spark) as scratch:
-            counts = Totals(events="count(event_at)", deadlines="count(deadline)")
-            batch = scratch.keep(counts.of(batch))
-            if counts.get()["events"]:
-                self._events.append(batch.where("deadline IS NULL"))
-            if counts.get()["deadlines"]:
-                missed = batch.where("deadline IS NOT NULL").select("snapshot_id", "deadline")
+            batch = scratch.keep(batch)
+            self._events.append(batch.where("deadline IS NULL"))
+            missed = batch.where("deadline IS NOT NULL").select("snapshot_id", "deadline")
+            if not missed.isEmpty():
                 self.reports.append(self._stalled(missed, inputs.source_blocks))
 
     def _stalled(self, missed: DataFrame, listed: DataFrame) -> DataFrame:

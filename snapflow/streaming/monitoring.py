@@ -1,16 +1,19 @@
-"""A log of the micro-batches of a store's streams, from what Spark reports about them. No data is read for it."""
+"""Counters that are taken while a batch is worked on, and a log of all batches. No data is read for either."""
 
 from __future__ import annotations
 
 import json
 import threading
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
+from snapflow.operators.records import FATE_COUNTS, count_fates
 from snapflow.sources import folders
 from snapflow.sources.schemas import ddl
 from snapflow.sources.store import Store
@@ -27,13 +30,43 @@ BATCH = {
     "counters": "MAP<STRING, BIGINT>",
 }
 
+TALLIED_PAIRS = 10_000
+
+_TYPE = "coalesce(lower(resource_type), '')"
 _COUNTERS = "counters"
 _LAST_REPORT_WAIT_S = 60
 
 
-def counted(rows: DataFrame, counters: Mapping[str, str]) -> DataFrame:
-    """The same stream, of which the named SQL aggregates are taken in each batch as it is worked on."""
-    return rows.observe(_COUNTERS, *(F.expr(aggregate).alias(name) for name, aggregate in counters.items()))
+def counted(rows: DataFrame, counters: Mapping[str, str], into: Observation | str = _COUNTERS) -> DataFrame:
+    """The same rows, of which the named SQL aggregates are taken as they pass, by default for the :class:`BatchLog`."""
+    return rows.observe(into, *(F.expr(aggregate).alias(name) for name, aggregate in counters.items()))
+
+
+class FateTally:
+    """The records of one batch per lower-cased type, null as empty, and per fate, counted while they are written.
+
+    An observation cannot group its rows, but a sketch of so many frequent ``pairs`` counts exactly until it is full.
+    Use it in a stream's own session only: Spark 4.1 cannot send MLlib models from a session that has observed anything.
+    """
+
+    def __init__(self, pairs: int = TALLIED_PAIRS):
+        self._sketch = f"approx_top_k(concat(fate, ' ', {_TYPE}), {pairs}, {pairs})"
+        self._observation = Observation()
+
+    def of(self, records: DataFrame) -> DataFrame:
+        """The same records. With no shuffle between here and their write, a task that is run again counts once."""
+        return counted(records, {"pairs": self._sketch, **FATE_COUNTS}, self._observation)
+
+    def per_type(self, records: DataFrame) -> DataFrame:
+        """The counts. Only if the sketch has overflowed, and so does not add up, are the ``records`` read again."""
+        totals, types = self._observation.get, defaultdict(Counter)
+        for pair, count in totals.pop("pairs"):
+            fate, _, resource_type = pair.partition(" ")
+            types[resource_type].update({fate: count, "total": count})
+        if sum(types.values(), Counter()) != Counter(totals):
+            return count_fates(records, f"{_TYPE} AS resource_type")
+        counts = {name: pa.array([tally[name] for tally in types.values()], pa.int64()) for name in FATE_COUNTS}
+        return records.sparkSession.createDataFrame(pa.table({"resource_type": pa.array(types, pa.string()), **counts}))
 
 
 class BatchLog(StreamingQueryListener):

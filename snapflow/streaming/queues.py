@@ -22,7 +22,6 @@ from snapflow.operators.attempts import (
 from snapflow.operators.dead_letters import dead_messages
 from snapflow.operators.keyed import first_by, history_of, rows_with_keys, stack, summarize
 from snapflow.operators.messages import describe_messages, once_each
-from snapflow.operators.observed import Totals
 from snapflow.operators.progress import with_finished
 from snapflow.operators.skipping import cover_of
 from snapflow.sources.folders import Scratch
@@ -74,16 +73,14 @@ class DelayQueue:
         """Take in a batch of messages, and release those of it and of the calendar that are due."""
         is_due, is_doomed = f"release_at <= {instant(now)}", "(ttl_s <= delay_s) IS TRUE"
         with Scratch(self._store.spark) as scratch, self.calendar.turn(now) as fallen_due:
-            counts = Totals(early=f"count_if(NOT {is_doomed} AND NOT {is_due})", doomed=f"count_if({is_doomed})")
-            arrived = batch.where("message_id IS NOT NULL").selectExpr("*", f"{VISIBLE_AT} AS release_at")
-            arrived = scratch.keep(counts.of(arrived))
+            arrived = scratch.keep(batch.where("message_id IS NOT NULL").withColumn("release_at", F.expr(VISIBLE_AT)))
             viable = arrived.where(f"NOT {is_doomed}")
             due = once_each(stack(fallen_due, viable.where(is_due)))
             together(
                 self._store.spark,
                 lambda: self.released.append(due.selectExpr("*", f"{instant(now)} AS released_at")),
-                lambda: counts.get()["early"] and self.calendar.file(viable.where(f"NOT {is_due}")),
-                lambda: counts.get()["doomed"] and self.dropped.receive(arrived.where(is_doomed)),
+                lambda: self.calendar.file(viable.where(f"NOT {is_due}")),
+                lambda: self.dropped.receive(arrived.where(is_doomed)),
             )
 
 

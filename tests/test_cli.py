@@ -40,6 +40,13 @@ def test_stages_hand_work_on_through_the_store(command, store):
     assert store.blobs.read().isEmpty()
 
 
+def test_a_file_that_its_blocks_do_not_cover_is_set_aside_and_never_verified(command, store):
+    command("commit-files")
+    command("verify-files")
+    assert rows(store.saved("failures/damaged_files"), "file_bytes", "source_bytes") == [(12, 21)]
+    assert rows(store.saved("reports/verified_files")) == []
+
+
 def test_stages_can_opt_into_updated_settings(command, store):
     for stage in STAGES[:3]:
         command("stage", stage, "--updated-settings")

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from snapflow.operators.records import FateTally
 from snapflow.sources.inputs import Inputs
 from snapflow.streaming import arrivals
-from snapflow.streaming.monitoring import BatchLog
+from snapflow.streaming.monitoring import BatchLog, FateTally
 from snapflow.streaming.streams import Streams, wait_for
 from tests import made_up
 from tests.compare import rows
@@ -33,7 +32,7 @@ def test_the_logged_totals_of_each_batch_equal_its_output_and_its_input_is_read_
 @pytest.mark.parametrize("pairs", [1000, 8], ids=["roomy", "overflowing"])
 def test_a_tally_is_exact_however_many_types_there_are(spark, pairs):
     fate = "IF(id < 100, 'invalid', 'ingested') AS fate"
-    records = spark.range(300).selectExpr("'Type ' || id % 50 AS resource_type", fate)
+    records = spark.newSession().range(300).selectExpr("'Type ' || id % 50 AS resource_type", fate)
     tally = FateTally(pairs)
     tally.of(records).write.save(format="noop", mode="append")
     assert rows(tally.per_type(records)) == sorted((f"type {number}", 6, 0, 0, 2, 4) for number in range(50))

@@ -61,7 +61,7 @@ def resume_twice(spark, folder: Path) -> tuple[list, list, Store]:
     return first, second, Store(spark, str(folder / "out"))
 
 
-def live_through(spark, folder: Path) -> list[dict]:
+def live_through(spark, folder: Path, turns: int = 4) -> list[dict]:
     """A type lacks a setting until an update brings it; another type never gets any. One view per turn."""
     data_dir = made_up.write_tables(
         folder / "in",
@@ -88,7 +88,7 @@ def live_through(spark, folder: Path) -> list[dict]:
     views = [turn(at(hours=1))]
     updates = [made_up.update(1, "batch_limit", f"{TYPE}:1"), made_up.update(2, "batch_limit", f"{TYPE}:many")]
     made_up.add_rows(data_dir, setting_updates=updates)
-    return [*views, turn(at(hours=1, seconds=59)), turn(at(hours=1, seconds=60)), turn(at(days=5))]
+    return [*views, *map(turn, [at(hours=1, seconds=59), at(hours=1, seconds=60), at(days=5)][: turns - 1])]
 
 
 def serve_across_a_shard_update(spark, folder: Path) -> list[tuple]:
@@ -137,9 +137,16 @@ def fan_out_without_end(spark, folder: Path) -> Store:
     return store
 
 
+def live_by_lookups(spark, folder: Path) -> list[dict]:
+    """The same up to the dead letter, in a session to which all tables are large."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "0")
+    return live_through(session, folder, turns=3)
+
+
 @pytest.fixture(scope="module")
 def runs(spark, tmp_path_factory):
-    stories = (resume_twice, live_through, serve_across_a_shard_update, fan_out_without_end)
+    stories = (live_by_lookups, live_through, resume_twice, serve_across_a_shard_update, fan_out_without_end)
     return side_by_side({story: partial(story, spark, tmp_path_factory.mktemp("service")) for story in stories})
 
 
@@ -188,6 +195,10 @@ def test_expired_messages_and_those_of_no_stage_are_recorded_once(runs):
     assert all(view["undelivered"] == [(8, "expired"), (9, "unknown_stage")] for view in runs[live_through].result())
 
 
+def test_the_service_does_the_same_when_it_looks_up_only_its_backlog(runs):
+    assert runs[live_by_lookups].result() == runs[live_through].result()[:3]
+
+
 def test_a_segment_that_was_queued_before_a_shard_update_is_published(runs):
     assert runs[serve_across_a_shard_update].result() == [(0, 1), (1, 1)]
 

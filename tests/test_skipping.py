@@ -27,6 +27,9 @@ def session(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT, "0")
     session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    # By default every seek reads 64 KB ahead, which would hide the pages that are really wanted.
+    session.conf.set("fs.file.impl.disable.cache", "true")
+    session.conf.set("io.file.buffer.size", "4096")
     return session
 
 
@@ -74,7 +77,8 @@ def test_an_append_of_hashed_ids_reads_little_more_of_a_history_fifty_times_as_l
         assert queue.read().count() == history + 1000
         return cost
 
-    assert cost_after(1_000_000) < 2 * cost_after(20_000)
+    # What grows is the index of pages, up to that of one full row group for each of the four snapshots.
+    assert cost_after(1_000_000) < 3 * cost_after(20_000)
 
 
 def test_a_bloom_filter_spares_reading_an_unsorted_append(session, bytes_read_by, tmp_path):
@@ -101,8 +105,8 @@ def test_one_segment_of_a_hundred_is_read_at_about_its_share(session, bytes_read
     with Run(inputs, Store(session, str(tmp_path / "_store")), settings=session.range(0)) as run:
         whole, found = bytes_read_by(lambda: index_snapshots(run, session.sql("SELECT 1L AS snapshot_id"))), []
         share = bytes_read_by(lambda: found.append(read_segment(run, 42, 100))) / whole
+        assert texts_of(*found) == texts[84_000:86_000]
     assert whole < 1.1 * sum(part.stat().st_size for part in tmp_path.rglob("_tables/**/part-*"))
-    assert texts_of(*found) == texts[84_000:86_000]
     assert share < 0.03
 
 

@@ -85,6 +85,17 @@ def test_the_files_to_read_stay_few_over_many_appends_and_empty_ones_leave_nothi
     assert rows(table.read()) == [(key, "once") for key in range(11)]
 
 
+def test_a_cursor_gives_the_later_appends_and_misses_none_that_ended_late(spark, store, pairs):
+    table = store.table("pairs", PAIR)
+    table.append(pairs((1, "first")))
+    _, cursor = table.appended_since("")
+    table.append(pairs((2, "second")))
+    fresh, cursor = table.appended_since(cursor)
+    assert (rows(fresh, "key"), rows(table.appended_since(cursor)[0])) == ([(2,)], [])
+    pairs((0, "late")).write.parquet(f"{table.folder()}/added-0")
+    assert (0, "late") in rows(table.appended_since(cursor)[0])
+
+
 def test_a_replacement_that_fails_leaves_the_table_as_it_was(store, pairs):
     table = store.table("pairs", PAIR, "key")
     assert table.read().isEmpty()
