@@ -1,7 +1,8 @@
 """From raw documents to training tokens: quality filter, near-duplicate removal, decontamination and encoding.
 
 Each stage takes all that the one before it kept. ``sf_dir`` is the folder with ``documents``, ``labels`` and
-``benchmark``. The operators' docstrings say what becomes of nulls, repeats and other odd rows.
+``benchmark``. Every stage reads texts of any length whole and gives no rows for no rows. The three filters keep all
+columns as they are, whatever their names.
 """
 
 from __future__ import annotations
@@ -17,22 +18,34 @@ from snapflow.sources.folders import Scratch, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the classifier accepts. A null text counts as empty; without labels all are accepted."""
+    """The documents that the classifier accepts, with all their columns; without labels, all of them.
+
+    A null text counts as empty, a long one is scored whole, repeated rows are scored one by one, and no rows give none.
+    """
     return keep_good(docs, learn_quality(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, and of repeated rows, the one with the least id. Texts without words all stay."""
+    """Of each group of near copies, and of repeated rows, the one with the least id, with all its columns.
+
+    Null texts, texts without words and rows without an id all stay. Long texts are compared whole; no rows give none.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold neither ten consecutive words of a benchmark item nor the whole of a shorter one."""
+    """The documents that hold neither ten consecutive words of a benchmark item nor the whole of a shorter one.
+
+    All columns and null texts stay. Long texts are searched whole, repeated rows one by one, and no rows give none.
+    """
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per document its ``token_ids``, their number, and whether they decode to its text. A null text has none."""
+    """Per document its ``token_ids``, their number, and whether they decode to its text.
+
+    A null text has none, and a long one is encoded whole. Repeated rows stay, other columns go, and no rows give none.
+    """
     return encode_texts(docs.select("doc_id", "text"), load_vocabulary(), decode=True).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "decoded = coalesce(text, '') AS round_trip"
     )
