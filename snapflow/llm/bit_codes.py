@@ -8,8 +8,8 @@ becomes a table of what each byte of a code can add, and a code is looked up in
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 
 from snapflow.llm.arrays import byte_rows, struct_rows, text_bytes
 
-# So many queries and codes meet at a time, so that their sums stay in the processor's cache.
-_QUERIES_AT_ONCE = 128
+# If so many queries and codes meet at a time, their sums stay in the processor's cache.
+QUERIES_AT_ONCE = 128
 _CODES_AT_ONCE = 1024
 
 
@@ -60,62 +60,43 @@ class Quantizer:
         return norms, (rows / np.where(norms > 0, norms, 1)[:, None]).astype(np.float32) @ self.rotation
 
 
-class Estimates:
-    """The inner products of some queries with some coded vectors.
-
-    That of query q and vector v is about ``offsets[q] + scales[q] * weights[v] * s``, where s is their whole number
-    from :meth:`sums`. The standard error of s is at most ``errors[v]``.
-    """
-
-    def __init__(self, quantizer: Quantizer, queries: np.ndarray, coded: pa.Table):
-        bits = quantizer.rotation.shape[1]
-        self._codes = text_bytes(coded["code"].combine_chunks())[0].reshape(-1, bits // 8).T.astype(np.intp)
-        # A query is rounded to steps so fine that the sum over any signs just fits into the type.
-        kind, reach = (np.int16, 2**15 - bits) if bits <= 2**12 else (np.int32, 2**24)
-        norms, directions = quantizer.rotated_directions(queries)
-        self._steps = np.rint(directions.T * (reach / math.sqrt(bits))).astype(kind)
-
-        radius, alignment = coded["radius"].to_numpy(), coded["alignment"].to_numpy()
-        heaviest = (radius / alignment).max() or 1.0
-        self.weights = (radius / alignment / heaviest).astype(np.float32)
-        self.errors = np.sqrt(reach**2 * (1 - alignment**2) / (bits - 1) + bits / 4).astype(np.float32)
-        self.scales, self.offsets = np.where(norms > 0, norms, 1) * heaviest / reach, queries @ quantizer.centre
-        self._rounding = 1e-12 * norms * np.linalg.norm(quantizer.centre)
-
-    def sums(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """Runs of queries and of vectors, with a row of sums for each of the vectors."""
-        for queries in _runs(self._steps.shape[1], _QUERIES_AT_ONCE):
-            tables = _byte_tables(self._steps[:, queries])
-            for vectors in _runs(len(self.weights), _CODES_AT_ONCE):
-                sums, looked_up = np.zeros((2, vectors.stop - vectors.start, tables.shape[2]), tables.dtype)
-                for table, code_bytes in zip(tables, self._codes[:, vectors]):
-                    sums += table.take(code_bytes, axis=0, out=looked_up, mode="clip")
-                yield queries, vectors, sums
-
-    def leaders(self, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query a row of so many vectors that have the best estimates, and a row of those estimates."""
-        count = min(count, len(self.weights))
-        leaders, values = np.empty((len(self.scales), count), np.intp), np.empty((len(self.scales), count))
-        weighted = np.empty((_QUERIES_AT_ONCE, len(self.weights)), np.float32)
-        for queries, vectors, sums in self.sums():
-            rows = weighted[: sums.shape[1]]
-            np.multiply(sums.T, self.weights[vectors], out=rows[:, vectors], casting="same_kind")
-            if vectors.stop == len(self.weights):
-                leaders[queries] = np.argpartition(rows, -count, axis=1)[:, -count:]
-                values[queries] = np.take_along_axis(rows, leaders[queries], axis=1)
-        return leaders, self.offsets[:, None] + self.scales[:, None] * values
-
-    def reaching(self, bars: np.ndarray, confidence: float) -> tuple[np.ndarray, np.ndarray]:
-        """The queries, in order, and the vectors whose estimate is within so many standard errors of their bar."""
-        with np.errstate(over="ignore"):
-            needed = ((bars - self.offsets - self._rounding) / self.scales).astype(np.float32)
-        found = []
-        for queries, vectors, sums in self.sums():
-            upper = sums + confidence * self.errors[vectors, None]
-            upper *= self.weights[vectors, None]
-            rows, columns = np.divmod(np.flatnonzero(upper >= needed[queries]), sums.shape[1])
-            found.append((queries.start + columns) * len(self.weights) + vectors.start + rows)
-        return np.divmod(np.sort(np.concatenate(found)), len(self.weights))
+class Estimates(NamedTuple):
+    """The inner product of query q and vector v is about ``offsets[q] + scales[q] * values[q, v]``."""
+
+    offsets: np.ndarray
+    scales: np.ndarray
+    values: np.ndarray
+
+
+class Codes:
+    """A block of coded vectors. The standard error of an estimated value of vector v is at most ``errors[v]``."""
+
+    def __init__(self, quantizer: Quantizer, coded: pa.Table):
+        self._quantizer, bits = quantizer, quantizer.rotation.shape[1]
+        code_bytes = text_bytes(coded["code"].combine_chunks())[0].reshape(-1, bits // 8)
+        self._bytes = np.ascontiguousarray(code_bytes.T, np.intp)
+        # A query is rounded to whole steps, so fine that their sum under any signs just fits into the type.
+        self._kind, self._reach = (np.int16, 2**15 - bits) if bits <= 2**12 else (np.int32, 2**24)
+
+        alignment = coded["alignment"].to_numpy()
+        weights = coded["radius"].to_numpy() / alignment
+        self._heaviest = weights.max() or 1.0
+        self._weights = (weights / self._heaviest).astype(np.float32)
+        self.errors = self._weights * np.float32(np.sqrt(self._reach**2 * (1 - alignment**2) / (bits - 1) + bits / 4))
+
+    def estimate(self, queries: np.ndarray) -> Estimates:
+        """The inner products of the queries with all vectors of the block."""
+        norms, directions = self._quantizer.rotated_directions(queries)
+        tables = _byte_tables(np.rint(directions.T * self._reach / math.sqrt(directions.shape[1])).astype(self._kind))
+        values = np.empty((len(queries), len(self._weights)), np.float32)
+        for first in range(0, len(self._weights), _CODES_AT_ONCE):
+            run = slice(first, first + _CODES_AT_ONCE)
+            sums, looked_up = np.zeros((2, len(self._weights[run]), len(queries)), self._kind)
+            for table, code_bytes in zip(tables, self._bytes[:, run]):
+                sums += table.take(code_bytes, axis=0, out=looked_up, mode="clip")
+            values[:, run] = sums.T * self._weights[run]
+        scales = np.where(norms > 0, norms, 1) * self._heaviest / self._reach
+        return Estimates(queries @ self._quantizer.centre, scales, values)
 
 
 def _byte_tables(steps: np.ndarray) -> np.ndarray:
@@ -125,7 +106,3 @@ def _byte_tables(steps: np.ndarray) -> np.ndarray:
         step = steps[bit::8, None]
         tables = np.concatenate([tables - step, tables + step], axis=1)
     return np.ascontiguousarray(tables)
-
-
-def _runs(count: int, length: int) -> Iterator[slice]:
-    return (slice(first, min(first + length, count)) for first in range(0, count, length))

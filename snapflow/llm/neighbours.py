@@ -1,49 +1,35 @@
-"""Largest inner products through one-bit codes, whose error bounds choose the vectors that are scored exactly.
+"""Largest inner products through one-bit codes.
 
-Queries and vectors are both cut into blocks, and a task takes one block of each, so neither side need be small. A scan
-of such tiles reads only codes and their scalars, and embeddings are fetched for the vectors that it chooses.
-
-1. The best estimates in some of the blocks are scored. Their k-th score is a bar that a query's nearest all reach.
-2. In all blocks, the vectors whose upper bound reaches that bar are scored.
+Every product is estimated from packed bits. Only the vectors whose upper bound reaches a query's current best are
+scored exactly, in the task that chose them: sending the choices on to their embeddings would cost more than it saves.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from snapflow.llm.arrays import list_rows
-from snapflow.llm.bit_codes import Estimates, Quantizer
+from snapflow.llm.bit_codes import QUERIES_AT_ONCE, Codes, Quantizer
 from snapflow.llm.columns import sliced_udf, with_fields
 from snapflow.operators.keyed import summarize
 from snapflow.session import shuffle_width
-from snapflow.sources.folders import Scratch, materialize
+from snapflow.sources.folders import materialize
 
 # Vectors times their dimension in one block of a search.
 BLOCK_VALUES = 2**20
 
-# This bounds what a tile holds even if its codes can tell none of its vectors apart.
-_QUERIES_PER_BLOCK = 512
-
-# The bars come from one in so many blocks of vectors. Fewer blocks give lower bars, and so more to score.
-_BAR_STRIDE = 4
-
-_TILE = ["query_block", "vector_block"]
+# More than the relative error of a sum in double precision.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
 class Index:
-    """``rows`` are stored, with ``vec_id``, ``embedding``, its ``digest``, ``code``, ``radius`` and ``alignment``."""
+    """``rows`` is a stored table of ``vec_id``, ``embedding``, ``code``, ``radius`` and ``alignment``."""
 
     quantizer: Quantizer
     rows: DataFrame
@@ -60,8 +46,7 @@ def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 1) -> Index
     totals = summarize(usable.selectExpr("posexplode(embedding)"), "pos", "avg(col) AS mean").collect()
     quantizer = Quantizer.around(np.array([row.mean for row in sorted(totals)] or [0.0]), min_bits, seed)
     encode = sliced_udf(quantizer.encode, "code BINARY, radius DOUBLE, alignment DOUBLE")
-    digested = usable.selectExpr("*", "array(xxhash64(embedding), hash(embedding)) AS digest")
-    return Index(quantizer, materialize(with_fields(digested, encode("embedding"))))
+    return Index(quantizer, materialize(with_fields(usable, encode("embedding"))))
 
 
 def nearest_neighbours(
@@ -77,39 +62,31 @@ def nearest_neighbours(
     The score is the exact inner product in double precision, and ties go to the smaller id. A vector is scored if its
     estimate is within ``confidence`` standard errors of the best ``k``; at 3, about one in a thousand of the closest
     calls is missed. Queries are sifted as in :func:`build_index`. Without queries or vectors there are no rows.
+
+    Queries and vectors are both cut into blocks, and a task takes one block of each, so neither side need be small.
     """
     quantizer, dimension = index.quantizer, len(index.quantizer.centre)
+    queries = materialize(_usable(queries).withColumn("embedding", F.slice("embedding", 1, dimension)))
     rows_per_block = max(1, block_values // max(dimension, 64))
-    with Scratch(queries.sparkSession) as scratch:
-        queries = _usable(queries).selectExpr("vec_id AS query_id", f"slice(embedding, 1, {dimension}) AS query")
-        queries = scratch.keep(queries)
-        query_blocks = queries.count() // min(rows_per_block, _QUERIES_PER_BLOCK) + 1
-        vector_blocks = index.rows.count() // rows_per_block + 1
-        queries = queries.selectExpr("*", f"pmod(hash(query_id), {query_blocks}) AS query_block")
-        # Ties go to the smaller id, so of equal vectors only the first k, and one in place of the query, can be found.
-        codes = scratch.keep(_first(index.rows.drop("embedding"), "digest", "vec_id", k + 1).drop("digest", "rank"))
-        codes = codes.selectExpr("*", f"pmod(hash(vec_id), {vector_blocks}) AS vector_block")
-
-        def scan(asking: DataFrame, stride: int, choose: Callable[..., pa.Table], returns: str) -> DataFrame:
-            def search(asked: pa.Table, coded: pa.Table) -> pa.Table:
-                return choose(Estimates(quantizer, quantizer.matrix(asked["query"]), coded), asked, coded["vec_id"])
-
-            asking = asking.selectExpr("*", f"explode(sequence(0, {vector_blocks - 1}, {stride})) AS vector_block")
-            scanned = codes.where(f"vector_block % {stride} = 0")
-            copies = scanned.selectExpr("*", f"explode(sequence(0, {query_blocks - 1})) AS query_block")
-            return _in_tiles(asking, copies, search, f"query_id BIGINT, query_block INT, vector_block INT, {returns}")
-
-        def score(chosen: DataFrame) -> DataFrame:
-            return _exact_scores(index, queries, scratch.keep(chosen), k, skip_own_id)
-
-        leaders = scan(queries, _BAR_STRIDE, partial(_leaders, 2 * k), "vec_id BIGINT, estimate DOUBLE")
-        leaders = _first(leaders, "query_id", "estimate DESC, vec_id", 2 * k)
-        seeds = scratch.keep(score(summarize(leaders, ["query_id", *_TILE], "collect_list(vec_id) AS vec_ids")))
-        bars = summarize(seeds, "query_id", f"get(sort_array(collect_list(score), false), {k - 1}) AS bar")
-        barred = queries.join(bars.hint("merge"), "query_id", "left")
-        found = score(scan(barred, 1, partial(_contenders, confidence), "vec_ids ARRAY<BIGINT>"))
-        nearest = _first(found.union(seeds), "query_id", "score DESC, vec_id", k)
-        return materialize(nearest.select("query_id", "rank", "vec_id", "score").distinct())
+    query_blocks, vector_blocks = (max(1, math.ceil(side.count() / rows_per_block)) for side in (queries, index.rows))
+
+    def tiled(side: DataFrame, own: str, own_count: int, other: str, other_count: int):
+        copies = side.selectExpr(
+            "*", f"pmod(hash(vec_id), {own_count}) AS {own}", f"explode(sequence(0, {other_count - 1})) AS {other}"
+        )
+        tile = ("query_block", "vector_block")
+        return copies.repartition(shuffle_width(side.sparkSession), *tile).groupBy(*tile)
+
+    def search(asking: pa.Table, coded: pa.Table) -> pa.Table:
+        return _search_tile(quantizer, asking, coded, k, confidence, skip_own_id)
+
+    found = (
+        tiled(queries, "query_block", query_blocks, "vector_block", vector_blocks)
+        .cogroup(tiled(index.rows, "vector_block", vector_blocks, "query_block", query_blocks))
+        .applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+    )
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -118,55 +95,39 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return summarize(sound, "CAST(vec_id AS BIGINT) AS vec_id", "max(embedding) AS embedding")
 
 
-def _first(rows: DataFrame, by: str, order: str, count: int) -> DataFrame:
-    """Each task cuts its own rows before the shuffle, so a group of any size sends on only a few."""
-    ranked = rows.selectExpr("*", f"dense_rank() OVER (PARTITION BY {by} ORDER BY {order}) AS rank")
-    return ranked.where(f"rank <= {count}")
-
-
-def _in_tiles(asking: DataFrame, vectors: DataFrame, work: Callable[..., pa.Table], returns: str) -> DataFrame:
-    nothing = to_arrow_schema(StructType.fromDDL(returns)).empty_table()
-
-    def run(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return work(asked, offered) if asked.num_rows and offered.num_rows else nothing
-
-    width = shuffle_width(asking.sparkSession)
-    # The columns are named anew, since Spark cannot tell those of two sides that come from one table.
-    left, right = (side.toDF(*side.columns).repartition(width, *_TILE).groupBy(*_TILE) for side in (asking, vectors))
-    return left.cogroup(right).applyInArrow(run, returns)
-
-
-def _leaders(count: int, estimates: Estimates, asked: pa.Table, ids: pa.ChunkedArray) -> pa.Table:
-    leaders, values = estimates.leaders(count)
-    rows = asked.select(["query_id", *_TILE]).take(np.repeat(np.arange(asked.num_rows), leaders.shape[1]))
-    return rows.append_column("vec_id", ids.take(leaders.ravel())).append_column("estimate", [values.ravel()])
-
-
-def _contenders(confidence: float, estimates: Estimates, asked: pa.Table, ids: pa.ChunkedArray) -> pa.Table:
-    rows, columns = estimates.reaching(asked["bar"].fill_null(-math.inf).to_numpy(), confidence)
-    chosen = list_rows(ids.to_numpy()[columns], np.searchsorted(rows, np.arange(asked.num_rows + 1)))
-    return asked.select(["query_id", *_TILE]).append_column("vec_ids", chosen).take(np.unique(rows))
-
-
-def _exact_scores(index: Index, queries: DataFrame, chosen: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
-    """The best ``k`` of each query's ``vec_ids`` in each tile. An embedding goes once to each tile that chose it."""
-    quantizer = index.quantizer
-
-    def score(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        query_ids, ids = asked["query_id"].to_numpy(), offered["vec_id"].to_numpy()
-        rows = np.repeat(np.arange(asked.num_rows), pc.list_value_length(asked["vec_ids"]).to_numpy())
-        columns = pc.index_in(pc.list_flatten(asked["vec_ids"]), value_set=offered["vec_id"]).to_numpy()
-        if skip_own_id:
-            rows, columns = (places[query_ids[rows] != ids[columns]] for places in (rows, columns))
-        vectors = quantizer.matrix(offered["embedding"])
-        scores = _inner_products(quantizer.matrix(asked["query"]), rows, vectors, columns)
+def _search_tile(
+    quantizer: Quantizer, asking: pa.Table, coded: pa.Table, k: int, confidence: float, skip_own_id: bool
+) -> pa.Table:
+    found = [pa.table({"query_id": np.int64([]), "vec_id": np.int64([]), "score": np.float64([])})]
+    if not (asking.num_rows and coded.num_rows):
+        return found[0]
+    ids, vectors = coded["vec_id"].to_numpy(), quantizer.matrix(coded["embedding"])
+    codes, largest_values = Codes(quantizer, coded), abs(vectors).max(axis=0) + abs(quantizer.centre)
+    # One more than asked for, since a query may find itself.
+    leaders = min(k + 1, len(ids))
+
+    for batch in asking.to_batches(QUERIES_AT_ONCE):
+        query_ids, queries = batch["vec_id"].to_numpy(), quantizer.matrix(batch["embedding"])
+        offsets, scales, values = codes.estimate(queries)
+
+        # The exact scores of the best estimates set the bar that the upper bound of any other vector has to reach.
+        rows = np.repeat(np.arange(len(queries)), leaders)
+        columns = np.argpartition(values, -leaders, axis=1)[:, -leaders:].ravel()
+        bar = _inner_products(queries, rows, vectors, columns).reshape(-1, leaders).min(axis=1)
+        bar -= _ROUNDING * (abs(queries) @ largest_values)
+        chosen = values + confidence * codes.errors >= np.float32((bar - offsets) / scales)[:, None]
+        chosen[rows, columns] = True
+
+        rows, columns = np.divmod(np.flatnonzero(chosen), len(ids))
+        # These products are quicker than those that are returned, but their last bits depend on the machine.
+        per_query = zip(queries, np.split(columns, np.searchsorted(rows, range(1, len(queries)))))
+        reaches = np.concatenate([vectors[own] @ query for query, own in per_query]) >= bar[rows]
+        reaches &= ~(skip_own_id & (query_ids[rows] == ids[columns]))
+        rows, columns = rows[reaches], columns[reaches]
+        scores = _inner_products(queries, rows, vectors, columns)
         best = np.lexsort((ids[columns], -scores, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        return pa.table({"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": scores[best]})
-
-    wanted = chosen.select(*_TILE, F.explode("vec_ids").alias("vec_id")).distinct()
-    vectors = wanted.hint("merge").join(index.rows.select("vec_id", "embedding"), "vec_id")
-    asking = chosen.hint("merge").join(queries.select("query_id", "query"), "query_id")
-    return _in_tiles(asking, vectors, score, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+        found.append(pa.table({"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": scores[best]}))
+    return pa.concat_tables(found)
 
 
 def _inner_products(queries: np.ndarray, rows: np.ndarray, vectors: np.ndarray, columns: np.ndarray) -> np.ndarray:

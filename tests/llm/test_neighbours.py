@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from snapflow.llm import expected, queries
-from snapflow.llm.bit_codes import Estimates, Quantizer
+from snapflow.llm.bit_codes import Codes, Quantizer
 from snapflow.llm.neighbours import build_index, nearest_neighbours
 from tests.compare import rows
 from tests.llm.corpus import run_sql, table, with_clashes
@@ -19,10 +19,9 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     vectors, asked = random.normal(2, 1, (2000, 48)) * random.uniform(0.1, 9, (2000, 1)), random.normal(0, 3, (50, 48))
     quantizer = Quantizer.around(vectors.mean(axis=0), 256, seed=1)
     coded = pa.Table.from_struct_array(quantizer.encode(pa.array(vectors.tolist())))
-    estimates = Estimates(quantizer, asked, coded)
-    places, values = estimates.leaders(len(vectors))
-    errors = estimates.scales[:, None] * (estimates.weights * estimates.errors)[places]
-    deviations = (values - np.take_along_axis(asked @ vectors.T, places, axis=1)) / errors
+    codes = Codes(quantizer, coded)
+    offsets, scales, values = codes.estimate(asked)
+    deviations = (values - (asked @ vectors.T - offsets[:, None]) / scales[:, None]) / codes.errors
     assert len(coded["code"][0].as_py()) == 256 // 8
     assert abs(deviations.mean()) < 0.1 and 0.7 < deviations.std() < 1.1
     assert (abs(deviations) > 3).mean() < 0.005
