@@ -54,7 +54,7 @@ def parse_indexed(run: Run, segments: DataFrame, parse: Parser) -> DataFrame:
     """
     for _ in range(2):
         index = index_snapshots(run, segments)
-        pieces = run.keep(pieces_of_segments(index, segments))
+        pieces = run.keep(pieces_of_segments(index.drop("edition"), segments))
         parsed = run.keep(parse(lines_of_segments(run.inputs.snapshot_lines, pieces)))
         if parsed.where("line_id IS NULL").isEmpty():
             return parsed

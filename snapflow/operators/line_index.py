@@ -54,7 +54,7 @@ def indexed_files(index: DataFrame) -> DataFrame:
 
 
 def pieces_of_segments(index: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each piece that reaches into any of the ``segments``, with the list of those.
+    """Each piece that reaches into any of the ``segments``, once even if it was indexed twice, with a list of those.
 
     Every segment is cut by its own ``total_segments``, which may differ within a snapshot that was planned twice.
     """
@@ -72,7 +72,7 @@ def pieces_of_segments(index: DataFrame, segments: DataFrame) -> DataFrame:
     bands = ", ".join(f"{bits}, shiftright(segment_index, {bits})" for bits in _BAND_BITS)
     banded = segments.selectExpr(*_CUT, "struct(*) AS _segment", f"stack({len(_BAND_BITS)}, {bands}) AS (_bits, _band)")
     met = lookup(pieces, banded, [*_CUT, "_bits", "_band"], where="_segment.segment_index BETWEEN _first AND _last")
-    return summarize(met, index.columns, "collect_list(_segment) AS segments")
+    return summarize(met, index.columns, "collect_set(_segment) AS segments")
 
 
 def lines_of_segments(lines: DataFrame, pieces: DataFrame) -> DataFrame:

@@ -285,7 +285,10 @@ def _body(dice: random.Random, stage: str) -> dict | str | None:
 
 
 def _messages(dice: random.Random) -> list[dict]:
-    rows = [made_up.message(999, "await_copy", EMPTY, made_up.await_body(1))]
+    rows = [
+        made_up.message(998, "await_copy", STALLED, made_up.await_body(1000)),
+        made_up.message(999, "await_copy", EMPTY, made_up.await_body(1)),
+    ]
     for message_id in range(1000, 1330):
         stage = dice.choice(["block_copy"] * 6 + ["await_copy"] * 5 + ["process"] * 12 + ["Process"])
         parents = [None] * 6 + [message_id - 1] * 4 + [message_id, message_id + 1, dice.randrange(100, 180), 5]

@@ -118,7 +118,9 @@ def test_a_file_that_is_delivered_anew_is_indexed_anew(spark, store, tmp_path):
     assert rows(store.line_index.read(), "line_count", "file_bytes") == [(4, 15)]
 
 
-def test_a_line_is_found_among_more_segments_than_its_file_has_bytes(spark, store, tmp_path):
+def test_a_line_is_found_once_among_more_segments_than_bytes_if_two_jobs_indexed_it(spark, store, tmp_path):
     inputs = Inputs(spark, made_up.write_tables(tmp_path / "in", snapshot_lines=made_up.lines(1, "a", "b")))
     with Run(inputs, store) as run:
+        index = index_snapshots(run, inputs.snapshot_lines)
+        store.line_index.append(index.withColumn("edition", index["edition"] + 1))
         assert texts_of(read_segment(run, 2**30 - 1, 2**31 - 1)) == ["b"]
