@@ -31,6 +31,7 @@ _PLACE_AND_SHAPE_WORDS = word_set(
 )
 _TELLING_WORDS = _FURNITURE_WORDS | _EVERYDAY_WORDS
 _DOUBTFUL_WORDS = _TELLING_WORDS | word_set("widget widgets")
+_WIDGET_AREA = word_set("widget area")
 # Words for the parts of an article.
 _STORY_WORDS = word_set(
     "abstract article body chapter conclusion content copy deck dek entry headline intro introduction lead lede outro "
@@ -54,20 +55,25 @@ class Naming(NamedTuple):
     is_story_part: bool = False
 
 
-def read_names(classes: str, element_id: str, role: str, may_name_a_topic: bool) -> Naming:
-    """If the element ``may_name_a_topic``, as a phrase or a section does, all words count as everyday ones."""
+def read_names(classes: str, element_id: str, role: str, is_phrase: bool, is_section: bool) -> Naming:
+    """The names of a phrase, and the id of a section, may tell a topic. In those all words count as everyday ones."""
     classes, ids = _generalised(classes), _generalised(element_id)
-    names = [frozenset(name.split("-")) for name in (*classes, *ids, role)]
+    names = [frozenset(name.split("-")) for name in (role, *classes, *ids)]
     words = frozenset().union(*names)
-    is_furniture = any(name & _TELLING_WORDS and name - _TELLING_WORDS <= _PLACE_AND_SHAPE_WORDS for name in names)
-    is_furniture |= not words.isdisjoint(_COMMENT_WORDS if may_name_a_topic else _FURNITURE_WORDS)
+    no_topics = [role] if is_phrase else [role, *classes] if is_section else [role, *classes, *ids]
+
+    def means(vocabulary: frozenset[str]) -> bool:
+        return any(name & vocabulary and name - vocabulary <= _PLACE_AND_SHAPE_WORDS for name in names)
+
+    is_furniture = means(_TELLING_WORDS) or _WIDGET_AREA in names or not words.isdisjoint(_COMMENT_WORDS)
+    is_furniture |= not _FURNITURE_WORDS.isdisjoint("-".join(no_topics).split("-"))
     return Naming(
         "".join(f".{name}" for name in classes) or "".join(f"#{name}" for name in ids),
         is_furniture,
         is_comments=not words.isdisjoint(_COMMENT_WORDS),
         is_header=words & _TELLING_WORDS == {"header"},
         is_doubtful=not words.isdisjoint(_DOUBTFUL_WORDS),
-        is_story_part=not words.isdisjoint(_STORY_WORDS),
+        is_story_part=means(_STORY_WORDS | {"header"}) and not words.isdisjoint(_STORY_WORDS),
     )
 
 

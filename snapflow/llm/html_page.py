@@ -53,6 +53,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+_SENTENCE_ENDS = tuple(".!?。")
+
 _SHARE_OF_PARENT = 0.5
 _ARTICLE_WEIGHT = 3
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
@@ -79,6 +81,7 @@ class _Element:
     holds_article: bool = False
     holds_main: bool = False
     holds_headline: bool = False
+    holds_sentence: bool = False
     holds_blocks: bool = False
     cut_with: _Element | None = None
     story: _Element | None = None
@@ -159,9 +162,11 @@ class Page:
     def _parts_beside(self, element: _Element) -> Iterator[_Element]:
         """An article or main part is complete but for its headline. Wrappers that add no text are looked through."""
         is_complete = element.story is element
-        while element.parent and element.parent.kept_chars == element.kept_chars and not element.is_furniture:
-            element = element.parent
-        if not (parent := element.parent):
+        while (parent := element.parent) and parent.kept_chars == element.kept_chars:
+            if parent.headline or element.is_furniture:
+                break
+            element = parent
+        if not parent:
             return
         if parent.headline and not element.holds_headline and parent.headline.first_piece < element.first_piece:
             yield parent.headline
@@ -197,6 +202,7 @@ class Page:
         owner.chars += size
         owner.own_chars += size
         owner.kept_chars += size
+        owner.holds_sentence |= text.rstrip().endswith(_SENTENCE_ENDS)
         self._pieces.append((text, owner))
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -227,8 +233,8 @@ class Page:
         # In code, classes are for colours; the id of a heading is made from its words.
         if values.keys() & {"class", "id", "role"} and not (self._open_tags["pre"] or self._open_tags["code"]):
             element_id = "" if element.tag in _HEADINGS else values.get("id", "")
-            may_name_a_topic = element.tag == "section" or element.tag not in _BLOCKS
-            element.naming = read_names(values.get("class", ""), element_id, values.get("role", ""), may_name_a_topic)
+            kind = {"is_phrase": element.tag not in _BLOCKS, "is_section": element.tag == "section"}
+            element.naming = read_names(values.get("class", ""), element_id, values.get("role", ""), **kind)
 
     def _block(self) -> _Element:
         """The innermost open element that is not text-level."""
@@ -277,6 +283,7 @@ def _count_up(element: _Element) -> None:
         parent.holds_article |= element.holds_article
         parent.holds_main |= element.holds_main
         parent.holds_headline |= element.holds_headline
+        parent.holds_sentence |= element.holds_sentence
 
 
 def _is_furniture(element: _Element) -> bool:
@@ -296,8 +303,8 @@ def _may_be_a_wrapper(furniture: _Element) -> bool:
         return False
     if furniture.holds_main or furniture.holds_headline and not furniture.naming.is_header:
         return True
-    has_story = furniture.holds_article or not furniture.naming.is_furniture and furniture.prose_blocks > 0
-    return has_story and not furniture.naming.is_comments
+    is_plain_prose = (furniture.prose_blocks > 0 or furniture.holds_sentence) and not furniture.naming.is_furniture
+    return (furniture.holds_article or is_plain_prose) and not furniture.naming.is_comments
 
 
 def _hand_up(element: _Element) -> None:
@@ -320,13 +327,15 @@ def _hand_down(element: _Element) -> None:
     element.is_doubtful = parent.is_doubtful or element.naming.is_doubtful
     if element.is_furniture:
         is_header = element.tag == "header" or element.naming.is_header and element.tag not in _FURNITURE
-        element.in_article_header = is_header and bool(parent.story) and not element.is_hidden
+        is_of_story = bool(parent.story) or element.naming.is_story_part or parent.naming.is_story_part
+        element.in_article_header = is_header and is_of_story and not element.is_hidden
         element.cut_with, element.story, element.is_doubtful = element, None, True
         element.may_hold_story &= _may_be_a_wrapper(element) and not element.in_article_header
         if element.in_article_header and element.tag in _HEADINGS:
             element.cut_with, element.in_article_header = parent.cut_with, False
     elif parent.in_article_header and element.tag in _HEADINGS:
-        element.cut_with = parent.cut_with.parent.cut_with
+        headed = parent.cut_with.parent
+        element.cut_with, headed.headline = headed.cut_with, headed.headline or element
     else:
         element.in_article_header = parent.in_article_header
     if element.tag == "main":

@@ -46,6 +46,9 @@ def unnamed_template(number: int, article_words: int) -> str:
         f"<title>x</title><script>a = '</p><p>{OTHER}'</SCRIPT ><!-- <p>{OTHER} --><style>p {{}}</style>{ARTICLE}",
         f"<article><p>{ARTICLE}<section class=comments-area><article><p>{OTHER}</article></section></article>",
         f"<main><p>{ARTICLE}<ol class=commentlist><li><article class=comment-body>{OTHER}</article></ol></main>",
+        f"<main><div class=post><p>{ARTICLE}</div><div class=widget-area><div class=widget><p>{OTHER}</main>",
+        f"<div><div class=post-body><p>{ARTICLE}</div><div class=popular-post><p>x</div><div class=text-muted>y</div>",
+        f"<article><p>{ARTICLE}<span class=ad-label>x</span><section class=newsletter-cta><p>{OTHER}</article>",
         f"<div class='post comments-open'><h1>{ARTICLE}</h1><div id=disqus_thread>x</div></div>",
         f"<main><div id=topnav>x</div><p>{ARTICLE}<ins class=adsbygoogle>x</ins><p class=copyright>x</main>",
         f"<div title='a > b' data-x=\"<nav>\"></span>{ARTICLE}<svg/><svg><text>x</text></svg><a href='cut",
@@ -84,6 +87,8 @@ def test_text_is_decoded_and_joined(markup, text):
         "<article><h2 class=section-header>{}</h2><p>{}<div class=share-mastodon><a>Toot</a></div><p>{}</article>",
         "<p>Powered by us</p><form id=page><h2>{}</h2><p>{}<p>{}</form>",
         "<div class='widget Blog'><h3>{}</h3><div class=post-body>{}<br>{}</div></div><div class=widget>About me</div>",
+        "<form><table><tr><td><b>{}</b><br>{}<br>{}<td>Sign in.</table></form>",
+        "<div class=post><div class=post-header><h1>{}</h1>by me</div><div class=post-body><p>{}<p>{}</div></div>",
         "<main><h2>{}</h2><section class=one><p>{}</section><section class=two><p>{}</section></main>",
         "<div class=page><h1>{}</h1><div class=lead>{}</div><div class=body><div class=inner><p>{}</div></div></div>",
         "<div><a>Home</a></div><div><p>{}<p>{}</div><div><p>{}</div>",
