@@ -18,7 +18,7 @@ from snapflow.operators.line_index import (
     pieces_of_segments,
     place_pieces,
 )
-from snapflow.operators.skipping import cover_of
+from snapflow.operators.skipping import cover_of, with_data_file
 from snapflow.sources.byte_ranges import read_range_lines, split_ranges
 from snapflow.sources.store import Store
 
@@ -40,7 +40,8 @@ def index_snapshots(run: Run, snapshots: DataFrame) -> DataFrame:
     known = indexed_files(history_of(wanted, table.read(), "snapshot_id"))
     lacking = wanted.join(known, "snapshot_id", "left_anti")
     if (cover := cover_of(lacking, "snapshot_id")).spans:
-        pieces = measure_pieces(rows_with_keys(run.inputs.snapshot_lines, lacking, "snapshot_id", cover))
+        lines = with_data_file(run.inputs.snapshot_lines)
+        pieces = measure_pieces(rows_with_keys(lines, lacking, "snapshot_id", cover))
         pieces = run.keep(pieces if cover.is_exact else pieces.join(lacking, "snapshot_id", "left_semi"))
         table.append(place_pieces(pieces).selectExpr("*", f"{time.time_ns()} AS edition"))
     return history_of(wanted, table.read(), "snapshot_id")
@@ -49,15 +50,17 @@ def index_snapshots(run: Run, snapshots: DataFrame) -> DataFrame:
 def parse_indexed(run: Run, segments: DataFrame, parse: Parser) -> DataFrame:
     """The :data:`TextSource` for the input table of lines.
 
-    What is read is counted on the way. If that is not what the index promised, as after a publisher has delivered a
+    What is read is counted on the way. If that is not what the index promised, the lines are first sought in all data
+    files, since a compaction may have moved them. If they have really changed, as after a publisher has delivered a
     repaired file, these snapshots are indexed anew and read again.
     """
     for _ in range(2):
         index = index_snapshots(run, segments)
         pieces = run.keep(pieces_of_segments(index.drop("edition"), segments))
-        parsed = run.keep(parse(lines_of_segments(run.inputs.snapshot_lines, pieces)))
-        if parsed.where("line_id IS NULL").isEmpty():
-            return parsed
+        for wanted in (pieces, pieces.drop("data_files")):
+            parsed = run.keep(parse(lines_of_segments(with_data_file(run.inputs.snapshot_lines), wanted)))
+            if parsed.where("line_id IS NULL").isEmpty():
+                return parsed
         run.store.line_index.remove(indexed_files(index).join(segments, "snapshot_id", "left_semi"))
     raise RuntimeError("The lines of these snapshots changed while they were read")
 

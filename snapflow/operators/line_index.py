@@ -2,7 +2,7 @@
 
 A segment is a range of bytes, but the table of lines has no offsets, and finding them takes the length of every line.
 The index is built from one pass over the text and has one row per piece. After that, the lines of a segment are found
-from the index alone, and their ids are pushed into the scan.
+from the index alone: only the data files that hold them are opened, and their ids are pushed into the scan.
 """
 
 from __future__ import annotations
@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from snapflow.functions.segments import segment_at
-from snapflow.operators.keyed import lookup, prefilter, summarize
+from snapflow.operators.keyed import lookup, prefilter, reads_little, summarize
 from snapflow.operators.lines import LINE_BYTES
 from snapflow.operators.ordered import with_running_totals
 from snapflow.operators.progress import SEGMENT
-from snapflow.operators.skipping import cover_of
+from snapflow.operators.skipping import cover_of, rows_at
 from snapflow.session import tasks_for
 
 # A piece holds the lines of a snapshot whose ids differ only in so many low bits.
@@ -31,15 +31,25 @@ _BANDS_PER_PIECE = 256
 
 
 def measure_pieces(lines: DataFrame) -> DataFrame:
-    """The ids, ``line_count`` and ``size_bytes`` of each piece. Only these rows are shuffled."""
-    return summarize(
+    """The ids, ``line_count``, ``size_bytes`` and ``data_files`` of each piece. Only these rows are shuffled."""
+    # Gathering the files in the same step would take an aggregate that sorts the text.
+    shares = summarize(
         lines,
-        ["snapshot_id", _LINE_PIECE],
+        ["snapshot_id", _LINE_PIECE, "data_file"],
         "min(line_id) AS first_line_id",
         "max(line_id) AS last_line_id",
         "count(*) AS line_count",
         f"sum({LINE_BYTES}) AS size_bytes",
     )
+    return summarize(
+        shares,
+        PIECE,
+        "min(first_line_id) AS first_line_id",
+        "max(last_line_id) AS last_line_id",
+        "sum(line_count) AS line_count",
+        "sum(size_bytes) AS size_bytes",
+        "collect_list(data_file) AS data_files",
+    )
 
 
 def place_pieces(pieces: DataFrame) -> DataFrame:
@@ -72,27 +82,36 @@ def pieces_of_segments(index: DataFrame, segments: DataFrame) -> DataFrame:
     bands = ", ".join(f"{bits}, shiftright(segment_index, {bits})" for bits in _BAND_BITS)
     banded = segments.selectExpr(*_CUT, "struct(*) AS _segment", f"stack({len(_BAND_BITS)}, {bands}) AS (_bits, _band)")
     met = lookup(pieces, banded, [*_CUT, "_bits", "_band"], where="_segment.segment_index BETWEEN _first AND _last")
-    return summarize(met, index.columns, "collect_set(_segment) AS segments")
+    piece = index.drop("data_files").columns
+    return summarize(met, piece, "max(data_files) AS data_files", "collect_set(_segment) AS segments")
+
+
+def lines_near(lines: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The lines of stored :func:`pieces_of_segments` and perhaps some others, read with as little else as possible.
+
+    Only the pieces' ``data_files`` are opened, or without that column the folders of their snapshots. Row groups and
+    pages of other lines are skipped. So the less the table mixes its lines, the nearer the cost is to the pieces' size.
+    """
+    if reads_little(lines):
+        return lines
+    of_snapshots = lines.where(cover_of(pieces, "snapshot_id").sql("snapshot_id"))
+    per_segment = pieces.selectExpr("*", "explode(segments.segment_index) AS segment_index")
+    ends = ("min(first_line_id) AS first", "max(last_line_id) AS last")
+    if "data_files" not in pieces.columns:
+        return of_snapshots.where(cover_of(summarize(per_segment, SEGMENT, *ends), "first", "last").sql("line_id"))
+    per_file = per_segment.selectExpr("*", "explode(data_files) AS data_file")
+    return rows_at(of_snapshots, "line_id", summarize(per_file, [*SEGMENT, "data_file"], *ends))
 
 
 def lines_of_segments(lines: DataFrame, pieces: DataFrame) -> DataFrame:
     """The ``line_id`` and ``line_text`` of the segments of stored :func:`pieces_of_segments`, with their columns.
 
-    Folders of other snapshots are not opened, and row groups and pages of other lines are not read. So the less the
-    table mixes its lines, the nearer the cost is to the pieces' own size. What is read is dealt out over all cores.
-
-    A piece whose lines are no longer those that were indexed gives rows without a ``line_id``.
+    The :func:`lines_near` the pieces are dealt out over all cores. A piece whose lines are no longer those that were
+    indexed, or no longer in its ``data_files``, gives rows without a ``line_id``.
     """
-    spans = summarize(
-        pieces.selectExpr("*", "explode(segments.segment_index) AS segment_index"),
-        SEGMENT,
-        "min(first_line_id) AS first_line_id",
-        "max(last_line_id) AS last_line_id",
-    )
-    near = lines.where(cover_of(pieces, "snapshot_id").sql("snapshot_id"))
-    near = near.where(cover_of(spans, "first_line_id", "last_line_id").sql("line_id"))
+    near = lines_near(lines, pieces).selectExpr("snapshot_id", "line_id", "line_text", _LINE_PIECE)
     tasks = tasks_for(lines.sparkSession, pieces.selectExpr("sum(size_bytes)").first()[0] or 0)
-    dealt = prefilter(near.selectExpr("*", _LINE_PIECE), pieces, PIECE).repartition(tasks, *PIECE)
+    dealt = prefilter(near, pieces, PIECE).repartition(tasks, *PIECE)
 
     in_piece = f"PARTITION BY {', '.join(PIECE)}"
     measured = dealt.selectExpr(

@@ -7,10 +7,12 @@ The filter has a bounded number of terms, so it may let other rows through; the
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from heapq import nlargest
-from itertools import pairwise
+from itertools import batched, pairwise
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame
@@ -22,6 +24,10 @@ from snapflow.functions.rule import quoted
 MAX_TERMS = 128
 MAX_FETCHED = 8192
 
+# Spans whose files are known get up to so many scans, each with a filter of its own, chosen from so many rows.
+MAX_SCANS = 32
+MAX_PLACES = 2**16
+
 # A lookup of one key in a sorted file reads one page, and the index of the pages in its row group.
 PAGE_ROWS = 512
 ROW_GROUP_ROWS = 128 * PAGE_ROWS
@@ -61,6 +67,26 @@ def cover_of(wanted: DataFrame, first: str, last: str | None = None, terms: int
     return Cover(_across_narrow_gaps(joined, terms), has_null, is_whole and len(joined) <= terms)
 
 
+def with_data_file(stored: DataFrame) -> DataFrame:
+    """Add ``data_file``, a hash of the path of each row's file. A filter on it drops files before any task starts."""
+    return stored.withColumn("data_file", F.xxhash64("_metadata.file_path"))
+
+
+def rows_at(stored: DataFrame, column: str, places: DataFrame) -> DataFrame:
+    """The rows of :func:`with_data_file` at any of the ``places``, and perhaps some others, each once.
+
+    A place is a ``data_file`` and the span from ``first`` to ``last`` of the integer ``column`` in it. One filter for
+    many scattered places would let most rows through, so neighbouring ones share a scan of just their own files.
+    Too many places are joined per file, and only if even the files are too many is there a single scan of all.
+    """
+    per_file = places.groupBy("data_file").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    for wanted in (places, per_file):
+        fetched = wanted.select("data_file", "first", "last").take(MAX_PLACES + 1)
+        if len(fetched) <= MAX_PLACES:
+            return reduce(DataFrame.union, map(stored.where, _scan_filters(column, fetched)), stored.where("false"))
+    return stored.where(cover_of(places, "first", "last").sql(column))
+
+
 def lookup_options(column: str, is_sorted: bool) -> dict[str, str]:
     """Parquet settings for files whose rows are looked up by ``column``.
 
@@ -81,6 +107,18 @@ def lookup_options(column: str, is_sorted: bool) -> dict[str, str]:
     }
 
 
+def _scan_filters(column: str, places: Sequence[tuple[int, int, int]]) -> Iterator[str]:
+    """The filters have no key in common, so no row passes two of them, even if they share its file."""
+    spans = _joined(sorted((first, last) for _, first, last in places))
+    scans = list(batched(_across_narrow_gaps(spans, MAX_SCANS * MAX_TERMS), MAX_TERMS))
+    starts, files = [scan[0][0] for scan in scans], [set() for _ in scans]
+    for data_file, first, _ in places:
+        files[bisect_right(starts, first) - 1].add(f"{data_file}L")
+    for scan, own_files in zip(scans, files):
+        cover = Cover(scan, has_null=False, is_exact=False)
+        yield f"{cover.sql(column)} AND data_file IN ({', '.join(sorted(own_files))})"
+
+
 def _coarsened(spans: DataFrame) -> DataFrame:
     """One span per cell of equal width, of which there are at most :data:`MAX_FETCHED`. All texts share one cell."""
     cell = "first IS NULL"

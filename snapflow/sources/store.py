@@ -37,7 +37,7 @@ EDITION = {**_SEGMENT, "edition": "BIGINT"}
 LINE_INDEX = dict.fromkeys(
     "snapshot_id line_piece first_line_id last_line_id line_count size_bytes start_byte file_bytes edition".split(),
     "BIGINT",
-)
+) | {"data_files": "ARRAY<BIGINT>"}
 
 WORKING_FILES = dict.fromkeys(["snapshot_id", "file_bytes", "file_crc", "source_bytes", "source_crc"], "BIGINT")
 

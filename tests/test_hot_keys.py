@@ -12,6 +12,7 @@ from snapflow.operators.keyed import BROADCAST_LIMIT, fits_broadcast, history_of
 from snapflow.operators.line_index import lines_of_segments, measure_pieces, pieces_of_segments, place_pieces
 from snapflow.operators.ordered import repeat_numbered, with_previous, with_running_totals
 from snapflow.operators.records import first_invalid
+from snapflow.operators.skipping import with_data_file
 from snapflow.queries.catalog import all_queries
 from snapflow.reports.queues import worker_peaks
 from snapflow.sources.folders import materialize
@@ -174,7 +175,7 @@ def test_a_prefilter_still_drops_rows_when_its_keys_are_too_many_to_broadcast(sh
 
 def test_one_open_segment_of_a_hundred_shuffles_about_its_share_of_the_text(shuffling):
     lines = shuffling.range(100_000).selectExpr("1L AS snapshot_id", "id AS line_id", "md5(string(id)) AS line_text")
-    lines = materialize(lines)
+    lines = with_data_file(materialize(lines))
     segments = shuffling.sql("SELECT 1L AS snapshot_id, 42 AS segment_index, 100 AS total_segments")
     index = place_pieces(measure_pieces(lines))
     assert shuffled_rows(index, "line_text") == 0

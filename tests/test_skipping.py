@@ -11,7 +11,7 @@ from snapflow.jobs.run import Run
 from snapflow.jobs.segment_text import index_snapshots, parse_indexed
 from snapflow.operators import skipping
 from snapflow.operators.keyed import BROADCAST_LIMIT, rows_with_keys
-from snapflow.operators.skipping import Cover, cover_of
+from snapflow.operators.skipping import Cover, cover_of, lookup_options, rows_at, with_data_file
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.snapshot_files import import_snapshot_files
 from snapflow.sources.store import Store
@@ -110,6 +110,66 @@ def test_one_segment_of_a_hundred_is_read_at_about_its_share(session, bytes_read
     assert share < 0.03
 
 
+def write_lines(lines: DataFrame, folder, **options: str) -> Inputs:
+    lines.write.options(**options).parquet(f"{folder}/snapshot_lines.parquet")
+    return Inputs(lines.sparkSession, str(folder))
+
+
+def test_many_scattered_segments_cost_a_fraction_of_a_single_scan(session, bytes_read_by, monkeypatch, tmp_path):
+    total, lines_each = 8000, 256
+    lines = session.range(0, total * lines_each, 1, 8).selectExpr(
+        "id AS line_id", "1L AS snapshot_id", "md5(string(id)) AS line_text"
+    )
+    layout = lookup_options("line_id", is_sorted=True) | {"parquet.page.row.count.limit": str(lines_each)}
+    inputs = write_lines(lines, tmp_path / "tables", **layout)
+    every_twentieth = session.range(0, total, 20).selectExpr(
+        "1L AS snapshot_id", "int(id) AS segment_index", f"{total} AS total_segments"
+    )
+    with Run(inputs, Store(session, str(tmp_path / "store")), settings=session.range(0)) as run:
+        whole, found = bytes_read_by(lambda: index_snapshots(run, every_twentieth)), []
+
+        def read() -> None:
+            found.append(parse_indexed(run, every_twentieth, lambda lines: lines.select("line_id")))
+
+        share = bytes_read_by(read) / whole
+        monkeypatch.setattr(skipping, "MAX_SCANS", 1)
+        share_of_single_scan = bytes_read_by(read) / whole
+        wanted = [(line_id,) for line_id in range(total * lines_each) if line_id // lines_each % 20 == 0]
+        assert rows(found[0]) == rows(found[1]) == wanted
+    # Pages this small are read with about as many bytes again of read-ahead and indexes.
+    assert share < share_of_single_scan / 4
+
+
+@pytest.mark.parametrize(("max_places", "files_opened"), [(100, 3), (3, 3), (2, 10)])
+def test_only_the_files_of_the_places_get_tasks_and_no_row_comes_twice(
+    session, monkeypatch, tmp_path, max_places, files_opened
+):
+    monkeypatch.setattr(skipping, "MAX_PLACES", max_places)
+    session.conf.set("spark.sql.files.minPartitionNum", "100")
+    session.range(0, 1000, 1, 10).write.parquet(folder := str(tmp_path / "a name with 100% odd signs"))
+    stored = with_data_file(session.read.parquet(folder))
+    firsts = [100, 104, 150, 190, 420, 470, 910]
+    places = stored.where(stored["id"].isin(firsts)).selectExpr("data_file", "id AS first", "id + 5 AS last")
+    wanted = sorted({(first + step,) for first in firsts for step in range(6)})
+    assert rows_at(stored, "id", places).rdd.getNumPartitions() == files_opened
+
+    monkeypatch.setattr(skipping, "MAX_TERMS", 2)
+    monkeypatch.setattr(skipping, "MAX_SCANS", 2)
+    found = rows(rows_at(stored, "id", places), "id")
+    assert [row for row in found if row in wanted] == wanted and len(found) < 200
+    assert rows_at(stored, "id", places.limit(0)).isEmpty()
+
+
+def test_a_compaction_of_the_table_changes_neither_the_index_nor_a_segment(session, tmp_path):
+    lines = session.range(1000).selectExpr("id AS line_id", "1L AS snapshot_id", "lpad(id, 4, '0') AS line_text")
+    late_line = session.sql("SELECT 5000L, 1L, repeat('late', 1000)")
+    store = Store(session, str(tmp_path / "store"))
+    for name, layout in {"scattered": lines.repartition(5), "compacted": lines.union(late_line).coalesce(1)}.items():
+        with Run(write_lines(layout, tmp_path / name), store, settings=session.range(0)) as run:
+            assert texts_of(read_segment(run, 1, 4)) == [f"{number:04}" for number in range(250, 500)]
+    assert store.line_index.removed.read().isEmpty()
+
+
 def test_a_file_that_is_delivered_anew_is_indexed_anew(spark, store, tmp_path):
     deliveries = [made_up.lines(1, "a", "b", "cut"), made_up.lines(1, "a", "b", "repaired", "c")]
     for number, lines in enumerate(deliveries):
