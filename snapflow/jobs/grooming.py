@@ -11,10 +11,10 @@ from snapflow.functions.rule import quoted
 from snapflow.functions.times import instant
 from snapflow.jobs.process_stage import FILES, decide_segments, publish_segments
 from snapflow.jobs.run import Run, together
-from snapflow.operators.keyed import lookup, stack, summarize
+from snapflow.operators.keyed import history_of, is_large, lookup, stack, summarize
 from snapflow.operators.progress import COMPLETED, SEGMENT
 from snapflow.operators.retention import CONTAINER, RETENTION, container_verdicts, with_verdict
-from snapflow.sources.folders import Scratch
+from snapflow.sources.folders import Scratch, read_text, write_text
 from snapflow.sources.named_files import read_lines
 from snapflow.sources.store import Store
 
@@ -26,6 +26,34 @@ def groom(store: Store, settings: DataFrame, as_of: datetime, retention: timedel
     return verdicts
 
 
+def groom_again(store: Store, settings: DataFrame, now: datetime) -> None:
+    """Retention for a service that applies it at every turn, and so must not read a long listing each time.
+
+    The names of the containers that stood at the last turn are stored, with a cursor into the listing's appends. A
+    verdict needs only a name, so the entries of a container are read only when it expires. Of a listing that continues
+    an input table, the names in that table are read every time.
+    """
+    entries = store.blobs.entries
+    with Scratch(store.spark) as scratch:
+
+        def remove_from(blobs: DataFrame) -> None:
+            expired = scratch.keep(container_verdicts(blobs, settings, now).where("verdict = 'removed'"))
+            if not expired.isEmpty():
+                remove_expired(store, expired, now)
+
+        if not is_large(entries.read()):
+            remove_from(store.blobs.read())
+            return
+        standing = store.table("ledgers/standing_containers", {name: entries.schema[name] for name in CONTAINER})
+        cursor_file = f"{standing.path}/cursor"
+        appended, cursor = entries.appended_since(read_text(store.spark, cursor_file))
+        named = (rows.select(*CONTAINER) for rows in (standing.read(), appended, entries.inherited) if rows is not None)
+        judged = scratch.keep(with_verdict(stack(*named).distinct(), settings, now))
+        remove_from(history_of(judged.where("verdict = 'removed'"), store.blobs.read(), "container"))
+        standing.replace(judged.where("verdict != 'removed'"))
+    write_text(store.spark, cursor_file, cursor)
+
+
 def remove_expired(store: Store, expired: DataFrame, now: datetime) -> None:
     """Log and report the ``expired`` containers, and only then take them off the listing."""
     per_name = summarize(expired, "snapshot_name", "count(*) AS containers", "sum(size_bytes) AS size_bytes")
@@ -35,7 +63,8 @@ def remove_expired(store: Store, expired: DataFrame, now: datetime) -> None:
         lambda: store.save("reports/groomed", per_name),
     )
     containers = expired.selectExpr(*CONTAINER)
-    store.blobs.remove(lookup(store.blobs.read(), containers, CONTAINER, "left_semi", salt_by="xxhash64(blob_path)"))
+    listed = history_of(containers, store.blobs.read(), "container")
+    store.blobs.remove(lookup(listed, containers, CONTAINER, "left_semi", salt_by="xxhash64(blob_path)"))
 
 
 def publish_and_groom(run: Run, messages: DataFrame, as_of: datetime) -> DataFrame:

@@ -13,7 +13,7 @@ from snapflow.functions.times import instant
 from snapflow.jobs.backlog import open_messages
 from snapflow.jobs.copy_stages import await_copy, copy_blocks, start_copy
 from snapflow.jobs.dead_letters import store_dead_letters
-from snapflow.jobs.grooming import remove_expired
+from snapflow.jobs.grooming import groom_again
 from snapflow.jobs.process_stage import process_segments
 from snapflow.jobs.run import HAS_FAILED, Options, Run
 from snapflow.jobs.settings import sidecars_in_force
@@ -22,7 +22,6 @@ from snapflow.operators.dead_letters import all_dead_letters, undeliverable
 from snapflow.operators.guards import NOT_READY, WORKED
 from snapflow.operators.keyed import history_of, is_large, stack, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, STAGES, START_COPY, with_envelope
-from snapflow.operators.retention import container_verdicts
 from snapflow.operators.settings import settings_for_queued_work
 from snapflow.reports.snapshots import service_status
 from snapflow.sources.folders import Scratch
@@ -92,9 +91,7 @@ def serve_once(inputs: Inputs, store: Store, now: datetime, options: Options = O
         if not exhausted.isEmpty():
             store_dead_letters(store, all_dead_letters(notifications, later_stages, exhausted))
 
-        expired = scratch.keep(container_verdicts(store.blobs.read(), settings, now).where("verdict = 'removed'"))
-        if not expired.isEmpty():
-            remove_expired(store, expired, now)
+        groom_again(store, settings, now)
 
 
 def status(store: Store) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame
 
+from snapflow.jobs.grooming import groom_again
 from snapflow.jobs.run import Run
 from snapflow.jobs.segment_text import index_snapshots, parse_indexed
 from snapflow.operators import skipping
@@ -88,6 +89,31 @@ def test_a_bloom_filter_spares_reading_an_unsorted_append(session, bytes_read_by
     assert bytes_read_by(strangers.collect) < bytes_read_by(table.read().collect) / 5
 
 
+def test_retention_reads_a_container_only_when_it_expires_and_finds_late_entries(session, bytes_read_by, tmp_path):
+    settings = Inputs(session, made_up.write_tables(tmp_path / "in", type_settings=[made_up.settings()])).type_settings
+    store = Store(session, str(tmp_path / "store"))
+    blobs = session.range(0, 200_000, 1, 20).selectExpr(
+        "format_string('snap-boxes-20250301%02d', id DIV 10000) AS container",
+        "md5(string(id)) AS blob_path",
+        "1 AS shard_index",
+        "pmod(hash(id), 1000000000) AS size_bytes",
+    )
+    store.blobs.append(store.blobs.entries.conform(blobs, fill=True))
+
+    def cost_of_turn(**since_start: int) -> int:
+        return bytes_read_by(lambda: groom_again(store, settings, made_up.at(**since_start)))
+
+    cost_of_turn(days=1)
+    summing_all = bytes_read_by(store.blobs.read().groupBy("container").sum("size_bytes").collect)
+    assert cost_of_turn(days=2) < summing_all / 20
+    cost_of_turn(days=4, minutes=30)
+    store.blobs.entries.receive(blobs.limit(1).withColumn("blob_path", blobs["container"]))
+    cost_of_turn(days=4, minutes=40)
+    removed = rows(store.removed_containers.read(), "container", "blob_count")
+    assert removed == [("snap-boxes-2025030100", 1), ("snap-boxes-2025030100", 10_000)]
+    assert store.blobs.read().count() == 190_000
+
+
 def read_segment(run: Run, index: int, total: int) -> DataFrame:
     segment = run.inputs.spark.sql(f"SELECT 1L AS snapshot_id, {index} AS segment_index, {total} AS total_segments")
     return parse_indexed(run, segment, lambda lines: lines)
