@@ -14,6 +14,7 @@ from snapflow.jobs.content import check_snapshot_files
 from snapflow.jobs.fanout import fan_out
 from snapflow.jobs.lost_segments import requeue_lost_segments
 from snapflow.jobs.process_stage import audit_segments
+from snapflow.jobs.repairs import repair_published, verify_published
 from snapflow.jobs.run import Options, Run, wall_clock
 from snapflow.jobs.settings import reload_settings
 from snapflow.jobs.working_files import commit_and_process, verify_files
@@ -94,6 +95,17 @@ class Commands:
             "sum(file_count) AS files", "sum(record_count) AS records", "sum(notified_files) AS announced"
         ).show()
 
+    def verify_published(self) -> None:
+        """read the published files again, and hold them against their notifications"""
+        store = self._store("stored_blobs")
+        store.save("reports/verified_partitions", verify_published(store)).groupBy("file_state").count().show()
+
+    def repair_published(self) -> None:
+        """publish again the segments of which a file is missing or altered"""
+        store = self._store(*service.STORED_STATE)
+        with Run(self._inputs, store, self._now(), self._options) as run:
+            repair_published(run, store.queue(PROCESS).read()).groupBy("outcome").count().show()
+
     def dead_letters(self) -> None:
         """move messages whose attempts ran out to the replay store"""
         inputs = self._inputs
@@ -175,7 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands["stage"].add_argument("name", choices=service.STAGE_JOBS)
     commands["query"].add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    batch, streaming = ("fanout", "resume", "stage", "commit_files"), ("stream_fanout", "serve")
+    batch, streaming = ("fanout", "resume", "stage", "commit_files", "repair_published"), ("stream_fanout", "serve")
     publishing = (*batch, *streaming)
     for name in (*publishing, "replay", "requeue_lost", "groom", "query"):
         commands[name].add_argument("--now", type=iso_time, help="clock time to work with, instead of the present")

@@ -14,6 +14,7 @@ So wherever a run stops, and whatever settings the next one has, each notificati
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -52,13 +53,22 @@ def decide_segments(run: Run, messages: DataFrame) -> DataFrame:
     return run.keep(check_segment_messages(messages, run.settings, run.store.progress.read(), run.store.blobs.read()))
 
 
+def broken_segments(documents: DataFrame) -> DataFrame:
+    """The ``message_id`` and ``failure`` of each segment that has a broken line."""
+    return documents.where("is_broken").selectExpr("message_id", "'broken_line' AS failure").distinct()
+
+
 def publish_segments(
-    run: Run, decided: DataFrame, area: str = quoted(FILES), source: TextSource = parse_indexed
+    run: Run,
+    decided: DataFrame,
+    area: str = quoted(FILES),
+    source: TextSource = parse_indexed,
+    failures: Callable[[DataFrame], DataFrame] = broken_segments,
 ) -> DataFrame:
     """Write the files, notifications and reports of the segments whose outcome is 'process', but not their markers.
 
     Returns ``decided``, in which a segment that failed now has the reason as its outcome. ``area`` is the SQL for the
-    folder of the store that takes a segment's files.
+    folder of the store that takes a segment's files. ``failures`` finds failed segments from the parsed documents.
     """
     work = decided.where("outcome = 'process' AND process_spread_s > 0")
     unpaced = "outcome = 'process' AND (process_spread_s > 0) IS NOT TRUE"
@@ -72,9 +82,8 @@ def publish_segments(
         lambda: source(run, work.select(*SEGMENT, *needed), partial(_judged_documents, run.settings)),
         lambda: start_sink(run.store.spark, run.store.root),
     )
-    broken = documents.where("is_broken").selectExpr("message_id", "'broken_line' AS failure").distinct()
     decided = run.keep(
-        decided.join(broken, "message_id", "left").selectExpr(
+        decided.join(failures(documents), "message_id", "left").selectExpr(
             "* EXCEPT (outcome, failure)", "coalesce(failure, outcome) AS outcome"
         )
     )
@@ -192,6 +201,7 @@ def _write_partitions(run: Run, documents: DataFrame, segments: DataFrame, area:
         return run.keep(
             with_release_delay(with_group_no(written, "message_id").join(sources, "message_id")).selectExpr(
                 "*",
+                "message_id AS source_message_id",
                 f"concat_ws('/', {stored_folders}, {file_name}) AS file_path",
                 f"concat_ws('/', folder, {file_name}) AS blob_path",
                 f"concat({quoted(root)}, '/', path) AS data_uri",

@@ -26,6 +26,8 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from snapflow.session import shuffle_width
 from snapflow.sources import folders
@@ -37,6 +39,9 @@ PART_BYTES = 2**30
 
 _FILES_PER_BATCH = 1024
 _CHARACTERS_PER_BATCH = 2**22
+_CHUNK_BYTES = 2**22
+
+_STORED_FACTS = pa.schema({"stored_bytes": pa.int64(), "stored_lines": pa.int64(), "stored_checksum": pa.string()})
 
 
 def write_files(pieces: DataFrame, root: str, order: Sequence[str] = ()) -> DataFrame:
@@ -100,6 +105,15 @@ def read_lines(files: DataFrame, path: str) -> DataFrame:
     return files.repartition(shuffle_width(files.sparkSession), path).mapInArrow(partial(_read_lines, path), schema)
 
 
+def with_stored_facts(files: DataFrame, path: str) -> DataFrame:
+    """Add the ``stored_bytes``, ``stored_lines`` and MD5 ``stored_checksum`` of the file that the column ``path`` names.
+
+    All are null for a file that does not exist. Files are streamed, each by one task, and no content reaches Spark.
+    """
+    schema = StructType([*files.schema, *from_arrow_schema(_STORED_FACTS)])
+    return files.repartition(shuffle_width(files.sparkSession), path).mapInArrow(partial(_add_facts, path), schema)
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``path`` of every file in the folders below ``root``, each of which is walked by one task."""
     top = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
@@ -133,6 +147,26 @@ def _numbered_lines(location: str) -> Iterator[tuple[Sequence, list]]:
             yield range(count, count := count + len(lines)), [line.removesuffix("\n") for line in lines]
 
 
+def _add_facts(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        facts = pa.array(map(_facts_of, batch[path].to_pylist()), pa.struct(_STORED_FACTS))
+        yield pa.record_batch([*batch.columns, *facts.flatten()], [*batch.schema.names, *_STORED_FACTS.names])
+
+
+def _facts_of(location: str) -> tuple[int, int, str] | None:
+    store, name = open_store(location)
+    size, lines, digest = 0, 0, hashlib.md5(usedforsecurity=False)
+    try:
+        stream = store.open_input_stream(name, compression=None)
+    except FileNotFoundError:
+        return None
+    with stream:
+        while chunk := stream.read(_CHUNK_BYTES):
+            size, lines = size + len(chunk), lines + chunk.count(b"\n")
+            digest.update(chunk)
+    return size, lines, digest.hexdigest()
+
+
 def _list(kind: fs.FileType, recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for location in (location for batch in batches for location in batch["path"].to_pylist()):
         store, folder = open_store(location)

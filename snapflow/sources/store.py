@@ -65,6 +65,7 @@ DERIVED_NOTIFICATIONS = {
 
 FILE_FACTS = {
     "edition": "BIGINT",
+    "source_message_id": "BIGINT",
     **_CONTAINER,
     **dict.fromkeys(["file_path", "checksum", "first_resource_id", "last_resource_id"], "STRING"),
 }
@@ -193,6 +194,12 @@ class Store:
         key = {"snapshot_id": "BIGINT", "edition": "BIGINT"}
         return Listing(self.table("ledgers/line_index", LINE_INDEX), self.table("ledgers/stale_indexes", key, *key))
 
+    @property
+    def open_repairs(self) -> Listing:
+        """The damaged editions that a job has begun to replace, and whose successors are not announced yet."""
+        begun = self.table("ledgers/repairs", {**EDITION, "source_message_id": "BIGINT"}, *EDITION)
+        return Listing(begun, self.table("ledgers/ended_repairs", EDITION, *EDITION))
+
     def path(self, name: str) -> str:
         """The full path of a folder in the store."""
         return f"{self.root}/{name}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from snapflow.cli import main
@@ -36,6 +38,13 @@ def test_stages_hand_work_on_through_the_store(command, store):
     command("audit")
     assert rows(store.saved("reports/audit")) == [(1, 0, 1, 1, 1)]
 
+    ((link,),) = rows(store.published.read(), "data_uri")
+    Path(link.removeprefix("file:")).write_text("made-up damage")
+    command("repair-published")
+    command("verify-published")
+    assert rows(store.saved("reports/repairs")) == [(1, 0, 0, 1, "republished")]
+    assert rows(store.saved("reports/verified_partitions"), "file_state") == [("intact",)]
+
     command("groom")
     assert store.blobs.read().isEmpty()
 
