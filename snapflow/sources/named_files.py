@@ -106,7 +106,7 @@ def read_lines(files: DataFrame, path: str) -> DataFrame:
 
 
 def with_stored_facts(files: DataFrame, path: str) -> DataFrame:
-    """Add the ``stored_bytes``, ``stored_lines`` and MD5 ``stored_checksum`` of the file that the column ``path`` names.
+    """Add the ``stored_bytes``, ``stored_lines`` and MD5 ``stored_checksum`` of the file named in column ``path``.
 
     All are null for a file that does not exist. Files are streamed, each by one task, and no content reaches Spark.
     """
