@@ -16,7 +16,9 @@ from snapflow.jobs.lost_segments import requeue_lost_segments
 from snapflow.jobs.process_stage import audit_segments
 from snapflow.jobs.repairs import repair_published, verify_published
 from snapflow.jobs.run import Options, Run, wall_clock
+from snapflow.jobs.segment_text import parse_indexed
 from snapflow.jobs.settings import reload_settings
+from snapflow.jobs.source_files import SourceFiles
 from snapflow.jobs.working_files import commit_and_process, verify_files
 from snapflow.operators.attempts import exhausted_messages
 from snapflow.operators.dead_letters import all_dead_letters
@@ -72,6 +74,12 @@ class Commands:
         with Run(self._inputs, store, self._now(), self._options) as run:
             service.STAGE_JOBS[name](run, store.queue(name).read()).groupBy("outcome").count().show()
 
+    def process_files(self) -> None:
+        """process the open segments straight from the files in --files, whose documents may have any layout"""
+        store, files = self._store(*service.STORED_STATE), SourceFiles(self._arguments.files)
+        with Run(self._inputs, store, self._now(), self._options) as run:
+            files.process(run, store.queue(PROCESS).read()).groupBy("outcome").count().show()
+
     def commit_files(self) -> None:
         """copy each snapshot's bytes by block, commit and prove its working file, and process its segments from that"""
         store = self._store(*service.STORED_STATE)
@@ -103,8 +111,9 @@ class Commands:
     def repair_published(self) -> None:
         """publish again the segments of which a file is missing or altered"""
         store = self._store(*service.STORED_STATE)
+        source = SourceFiles(self._arguments.files).parse if self._arguments.files else parse_indexed
         with Run(self._inputs, store, self._now(), self._options) as run:
-            repair_published(run, store.queue(PROCESS).read()).groupBy("outcome").count().show()
+            repair_published(run, store.queue(PROCESS).read(), source=source).groupBy("outcome").count().show()
 
     def dead_letters(self) -> None:
         """move messages whose attempts ran out to the replay store"""
@@ -187,7 +196,12 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands["stage"].add_argument("name", choices=service.STAGE_JOBS)
     commands["query"].add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    batch, streaming = ("fanout", "resume", "stage", "commit_files", "repair_published"), ("stream_fanout", "serve")
+    for name in ("process_files", "repair_published"):
+        commands[name].add_argument(
+            "--files", required=name == "process_files", help="folder of files SNAPSHOT_ID.json to read the text from"
+        )
+    batch = ("fanout", "resume", "stage", "process_files", "commit_files", "repair_published")
+    streaming = ("stream_fanout", "serve")
     publishing = (*batch, *streaming)
     for name in (*publishing, "replay", "requeue_lost", "groom", "query"):
         commands[name].add_argument("--now", type=iso_time, help="clock time to work with, instead of the present")

@@ -70,15 +70,18 @@ def parse_working_files(run: Run, segments: DataFrame, parse: Parser) -> DataFra
 
     Only a segment's own bytes are read, and the rest of its last line. Many tasks share a large segment.
     """
+    files = history_of(segments, run.store.working_files.read(), "snapshot_id").select("snapshot_id", "file_bytes")
+    located = lookup(segments, files, "snapshot_id").selectExpr("*", f"{working_file(run.store)} AS location")
+    return run.keep(parse(read_range_lines(split_ranges(with_byte_bounds(located)), *segments.columns)))
+
+
+def with_byte_bounds(segments: DataFrame) -> DataFrame:
+    """Add the ``start_byte`` and ``end_byte`` of segments with their ``file_bytes``. One beyond the last is empty."""
     start, end = (
         segment_start.sql(f"least(segment_index + {step}L, total_segments)", "total_segments", "file_bytes")
         for step in (0, 1)
     )
-    files = history_of(segments, run.store.working_files.read(), "snapshot_id").select("snapshot_id", "file_bytes")
-    ranges = lookup(segments, files, "snapshot_id").selectExpr(
-        "*", f"{working_file(run.store)} AS location", f"{start} AS start_byte", f"{end} AS end_byte"
-    )
-    return run.keep(parse(read_range_lines(split_ranges(ranges), *segments.columns)))
+    return segments.selectExpr("*", f"{start} AS start_byte", f"{end} AS end_byte")
 
 
 def working_file(store: Store) -> str:

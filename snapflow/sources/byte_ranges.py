@@ -30,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RANGE_BYTES = 2**23
 
 _PROBE_BYTES = 2**12
+_STAMP = pa.schema({"file_bytes": pa.int64(), "modified_ns": pa.int64()})
 
 # From an open file and a range, as a dictionary, to equally long columns.
 RangeReader = Callable[[pa.NativeFile, dict], Mapping[str, object]]
@@ -37,15 +38,21 @@ RangeReader = Callable[[pa.NativeFile, dict], Mapping[str, object]]
 
 def with_stored_sizes(files: DataFrame) -> DataFrame:
     """Add the ``file_bytes`` that the store reports for each ``location``; null if there is no such file."""
+    return with_stored_stamps(files).drop("modified_ns")
+
+
+def with_stored_stamps(files: DataFrame) -> DataFrame:
+    """Like :func:`with_stored_sizes`, and add when each file was last written, as ``modified_ns`` since 1970."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = (store.get_file_info(path) for store, path in map(open_store, batch["location"].to_pylist()))
-            sizes = [entry.size if entry.type == fs.FileType.File else None for entry in found]
-            yield batch.append_column("file_bytes", pa.array(sizes, pa.int64()))
+            stamps = [(entry.size, entry.mtime_ns) if entry.type == fs.FileType.File else None for entry in found]
+            columns = pa.array(stamps, pa.struct(_STAMP)).flatten()
+            yield pa.record_batch([*batch.columns, *columns], [*batch.schema.names, *_STAMP.names])
 
     spread = files.repartition(shuffle_width(files.sparkSession), "location")
-    return spread.mapInArrow(measure, files.selectExpr("*", "bigint(NULL) AS file_bytes").schema)
+    return spread.mapInArrow(measure, StructType([*files.schema, *from_arrow_schema(_STAMP)]))
 
 
 def whole_files(files: DataFrame) -> DataFrame:

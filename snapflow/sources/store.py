@@ -41,6 +41,10 @@ LINE_INDEX = dict.fromkeys(
 
 WORKING_FILES = dict.fromkeys(["snapshot_id", "file_bytes", "file_crc", "source_bytes", "source_crc"], "BIGINT")
 
+FILE_VERSION = {"snapshot_id": "BIGINT", "version": "BIGINT"}
+SOURCE_FILES = {**FILE_VERSION, "document_count": "BIGINT", "broken_from": "BIGINT"}
+DOCUMENT_MARKS = {**FILE_VERSION, "mark_no": "BIGINT", "resume_at": "BIGINT"}
+
 # The attributes that a derived notification takes over unchanged from the one that announced the snapshot.
 COPIED_ATTRIBUTES = {
     name: kind for name, kind in schemas.NOTIFICATIONS.items() if name not in ("message_id", "snapshot_id", "data_uri")
@@ -139,6 +143,8 @@ class Store:
     )
     attempts = _table("ledgers/attempts", LOGGED_ATTEMPTS, "message_id", "attempt")
     working_files = _table("ledgers/working_files", WORKING_FILES, "snapshot_id")
+    source_files = _table("ledgers/source_files", SOURCE_FILES, *FILE_VERSION)
+    document_marks = _table("ledgers/document_marks", DOCUMENT_MARKS, *FILE_VERSION, "mark_no")
     committed_blocks = _table("ledgers/committed_blocks", COMMITTED_BLOCKS, "snapshot_id", "block_no")
     committed_files = _table("ledgers/committed_files", COMMITTED_FILES, "snapshot_id")
     removed_containers = _table("ledgers/removed_containers", REMOVED_CONTAINERS, *_CONTAINER, "removed_at")
