@@ -9,7 +9,9 @@ that is delivered again is thus indexed anew, and an index never has to be chang
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,8 +19,9 @@ from snapflow.functions.rule import quoted
 from snapflow.jobs.process_stage import decide_segments, publish_segments
 from snapflow.jobs.run import Run
 from snapflow.jobs.segment_text import Parser, with_byte_bounds
-from snapflow.operators.keyed import history_of, lookup, stack, summarize
-from snapflow.operators.progress import COMPLETED
+from snapflow.operators.guards import check_segment_messages
+from snapflow.operators.keyed import first_by, history_of, lookup, stack, summarize
+from snapflow.operators.progress import COMPLETED, SEGMENT
 from snapflow.sources import folders
 from snapflow.sources.byte_ranges import RANGE_BYTES, split_ranges, with_stored_stamps
 from snapflow.sources.document_files import read_documents
@@ -42,37 +45,43 @@ class SourceFiles:
         A document belongs to the segment in which it starts. Nothing can be told apart after the first fault in a
         file, so the segment that holds it and all later ones fail as 'broken_line', while earlier ones are published.
         The segments of a file that is not there stay open, as 'file_missing'.
+
+        Segments of two versions do not fit together. So if a file changes while it is published only in part, the
+        segments that this job has finished are open again, and are replaced as soon as their messages are given.
         """
-        decided = decide_segments(run, messages)
-        files = run.keep(self._versions(decided.where("outcome = 'process'")))
+        decided, files = self._decide(run, messages)
         outcome = "IF(outcome = 'process' AND file_bytes IS NULL, 'file_missing', outcome) AS outcome"
         sized = lookup(decided, files.select("snapshot_id", "file_bytes"), "snapshot_id", "left")
-        decided = publish_segments(run, sized.selectExpr("* EXCEPT (outcome, file_bytes)", outcome), source=self.parse)
-        run.mark(decided.where("outcome = 'process'"), COMPLETED)
+        readable = sized.selectExpr("* EXCEPT (outcome, file_bytes)", outcome)
+        decided = publish_segments(run, readable, source=partial(self._parse, files))
+        done = decided.where("outcome = 'process'").select(*SEGMENT)
+        origins = lookup(done, files, "snapshot_id").selectExpr("*", f"{time.time_ns()} AS entered_ns")
+        run.store.segment_origins.append(origins)
+        run.mark(done, COMPLETED)
         return decided
 
-    def index(self, run: Run, snapshots: DataFrame) -> DataFrame:
-        """Index those files of the snapshots that are new or have changed, and return one row for each snapshot.
-
-        It has the ``location``, ``version`` and ``file_bytes`` of its file, the ``document_count`` up to the first
-        fault, and that fault's offset as ``broken_from``. A file that is not there has no length.
-        """
-        files = run.keep(self._versions(snapshots))
-
-        def known() -> DataFrame:
-            return history_of(files, run.store.source_files.read(), "snapshot_id")
-
-        lacking = files.where("file_bytes IS NOT NULL").join(known(), _VERSION, "left_anti")
-        if not lacking.isEmpty():
-            self._index_anew(run.store, run.keep(lacking))
-        return run.keep(files.join(known().distinct(), _VERSION, "left"))
-
     def parse(self, run: Run, segments: DataFrame, parse: Parser) -> DataFrame:
         """The :data:`~snapflow.jobs.segment_text.TextSource` for these files.
 
         A segment that reaches a fault, or whose file is gone, is not read. It gives one broken line.
         """
-        files = self.index(run, segments)
+        return self._parse(run.keep(self._versions(segments)), run, segments, parse)
+
+    def _decide(self, run: Run, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What the guards say if outdated segments count as open, and the present files of unfinished snapshots."""
+        store, decided = run.store, decide_segments(run, messages)
+        origins = first_by(history_of(decided, store.segment_origins.read(), "snapshot_id"), SEGMENT, "-entered_ns")
+        mixed = summarize(origins, "snapshot_id", "min(version) != max(version) AS is_mixed").where("is_mixed")
+        files = run.keep(self._versions(stack(decided.where("outcome = 'process'"), mixed)))
+        present = files.where("file_bytes IS NOT NULL").selectExpr("snapshot_id", "version AS present_version")
+        outdated = lookup(origins, present, "snapshot_id", "left_semi", where="version != present_version")
+        if not outdated.isEmpty():
+            markers = store.progress.read().join(run.keep(outdated), SEGMENT, "left_anti")
+            decided = run.keep(check_segment_messages(messages, run.settings, markers, store.blobs.read()))
+        return decided, files
+
+    def _parse(self, files: DataFrame, run: Run, segments: DataFrame, parse: Parser) -> DataFrame:
+        files = self._indexed(run, files.join(segments.select("snapshot_id").distinct(), "snapshot_id"))
         is_lost = "file_bytes IS NULL OR (broken_from < end_byte AND start_byte < end_byte) IS TRUE"
         placed = with_byte_bounds(lookup(segments, files, "snapshot_id"))
         ranges = split_ranges(placed.where(f"NOT ({is_lost})"), self.range_bytes)
@@ -91,6 +100,17 @@ class SourceFiles:
         version = f"xxhash64(location, file_bytes, modified_ns, {self.mark_bytes}L) AS version"
         return with_stored_stamps(files).selectExpr("* EXCEPT (modified_ns)", version)
 
+    def _indexed(self, run: Run, files: DataFrame) -> DataFrame:
+        """The files with the offset of their first fault, ``broken_from``, and the ``document_count`` before it."""
+
+        def known() -> DataFrame:
+            return history_of(files, run.store.source_files.read(), "snapshot_id")
+
+        lacking = files.where("file_bytes IS NOT NULL").join(known(), _VERSION, "left_anti")
+        if not lacking.isEmpty():
+            self._index_anew(run.store, run.keep(lacking))
+        return run.keep(files.join(known().distinct(), _VERSION, "left"))
+
     def _index_anew(self, store: Store, files: DataFrame) -> None:
         """A file is entered only after its marks, so a run that stops between the two leaves it to be done again."""
         with folders.Scratch(store.spark) as scratch:

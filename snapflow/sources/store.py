@@ -145,6 +145,7 @@ class Store:
     working_files = _table("ledgers/working_files", WORKING_FILES, "snapshot_id")
     source_files = _table("ledgers/source_files", SOURCE_FILES, *FILE_VERSION)
     document_marks = _table("ledgers/document_marks", DOCUMENT_MARKS, *FILE_VERSION, "mark_no")
+    segment_origins = _table("ledgers/segment_origins", {**_SEGMENT, **FILE_VERSION, "entered_ns": "BIGINT"})
     committed_blocks = _table("ledgers/committed_blocks", COMMITTED_BLOCKS, "snapshot_id", "block_no")
     committed_files = _table("ledgers/committed_files", COMMITTED_FILES, "snapshot_id")
     removed_containers = _table("ledgers/removed_containers", REMOVED_CONTAINERS, *_CONTAINER, "removed_at")

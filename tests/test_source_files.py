@@ -119,11 +119,11 @@ def test_late_cut_and_damaged_files_end_up_published_exactly_as_their_lines_woul
         queue_messages=messages,
         snapshot_lines=[*made_up.lines(1, *texts), *made_up.lines(2, *texts)],
     )
-    inputs, root = Inputs(spark, data_dir), write_files(tmp_path / "files", {1: content[:-9] + b" " * 9})
+    inputs, root = Inputs(spark, data_dir), write_files(tmp_path / "files", {1: content[: content.index(b"/a0/15")]})
     store, plain = (Store.continuing(inputs, str(tmp_path / name), ["stored_blobs"]) for name in ("out", "plain"))
     with Run(inputs, store) as run, Run(inputs, plain) as plain_run:
         decided, _ = run.together(
-            lambda: SourceFiles(root, mark_bytes=64).process(run, inputs.queue_messages),
+            lambda: SourceFiles(root).process(run, inputs.queue_messages),
             lambda: process_segments(plain_run, inputs.queue_messages),
         )
         outcomes = [outcome for _, outcome in rows(decided.select("message_id", "outcome"))]
@@ -131,12 +131,19 @@ def test_late_cut_and_damaged_files_end_up_published_exactly_as_their_lines_woul
     assert rows(store.progress.read(), "snapshot_id", "segment_index") == [(1, 0), (1, 1)]
     assert rows(store.set_aside.read(), "message_id", "reason") == [(12, "broken_line")]
 
+    # The whole file is longer, so the two finished segments no longer meet the third, which is retried alone at first.
     write_files(tmp_path / "files", {1: content, 2: content})
+    with Run(inputs, store) as run:
+        SourceFiles(root).process(run, inputs.queue_messages.where("message_id = 12"))
+    arguments = ["--input", data_dir, "--output", store.root, "--files", root]
+    main(["process-files", *arguments])
+    facts = (*FILE, "record_count", "checksum", "delay_s")
+    assert rows(store.manifest.read(), *facts) == rows(plain.manifest.read(), *facts)
+    with Run(inputs, store) as run:
+        assert set(rows(SourceFiles(root).process(run, inputs.queue_messages).select("outcome"))) == {("segment_done",)}
+
     damaged = Path(rows(store.manifest.read(), "data_uri")[0][0].removeprefix("file:"))
     published = damaged.read_bytes()
     damaged.write_bytes(b"")
-    for command in ("process-files", "repair-published"):
-        main([command, "--input", data_dir, "--output", store.root, "--files", root])
-    facts = (*FILE, "record_count", "checksum", "delay_s")
-    assert rows(store.manifest.read(), *facts) == rows(plain.manifest.read(), *facts)
+    main(["repair-published", *arguments])
     assert damaged.read_bytes() == published
