@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from snapflow.jobs import dead_letters, grooming, service
 from snapflow.jobs.content import check_snapshot_files
 from snapflow.jobs.fanout import fan_out
+from snapflow.jobs.leftovers import sweep
 from snapflow.jobs.lost_segments import requeue_lost_segments
 from snapflow.jobs.process_stage import audit_segments
 from snapflow.jobs.repairs import repair_published, verify_published
@@ -115,6 +116,11 @@ class Commands:
         with Run(self._inputs, store, self._now(), self._options) as run:
             repair_published(run, store.queue(PROCESS).read(), source=source).groupBy("outcome").count().show()
 
+    def sweep(self) -> None:
+        """find the stored files that no notification stands for, and take them off the listing"""
+        files = sweep(self._store("progress_markers", "stored_blobs"))
+        files.groupBy("file_state", "is_leftover").count().show()
+
     def dead_letters(self) -> None:
         """move messages whose attempts ran out to the replay store"""
         inputs = self._inputs

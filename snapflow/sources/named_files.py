@@ -14,7 +14,7 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
@@ -42,6 +42,9 @@ _CHARACTERS_PER_BATCH = 2**22
 _CHUNK_BYTES = 2**22
 
 _STORED_FACTS = pa.schema({"stored_bytes": pa.int64(), "stored_lines": pa.int64(), "stored_checksum": pa.string()})
+_ENTRIES = pa.schema(
+    {"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_ns": pa.int64()}
+)
 
 
 def write_files(pieces: DataFrame, root: str, order: Sequence[str] = ()) -> DataFrame:
@@ -122,6 +125,20 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return spread.mapInArrow(partial(_list, fs.FileType.File, True), "path STRING")
 
 
+def walk_files(scratch: folders.Scratch, spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root``, with its ``path`` from there, ``size_bytes`` and ``modified_ns`` since 1970.
+
+    The tree is walked level by level, so many tasks share even a subtree that holds most of the files. The result
+    ends with ``scratch``.
+    """
+    level, levels = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder"), []
+    while not (opened := level.where("is_folder")).isEmpty():
+        spread = opened.repartition(shuffle_width(spark), "path")
+        level = scratch.keep(spread.mapInArrow(partial(_list_entries, root), from_arrow_schema(_ENTRIES)))
+        levels.append(level)
+    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+
+
 def _compute(rows: DataFrame) -> None:
     rows.write.save(format="noop", mode="append")
 
@@ -175,6 +192,16 @@ def _list(kind: fs.FileType, recursive: bool, batches: Iterable[pa.RecordBatch])
         yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
 
+def _list_entries(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, top = open_store(root)
+    for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+        entries = [
+            (posixpath.join(folder, entry.base_name), entry.type == fs.FileType.Directory, entry.size, entry.mtime_ns)
+            for entry in store.get_file_info(fs.FileSelector(f"{top}/{folder}".rstrip("/"), allow_not_found=True))
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRIES)))
+
+
 def _mounted_path(root: str) -> str | None:
     if root.startswith("file:"):
         return "/" + root.removeprefix("file:").lstrip("/")
