@@ -32,6 +32,7 @@ from snapflow.sources.snapshot_files import import_snapshot_files
 from snapflow.sources.store import Store
 from snapflow.streaming import stages
 from snapflow.streaming.copies import StallWatch
+from snapflow.streaming.delivery import Delivery
 from snapflow.streaming.hours import HourClosing
 from snapflow.streaming.monitoring import BatchLog
 from snapflow.streaming.streams import Streams, wait_for
@@ -152,6 +153,12 @@ class Commands:
         with BatchLog(self._store()):
             wait_for(stages.serve(self._streams("progress_markers", "stored_blobs"), self._options))
 
+    def deliver(self) -> None:
+        """load each published file once its notification is visible, and retry unreadable ones until they expire"""
+        streams = self._streams()
+        with BatchLog(streams.store):
+            wait_for(Delivery(streams.store).start(streams))
+
     def watch(self) -> None:
         """report copies that stall, and close the hours of snapshot time"""
         streams = self._streams()
@@ -209,7 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
     batch = ("fanout", "resume", "stage", "process_files", "commit_files", "repair_published")
     streaming = ("stream_fanout", "serve")
     publishing = (*batch, *streaming)
-    for name in (*publishing, "replay", "requeue_lost", "groom", "query"):
+    for name in (*publishing, "replay", "requeue_lost", "groom", "deliver", "query"):
         commands[name].add_argument("--now", type=iso_time, help="clock time to work with, instead of the present")
     for name in publishing:
         commands[name].add_argument("--sidecars", nargs=2, metavar=("ACCOUNT", "QUEUE"), help="write sidecar files")
@@ -220,7 +227,7 @@ def build_parser() -> argparse.ArgumentParser:
         commands[name].add_argument(
             "--updated-settings", action="store_true", help="apply the updates in force when each message was queued"
         )
-    for name in (*streaming, "watch"):
+    for name in (*streaming, "deliver", "watch"):
         commands[name].add_argument("--every", help="keep running with this trigger interval, such as '1 minute'")
     return parser
 

@@ -14,6 +14,14 @@ from snapflow.sources.table import Listing, Table
 
 LOADED_DOCUMENTS = {**FILE, **EDITION, "doc_no": "BIGINT", "feed": "STRING", **DOCUMENT_V5}
 
+UNLOADED = "failures/unloaded"
+
+
+def loaded_documents(store: Store) -> Listing:
+    """The documents that :func:`load_published` has loaded, without those of withdrawn editions."""
+    folders_by = ("partition_id", "scope_type")
+    return Listing(Table(store.spark, store.path("loaded"), LOADED_DOCUMENTS, (), folders_by), store.withdrawn)
+
 
 def load_published(store: Store, notifications: DataFrame) -> DataFrame:
     """Load the file of each derived notification once, however often it is delivered, and return all loaded documents.
@@ -22,11 +30,9 @@ def load_published(store: Store, notifications: DataFrame) -> DataFrame:
     ``failures/unloaded``, and tried again with its next delivery. Editions in the store's ``withdrawn`` queue are not
     loaded, and no longer count if they were. A consumer with a store of its own receives that queue like the other.
     """
-    key, folders_by = list(FILE | EDITION), ("partition_id", "scope_type")
-    loaded = Table(store.spark, store.path("loaded"), LOADED_DOCUMENTS, (), folders_by)
-    table = Listing(loaded, store.withdrawn)
+    key, table = list(FILE | EDITION), loaded_documents(store)
     links = notifications.selectExpr(*key, "scope_id AS feed", "data_uri", "record_count").dropDuplicates(key)
-    known, withdrawn = (history_of(links, rows.read(), "snapshot_id") for rows in (loaded, store.withdrawn))
+    known, withdrawn = (history_of(links, rows.read(), "snapshot_id") for rows in (table.entries, store.withdrawn))
     with Scratch(store.spark) as scratch:
         links = links.join(withdrawn, list(EDITION), "left_anti")
         links = scratch.keep(links.join(known.select(*key).distinct(), key, "left_anti"))
@@ -36,6 +42,6 @@ def load_published(store: Store, notifications: DataFrame) -> DataFrame:
 
         found = summarize(documents, key, "count_if(NOT is_broken) AS sound", "count(*) AS found")
         faulty = links.join(found, key, "left").where("(sound = record_count AND found = sound) IS NOT TRUE")
-        unloaded = store.save("failures/unloaded", faulty.drop("found"))
+        unloaded = store.save(UNLOADED, faulty.drop("found"))
         table.append(documents.join(unloaded, key, "left_anti").hint("rebalance", "partition_id", "scope_type"))
     return table.read()

@@ -18,6 +18,7 @@ RELEASE_TIMES = (AS_OF - timedelta(minutes=10), AS_OF)
 # Enough turns, further apart than the back-offs, for a message that keeps failing to run out of attempts.
 SERVICE_TIMES = tuple(AS_OF + timedelta(minutes=minutes) for minutes in (0, 3, 6, 120))
 RUN_TIME = datetime(2025, 3, 12, tzinfo=timezone.utc)
+DELIVERY_TIMES = (RUN_TIME, RUN_TIME + timedelta(minutes=1))
 
 DESTINATION = Destination(account_name="out0", queue_name="derived")
 

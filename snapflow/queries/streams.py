@@ -8,14 +8,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from snapflow.functions.times import hour_start, instant
+from snapflow.jobs.consumer import loaded_documents
+from snapflow.jobs.process_stage import process_segments
+from snapflow.jobs.run import Run
 from snapflow.jobs.service import status
 from snapflow.operators.keyed import stack, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, parse_messages
 from snapflow.plans.copy import MESSAGE_BYTES
-from snapflow.queries.defaults import AS_OF, RELEASE_TIMES, RUN_TIME, SERVICE_TIMES, open_store
+from snapflow.queries.defaults import AS_OF, DELIVERY_TIMES, RELEASE_TIMES, RUN_TIME, SERVICE_TIMES, open_store
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.schemas import NOTIFICATIONS
+from snapflow.sources.store import FILE
 from snapflow.streaming import arrivals, copies, queues, stages
+from snapflow.streaming.delivery import Delivery
 from snapflow.streaming.hours import GRACE_S, HourClosing
 from snapflow.streaming.monitoring import BatchLog
 from snapflow.streaming.streams import Streams, wait_for
@@ -157,6 +162,27 @@ def stream_release_delayed(
     return delayed.states().selectExpr("message_id", "stage", "release_at", "release_state", f"{turn} AS release_round")
 
 
+def stream_deliver_notifications(
+    spark: SparkSession, data_dir: str, clock_times: Sequence[datetime] = DELIVERY_TIMES, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the open segments at the first clock time, and at each load the files whose notifications are visible.
+
+    One row per notification, with the turn that settled it and the records that the consumer has of its file.
+    """
+    inputs = Inputs(spark, data_dir)
+    store = open_store(inputs, output_dir, "progress_markers", "stored_blobs")
+    with Run(inputs, store, clock_times[0]) as run:
+        process_segments(run, inputs.queue_messages)
+    delivery, key = Delivery(store), [*FILE, "edition"]
+    for time in clock_times:
+        wait_for(delivery.start(Streams(inputs, store, clock=lambda now=time: now)))
+    loaded = summarize(loaded_documents(store).read(), key, "count(*) AS records")
+    turn = f"int(array_position(array({', '.join(map(instant, clock_times))}), settled_at))"
+    return delivery.states().join(loaded, key, "left").selectExpr(
+        *FILE, "delay_s", "delivery_state", f"{turn} AS delivery_turn", "coalesce(records, 0) AS loaded_records"
+    )
+
+
 def stream_release_forecast(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
