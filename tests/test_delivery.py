@@ -60,7 +60,8 @@ def story(spark, tmp_path_factory) -> tuple[Store, list]:
     at_first = rows(Delivery(store).states(), "snapshot_id", "delivery_state")
 
     (root / f"{LATE_FILE}.json").write_text("{}\n{}\n")
-    store.withdrawn.append(announced.read().where(f"snapshot_id = {WITHDRAWN}").selectExpr("*", "now() AS withdrawn_at"))
+    replaced = announced.read().where(f"snapshot_id = {WITHDRAWN}")
+    store.withdrawn.append(replaced.selectExpr("*", "now() AS withdrawn_at"))
     for minutes in (5, 14, 15, 30):
         deliver(minutes)
     return store, at_first
