@@ -11,6 +11,11 @@ from snapflow.sources.store import Store
 _MESSAGE = {"snapshot_id": "BIGINT", "message_id": "BIGINT"}
 
 
+def attempts_at(store: Store, stage: str) -> DataFrame:
+    """The logged attempts of one stage. Each append holds a single stage, so the scan skips those of the others."""
+    return store.attempts.read().where(f"stage = '{stage}'")
+
+
 def open_messages(store: Store, stage: str) -> DataFrame:
     """The rows of a stage's queue that have neither succeeded nor become dead letters, and perhaps some that have.
 
@@ -26,9 +31,9 @@ def open_messages(store: Store, stage: str) -> DataFrame:
     appended, cursor = queue.appended_since(folders.read_text(store.spark, cursor_file))
     with folders.Scratch(store.spark) as scratch:
         known = scratch.keep(backlog.read().union(appended.select(*_MESSAGE)).distinct())
-        logs = (store.attempts.read().where("outcome = 'ok'"), store.dead_letters.read())
+        logs = (attempts_at(store, stage).where("outcome = 'ok'"), store.dead_letters.read())
         settled = stack(*(history_of(known, log, "snapshot_id").select("message_id") for log in logs))
         backlog.replace(known.join(settled, "message_id", "left_anti"))
     folders.write_text(store.spark, cursor_file, cursor)
     rows = history_of(backlog.read(), queue.read(), "snapshot_id")
-    return rows.join(backlog.read(), "message_id", "left_semi")
+    return rows.join(backlog.read(), list(_MESSAGE), "left_semi").select(*rows.columns)

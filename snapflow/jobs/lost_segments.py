@@ -9,7 +9,7 @@ from snapflow.jobs.run import Run
 from snapflow.operators.attempts import with_visibility
 from snapflow.operators.guards import check_segment_messages
 from snapflow.operators.keyed import stack, summarize
-from snapflow.operators.messages import PROCESS, derived_message_id, valid_messages
+from snapflow.operators.messages import PROCESS, derived_message_id, valid_messages, with_bodies
 from snapflow.operators.progress import COMPLETED, SEGMENT, without_completed
 
 
@@ -34,7 +34,8 @@ def requeue_lost_segments(run: Run, ttl_s: int = DAY_S) -> DataFrame:
     lost = run.keep(segments.where("NOT is_awaited").select("snapshot_id", "latest.*"))
 
     decision = "CASE WHEN message_state = 'poisoned' THEN 'dead_letter' WHEN outcome = 'process' THEN 'requeued' END"
-    decided = check_segment_messages(lost, run.settings, markers, store.blobs.read()).selectExpr(
+    checked = check_segment_messages(lost, run.settings, markers, store.blobs.read(), run.keep)
+    decided = with_bodies(run.keep(checked), lost).selectExpr(
         *SEGMENT,
         "message_id AS last_message_id",
         "message_state AS last_state",

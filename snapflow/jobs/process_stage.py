@@ -27,6 +27,7 @@ from snapflow.jobs.segment_text import TextSource, parse_indexed
 from snapflow.operators.guards import check_segment_messages
 from snapflow.operators.keyed import first_by, history_of, lookup, stack, summarize
 from snapflow.operators.lines import explode_versioned_documents
+from snapflow.operators.messages import PROCESS, parse_messages, with_bodies
 from snapflow.operators.progress import COMPLETED, SEGMENT
 from snapflow.operators.records import count_fates, first_invalid, repair_ids, with_document_text, with_fate
 from snapflow.operators.retention import CONTAINER
@@ -42,15 +43,17 @@ _BLOB = [*CONTAINER, "blob_path"]
 
 
 def process_segments(run: Run, messages: DataFrame, source: TextSource = parse_indexed) -> DataFrame:
-    """Process each segment that is not marked yet, and return the messages with their ``outcome``."""
-    decided = publish_segments(run, decide_segments(run, messages), source=source)
+    """Process each segment that is not marked yet, and return the messages with their ``outcome`` but no body."""
+    messages = messages.where(f"stage = '{PROCESS}'")
+    decided = publish_segments(run, _check(run, messages), source=source, messages=messages)
     run.mark(decided.where("outcome = 'process'"), COMPLETED)
     return decided
 
 
-def decide_segments(run: Run, messages: DataFrame) -> DataFrame:
-    """The segment messages with what the guards say about them, before any data is read."""
-    return run.keep(check_segment_messages(messages, run.settings, run.store.progress.read(), run.store.blobs.read()))
+def decide_segments(run: Run, messages: DataFrame, markers: DataFrame | None = None) -> DataFrame:
+    """The segment messages with what the guards say, by the store's or the given ``markers``. No data is read."""
+    messages = messages.where(f"stage = '{PROCESS}'")
+    return run.keep(with_bodies(_check(run, messages, markers), messages))
 
 
 def broken_segments(documents: DataFrame) -> DataFrame:
@@ -64,17 +67,20 @@ def publish_segments(
     area: str = quoted(FILES),
     source: TextSource = parse_indexed,
     failures: Callable[[DataFrame], DataFrame] = broken_segments,
+    messages: DataFrame | None = None,
 ) -> DataFrame:
     """Write the files, notifications and reports of the segments whose outcome is 'process', but not their markers.
 
     Returns ``decided``, in which a segment that failed now has the reason as its outcome. ``area`` is the SQL for the
     folder of the store that takes a segment's files. ``failures`` finds failed segments from the parsed documents.
+    ``messages`` has the bodies if ``decided`` has not. Only those of segments that fail or get files are fetched.
     """
+    messages = decided if messages is None else messages
     work = decided.where("outcome = 'process' AND process_spread_s > 0")
     unpaced = "outcome = 'process' AND (process_spread_s > 0) IS NOT TRUE"
     decided = decided.selectExpr("* EXCEPT (outcome)", f"IF({unpaced}, 'bad_spread', outcome) AS outcome")
     if work.isEmpty():
-        run.set_aside(decided)
+        run.set_aside(decided, messages)
         return decided
 
     needed = ("total_segments", "message_id", "enqueued_at", "type_key", "partition_count", "schema_version")
@@ -82,14 +88,17 @@ def publish_segments(
         lambda: source(run, work.select(*SEGMENT, *needed), partial(_judged_documents, run.settings)),
         lambda: start_sink(run.store.spark, run.store.root),
     )
-    decided = run.keep(
-        decided.join(failures(documents), "message_id", "left").selectExpr(
-            "* EXCEPT (outcome, failure)", "coalesce(failure, outcome) AS outcome"
-        )
-    )
-    sound = decided.where("outcome = 'process'").selectExpr("*", f"{time.time_ns()} AS edition")
-    run.together(lambda: _publish(run, documents, sound, area), lambda: run.set_aside(decided))
-    return decided
+    failed = run.keep(failures(documents))
+    unchanged = lookup(decided, failed, "message_id", "left_anti")
+    sound = unchanged.where("outcome = 'process'").selectExpr("*", f"{time.time_ns()} AS edition")
+
+    def refuse() -> DataFrame:
+        changed = lookup(decided.drop("outcome"), failed, "message_id").withColumnRenamed("failure", "outcome")
+        outcomes = unchanged.unionByName(run.keep(changed))
+        run.set_aside(outcomes, messages)
+        return outcomes
+
+    return run.together(lambda: _publish(run, documents, sound, messages, area), refuse)[1]
 
 
 def audit_segments(store: Store) -> DataFrame:
@@ -142,6 +151,11 @@ def segment_accounts(store: Store) -> DataFrame:
     return store.segment_counts.read().drop("edition")
 
 
+def _check(run: Run, messages: DataFrame, markers: DataFrame | None = None) -> DataFrame:
+    markers = run.store.progress.read() if markers is None else markers
+    return run.keep(check_segment_messages(messages, run.settings, markers, run.store.blobs.read(), run.keep))
+
+
 def _judged_documents(settings: DataFrame, lines: DataFrame) -> DataFrame:
     """One narrow row per document of the lines, with its fate and, if it is ingested, its output text."""
     documents = with_fate(explode_versioned_documents(lines), settings)
@@ -158,12 +172,12 @@ def _judged_documents(settings: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _publish(run: Run, documents: DataFrame, segments: DataFrame, area: str) -> None:
+def _publish(run: Run, documents: DataFrame, segments: DataFrame, messages: DataFrame, area: str) -> None:
     store = run.store
     earlier = history_of(segments, store.segment_counts.read(), "snapshot_id").join(segments, SEGMENT, "left_semi")
     store.withdrawn.append(earlier.selectExpr(*EDITION, f"{instant(run.now)} AS withdrawn_at"))
     files, _ = run.together(
-        lambda: _write_partitions(run, documents, segments, area),
+        lambda: _write_partitions(run, documents, segments, messages, area),
         lambda: store.segment_counts.append(_accounts(documents, segments)),
     )
     blobs = files.selectExpr("*", "'partition' AS blob_kind")
@@ -180,20 +194,24 @@ def _publish(run: Run, documents: DataFrame, segments: DataFrame, area: str) ->
     )
 
 
-def _write_partitions(run: Run, documents: DataFrame, segments: DataFrame, area: str) -> DataFrame:
+def _write_partitions(run: Run, documents: DataFrame, segments: DataFrame, messages: DataFrame, area: str) -> DataFrame:
     """Write the ingested documents, and return what their writers have committed about each file."""
-    root = run.store.root
+    root, ingested = run.store.root, documents.where("fate = 'ingested'")
+    segments = run.keep(lookup(segments, run.keep(ingested.select("message_id").distinct()), "message_id", "left_semi"))
     stored_folders = ", ".join(safe_folder_name.sql(name, quoted(root)) for name in ("container", "folder"))
     homes = segments.selectExpr(
         "message_id", "segment_index", f"concat_ws('/', {area}, 'snapshot=' || snapshot_id, {stored_folders}) AS home"
     )
     file_name = partition_file.sql("partition_id", "scope_type", "segment_index")
-    records = lookup(documents.where("fate = 'ingested'"), homes, "message_id").selectExpr(
+    records = lookup(ingested, homes, "message_id").selectExpr(
         "*",
         f"concat(home, '/', {file_name}) AS path",
         "struct(message_id, partition_id, scope_type, resource_id) AS label",
     )
-    sources = segments.select("message_id", *EDITION, *CONTAINER, "folder", "process_spread_s", "notification")
+    parsed = parse_messages(with_bodies(segments.select("message_id", "stage"), messages), PROCESS)
+    sources = segments.select("message_id", *EDITION, *CONTAINER, "folder", "process_spread_s").join(
+        parsed.select("message_id", "notification"), "message_id"
+    )
     with Scratch(run.store.spark, root) as scratch:
         written = publish_files(records, root, ["line_id", "doc_no"], scratch.folder).selectExpr(
             "*", "first.*", "first.resource_id AS first_resource_id", "last.resource_id AS last_resource_id"

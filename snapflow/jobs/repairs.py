@@ -13,10 +13,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from snapflow.jobs.process_stage import broken_segments, publish_segments
+from snapflow.jobs.process_stage import broken_segments, decide_segments, publish_segments
 from snapflow.jobs.run import Run
 from snapflow.jobs.segment_text import TextSource, parse_indexed
-from snapflow.operators.guards import check_segment_messages
 from snapflow.operators.keyed import history_of, lookup, stack, summarize
 from snapflow.operators.progress import SEGMENT
 from snapflow.operators.records import count_fates
@@ -98,4 +97,4 @@ def _decide_again(run: Run, messages: DataFrame, segments: DataFrame) -> DataFra
     published_by = segments.selectExpr("source_message_id AS message_id")
     chosen = lookup(history_of(segments, messages, "snapshot_id"), published_by, "message_id", "left_semi")
     stops = run.store.progress.read().where("segment_index IS NULL")
-    return run.keep(check_segment_messages(run.keep(chosen), run.settings, stops, run.store.blobs.read()))
+    return decide_segments(run, run.keep(chosen), stops)

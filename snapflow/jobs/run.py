@@ -16,6 +16,7 @@ from snapflow.functions.times import DAY_S, instant
 from snapflow.jobs.settings import reload_timeline
 from snapflow.operators.dead_letters import as_dead_letters
 from snapflow.operators.guards import FAILURES
+from snapflow.operators.messages import with_bodies
 from snapflow.operators.progress import COMPLETED
 from snapflow.plans.release import Destination
 from snapflow.sources.folders import Scratch
@@ -92,10 +93,13 @@ class Run(Scratch):
             )
         )
 
-    def set_aside(self, decided: DataFrame) -> None:
-        """Store the refused ones among ``decided`` messages whole, with their outcome as the reason."""
+    def set_aside(self, decided: DataFrame, messages: DataFrame | None = None) -> None:
+        """Store the refused ones among ``decided`` messages whole, with their outcome as the reason.
+
+        If they have left their bodies behind, those are taken from ``messages``.
+        """
         refused = decided.where(HAS_FAILED).selectExpr(
             "*", "1 AS attempts", f"{instant(self.now)} AS failed_at", "outcome AS reason"
         )
         table = self.store.dead_letters if self.options.final_failures else self.store.set_aside
-        table.append(as_dead_letters(refused))
+        table.append(as_dead_letters(refused if messages is None else with_bodies(refused, messages)))

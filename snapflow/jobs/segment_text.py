@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from snapflow.functions.rule import quoted
 from snapflow.functions.segments import segment_start
 from snapflow.jobs.run import Run
-from snapflow.operators.keyed import history_of, lookup, rows_with_keys
+from snapflow.operators.keyed import history_of, lookup, prefilter, rows_with_keys
 from snapflow.operators.line_index import (
     indexed_files,
     lines_of_segments,
@@ -56,7 +56,8 @@ def parse_indexed(run: Run, segments: DataFrame, parse: Parser) -> DataFrame:
     """
     for _ in range(2):
         index = index_snapshots(run, segments)
-        pieces = run.keep(pieces_of_segments(index.drop("edition"), segments))
+        with_text = prefilter(segments, indexed_files(index), "snapshot_id")
+        pieces = run.keep(pieces_of_segments(index.drop("edition"), with_text))
         for wanted in (pieces, pieces.drop("data_files")):
             parsed = run.keep(parse(lines_of_segments(with_data_file(run.inputs.snapshot_lines), wanted)))
             if parsed.where("line_id IS NULL").isEmpty():

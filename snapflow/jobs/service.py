@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapflow.functions.rule import quoted
 from snapflow.functions.times import instant
-from snapflow.jobs.backlog import open_messages
+from snapflow.jobs.backlog import attempts_at, open_messages
 from snapflow.jobs.copy_stages import await_copy, copy_blocks, start_copy
 from snapflow.jobs.dead_letters import store_dead_letters
 from snapflow.jobs.grooming import groom_again
@@ -78,13 +78,12 @@ def serve_once(inputs: Inputs, store: Store, now: datetime, options: Options = O
 
             def due(stage: str) -> DataFrame:
                 queues[stage] = queue = open_messages(store, stage)
-                attempts = history_of(queue, store.attempts.read(), "snapshot_id")
-                return _take_due(run, attempts, _as_messages(stage, queue))
+                return _take_due(run, attempts_at(store, stage), _as_messages(stage, queue))
 
             _work_queues(run, due)
 
         notifications, later_stages = queues.pop(START_COPY), stack(*queues.values())
-        snapshots = notifications.select("snapshot_id").union(later_stages.select("snapshot_id"))
+        snapshots = scratch.keep(stack(notifications, later_stages).select("snapshot_id").distinct())
         attempts = history_of(snapshots, store.attempts.read(), "snapshot_id")
         letters = history_of(snapshots, store.dead_letters.read(), "snapshot_id")
         exhausted = scratch.keep(exhausted_messages(attempts, policies).join(letters, "message_id", "left_anti"))
@@ -112,13 +111,16 @@ def _take_due(run: Run, attempts: DataFrame, queue: DataFrame) -> DataFrame:
 
     def unsettled(messages: DataFrame) -> DataFrame:
         alive = messages.join(history_of(messages, letters.read(), "snapshot_id"), "message_id", "left_anti")
-        judged = with_delivery_state(alive, attempts, run.inputs.stage_policies, run.now)
+        tried = history_of(messages, attempts, "snapshot_id") if "snapshot_id" in attempts.columns else attempts
+        judged = with_delivery_state(alive, tried, run.inputs.stage_policies, run.now)
         return judged.where("message_state IN ('due', 'expired')")
 
     if is_large(queue):
         message = ["snapshot_id", "message_id"]
-        timings = queue.select(*message, "enqueued_at", "delay_s", "ttl_s")
+        timings = run.keep(queue.select(*message, "enqueued_at", "delay_s", "ttl_s"))
         wanted = run.keep(unsettled(timings).select(*message, "message_state").distinct())
+        if wanted.isEmpty():
+            return queue.limit(0)
         states = run.keep(history_of(wanted, queue, "snapshot_id").join(wanted, message))
     else:
         states = run.keep(unsettled(queue))
@@ -137,13 +139,13 @@ def _work_queues(run: Run, take: Callable[[str], DataFrame]) -> bool:
         taken = take(stage)
         if not taken.isEmpty():
             decided = STAGE_JOBS[stage](run, taken)
-            _log_attempts(run, decided.where("outcome != 'duplicate'"))
+            _log_attempts(run, stage, decided.where("outcome != 'duplicate'"))
             advanced = advanced or not decided.where(f"outcome IN ({quoted(*WORKED)})").isEmpty()
     return advanced
 
 
-def _log_attempts(run: Run, decided: DataFrame) -> None:
-    logged = history_of(decided, run.store.attempts.read(), "snapshot_id")
+def _log_attempts(run: Run, stage: str, decided: DataFrame) -> None:
+    logged = history_of(decided, attempts_at(run.store, stage), "snapshot_id")
     earlier = summarize(logged, "message_id", "max(attempt) AS earlier_attempts")
     run.store.attempts.append(
         decided.join(earlier, "message_id", "left").selectExpr(

@@ -19,7 +19,6 @@ from snapflow.functions.rule import quoted
 from snapflow.jobs.process_stage import decide_segments, publish_segments
 from snapflow.jobs.run import Run
 from snapflow.jobs.segment_text import Parser, with_byte_bounds
-from snapflow.operators.guards import check_segment_messages
 from snapflow.operators.keyed import first_by, history_of, lookup, stack, summarize
 from snapflow.operators.progress import COMPLETED, SEGMENT
 from snapflow.sources import folders
@@ -77,7 +76,7 @@ class SourceFiles:
         outdated = lookup(origins, present, "snapshot_id", "left_semi", where="version != present_version")
         if not outdated.isEmpty():
             markers = store.progress.read().join(run.keep(outdated), SEGMENT, "left_anti")
-            decided = run.keep(check_segment_messages(messages, run.settings, markers, store.blobs.read()))
+            decided = decide_segments(run, messages, markers)
         return decided, files
 
     def _parse(self, files: DataFrame, run: Run, segments: DataFrame, parse: Parser) -> DataFrame:

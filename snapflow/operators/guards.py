@@ -6,15 +6,18 @@ quietly. One bad message never fails a job. Of ledgers and listings, only the me
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from snapflow.functions.segments import parts_needed
 from snapflow.operators.blocks import stored_copies
-from snapflow.operators.keyed import history_of, lookup, split_join, stack, summarize
+from snapflow.operators.keyed import history_of, lookup, reads_little, split_join, stack, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, START_COPY, once_each, parse_messages
 from snapflow.operators.notifications import with_location
 from snapflow.operators.progress import COMPLETED, COPY_QUEUED, SEGMENT, marker_flags
 from snapflow.operators.settings import HAS_SHARD, with_settings
+from snapflow.sources.folders import materialize
 
 WORKED = ("accepted", "copy", "commit", "adopt", "process")
 NOT_READY = "not_ready"
@@ -58,6 +61,13 @@ NEEDED_SETTINGS = {stage: sum(checks.values(), ()) for stage, checks in CHECKED_
 
 MAX_SEGMENTS = 2**31 - 1
 
+# It stores rows that are read more than once, and returns them as stored.
+Keep = Callable[[DataFrame], DataFrame]
+
+# Most of the bytes of a parsed message. No guard asks for them once it knows whether the message is valid.
+_PAYLOAD = ("body", "problems", "partner_uri", "data_uri", "snapshot_ts", "correlation_id", "version")
+_SEGMENT_PAYLOAD = (*_PAYLOAD, "notification", "blob_path", "target_type", "scope_id", "routing_type")
+
 
 def check_notifications(
     notifications: DataFrame, settings: DataFrame, markers: DataFrame, blocks: DataFrame
@@ -164,19 +174,25 @@ def check_await_messages(
     )
 
 
-def check_segment_messages(messages: DataFrame, settings: DataFrame, markers: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Stage four. At most one message per segment gets 'process'. Also adds the settings that processing needs."""
+def check_segment_messages(
+    messages: DataFrame, settings: DataFrame, markers: DataFrame, blobs: DataFrame, keep: Keep = materialize
+) -> DataFrame:
+    """Stage four. At most one message per segment gets 'process'. Also adds the settings that processing needs.
+
+    Each body is parsed once and then left behind; see :func:`~snapflow.operators.messages.with_bodies`.
+    """
     container = ["shard_index", "container"]
-    configured = with_settings(parse_messages(messages, PROCESS), settings, *NEEDED_SETTINGS[PROCESS])
-    listed = history_of(configured, blobs, "container").selectExpr(*container, "true AS has_container").distinct()
-    located = lookup(configured, listed, container, "left")
+    parsed = keep(parse_messages(messages, PROCESS).drop(*_SEGMENT_PAYLOAD))
+    configured = with_settings(parsed, settings, *NEEDED_SETTINGS[PROCESS])
+    listed = history_of(parsed, blobs, "container").selectExpr(*container, "true AS has_container")
+    located = lookup(configured, _distinct(listed, keep), container, "left")
     refusal = f"""CASE WHEN NOT is_valid THEN 'invalid'
                        WHEN schema_version IS NULL OR enabled_process IS NULL THEN 'bad_config'
                        WHEN ({HAS_SHARD}) IS NOT TRUE THEN 'bad_config'
                        WHEN NOT enabled_process THEN 'disabled'
                        WHEN has_container IS NULL THEN 'container_missing' END"""
-    completed = history_of(messages, markers, "snapshot_id").where(f"marker = '{COMPLETED}'")
-    stopped = completed.where("segment_index IS NULL").selectExpr("snapshot_id", "true AS is_stopped").distinct()
+    completed = history_of(parsed, markers, "snapshot_id").where(f"marker = '{COMPLETED}'")
+    stopped = _distinct(completed.where("segment_index IS NULL").selectExpr("snapshot_id", "true AS is_stopped"), keep)
     segments = summarize(
         stack(located.where(f"{refusal} IS NULL").selectExpr(*SEGMENT, "message_id"), completed),
         SEGMENT,
@@ -191,3 +207,8 @@ def check_segment_messages(messages: DataFrame, settings: DataFrame, markers: Da
         "* EXCEPT (has_container, is_stopped, is_done, first_usable)", f"coalesce({refusal}, {outcome}) AS outcome"
     )
     return once_each(decided)
+
+
+def _distinct(rows: DataFrame, keep: Keep) -> DataFrame:
+    """Those of a large table are stored. Spark would take them for as many as its rows, and never broadcast them."""
+    return rows.distinct() if reads_little(rows) else keep(rows.distinct())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from snapflow.functions.json_text import parse_object, render_object
 from snapflow.functions.times import instant, stated_instant, stated_offset
+from snapflow.operators.keyed import prefilter
 from snapflow.sources.schemas import NOTIFICATIONS, Schema, struct_of
 
 START_COPY, BLOCK_COPY, AWAIT_COPY, PROCESS = STAGES = ("start_copy", "block_copy", "await_copy", "process")
@@ -105,6 +106,12 @@ def once_each(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
+def with_bodies(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Give stored rows the ``body`` of their message. The bodies of other ``messages`` are dropped before a shuffle."""
+    bodies = prefilter(messages.select("message_id", "body"), rows, "message_id")
+    return rows.drop("body").join(once_each(bodies).hint("merge"), "message_id", "left")
+
+
 def parse_messages(messages: DataFrame, stage: str) -> DataFrame:
     """The rows of one stage with their body's typed fields and facts, ``problems`` and ``is_valid``."""
     body = BODY_FORMATS[stage]

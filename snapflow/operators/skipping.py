@@ -24,6 +24,9 @@ from snapflow.functions.rule import quoted
 MAX_TERMS = 128
 MAX_FETCHED = 8192
 
+# The most terms of a filter on texts that are too many to be named one by one.
+MAX_TEXT_SPANS = 8
+
 # Spans whose files are known get up to so many scans, each with a filter of its own, chosen from so many rows.
 MAX_SCANS = 32
 MAX_PLACES = 2**16
@@ -55,7 +58,7 @@ class Cover:
 def cover_of(wanted: DataFrame, first: str, last: str | None = None, terms: int = MAX_TERMS) -> Cover:
     """A cover of the integer or text keys in the column ``first``, or of the spans from there to ``last``.
 
-    If they need more spans than ``terms``, the narrowest gaps between them are closed.
+    If they need more spans than ``terms``, the narrowest gaps between them are closed, as are any that save little.
     """
     spans = wanted.selectExpr(f"{first} AS first", f"{last or first} AS last").distinct()
     fetched = spans.take(MAX_FETCHED + 1)
@@ -64,7 +67,9 @@ def cover_of(wanted: DataFrame, first: str, last: str | None = None, terms: int
         fetched = _coarsened(spans).collect()
     joined = _joined(sorted(tuple(span) for span in fetched if span.first is not None))
     has_null = any(span.first is None for span in fetched)
-    return Cover(_across_narrow_gaps(joined, terms), has_null, is_whole and len(joined) <= terms)
+    if is_whole and len(joined) <= terms:
+        return Cover(joined, has_null, is_exact=True)
+    return Cover(_worth_testing(_across_narrow_gaps(joined, terms)), has_null, is_exact=False)
 
 
 def with_data_file(stored: DataFrame) -> DataFrame:
@@ -144,6 +149,21 @@ def _across_narrow_gaps(spans: Sequence[Span], terms: int) -> list[Span]:
     return [(spans[start][0], spans[end - 1][1]) for start, end in pairwise(cuts)]
 
 
+def _worth_testing(spans: list[Span]) -> list[Span]:
+    """The fewest spans that are at most twice as wide in all. Texts have no width, so they keep their widest gaps.
+
+    Every row that is read pays for each term, and the JVM only interprets the code of a stage with a long filter.
+    """
+    if not spans or isinstance(spans[0][0], str):
+        return _across_narrow_gaps(spans, MAX_TEXT_SPANS)
+    choices = (_across_narrow_gaps(spans, terms) for terms in range(1, len(spans) + 1))
+    return next(fewer for fewer in choices if _width(fewer) <= 2 * _width(spans))
+
+
+def _width(spans: Iterable[Span]) -> int:
+    return sum(last - first + 1 for first, last in spans)
+
+
 def _gap(below: Key, above: Key) -> int:
     """Texts are the nearer to each other the longer they agree."""
     return -len(commonprefix([below, above])) if isinstance(below, str) else above - below

@@ -123,6 +123,12 @@ def texts_of(lines: DataFrame) -> list[str]:
     return [text for _, text in rows(lines, "line_id", "line_text")]
 
 
+def test_a_cover_has_no_terms_for_gaps_that_would_skip_little(spark):
+    two_crowds = spark.range(0, 4000, 2).union(spark.range(10**6, 10**6 + 4000, 2))
+    cover = skipping.cover_of(two_crowds, "id")
+    assert (cover.spans, cover.is_exact) == ([(0, 3998), (10**6, 10**6 + 3998)], False)
+
+
 def test_one_segment_of_a_hundred_is_read_at_about_its_share(session, bytes_read_by, tmp_path):
     texts = [text for _, text in rows(session.range(200_000).selectExpr("id", "sha2(string(id), 512) AS text"))]
     (tmp_path / "1.json").write_text("\n".join(texts))
