@@ -47,11 +47,11 @@ def copy_blocks(run: Run, messages: DataFrame) -> DataFrame:
 
     Appending is enough for that, because every reader of the ledger takes the latest row of a block.
     """
-    ledger = run.store.staged
-    decided = run.keep(check_copy_messages(messages, run.settings, run.store.blobs.read()))
+    ledger, messages = run.store.staged, messages.where(f"stage = '{BLOCK_COPY}'")
+    decided = run.keep(check_copy_messages(messages, run.settings, run.store.blobs.read(), run.keep))
     copying = decided.where("outcome = 'copy'")
     entries = superseding_entries(history_of(copying, ledger.read(), "snapshot_id"), blocks_staged_by(copying, run.now))
-    run.together(lambda: ledger.append(entries), lambda: run.set_aside(decided))
+    run.together(lambda: ledger.append(entries), lambda: run.set_aside(decided, messages))
     return decided
 
 
@@ -69,7 +69,8 @@ def await_copy(run: Run, messages: DataFrame, by_content: bool = False) -> DataF
     if by_content:
         arrivals = _measure_content(run, awaited, arrivals)
     ledgers = (store.progress.read(), store.blobs.read())
-    decided = run.keep(check_await_messages(awaited, run.settings, *ledgers, arrivals, needs_folder=not by_content))
+    checked = check_await_messages(awaited, run.settings, *ledgers, arrivals, not by_content, run.keep)
+    decided = run.keep(checked)
     run.together(
         lambda: _commit_and_queue(run, decided.where("outcome IN ('commit', 'adopt')"), listed, staged),
         lambda: store.not_ready.append(decided.where(f"outcome = '{NOT_READY}'")),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from snapflow.jobs.settings import sidecars_in_force
 from snapflow.operators.attempts import exhausted_messages, with_delivery_state
 from snapflow.operators.dead_letters import all_dead_letters, undeliverable
 from snapflow.operators.guards import NOT_READY, WORKED
-from snapflow.operators.keyed import history_of, is_large, stack, summarize
+from snapflow.operators.keyed import history_of, is_large, prefilter, stack, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, STAGES, START_COPY, with_envelope
 from snapflow.operators.settings import settings_for_queued_work
 from snapflow.reports.snapshots import service_status
@@ -49,15 +50,9 @@ def resume(
     inputs = Inputs(spark, input_dir)
     store = Store.continuing(inputs, output_dir, STORED_STATE)
     with Run(inputs, store, now, replace(options, final_failures=True)) as run:
-
-        def still_open(stage: str) -> DataFrame:
-            queue = _as_messages(stage, store.queue(stage).read())
-            closed = store.attempts.read().where(f"outcome != '{NOT_READY}' OR worker = {quoted(run.run_id)}")
-            return run.keep(queue.join(closed, "message_id", "left_anti"))
-
         advancing = True
         while advancing:
-            advancing = _work_queues(run, still_open)
+            advancing = _work_queues(run, partial(_take_untried, run))
     return status(store)
 
 
@@ -102,6 +97,18 @@ def _as_messages(stage: str, queue: DataFrame) -> DataFrame:
     return with_envelope(queue) if stage == START_COPY else queue
 
 
+def _take_untried(run: Run, stage: str) -> DataFrame:
+    """The messages that a restart has yet to try. They are picked by their ids, so no other body is moved."""
+    queue = _as_messages(stage, run.store.queue(stage).read())
+    closed = attempts_at(run.store, stage).where(f"outcome != '{NOT_READY}' OR worker = {quoted(run.run_id)}")
+    if closed.isEmpty():
+        return queue
+    wanted = run.keep(queue.select("message_id").join(closed, "message_id", "left_anti"))
+    if wanted.isEmpty():
+        return queue.limit(0)
+    return run.keep(prefilter(queue, wanted, "message_id").join(wanted, "message_id", "left_semi"))
+
+
 def _take_due(run: Run, attempts: DataFrame, queue: DataFrame) -> DataFrame:
     """The messages that a worker may take now. Those that have expired since the last turn become dead letters.
 

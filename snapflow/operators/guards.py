@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from snapflow.functions.segments import parts_needed
 from snapflow.operators.blocks import stored_copies
-from snapflow.operators.keyed import history_of, lookup, reads_little, split_join, stack, summarize
+from snapflow.operators.keyed import history_of, lookup, prefilter, reads_little, split_join, stack, summarize
 from snapflow.operators.messages import AWAIT_COPY, BLOCK_COPY, PROCESS, START_COPY, once_each, parse_messages
 from snapflow.operators.notifications import with_location
 from snapflow.operators.progress import COMPLETED, COPY_QUEUED, SEGMENT, marker_flags
@@ -106,18 +106,23 @@ def check_notifications(
     )
 
 
-def check_copy_messages(messages: DataFrame, settings: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Stage two. The outcome is 'copy' unless the message is unusable or its file has been committed already."""
-    parsed = parse_messages(once_each(messages.where(f"stage = '{BLOCK_COPY}'")), BLOCK_COPY)
+def check_copy_messages(
+    messages: DataFrame, settings: DataFrame, blobs: DataFrame, keep: Keep = materialize
+) -> DataFrame:
+    """Stage two. The outcome is 'copy' unless the message is unusable or its file has been committed already.
+
+    Each body is parsed once and then left behind; see :func:`~snapflow.operators.messages.with_bodies`.
+    """
+    parsed = keep(parse_messages(messages, BLOCK_COPY).drop(*_PAYLOAD))
     target = ["shard_index", "container", "blob_path"]
     outcome = f"""CASE WHEN NOT is_valid THEN 'invalid'
                        WHEN (copy_timeout_s > 0 AND {HAS_SHARD}) IS NOT TRUE THEN 'bad_config'
                        WHEN _is_stored THEN 'file_exists'
                        ELSE 'copy' END AS outcome"""
     configured = with_settings(parsed, settings, *NEEDED_SETTINGS[BLOCK_COPY])
-    stored = history_of(parsed, blobs, "container").selectExpr(*target, "true AS _is_stored").distinct()
-    located = lookup(configured, stored, target, "left")
-    return located.selectExpr("* EXCEPT (_is_stored)", outcome)
+    named = prefilter(history_of(parsed, blobs, "container"), parsed, ["container", "blob_path"])
+    located = lookup(configured, _distinct(named.selectExpr(*target, "true AS _is_stored"), keep), target, "left")
+    return once_each(located.selectExpr("* EXCEPT (_is_stored)", outcome))
 
 
 def check_await_messages(
@@ -127,6 +132,7 @@ def check_await_messages(
     blobs: DataFrame,
     arrivals: DataFrame,
     needs_folder: bool = True,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Stage three. A file found in the store is taken as it is ('adopt'); one that has wholly arrived gets 'commit'.
 
@@ -135,7 +141,7 @@ def check_await_messages(
     there is 'no_location', and if it ``needs_folder``, neither is there for a file name that is only an extension.
     """
     markers, blobs = (history_of(messages, history, "snapshot_id") for history in (markers, blobs))
-    parsed = parse_messages(once_each(messages.where(f"stage = '{AWAIT_COPY}'")), AWAIT_COPY)
+    parsed = keep(parse_messages(once_each(messages.where(f"stage = '{AWAIT_COPY}'")), AWAIT_COPY))
     facts = ("copy_completed", "segments_queued", "copy_bytes", "staged_names", "missing_blocks", "staged_bytes")
     snapshots = summarize(
         stack(

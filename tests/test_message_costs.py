@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from snapflow.jobs.process_stage import process_segments
 from snapflow.jobs.run import Run
-from snapflow.operators.guards import check_segment_messages
+from snapflow.jobs.service import resume
+from snapflow.operators.guards import check_copy_messages, check_segment_messages
 from snapflow.operators.keyed import BROADCAST_LIMIT
 from snapflow.sources.inputs import Inputs
 from snapflow.sources.store import Store
@@ -53,6 +54,33 @@ def test_the_guards_parse_segment_messages_once(session, plans, tmp_path):
     assert sum(plan.count("from_json(") for plan in plans) == 1
 
 
+def test_the_guards_parse_block_copy_messages_once(session, plans, tmp_path):
+    bodies = [made_up.copy_body(("b1", 4), blob_path=path) for path in ("new", "other", "")]
+    messages = 2 * [made_up.message(n, "block_copy", 1, body) for n, body in enumerate(bodies)]
+    tables = {"type_settings": [made_up.settings()], "stored_blobs": [made_up.blob()], "queue_messages": messages}
+    inputs = Inputs(session, made_up.write_tables(tmp_path, **tables))
+    decided = check_copy_messages(inputs.queue_messages, inputs.type_settings, inputs.stored_blobs)
+    assert rows(decided, "message_id", "outcome") == [(0, "copy"), (1, "file_exists"), (2, "invalid")]
+    assert sum(plan.count("from_json(") for plan in plans) == 1
+
+
+def test_a_restart_parses_each_queue_once(session, plans, tmp_path):
+    data_dir = made_up.write_tables(
+        tmp_path / "in",
+        type_settings=[made_up.settings()],
+        stored_blobs=[made_up.blob()],
+        source_blocks=made_up.blocks(1, 3, 4),
+        queue_messages=[
+            made_up.message(1, "block_copy", 1, made_up.copy_body(("b1", 4))),
+            made_up.message(2, "block_copy", 1, "{}"),
+            made_up.message(3, "await_copy", 1, made_up.await_body(2)),
+        ],
+    )
+    assert rows(resume(session, data_dir, str(tmp_path / "out"))) == [(1, "announced", 0, 0, 0, 1, 1)]
+    assert rows(Store(session, str(tmp_path / "out")).dead_letters.read(), "message_id", "payload") == [(2, "{}")]
+    assert sum(plan.count("from_json(") for plan in plans) == 2
+
+
 def test_bodies_that_were_left_behind_still_reach_failures_and_notifications(session, tmp_path):
     sound, broken, empty = (made_up.message(n, "process", n, made_up.segment_body(0, 1)) for n in (1, 2, 3))
     # The cut-off body and line are made up for the test.
