@@ -8,11 +8,14 @@ object that it returns as text. Here nothing depends on the length or depth of a
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
+from os.path import commonprefix
 
 from pyspark.sql.types import DataType, MapType, StructType
 
+from snapflow.functions.rule import quoted
+
 _NO_LIMIT = 2**31 - 1
 _STRICT = f"""map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt',
@@ -60,7 +63,8 @@ def parse_objects(line: str, parse: Callable[[str], str]) -> str:
     ``parse`` turns SQL for the text of one object into its :func:`parse_object`.
     """
     # Most lines hold one object, so only the others are searched for the places where objects meet.
-    is_plain = rf"startswith({line}, '{{') AND {line} NOT RLIKE r'\}}{_SPACE}\{{'"
+    may_meet = _contains_any(line, ("}{", "} ", "}\t", "}\r"))
+    is_plain = rf"startswith({line}, '{{') AND NOT ({may_meet} AND {line} RLIKE r'\}}{_SPACE}\{{')"
     texts = f"IF({is_plain}, array({line}), regexp_extract_all({line}, r'{_UP_TO_NEXT_OBJECT}', 0))"
     each = f"transform({texts}, _text -> {parse('_text')})"
     return _let("_objects", each, "IF(forall(_objects, _object -> _object IS NOT NULL), _objects, NULL)")
@@ -68,13 +72,19 @@ def parse_objects(line: str, parse: Callable[[str], str]) -> str:
 
 def without_objects_named(text: str, name: str) -> str:
     """The text with that name taken off every object that has it, so that a parser checks but does not read them."""
-    return rf"""regexp_replace({text}, r'"{_any_spelling(name)}"(?={_SPACE}:{_SPACE}\{{)', '""')"""
+    # A search for a fixed word skips most of the text. One for any spelling has to try every character.
+    escaped, plain = (
+        rf"""regexp_replace({text}, r'"{spelling}"(?={_SPACE}:{_SPACE}\{{)', '""')"""
+        for spelling in (_any_spelling(name), name)
+    )
+    return f"IF({_may_escape(text, name)}, {escaped}, {plain})"
 
 
 def source_of(text: str, outer: str, inner: str) -> str:
     """The object ``inner`` of the object ``outer`` exactly as a sound document spells it; null if there is none.
 
-    The text is cut after each brace outside a string, and the pieces are counted off by their depth.
+    Unless the parser's own rendering proves to be that, the text is cut after each brace outside a string, and the
+    pieces are counted off by their depth.
     """
     step = f"""CASE
         WHEN _at.last > 0 THEN _at
@@ -87,7 +97,9 @@ def source_of(text: str, outer: str, inner: str) -> str:
     start = "named_struct('place', 1, 'depth', 0, 'inside', false, 'first', 0, 'last', 0)"
     found = "IF(_at.last > 0, '{' || array_join(slice(_pieces, _at.first + 1, _at.last - _at.first), ''), NULL)"
     pieces = f"regexp_extract_all({text}, r'{_UP_TO_NEXT_BRACE}', 0)"
-    return _let("_pieces", pieces, f"aggregate(_pieces, {start}, (_at, _piece) -> {step}, _at -> {found})")
+    counted = _let("_pieces", pieces, f"aggregate(_pieces, {start}, (_at, _piece) -> {step}, _at -> {found})")
+    may_have = f"""contains({text}, '"{inner}"') OR {_may_escape(text, inner)}"""
+    return f"coalesce({_rendering_if_exact(text, outer, inner)}, IF({may_have}, {counted}, NULL))"
 
 
 def render_string(text: str) -> str:
@@ -100,6 +112,26 @@ def render_object(*fields: str) -> str:
     return f"to_json(struct({', '.join(fields)}), {_LOSSLESS_TIMES})"
 
 
+def _rendering_if_exact(text: str, outer: str, inner: str) -> str:
+    """The object as the parser renders it, if its name occurs only once and is followed by just that; else null."""
+    after = f"""regexp_extract({text}, '"{inner}"((?s).*)', 1)"""
+    occurs_once = f"""NOT contains(_after, '{inner}"')"""
+    is_candidate = f"startswith(_after, ':{{') AND {occurs_once} AND NOT {_may_escape(text, inner)}"
+    rendered = f"get_json_object({text}, '$.{outer}.{inner}')"
+    confirmed = _let("_rendered", rendered, "IF(startswith(_after, ':' || _rendered), _rendered, NULL)")
+    return _let("_after", after, f"IF({is_candidate}, {confirmed}, NULL)")
+
+
+def _contains_any(text: str, parts: Iterable[str]) -> str:
+    return "(" + " OR ".join(f"contains({text}, {quoted(part)})" for part in parts) + ")"
+
+
+def _may_escape(text: str, name: str) -> str:
+    """False only if the text escapes no letter of the name."""
+    starts = sorted({rf"\u{ord(letter) >> 4:03x}" for letter in name})
+    return f"({_contains_any(text, [commonprefix(starts)])} AND {_contains_any(text, starts)})"
+
+
 def _any_spelling(name: str) -> str:
     """A pattern for the name, of which any letter may be escaped."""
     return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)

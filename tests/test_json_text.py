@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from snapflow.functions import json_text
 from snapflow.operators.lines import broken_lines, explode_documents, with_document_counts
 from snapflow.operators.messages import parse_messages
 from snapflow.operators.records import with_document_text
@@ -127,6 +128,29 @@ def test_properties_arrive_unchanged_and_all_readers_find_their_line_sound(spark
     assert broken_lines(lines).isEmpty()
 
 
+def test_compact_properties_are_found_without_cutting_the_document_up(spark, monkeypatch):
+    monkeypatch.setattr(json_text, "_UP_TO_NEXT_BRACE", "(?!)")
+    properties = '{"a":[1,{"b":null}],"text":"ü}{"}'
+    lines = spark.createDataFrame([(f'{{"resource":{{"tags":{{}},"properties":{properties}}}}}',)], "line_text STRING")
+    assert rows(explode_documents(lines).selectExpr("resource.properties")) == [(properties,)]
+
+
+def test_a_rendering_of_the_properties_counts_only_if_it_is_their_source(spark):
+    sources = {
+        '{"resource":{"properties":{"a":1.10}}}': '{"a":1.10}',
+        '{"resource":{"properties":{"a": 1}}}': '{"a": 1}',
+        r'{"resource":{"properties":{"a":"é\/\ud800"}}}': r'{"a":"é\/\ud800"}',
+        '{"resource":{"properties":{"a":1.10}},"properties":{"a":1.1}}': '{"a":1.10}',
+        r'{"resource":{"pr\u006Fperties":{"a":1.10}},"properties":{"a":1.1}}': '{"a":1.10}',
+        r'{"resource":{"pr\u006Fperties":{"a":1}}}': '{"a":1}',
+        '{"resource":{"x":{"properties":{"a":1}}}}': None,
+        '{"resource":{},"properties":{"a":1}}': None,
+        **{f'{{"resource":{{"properties":{source}}}}}': source for source in EXTREME_PROPERTIES.values()},
+    }
+    lines = spark.createDataFrame(list(enumerate(sources)), "n INT, line_text STRING")
+    assert rows(explode_documents(lines).selectExpr("n", "resource.properties")) == list(enumerate(sources.values()))
+
+
 def test_properties_under_an_escaped_name_have_no_limit_of_depth(spark):
     properties = EXTREME_PROPERTIES["deep objects"]
     lines = spark.createDataFrame([(rf'{{"resource":{{"pr\u006Fperties":{properties}}}}}',)], "line_text STRING")
